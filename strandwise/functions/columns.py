@@ -24,11 +24,6 @@ def along_strand(letters: str, strand: str) -> Column:
     return F.expr(f"if({strand} = '-', reverse(translate({letters}, 'ACGT', 'TGCA')), {letters})")
 
 
-def count_letters(seq: str, letters: str) -> Column:
-    """How many characters of ``seq`` are among ``letters``."""
-    return F.expr(f"bigint(octet_length(regexp_replace({seq}, '[^{letters}]+', '')))")
-
-
 def neg_log10(value: str) -> Column:
     """``-log10``, with infinity for 0 and never a negative zero."""
     return F.expr(f"if(({value}) = 0, double('inf'), 0D - log10({value}))")

@@ -39,7 +39,7 @@ def neg_log10_pvalues(tables: np.ndarray) -> np.ndarray:
     return np.maximum(-np.logaddexp(_log_upper_tail(tables), other_tail), 0.0) / math.log(10)
 
 
-def odds_ratios(tables: np.ndarray, confidence: float) -> np.ndarray:
+def conditional_odds(tables: np.ndarray, confidence: float) -> np.ndarray:
     """Three rows: each table's conditional maximum-likelihood odds ratio and its exact bounds."""
     a, b, c, d = tables = np.asarray(tables, float)
     lowest, highest = np.minimum(a, d) == 0, np.minimum(b, c) == 0

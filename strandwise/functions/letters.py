@@ -5,23 +5,33 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASES = "ACGT"
 UNKNOWN = 4
 SLAB_LETTERS = 1 << 20
 
 _CODE_OF_BYTE = bytes("ACGTacgt".find(chr(b)) % 4 if chr(b) in "ACGTacgt" else UNKNOWN for b in range(256))
-_BYTE_OF_CODE = np.frombuffer(BASES.encode(), np.uint8)
+_BYTE_OF_CODE = np.frombuffer(b"ACGTN", np.uint8)
 
 
 class Letters:
-    """A column of sequences laid end to end, with A, C, G and T in either case coded 0 to 3."""
+    """A column of sequences laid end to end, with A, C, G and T in either case coded 0 to 3.
 
-    def __init__(self, column: pa.Array):
-        offsets, data = _offsets(column), column.buffers()[2]
+    Given ``strands``, the rows on ``-`` are reverse-complemented.
+    """
+
+    def __init__(self, column: pa.Array, strands: pa.Array | None = None):
+        if strands is not None:
+            minus = pc.equal(strands, "-").fill_null(False)
+            column = pc.if_else(minus, pc.binary_reverse(column.cast(pa.large_binary())), column)
+        offsets = _offsets(column)
         self.offsets = offsets - offsets[0]
-        text = data[offsets[0] : offsets[-1]].to_pybytes()
+        text = column.buffers()[2][offsets[0] : offsets[-1]].to_pybytes()
         self.codes = np.frombuffer(text.translate(_CODE_OF_BYTE), np.uint8)
+        if strands is not None:
+            flipped = np.repeat(np.asarray(minus), np.diff(offsets)) & (self.codes != UNKNOWN)
+            self.codes = self.codes ^ (flipped * np.uint8(3))
 
     @cached_property
     def room(self) -> np.ndarray:
@@ -53,20 +63,28 @@ class Letters:
         offsets = np.arange(len(starts) + 1, dtype=np.int32) * width
         return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
 
+    def rows(self) -> pa.Array:
+        """The whole rows in upper case, with N for unknown letters."""
+        offsets, data = pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(_BYTE_OF_CODE[self.codes])
+        return pa.StringArray.from_buffers(len(self.offsets) - 1, offsets, data)
+
 
 def _offsets(column: pa.Array) -> np.ndarray:
     wide = column.cast(pa.large_binary())
     return np.frombuffer(wide.buffers()[1], np.int64)[wide.offset : wide.offset + len(wide) + 1]
 
 
-def slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Letters]]:
-    """Cut batches into runs of rows small enough for the CPU cache, each with its ``seq`` decoded."""
+def slabs(batches: Iterable[pa.RecordBatch], strand: str | None = None) -> Iterator[tuple[pa.RecordBatch, Letters]]:
+    """Cut batches into runs of rows small enough for the CPU cache, each with its ``seq`` decoded.
+
+    If ``strand`` names a column, sequences are read along it.
+    """
     for batch in batches:
         slab_of_row = _offsets(batch["seq"])[:-1] // SLAB_LETTERS
         _, firsts, sizes = np.unique(slab_of_row, return_index=True, return_counts=True)
         for first, size in zip(firsts, sizes):
             rows = batch.slice(first, size)
-            yield rows, Letters(rows["seq"])
+            yield rows, Letters(rows["seq"], rows[strand] if strand else None)
 
 
 def word_scores(scores: np.ndarray, length: int) -> np.ndarray:

@@ -1,11 +1,15 @@
 """Matching one integer score matrix against the letters that a task holds."""
 
+from functools import cached_property
+
 import numpy as np
 
 from strandwise.functions.letters import Letters, word_scores
 
 SEED_LETTERS = 8
-STEP_LETTERS = 4
+STEP_LETTERS = 6
+# A motif whose seeds cover more of the positions than this is cheaper to score everywhere.
+MAX_SEEDED_SHARE = 0.15
 
 
 def tail_probabilities(scores: np.ndarray, background: tuple[float, ...]) -> np.ndarray:
@@ -27,63 +31,71 @@ def tail_probabilities(scores: np.ndarray, background: tuple[float, ...]) -> np.
     return np.where(reached, tail, np.nan)
 
 
-class WordIndex:
-    """Positions grouped by the eight letters that start there, shared by all motifs.
+class Windows:
+    """All windows of some letters, with the lookups that every motif of up to ``max_width`` shares."""
 
-    A motif visits only the words from which it can still reach its threshold, typically under one
-    position in a hundred (lookahead filtering; Pizzi, Rastas and Ukkonen 2011). Nothing is missed.
-    """
+    def __init__(self, letters: Letters, max_width: int):
+        self.letters, self.size = letters, len(letters.codes)
+        self.steps = letters.words(STEP_LETTERS, padding=max_width)
 
-    def __init__(self, letters: Letters):
-        seeds = letters.words(SEED_LETTERS)
-        self.room = letters.room
-        self.steps = letters.words(STEP_LETTERS)
-        self.positions = np.argsort(seeds, kind="stable")
-        self.counts = np.bincount(seeds, minlength=4**SEED_LETTERS)
-        self.ends = np.cumsum(self.counts)
+    def reaching(self, scores: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and totals of all windows that score at least ``threshold``.
 
-    def search(self, scores: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and totals of all windows that score at least ``threshold``."""
+        Positions are indexed by the eight letters that start there, and a motif visits only the words
+        from which it can still reach the threshold, typically under one position in a hundred
+        (lookahead filtering; Pizzi, Rastas and Ukkonen 2011). Nothing is missed.
+        """
         width, best = len(scores), scores.max(axis=1)
-        losses, allowance = best[:, None] - scores, best.sum() - threshold
-
-        selectivity = np.convolve(losses.sum(axis=1), np.ones(min(SEED_LETTERS, width)), "valid")
-        anchor = int(selectivity.argmax())
-        seed_losses = word_scores(losses[anchor:], SEED_LETTERS)
-        seeds = np.flatnonzero(seed_losses <= allowance)
-        counts = self.counts[seeds]
-        slots = np.repeat(self.ends[seeds] - np.cumsum(counts), counts) + np.arange(counts.sum())
-        starts, lost = self.positions[slots] - anchor, np.repeat(seed_losses[seeds], counts)
-
-        losses[anchor : anchor + SEED_LETTERS] = 0
-        for offset in [*range(0, anchor, STEP_LETTERS), *range(anchor + SEED_LETTERS, width, STEP_LETTERS)]:
-            words = self.steps.take(starts + offset, mode="clip")
-            lost += word_scores(losses[offset:], STEP_LETTERS).take(words)
-            alive = np.flatnonzero(lost <= allowance)
-            starts, lost = starts[alive], lost[alive]
-
-        whole = np.flatnonzero((starts >= 0) & (self.room.take(starts, mode="clip") >= width))
-        whole = whole[np.argsort(starts[whole])]
-        return starts[whole], best.sum() - lost[whole]
-
-
-class WindowScorer:
-    """Scores every window, six letters at a time, to find the best one of each row."""
-
-    STEP = 6
-
-    def __init__(self, letters: Letters, max_width: int):
-        self.letters = letters
-        self.words = letters.words(self.STEP, padding=max_width).astype(np.intp)
+        losses = best[:, None] - scores
+        anchor = int(np.convolve(losses.sum(axis=1), np.ones(min(SEED_LETTERS, width)), "valid").argmax())
+        seeds = np.flatnonzero(word_scores(losses[anchor:], SEED_LETTERS) <= int(best.sum() - threshold))
+
+        if len(seeds) > MAX_SEEDED_SHARE * 4**SEED_LETTERS:
+            starts = np.flatnonzero(self._add_scores(scores, np.zeros(self.size, scores.dtype)) >= int(threshold))
+        else:
+            starts = self._occurrences(seeds) - anchor
+        totals = sum(table.take(self.steps.take(starts + offset, mode="clip")) for offset, table in _tables(scores))
+        kept = np.flatnonzero(totals >= threshold)
+        kept = kept[(starts[kept] >= 0) & (self.letters.room.take(starts[kept], mode="clip") >= width)]
+        kept = kept[np.argsort(starts[kept])]
+        return starts[kept], totals[kept]
 
     def best(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and total of the first best window, for each row that has a window."""
-        size, offsets = len(self.letters.codes), self.letters.offsets
-        totals = np.ones(size, np.int32)
-        for offset in range(0, len(scores), self.STEP):
-            totals += word_scores(scores[offset:], self.STEP).take(self.words[offset : offset + size])
-        totals *= self.letters.room >= len(scores)
-        tops = np.maximum.reduceat(totals, offsets[:-1])
-        winners = np.flatnonzero(totals == np.repeat(tops, np.diff(offsets)))
-        starts = winners[np.searchsorted(winners, offsets[:-1])]
-        return starts[tops > 0], tops[tops > 0] - 1
+        # A window's key is its total, followed by digits that count down along its row.
+        offsets, radix = self.letters.offsets, int(np.diff(self.letters.offsets).max()) + 1
+        kind = np.int32 if (int(scores.max(axis=1).sum()) + 2) * radix < 2**31 else np.int64
+        keys = self._add_scores(scores.astype(kind) * radix, self._countdown.astype(kind))
+        keys *= self.letters.room >= len(scores)
+        tops = np.maximum.reduceat(keys, offsets[:-1])
+        totals, to_go = np.divmod(tops[tops > 0], radix)
+        return offsets[1:][tops > 0] - to_go, totals.astype(np.int32)
+
+    def _add_scores(self, scores: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        for offset, table in _tables(scores):
+            totals += table.take(self._step_indices[offset : offset + self.size], mode="wrap")
+        return totals
+
+    def _occurrences(self, seeds: np.ndarray) -> np.ndarray:
+        positions, counts, ends = self._seed_index
+        counts = counts[seeds]
+        return positions[np.repeat(ends[seeds] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+
+    @cached_property
+    def _seed_index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = self.letters.words(SEED_LETTERS)
+        counts = np.bincount(words, minlength=4**SEED_LETTERS)
+        return np.argsort(words, kind="stable"), counts, np.cumsum(counts)
+
+    @cached_property
+    def _step_indices(self) -> np.ndarray:
+        return self.steps.astype(np.intp)
+
+    @cached_property
+    def _countdown(self) -> np.ndarray:
+        offsets = self.letters.offsets
+        return (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(self.size)).astype(np.int32)
+
+
+def _tables(scores: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    return [(offset, word_scores(scores[offset:], STEP_LETTERS)) for offset in range(0, len(scores), STEP_LETTERS)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.functions.letters import BASES, slabs
-from strandwise.functions.matching import WindowScorer, tail_probabilities
+from strandwise.functions.matching import Windows, tail_probabilities
 from strandwise.models.refinement import count_matrices
 from strandwise.operators.distribution import lookup
 from strandwise.operators.enrichment import fisher_tests
@@ -84,7 +84,7 @@ def discover_motifs(
         "with_control_test AS control_withmotif",
         "all_control_test - with_control_test AS control_nomotif",
     )
-    return fisher_tests(_drop_repeats(motifs.join(tables, _MOTIF))).selectExpr(
+    return fisher_tests(_drop_repeats(motifs.join(tables, _MOTIF), settings.seed_length)).selectExpr(
         "comparison",
         "url_encode(comparison) || '-' || seed_word AS motif_id",
         "consensus AS motif_alt_id",
@@ -107,8 +107,7 @@ def _separation(a: str, c: str) -> str:
 
 
 def _seed_motifs(stretches: DataFrame, sizes: DataFrame, background: Background, settings: DiscoverySettings) -> DataFrame:
-    alike = f"""levenshtein(other, word) <= 2 OR exists(
-        sequence(1, length(word) - {SHARED_LETTERS - 1}), i -> contains(other, substring(word, i, {SHARED_LETTERS})))"""
+    alike = f"levenshtein(other, word) <= 2 OR {_share_stretch('word', 'other', SHARED_LETTERS)}"
     distinct_words = f"""aggregate(slice(ranked, 1, {settings.max_motifs * CANDIDATES_PER_MOTIF}), CAST(array() AS ARRAY<STRING>),
         (kept, word) -> if(size(kept) = {settings.max_motifs} OR exists(kept, other -> {alike}), kept, array_append(kept, word)))"""
     flank = f"array_repeat(array({', '.join(f'{frequency!r}D' for frequency in background)}), {settings.flank})"
@@ -150,8 +149,8 @@ def _best_sites(stretches: DataFrame, motifs: DataFrame, background: Background)
             motifs_of = defaultdict(list)
             for comparison, word, scores in shipped.value:
                 motifs_of[comparison].append((word, scores))
-            for rows, letters in slabs(_by_comparison(batches)):
-                scorer = WindowScorer(letters, max_width)
+            for rows, letters in slabs(_by_comparison(batches), "region_strand"):
+                scorer = Windows(letters, max_width)
                 for word, scores in motifs_of[rows["comparison"][0].as_py()]:
                     starts, totals = scorer.best(scores)
                     region = rows.select(keys).take(letters.locate(starts)[0])
@@ -159,14 +158,16 @@ def _best_sites(stretches: DataFrame, motifs: DataFrame, background: Background)
                     site = [pa.repeat(word, len(starts)), totals, pvalues, letters.text(starts, len(scores))]
                     yield pa.record_batch([*region.columns, *site], schema.names)
 
-        return stretches.mapInArrow(best, schema)
+        of_long_regions = (
+            stretches.where("NOT whole")
+            .mapInArrow(best, schema)
+            .groupBy(*keys, "seed_word")
+            .agg(F.expr("max(struct(total_score, pvalue, match_sequence)) AS best"))
+            .selectExpr(*keys, "seed_word", "best.*")
+        )
+        return stretches.where("whole").mapInArrow(best, schema).unionByName(of_long_regions)
 
-    return (
-        for_each_panel(motif_panels(motifs, background, _MOTIF), search)
-        .groupBy(*keys, "seed_word")
-        .agg(F.expr("max(struct(total_score, pvalue, match_sequence)) AS best"))
-        .selectExpr(*GROUP, "held_out", "seed_word", "best.*")
-    )
+    return for_each_panel(motif_panels(motifs, background, _MOTIF), search).drop(*REGION)
 
 
 def _by_comparison(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +211,15 @@ def _trim(motifs: DataFrame) -> DataFrame:
     )
 
 
-def _drop_repeats(motifs: DataFrame) -> DataFrame:
-    """Drop a motif whose seed is part of the consensus of one that separates better."""
+def _drop_repeats(motifs: DataFrame, shared_letters: int) -> DataFrame:
+    """Seeds can grow into the same motif. Drop one that shares a stretch of consensus with a better one."""
     better = """collect_list(consensus) OVER (
         PARTITION BY comparison ORDER BY separation DESC, seed_word ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    return motifs.selectExpr("*", f"{better} AS better").where("NOT exists(better, other -> contains(other, seed_word))")
+    repeats = f"exists(better, other -> {_share_stretch('consensus', 'other', shared_letters)})"
+    return motifs.selectExpr("*", f"{better} AS better").where(f"NOT {repeats}")
+
+
+def _share_stretch(word: str, other: str, letters: int) -> str:
+    """SQL for whether ``other`` holds this many consecutive letters of ``word``, or all of a shorter one."""
+    starts = f"sequence(1, greatest(1, length({word}) - {letters - 1}))"
+    return f"exists({starts}, i -> contains({other}, substring({word}, i, {letters})))"

@@ -7,51 +7,60 @@ from strandwise.models.blocks import Block, RegionMatrix, Vectors
 from strandwise.schemas import GROUP
 
 TOLERANCE = 1e-8
-MAX_PASSES = 500
+MAX_PASSES = 1000
 
 
 class ScoreRegression:
-    """Newton's method with step halving, for all motifs of a group at once, on standardized scores."""
+    """Newton's method with step halving, for all motifs of a group at once.
+
+    A motif's line is held as its ``level`` at a ``centre``, and its ``slope``. The centre follows the
+    scores that carry the weight, so that a far outlier or a large offset costs no precision.
+    """
 
     def measure(self, block: Block, model: Vectors) -> Vectors:
         scored = ~np.isnan(block.scores)
-        scores, holds = block.scores[scored], block.holds[scored]
+        scores, holds = block.scores[scored, None], block.holds[scored]
         if not model:
-            ranges = {}
+            totals = {"regions": len(scores), "holders": holds.sum(axis=0), "score_sum": scores.sum()}
             for name, members in (("with", holds > 0), ("without", holds == 0)):
-                ranges[f"max_{name}"] = np.where(members, scores[:, None], -np.inf).max(axis=0, initial=-np.inf)
-                ranges[f"max_negated_{name}"] = np.where(members, -scores[:, None], -np.inf).max(axis=0, initial=-np.inf)
-            return {"regions": len(scores), "holders": holds.sum(axis=0), "score_sum": scores.sum(), **ranges}
+                totals[f"max_{name}"] = np.where(members, scores, -np.inf).max(axis=0, initial=-np.inf)
+                totals[f"max_negated_{name}"] = np.where(members, -scores, -np.inf).max(axis=0, initial=-np.inf)
+            return totals
 
-        holds = holds[:, model["motif_no"].astype(int)]
-        powers = np.vander((scores - model["centre"]) / model["scale"], 3, increasing=True).T
-        logits = powers[:2].T @ model["coefficients"].reshape(2, -1)
+        offsets = (scores - model["centre"]) / model["scale"]
+        logits = model["level"] + model["level_step"] + (model["slope"] + model["slope_step"]) * offsets
         decay = np.exp(-np.abs(logits))
-        chance = np.where(logits > 0, 1, decay) / (1 + decay)
+        doubt, surprise = decay / (1 + decay), holds[:, model["motif_no"].astype(int)] - (logits > 0)
+        residuals, weights = surprise + np.where(logits > 0, doubt, -doubt), doubt * (1 - doubt)
         return {
-            "log_likelihood": ((holds - (logits > 0)) * logits - np.log1p(decay)).sum(axis=0),
-            "gradient": powers[:2] @ (holds - chance),
-            "curvature": powers @ (decay / (1 + decay) ** 2),
+            "log_likelihood": (surprise * logits - np.log1p(decay)).sum(axis=0),
+            "gradient": [(residuals * offsets**power).sum(axis=0) for power in range(2)],
+            "curvature": [(weights * offsets**power).sum(axis=0) for power in range(3)],
         }
 
     def update(self, model: Vectors, totals: Vectors) -> tuple[Vectors, bool]:
         if not model:
             return self._start(totals)
-        if model["passes"] >= MAX_PASSES:
+        if model["passes"][0] >= MAX_PASSES:
             raise ArithmeticError("a logistic regression on region scores did not converge")
         (g0, g1), (h0, h1, h2) = totals["gradient"].reshape(2, -1), totals["curvature"].reshape(3, -1)
+        slope = model["slope"] + model["slope_step"]
         with np.errstate(all="ignore"):
-            newton = np.stack([h2 * g0 - h1 * g1, h0 * g1 - h1 * g0]) / (h0 * h2 - h1 * h1)
-        accepted = (totals["log_likelihood"] >= model["log_likelihood"] * (1 + 1e-12)) & np.isfinite(newton).all(axis=0)
-        step = np.where(accepted, newton, model["step"].reshape(2, -1) / 2)
-        coefficients = model["coefficients"] + np.where(accepted, step, -step).ravel()
-        changes = {
-            "coefficients": coefficients,
-            "step": step.ravel(),
-            "log_likelihood": np.where(accepted, totals["log_likelihood"], model["log_likelihood"]),
-            "passes": model["passes"] + 1,
-        }
-        return model | changes, (np.abs(step.ravel()) <= TOLERANCE * (1 + np.abs(coefficients))).all()
+            centre = model["centre"] + h1 / h0 * model["scale"]
+            advanced = {
+                "centre": centre,
+                "level": model["level"] + model["level_step"] + slope * (centre - model["centre"]) / model["scale"],
+                "slope": slope,
+                "level_step": g0 / h0,
+                "slope_step": (g1 - h1 / h0 * g0) / np.maximum(h2 - h1 / h0 * h1, 1e-12 * h2),
+                "log_likelihood": totals["log_likelihood"],
+            }
+        improved = totals["log_likelihood"] >= model["log_likelihood"] * (1 + 1e-10)
+        accepted = improved & np.isfinite(list(advanced.values())).all(axis=0)
+        retried = model | {"level_step": model["level_step"] / 2, "slope_step": model["slope_step"] / 2}
+        model = model | {name: np.where(accepted, values, retried[name]) for name, values in advanced.items()}
+        settled = all((abs(model[f"{name}_step"]) <= TOLERANCE * (1 + abs(model[name]))).all() for name in ("level", "slope"))
+        return model | {"passes": model["passes"] + 1}, settled
 
     def _start(self, totals: Vectors) -> tuple[Vectors, bool]:
         """Begin from the flat fit, for the motifs whose holders the scores do not separate from the rest."""
@@ -60,16 +69,16 @@ class ScoreRegression:
         fitted = np.flatnonzero((highs > lows[::-1]).all(axis=0))
         if not len(fitted):
             return {}, True
-        regions, holders = totals["regions"], totals["holders"][fitted]
+        regions, holders, zeros = totals["regions"], totals["holders"][fitted], np.zeros(len(fitted))
         return {
             "motif_no": fitted,
             "regions": regions,
             "holders": holders,
-            "centre": totals["score_sum"] / regions,
             "scale": np.array([highs.max() - lows.min()]),
-            "coefficients": np.concatenate([np.log(holders / (regions - holders)), np.zeros(len(fitted))]),
-            "step": np.zeros(2 * len(fitted)),
-            "log_likelihood": np.full(len(fitted), -np.inf),
+            "centre": zeros + totals["score_sum"] / regions,
+            "level": np.log(holders / (regions - holders)),
+            **dict.fromkeys(("slope", "level_step", "slope_step"), zeros),
+            "log_likelihood": zeros - np.inf,
             "passes": np.zeros(1),
         }, False
 
@@ -80,14 +89,14 @@ def regress_on_scores(region_hits: DataFrame) -> DataFrame:
     fits = (
         matrix.fit(ScoreRegression())
         .selectExpr("*", "posexplode(CAST(model.motif_no AS ARRAY<INT>)) AS (place, motif_no)")
-        .selectExpr("*", "model.coefficients[size(model.motif_no) + place] / model.scale[0] AS slope")
+        .selectExpr("*", "(model.slope[place] + model.slope_step[place]) / model.scale[0] AS slope")
     )
     return matrix.with_names(fits).selectExpr(
         *GROUP,
         "motif_id",
         "bigint(model.regions[0]) AS region_count",
         "bigint(model.holders[place]) AS regions_with_motif",
-        "model.coefficients[place] - slope * model.centre[0] AS intercept",
+        "model.level[place] + model.level_step[place] - slope * model.centre[place] AS intercept",
         "slope",
         "model.log_likelihood[place] AS log_likelihood",
     )

@@ -7,6 +7,7 @@ them in materialized.
 
 from pyspark.sql import DataFrame
 
+from strandwise.operators.distribution import lookup
 from strandwise.operators.intervals import join_bins
 
 BIN = 512
@@ -26,7 +27,7 @@ def hits_inside(regions: DataFrame, hits: DataFrame) -> DataFrame:
 
 def regions_without_hits(regions: DataFrame, pairs: DataFrame) -> DataFrame:
     """The regions that are in none of the :func:`contained_pairs`, each as often as it was given."""
-    occupied = pairs.selectExpr(*_INTERVAL).distinct().hint("rebalance").hint("merge")
+    occupied = lookup(pairs.selectExpr(*_INTERVAL).distinct())
     return regions.join(occupied, _INTERVAL, "left_anti").selectExpr(*regions.columns)
 
 

@@ -29,32 +29,37 @@ def matched_only(region_hits: DataFrame) -> DataFrame:
 
 
 def count_regions(region_hits: DataFrame, groups: Sequence[str] = GROUP, motif: Sequence[str] = MOTIF) -> DataFrame:
-    """Per group and motif: ``regions_with_motif`` and ``group_regions``, from a single pass.
+    """Per group and motif: ``regions_with_motif`` and ``group_regions``.
 
     ``motif`` names the columns that tell motifs apart, null matching null. A row whose first such
     column is null holds no hit.
     """
-    held = F.expr(f"collect_set(if({motif[0]} IS NULL, NULL, struct({', '.join(motif)}))) AS held")
-    entries = region_hits.groupBy("region_start", "region_end", "region_strand", "chrom", *groups).agg(held)
-    # Every region has exactly one entry in first place, so those entries add up to the group's size.
-    return (
-        entries.selectExpr(*groups, "posexplode_outer(held) AS (place, motif)")
-        .selectExpr(*groups, "place", "motif.*")
-        .groupBy(*groups, *motif)
-        .agg(F.expr("count(*) AS regions_with_motif"), F.expr("count_if(coalesce(place, 0) = 0) AS firsts"))
-        .repartition(groups[0])
-        .selectExpr("* EXCEPT (firsts)", f"sum(firsts) OVER (PARTITION BY {', '.join(groups)}) AS group_regions")
-        .where(f"{motif[0]} IS NOT NULL")
-    )
+    return _tally(region_hits, region_hits, groups, REGION, motif).where("regions_with_motif IS NOT NULL")
 
 
 def count_regions_holding(
     regions: DataFrame, hits: DataFrame, groups: Sequence[str], motif: Sequence[str] = MOTIF
 ) -> DataFrame:
-    """:func:`count_regions` for materialized regions and the hits of the whole genome."""
-    regions = regions.selectExpr(*groups, *REGION)
-    pairs = contained_pairs(regions, hits.selectExpr("motif_chrom", "motif_start", "motif_end", *motif))
-    return count_regions(pairs.unionByName(regions, allowMissingColumns=True), groups, motif)
+    """:func:`count_regions` for distinct, materialized regions and the hits of the whole genome."""
+    numbered = regions.selectExpr(*groups, *REGION, "monotonically_increasing_id() AS region_no")
+    pairs = contained_pairs(numbered.drop("region_strand"), hits)
+    return _tally(numbered, pairs, groups, ["region_no"], motif).where("regions_with_motif IS NOT NULL")
+
+
+def _tally(
+    regions: DataFrame, pairs: DataFrame, groups: Sequence[str], region: Sequence[str], motif: Sequence[str]
+) -> DataFrame:
+    """The counts, and one row without a motif for each group, partitioned by the first group column."""
+    distinct_regions = f"count(DISTINCT {', '.join(region)})"
+    sizes = regions.groupBy(*groups).agg(F.expr(f"{distinct_regions} AS group_regions"))
+    return (
+        pairs.where(f"{motif[0]} IS NOT NULL")
+        .groupBy(*groups, *motif)
+        .agg(F.expr(f"{distinct_regions} AS regions_with_motif"))
+        .unionByName(sizes, allowMissingColumns=True)
+        .repartition(groups[0])
+        .withColumn("group_regions", F.expr(f"max(group_regions) OVER (PARTITION BY {', '.join(groups)})"))
+    )
 
 
 def contingency_tables(
@@ -94,12 +99,14 @@ def region_totals(region_hits: DataFrame) -> DataFrame:
 
 def one_group_motifs(region_hits: DataFrame) -> DataFrame:
     """The motifs that get no table because only one group of their comparison holds them."""
-    sizes = region_totals(region_hits).groupBy("comparison").agg(F.expr("sum(region_count) AS all_regions"))
     return (
-        count_regions(region_hits)
-        .selectExpr("*", "count(*) OVER (PARTITION BY comparison, motif_id, motif_alt_id) AS holders")
+        _tally(region_hits, region_hits, GROUP, REGION, MOTIF)
+        .selectExpr(
+            "*",
+            "count(motif_id) OVER (PARTITION BY comparison, motif_id, motif_alt_id) AS holders",
+            "sum(if(motif_id IS NULL, group_regions, 0)) OVER (PARTITION BY comparison) AS all_regions",
+        )
         .where("holders = 1")
-        .join(sizes, "comparison")
         .selectExpr(
             "comparison",
             *MOTIF,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.functions import exact_test
 from strandwise.functions.columns import log2_effect, motif_label, neg_log10, round_significant, zero_below
+from strandwise.functions.exact_test import conditional_odds, neg_log10_pvalues
 from strandwise.operators.counting import motif_fractions
 from strandwise.schemas import CELLS, MOTIF
 from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
@@ -23,7 +23,7 @@ def fisher_exact(tables: DataFrame, cells: Sequence[str] = CELLS) -> DataFrame:
 
     @F.arrow_udf(schemas.DOUBLE)
     def neg_log10_p(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
-        return pa.array(exact_test.neg_log10_pvalues(np.stack([a, b, c, d])))
+        return pa.array(neg_log10_pvalues(np.stack([a, b, c, d])))
 
     return tables.withColumn("neg_log10_p", neg_log10_p(*cells))
 
@@ -35,7 +35,7 @@ def odds_ratios(tables: DataFrame, confidence: float = 0.95) -> DataFrame:
 
     @F.arrow_udf(result)
     def estimate(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
-        columns = exact_test.odds_ratios(np.stack([a, b, c, d]), confidence)
+        columns = conditional_odds(np.stack([a, b, c, d]), confidence)
         return pa.StructArray.from_arrays(list(columns), result.names)
 
     return tables.withColumn("_odds", estimate(*CELLS)).selectExpr("* EXCEPT (_odds)", "_odds.*")

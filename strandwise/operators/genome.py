@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.functions.columns import along_strand, count_letters, dna_word
+from strandwise.functions.columns import along_strand, dna_word
+from strandwise.functions.dna import composition
 from strandwise.functions.letters import BASES, Letters, slabs
 from strandwise.operators.distribution import spread
 from strandwise.operators.intervals import with_bins
@@ -22,7 +23,7 @@ Background = tuple[float, ...]
 def chrom_sizes(genome: DataFrame) -> DataFrame:
     """Each chromosome's length, gaps and ambiguous letters included, and its number of known bases."""
     return (
-        genome.withColumn("known_bases", count_letters("seq", "ACGTacgt"))
+        genome.withColumn("known_bases", composition("seq")["known_bases"])
         .groupBy("chrom")
         .agg(F.expr("max(chunk_start + length(seq)) AS chrom_size"), F.expr("sum(known_bases) AS known_bases"))
     )
@@ -172,16 +173,11 @@ def narrowest_windows(rows: pa.RecordBatch, letters: Letters) -> np.ndarray:
     return np.where(positions < starts_before, np.maximum(ends_after - positions, 0) + 1, np.iinfo(np.int32).max)
 
 
-def known_letters(letters: str, size: str | int) -> str:
-    """SQL for ``letters`` in upper case, filled to ``size``, with N for whatever is not a known base."""
-    return f"rpad(regexp_replace(upper({letters}), '[^ACGTN]', 'N'), int({size}), 'N')"
-
-
 def tiles(genome: DataFrame, size: int) -> DataFrame:
-    """The genome as ``chrom, bin, letters``: ``size`` upper-case letters each, N where unknown."""
+    """The genome as ``chrom, bin, letters``: up to ``size`` letters each, in upper case, with N in gaps."""
     return (
-        pieces(genome, size)
+        pieces(spread(genome), size)
         .groupBy("bin", "chrom")
         .agg(F.expr("sort_array(collect_list(struct(start, string(seq) AS letters))) AS parts"))
-        .selectExpr("chrom", "bin", known_letters(laid_out("parts", f"bin * {size}"), size) + " AS letters")
+        .selectExpr("chrom", "bin", f"upper({laid_out('parts', f'bin * {size}')}) AS letters")
     )

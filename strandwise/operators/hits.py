@@ -83,10 +83,11 @@ def coverage_track(hits: DataFrame) -> DataFrame:
     The depth is a running sum of starts less ends. It is taken within tiles, and one row per tile
     carries the depth in and the next change back.
     """
+    # A tile that cannot be null keeps the join from filtering one side only, so both share a shuffle.
     changes = (
         distinct_hits(hits)
         .selectExpr("motif_chrom AS chrom", "stack(2, motif_start, 1, motif_end, -1) AS (position, step)")
-        .selectExpr("*", f"position div {TILE} AS tile")
+        .selectExpr("*", f"coalesce(position div {TILE}, 0) AS tile")
         .repartition("tile", "chrom")
         .groupBy("tile", "chrom", "position")
         .agg(F.expr("sum(step) AS step"))
@@ -121,17 +122,21 @@ def hit_clusters(hits: DataFrame, max_gap: int = 50, min_hits: int = 3) -> DataF
         "best_logpval",
     )
     measures = {"hit_count": "sum(hit_count)", "best_logpval": "max(best_logpval)"}
-    chains = merge_intervals(padded, ["motif_id", "chrom"], "cluster_start", "cluster_end", measures, piled=False)
-    return chains.where(f"hit_count >= {min_hits}").withColumn("cluster_end", F.expr(f"cluster_end - {max_gap + 1}"))
+    chains = merge_intervals(
+        padded, ["motif_id", "chrom"], "cluster_start", "cluster_end", measures, f"hit_count >= {min_hits}", piled=False
+    )
+    return chains.withColumn("cluster_end", F.expr(f"cluster_end - {max_gap + 1}"))
 
 
 def base_counts(sites: DataFrame, keys: Sequence[str] = ("motif_id",)) -> DataFrame:
     """Per key and ``motif_pos``: how many of the upper-case ``match_sequence`` values have each base there."""
     return (
-        sites.selectExpr(*keys, "match_sequence", "explode(sequence(1, length(match_sequence))) AS motif_pos")
-        .selectExpr(*keys, "motif_pos", "ascii(substring(match_sequence, motif_pos, 1)) AS letter")
+        sites.groupBy(*keys, "match_sequence")
+        .count()
+        .selectExpr(*keys, "count", "posexplode(split(match_sequence, '')) AS (place, letter)")
+        .selectExpr("*", "place + 1 AS motif_pos")
         .groupBy(*keys, "motif_pos")
-        .agg(*[F.expr(f"count_if(letter = ascii('{base}')) AS {name}") for base, name in zip(BASES, COUNT_COLUMNS)])
+        .agg(*[F.expr(f"sum(if(letter = '{base}', count, 0)) AS {name}") for base, name in zip(BASES, COUNT_COLUMNS)])
     )
 
 

@@ -26,15 +26,17 @@ def join_bins(
     """Join rows that have one ``chrom`` and ``bin`` to the intervals that touch it and meet ``condition``.
 
     The binned intervals are broadcast if they measure small enough, which leaves ``placed`` unshuffled.
-    Otherwise both sides are shuffled: piles of intervals are salted, because their output is far larger
-    than their bytes show, and adaptive execution splits bins crowded by the other side.
+    Otherwise both sides are shuffled, and adaptive execution splits the bins that ``placed`` crowds. An
+    inner join also salts piles of intervals, whose output is far larger than their bytes show.
     """
     binned, keys = with_bins(intervals, start, end, size), ["bin", "chrom"]
     if fits_broadcast(intervals, copies=f"({end} - 1) div {size} - {start} div {size} + 1"):
         binned = F.broadcast(binned)
-    else:
+    elif how == "inner":
         binned, placed = salt_hot_keys(binned, placed, keys)
         binned, keys = binned.hint("merge"), [*keys, "salt"]
+    else:
+        binned = binned.hint("merge")
     same_bin = " AND ".join(f"{key} = _{key}" for key in keys)
     binned = binned.withColumnsRenamed({key: f"_{key}" for key in keys})
     return placed.join(binned, F.expr(f"{same_bin} AND {condition}"), how)
@@ -46,16 +48,18 @@ def merge_intervals(
     start: str,
     end: str,
     measures: Mapping[str, str] | None = None,
+    having: str = "true",
     piled: bool = True,
 ) -> DataFrame:
     """Merge the intervals of each key that share a position, transitively. Touching ones stay apart.
 
     ``measures`` maps a column to the SQL aggregate that combines it. It is applied to partial results
-    too, so it must be associative and skip nulls, like ``max(score)`` or ``sum(members)``.
+    too, so it must be associative and skip nulls, like ``max(score)`` or ``sum(members)``. Only
+    merged intervals whose measures meet ``having`` are kept.
 
     Intervals with one start are combined before the shuffle, which bounds a tile by its width however
     high the pile; say ``piled=False`` to skip that where few can share a start. Tiles are merged
-    separately, and only the runs that cross a border, two per tile at most, meet again.
+    separately, and only the runs that cross a border, two per tile at most, meet those of other tiles.
     """
     measures = dict(measures or {})
     border = f"_tile * {TILE}"
@@ -72,7 +76,8 @@ def merge_intervals(
     if piled:
         pieces = pieces.groupBy("_start", "_tile", *keys).agg(*totals)
 
-    def fuse(parts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    def fuse(parts: DataFrame) -> DataFrame:
+        scope = ["_tile", *keys]
         window = f"PARTITION BY {', '.join(scope)} ORDER BY _start"
         reach = f"max(_end) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
@@ -80,11 +85,11 @@ def merge_intervals(
             .selectExpr("*", f"max(_opens) OVER ({window}) AS _run")
             .groupBy("_run", *scope)
             .agg(*totals)
-            .selectExpr(*keys, "_run AS _start", *combine)
+            .selectExpr(*scope, "_run AS _start", *combine)
         )
 
-    runs = fuse(pieces, ["_tile", *keys])
-    merged = runs.where("NOT _crosses").unionByName(fuse(runs.where("_crosses"), keys))
+    runs = fuse(pieces).where(f"_crosses OR {having}")
+    merged = fuse(runs.withColumn("_tile", F.expr("if(_crosses, NULL, _tile)"))).where(having)
     return merged.selectExpr(*keys, f"_start AS {start}", f"_end AS {end}", *measures)
 
 

@@ -1,52 +1,51 @@
-"""What lies near what: spacing and redundancy between motifs, and distances from sites to hits."""
+"""What lies near what: spacing and redundancy between motifs, and distances from sites to hits.
+
+Neighbours are found and counted inside each tile's task, so no row is ever made per pair of hits.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.operators.intervals import with_bins
-from strandwise.schemas import HIT
+from strandwise.operators.distribution import task_count
+from strandwise.operators.tiling import HIT_TILE, TileHits, pack_hits
 from strandwise.sources.workspace import materialize
 
-# Hits are distinct before they are paired, so a bin this narrow bounds the partners of each.
-PAIR_BIN = 128
-NEAREST_TILE = 1 << 18
-
-
-def _distinct(hits: DataFrame) -> DataFrame:
-    return hits.selectExpr(*HIT).dropna().distinct()
-
 
-def _side(hits: DataFrame, side: str) -> DataFrame:
-    return hits.selectExpr(
-        "motif_chrom AS chrom",
-        f"motif_id AS motif_{side}",
-        f"motif_start AS start_{side}",
-        f"motif_end AS end_{side}",
-        f"motif_strand = '+' AS forward_{side}",
-    )
+def _by_tile(rows: DataFrame):
+    return rows.repartition(task_count(rows.sparkSession), "tile", "chrom").groupBy("tile", "chrom")
 
 
 def motif_spacing(hits: DataFrame, max_gap: int = 50) -> DataFrame:
     """Per pair of motifs: how often one follows the other within ``max_gap`` bases, and the usual gap."""
-    hits = _distinct(hits)
-    leaders = with_bins(_side(hits, "a"), "end_a", f"end_a + {max_gap + 1}", PAIR_BIN)
-    followers = _side(hits, "b").selectExpr("*", f"start_b div {PAIR_BIN} AS bin")
+
+    def count_gaps(key: tuple[pa.Scalar, ...], packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = TileHits.unpack(pa.Table.from_batches(packs))
+        owned = np.flatnonzero(found.end // HIT_TILE == key[0].as_py())
+        shape = len(found.names), len(found.names), max_gap + 1, 2
+        for leader, follower in found.starting_within(found.end[owned], found.end[owned] + max_gap + 1):
+            leader = owned[leader]
+            a, b, gap = found.motif[leader], found.motif[follower], found.start[follower] - found.end[leader]
+            same_strand = found.forward[leader] == found.forward[follower]
+            cells = np.ravel_multi_index((np.minimum(a, b), np.maximum(a, b), gap, same_strand), shape)
+            cells, pairs = np.unique(cells[a != b], return_counts=True)
+            a, b, gap, same_strand = np.unravel_index(cells, shape)
+            names = {"motif_a": found.names.take(a), "motif_b": found.names.take(b)}
+            yield pa.record_batch({**names, "gap": gap, "pairs": pairs, "same_strand": pairs * same_strand})
+
     return (
-        leaders.join(followers.hint("merge"), ["bin", "chrom"])
-        .where(f"start_b - end_a BETWEEN 0 AND {max_gap} AND motif_a != motif_b")
-        .groupBy(
-            F.expr("least(motif_a, motif_b) AS motif_a"),
-            F.expr("greatest(motif_a, motif_b) AS motif_b"),
-            F.expr("int(start_b - end_a) AS gap"),
-        )
-        .agg(F.expr("count(*) AS pairs"), F.expr("count_if(forward_a = forward_b) AS same_strand"))
+        _by_tile(pack_hits(hits, margin=max_gap + 1))
+        .applyInArrow(count_gaps, "motif_a string, motif_b string, gap long, pairs long, same_strand long")
+        .groupBy("motif_a", "motif_b", "gap")
+        .agg(F.expr("sum(pairs) AS pairs"), F.expr("sum(same_strand) AS same_strand"))
         .groupBy("motif_a", "motif_b")
         .agg(
             F.expr("sum(pairs) AS pair_count"),
             F.expr("sum(same_strand) AS same_strand_pairs"),
-            F.expr("max_by(gap, struct(pairs, -gap)) AS top_gap"),
+            F.expr("int(max_by(gap, struct(pairs, -gap))) AS top_gap"),
             F.expr("max(pairs) AS top_gap_pairs"),
         )
     )
@@ -55,25 +54,47 @@ def motif_spacing(hits: DataFrame, max_gap: int = 50) -> DataFrame:
 def redundant_pairs(hits: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Ordered pairs of motifs where at least ``min_share`` of the first's hits coincide with the second's.
 
-    Two hits coincide if they share half the bases of the narrower one.
+    Two hits coincide if they share half the bases of the narrower one. Each coincides with itself, so a
+    motif's pair with itself counts all its hits.
     """
-    hits = _distinct(hits)
-    left, right = (with_bins(_side(hits, side), f"start_{side}", f"end_{side}", PAIR_BIN) for side in "ab")
-    shared = (
-        left.join(right.hint("merge"), ["bin", "chrom"])
-        .where("2 * (least(end_a, end_b) - greatest(start_a, start_b)) >= least(end_a - start_a, end_b - start_b)")
-        .where("motif_a != motif_b")
-        .groupBy("motif_a", "motif_b")
-        .agg(F.expr("count(DISTINCT chrom, start_a, end_a, forward_a) AS shared_hits"))
-    )
-    totals = hits.groupBy(F.expr("motif_id AS motif_a")).agg(F.expr("count(*) AS hits_a"))
     return (
-        shared.join(totals, "motif_a")
-        .where(f"shared_hits >= {min_share!r}D * hits_a")
-        .selectExpr("motif_a", "motif_b", "hits_a", "shared_hits", "shared_hits / hits_a AS shared_fraction")
+        _by_tile(pack_hits(hits))
+        .applyInArrow(_count_coinciding, "motif_a string, motif_b string, crossing_hit string, hits long")
+        .groupBy("motif_a", "motif_b", "crossing_hit")
+        .agg(F.expr("if(crossing_hit IS NULL, sum(hits), 1) AS hits"))
+        .groupBy("motif_a", "motif_b")
+        .agg(F.expr("sum(hits) AS shared_hits"))
+        .selectExpr("motif_a", "motif_b", "max(shared_hits) OVER (PARTITION BY motif_a) AS hits_a", "shared_hits")
+        .where(f"motif_a != motif_b AND shared_hits >= {min_share!r}D * hits_a")
+        .selectExpr("*", "shared_hits / hits_a AS shared_fraction")
     )
 
 
+def _count_coinciding(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
+    """A hit that crosses the tile's border is named, so that it counts once over all its tiles."""
+    found, tile, chrom = TileHits.unpack(packs), key[0].as_py(), key[1].as_py()
+    width, motifs, links = found.end - found.start, len(found.names), []
+    for a, b in found.starting_within(found.start, found.end):
+        close = 2 * (np.minimum(found.end[a], found.end[b]) - found.start[b]) >= np.minimum(width[a], width[b])
+        a, b = a[close], b[close]
+        links.append(_distinct(np.concatenate([a * motifs + found.motif[b], b * motifs + found.motif[a]])))
+    hit, partner = np.divmod(_distinct(np.concatenate(links)), motifs)
+
+    crosses = (found.start < tile * HIT_TILE) | (found.end > (tile + 1) * HIT_TILE)
+    labels = [None, *[f"{found.start[i]} {found.end[i]} {found.forward[i]} {chrom}" for i in np.flatnonzero(crosses)]]
+    shape = motifs, motifs, len(labels)
+    cells = np.ravel_multi_index((found.motif[hit], partner, (np.cumsum(crosses) * crosses)[hit]), shape)
+    cells, counts = np.unique(cells, return_counts=True)
+    a, b, label = np.unravel_index(cells, shape)
+    columns = [found.names.take(a), found.names.take(b), pa.array(labels, found.names.type).take(label), counts]
+    return pa.table(columns, ["motif_a", "motif_b", "crossing_hit", "hits"])
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers.sort()
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
 def motif_families(motifs: DataFrame, links: DataFrame) -> DataFrame:
     """Name each ``motif_id``'s connected component of ``motif_a, motif_b`` links after its least member.
 
@@ -103,28 +124,23 @@ def nearest_hit_distances(regions: DataFrame, hits: DataFrame, near: int = 200)
     """Per region file and motif: how far the file's distinct sites lie from their nearest hit.
 
     Each tile gets its own sites and hits, plus for every motif the nearest hit on either side of it,
-    however far away. Distances are summed inside the tile; no row per site and motif is ever made.
+    however far away.
     """
     sites = (
         regions.where("region_start >= 0 AND region_end >= region_start")
-        .selectExpr("file_path", "chrom", "region_start", "region_end")
+        .selectExpr("file_path", "chrom", "region_start", "region_end", f"region_start div {HIT_TILE} AS tile")
         .distinct()
-        .selectExpr("*", f"region_start div {NEAREST_TILE} AS tile")
     )
-    spots = (
-        hits.selectExpr("motif_id", "motif_chrom AS chrom", "motif_start", "motif_end")
-        .selectExpr("*", f"motif_start div {NEAREST_TILE} AS tile")
-    )
-    nearby = spots.distinct().unionByName(_flanking_hits(sites, spots))
-    schema = "file_path string, motif_id string, sites long, close long, total double, furthest long"
 
-    def measure(tile_sites: pa.Table, tile_hits: pa.Table) -> pa.Table:
-        return _distance_totals(tile_sites, tile_hits, near)
+    def measure(tile_sites: pa.Table, packs: pa.Table) -> pa.Table:
+        if not (len(tile_sites) and len(packs)):
+            return pa.table({})
+        return _distance_totals(tile_sites, TileHits.unpack(packs), near)
 
     return (
-        sites.groupBy("tile", "chrom")
-        .cogroup(nearby.groupBy("tile", "chrom"))
-        .applyInArrow(measure, schema)
+        _by_tile(sites)
+        .cogroup(_by_tile(pack_hits(hits).unionByName(_flanking_hits(sites, hits))))
+        .applyInArrow(measure, "file_path string, motif_id string, sites long, close long, total double, furthest long")
         .groupBy("file_path", "motif_id")
         .agg(
             F.expr("sum(sites) AS site_count"),
@@ -135,9 +151,9 @@ def nearest_hit_distances(regions: DataFrame, hits: DataFrame, near: int = 200)
     )
 
 
-def _flanking_hits(sites: DataFrame, spots: DataFrame) -> DataFrame:
-    """For each tile with sites and each motif: stand-ins for the nearest hits before and after the tile."""
-    spans = spots.groupBy("chrom", "motif_id", "tile").agg(
+def _flanking_hits(sites: DataFrame, hits: DataFrame) -> DataFrame:
+    """For each tile with sites and each motif: packed stand-ins for the nearest hits before and after it."""
+    spans = hits.groupBy(F.expr("motif_chrom AS chrom"), "motif_id", F.expr(f"motif_start div {HIT_TILE} AS tile")).agg(
         F.expr("min(motif_start) AS first_start"), F.expr("max(motif_end) AS last_end")
     )
     asked = sites.selectExpr("chrom", "tile").distinct().join(spans.selectExpr("chrom", "motif_id").distinct(), "chrom")
@@ -150,38 +166,34 @@ def _flanking_hits(sites: DataFrame, spots: DataFrame) -> DataFrame:
             f"min(first_start) OVER ({beyond.format('DESC')}) AS after",
         )
         .where("first_start IS NULL")
-        .selectExpr("motif_id", "chrom", "tile", "stack(2, -1L, before, after, after) AS (motif_start, motif_end)")
-        .where("motif_end IS NOT NULL")
+        .selectExpr("chrom", "tile", "motif_id", "stack(2, -1L, before, after, after) AS (low, high)")
+        .where("high IS NOT NULL")
+        .selectExpr("* EXCEPT (low, high)", "array(low) AS starts", "array(high) AS ends", "array(true) AS forward")
     )
 
 
-def _distance_totals(sites: pa.Table, hits: pa.Table, near: int) -> pa.Table:
-    def runs(table: pa.Table, key: str, start: str, end: str) -> tuple:
-        names = table[key].combine_chunks().dictionary_encode()
-        codes, starts = names.indices.to_numpy(), table[start].to_numpy()
-        order = np.lexsort((starts, codes))
-        bounds = np.searchsorted(codes[order], np.arange(len(names.dictionary) + 1))
-        return names.dictionary, bounds, starts[order], table[end].to_numpy()[order]
-
-    files, file_bounds, site_starts, site_ends = runs(sites, "file_path", "region_start", "region_end")
-    motifs, bounds, hit_starts, hit_ends = runs(hits if len(sites) else hits[:0], "motif_id", "motif_start", "motif_end")
-    close, furthest = np.zeros((2, len(motifs), len(files)), np.int64)
+def _distance_totals(sites: pa.Table, found: TileHits, near: int) -> pa.Table:
+    sites = sites.sort_by([("file_path", "ascending"), ("region_start", "ascending")])
+    files, sizes = sites["file_path"].value_counts().flatten()
+    firsts, low, high = np.cumsum(sizes) - sizes, sites["region_start"].to_numpy(), sites["region_end"].to_numpy()
+    close, furthest = np.zeros((2, len(found.names), len(files)), np.int64)
     total, far = np.zeros(close.shape), np.iinfo(np.int64).max
-    for motif, (first, stop) in enumerate(zip(bounds, bounds[1:])):
-        starts, reach = hit_starts[first:stop], np.maximum.accumulate(hit_ends[first:stop])
-        passed = np.searchsorted(starts, site_starts, side="right")
-        back = np.where(passed > 0, site_starts - reach[passed - 1], far)
-        ahead = np.where(passed < len(starts), starts.take(passed, mode="clip") - site_ends, far)
+    by_motif = np.split(np.argsort(found.motif, kind="stable"), np.cumsum(np.bincount(found.motif))[:-1])
+    for motif, members in enumerate(by_motif):
+        starts, reach = found.start[members], np.maximum.accumulate(found.end[members])
+        passed = np.searchsorted(starts, low, side="right")
+        back = np.where(passed > 0, low - reach[passed - 1], far)
+        ahead = np.where(passed < len(starts), starts.take(passed, mode="clip") - high, far)
         distances = np.maximum(np.minimum(back, ahead), 0)
-        close[motif] = np.add.reduceat(distances <= near, file_bounds[:-1])
-        total[motif] = np.add.reduceat(distances, file_bounds[:-1], dtype=float)
-        furthest[motif] = np.maximum.reduceat(distances, file_bounds[:-1])
+        close[motif] = np.add.reduceat(distances <= near, firsts)
+        total[motif] = np.add.reduceat(distances, firsts, dtype=float)
+        furthest[motif] = np.maximum.reduceat(distances, firsts)
     motif_of, file_of = np.indices(close.shape).reshape(2, -1)
     return pa.table(
         {
             "file_path": files.take(file_of),
-            "motif_id": motifs.take(motif_of),
-            "sites": np.diff(file_bounds)[file_of],
+            "motif_id": found.names.take(motif_of),
+            "sites": sizes.take(file_of),
             "close": close.ravel(),
             "total": total.ravel(),
             "furthest": furthest.ravel(),

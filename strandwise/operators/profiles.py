@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandwise.functions.columns import zero_below
 from strandwise.operators.counting import matched_only
-from strandwise.operators.distribution import number_within, sort_evenly
+from strandwise.operators.distribution import number_within, sort_evenly, task_count
 from strandwise.schemas import GROUP, REGION
 
 # A normal kernel is under 1e-22 this many bandwidths out, far below the least density reported.
@@ -44,6 +44,7 @@ def position_density(region_hits: DataFrame, span: int = 200, step: int = 4, ban
         relative_positions(matched_only(region_hits))
         .groupBy(*GROUP, "motif_id", F.expr(midpoint))
         .agg(F.expr("count(*) AS hits"))
+        .repartition(task_count(region_hits.sparkSession), *GROUP, "motif_id")
         .groupBy(*GROUP, "motif_id")
         .agg(F.expr("sum(hits) AS hit_rows"), F.expr("sort_array(collect_list(struct(position, hits))) AS bars"))
         .selectExpr("*", f"explode(sequence({-span}, 0, {step})) AS grid_pos")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.operators.distribution import lookup
+from strandwise.operators.distribution import lookup, spread
 from strandwise.operators.genome import chrom_sizes
 from strandwise.operators.intervals import TILE, joined_in_order, merge_intervals, with_bins
 from strandwise.schemas import BED6, GROUP, REGION, REGION_SET
@@ -15,6 +15,8 @@ from strandwise.sources.workspace import materialize
 # Why a region is lost, in the order of checking. An unstranded one is lost only when merging.
 PROBLEMS = ("unknown_chrom", "bad_interval", "emptied", "unstranded")
 
+_SET_KEY = "xxhash64(file_path, upstream, dnstream) AS region_set"
+
 
 @dataclass(frozen=True)
 class Design:
@@ -41,16 +43,16 @@ class Design:
         return self.checked(regions).where(lost).selectExpr(*GROUP, "file_path", *BED6.names, "problem")
 
     def merged_sets(self, regions: DataFrame) -> DataFrame:
-        """The merged intervals of each region set, materialized once however many groups use the set."""
-        sets = self.comparisons.selectExpr(*REGION_SET).distinct()
-        extended = _usable(check_regions(expand_comparisons(regions, sets), self.sizes), REGION_SET)
+        """The merged intervals of each ``region_set``, materialized once however many groups use the set."""
+        sets = self.comparisons.selectExpr("file_path", "upstream", "dnstream", _SET_KEY).distinct()
+        extended = _usable(check_regions(expand_comparisons(spread(regions), sets), self.sizes), REGION_SET)
         return materialize(_merge(extended, REGION_SET, {}))
 
-    def per_group(self, rows: DataFrame) -> DataFrame:
-        """Hand the rows of each region set to the comparison groups that use it."""
-        groups = lookup(self.comparisons.selectExpr(*GROUP, *REGION_SET))
+    def per_group(self, rows: DataFrame, columns: Sequence[str] = GROUP) -> DataFrame:
+        """Hand the rows of each region set to the groups that use it, named by these configuration ``columns``."""
+        groups = lookup(self.comparisons.selectExpr(*columns, _SET_KEY))
         others = [name for name in rows.columns if name not in REGION_SET]
-        return rows.join(groups, list(REGION_SET)).selectExpr(*GROUP, *others)
+        return rows.join(groups, list(REGION_SET)).selectExpr(*columns, *others)
 
 
 def expand_comparisons(regions: DataFrame, comparisons: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.functions.letters import UNKNOWN, slabs
-from strandwise.operators.distribution import lookup, number_rows, number_within
+from strandwise.operators.distribution import lookup, number_rows, number_within, spread
 from strandwise.operators.genome import SEGMENT_SPAN, background_model, pieces
 from strandwise.schemas import REGION
 
@@ -26,7 +26,7 @@ def sample_sites(genome: DataFrame, size: int, seed: int = 0) -> DataFrame:
     if size < 0:
         raise ValueError(f"size must not be negative, got {size}")
     eligible = sum(row.base_count for row in background_model(genome).collect())
-    chunks = pieces(genome, SEGMENT_SPAN).selectExpr("chrom", "start", "seq", f"xxhash64({seed}L, chrom) AS stream")
+    chunks = pieces(spread(genome), SEGMENT_SPAN).selectExpr("chrom", "start", "seq", f"xxhash64({seed}L, chrom) AS stream")
     share = (size + 8 * size**0.5 + 40) / max(eligible, 1)
     while True:
         drawn = number_rows(_tickets_under(chunks, share), ["ticket", "chrom", "region_start"], "place")

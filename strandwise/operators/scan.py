@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise import schemas
+from strandwise.functions.batches import rebatch
 from strandwise.functions.columns import neg_log10
-from strandwise.functions.letters import Letters, slabs
-from strandwise.functions.matching import WordIndex, tail_probabilities
+from strandwise.functions.letters import slabs
+from strandwise.functions.matching import Windows, tail_probabilities
 from strandwise.operators.genome import Background, base_frequencies, segments, window_counts
 from strandwise.operators.motifs import score_matrices
 from strandwise.settings import FORWARD, ScanSettings, check_probability
 
 # The matrix positions that one pass over the sequences carries; about three thousand typical motifs.
 PANEL_POSITIONS = 1 << 15
+MATCHES_PER_BATCH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ def find_matches(
 
 def match_segments(stretches: DataFrame, panel: Panel, background: Background, settings: ScanSettings) -> DataFrame:
     """The matches that genome segments own. This step is narrow, so it also runs on streams."""
-    shipped = panel.motifs
+    shipped, max_width = panel.motifs, panel.max_width
     strands = "+-" if settings.both_strands else "+"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +80,8 @@ def match_segments(stretches: DataFrame, panel: Panel, background: Background, s
             if len(passing):
                 motifs += [_Motif(*names, strand, scores, pvalues, passing[0]) for strand in strands]
         for rows, letters in slabs(batches):
-            if motifs:
-                index = WordIndex(letters)
-                yield from _rebatch(motif.matches(rows, letters, index) for motif in motifs)
+            windows = Windows(letters, max_width)
+            yield from rebatch((motif.matches(rows, windows) for motif in motifs), MATCHES_PER_BATCH)
 
     return stretches.mapInArrow(search, schemas.MATCHES)
 
@@ -94,11 +95,11 @@ class _Motif:
     pvalues: np.ndarray
     threshold: int
 
-    def matches(self, rows: pa.RecordBatch, letters: Letters, index: WordIndex) -> pa.RecordBatch:
+    def matches(self, rows: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
         # The background is the same on both strands, so the mirrored matrix has the same p-values.
         width, reverse = len(self.scores), self.strand == "-"
-        starts, totals = index.search(self.scores[::-1, ::-1] if reverse else self.scores, self.threshold)
-        row, offset = letters.locate(starts)
+        starts, totals = windows.reaching(self.scores[::-1, ::-1] if reverse else self.scores, self.threshold)
+        row, offset = windows.letters.locate(starts)
         owned = (offset < rows["starts_before"].to_numpy()[row]) & (offset + width > rows["ends_after"].to_numpy()[row])
         starts, totals, row = starts[owned], totals[owned], row[owned]
         position = rows["start"].to_numpy()[row] + offset[owned]
@@ -116,24 +117,11 @@ class _Motif:
                 "strand": constant(self.strand),
                 "total_score": totals.astype(np.int32),
                 "pvalue": self.pvalues[totals],
-                "match_sequence": letters.text(starts, width, reverse),
+                "match_sequence": windows.letters.text(starts, width, reverse),
             }
         )
 
 
-def _rebatch(batches: Iterator[pa.RecordBatch], target_rows: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """Join small batches, since each one has a fixed cost on its way back to the JVM."""
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        count += batch.num_rows
-        if count >= target_rows:
-            yield pa.concat_batches(waiting)
-            waiting, count = [], 0
-    if count:
-        yield pa.concat_batches(waiting)
-
-
 def threshold_matches(matches: DataFrame, pvalue_threshold: float) -> DataFrame:
     """Apply a stricter threshold to matches without scanning again."""
     return matches.where(F.col("pvalue") <= check_probability("pvalue_threshold", pvalue_threshold))

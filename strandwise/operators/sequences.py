@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.functions.columns import along_strand, count_letters, dna_word
+from strandwise.functions.columns import dna_word
+from strandwise.functions.dna import composition, read_along_strand
 from strandwise.functions.letters import slabs
-from strandwise.functions.matching import WindowScorer, tail_probabilities
-from strandwise.operators.distribution import task_count
-from strandwise.operators.genome import base_frequencies, known_letters, laid_out, pieces
+from strandwise.functions.matching import Windows, tail_probabilities
+from strandwise.operators.distribution import spread
+from strandwise.operators.genome import base_frequencies, laid_out, pieces
 from strandwise.operators.intervals import join_bins, with_bins
 from strandwise.operators.scan import Panel, for_each_panel, motif_panels
 from strandwise.schemas import REGION
@@ -27,9 +28,8 @@ GC_STRATA = 10
 
 def region_sequences(regions: DataFrame, genome: DataFrame) -> DataFrame:
     """Add ``seq``, read along the region's strand with N for unknown bases, and its base counts."""
-    return _with_sequence(regions, genome, "region_start", "region_end").withColumns(
-        {"gc_bases": count_letters("seq", "CG"), "known_bases": count_letters("seq", "ACGT")}
-    )
+    stored = _with_sequence(regions, genome, "region_start", "region_end")
+    return stored.withColumn("dna", read_along_strand("seq", "region_strand")).selectExpr(*regions.columns, "dna.*")
 
 
 def gc_strata(regions: DataFrame, genome: DataFrame) -> DataFrame:
@@ -39,11 +39,9 @@ def gc_strata(regions: DataFrame, genome: DataFrame) -> DataFrame:
     """
     return (
         _overlaps(regions, genome, "region_start", "region_end")
+        .withColumn("counts", composition("part.letters"))
         .groupBy(*regions.columns)
-        .agg(
-            F.sum(count_letters("part.letters", "CGcg")).alias("gc_bases"),
-            F.sum(count_letters("part.letters", "ACGTacgt")).alias("known_bases"),
-        )
+        .agg(F.expr("sum(counts.gc_bases) AS gc_bases"), F.expr("sum(counts.known_bases) AS known_bases"))
         .where("known_bases > 0")
         .selectExpr(*regions.columns, f"int(least({GC_STRATA - 1}, {GC_STRATA} * gc_bases div known_bases)) AS gc_stratum")
     )
@@ -52,7 +50,7 @@ def gc_strata(regions: DataFrame, genome: DataFrame) -> DataFrame:
 def sections(regions: DataFrame, genome: DataFrame, max_width: int) -> DataFrame:
     """Each region's sequence in overlapping sections, so that any window of ``max_width`` lies in one.
 
-    Adds ``seq``, its ``section_offset`` along the strand, and ``whole``: whether it is the only section.
+    Adds ``seq`` as stored, its ``section_offset`` along the strand, and ``whole``: whether it is the only one.
     """
     length, offset = "region_end - region_start", f"section * {SECTION}"
     stop = f"least({offset} + {SECTION + max_width - 1}, {length})"
@@ -71,7 +69,7 @@ def _overlaps(rows: DataFrame, genome: DataFrame, low: str, high: str) -> DataFr
     """Each row once per stored piece under it, with the shared ``part``: its ``start`` and ``letters``."""
     start = f"greatest(start, {low})"
     letters = f"string(substring(seq, int({start} - start + 1), int(least({high} - {start}, {BIN}))))"
-    joined = join_bins(pieces(genome, BIN), rows, low, high, BIN, f"start < {high} AND start + length(seq) > {low}")
+    joined = join_bins(pieces(spread(genome), BIN), rows, low, high, BIN, f"start < {high} AND start + length(seq) > {low}")
     return joined.selectExpr(*rows.columns, f"struct({start} AS start, {letters} AS letters) AS part")
 
 
@@ -79,11 +77,9 @@ def _with_sequence(rows: DataFrame, genome: DataFrame, low: str, high: str) -> D
     return (
         _overlaps(rows, genome, low, high)
         .unionByName(rows, allowMissingColumns=True)
-        .repartition(task_count(rows.sparkSession), low, "chrom")
         .groupBy(low, *[name for name in rows.columns if name != low])
         .agg(F.expr("sort_array(collect_list(part)) AS parts"))
-        .selectExpr(*rows.columns, known_letters(laid_out("parts", low), f"{high} - {low}") + " AS seq")
-        .withColumn("seq", along_strand("seq", "region_strand"))
+        .selectExpr(*rows.columns, f"rpad({laid_out('parts', low)}, int({high} - {low}), 'N') AS seq")
     )
 
 
@@ -94,12 +90,12 @@ def count_words(stretches: DataFrame, groups: Sequence[str], length: int) -> Dat
     a shuffle, so that a word found in two sections counts once.
     """
     split_region = f"if(whole, NULL, to_json(struct({', '.join(REGION)}))) AS split_region"
-    keyed = stretches.selectExpr(*groups, split_region, "seq")
+    keyed = stretches.selectExpr(*groups, split_region, "region_strand", "seq")
     keys = [*groups, "split_region"]
-    schema = schemas.struct(keyed.drop("seq").schema, code=schemas.LONG, regions=schemas.LONG)
+    schema = schemas.struct(keyed.selectExpr(*keys).schema, code=schemas.LONG, regions=schemas.LONG)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, letters in slabs(batches):
+        for rows, letters in slabs(batches, "region_strand"):
             row_of = np.repeat(np.arange(rows.num_rows), np.diff(letters.offsets))
             found = np.sort((row_of << 2 * length | letters.words(length))[letters.room >= length])
             row, code = np.divmod(found[np.diff(found, prepend=-1) > 0], 4**length)
@@ -132,8 +128,8 @@ def best_sites(regions: DataFrame, genome: DataFrame, catalog: DataFrame) -> Dat
 
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             motifs = [(name, scores, tail_probabilities(scores, background)) for name, _, scores in shipped.value]
-            for rows, letters in slabs(batches):
-                scorer = WindowScorer(letters, max_width)
+            for rows, letters in slabs(batches, "region_strand"):
+                scorer = Windows(letters, max_width)
                 for name, scores, pvalues in motifs:
                     starts, totals = scorer.best(scores)
                     row, offset = letters.locate(starts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
 from strandwise.operators import containment, hits, regions, sampling, sequences
+from strandwise.operators.distribution import spread
 from strandwise.operators.regions import Design
 from strandwise.plans.inputs import load_catalog, load_design
 from strandwise.schemas import GROUP
@@ -17,9 +18,8 @@ from strandwise.stores.regions import RegionTable
 
 
 def export_region_hits(design: Design, prepared: DataFrame, found: DataFrame, path: str) -> DataFrame:
-    """Join the groups' prepared regions to their hits, write a gzip TSV folder per group, and return the rows."""
-    prepared = materialize(prepared)
-    region_hits = materialize(containment.containment_join(prepared, found.selectExpr(*schemas.HITS.names)))
+    """Join the groups' materialized regions to their hits, write a gzip TSV folder per group, and return the rows."""
+    region_hits = containment.containment_join(prepared, found.selectExpr(*schemas.HITS.names))
     empty_groups = design.comparisons.join(prepared.selectExpr(*GROUP).distinct(), list(GROUP), "left_anti")
     tsv.write_region_hits(region_hits, empty_groups, path)
     return region_hits
@@ -45,7 +45,7 @@ def extend_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's extended regions, merged per strand so that no stretch counts twice."""
-    return regions.merge_regions(extend_regions(spark, data_dir))
+    return regions.merge_regions(load_design(spark, data_dir).extended(spread(load(spark, data_dir, "regions"))))
 
 
 def annotate_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,10 +60,10 @@ def annotate_merged_regions(spark: SparkSession, data_dir: str, output: str | No
 
 def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> DataFrame:
     design, given = load_design(spark, data_dir), load(spark, data_dir, "regions")
-    prepared = regions.merge_regions(design.extended(given)) if merge else design.extended(given)
+    prepared = regions.merge_regions(design.extended(spread(given))) if merge else design.extended(given)
     region_hits, _ = run_together(
         spark,
-        lambda: export_region_hits(design, prepared, load(spark, data_dir, "stored_hits"), f"{output}/region_hits"),
+        lambda: export_region_hits(design, materialize(prepared), load(spark, data_dir, "stored_hits"), f"{output}/region_hits"),
         lambda: design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions"),
     )
     return region_hits

@@ -35,7 +35,7 @@ def export_archive(spark: SparkSession, data_dir: str, output: str | None = None
     """Export the archive as gzip TSV per comparison and group, and return what the files read back as."""
     path = f"{output_folder(spark, output, 'archive')}/region_hits"
     tsv.write_region_hits(load_archive(spark, data_dir), None, path)
-    return tsv.read_region_hits(spark, path)
+    return tsv.read_region_hits(spark, path, grouped=True)
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ the stored result. Afterwards the same stream can go on with live files from ``<
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandwise.operators.distribution import spread
 from strandwise.operators.genome import base_frequencies
 from strandwise.plans.inputs import load_catalog, load_design
 from strandwise.sources.tables import load
@@ -29,7 +30,7 @@ def stream_scan_chunks(spark: SparkSession, data_dir: str, output: str | None =
     """Scan chunks as they arrive, including the windows that span chunks from different batches."""
     output, genome = output_folder(spark, output, "chunk-stream"), load(spark, data_dir, "genome")
     scanner = ChunkScanner(spark, f"{output}/store", load_catalog(spark, data_dir), base_frequencies(genome))
-    backfill(genome, output, scanner.writer)
+    backfill(spread(genome), output, scanner.writer)
     return scanner.rows()
 
 

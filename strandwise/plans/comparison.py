@@ -13,12 +13,12 @@ from strandwise.operators.enrichment import enrichment_table, fisher_tests
 from strandwise.operators.regions import Design
 from strandwise.operators.scan import scan_genome
 from strandwise.plans.inputs import load_catalog, load_design
-from strandwise.schemas import HITS, MOTIF, REGION_SET
+from strandwise.schemas import GROUP, MOTIF, REGION_SET
 from strandwise.session import run_together
 from strandwise.settings import BOTH_STRANDS, ScanSettings
 from strandwise.sources import tsv
 from strandwise.sources.tables import load
-from strandwise.sources.workspace import materialize, output_folder
+from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.regions import apply_updates
 from strandwise.stores.results import ResultTable, stale_comparisons
 
@@ -42,8 +42,8 @@ def enrichment_from_genome(
     output = output_folder(spark, output, "enrichment")
 
     def scan() -> DataFrame:
-        scan_genome(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings).write.parquet(f"{output}/hits")
-        return spark.read.schema(HITS).parquet(f"{output}/hits")
+        found = scan_genome(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings)
+        return write_table(found, f"{output}/hits")
 
     hits, (design, merged) = run_together(spark, scan, lambda: _prepare_regions(spark, data_dir, output))
     return export_enrichment(compare(design, merged, hits), design.comparisons, f"{output}/results")
@@ -98,7 +98,7 @@ def upstream_sweep(spark: SparkSession, data_dir: str, distances: Sequence[int]
     design = Design.of(comparisons, load(spark, data_dir, "genome"))
     merged = design.merged_sets(load(spark, data_dir, "regions"))
     counts = count_regions_holding(merged, load(spark, data_dir, "stored_hits"), REGION_SET)
-    tables = contingency_tables(counts.join(lookup(comparisons), list(REGION_SET)), ["upstream", "comparison", *MOTIF])
+    tables = contingency_tables(design.per_group(counts, ["upstream", *GROUP]), ["upstream", "comparison", *MOTIF])
     return fisher_tests(tables, ["upstream", "comparison"]).drop("neg_log10_p")
 
 
@@ -106,8 +106,9 @@ def all_pairs_enrichment(spark: SparkSession, data_dir: str, upstream: int = 200
     """Compare every region file with every other, without listing the comparisons by hand."""
     regions = load(spark, data_dir, "regions")
     files = regions.selectExpr("file_path", f"{upstream}L AS upstream", f"{dnstream}L AS dnstream")
-    merged = Design.of(files, load(spark, data_dir, "genome")).merged_sets(regions)
-    return robustness.file_pair_tests(count_regions_holding(merged, load(spark, data_dir, "stored_hits"), ["file_path"]))
+    design = Design.of(files.distinct(), load(spark, data_dir, "genome"))
+    counts = count_regions_holding(design.merged_sets(regions), load(spark, data_dir, "stored_hits"), REGION_SET)
+    return robustness.file_pair_tests(design.per_group(counts, ["file_path"]))
 
 
 def gc_adjusted_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,8 @@ FROM sums
 """
 
 _REGION_WORDS = f"""
-SELECT {REGION}, unnest(list_distinct([seq[i:i + 5] FOR i IN generate_series(1, length(seq))])) AS word
-FROM ({REGION_SEQUENCES})
+SELECT {REGION}, unnest(regexp_extract_all(substr(seq, frame), '.{{1,6}}')) AS word
+FROM ({REGION_SEQUENCES}), generate_series(1, 6) AS frames(frame)
 """
 
 WORD_TESTS = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strandwise.operators import hits, neighbours
 from strandwise.sources import bed
 from strandwise.sources.tables import load
-from strandwise.sources.workspace import materialize, output_folder
+from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.rescans import LatestHits
 
 
@@ -43,8 +43,7 @@ def verify_stored_hits(spark: SparkSession, data_dir: str, output: str | None =
     """Find stale scans by checking their hits against the genome, and quarantine the ``unconfirmed_hits``."""
     stored, path = load(spark, data_dir, "stored_hits"), f"{output_folder(spark, output, 'verified')}/unconfirmed_hits"
     unconfirmed = hits.unconfirmed_hits(stored, load(spark, data_dir, "genome"))
-    unconfirmed.write.parquet(path)
-    return hits.scan_health(stored, spark.read.schema(unconfirmed.schema).parquet(path))
+    return hits.scan_health(stored, write_table(unconfirmed, path))
 
 
 def hit_coverage_track(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,12 +12,19 @@ from strandwise.plans.inputs import load_catalog
 from strandwise.settings import BOTH_STRANDS, FORWARD, PVALUE_THRESHOLD, ScanSettings
 from strandwise.sources import bed
 from strandwise.sources.tables import load
-from strandwise.sources.workspace import materialize, output_folder
+from strandwise.sources.workspace import output_folder, write_table
 from strandwise.stores.scans import ScanStore
 
 SELECTED_MOTIFS = ("KV0002.2", "KV0003.3_b", "KV_mirror", "KV_wide", "KV_absent")
 
 
+def export_hits(hits: DataFrame, output: str) -> DataFrame:
+    """Write and return the table ``hits``, and write it once more as position-sorted ``hits.bed``."""
+    stored = write_table(hits, f"{output}/hits")
+    bed.write_hits(stored, f"{output}/hits.bed")
+    return stored
+
+
 def chrom_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every chromosome, to which extended regions are clamped."""
     return genome.chrom_sizes(load(spark, data_dir, "genome"))
@@ -59,10 +66,9 @@ def score_pvalues(spark: SparkSession, data_dir: str, pvalue_threshold: float =
 
 
 def scan_genome(spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = FORWARD) -> DataFrame:
-    """Find every occurrence of every motif, and write the hits as position-sorted ``hits.bed``."""
-    hits = materialize(scan.scan_genome(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings))
-    bed.write_hits(hits, f"{output_folder(spark, output, 'scan')}/hits.bed")
-    return hits
+    """Find every occurrence of every motif, and store them as the table ``hits`` and as sorted ``hits.bed``."""
+    hits = scan.scan_genome(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings)
+    return export_hits(hits, output_folder(spark, output, "scan"))
 
 
 def scan_both_strands(

@@ -102,7 +102,8 @@ openings(search, word, slack) AS (
 places AS MATERIALIZED ({_letters_ahead("(SELECT max(width) FROM catalog)")}),
 windows(search, chrom, pos, ahead, done, slack) AS (
     SELECT search, chrom, pos, ahead, length(word), o.slack
-    FROM (SELECT *, left(ahead, size) AS word FROM places, (SELECT DISTINCT least(width, 8) AS size FROM searches))
+    FROM (SELECT *, left(ahead, size) AS word FROM places, (SELECT DISTINCT least(width, 8) AS size FROM searches)
+          WHERE length(ahead) >= size)
     JOIN (SELECT o.* FROM openings AS o JOIN searches USING (search) WHERE length(word) = least(width, 8)) AS o
     USING (word)
     UNION ALL

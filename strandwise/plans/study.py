@@ -7,31 +7,34 @@ comparisons only those, that are incomplete or out of date.
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.operators.enrichment import volcano_calls
+from strandwise.operators.counting import contingency_tables, count_regions_holding
+from strandwise.operators.distribution import spread
+from strandwise.operators.enrichment import enrichment_table, volcano_calls
 from strandwise.operators.genome import base_frequencies
 from strandwise.operators.regions import Design, merge_regions
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import ingest
 from strandwise.plans.annotation import export_region_hits
-from strandwise.plans.archive import compare_region_hits
+from strandwise.plans.comparison import export_enrichment
+from strandwise.plans.scanning import export_hits
 from strandwise.session import run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE, FORWARD, ScanSettings, check_probability
 from strandwise.sources import bed, meme
-from strandwise.sources.lines import read_lines
+from strandwise.sources.lines import read_lines, read_named_lines
 from strandwise.sources.tables import load
 from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.batches import BatchStore
 
 _CLAIMS = schemas.struct(comparison=schemas.STRING, fingerprint=schemas.STRING, folder=schemas.STRING)
 # A digest of a table's rows that does not depend on their order.
-_DIGEST = "count(*) || ':' || hex(coalesce(bit_xor(xxhash64(*)), 0)) AS digest"
+_DIGEST = "concat_ws(':', count(*), hex(bit_xor(xxhash64(*))), hex(sum(xxhash64(*) & 65535))) AS digest"
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,8 @@ class StudyInputs:
         if not groups:
             return cls(sequences, databases)
         paths = sorted({group[schemas.COMPARISONS.names.index("file_path")] for group in groups})
-        files = [read_lines(spark, path).withColumn("file_path", F.lit(path)) for path in paths]
         comparisons = spark.createDataFrame(groups, schemas.COMPARISONS)
-        return cls(sequences, databases, reduce(DataFrame.unionByName, files), comparisons)
+        return cls(sequences, databases, read_named_lines(spark, paths), comparisons)
 
 
 @dataclass
@@ -109,6 +111,7 @@ class _StudyRun:
         if self.inputs.comparisons is None:
             self._scan()
         else:
+            _check_groups(self.inputs.comparisons)
             _, file_digests = run_together(self.spark, self._scan, self._import_regions)
             self._compare(file_digests)
             self._report()
@@ -141,15 +144,13 @@ class _StudyRun:
     def _write_scan(self, folder: str) -> None:
         genome, catalog = self._table("genome", "genome", schemas.GENOME), self._table("motifs", "catalog", schemas.MOTIFS)
         background = base_frequencies(genome)
-
-        def write_hits() -> None:
-            scan_genome(genome, catalog, self.settings, background).write.parquet(f"{folder}/hits")
-            bed.write_hits(self.spark.read.schema(schemas.HITS).parquet(f"{folder}/hits"), f"{folder}/hits.bed")
-
-        run_together(self.spark, write_hits, lambda: meme.write_meme(catalog, background, f"{folder}/motifs.meme"))
+        run_together(
+            self.spark,
+            lambda: export_hits(scan_genome(genome, catalog, self.settings, background), folder),
+            lambda: meme.write_meme(catalog, background, f"{folder}/motifs.meme"),
+        )
 
     def _import_regions(self) -> DataFrame:
-        _check_groups(self.inputs.comparisons)
         self._import("regions", self.inputs.bed_lines, ingest.import_regions)
         return materialize(self.inputs.bed_lines.groupBy("file_path").agg(F.expr(_DIGEST)))
 
@@ -184,15 +185,20 @@ class _StudyRun:
         comparisons = self.inputs.comparisons.join(stale, "comparison", "left_semi")
         design = Design.of(comparisons, self._table("genome", "genome", schemas.GENOME))
         regions, hits = self._table("regions", "regions", schemas.REGIONS), self.outputs.hits
-        extended = materialize(design.extended(regions))
+        extended = materialize(design.extended(spread(regions)))
+
+        def test(merged: DataFrame) -> None:
+            table = enrichment_table(contingency_tables(count_regions_holding(merged, hits, schemas.GROUP)))
+            export_enrichment(table, comparisons, f"{folder}/results").write.parquet(f"{folder}/enrichment")
 
-        def test() -> None:
-            region_hits = export_region_hits(design, merge_regions(extended), hits, f"{folder}/merged_region_hits")
-            compare_region_hits(region_hits, folder, comparisons).write.parquet(f"{folder}/enrichment")
+        def merge() -> None:
+            merged = materialize(merge_regions(extended))
+            export = partial(export_region_hits, design, merged, hits, f"{folder}/merged_region_hits")
+            run_together(self.spark, export, partial(test, merged))
 
         run_together(
             self.spark,
-            test,
+            merge,
             lambda: export_region_hits(design, extended, hits, f"{folder}/unmerged_region_hits"),
             lambda: design.rejected(regions).write.parquet(f"{folder}/rejected_regions"),
             lambda: stale.withColumn("folder", F.lit(folder)).write.parquet(f"{folder}/claims"),

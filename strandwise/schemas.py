@@ -79,7 +79,7 @@ GROUP = ("comparison", "grp")
 REGION = ("chrom", "region_start", "region_end", "region_strand")
 MOTIF = ("motif_id", "motif_alt_id")
 HIT = ("motif_chrom", "motif_start", "motif_end", "motif_id", "motif_strand")
-# Groups that agree in these columns have the same regions, whichever comparison they serve.
-REGION_SET = ("file_path", "upstream", "dnstream")
+# Groups with the same file and distances have the same regions, and share this key.
+REGION_SET = ("region_set",)
 # The cells of a 2x2 table, row by row.
 CELLS = ("condition_withmotif", "condition_nomotif", "control_withmotif", "control_nomotif")

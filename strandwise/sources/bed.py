@@ -87,4 +87,4 @@ def write_hits(hits: DataFrame, path: str) -> None:
 def read_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """All rows of BED6+2 files, folders or globs, repeats kept. A malformed line is an error."""
     reader = spark.read.options(**TAB_SEPARATED, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.schema(schemas.HITS).csv(paths)
+    return reader.schema(schemas.HITS).csv(paths).fillna("", ["motif_chrom", "motif_id"])

@@ -13,10 +13,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def uri(self, path: str) -> str:
-        """The absolute form of ``path``, as Spark reports it in ``_metadata.file_path``."""
-        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
-
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -1,34 +1,48 @@
 """Text files as tables of numbered lines, the form that the FASTA and BED parsers take."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.operators.distribution import lookup
+from strandwise.sources.workspace import output_folder, write_table
 
 # A decimal number, with an optional sign and exponent.
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_path`` (a URI), ``line_no`` from 1 and ``line_text`` for files, folders or globs.
+    """``file_path`` (a URI), ``line_no`` from 1 and ``line_text`` for files, folders or globs, gzipped or not."""
+    return _numbered(_scan(spark, paths).withColumn("file_path", F.col("uri")))
 
-    Large files are read in parallel splits. A first pass counts the lines of each split, which tells
-    the second where each split's numbers begin; the text itself is not shuffled.
-    """
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
+
+def read_named_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`read_lines`, but ``file_path`` is the path as it was given, as a configuration names it."""
+    scans = [_scan(spark, path).withColumn("file_path", F.lit(path)) for path in paths]
+    return _numbered(reduce(DataFrame.union, scans))
+
+
+def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Large files are read in parallel splits, whose line counts tell where each split's numbers begin.
+
+    The lines are stored first, because a second read of the files need not split them the same way.
+    """
+    lines = write_table(scanned, output_folder(scanned.sparkSession, None, "lines"))
     splits = (
-        lines.groupBy("file_path", "split")
+        lines.groupBy("file_path", "uri", "split")
         .agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
-        .selectExpr(
-            "file_path", "split", "sum(size) OVER (PARTITION BY file_path ORDER BY split) - last_serial AS shift"
-        )
+        .selectExpr("*", "sum(size) OVER (PARTITION BY file_path, uri ORDER BY split) - last_serial AS shift")
     )
-    numbered = lines.join(lookup(splits), ["file_path", "split"])
+    numbered = lines.join(lookup(splits), ["file_path", "uri", "split"])
     return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")

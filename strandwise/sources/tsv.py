@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.operators.distribution import sort_evenly
+from strandwise.operators.distribution import sort_evenly, task_count
 from strandwise.schemas import GROUP
 from strandwise.sources.bed import TAB_SEPARATED
 
@@ -40,14 +41,13 @@ def write_region_hits(region_hits: DataFrame, empty_groups: DataFrame | None, pa
         headers.write.mode("append").partitionBy(*GROUP).options(**_GZIP).text(path)
 
 
-def read_region_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read the files of one group, or a whole folder of groups, which adds ``comparison`` and ``grp``."""
-    # Other tools write "." for the p-value of a missing hit, so it is typed after those are decoded.
-    as_text = {"region_score": schemas.STRING, "motif_logpval": schemas.STRING}
-    columns = {field.name: as_text.get(field.name, field.dataType) for field in schemas.REGION_HITS_FILE}
-    rows = decode_missing_hits(_read(spark, paths, schemas.struct(**columns)))
+def read_region_hits(spark: SparkSession, paths: str | Sequence[str], grouped: bool = False) -> DataFrame:
+    """Read the files of one group or, if ``grouped``, a folder of groups, which adds ``comparison`` and ``grp``."""
+    # Other tools write "." for a missing score or p-value, so these two are read as text first.
     typed = {"region_score": "try_cast(region_score AS DOUBLE)", "motif_logpval": "double(motif_logpval)"}
-    return rows.withColumns({name: F.expr(sql) for name, sql in typed.items()})
+    columns = {field.name: schemas.STRING if field.name in typed else field.dataType for field in schemas.REGION_HITS_FILE}
+    rows = decode_missing_hits(_read(spark, paths, schemas.struct(**columns), GROUP if grouped else ()))
+    return rows.withColumns({name: F.expr(sql) for name, sql in typed.items()}).fillna("", ["chrom"])
 
 
 def write_enrichment(enrichment: DataFrame, comparisons: DataFrame, path: str) -> None:
@@ -61,20 +61,18 @@ def write_enrichment(enrichment: DataFrame, comparisons: DataFrame, path: str) -
     lines = enrichment.select("comparison", "motif_rank", line.alias("line")).union(
         comparisons.select("comparison", F.lit(0), header).distinct()
     )
-    ordered = lines.repartition("comparison").sortWithinPartitions("comparison", "motif_rank")
+    ordered = lines.repartition(task_count(lines.sparkSession), "comparison").sortWithinPartitions("comparison", "motif_rank")
     ordered.drop("motif_rank").write.partitionBy("comparison").text(path)
 
 
-def read_enrichment(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read one result file, or a whole folder of them, which adds ``comparison``."""
-    rows = _read(spark, paths, schemas.ENRICHMENT_FILE)
+def read_enrichment(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder that :func:`write_enrichment` wrote."""
+    rows = _read(spark, path, schemas.ENRICHMENT_FILE, ["comparison"])
     return rows.withColumn("motif_alt_id", F.expr(f"nullif(motif_alt_id, '{MISSING}')"))
 
 
-def _read(spark: SparkSession, paths: str | Sequence[str], schema) -> DataFrame:
-    def read(columns) -> DataFrame:
-        return spark.read.options(**TAB_SEPARATED, header=True, mode="FAILFAST").schema(columns).csv(paths)
-
+def _read(spark: SparkSession, paths: str | Sequence[str], schema: StructType, folders: Sequence[str]) -> DataFrame:
     # Folder names are declared as text, or a comparison called 007 would come back as the number 7.
-    folders = read(schema).columns[len(schema) :]
-    return read(schemas.struct(schema, **dict.fromkeys(folders, schemas.STRING))).select(*folders, *schema.names)
+    reader = spark.read.schema(schemas.struct(schema, **dict.fromkeys(folders, schemas.STRING)))
+    rows = reader.options(**TAB_SEPARATED, header=True, mode="FAILFAST").csv(paths)
+    return rows.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in folders], *schema.names)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from strandwise.operators.distribution import spread
 from strandwise.sources.files import FileSystem
 from strandwise.stores.batches import BatchStore, Commit
 
@@ -33,7 +32,7 @@ def backfill(history: DataFrame, folder: str, job: Callable[[DataFrame], DataStr
     """
     spark, files = history.sparkSession, FileSystem(history.sparkSession, folder)
     instalment = F.expr(f"pmod(xxhash64(*), {instalments})")
-    spread(history).withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{folder}/waiting")
+    history.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{folder}/waiting")
     files.make_folder(f"{folder}/inbox")
     writer = job(read_deliveries(spark, f"{folder}/inbox", history.schema))
     for number in range(instalments):

@@ -2,12 +2,21 @@ import os
 
 import pytest
 
+from strandwise.models import blocks
+from strandwise.operators import distribution, scan
 from strandwise.session import build_session
+from tests.awkward import awkward_tables, write_tables
+from tests.support import configured
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
     return build_session("local[*]", options)
 
 
@@ -17,5 +26,34 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def awkward():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Lower every size limit, so that small inputs take the paths meant for large ones."""
+    monkeypatch.setattr(distribution, "TRIVIAL_BYTES", -1)
+    monkeypatch.setattr(distribution, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(distribution, "SPLIT_BYTES", 0)
+    monkeypatch.setattr(distribution, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(scan, "PANEL_POSITIONS", 30)
+    monkeypatch.setattr(blocks, "BLOCK_REGIONS", 100)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

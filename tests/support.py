@@ -1,12 +1,37 @@
-"""Comparing results, and reading back what jobs wrote."""
+"""Comparing results, reading back what jobs wrote, and interrupting them."""
 
 import gzip
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from strandwise.sources.files import FileSystem
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopped_before_commit():
+    """Kill whatever has written a batch, just before it announces it."""
+    return patch.object(FileSystem, "publish", side_effect=Stopped)
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Change settings that the test session leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
 
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or any iterable, as sorted tuples."""
