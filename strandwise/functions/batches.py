@@ -1,8 +1,10 @@
-"""Reshaping the streams of Arrow batches that tasks take and give."""
+"""Small helpers for the Arrow batches and arrays that tasks work on."""
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
@@ -16,3 +18,16 @@ def rebatch(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Rec
             waiting, count = [], 0
     if count:
         yield pa.concat_batches(waiting)
+
+
+def split_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Split batches so that each has a single value in ``column``, which holds no nulls."""
+    for batch in batches:
+        for value in batch[column].unique():
+            yield batch.filter(pc.equal(batch[column], value))
+
+
+def sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in order, each once. Sorting beats the hashing in ``np.unique`` when few repeat."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) > 0]

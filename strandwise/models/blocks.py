@@ -63,23 +63,9 @@ class RegionMatrix:
         max_regions: int | None = None,
     ) -> "RegionMatrix":
         """Hash each group's regions into blocks. Members keep the region columns named in ``carry``."""
-        keys, group = list(keys), f"PARTITION BY {', '.join(keys)}"
+        keys = list(keys)
         rows = region_hits.selectExpr("*", f"struct({', '.join(motif)}) AS motif")
-        limit = min(max_regions or BLOCK_REGIONS, BLOCK_REGIONS)
-        sizes = rows.groupBy(*keys).agg(F.approx_count_distinct(F.xxhash64("grp", *REGION)).alias("regions"))
-        vocabulary = lookup(
-            rows.selectExpr(*keys, "motif")
-            .distinct()
-            .selectExpr(
-                "*",
-                f"if(motif.motif_id IS NULL, NULL, int(count(motif.motif_id) OVER ({group} ORDER BY motif)) - 1) AS motif_no",
-                f"count(motif.motif_id) OVER ({group}) AS motif_total",
-            )
-            .join(sizes.hint("merge"), keys)
-            .selectExpr(
-                "* EXCEPT (regions)", f"ceil(regions * greatest(motif_total / {BLOCK_CELLS}, 1 / {limit})) AS block_count"
-            )
-        )
+        vocabulary = lookup(_number_motifs(rows, keys, max_regions or BLOCK_REGIONS))
         shape = [*keys, "block_no", "block_count", "motif_total"]
         member = ", ".join(["motifs", "grp = 'condition' AS is_condition", "score", *carry])
         blocks = (
@@ -111,9 +97,26 @@ class RegionMatrix:
                 models.append(model)
             return pack_vectors(models)
 
-        small = self.blocks.where("block_count = 1").select(*self.keys, converge("members", "motif_total").alias("model"))
-        large = self.blocks.where("block_count > 1")
-        return small.unionByName(_fit_across_blocks(large, self.keys, solver)) if large.count() else small
+        small, large = self.blocks.where("block_count = 1"), self.blocks.where("block_count > 1")
+        models = small.select(*self.keys, converge("members", "motif_total").alias("model"))
+        return models.unionByName(_fit_across_blocks(large, self.keys, solver)) if large.count() else models
+
+
+def _number_motifs(rows: DataFrame, keys: list[str], max_regions: int) -> DataFrame:
+    """Each group's motifs with their ``motif_no``, null for no hit, and its ``motif_total`` and ``block_count``."""
+    group, motifs = f"PARTITION BY {', '.join(keys)}", "count(motif.motif_id)"
+    numbered = (
+        rows.selectExpr(*keys, "motif")
+        .distinct()
+        .selectExpr(
+            "*",
+            f"if(motif.motif_id IS NULL, NULL, int({motifs} OVER ({group} ORDER BY motif)) - 1) AS motif_no",
+            f"{motifs} OVER ({group}) AS motif_total",
+        )
+    )
+    sizes = rows.groupBy(*keys).agg(F.approx_count_distinct(F.xxhash64("grp", *REGION)).alias("regions"))
+    block_count = f"ceil(regions * greatest(motif_total / {BLOCK_CELLS}, 1 / {max_regions}))"
+    return numbered.join(sizes.hint("merge"), keys).selectExpr("* EXCEPT (regions)", f"{block_count} AS block_count")
 
 
 def _fit_across_blocks(blocks: DataFrame, keys: list[str], solver: Solver) -> DataFrame:

@@ -1,92 +1,90 @@
 """Learning new motifs that separate a comparison's condition sequences from its control sequences.
 
 The most enriched words become seed matrices. Each pass finds every region's best site, picks the score
-that best separates the groups, and rebuilds the matrix from the condition sites that reach it (after
-Bailey 2021). Some regions take no part in this and are used only to test the finished motifs.
+that best separates the groups, and rebuilds the matrix from the condition sites that reach it and
+their flanks (after Bailey 2021). Some regions take no part in this and are used only to test the
+finished motifs.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwise import schemas
-from strandwise.functions.letters import BASES, slabs
-from strandwise.functions.matching import Windows, tail_probabilities
-from strandwise.models.refinement import count_matrices
+from strandwise.functions.letters import BASES
 from strandwise.operators.distribution import lookup
 from strandwise.operators.enrichment import fisher_tests
 from strandwise.operators.genome import Background
-from strandwise.operators.hits import base_counts
+from strandwise.operators.hits import count_matrices
 from strandwise.operators.motifs import DEFAULT_NSITES
-from strandwise.operators.scan import Panel, for_each_panel, motif_panels
-from strandwise.operators.sequences import count_words, sections
-from strandwise.schemas import CELLS, GROUP, REGION
+from strandwise.operators.scan import for_each_panel, motif_panels
+from strandwise.operators.sequences import best_windows, count_words, sections
+from strandwise.schemas import CELLS, GROUP, REGION, SIDES
+from strandwise.settings import check_probability
 from strandwise.sources.workspace import materialize
 
 SEED_CERTAINTY = 0.85
-CANDIDATES_PER_MOTIF = 20
 # Words are seeds of the same motif if they share this many consecutive letters, or differ by two edits.
 SHARED_LETTERS = 4
 MIN_EDGE_BITS = 0.3
 
-_MOTIF = ["comparison", "seed_word"]
+_MOTIF = ["comparison", "motif_id"]
 _PARTS = {
     f"{grp}_{use}": f"grp = '{grp}' AND {rows}"
-    for grp in ("condition", "control")
+    for grp in SIDES
     for use, rows in (("train", "NOT held_out"), ("test", "held_out"))
 }
 
 
 @dataclass(frozen=True)
 class DiscoverySettings:
+    """Per comparison, up to ``max_motifs`` words of ``seed_length`` grow into motifs of up to ``max_width``."""
+
     max_motifs: int = 5
     seed_length: int = 6
-    flank: int = 4
+    max_width: int = 14
     passes: int = 2
     held_out_share: float = 0.25
-    seed: int = 0
+    random_seed: int = 0
+
+    def __post_init__(self) -> None:
+        check_probability("held_out_share", self.held_out_share)
+        if self.passes < 1 or self.max_width < self.seed_length:
+            raise ValueError("discovery needs at least one pass, and max_width no less than seed_length")
 
 
 def discover_motifs(
     regions: DataFrame, genome: DataFrame, background: Background, settings: DiscoverySettings = DiscoverySettings()
 ) -> DataFrame:
-    """A catalog of new motifs for the materialized, merged ``regions`` of each comparison.
+    """A catalog of new motifs for the merged ``regions`` of each comparison.
 
     ``motif_alt_id`` is the consensus and ``pvalue_threshold`` the scan threshold that separates best.
-    The four counts and ``log10_fdr`` come from held-out regions alone, so they are not flattered by the fit.
+    The four counts and ``log10_fdr`` come from held-out regions alone, so the fit does not flatter them.
     """
-    lot = f"pmod(xxhash64({settings.seed}L, {', '.join(REGION)}), 1000000) / 1000000"
+    lot = f"xxhash64({settings.random_seed}L, {', '.join(REGION)}) / pow(2, 64) + 0.5"
     regions = regions.selectExpr(*GROUP, *REGION, f"{lot} < {settings.held_out_share} AS held_out")
-    stretches = materialize(sections(regions, genome, settings.seed_length + 2 * settings.flank))
+    stretches = materialize(sections(regions, genome, settings.max_width))
+    training = stretches.where("NOT held_out")
     sizes = lookup(regions.groupBy("comparison").agg(*_count_each_part("all")))
 
-    motifs = _seed_motifs(stretches, sizes, background, settings)
+    motifs = _seed_matrices(_seed_words(training, sizes, settings))
     for _ in range(settings.passes):
-        sites = materialize(_best_sites(stretches.where("NOT held_out"), motifs, background))
-        cutoffs = lookup(_best_cutoffs(sites, sizes).selectExpr("comparison", "seed_word", "total_score AS cutoff"))
-        chosen = sites.where("grp = 'condition'").join(cutoffs, _MOTIF).where("total_score >= cutoff")
-        motifs = _rebuild(chosen)
+        sites = materialize(_best_sites(training, _pad(motifs, settings.max_width, background), background))
+        cutoffs = _best_cutoffs(sites, sizes).selectExpr(*_MOTIF, "total_score AS cutoff")
+        strong = sites.join(lookup(cutoffs), _MOTIF).where("grp = 'condition' AND total_score >= cutoff")
+        motifs = _trim(_rebuild(strong))
 
-    motifs = materialize(_trim(motifs))
+    motifs = materialize(motifs)
     tables = _best_cutoffs(_best_sites(stretches, motifs, background), sizes).selectExpr(
-        "comparison",
-        "seed_word",
+        *_MOTIF,
         "separation",
         "pvalue AS pvalue_threshold",
-        "with_condition_test AS condition_withmotif",
-        "all_condition_test - with_condition_test AS condition_nomotif",
-        "with_control_test AS control_withmotif",
-        "all_control_test - with_control_test AS control_nomotif",
+        *[f"with_{grp}_test AS {grp}_withmotif" for grp in SIDES],
+        *[f"all_{grp}_test - with_{grp}_test AS {grp}_nomotif" for grp in SIDES],
     )
     return fisher_tests(_drop_repeats(motifs.join(tables, _MOTIF), settings.seed_length)).selectExpr(
         "comparison",
-        "url_encode(comparison) || '-' || seed_word AS motif_id",
+        "url_encode(comparison) || '-' || motif_id AS motif_id",
         "consensus AS motif_alt_id",
         "nsites",
         "pvalue_threshold",
@@ -96,93 +94,70 @@ def discover_motifs(
     )
 
 
-def _count_each_part(prefix: str) -> list:
+def _count_each_part(prefix: str) -> list[Column]:
     return [F.expr(f"count_if({rows}) AS {prefix}_{part}") for part, rows in _PARTS.items()]
 
 
 def _separation(a: str, c: str) -> str:
     """SQL for the z-score of ``a`` training condition regions against ``c`` training control regions."""
     n1, n2 = "double(all_condition_train)", "double(all_control_train)"
-    return f"try_divide({a} * {n2} - {c} * {n1}, sqrt({n1} * {n2} * ({a} + {c}) * (1 - try_divide({a} + {c}, {n1} + {n2}))))"
+    variance = f"{n1} * {n2} * ({a} + {c}) * (1 - try_divide({a} + {c}, {n1} + {n2}))"
+    return f"try_divide({a} * {n2} - {c} * {n1}, sqrt({variance}))"
 
 
-def _seed_motifs(stretches: DataFrame, sizes: DataFrame, background: Background, settings: DiscoverySettings) -> DataFrame:
+def _share_stretch(word: str, other: str, letters: int) -> str:
+    """SQL for whether ``other`` holds this many consecutive letters of ``word``, or all of a shorter one."""
+    starts = f"sequence(1, greatest(1, length({word}) - {letters - 1}))"
+    return f"exists({starts}, i -> contains({other}, substring({word}, i, {letters})))"
+
+
+def _seed_words(training: DataFrame, sizes: DataFrame, settings: DiscoverySettings) -> DataFrame:
+    """Each comparison's most enriched words, passing over those that resemble a better one."""
     alike = f"levenshtein(other, word) <= 2 OR {_share_stretch('word', 'other', SHARED_LETTERS)}"
-    distinct_words = f"""aggregate(slice(ranked, 1, {settings.max_motifs * CANDIDATES_PER_MOTIF}), CAST(array() AS ARRAY<STRING>),
-        (kept, word) -> if(size(kept) = {settings.max_motifs} OR exists(kept, other -> {alike}), kept, array_append(kept, word)))"""
-    flank = f"array_repeat(array({', '.join(f'{frequency!r}D' for frequency in background)}), {settings.flank})"
-    row = ", ".join(f"if(letter = '{base}', {SEED_CERTAINTY}D, {(1 - SEED_CERTAINTY) / 3}D)" for base in BASES)
+    passed_over = f"size(kept) = {settings.max_motifs} OR exists(kept, other -> {alike})"
+    chosen = f"aggregate(ranked, slice(ranked, 1, 0), (kept, word) -> if({passed_over}, kept, kept || array(word)))"
     return (
-        count_words(stretches.where("NOT held_out"), GROUP, settings.seed_length)
+        count_words(training, GROUP, settings.seed_length)
         .repartition("comparison")
         .groupBy("comparison", "word")
-        .agg(*[F.expr(f"sum(if(grp = '{grp}', regions_with_motif, 0)) AS {grp}") for grp in ("condition", "control")])
+        .agg(*[F.expr(f"sum(if(grp = '{grp}', regions_with_motif, 0)) AS {grp}") for grp in SIDES])
         .join(sizes, "comparison")
-        .selectExpr("comparison", "word", f"{_separation('condition', 'control')} AS separation")
+        .selectExpr("comparison", "word", f"{_separation(*SIDES)} AS separation")
         .where("separation > 0")
         .groupBy("comparison")
         .agg(F.expr("sort_array(collect_list(struct(separation, word)), false).word AS ranked"))
-        .selectExpr("comparison", f"explode({distinct_words}) AS seed_word")
-        .selectExpr(
-            "*",
-            f"{DEFAULT_NSITES}D AS nsites",
-            f"concat({flank}, transform(split(seed_word, ''), letter -> array({row})), {flank}) AS probs",
-        )
+        .selectExpr("comparison", f"explode({chosen}) AS motif_id")
     )
 
 
-def _best_sites(stretches: DataFrame, motifs: DataFrame, background: Background) -> DataFrame:
-    """Each region's best window for each motif of its own comparison."""
-    keys = [*REGION, *GROUP, "held_out"]
-    schema = schemas.struct(
-        stretches.selectExpr(*keys).schema,
-        seed_word=schemas.STRING,
-        total_score=schemas.INT,
-        pvalue=schemas.DOUBLE,
-        match_sequence=schemas.STRING,
-    )
-
-    def search(panel: Panel) -> DataFrame:
-        shipped, max_width = panel.motifs, panel.max_width
-
-        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            motifs_of = defaultdict(list)
-            for comparison, word, scores in shipped.value:
-                motifs_of[comparison].append((word, scores))
-            for rows, letters in slabs(_by_comparison(batches), "region_strand"):
-                scorer = Windows(letters, max_width)
-                for word, scores in motifs_of[rows["comparison"][0].as_py()]:
-                    starts, totals = scorer.best(scores)
-                    region = rows.select(keys).take(letters.locate(starts)[0])
-                    pvalues = tail_probabilities(scores, background)[totals]
-                    site = [pa.repeat(word, len(starts)), totals, pvalues, letters.text(starts, len(scores))]
-                    yield pa.record_batch([*region.columns, *site], schema.names)
+def _seed_matrices(words: DataFrame) -> DataFrame:
+    row = ", ".join(f"if(letter = '{base}', {SEED_CERTAINTY}D, {(1 - SEED_CERTAINTY) / 3}D)" for base in BASES)
+    probs = f"transform(split(motif_id, ''), letter -> array({row}))"
+    return words.selectExpr("*", f"{DEFAULT_NSITES}D AS nsites", f"{probs} AS probs")
 
-        of_long_regions = (
-            stretches.where("NOT whole")
-            .mapInArrow(best, schema)
-            .groupBy(*keys, "seed_word")
-            .agg(F.expr("max(struct(total_score, pvalue, match_sequence)) AS best"))
-            .selectExpr(*keys, "seed_word", "best.*")
-        )
-        return stretches.where("whole").mapInArrow(best, schema).unionByName(of_long_regions)
 
-    return for_each_panel(motif_panels(motifs, background, _MOTIF), search).drop(*REGION)
+def _pad(motifs: DataFrame, width: int, background: Background) -> DataFrame:
+    """Centre each matrix between positions that prefer no base, which lets it grow either way."""
+    neutral, spare = f"array({', '.join(f'{frequency!r}D' for frequency in background)})", f"{width} - size(probs)"
+    before, after = (f"array_repeat({neutral}, int(({spare} + {odd}) div 2))" for odd in (0, 1))
+    return motifs.withColumn("probs", F.expr(f"concat({before}, probs, {after})"))
 
 
-def _by_comparison(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for comparison in batch["comparison"].unique():
-            yield batch.filter(pc.equal(batch["comparison"], comparison))
+def _best_sites(stretches: DataFrame, motifs: DataFrame, background: Background) -> DataFrame:
+    """Each region's best window for each motif of its own comparison."""
+    panels = motif_panels(motifs, background, label="comparison")
+    sites = for_each_panel(panels, lambda panel: best_windows(stretches, panel, background, "comparison", spelled=True))
+    return sites.drop(*REGION, "site_offset")
 
 
 def _best_cutoffs(sites: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per motif: the score that best separates the training regions, and the regions that reach it."""
     motif = f"PARTITION BY {', '.join(_MOTIF)}"
+    at_least = [f"sum(at_{part}) OVER ({motif} ORDER BY total_score DESC) AS with_{part}" for part in _PARTS]
     return (
         sites.groupBy(*_MOTIF, "total_score", "pvalue")
         .agg(*_count_each_part("at"))
-        .selectExpr("*", *[f"sum(at_{part}) OVER ({motif} ORDER BY total_score DESC) AS with_{part}" for part in _PARTS])
+        .selectExpr("*", *at_least)
         .join(sizes, "comparison")
         .selectExpr("*", f"{_separation('with_condition_train', 'with_control_train')} AS separation")
         .selectExpr("*", f"row_number() OVER ({motif} ORDER BY separation DESC, total_score DESC) AS place")
@@ -192,7 +167,7 @@ def _best_cutoffs(sites: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _rebuild(sites: DataFrame) -> DataFrame:
     """New matrices from the given sites, with one site's worth of pseudocounts."""
-    return count_matrices(base_counts(sites, _MOTIF), _MOTIF).selectExpr(
+    return count_matrices(sites, _MOTIF).selectExpr(
         *_MOTIF,
         "double(site_count) AS nsites",
         "transform(counts, row -> transform(row, n -> (n + 0.25D) / (site_count + 1))) AS probs",
@@ -214,12 +189,6 @@ def _trim(motifs: DataFrame) -> DataFrame:
 def _drop_repeats(motifs: DataFrame, shared_letters: int) -> DataFrame:
     """Seeds can grow into the same motif. Drop one that shares a stretch of consensus with a better one."""
     better = """collect_list(consensus) OVER (
-        PARTITION BY comparison ORDER BY separation DESC, seed_word ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        PARTITION BY comparison ORDER BY separation DESC, motif_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     repeats = f"exists(better, other -> {_share_stretch('consensus', 'other', shared_letters)})"
     return motifs.selectExpr("*", f"{better} AS better").where(f"NOT {repeats}")
-
-
-def _share_stretch(word: str, other: str, letters: int) -> str:
-    """SQL for whether ``other`` holds this many consecutive letters of ``word``, or all of a shorter one."""
-    starts = f"sequence(1, greatest(1, length({word}) - {letters - 1}))"
-    return f"exists({starts}, i -> contains({other}, substring({word}, i, {letters})))"

@@ -1,10 +1,12 @@
 """Family-wise p-values from shuffling which regions are the condition (Westfall and Young 1993).
 
-A shuffle is dealt in two exact steps, so that no task needs a whole comparison: first how many
-condition labels each block gets, then which of the block's regions get them.
+A shuffle is dealt in exact steps, so that no task needs a whole comparison: its condition labels are
+shared out down a tree to the blocks, and each block gives its share to some of its regions.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,79 +19,108 @@ from strandwise.schemas import MOTIF
 
 SHUFFLES_PER_BATCH = 125
 SHUFFLE_BLOCK_REGIONS = 1 << 13
+FAN_OUT = 256
+
+_NODE = ["comparison", "node"]
 
 
 def permutation_tests(region_hits: DataFrame, shuffles: int = 1000, seed: int = 0) -> DataFrame:
-    """Each tested motif's ``chi2``, and how often the greatest one of a shuffle reaches it: ``adjusted_p``."""
-    batch_count = -(-shuffles // SHUFFLES_PER_BATCH)
-    matrix = RegionMatrix.of(region_hits, ["comparison"], MOTIF, max_regions=SHUFFLE_BLOCK_REGIONS)
-    tasks, block_key = task_count(region_hits.sparkSession), ["comparison", "block_no"]
+    """Each tested motif's ``chi2``, and how often the greatest one of a shuffle reaches it: ``adjusted_p``.
 
-    @F.arrow_udf("array<array<bigint>>")
-    def share_labels(sizes: pa.Array, labels: pa.Array, seeds: pa.Array) -> pa.Array:
-        rows = zip(sizes.to_pylist(), labels.to_pylist(), seeds.to_pylist())
-        return pa.array([list(_split_labels(*row).T) for row in rows], pa.list_(pa.list_(pa.int64())))
-
-    @F.arrow_udf("array<array<double>>")
-    def deal(members: pa.Array, motif_total: pa.Array, quotas: pa.Array, seeds: pa.Array) -> pa.Array:
-        rows = zip(unpack_blocks(members, motif_total), quotas.to_pylist(), seeds.to_pylist())
-        return pa.array([list(_deal_labels(*row)) for row in rows], pa.list_(pa.list_(pa.float64())))
-
-    quotas = (
-        matrix.blocks.groupBy("comparison")
-        .agg(
-            F.expr("sort_array(collect_list(struct(block_no, size(members) AS size))) AS blocks"),
-            F.expr("sum(size(array_remove(members.is_condition, false))) AS labels"),
-        )
-        .selectExpr("*", f"explode(sequence(1, {batch_count})) AS batch")
-        .withColumn("quota", share_labels("blocks.size", "labels", F.expr(f"xxhash64({seed}, comparison, batch)")))
-        .selectExpr("comparison", "batch", "inline(arrays_zip(blocks.block_no, quota)) AS (block_no, quota)")
-        .repartition(tasks, *block_key)
-        .groupBy(*block_key)
-        .agg(F.expr("sort_array(collect_list(struct(batch, quota))).quota AS quotas"))
-    )
-    dealt = deal("members", "motif_total", "quotas", F.expr(f"xxhash64({seed}, block_no, comparison)"))
+    ``shuffles`` is raised to a whole number of batches.
+    """
+    shuffles += -shuffles % SHUFFLES_PER_BATCH
+    matrix = RegionMatrix.of(region_hits, ["comparison"], MOTIF, max_regions=SHUFFLE_BLOCK_REGIONS)
+    blocks = matrix.blocks.withColumnRenamed("block_no", "node")
     verdicts = (
-        matrix.blocks.repartition(tasks, *block_key)
-        .join(quotas.hint("merge"), block_key)
-        .select("comparison", F.posexplode(dealt).alias("batch", "counts"))
+        blocks.repartition(task_count(blocks.sparkSession), *_NODE)
+        .join(_label_quotas(blocks, shuffles, seed).hint("merge"), _NODE)
+        .withColumn("seed", F.expr(f"xxhash64({seed}L, comparison, node)"))
+        .mapInArrow(_deal_blocks, "comparison string, batch long, counts array<double>")
+        .repartition(task_count(blocks.sparkSession), "comparison", "batch")
         .groupBy("comparison", "batch")
         .applyInArrow(_count_exceedances, "comparison string, motif_no long, chi2 double, reached long")
         .groupBy("comparison", "motif_no")
-        .agg(
-            F.expr("max(chi2) AS chi2"),
-            F.expr(f"(sum(reached) + 1) / {batch_count * SHUFFLES_PER_BATCH + 1} AS adjusted_p"),
-        )
+        .agg(F.expr("max(chi2) AS chi2"), F.expr(f"(sum(reached) + 1) / {shuffles + 1} AS adjusted_p"))
     )
     return matrix.with_names(verdicts).selectExpr("comparison", *MOTIF, "chi2", "adjusted_p")
 
 
-def _split_labels(sizes: list[int], labels: int, seed: int) -> np.ndarray:
-    """Per shuffle and block, a multivariate hypergeometric draw of any size.
+def _label_quotas(blocks: DataFrame, shuffles: int, seed: int) -> DataFrame:
+    """Per block, the ``quotas`` of condition labels that it gets in each shuffle."""
 
-    Regions toss coins to form a random order, and the first ``labels`` of that order get a label.
+    @F.arrow_udf("array<array<bigint>>")
+    def share_out(sizes: pa.Array, quotas: pa.Array, seeds: pa.Array) -> pa.Array:
+        shares = map(_split_labels, sizes.to_pylist(), quotas.to_pylist(), seeds.to_pylist())
+        return pa.array([list(share.T) for share in shares], pa.list_(pa.list_(pa.int64())))
+
+    [(most_blocks,)] = blocks.selectExpr("coalesce(max(block_count), 1)").collect()
+    span = 1
+    while span < most_blocks:
+        span *= FAN_OUT
+    labels = "sum(size(array_remove(members.is_condition, false)))"
+    quotas = blocks.groupBy("comparison", F.expr("0L AS node")).agg(
+        F.expr(f"array_repeat({labels}, {shuffles}) AS quotas")
+    )
+    while span := span // FAN_OUT:
+        children = (
+            blocks.groupBy("comparison", F.expr(f"node div {span} AS child"))
+            .agg(F.expr("sum(size(members)) AS size"))
+            .groupBy("comparison", F.expr(f"child div {FAN_OUT} AS node"))
+            .agg(F.expr("sort_array(collect_list(struct(child, size))) AS children"))
+        )
+        seeds = F.expr(f"xxhash64({seed}L, comparison, node, {span})")
+        quotas = (
+            children.join(quotas, _NODE)
+            .withColumn("shares", share_out("children.size", "quotas", seeds))
+            .selectExpr("comparison", "inline(arrays_zip(children.child, shares)) AS (node, quotas)")
+        )
+    return quotas
+
+
+def _split_labels(sizes: list[int], quotas: list[int], seed: int) -> np.ndarray:
+    """For each quota, a multivariate hypergeometric draw over parts of any size.
+
+    Regions toss coins to form a random order, and the first ones of that order get the labels.
     """
+    if len(sizes) == 1:
+        return np.array(quotas)[:, None]
     random = np.random.default_rng(seed % 2**64)
-    undecided = np.tile(sizes, (SHUFFLES_PER_BATCH, 1))
+    undecided = np.tile(sizes, (len(quotas), 1))
     given = np.zeros_like(undecided)
-    while (left := labels - given.sum(axis=1, keepdims=True)).any():
+    while (left := quotas - given.sum(axis=1)).any():
         heads = random.binomial(undecided, 0.5)
-        all_fit = heads.sum(axis=1, keepdims=True) <= left
+        all_fit = (heads.sum(axis=1) <= left)[:, None]
         given += heads * all_fit
         undecided = np.where(all_fit, undecided - heads, heads)
     return given
 
 
-def _deal_labels(block: Block, quotas: list[list[int]], seed: int) -> Iterator[np.ndarray]:
+def _deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of every batch of shuffles, summed over the blocks that this task has of a comparison."""
+    dealt = (
+        (row["comparison"], _deal_labels(block, row["quotas"], row["seed"]))
+        for rows in batches
+        for block, row in zip(
+            unpack_blocks(rows["members"], rows["motif_total"]), rows.drop_columns("members").to_pylist()
+        )
+    )
+    for comparison, parts in groupby(dealt, itemgetter(0)):
+        counts = list(sum(part for _, part in parts))
+        yield pa.record_batch({"comparison": [comparison] * len(counts), "batch": range(len(counts)), "counts": counts})
+
+
+def _deal_labels(block: Block, quotas: list[int], seed: int) -> np.ndarray:
     """Per batch, the number of regions and of holders among: all, the real condition, each shuffled one."""
-    random, size = np.random.default_rng(seed % 2**64), len(block.holds)
+    random, size, counts = np.random.default_rng(seed % 2**64), len(block.holds), []
     holds = np.column_stack([np.ones(size), block.holds]).astype(np.float32)
-    for batch in quotas:
+    for batch in np.reshape(quotas, (-1, SHUFFLES_PER_BATCH)):
         chosen = np.zeros((2 + len(batch), size), np.float32)
         chosen[0], chosen[1] = 1, block.is_condition
         for labelled, quota in zip(chosen[2:], batch):
             labelled[random.choice(size, quota, replace=False, shuffle=False)] = 1
-        yield (chosen @ holds).astype(float).ravel()
+        counts.append((chosen @ holds).ravel())
+    return np.array(counts, float)
 
 
 def _count_exceedances(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +130,8 @@ def _count_exceedances(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBa
     tested = np.flatnonzero((a[0] > 0) & (holders > a[0]))
     divisor = conditions * (regions - conditions) * holders * (regions - holders)
     chi2 = (regions * (a * regions - conditions * holders) ** 2 / np.maximum(divisor, 1))[:, tested]
-    reached = chi2[1:].max(axis=1, initial=0)[:, None] >= chi2[0] * (1 - 1e-12)
+    observed, greatest = chi2[0], chi2[1:].max(axis=1, initial=0)
+    reached = (greatest[:, None] >= observed * (1 - 1e-12)).sum(axis=0)
     yield pa.record_batch(
-        {"comparison": pa.repeat(key[0], len(tested)), "motif_no": tested, "chi2": chi2[0], "reached": reached.sum(axis=0)}
+        {"comparison": pa.repeat(key[0], len(tested)), "motif_no": tested, "chi2": observed, "reached": reached}
     )

@@ -1,14 +1,12 @@
 """Adapting database motifs to a study by rebuilding each matrix from its own hits."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strandwise.operators.containment import hits_inside
-from strandwise.operators.genome import Background, pieces, segments
-from strandwise.operators.hits import COUNT_COLUMNS, base_counts
-from strandwise.operators.intervals import join_bins
-from strandwise.operators.scan import for_each_panel, match_segments, matches_to_hits, motif_panels
-from strandwise.operators.sequences import BIN
+from strandwise.operators.genome import Background, segments
+from strandwise.operators.hits import COUNT_COLUMNS, count_matrices
+from strandwise.operators.scan import motif_panels, scan_segments
+from strandwise.operators.sequences import genome_under
 from strandwise.settings import BOTH_STRANDS, ScanSettings
 from strandwise.sources.workspace import materialize
 
@@ -26,17 +24,11 @@ def refine_motifs(
     ``counts`` holds the base counts of the last pass, or null for a motif that had no site in it and so
     kept its matrix. Only the parts of the genome under the regions are scanned, and they are cut out once.
     """
-    intervals = regions.selectExpr("chrom", "region_start", "region_end")
-    overlaps = "start < region_end AND start + length(seq) > region_start"
-    under = join_bins(pieces(genome, BIN), intervals, "region_start", "region_end", BIN, overlaps, "left_semi")
     [(max_width,)] = catalog.selectExpr("coalesce(max(size(probs)), 1)").collect()
-    stretches = materialize(segments(under.selectExpr("chrom", "start AS chunk_start", "string(seq) AS seq"), max_width))
-
-    catalog = catalog.selectExpr("motif_id", "motif_alt_id", "nsites", "probs")
+    stretches = materialize(segments(genome_under(regions, genome), max_width))
     for _ in range(passes):
-        panels = motif_panels(catalog, background)
-        matches = for_each_panel(panels, lambda panel: match_segments(stretches, panel, background, settings))
-        counted = count_matrices(base_counts(hits_inside(intervals, matches_to_hits(matches))), ["motif_id"])
+        hits = scan_segments(stretches, motif_panels(catalog, background), background, settings)
+        counted = count_matrices(hits_inside(regions, hits))
         catalog = materialize(
             catalog.drop("counts")
             .join(counted, "motif_id", "left")
@@ -51,14 +43,6 @@ def refine_motifs(
     return catalog
 
 
-def count_matrices(position_counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather rows of base counts into one matrix of ``counts`` per key, with its ``site_count``."""
-    return position_counts.groupBy(*keys).agg(
-        F.expr(f"sort_array(collect_list(struct(motif_pos, array({', '.join(COUNT_COLUMNS)}) AS row))).row AS counts"),
-        F.expr(f"max({' + '.join(COUNT_COLUMNS)}) AS site_count"),
-    )
-
-
 def site_counts(refined: DataFrame) -> DataFrame:
     """The counts of the last pass, one row per motif and position."""
     rows = refined.selectExpr(

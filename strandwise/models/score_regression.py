@@ -59,8 +59,8 @@ class ScoreRegression:
         accepted = improved & np.isfinite(list(advanced.values())).all(axis=0)
         retried = model | {"level_step": model["level_step"] / 2, "slope_step": model["slope_step"] / 2}
         model = model | {name: np.where(accepted, values, retried[name]) for name, values in advanced.items()}
-        settled = all((abs(model[f"{name}_step"]) <= TOLERANCE * (1 + abs(model[name]))).all() for name in ("level", "slope"))
-        return model | {"passes": model["passes"] + 1}, settled
+        steps = [abs(model[f"{name}_step"]) / (1 + abs(model[name])) for name in ("level", "slope")]
+        return model | {"passes": model["passes"] + 1}, np.max(steps) <= TOLERANCE
 
     def _start(self, totals: Vectors) -> tuple[Vectors, bool]:
         """Begin from the flat fit, for the motifs whose holders the scores do not separate from the rest."""

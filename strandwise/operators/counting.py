@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.operators.containment import contained_pairs
-from strandwise.schemas import GROUP, MOTIF, REGION
+from strandwise.schemas import GROUP, MOTIF, REGION, SIDES
 
 
 def stack_groups(condition: DataFrame, control: DataFrame, comparison: str, labels: tuple[str, str]) -> DataFrame:
@@ -67,7 +67,7 @@ def contingency_tables(
 ) -> DataFrame:
     """Pair the counts of condition and control. Only what occurs in both groups gets a table."""
     cells = []
-    for grp in ("condition", "control"):
+    for grp in SIDES:
         cells.append(f"max(if(grp = '{grp}', regions_with_motif, NULL)) AS {grp}_with{unit}")
         cells.append(f"max(if(grp = '{grp}', group_regions - regions_with_motif, NULL)) AS {grp}_no{unit}")
     tables = counts.groupBy(*keys).agg(*map(F.expr, cells))

@@ -28,11 +28,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input too small to give every core a split. Larger ones stay where they are."""
+    """Before heavy work: deal out an input too small to give every core a row group. Larger ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
+def fill_cores(table: DataFrame) -> DataFrame:
+    """Before work that costs little more than a shuffle: deal out a stored table only if most cores would idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return materialize(table.repartition(cores)) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def fits_broadcast(rows: DataFrame, copies: str = "1") -> bool:
     """Measure whether the rows, each taken ``copies`` times, are small enough to broadcast."""
     sizes = [str(8 + 8 * len(rows.columns))]

@@ -98,7 +98,10 @@ def coverage_track(hits: DataFrame) -> DataFrame:
         changes.groupBy("tile", "chrom")
         .agg(F.expr("sum(step) AS step"), F.expr("min(position) AS position"))
         .selectExpr(
-            "tile", "chrom", f"sum(step) OVER ({over_tiles}) - step AS base", f"lead(position) OVER ({over_tiles}) AS beyond"
+            "tile",
+            "chrom",
+            f"sum(step) OVER ({over_tiles}) - step AS base",
+            f"lead(position) OVER ({over_tiles}) AS beyond",
         )
     )
     local = changes.selectExpr(
@@ -140,6 +143,19 @@ def base_counts(sites: DataFrame, keys: Sequence[str] = ("motif_id",)) -> DataFr
     )
 
 
+def count_matrices(sites: DataFrame, keys: Sequence[str] = ("motif_id",)) -> DataFrame:
+    """:func:`base_counts` as one matrix of ``counts`` per key, with its ``site_count``."""
+    row = f"struct(motif_pos, array({', '.join(COUNT_COLUMNS)}) AS counts)"
+    return (
+        base_counts(sites, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sort_array(collect_list({row})).counts AS counts"),
+            F.expr(f"max({' + '.join(COUNT_COLUMNS)}) AS site_count"),
+        )
+    )
+
+
 def site_count_matrices(hits: DataFrame) -> DataFrame:
     """Each motif's base counts, consensus and information content, from the distinct sites it matched."""
     sites = hits.selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.operators.distribution import fits_broadcast, salt_hot_keys
+from strandwise.sources.workspace import materialize
 
 TILE = 1 << 16
 # Bins are listed this many at a time, so that no interval needs an unbounded array.
@@ -60,6 +61,7 @@ def merge_intervals(
     Intervals with one start are combined before the shuffle, which bounds a tile by its width however
     high the pile; say ``piled=False`` to skip that where few can share a start. Tiles are merged
     separately, and only the runs that cross a border, two per tile at most, meet those of other tiles.
+    The result is materialized.
     """
     measures = dict(measures or {})
     border = f"_tile * {TILE}"
@@ -76,8 +78,7 @@ def merge_intervals(
     if piled:
         pieces = pieces.groupBy("_start", "_tile", *keys).agg(*totals)
 
-    def fuse(parts: DataFrame) -> DataFrame:
-        scope = ["_tile", *keys]
+    def fuse(parts: DataFrame, scope: Sequence[str]) -> DataFrame:
         window = f"PARTITION BY {', '.join(scope)} ORDER BY _start"
         reach = f"max(_end) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
@@ -85,11 +86,11 @@ def merge_intervals(
             .selectExpr("*", f"max(_opens) OVER ({window}) AS _run")
             .groupBy("_run", *scope)
             .agg(*totals)
-            .selectExpr(*scope, "_run AS _start", *combine)
+            .selectExpr(*keys, "_run AS _start", *combine)
         )
 
-    runs = fuse(pieces).where(f"_crosses OR {having}")
-    merged = fuse(runs.withColumn("_tile", F.expr("if(_crosses, NULL, _tile)"))).where(having)
+    runs = materialize(fuse(pieces, ["_tile", *keys]).where(f"_crosses OR {having}"))
+    merged = runs.where("NOT _crosses").unionByName(materialize(fuse(runs.where("_crosses"), keys).where(having)))
     return merged.selectExpr(*keys, f"_start AS {start}", f"_end AS {end}", *measures)
 
 

@@ -93,6 +93,19 @@ def score_matrices(
     )
 
 
+def score_cells(scored: DataFrame) -> DataFrame:
+    """Score matrices as one row per motif, ``motif_pos`` and ``base``."""
+    return scored.selectExpr("*", "posexplode(flatten(scores)) AS (cell, score)").selectExpr(
+        "motif_id",
+        "int(cell div 4) + 1 AS motif_pos",
+        f"substring('{BASES}', cell % 4 + 1, 1) AS base",
+        "log_odds[int(cell div 4)][cell % 4] AS log_odds",
+        "score_offset",
+        "try_cast(score_scale AS INT) AS score_scale",
+        "score",
+    )
+
+
 def score_pvalues(scored: DataFrame, background: Background, threshold: float = PVALUE_THRESHOLD) -> DataFrame:
     """Every total that a motif can reach, its exact p-value, and whether that passes ``threshold``."""
     check_probability("threshold", threshold)

@@ -7,16 +7,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strandwise.operators.distribution import task_count
+from strandwise.functions.batches import sorted_distinct
+from strandwise.operators.distribution import salt_hot_keys, task_count
 from strandwise.operators.tiling import HIT_TILE, TileHits, pack_hits
 from strandwise.sources.workspace import materialize
 
 
-def _by_tile(rows: DataFrame):
-    return rows.repartition(task_count(rows.sparkSession), "tile", "chrom").groupBy("tile", "chrom")
+def _by_tile(rows: DataFrame, *more_keys: str) -> GroupedData:
+    keys = ["tile", "chrom", *more_keys]
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def motif_spacing(hits: DataFrame, max_gap: int = 50) -> DataFrame:
@@ -77,8 +79,8 @@ def _count_coinciding(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
     for a, b in found.starting_within(found.start, found.end):
         close = 2 * (np.minimum(found.end[a], found.end[b]) - found.start[b]) >= np.minimum(width[a], width[b])
         a, b = a[close], b[close]
-        links.append(_distinct(np.concatenate([a * motifs + found.motif[b], b * motifs + found.motif[a]])))
-    hit, partner = np.divmod(_distinct(np.concatenate(links)), motifs)
+        links.append(sorted_distinct(np.concatenate([a * motifs + found.motif[b], b * motifs + found.motif[a]])))
+    hit, partner = np.divmod(sorted_distinct(np.concatenate(links)), motifs)
 
     crosses = (found.start < tile * HIT_TILE) | (found.end > (tile + 1) * HIT_TILE)
     labels = [None, *[f"{found.start[i]} {found.end[i]} {found.forward[i]} {chrom}" for i in np.flatnonzero(crosses)]]
@@ -90,11 +92,6 @@ def _count_coinciding(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
     return pa.table(columns, ["motif_a", "motif_b", "crossing_hit", "hits"])
 
 
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    numbers.sort()
-    return numbers[np.diff(numbers, prepend=-1) > 0]
-
-
 def motif_families(motifs: DataFrame, links: DataFrame) -> DataFrame:
     """Name each ``motif_id``'s connected component of ``motif_a, motif_b`` links after its least member.
 
@@ -124,13 +121,15 @@ def nearest_hit_distances(regions: DataFrame, hits: DataFrame, near: int = 200)
     """Per region file and motif: how far the file's distinct sites lie from their nearest hit.
 
     Each tile gets its own sites and hits, plus for every motif the nearest hit on either side of it,
-    however far away.
+    however far away. A tile crowded with sites is split over several tasks.
     """
-    sites = (
+    sites = materialize(
         regions.where("region_start >= 0 AND region_end >= region_start")
         .selectExpr("file_path", "chrom", "region_start", "region_end", f"region_start div {HIT_TILE} AS tile")
         .distinct()
     )
+    nearby = pack_hits(hits).unionByName(_flanking_hits(sites, hits))
+    sites, nearby = salt_hot_keys(sites, nearby, ["tile", "chrom"])
 
     def measure(tile_sites: pa.Table, packs: pa.Table) -> pa.Table:
         if not (len(tile_sites) and len(packs)):
@@ -138,8 +137,8 @@ def nearest_hit_distances(regions: DataFrame, hits: DataFrame, near: int = 200)
         return _distance_totals(tile_sites, TileHits.unpack(packs), near)
 
     return (
-        _by_tile(sites)
-        .cogroup(_by_tile(pack_hits(hits).unionByName(_flanking_hits(sites, hits))))
+        _by_tile(sites, "salt")
+        .cogroup(_by_tile(nearby, "salt"))
         .applyInArrow(measure, "file_path string, motif_id string, sites long, close long, total double, furthest long")
         .groupBy("file_path", "motif_id")
         .agg(

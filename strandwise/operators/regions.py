@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from strandwise.operators.distribution import lookup, spread
 from strandwise.operators.genome import chrom_sizes
 from strandwise.operators.intervals import TILE, joined_in_order, merge_intervals, with_bins
-from strandwise.schemas import BED6, GROUP, REGION, REGION_SET
-from strandwise.sources.workspace import materialize
+from strandwise.schemas import BED6, GROUP, REGION, REGION_SET, SIDES
 
 # Why a region is lost, in the order of checking. An unstranded one is lost only when merging.
 PROBLEMS = ("unknown_chrom", "bad_interval", "emptied", "unstranded")
@@ -46,7 +45,7 @@ class Design:
         """The merged intervals of each ``region_set``, materialized once however many groups use the set."""
         sets = self.comparisons.selectExpr("file_path", "upstream", "dnstream", _SET_KEY).distinct()
         extended = _usable(check_regions(expand_comparisons(spread(regions), sets), self.sizes), REGION_SET)
-        return materialize(_merge(extended, REGION_SET, {}))
+        return _merge(extended, REGION_SET, {})
 
     def per_group(self, rows: DataFrame, columns: Sequence[str] = GROUP) -> DataFrame:
         """Hand the rows of each region set to the groups that use it, named by these configuration ``columns``."""
@@ -146,8 +145,8 @@ def group_overlap(merged: DataFrame, comparisons: DataFrame) -> DataFrame:
 
     swept = pieces.selectExpr(
         "*",
-        *[f"{earlier('max', 'high', grp, 'ASC')} AS {grp}_reach" for grp in ("condition", "control")],
-        *[f"{earlier('min', 'low', grp, 'DESC')} AS {grp}_next" for grp in ("condition", "control")],
+        *[f"{earlier('max', 'high', grp, 'ASC')} AS {grp}_reach" for grp in SIDES],
+        *[f"{earlier('min', 'low', grp, 'DESC')} AS {grp}_next" for grp in SIDES],
     )
     regions = swept.groupBy(*REGION, *GROUP).agg(
         F.expr("""max(if(grp = 'condition', control_reach > low OR control_next < high,

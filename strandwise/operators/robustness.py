@@ -14,8 +14,8 @@ from strandwise.schemas import GROUP, MOTIF
 def threshold_sweep(region_hits: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """The tests of each comparison when only hits with at least each ``min_logpval`` count."""
     levels = f"array({', '.join(f'{float(level)!r}D' for level in thresholds)})"
-    passed = region_hits.selectExpr("*", f"explode_outer(filter({levels}, level -> motif_logpval >= level)) AS min_logpval")
-    counts = count_regions(passed, GROUP, ["min_logpval", *MOTIF])
+    each_level_passed = F.expr(f"explode_outer(filter({levels}, level -> motif_logpval >= level))")
+    counts = count_regions(region_hits.withColumn("min_logpval", each_level_passed), GROUP, ["min_logpval", *MOTIF])
     tables = contingency_tables(counts, ["min_logpval", "comparison", *MOTIF])
     return fisher_tests(tables, ["comparison", "min_logpval"]).drop("neg_log10_p")
 

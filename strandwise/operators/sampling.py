@@ -26,7 +26,7 @@ def sample_sites(genome: DataFrame, size: int, seed: int = 0) -> DataFrame:
     if size < 0:
         raise ValueError(f"size must not be negative, got {size}")
     eligible = sum(row.base_count for row in background_model(genome).collect())
-    chunks = pieces(spread(genome), SEGMENT_SPAN).selectExpr("chrom", "start", "seq", f"xxhash64({seed}L, chrom) AS stream")
+    chunks = pieces(spread(genome), SEGMENT_SPAN).selectExpr("*", f"xxhash64({seed}L, chrom) AS stream")
     share = (size + 8 * size**0.5 + 40) / max(eligible, 1)
     while True:
         drawn = number_rows(_tickets_under(chunks, share), ["ticket", "chrom", "region_start"], "place")
@@ -46,20 +46,25 @@ def _tickets_under(chunks: DataFrame, share: float) -> DataFrame:
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, letters in slabs(batches):
-            starts, gamma = rows["start"].to_numpy(), np.uint64(_GOLDEN_GAMMA)
-            states = rows["stream"].to_numpy().view(np.uint64) + (starts - letters.offsets[:-1]).view(np.uint64) * gamma
-            tickets = np.repeat(states, np.diff(letters.offsets)) + np.arange(len(letters.codes), dtype=np.uint64) * gamma
-            for shift, multiplier in _MIX_STEPS:
-                tickets ^= tickets >> np.uint64(shift)
-                tickets *= np.uint64(multiplier)
+            sizes = np.diff(letters.offsets)
+            positions = np.repeat(rows["start"].to_numpy() - letters.offsets[:-1], sizes) + np.arange(sizes.sum())
+            tickets = _splitmix64(np.repeat(rows["stream"].to_numpy(), sizes), positions)
             kept = np.flatnonzero((tickets <= cutoff) & (letters.codes != UNKNOWN))
-            row, offset = letters.locate(kept)
-            ticket = (tickets[kept] >> np.uint64(1)).astype(np.int64)
-            yield pa.record_batch({"chrom": rows["chrom"].take(row), "region_start": starts[row] + offset, "ticket": ticket})
+            columns = [rows["chrom"].take(letters.locate(kept)[0]), positions[kept], (tickets[kept] >> 1).astype(int)]
+            yield pa.record_batch(columns, ["chrom", "region_start", "ticket"])
 
     return chunks.mapInArrow(draw, "chrom string, region_start long, ticket long").hint("rebalance")
 
 
+def _splitmix64(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The random number at each place of each stream."""
+    numbers = streams.view(np.uint64) + places.view(np.uint64) * _GOLDEN_GAMMA
+    for shift, multiplier in _MIX_STEPS:
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    return numbers
+
+
 def sample_matched_controls(stratified: DataFrame, seed: int = 0) -> DataFrame:
     """In each comparison and ``gc_stratum``, as many random control regions as there are condition regions."""
     stratum = ["comparison", "gc_stratum"]

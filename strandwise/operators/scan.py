@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +25,24 @@ PANEL_POSITIONS = 1 << 15
 MATCHES_PER_BATCH = 1 << 15
 
 
-@dataclass(frozen=True)
-class Panel:
-    """A broadcast list of motifs, each as its labels followed by its score matrix, of bounded size."""
+class Panel(NamedTuple):
+    """A broadcast list of ``(motif_id, label, scores)``, of bounded size."""
 
     motifs: Broadcast
     max_width: int
 
 
-def motif_panels(catalog: DataFrame, background: Background, labels: Sequence[str] = schemas.MOTIF) -> list[Panel]:
+def motif_panels(catalog: DataFrame, background: Background, label: str = "motif_alt_id") -> list[Panel]:
     """Score the catalog and broadcast it: as one panel if it fits, else as several."""
+    scored = score_matrices(catalog, background).selectExpr("motif_id", label, "scores")
     groups, positions = [[]], 0
-    for *names, scores in score_matrices(catalog, background).selectExpr(*labels, "scores").toLocalIterator():
+    for motif_id, value, scores in scored.toLocalIterator():
         if positions and positions + len(scores) > PANEL_POSITIONS:
             groups, positions = [*groups, []], 0
-        groups[-1].append((*names, np.array(scores, np.int32)))
+        groups[-1].append((motif_id, value, np.array(scores, np.int32)))
         positions += len(scores)
     broadcast = catalog.sparkSession.sparkContext.broadcast
-    return [Panel(broadcast(motifs), max((len(motif[-1]) for motif in motifs), default=1)) for motifs in groups]
+    return [Panel(broadcast(motifs), max((len(scores) for *_, scores in motifs), default=1)) for motifs in groups]
 
 
 def for_each_panel(panels: Sequence[Panel], search: Callable[[Panel], DataFrame]) -> DataFrame:
@@ -63,24 +64,29 @@ def find_matches(
     background = background or base_frequencies(genome)
     return for_each_panel(
         motif_panels(catalog, background),
-        lambda panel: match_segments(segments(genome, panel.max_width), panel, background, settings),
+        lambda panel: _match(segments(genome, panel.max_width), panel, background, settings),
     )
 
 
-def match_segments(stretches: DataFrame, panel: Panel, background: Background, settings: ScanSettings) -> DataFrame:
-    """The matches that genome segments own. This step is narrow, so it also runs on streams."""
-    shipped, max_width = panel.motifs, panel.max_width
+def scan_segments(
+    stretches: DataFrame, panels: Sequence[Panel], background: Background, settings: ScanSettings
+) -> DataFrame:
+    """The hits of all panels in segments that were prepared for the widest of their motifs."""
+    return matches_to_hits(for_each_panel(panels, lambda panel: _match(stretches, panel, background, settings)))
+
+
+def _match(stretches: DataFrame, panel: Panel, background: Background, settings: ScanSettings) -> DataFrame:
     strands = "+-" if settings.both_strands else "+"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         motifs = []
-        for *names, scores in shipped.value:
+        for *names, scores in panel.motifs.value:
             pvalues = tail_probabilities(scores, background)
             passing = np.flatnonzero(pvalues <= settings.pvalue_threshold)
             if len(passing):
                 motifs += [_Motif(*names, strand, scores, pvalues, passing[0]) for strand in strands]
         for rows, letters in slabs(batches):
-            windows = Windows(letters, max_width)
+            windows = Windows(letters, panel.max_width)
             yield from rebatch((motif.matches(rows, windows) for motif in motifs), MATCHES_PER_BATCH)
 
     return stretches.mapInArrow(search, schemas.MATCHES)

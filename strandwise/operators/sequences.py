@@ -3,6 +3,7 @@
 Regions must be distinct rows, as merged ones are, and should be materialized.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,20 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise import schemas
+from strandwise.functions.batches import sorted_distinct, split_by
 from strandwise.functions.columns import dna_word
 from strandwise.functions.dna import composition, read_along_strand
 from strandwise.functions.letters import slabs
 from strandwise.functions.matching import Windows, tail_probabilities
 from strandwise.operators.distribution import spread
-from strandwise.operators.genome import base_frequencies, laid_out, pieces
+from strandwise.operators.genome import Background, laid_out, pieces
 from strandwise.operators.intervals import join_bins, with_bins
 from strandwise.operators.scan import Panel, for_each_panel, motif_panels
 from strandwise.schemas import REGION
+from strandwise.sources.workspace import materialize
 
 BIN = 2048
 SECTION = 1 << 16
 GC_STRATA = 10
 
+_SITE = schemas.struct(
+    total_score=schemas.INT, site_offset=schemas.LONG, pvalue=schemas.DOUBLE, match_sequence=schemas.STRING
+)
+
+
+def genome_under(regions: DataFrame, genome: DataFrame) -> DataFrame:
+    """A smaller genome table that still has every stored letter under the regions, which may overlap."""
+    kept = _join_pieces(regions, genome, "region_start", "region_end", "left_semi")
+    return kept.selectExpr("chrom", "start AS chunk_start", "string(seq) AS seq")
+
 
 def region_sequences(regions: DataFrame, genome: DataFrame) -> DataFrame:
     """Add ``seq``, read along the region's strand with N for unknown bases, and its base counts."""
@@ -37,13 +50,14 @@ def gc_strata(regions: DataFrame, genome: DataFrame) -> DataFrame:
 
     Bases are counted piece by piece, so no region is ever put together.
     """
+    stratum = f"int(least({GC_STRATA - 1}, {GC_STRATA} * gc_bases div known_bases))"
     return (
         _overlaps(regions, genome, "region_start", "region_end")
         .withColumn("counts", composition("part.letters"))
         .groupBy(*regions.columns)
         .agg(F.expr("sum(counts.gc_bases) AS gc_bases"), F.expr("sum(counts.known_bases) AS known_bases"))
         .where("known_bases > 0")
-        .selectExpr(*regions.columns, f"int(least({GC_STRATA - 1}, {GC_STRATA} * gc_bases div known_bases)) AS gc_stratum")
+        .selectExpr(*regions.columns, f"{stratum} AS gc_stratum")
     )
 
 
@@ -65,12 +79,18 @@ def sections(regions: DataFrame, genome: DataFrame, max_width: int) -> DataFrame
     )
 
 
+def _join_pieces(rows: DataFrame, genome: DataFrame, low: str, high: str, how: str) -> DataFrame:
+    overlapping = f"start < {high} AND start + length(seq) > {low}"
+    return join_bins(pieces(spread(genome), BIN), rows, low, high, BIN, overlapping, how)
+
+
 def _overlaps(rows: DataFrame, genome: DataFrame, low: str, high: str) -> DataFrame:
     """Each row once per stored piece under it, with the shared ``part``: its ``start`` and ``letters``."""
     start = f"greatest(start, {low})"
     letters = f"string(substring(seq, int({start} - start + 1), int(least({high} - {start}, {BIN}))))"
-    joined = join_bins(pieces(spread(genome), BIN), rows, low, high, BIN, f"start < {high} AND start + length(seq) > {low}")
-    return joined.selectExpr(*rows.columns, f"struct({start} AS start, {letters} AS letters) AS part")
+    return _join_pieces(rows, genome, low, high, "inner").selectExpr(
+        *rows.columns, f"struct({start} AS start, {letters} AS letters) AS part"
+    )
 
 
 def _with_sequence(rows: DataFrame, genome: DataFrame, low: str, high: str) -> DataFrame:
@@ -89,24 +109,26 @@ def count_words(stretches: DataFrame, groups: Sequence[str], length: int) -> Dat
     Whole regions are tallied inside the tasks. Only those cut into sections keep their identity through
     a shuffle, so that a word found in two sections counts once.
     """
-    split_region = f"if(whole, NULL, to_json(struct({', '.join(REGION)}))) AS split_region"
-    keyed = stretches.selectExpr(*groups, split_region, "region_strand", "seq")
-    keys = [*groups, "split_region"]
+    keys, word_total = [*groups, "split_region"], 4**length
+    keyed = stretches.selectExpr(
+        *groups, f"if(whole, NULL, to_json(struct({', '.join(REGION)}))) AS split_region", "region_strand", "seq"
+    )
     schema = schemas.struct(keyed.selectExpr(*keys).schema, code=schemas.LONG, regions=schemas.LONG)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, letters in slabs(batches, "region_strand"):
-            row_of = np.repeat(np.arange(rows.num_rows), np.diff(letters.offsets))
-            found = np.sort((row_of << 2 * length | letters.words(length))[letters.room >= length])
-            row, code = np.divmod(found[np.diff(found, prepend=-1) > 0], 4**length)
-            tallies = rows["tally"].dictionary_encode().indices.to_numpy()
-            leader = np.unique(tallies, return_index=True)[1][tallies]
-            cells, regions = np.unique(leader[row] << 2 * length | code, return_counts=True)
-            row, code = np.divmod(cells, 4**length)
+            row_at = np.repeat(np.arange(rows.num_rows), np.diff(letters.offsets))
+            occurrences = (row_at * word_total + letters.words(length))[letters.room >= length]
+            row, code = np.divmod(sorted_distinct(occurrences), word_total)
+            # The first row with the same keys stands for all of them.
+            key_no = rows["keys"].dictionary_encode().indices.to_numpy()
+            first_row = np.unique(key_no, return_index=True)[1][key_no]
+            cells, regions = np.unique(first_row[row] * word_total + code, return_counts=True)
+            row, code = np.divmod(cells, word_total)
             yield pa.record_batch([*rows.select(keys).take(row).columns, code, regions], schema.names)
 
     return (
-        keyed.selectExpr("*", f"to_json(struct({', '.join(keys)})) AS tally")
+        keyed.selectExpr("*", f"to_json(struct({', '.join(keys)})) AS keys")
         .mapInArrow(tally, schema)
         .groupBy("code", *keys)
         .agg(F.expr("if(split_region IS NULL, sum(regions), 1) AS regions"))
@@ -116,35 +138,45 @@ def count_words(stretches: DataFrame, groups: Sequence[str], length: int) -> Dat
     )
 
 
-def best_sites(regions: DataFrame, genome: DataFrame, catalog: DataFrame) -> DataFrame:
+def best_sites(regions: DataFrame, genome: DataFrame, catalog: DataFrame, background: Background) -> DataFrame:
     """Each motif's best window in each region, read along its strand, however weak it is."""
-    background, keys = base_frequencies(genome), regions.columns
-    schema = schemas.struct(
-        regions.schema, motif_id=schemas.STRING, total_score=schemas.INT, site_offset=schemas.LONG, pvalue=schemas.DOUBLE
-    )
+    panels = motif_panels(catalog, background)
+    stretches = materialize(sections(regions, genome, max(panel.max_width for panel in panels)))
+    return for_each_panel(panels, lambda panel: best_windows(stretches, panel, background))
+
 
-    def search(panel: Panel) -> DataFrame:
-        shipped, max_width = panel.motifs, panel.max_width
-
-        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            motifs = [(name, scores, tail_probabilities(scores, background)) for name, _, scores in shipped.value]
-            for rows, letters in slabs(batches, "region_strand"):
-                scorer = Windows(letters, max_width)
-                for name, scores, pvalues in motifs:
-                    starts, totals = scorer.best(scores)
-                    row, offset = letters.locate(starts)
-                    offset += rows["section_offset"].to_numpy()[row]
-                    site = [pa.repeat(name, len(row)), totals, offset, pvalues[totals]]
-                    yield pa.record_batch([*rows.select(keys).take(row).columns, *site], schema.names)
-
-        stretches = sections(regions, genome, max_width)
-        of_long_regions = (
-            stretches.where("NOT whole")
-            .mapInArrow(best, schema)
-            .groupBy(*keys, "motif_id")
-            .agg(F.expr("min(struct(-total_score, site_offset, total_score, pvalue)) AS top"))
-            .selectExpr(*keys, "motif_id", "top.total_score", "top.site_offset", "top.pvalue")
-        )
-        return stretches.where("whole").mapInArrow(best, schema).unionByName(of_long_regions)
-
-    return for_each_panel(motif_panels(catalog, background), search)
+def best_windows(
+    stretches: DataFrame, panel: Panel, background: Background, label: str | None = None, spelled: bool = False
+) -> DataFrame:
+    """Per region of some materialized :func:`sections` and per motif: the first window with the top total.
+
+    If ``label`` names a column, a motif meets only the regions that have its label there. If ``spelled``,
+    the window's ``match_sequence`` is added.
+    """
+    keys = stretches.drop("seq", "section_offset", "whole").columns
+    site = _SITE if spelled else _SITE[:-1]
+    schema = schemas.struct(stretches.selectExpr(*keys).schema, schemas.struct(motif_id=schemas.STRING), site)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        motifs_for = defaultdict(list)
+        for motif_id, value, scores in panel.motifs.value:
+            motifs_for[value if label else None].append((motif_id, scores, tail_probabilities(scores, background)))
+        for rows, letters in slabs(split_by(batches, label) if label else batches, "region_strand"):
+            windows = Windows(letters, panel.max_width)
+            for motif_id, scores, pvalues in motifs_for[rows[label][0].as_py() if label else None]:
+                starts, totals = windows.best(scores)
+                row, offset = letters.locate(starts)
+                columns = [*rows.select(keys).take(row).columns, pa.repeat(motif_id, len(row))]
+                columns += [totals, offset + rows["section_offset"].to_numpy()[row], pvalues[totals]]
+                if spelled:
+                    columns.append(letters.text(starts, len(scores)))
+                yield pa.record_batch(columns, schema.names)
+
+    of_long_regions = (
+        stretches.where("NOT whole")
+        .mapInArrow(search, schema)
+        .groupBy(*keys, "motif_id")
+        .agg(F.expr(f"max_by(struct({', '.join(site.names)}), struct(total_score, -site_offset)) AS site"))
+        .selectExpr(*keys, "motif_id", "site.*")
+    )
+    return stretches.where("whole").mapInArrow(search, schema).unionByName(of_long_regions)

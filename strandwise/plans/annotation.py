@@ -1,111 +1,112 @@
 """Jobs that prepare each comparison's regions and attach hits or sequence to them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
 from strandwise.operators import containment, hits, regions, sampling, sequences
 from strandwise.operators.distribution import spread
-from strandwise.operators.regions import Design
-from strandwise.plans.inputs import load_catalog, load_design
+from strandwise.plans.inputs import DataFolder
 from strandwise.schemas import GROUP
 from strandwise.session import run_together
 from strandwise.sources import tsv
-from strandwise.sources.tables import load
 from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.regions import RegionTable
 
 
-def export_region_hits(design: Design, prepared: DataFrame, found: DataFrame, path: str) -> DataFrame:
+def export_region_hits(comparisons: DataFrame, prepared: DataFrame, found: DataFrame, path: str) -> DataFrame:
     """Join the groups' materialized regions to their hits, write a gzip TSV folder per group, and return the rows."""
-    region_hits = containment.containment_join(prepared, found.selectExpr(*schemas.HITS.names))
-    empty_groups = design.comparisons.join(prepared.selectExpr(*GROUP).distinct(), list(GROUP), "left_anti")
-    tsv.write_region_hits(region_hits, empty_groups, path)
+    region_hits = containment.containment_join(prepared, found)
+    empty_groups = comparisons.join(prepared.selectExpr(*GROUP).distinct(), list(GROUP), "left_anti")
+    tsv.write_region_hits(region_hits, path, empty_groups)
     return region_hits
 
 
 def validate_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Before a run: how many regions each group loses and why. Those are written as ``rejected_regions``."""
-    design, given = load_design(spark, data_dir), load(spark, data_dir, "regions")
-    design.rejected(given).write.parquet(f"{output_folder(spark, output, 'validation')}/rejected_regions")
-    return regions.region_losses(design, given)
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "validation")
+    data.design.rejected(data["regions"]).write.parquet(f"{output}/rejected_regions")
+    return regions.region_losses(data.design, data["regions"])
 
 
 def expand_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's regions as given, with the group's label and distances."""
-    tagged = regions.expand_comparisons(load(spark, data_dir, "regions"), load(spark, data_dir, "comparisons"))
+    data = DataFolder(spark, data_dir)
+    tagged = regions.expand_comparisons(data["regions"], data["comparisons"])
     return tagged.selectExpr(*schemas.COMPARISONS.names, *schemas.BED6.names)
 
 
 def extend_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's regions, widened along their strand and clamped to the chromosome."""
-    return load_design(spark, data_dir).extended(load(spark, data_dir, "regions"))
+    data = DataFolder(spark, data_dir)
+    return data.design.extended(data["regions"])
 
 
 def merge_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's extended regions, merged per strand so that no stretch counts twice."""
-    return regions.merge_regions(load_design(spark, data_dir).extended(spread(load(spark, data_dir, "regions"))))
+    data = DataFolder(spark, data_dir)
+    return regions.merge_regions(data.design.extended(spread(data["regions"])))
 
 
 def annotate_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored hits inside every extended, unmerged region."""
+    """The stored hits inside every extended, unmerged region, also written as ``region_hits``."""
     return _annotate(spark, data_dir, output_folder(spark, output, "unmerged"), merge=False)
 
 
 def annotate_merged_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored hits inside every merged region: the input of the statistical test."""
+    """The stored hits inside every merged region, which are the input of the statistical test."""
     return _annotate(spark, data_dir, output_folder(spark, output, "merged"), merge=True)
 
 
 def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> DataFrame:
-    design, given = load_design(spark, data_dir), load(spark, data_dir, "regions")
-    prepared = regions.merge_regions(design.extended(spread(given))) if merge else design.extended(given)
-    region_hits, _ = run_together(
-        spark,
-        lambda: export_region_hits(design, materialize(prepared), load(spark, data_dir, "stored_hits"), f"{output}/region_hits"),
-        lambda: design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions"),
-    )
-    return region_hits
+    data = DataFolder(spark, data_dir)
+    design, given = data.design, data["regions"]
+
+    def prepare() -> DataFrame:
+        return regions.merge_regions(design.extended(spread(given))) if merge else materialize(design.extended(given))
+
+    def quarantine() -> None:
+        design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions")
+
+    prepared, found, _ = run_together(spark, prepare, lambda: data.hits, quarantine)
+    return export_region_hits(design.comparisons, prepared, found, f"{output}/region_hits")
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each comparison's two groups overlap, which the test assumes they do not."""
-    return regions.group_overlap(_per_group(spark, data_dir, lambda merged: merged), load(spark, data_dir, "comparisons"))
+    data = DataFolder(spark, data_dir)
+    return regions.group_overlap(data.design.per_group(data.merged_sets), data["comparisons"])
 
 
 def region_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merged region's DNA along its strand, with its GC content."""
-    return _per_group(spark, data_dir, lambda merged: sequences.region_sequences(merged, load(spark, data_dir, "genome")))
+    data = DataFolder(spark, data_dir)
+    return data.design.per_group(sequences.region_sequences(data.merged_sets, data["genome"]))
 
 
 def best_site_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motif's best match in every merged region, with no threshold, so that weak sites show too."""
-    genome, catalog = load(spark, data_dir, "genome"), load_catalog(spark, data_dir)
-    return _per_group(spark, data_dir, lambda merged: sequences.best_sites(merged, genome, catalog))
+    data = DataFolder(spark, data_dir)
+    merged, background = run_together(spark, lambda: data.merged_sets, lambda: data.background)
+    return data.design.per_group(sequences.best_sites(merged, data["genome"], data.catalog, background))
 
 
 def region_motif_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse region-by-motif matrix of hit counts and best scores."""
-    return _per_group(spark, data_dir, lambda merged: hits.region_motif_matrix(merged, load(spark, data_dir, "stored_hits")))
+    data = DataFolder(spark, data_dir)
+    return data.design.per_group(hits.region_motif_matrix(data.merged_sets, data["stored_hits"]))
 
 
 def sample_matched_controls(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Control regions drawn to match the GC content of the condition, for a fairer comparison."""
-    stratified = _per_group(spark, data_dir, lambda merged: sequences.gc_strata(merged, load(spark, data_dir, "genome")))
+    data = DataFolder(spark, data_dir)
+    stratified = data.design.per_group(sequences.gc_strata(data.merged_sets, data["genome"]))
     return sampling.sample_matched_controls(materialize(stratified), seed)
 
 
-def _per_group(spark: SparkSession, data_dir: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Describe the merged regions of each region set once, and hand the rows to all groups that use it."""
-    design = load_design(spark, data_dir)
-    return design.per_group(describe(design.merged_sets(load(spark, data_dir, "regions"))))
-
-
 def apply_region_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the region files and merge their edits in: inserts, replacements and removals."""
-    table = RegionTable(spark, output_folder(spark, output, "region-table"))
+    """Merge edits into the stored region files, which are first loaded from ``regions`` if the store is new."""
+    data, table = DataFolder(spark, data_dir), RegionTable(spark, output_folder(spark, output, "region-table"))
     if not table.batches.latest():
-        table.load(load(spark, data_dir, "regions"))
-    table.merge(load(spark, data_dir, "region_updates"))
+        table.load(data["regions"])
+    table.merge(data["region_updates"])
     return table.rows()

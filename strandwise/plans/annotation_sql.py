@@ -103,7 +103,9 @@ SELECT * FROM region_updates
 QUALIFY row_number() OVER (PARTITION BY file_path, region_id ORDER BY updated_at DESC, update_id DESC) = 1
 """
 
-EDITED_REGIONS = f"SELECT * EXCLUDE (update_id, updated_at, removed), update_id FROM ({LATEST_UPDATES}) WHERE NOT removed"
+EDITED_REGIONS = f"""
+SELECT * EXCLUDE (update_id, updated_at, removed), update_id FROM ({LATEST_UPDATES}) WHERE NOT removed
+"""
 
 UPDATED_REGIONS = f"""
 {EDITED_REGIONS} UNION ALL BY NAME SELECT * FROM regions ANTI JOIN region_updates USING (file_path, region_id)

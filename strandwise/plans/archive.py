@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandwise.operators import counting, enrichment, profiles, robustness
 from strandwise.plans.comparison import export_enrichment
-from strandwise.plans.inputs import load_archive
-from strandwise.schemas import GROUP, REGION
+from strandwise.plans.inputs import DataFolder
+from strandwise.schemas import CELLS, GROUP, REGION
 from strandwise.settings import FALSE_DISCOVERY_RATE
 from strandwise.sources import tsv
 from strandwise.sources.workspace import output_folder
@@ -28,24 +28,24 @@ def compare_region_files(spark: SparkSession, comparison: str, condition: str, c
 
 def compare_region_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each archived comparison's ranked table of enriched and depleted motifs."""
-    return compare_region_hits(load_archive(spark, data_dir), output_folder(spark, output, "comparison"))
+    return compare_region_hits(DataFolder(spark, data_dir).archive, output_folder(spark, output, "comparison"))
 
 
 def export_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the archive as gzip TSV per comparison and group, and return what the files read back as."""
     path = f"{output_folder(spark, output, 'archive')}/region_hits"
-    tsv.write_region_hits(load_archive(spark, data_dir), None, path)
+    tsv.write_region_hits(DataFolder(spark, data_dir).archive, path)
     return tsv.read_region_hits(spark, path, grouped=True)
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and length of each group's regions: the test's denominators."""
-    return counting.region_totals(load_archive(spark, data_dir))
+    return counting.region_totals(DataFolder(spark, data_dir).archive)
 
 
 def count_regions_with_motif(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many regions of each group hold each motif, whether or not the motif can be tested."""
-    return counting.count_regions(load_archive(spark, data_dir))
+    return counting.count_regions(DataFolder(spark, data_dir).archive)
 
 
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_group_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The motifs that the test skips because only one group holds them, however strong the contrast."""
-    return counting.one_group_motifs(load_archive(spark, data_dir))
+    return counting.one_group_motifs(DataFolder(spark, data_dir).archive)
 
 
 def fisher_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,13 @@ def fisher_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_ratios(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Conditional maximum-likelihood odds ratios with exact intervals, at full precision."""
-    return enrichment.odds_ratios(contingency_tables(spark, data_dir), confidence).drop(*enrichment.CELLS)
+    return enrichment.odds_ratios(contingency_tables(spark, data_dir), confidence).drop(*CELLS)
 
 
 def volcano_calls(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each tested motif called enriched, depleted or not significant: the data of a volcano plot."""
     table = enrichment.enrichment_table(contingency_tables(spark, data_dir))
-    return enrichment.volcano_calls(table, load_archive(spark, data_dir), fdr)
+    return enrichment.volcano_calls(table, DataFolder(spark, data_dir).archive, fdr)
 
 
 def motif_recurrence(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -81,30 +81,30 @@ def motif_recurrence(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISC
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (3.5, 4.0, 5.0)) -> DataFrame:
     """Every test again at stricter hit thresholds, to see which findings rest on weak matches."""
-    return robustness.threshold_sweep(load_archive(spark, data_dir), thresholds)
+    return robustness.threshold_sweep(DataFolder(spark, data_dir).archive, thresholds)
 
 
 def orientation_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sense and antisense hits tested apart, to find motifs that act in one direction."""
-    return robustness.orientation_tests(load_archive(spark, data_dir))
+    return robustness.orientation_tests(DataFolder(spark, data_dir).archive)
 
 
 def relative_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's offsets from the upstream edge of its region."""
-    placed = profiles.relative_positions(load_archive(spark, data_dir))
+    placed = profiles.relative_positions(DataFolder(spark, data_dir).archive)
     return placed.selectExpr(*GROUP, *REGION, "motif_id", "motif_logpval", "rel_start", "rel_end")
 
 
 def position_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoothed profile of where each motif sits along the regions of each group."""
-    return profiles.position_density(load_archive(spark, data_dir))
+    return profiles.position_density(DataFolder(spark, data_dir).archive)
 
 
 def rank_regions_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row order of a hit heatmap: condition above control, each by score."""
-    return profiles.rank_regions(load_archive(spark, data_dir))
+    return profiles.rank_regions(DataFolder(spark, data_dir).archive)
 
 
 def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick screen that shuffles only sketches: about how many regions hold each motif."""
-    return profiles.approx_region_counts(load_archive(spark, data_dir))
+    return profiles.approx_region_counts(DataFolder(spark, data_dir).archive)

@@ -108,8 +108,8 @@ def _log2(ratio: str) -> str:
 def enrichment_of(region_hits: str) -> str:
     """The ranked, rounded result of each comparison."""
     return f"""
-SELECT comparison, motif_id, motif_alt_id, {_rounded("log10_fdr")} AS log10_fdr, {_rounded("effect")} AS log2_odds_ratio,
-       {_rounded("low")} AS conf_low, {_rounded("high")} AS conf_high,
+SELECT comparison, motif_id, motif_alt_id, {_rounded("log10_fdr")} AS log10_fdr,
+       {_rounded("effect")} AS log2_odds_ratio, {_rounded("low")} AS conf_low, {_rounded("high")} AS conf_high,
        condition_withmotif, condition_nomotif, {_rounded("condition_share")} AS condition_fraction,
        control_withmotif, control_nomotif, {_rounded("control_share")} AS control_fraction,
        row_number() OVER (PARTITION BY comparison ORDER BY {_rounded("neg_log10_p", 9)} DESC,
@@ -193,7 +193,8 @@ _AT_EACH_THRESHOLD = tables_of(
     "motif_logpval >= min_logpval",
 )
 THRESHOLD_SWEEP = f"""
-SELECT min_logpval, * EXCLUDE (min_logpval, neg_log10_p) FROM ({tests_of(_AT_EACH_THRESHOLD, "comparison, min_logpval")})
+SELECT min_logpval, * EXCLUDE (min_logpval, neg_log10_p)
+FROM ({tests_of(_AT_EACH_THRESHOLD, "comparison, min_logpval")})
 """
 
 _BY_ORIENTATION = tables_of(

@@ -7,9 +7,7 @@ the stored result. Afterwards the same stream can go on with live files from ``<
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise.operators.distribution import spread
-from strandwise.operators.genome import base_frequencies
-from strandwise.plans.inputs import load_catalog, load_design
-from strandwise.sources.tables import load
+from strandwise.plans.inputs import DataFolder
 from strandwise.sources.workspace import output_folder
 from strandwise.streaming.chunks import ChunkScanner
 from strandwise.streaming.deliveries import backfill
@@ -19,49 +17,49 @@ from strandwise.streaming.regions import RegionAnnotator, RegionEdits, RegionMer
 
 def stream_hit_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect hit files into one store, keeping each hit once despite retries, rescans and late files."""
-    output = output_folder(spark, output, "hit-stream")
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "hit-stream")
     collector = HitCollector(spark, f"{output}/store")
-    backfill(load(spark, data_dir, "stored_hits"), output, collector.writer)
+    backfill(data["stored_hits"], output, collector.writer)
     collector.compact()
     return collector.rows().drop("written_at")
 
 
 def stream_scan_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scan chunks as they arrive, including the windows that span chunks from different batches."""
-    output, genome = output_folder(spark, output, "chunk-stream"), load(spark, data_dir, "genome")
-    scanner = ChunkScanner(spark, f"{output}/store", load_catalog(spark, data_dir), base_frequencies(genome))
-    backfill(spread(genome), output, scanner.writer)
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "chunk-stream")
+    scanner = ChunkScanner(spark, f"{output}/store", data.catalog, data.background)
+    backfill(spread(data["genome"]), output, scanner.writer)
     return scanner.rows()
 
 
 def stream_annotate_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Annotate regions with stored hits as they arrive, for every comparison that uses their file."""
-    output = output_folder(spark, output, "annotation-stream")
-    annotator = RegionAnnotator(spark, f"{output}/store", load_design(spark, data_dir), load(spark, data_dir, "stored_hits"))
-    backfill(load(spark, data_dir, "regions"), output, annotator.writer)
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "annotation-stream")
+    annotator = RegionAnnotator(spark, f"{output}/store", data.design, data.hits)
+    backfill(data["regions"], output, annotator.writer)
     return annotator.rows()
 
 
 def stream_contingency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every comparison's with-and-without counts current while scans are still delivering hits."""
-    output, design = output_folder(spark, output, "count-stream"), load_design(spark, data_dir)
-    counts = LiveContingency(spark, f"{output}/store", design, design.merged_sets(load(spark, data_dir, "regions")))
-    backfill(load(spark, data_dir, "stored_hits"), output, counts.writer)
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "count-stream")
+    counts = LiveContingency(spark, f"{output}/store", data.design, data.merged_sets)
+    backfill(data["stored_hits"], output, counts.writer)
     return counts.rows()
 
 
 def stream_merge_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each group's merged regions current as sites arrive."""
-    output = output_folder(spark, output, "merge-stream")
-    merger = RegionMerger(spark, f"{output}/store", load_design(spark, data_dir))
-    backfill(load(spark, data_dir, "regions"), output, merger.writer)
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "merge-stream")
+    merger = RegionMerger(spark, f"{output}/store", data.design)
+    backfill(data["regions"], output, merger.writer)
     return merger.rows()
 
 
 def stream_region_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the feed of region edits and keep each edited region's latest state."""
-    output = output_folder(spark, output, "edit-stream")
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "edit-stream")
     edits = RegionEdits(spark, f"{output}/store")
-    backfill(load(spark, data_dir, "region_updates"), output, edits.writer)
+    backfill(data["region_updates"], output, edits.writer)
     edits.compact()
     return edits.rows()

@@ -16,8 +16,10 @@ sizes AS (
     SELECT comparison, count(*) FILTER (grp = 'condition') AS conditions, count(*) FILTER (grp = 'control') AS controls
     FROM (SELECT DISTINCT {REGION} FROM held) GROUP BY comparison)
 SELECT comparison, motif_id, motif_alt_id,
-       count(*) FILTER (grp = 'condition') AS condition_withmotif, conditions - condition_withmotif AS condition_nomotif,
-       count(*) FILTER (grp = 'control') AS control_withmotif, controls - control_withmotif AS control_nomotif
+       count(*) FILTER (grp = 'condition') AS condition_withmotif,
+       conditions - condition_withmotif AS condition_nomotif,
+       count(*) FILTER (grp = 'control') AS control_withmotif,
+       controls - control_withmotif AS control_nomotif
 FROM held JOIN sizes USING (comparison) WHERE motif_id IS NOT NULL
 GROUP BY comparison, motif_id, motif_alt_id, conditions, controls
 """

@@ -1,6 +1,6 @@
 """Jobs that take configured comparisons all the way from regions to tested motifs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,11 @@ from strandwise.operators.distribution import lookup, task_count
 from strandwise.operators.enrichment import enrichment_table, fisher_tests
 from strandwise.operators.regions import Design
 from strandwise.operators.scan import scan_genome
-from strandwise.plans.inputs import load_catalog, load_design
+from strandwise.plans.inputs import DataFolder
 from strandwise.schemas import GROUP, MOTIF, REGION_SET
 from strandwise.session import run_together
 from strandwise.settings import BOTH_STRANDS, ScanSettings
 from strandwise.sources import tsv
-from strandwise.sources.tables import load
 from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.regions import apply_updates
 from strandwise.stores.results import ResultTable, stale_comparisons
@@ -25,7 +24,8 @@ from strandwise.stores.results import ResultTable, stale_comparisons
 
 def compare(design: Design, merged_sets: DataFrame, hits: DataFrame) -> DataFrame:
     """The ranked result of every comparison, from its merged regions and the hits of the whole genome."""
-    return enrichment_table(contingency_tables(design.per_group(count_regions_holding(merged_sets, hits, REGION_SET))))
+    counts = design.per_group(count_regions_holding(merged_sets, hits, REGION_SET))
+    return enrichment_table(contingency_tables(counts.repartition("comparison")))
 
 
 def export_enrichment(enrichment: DataFrame, comparisons: DataFrame, path: str) -> DataFrame:
@@ -39,94 +39,92 @@ def enrichment_from_genome(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = BOTH_STRANDS
 ) -> DataFrame:
     """The whole study on typed tables: scan once, then extend, merge, count, test and rank all comparisons."""
-    output = output_folder(spark, output, "enrichment")
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "enrichment")
 
     def scan() -> DataFrame:
-        found = scan_genome(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings)
-        return write_table(found, f"{output}/hits")
+        return write_table(scan_genome(data["genome"], data.catalog, settings), f"{output}/hits")
 
-    hits, (design, merged) = run_together(spark, scan, lambda: _prepare_regions(spark, data_dir, output))
-    return export_enrichment(compare(design, merged, hits), design.comparisons, f"{output}/results")
+    return _compare_and_export(spark, data, scan, output)
 
 
 def enrichment_from_stored_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the configured comparisons against existing hits, without scanning again."""
-    output = output_folder(spark, output, "enrichment")
-    design, merged = _prepare_regions(spark, data_dir, output)
-    enrichment = compare(design, merged, load(spark, data_dir, "stored_hits"))
-    return export_enrichment(enrichment, design.comparisons, f"{output}/results")
-
-
-def _prepare_regions(spark: SparkSession, data_dir: str, output: str) -> tuple[Design, DataFrame]:
-    design, regions = load_design(spark, data_dir), load(spark, data_dir, "regions")
-    merged, _ = run_together(
-        spark,
-        lambda: design.merged_sets(regions),
-        lambda: design.rejected(regions).write.parquet(f"{output}/rejected_regions"),
-    )
-    return design, merged
+    data = DataFolder(spark, data_dir)
+    return _compare_and_export(spark, data, lambda: data.hits, output_folder(spark, output, "enrichment"))
+
+
+def _compare_and_export(
+    spark: SparkSession, data: DataFolder, find_hits: Callable[[], DataFrame], output: str
+) -> DataFrame:
+    design = data.design
+
+    def quarantine() -> None:
+        design.rejected(data["regions"]).write.parquet(f"{output}/rejected_regions")
+
+    merged, hits, _ = run_together(spark, lambda: data.merged_sets, find_hits, quarantine)
+    return export_enrichment(compare(design, merged, hits), design.comparisons, f"{output}/results")
 
 
 def refresh_stale_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """After region files were edited, redo only the comparisons that use them, from the stored hits.
 
-    The store at ``output`` is first filled from the unedited regions if it is empty.
+    If the store at ``output`` is new, it is first filled with the results for the unedited regions.
     """
-    output = output_folder(spark, output, "result-table")
-    design, hits = load_design(spark, data_dir), load(spark, data_dir, "stored_hits")
-    regions, updates = load(spark, data_dir, "regions"), load(spark, data_dir, "region_updates")
-    results = ResultTable(spark, output)
+    data, results = DataFolder(spark, data_dir), ResultTable(spark, output_folder(spark, output, "result-table"))
+    design, hits, updates = data.design, data.hits, data["region_updates"]
+    stale = replace(design, comparisons=materialize(stale_comparisons(design.comparisons, updates)))
 
     def fill() -> None:
         if not results.batches.latest():
-            results.replace(design.comparisons, compare(design, design.merged_sets(regions), hits))
+            results.replace(design.comparisons, compare(design, data.merged_sets, hits))
 
-    def redo() -> tuple[DataFrame, DataFrame]:
-        stale = replace(design, comparisons=materialize(stale_comparisons(design.comparisons, updates)))
-        return stale.comparisons, materialize(compare(stale, stale.merged_sets(apply_updates(regions, updates)), hits))
+    def redo() -> DataFrame:
+        return materialize(compare(stale, stale.merged_sets(apply_updates(data["regions"], updates)), hits))
 
-    _, (stale, enrichment) = run_together(spark, fill, redo)
-    results.replace(stale, enrichment)
-    flags = lookup(stale.selectExpr("comparison", "true AS refreshed").distinct())
+    _, redone = run_together(spark, fill, redo)
+    results.replace(stale.comparisons, redone)
+    flags = lookup(stale.comparisons.selectExpr("comparison", "true AS refreshed").distinct())
     return results.rows().join(flags, "comparison", "left").fillna({"refreshed": False})
 
 
 def upstream_sweep(spark: SparkSession, data_dir: str, distances: Sequence[int] = (50, 100, 200, 500)) -> DataFrame:
     """Repeat every comparison at several upstream distances, to see how far each motif's signal reaches."""
-    each_distance = F.explode(F.lit(sorted(set(distances))).cast("array<bigint>"))
-    comparisons = load(spark, data_dir, "comparisons").withColumn("upstream", each_distance)
-    design = Design.of(comparisons, load(spark, data_dir, "genome"))
-    merged = design.merged_sets(load(spark, data_dir, "regions"))
-    counts = count_regions_holding(merged, load(spark, data_dir, "stored_hits"), REGION_SET)
-    tables = contingency_tables(design.per_group(counts, ["upstream", *GROUP]), ["upstream", "comparison", *MOTIF])
+    data, each_distance = DataFolder(spark, data_dir), F.explode(F.lit(sorted(set(distances))).cast("array<bigint>"))
+    design = Design.of(data["comparisons"].withColumn("upstream", each_distance), data["genome"])
+    counts = design.per_group(_count_per_set(spark, data, design), ["upstream", *GROUP])
+    tables = contingency_tables(counts.repartition("upstream", "comparison"), ["upstream", "comparison", *MOTIF])
     return fisher_tests(tables, ["upstream", "comparison"]).drop("neg_log10_p")
 
 
 def all_pairs_enrichment(spark: SparkSession, data_dir: str, upstream: int = 200, dnstream: int = 0) -> DataFrame:
     """Compare every region file with every other, without listing the comparisons by hand."""
-    regions = load(spark, data_dir, "regions")
-    files = regions.selectExpr("file_path", f"{upstream}L AS upstream", f"{dnstream}L AS dnstream")
-    design = Design.of(files.distinct(), load(spark, data_dir, "genome"))
-    counts = count_regions_holding(design.merged_sets(regions), load(spark, data_dir, "stored_hits"), REGION_SET)
-    return robustness.file_pair_tests(design.per_group(counts, ["file_path"]))
+    data = DataFolder(spark, data_dir)
+    files = data["regions"].selectExpr("file_path", f"{upstream}L AS upstream", f"{dnstream}L AS dnstream").distinct()
+    design = Design.of(files, data["genome"])
+    return robustness.file_pair_tests(design.per_group(_count_per_set(spark, data, design), ["file_path"]))
+
+
+def _count_per_set(spark: SparkSession, data: DataFolder, design: Design) -> DataFrame:
+    merged, hits = run_together(spark, lambda: design.merged_sets(data["regions"]), lambda: data.hits)
+    return count_regions_holding(merged, hits, REGION_SET)
 
 
 def gc_adjusted_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each motif within strata of GC content, so that base composition does not pass for enrichment."""
-    design, strata = load_design(spark, data_dir), [*REGION_SET, "gc_stratum"]
-    merged = design.merged_sets(load(spark, data_dir, "regions"))
-    stratified = materialize(sequences.gc_strata(merged, load(spark, data_dir, "genome")))
-    holders = count_regions_holding(stratified, load(spark, data_dir, "stored_hits"), strata, ["motif_id"])
+    data, strata = DataFolder(spark, data_dir), [*REGION_SET, "gc_stratum"]
+    stratified, hits = run_together(
+        spark, lambda: materialize(sequences.gc_strata(data.merged_sets, data["genome"])), lambda: data.hits
+    )
+    holders = count_regions_holding(stratified, hits, strata, ["motif_id"])
     sizes = stratified.groupBy(*strata).agg(F.expr("count(*) AS group_regions"))
-    return robustness.stratified_tests(design.per_group(holders), design.per_group(sizes))
+    return robustness.stratified_tests(data.design.per_group(holders), data.design.per_group(sizes))
 
 
 def word_enrichment(spark: SparkSession, data_dir: str, length: int = 6) -> DataFrame:
     """Test every DNA word between condition and control, to find signals that no database motif describes."""
-    design = load_design(spark, data_dir)
-    merged = design.merged_sets(load(spark, data_dir, "regions"))
-    holders = sequences.count_words(sequences.sections(merged, load(spark, data_dir, "genome"), length), REGION_SET, length)
-    sizes = merged.groupBy(*REGION_SET).agg(F.expr("count(*) AS group_regions"))
-    counts = design.per_group(holders.join(lookup(sizes), list(REGION_SET)))
-    tables = contingency_tables(counts.repartition(task_count(spark), "comparison"), ["comparison", "word"], unit="word")
+    data = DataFolder(spark, data_dir)
+    holders = sequences.count_words(sequences.sections(data.merged_sets, data["genome"], length), REGION_SET, length)
+    sizes = data.merged_sets.groupBy(*REGION_SET).agg(F.expr("count(*) AS group_regions"))
+    counts = data.design.per_group(holders.join(sizes, list(REGION_SET))).repartition(task_count(spark), "comparison")
+    tables = contingency_tables(counts, ["comparison", "word"], unit="word")
     return fisher_tests(tables, cells=tables.columns[2:]).drop("neg_log10_p")

@@ -16,7 +16,9 @@ from strandwise.plans.scanning_sql import HITS_ON_BOTH_STRANDS
 
 STORED_HIT_ENRICHMENT = enrichment_of(MERGED_REGION_HITS)
 
-SCANNED_ENRICHMENT = f"WITH stored_hits AS MATERIALIZED ({HITS_ON_BOTH_STRANDS}) SELECT * FROM ({STORED_HIT_ENRICHMENT})"
+SCANNED_ENRICHMENT = f"""
+WITH stored_hits AS MATERIALIZED ({HITS_ON_BOTH_STRANDS}) SELECT * FROM ({STORED_HIT_ENRICHMENT})
+"""
 
 REFRESHED_ENRICHMENT = f"""
 WITH updated AS MATERIALIZED ({UPDATED_REGIONS})

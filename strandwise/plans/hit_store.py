@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise.operators import hits, neighbours
+from strandwise.plans.inputs import DataFolder
 from strandwise.sources import bed
-from strandwise.sources.tables import load
 from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.rescans import LatestHits
 
@@ -21,74 +21,81 @@ def gather(scans: DataFrame, output: str) -> DataFrame:
 
 def gather_hit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gather the outputs of separate scans into one position-sorted hit file."""
-    return gather(load(spark, data_dir, "stored_hits"), output_folder(spark, output, "gathered"))
+    return gather(DataFolder(spark, data_dir)["stored_hits"], output_folder(spark, output, "gathered"))
 
 
 def export_hit_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the stored hits as BED6+2, and return what the file reads back as."""
     path = f"{output_folder(spark, output, 'hit-file')}/hits.bed"
-    bed.write_hits(load(spark, data_dir, "stored_hits"), path)
+    bed.write_hits(DataFolder(spark, data_dir)["stored_hits"], path)
     return bed.read_hits(spark, path)
 
 
 def upsert_rescanned_hits(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
-    """Load all scans into a table, in several loads; a motif's newest scan of a chromosome replaces the rest."""
-    scans, table = load(spark, data_dir, "stored_hits"), LatestHits(spark, output_folder(spark, output, "latest-hits"))
-    for number in range(loads):
-        table.load(scans.where(f"pmod(xxhash64(scan_id), {loads}) = {number}"))
+    """Keep a hit table current: a motif's newest scan of a chromosome replaces the older ones.
+
+    The backlog of scans is taken in ``loads`` ranges of scan ids, each committed by itself.
+    """
+    scans = DataFolder(spark, data_dir)["stored_hits"]
+    table = LatestHits(spark, output_folder(spark, output, "latest-hits"))
+    [(first, last)] = scans.selectExpr("coalesce(min(scan_id), 0)", "coalesce(max(scan_id), 0)").collect()
+    step = (last - first) // loads + 1
+    for low in range(first, last + 1, step):
+        table.load(scans.where(f"scan_id BETWEEN {low} AND {low + step - 1}"))
     return table.rows()
 
 
 def verify_stored_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find stale scans by checking their hits against the genome, and quarantine the ``unconfirmed_hits``."""
-    stored, path = load(spark, data_dir, "stored_hits"), f"{output_folder(spark, output, 'verified')}/unconfirmed_hits"
-    unconfirmed = hits.unconfirmed_hits(stored, load(spark, data_dir, "genome"))
-    return hits.scan_health(stored, write_table(unconfirmed, path))
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "verified")
+    unconfirmed = hits.unconfirmed_hits(data["stored_hits"], data["genome"])
+    return hits.scan_health(data["stored_hits"], write_table(unconfirmed, f"{output}/unconfirmed_hits"))
 
 
 def hit_coverage_track(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many hits cover each position, also written as ``coverage.bedgraph`` for a genome browser."""
-    runs = materialize(hits.coverage_track(load(spark, data_dir, "stored_hits")))
+    runs = materialize(hits.coverage_track(DataFolder(spark, data_dir)["stored_hits"]))
     bed.write_sorted(runs, f"{output_folder(spark, output, 'coverage')}/coverage.bedgraph")
     return runs
 
 
 def hit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense runs of one motif's hits, which mark repeats and clustered binding sites."""
-    return hits.hit_clusters(load(spark, data_dir, "stored_hits"))
+    return hits.hit_clusters(DataFolder(spark, data_dir)["stored_hits"])
 
 
 def site_count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motif's base counts and information content, rebuilt from the sequences it matched."""
-    return hits.site_count_matrices(load(spark, data_dir, "stored_hits"))
+    return hits.site_count_matrices(DataFolder(spark, data_dir)["stored_hits"])
 
 
 def approx_hit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of each motif's hit strength, for setting thresholds per motif."""
-    return hits.strength_quantiles(load(spark, data_dir, "stored_hits"))
+    return hits.strength_quantiles(DataFolder(spark, data_dir)["stored_hits"])
 
 
 def frequent_match_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few matched sequences, typically repeats, that make up a large share of all hits."""
-    return hits.frequent_words(load(spark, data_dir, "stored_hits")).withColumnRenamed("row_count", "approx_rows")
+    return hits.frequent_words(DataFolder(spark, data_dir)["stored_hits"]).withColumnRenamed("row_count", "approx_rows")
 
 
 def nearest_hit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each file's sites lie from the nearest hit of each motif, with no search distance to choose."""
-    return neighbours.nearest_hit_distances(load(spark, data_dir, "regions"), load(spark, data_dir, "stored_hits"))
+    data = DataFolder(spark, data_dir)
+    return neighbours.nearest_hit_distances(data["regions"], data["stored_hits"])
 
 
 def motif_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motif pair's preferred spacing, a sign that two factors bind together."""
-    return neighbours.motif_spacing(load(spark, data_dir, "stored_hits"))
+    return neighbours.motif_spacing(DataFolder(spark, data_dir)["stored_hits"])
 
 
 def redundant_motif_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motifs that match the same places, and so repeat one another in the results."""
-    return neighbours.redundant_pairs(load(spark, data_dir, "stored_hits"))
+    return neighbours.redundant_pairs(DataFolder(spark, data_dir)["stored_hits"])
 
 
 def motif_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redundant motifs grouped into families, so that results can be read once per family."""
-    stored = load(spark, data_dir, "stored_hits")
+    stored = DataFolder(spark, data_dir)["stored_hits"]
     return neighbours.motif_families(stored, neighbours.redundant_pairs(stored))

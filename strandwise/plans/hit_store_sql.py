@@ -32,7 +32,8 @@ spelled AS (
 outcomes AS (
     SELECT scan_id, motif_id,
            CASE WHEN chrom_size IS NULL THEN 1 WHEN motif_end > chrom_size THEN 2
-                WHEN upper(match_sequence) = if(motif_strand = '-', reverse(translate(letters, 'ACGT', 'TGCA')), letters)
+                WHEN upper(match_sequence)
+                     = if(motif_strand = '-', reverse(translate(letters, 'ACGT', 'TGCA')), letters)
                 THEN 3 ELSE 4 END AS outcome
     FROM hits LEFT JOIN spelled USING (hit) LEFT JOIN ({CHROM_SIZES}) ON chrom = motif_chrom)
 SELECT scan_id, motif_id, count(*) AS hit_rows, count(*) FILTER (outcome = 1) AS unknown_chrom,
@@ -64,7 +65,8 @@ GROUP BY motif_id, chrom, chain HAVING count(*) >= 3
 SITE_COUNT_MATRICES = """
 WITH letters AS (
     SELECT motif_id, generate_subscripts(word, 1)::INT AS motif_pos, unnest(word) AS base
-    FROM (SELECT DISTINCT motif_id, motif_chrom, motif_start, motif_strand, string_split(upper(match_sequence), '') AS word
+    FROM (SELECT DISTINCT motif_id, motif_chrom, motif_start, motif_strand,
+                 string_split(upper(match_sequence), '') AS word
           FROM stored_hits)),
 shares AS (
     SELECT motif_id, motif_pos, base, count(*) AS n, n / sum(n) OVER (PARTITION BY motif_id, motif_pos) AS share

@@ -1,23 +1,53 @@
 """The tables of a data folder, in the forms that jobs start from."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from strandwise import schemas
+from strandwise.operators.distribution import fill_cores
+from strandwise.operators.genome import Background, base_frequencies
 from strandwise.operators.motifs import motif_catalog
 from strandwise.operators.regions import Design
 from strandwise.sources.tables import load
 from strandwise.sources.tsv import decode_missing_hits
 
 
-def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One motif per cleaned id, from all databases of ``motifs``."""
-    return motif_catalog(load(spark, data_dir, "motifs"))
+class DataFolder:
+    """``folder["genome"]`` is a table as stored. The attributes are derived from them on first use."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return load(self._spark, self._path, table)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """One motif per cleaned id, from all databases in ``motifs``."""
+        return motif_catalog(self["motifs"])
+
+    @cached_property
+    def background(self) -> Background:
+        """The base frequencies of ``genome``."""
+        return base_frequencies(self["genome"])
 
+    @cached_property
+    def design(self) -> Design:
+        """The configured ``comparisons``, on the assembly in ``genome``."""
+        return Design.of(self["comparisons"], self["genome"])
 
-def load_design(spark: SparkSession, data_dir: str) -> Design:
-    """The configured comparisons, on the assembly in ``genome``."""
-    return Design.of(load(spark, data_dir, "comparisons"), load(spark, data_dir, "genome"))
+    @cached_property
+    def merged_sets(self) -> DataFrame:
+        """The extended and merged ``regions`` of each region set that the design uses."""
+        return self.design.merged_sets(self["regions"])
 
+    @cached_property
+    def hits(self) -> DataFrame:
+        """The eight hit columns of ``stored_hits``, ready to be joined to regions."""
+        return fill_cores(self["stored_hits"].selectExpr(*schemas.HITS.names))
 
-def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``archived_region_hits``, with null hit columns where a region holds no hit."""
-    return decode_missing_hits(load(spark, data_dir, "archived_region_hits"))
+    @cached_property
+    def archive(self) -> DataFrame:
+        """``archived_region_hits``, with null hit columns where a region holds no hit."""
+        return decode_missing_hits(self["archived_region_hits"])

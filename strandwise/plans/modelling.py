@@ -12,53 +12,53 @@ from strandwise.models import (
     score_regression,
     stepwise,
 )
-from strandwise.operators.genome import Background, base_frequencies
 from strandwise.operators.motifs import matrix_rows
 from strandwise.operators.regions import Design
-from strandwise.plans.inputs import load_archive, load_catalog
+from strandwise.plans.inputs import DataFolder
 from strandwise.session import run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE
 from strandwise.sources.meme import write_meme
-from strandwise.sources.tables import load
 from strandwise.sources.workspace import materialize, output_folder
 
 
 def motif_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of motifs that share regions more often than their separate frequencies predict."""
-    return cooccurrence.motif_cooccurrence(load_archive(spark, data_dir))
+    return cooccurrence.motif_cooccurrence(DataFolder(spark, data_dir).archive)
 
 
 def permutation_adjusted_tests(spark: SparkSession, data_dir: str, shuffles: int = 1000, seed: int = 0) -> DataFrame:
     """Family-wise p-values that stay valid when motifs are correlated."""
-    return permutation.permutation_tests(load_archive(spark, data_dir), shuffles, seed)
+    return permutation.permutation_tests(DataFolder(spark, data_dir).archive, shuffles, seed)
 
 
 def stepwise_motif_selection(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each comparison's independent signals, strongest first."""
-    return stepwise.select_motifs_stepwise(load_archive(spark, data_dir), fdr)
+    return stepwise.select_motifs_stepwise(DataFolder(spark, data_dir).archive, fdr)
 
 
 def score_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a region's score, which the counting test ignores, predicts each motif's presence."""
-    return score_regression.regress_on_scores(load_archive(spark, data_dir))
+    return score_regression.regress_on_scores(DataFolder(spark, data_dir).archive)
 
 
 def condition_classifier(spark: SparkSession, data_dir: str, held_out: str = "region_start % 5 = 0") -> DataFrame:
     """Learn which regions belong to the condition, and score the regions ``held_out`` from training."""
-    archive = load_archive(spark, data_dir)
-    return classifier.score_regions(archive.where(held_out), classifier.train_classifier(archive.where(f"NOT ({held_out})")))
+    archive = DataFolder(spark, data_dir).archive
+    weights = classifier.train_classifier(archive.where(f"NOT ({held_out})"))
+    return classifier.score_regions(archive.where(held_out), weights)
 
 
 def cluster_regions(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Each comparison's condition regions, split into classes with similar motif content."""
-    return clusters.cluster_regions(load_archive(spark, data_dir), k)
+    return clusters.cluster_regions(DataFolder(spark, data_dir).archive, k)
 
 
 def refine_motifs(spark: SparkSession, data_dir: str, output: str | None = None, passes: int = 3) -> DataFrame:
     """Rebuild each database motif from its hits in the condition regions, and write ``refined.meme``."""
-    conditions = load(spark, data_dir, "comparisons").where("grp = 'condition'")
-    regions, genome, background = _regions_and_genome(spark, data_dir, conditions)
-    refined = refinement.refine_motifs(load_catalog(spark, data_dir), regions, genome, background, passes=passes)
+    data = DataFolder(spark, data_dir)
+    conditions = Design.of(data["comparisons"].where("grp = 'condition'"), data["genome"])
+    regions, background = run_together(spark, lambda: conditions.merged_sets(data["regions"]), lambda: data.background)
+    refined = refinement.refine_motifs(data.catalog, regions, data["genome"], background, passes=passes)
     write_meme(refined, background, f"{output_folder(spark, output, 'refined')}/refined.meme")
     return refinement.site_counts(refined)
 
@@ -73,16 +73,8 @@ def discover_motifs(
 
     One row per motif and position, with the motif's counts and significance on held-out regions.
     """
-    regions, genome, background = _regions_and_genome(spark, data_dir, load(spark, data_dir, "comparisons"))
-    found = materialize(discovery.discover_motifs(regions, genome, background, settings))
+    data = DataFolder(spark, data_dir)
+    merged, background = run_together(spark, lambda: data.merged_sets, lambda: data.background)
+    found = materialize(discovery.discover_motifs(data.design.per_group(merged), data["genome"], background, settings))
     write_meme(found, background, f"{output_folder(spark, output, 'discovered')}/discovered.meme")
     return matrix_rows(found)
-
-
-def _regions_and_genome(spark: SparkSession, data_dir: str, comparisons: DataFrame) -> tuple[DataFrame, DataFrame, Background]:
-    genome = load(spark, data_dir, "genome")
-    design = Design.of(comparisons, genome)
-    merged, background = run_together(
-        spark, lambda: design.merged_sets(load(spark, data_dir, "regions")), lambda: base_frequencies(genome)
-    )
-    return design.per_group(merged), genome, background

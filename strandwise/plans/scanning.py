@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.functions.letters import BASES
 from strandwise.operators import genome, motifs, sampling, scan
-from strandwise.plans.inputs import load_catalog
+from strandwise.operators.distribution import lookup
+from strandwise.plans.inputs import DataFolder
 from strandwise.settings import BOTH_STRANDS, FORWARD, PVALUE_THRESHOLD, ScanSettings
 from strandwise.sources import bed
-from strandwise.sources.tables import load
 from strandwise.sources.workspace import output_folder, write_table
 from strandwise.stores.scans import ScanStore
 
@@ -27,48 +26,42 @@ def export_hits(hits: DataFrame, output: str) -> DataFrame:
 
 def chrom_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every chromosome, to which extended regions are clamped."""
-    return genome.chrom_sizes(load(spark, data_dir, "genome"))
+    return genome.chrom_sizes(DataFolder(spark, data_dir)["genome"])
 
 
 def background_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base frequencies against which motifs are scored."""
-    return genome.background_model(load(spark, data_dir, "genome"))
+    return genome.background_model(DataFolder(spark, data_dir)["genome"])
 
 
 def markov_background(spark: SparkSession, data_dir: str, max_length: int = 6) -> DataFrame:
     """The higher-order background: strand-averaged frequencies of all short words."""
-    return genome.markov_background(load(spark, data_dir, "genome"), max_length)
+    return genome.markov_background(DataFolder(spark, data_dir)["genome"], max_length)
 
 
 def motif_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All motif databases under cleaned names, one motif per id, showing where ids collide."""
-    return load_catalog(spark, data_dir).drop("motif_no", "probs")
+    return DataFolder(spark, data_dir).catalog.drop("motif_no", "probs")
 
 
 def score_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-odds and integer score of every base at every position of every motif."""
-    scored = motifs.score_matrices(load_catalog(spark, data_dir), genome.base_frequencies(load(spark, data_dir, "genome")))
-    return scored.selectExpr("*", "posexplode(flatten(scores)) AS (cell, score)").selectExpr(
-        "motif_id",
-        "int(cell div 4) + 1 AS motif_pos",
-        f"substring('{BASES}', cell % 4 + 1, 1) AS base",
-        "log_odds[int(cell div 4)][cell % 4] AS log_odds",
-        "score_offset",
-        "try_cast(score_scale AS INT) AS score_scale",
-        "score",
-    )
+    data = DataFolder(spark, data_dir)
+    return motifs.score_cells(motifs.score_matrices(data.catalog, data.background))
 
 
 def score_pvalues(spark: SparkSession, data_dir: str, pvalue_threshold: float = PVALUE_THRESHOLD) -> DataFrame:
     """The exact p-value of every total that a motif can reach, and which totals count as hits."""
-    background = genome.base_frequencies(load(spark, data_dir, "genome"))
-    return motifs.score_pvalues(motifs.score_matrices(load_catalog(spark, data_dir), background), background, pvalue_threshold)
+    data = DataFolder(spark, data_dir)
+    return motifs.score_pvalues(motifs.score_matrices(data.catalog, data.background), data.background, pvalue_threshold)
 
 
-def scan_genome(spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = FORWARD) -> DataFrame:
+def scan_genome(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = FORWARD
+) -> DataFrame:
     """Find every occurrence of every motif, and store them as the table ``hits`` and as sorted ``hits.bed``."""
-    hits = scan.scan_genome(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings)
-    return export_hits(hits, output_folder(spark, output, "scan"))
+    data = DataFolder(spark, data_dir)
+    return export_hits(scan.scan_genome(data["genome"], data.catalog, settings), output_folder(spark, output, "scan"))
 
 
 def scan_both_strands(
@@ -79,24 +72,29 @@ def scan_both_strands(
 
 
 def scan_selected_motifs(
-    spark: SparkSession, data_dir: str, motif_ids: Sequence[str] = SELECTED_MOTIFS, settings: ScanSettings = BOTH_STRANDS
+    spark: SparkSession,
+    data_dir: str,
+    motif_ids: Sequence[str] = SELECTED_MOTIFS,
+    settings: ScanSettings = BOTH_STRANDS,
 ) -> DataFrame:
     """The raw matches of a few named motifs, with their scores and p-values."""
-    selected = motifs.select_motifs(load_catalog(spark, data_dir), motif_ids)
-    return scan.find_matches(load(spark, data_dir, "genome"), selected, settings)
+    data = DataFolder(spark, data_dir)
+    return scan.find_matches(data["genome"], motifs.select_motifs(data.catalog, motif_ids), settings)
 
 
 def hit_false_discovery_rates(spark: SparkSession, data_dir: str, settings: ScanSettings = FORWARD) -> DataFrame:
     """A q-value for every score among a motif's hits, to help choose its threshold."""
-    return scan.false_discovery_rates(load(spark, data_dir, "genome"), load_catalog(spark, data_dir), settings)
+    data = DataFolder(spark, data_dir)
+    return scan.false_discovery_rates(data["genome"], data.catalog, settings)
 
 
 def scan_into_store(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = FORWARD
 ) -> DataFrame:
     """Start or resume a scan into the store at ``output``, and summarise the store per motif."""
-    store = ScanStore(spark, output_folder(spark, output, "scan-store"), load(spark, data_dir, "genome"), settings)
-    store.scan(load_catalog(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    store = ScanStore(spark, output_folder(spark, output, "scan-store"), data["genome"], settings)
+    store.scan(data.catalog)
     return store.summary()
 
 
@@ -107,21 +105,24 @@ def add_motif_database(
 
     By default the new database is the last by name. Its hits come back marked ``newly_added``.
     """
-    entries = load(spark, data_dir, "motifs")
-    is_new = F.col("db_path") == (F.lit(new_database) if new_database else entries.select(F.max("db_path")).scalar())
-    earlier = motifs.motif_catalog(entries.where(~is_new))
-    store = ScanStore(spark, output_folder(spark, output, "scan-store"), load(spark, data_dir, "genome"))
-    store.scan(earlier)
-    store.scan(motifs.motif_catalog(entries.where(is_new)))
-    origins = motifs.clean_names(entries).withColumn("is_new", is_new).groupBy("motif_id").agg(F.expr("every(is_new) AS newly_added"))
-    return store.hits().join(origins, "motif_id").selectExpr(*schemas.HITS.names, "newly_added")
+    data = DataFolder(spark, data_dir)
+    if new_database is None:
+        [(new_database,)] = data["motifs"].select(F.max("db_path")).collect()
+    entries = data["motifs"].withColumn("is_new", F.col("db_path") == new_database)
+
+    store = ScanStore(spark, output_folder(spark, output, "scan-store"), data["genome"])
+    store.scan(motifs.motif_catalog(entries.where("NOT is_new")))
+    store.scan(motifs.motif_catalog(entries.where("is_new")))
+
+    origins = motifs.clean_names(entries).groupBy("motif_id").agg(F.expr("every(is_new) AS newly_added"))
+    return store.hits().join(lookup(origins), "motif_id").selectExpr(*schemas.HITS.names, "newly_added")
 
 
 def sample_control_sites(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 6000, seed: int = 0
 ) -> DataFrame:
     """Draw random single-base sites to serve as a control group, and write them as ``control_sites.bed``."""
-    sites = sampling.sample_sites(load(spark, data_dir, "genome"), size, seed)
+    sites = sampling.sample_sites(DataFolder(spark, data_dir)["genome"], size, seed)
     named = sites.selectExpr("*", "chrom || ':' || region_start AS region_id", "0 AS region_score")
     bed.write_regions(named, f"{output_folder(spark, output, 'controls')}/control_sites.bed")
     return sites

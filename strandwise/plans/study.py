@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strandwise import schemas
 from strandwise.operators.counting import contingency_tables, count_regions_holding
@@ -23,12 +24,12 @@ from strandwise.operators.scan import scan_genome
 from strandwise.plans import ingest
 from strandwise.plans.annotation import export_region_hits
 from strandwise.plans.comparison import export_enrichment
+from strandwise.plans.inputs import DataFolder
 from strandwise.plans.scanning import export_hits
 from strandwise.session import run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE, FORWARD, ScanSettings, check_probability
 from strandwise.sources import bed, meme
 from strandwise.sources.lines import read_lines, read_named_lines
-from strandwise.sources.tables import load
 from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.batches import BatchStore
 
@@ -89,15 +90,17 @@ def run_study_from_files(
     fdr: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """Run the study whose text lies in a folder's tables, and return each comparison's ranked result."""
-    tables = [load(spark, data_dir, name) for name in ("fasta_lines", "meme_files", "bed_lines", "comparisons")]
-    return run_study(StudyInputs(*tables), output_folder(spark, output, "study"), settings, fdr).enrichment
+    data = DataFolder(spark, data_dir)
+    inputs = StudyInputs(data["fasta_lines"], data["meme_files"], data["bed_lines"], data["comparisons"])
+    return run_study(inputs, output_folder(spark, output, "study"), settings, fdr).enrichment
 
 
 def scan_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = FORWARD
 ) -> DataFrame:
     """The same study with no comparison: from FASTA and MEME text to the genome-wide hits."""
-    inputs = StudyInputs(load(spark, data_dir, "fasta_lines"), load(spark, data_dir, "meme_files"))
+    data = DataFolder(spark, data_dir)
+    inputs = StudyInputs(data["fasta_lines"], data["meme_files"])
     return run_study(inputs, output_folder(spark, output, "study"), settings).hits
 
 
@@ -128,7 +131,7 @@ class _StudyRun:
     def _import(self, name: str, text: DataFrame, parse: Callable[[DataFrame, str], DataFrame]) -> None:
         self._stage(name, _digest(text), lambda folder: parse(text, folder))
 
-    def _table(self, stage: str, name: str, schema) -> DataFrame:
+    def _table(self, stage: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.outputs.folders[stage]}/{name}")
 
     def _scan(self) -> None:
@@ -142,7 +145,8 @@ class _StudyRun:
         self.outputs.hits = self._table("scan", "hits", schemas.HITS)
 
     def _write_scan(self, folder: str) -> None:
-        genome, catalog = self._table("genome", "genome", schemas.GENOME), self._table("motifs", "catalog", schemas.MOTIFS)
+        genome = self._table("genome", "genome", schemas.GENOME)
+        catalog = self._table("motifs", "catalog", schemas.MOTIFS)
         background = base_frequencies(genome)
         run_together(
             self.spark,
@@ -192,14 +196,14 @@ class _StudyRun:
             export_enrichment(table, comparisons, f"{folder}/results").write.parquet(f"{folder}/enrichment")
 
         def merge() -> None:
-            merged = materialize(merge_regions(extended))
-            export = partial(export_region_hits, design, merged, hits, f"{folder}/merged_region_hits")
+            merged = merge_regions(extended)
+            export = partial(export_region_hits, comparisons, merged, hits, f"{folder}/merged_region_hits")
             run_together(self.spark, export, partial(test, merged))
 
         run_together(
             self.spark,
             merge,
-            lambda: export_region_hits(design, extended, hits, f"{folder}/unmerged_region_hits"),
+            lambda: export_region_hits(comparisons, extended, hits, f"{folder}/unmerged_region_hits"),
             lambda: design.rejected(regions).write.parquet(f"{folder}/rejected_regions"),
             lambda: stale.withColumn("folder", F.lit(folder)).write.parquet(f"{folder}/claims"),
         )

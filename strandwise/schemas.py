@@ -81,5 +81,6 @@ MOTIF = ("motif_id", "motif_alt_id")
 HIT = ("motif_chrom", "motif_start", "motif_end", "motif_id", "motif_strand")
 # Groups with the same file and distances have the same regions, and share this key.
 REGION_SET = ("region_set",)
-# The cells of a 2x2 table, row by row.
+# The values of grp, and the cells of their 2x2 table, row by row.
+SIDES = ("condition", "control")
 CELLS = ("condition_withmotif", "condition_nomotif", "control_withmotif", "control_nomotif")

@@ -62,7 +62,8 @@ def _entries(files: DataFrame) -> DataFrame:
                 get(names, 1) AS motif_alt_id,
                 {setting("w")} AS stated_width,
                 {setting("nsites")} AS nsites,
-                transform(slice(body, 1, int({row_count})), line -> CAST({words("line")} AS ARRAY<DOUBLE>)) AS probs)))""",
+                transform(slice(body, 1, int({row_count})),
+                          line -> CAST({words("line")} AS ARRAY<DOUBLE>)) AS probs)))""",
     )
     return parsed.selectExpr(
         "*",
@@ -85,6 +86,7 @@ def write_meme(catalog: DataFrame, background: Sequence[float], path: str) -> No
         r"""concat_ws(' ', 'MOTIF', motif_id, motif_alt_id)
             || '\nletter-probability matrix: alength= 4 w= ' || size(probs)
             || ' nsites= ' || regexp_replace(string(nsites), r'\.0$', '') || '\n'
-            || array_join(transform(probs, row -> array_join(CAST(row AS ARRAY<STRING>), ' ')), '\n') || '\n' AS text""",
+            || array_join(transform(probs, row -> array_join(CAST(row AS ARRAY<STRING>), ' ')), '\n')
+            || '\n' AS text""",
     )
     entries.unionByName(preamble, allowMissingColumns=True).orderBy("motif_id").select("text").write.text(path)

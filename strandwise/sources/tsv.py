@@ -27,7 +27,7 @@ def decode_missing_hits(region_hits: DataFrame) -> DataFrame:
     return region_hits.withColumns({name: F.expr(f"if(motif_start >= 0, {name}, NULL)") for name in schemas.HITS.names})
 
 
-def write_region_hits(region_hits: DataFrame, empty_groups: DataFrame | None, path: str) -> None:
+def write_region_hits(region_hits: DataFrame, path: str, empty_groups: DataFrame | None = None) -> None:
     """Write the 14 region and hit columns as gzip, sorted by position through each group's part files."""
     order = [*GROUP, "chrom", "region_start", "region_end", "region_strand", "motif_start", "motif_end", "motif_id"]
     fields = [
@@ -45,7 +45,7 @@ def read_region_hits(spark: SparkSession, paths: str | Sequence[str], grouped: b
     """Read the files of one group or, if ``grouped``, a folder of groups, which adds ``comparison`` and ``grp``."""
     # Other tools write "." for a missing score or p-value, so these two are read as text first.
     typed = {"region_score": "try_cast(region_score AS DOUBLE)", "motif_logpval": "double(motif_logpval)"}
-    columns = {field.name: schemas.STRING if field.name in typed else field.dataType for field in schemas.REGION_HITS_FILE}
+    columns = {field.name: field.dataType for field in schemas.REGION_HITS_FILE} | dict.fromkeys(typed, schemas.STRING)
     rows = decode_missing_hits(_read(spark, paths, schemas.struct(**columns), GROUP if grouped else ()))
     return rows.withColumns({name: F.expr(sql) for name, sql in typed.items()}).fillna("", ["chrom"])
 
@@ -61,8 +61,8 @@ def write_enrichment(enrichment: DataFrame, comparisons: DataFrame, path: str) -
     lines = enrichment.select("comparison", "motif_rank", line.alias("line")).union(
         comparisons.select("comparison", F.lit(0), header).distinct()
     )
-    ordered = lines.repartition(task_count(lines.sparkSession), "comparison").sortWithinPartitions("comparison", "motif_rank")
-    ordered.drop("motif_rank").write.partitionBy("comparison").text(path)
+    files = lines.repartition(task_count(lines.sparkSession), "comparison")
+    files.sortWithinPartitions("comparison", "motif_rank").drop("motif_rank").write.partitionBy("comparison").text(path)
 
 
 def read_enrichment(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from strandwise import schemas
 from strandwise.operators.genome import SEGMENT_SPAN, Background, as_segments, pieces
 from strandwise.operators.intervals import with_bins
-from strandwise.operators.scan import for_each_panel, match_segments, matches_to_hits, motif_panels
+from strandwise.operators.scan import motif_panels, scan_segments
 from strandwise.settings import FORWARD, ScanSettings
 from strandwise.sources.workspace import materialize
 from strandwise.streaming.deliveries import StoredStream
@@ -39,7 +39,12 @@ class ChunkScanner(StoredStream):
     """Appends the hits of a stream of genome chunks, scored against a background fixed beforehand."""
 
     def __init__(
-        self, spark: SparkSession, root: str, catalog: DataFrame, background: Background, settings: ScanSettings = FORWARD
+        self,
+        spark: SparkSession,
+        root: str,
+        catalog: DataFrame,
+        background: Background,
+        settings: ScanSettings = FORWARD,
     ):
         super().__init__(spark, root)
         self._panels, self._background, self._settings = motif_panels(catalog, background), background, settings
@@ -55,8 +60,7 @@ class ChunkScanner(StoredStream):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = materialize(rows) if len(self._panels) > 1 else rows
-        matches = for_each_panel(self._panels, lambda panel: match_segments(rows, panel, self._background, self._settings))
-        matches_to_hits(matches).write.parquet(f"{folder}/hits")
+        scan_segments(rows, self._panels, self._background, self._settings).write.parquet(f"{folder}/hits")
 
 
 def _seams(chunks: DataFrame, reach: int) -> DataFrame:

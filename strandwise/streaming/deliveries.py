@@ -25,7 +25,9 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(history: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 2) -> None:
+def backfill(
+    history: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 3
+) -> None:
     """Feed an existing table to a streaming job in instalments, stopping the job after each.
 
     Live files can follow in ``<folder>/inbox``.

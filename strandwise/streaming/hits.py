@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from strandwise import schemas
 from strandwise.operators.containment import contained_pairs
 from strandwise.operators.distribution import lookup
 from strandwise.operators.regions import Design
-from strandwise.schemas import CELLS, HIT, MOTIF, REGION, REGION_SET
+from strandwise.schemas import CELLS, HIT, MOTIF, REGION, REGION_SET, SIDES
 from strandwise.stores.batches import BatchStore
 from strandwise.streaming.deliveries import StoredStream
 
-_COUNTS = schemas.struct(
-    comparison=schemas.STRING, motif_id=schemas.STRING, motif_alt_id=schemas.STRING, **dict.fromkeys(CELLS, schemas.LONG)
-)
+_COUNTS = StructType([schemas.ENRICHMENT[name] for name in ("comparison", *MOTIF, *CELLS)])
 
 
 def first_reports(hits: DataFrame) -> DataFrame:
@@ -56,8 +55,9 @@ class LiveContingency:
 
     def __init__(self, spark: SparkSession, root: str, design: Design, merged_sets: DataFrame):
         self.batches, self._design, self._regions = BatchStore(spark, root), design, merged_sets
-        totals = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_regions") for grp in ("condition", "control")]
-        self._totals = lookup(design.per_group(merged_sets.groupBy(*REGION_SET).count()).groupBy("comparison").agg(*totals))
+        totals = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_regions") for grp in SIDES]
+        sizes = design.per_group(merged_sets.groupBy(*REGION_SET).count())
+        self._totals = lookup(sizes.groupBy("comparison").agg(*totals))
 
     def writer(self, hits: DataFrame) -> DataStreamWriter:
         """The sink for a stream of hits. The caller picks a trigger and starts it."""
@@ -69,12 +69,12 @@ class LiveContingency:
         return self.batches.read("counts", _COUNTS).drop("version")
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        holders = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_withmotif") for grp in ("condition", "control")]
+        holders = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_withmotif") for grp in SIDES]
         tables = (
             self._design.per_group(counts)
             .groupBy("comparison", *MOTIF)
             .agg(*holders)
             .join(self._totals, "comparison")
-            .withColumns({f"{grp}_nomotif": F.expr(f"{grp}_regions - {grp}_withmotif") for grp in ("condition", "control")})
+            .withColumns({f"{grp}_nomotif": F.expr(f"{grp}_regions - {grp}_withmotif") for grp in SIDES})
         )
         self.batches.commit({"counts": tables.selectExpr(*_COUNTS.names)}, batch_id, snapshot=True)

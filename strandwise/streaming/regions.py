@@ -85,7 +85,8 @@ def _overlapping(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     probes = arrivals.selectExpr("chrom", f"{track} AS track", "region_start AS low", "region_end AS high")
     binned = with_bins(stored, "region_start", "region_end", TOUCH_BIN)
     touches = f"{track} = track AND low < region_end AND high > region_start"
-    return join_bins(binned, probes, "low", "high", TOUCH_BIN, touches, "left_semi").selectExpr(*stored.columns).distinct()
+    touched = join_bins(binned, probes, "low", "high", TOUCH_BIN, touches, "left_semi")
+    return touched.selectExpr(*stored.columns).distinct()
 
 
 class RegionEdits(StoredStream):

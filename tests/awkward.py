@@ -138,7 +138,8 @@ def _stored_hits(rng: random.Random, sequences: dict[str, str]) -> list[tuple]:
     for _ in range(1500):
         chrom = rng.choices([*SPANS, "chrX"], [10, 8, 3, 1, 1, 1])[0]
         first, end = SPANS.get(chrom, (0, 50))
-        start = rng.choices([rng.randrange(first, end + 10), BORDER + rng.randrange(-60, 60), 9 * BORDER], [90, 9, 1])[0]
+        places = [rng.randrange(first, end + 10), BORDER + rng.randrange(-60, 60), 9 * BORDER]
+        start = rng.choices(places, [90, 9, 1])[0]
         size, strand = rng.choices([1, 7, 8, 30, 600], [1, 40, 40, 8, 1])[0], rng.choice("+-")
         letters = sequences.get(chrom, "")[start : start + size].ljust(size, "N").replace("N", "A")
         letters = letters if strand == "+" else naive.reverse_complement(letters)
@@ -152,7 +153,8 @@ def _stored_hits(rng: random.Random, sequences: dict[str, str]) -> list[tuple]:
 def _archive(rng: random.Random) -> list[tuple]:
     # Each motif's chance of being in a condition region and in a control region.
     chances = {"up": (0.6, 0.1), "up too": (0.4, 0.05), "down": (0.1, 0.5), "even": (0.3, 0.3), "lonely": (0.2, 0)}
-    sizes = {"big é": (260, 300), "007": (25, 30), "pair": (1, 1), "no control": (8, 0), "no hits": (4, 4), "full": (6, 9)}
+    sizes = {"big é": (260, 300), "007": (25, 30), "pair": (1, 1)}
+    sizes |= {"no control": (8, 0), "no hits": (4, 4), "full": (6, 9)}
     rows = []
     for comparison, counts in sizes.items():
         for side, grp in enumerate(("condition", "control")):
@@ -169,9 +171,9 @@ def _archive(rng: random.Random) -> list[tuple]:
                 if not held or rng.random() < 0.05:
                     rows.append((*region, ".", -1, -1, ".", -1.0, ".", rng.choice([".", None]), "."))
                 for motif_id in held * rng.choice([1, 1, 2]):
-                    at, alt_id = rng.randrange(start, end - 6), rng.choice([None, "alt"]) if motif_id == "even" else None
-                    hit = (chrom, at, at + 7, motif_id, rng.choice([3.3, 3.5, 4.0, 5.5]), rng.choice("+-"), alt_id, "ACGTacg")
-                    rows.append((*region, *hit))
+                    at, strength = rng.randrange(start, end - 6), rng.choice([3.3, 3.5, 4.0, 5.5])
+                    alt_id = rng.choice([None, "alt"]) if motif_id == "even" else None
+                    rows.append((*region, chrom, at, at + 7, motif_id, strength, rng.choice("+-"), alt_id, "ACGTacg"))
     return rows + rows[:50]
 
 
@@ -211,7 +213,8 @@ def _meme_files(motifs: list[tuple]) -> list[tuple]:
             "MOTIF cut_off\nletter-probability matrix: w= 3\n1 0 0 0\n1 0 0\n1 0 0 0",
             "MOTIF too_big\nletter-probability matrix:\n1.5 0 0 0",
             "MOTIF no_sites\nletter-probability matrix: nsites= -2\n1 0 0 0",
-            "MOTIF after_odds a b\nlog-odds matrix: w= 1\n9 -9 -9 -9\nletter-probability matrix\n.5 +.5 0. 0\n\n0 0 1 0",
+            "MOTIF after_odds a b\nlog-odds matrix: w= 1\n9 -9 -9 -9",
+            "letter-probability matrix\n.5 +.5 0. 0\n\n0 0 1 0",
         ]
     )
     return list(texts.items())
@@ -221,7 +224,8 @@ def _bed_lines(rng: random.Random) -> list[tuple]:
     odd = ["", " \t", "\r", "\r\r", "# note", "track name=x", "browser\tx", "track\r", "tracks\t1\t2\ta\t0\t+"]
     odd += ["chr2 1 2 a 0 +", "\t1\t2\ta\t0\t+", "chr2\t1e+02\t200\ta\t0\t+", "chr2\t5\t4\ta\t0\t+", "chr2\t1\t2\ta\t0"]
     odd += ["chr2\t٣\t4\ta\t0\t+", f"chr2\t1\t{'9' * 19}\ta\t0\t+", f"chr2\t0990\t{'9' * 18}\t\t\t\r"]
-    odd += [f"chr2\t7\t8\t\"q\"\t{score}\t-\textra\t" for score in ("1e999", "NaN", "Infinity", " 1", "1d", "-.5E1", "5.")]
+    scores = ["1e999", "NaN", "Infinity", " 1", "1d", "-.5E1", "5."]
+    odd += [f'chr2\t7\t8\t"q"\t{score}\t-\textra\t' for score in scores]
     rows = []
     for path in FILES:
         regions = [_region(rng)[1:] for _ in range(150)]

@@ -4,6 +4,7 @@ import pytest
 
 from strandwise.models import blocks
 from strandwise.operators import distribution, scan
+from strandwise.plans.inputs import DataFolder
 from strandwise.session import build_session
 from tests.awkward import awkward_tables, write_tables
 from tests.support import configured
@@ -14,6 +15,7 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -35,6 +37,11 @@ def awkward_dir(awkward, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
 
 
+@pytest.fixture
+def odd(spark, awkward_dir):
+    return DataFolder(spark, awkward_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -11,14 +11,15 @@ from strandwise import schemas
 from strandwise.models import classifier, clusters, permutation, score_regression, stepwise
 from strandwise.plans import modelling
 from strandwise.plans.archive import contingency_tables
-from strandwise.plans.inputs import load_archive
+from strandwise.plans.inputs import DataFolder
+from strandwise.schemas import SIDES
 from tests import naive
 from tests.support import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def archive(spark, awkward_dir):
-    return load_archive(spark, awkward_dir)
+@pytest.fixture
+def archive(odd):
+    return odd.archive
 
 
 def region_hits(spark, regions):
@@ -34,7 +35,7 @@ def region_hits(spark, regions):
 def expected_picks(archive):
     profiles = naive.profiles(archive.collect(), lambda row: (row.motif_id, row.motif_alt_id))
     for comparison in {key[0] for key in profiles}:
-        groups = [[held for key, held in profiles.items() if key[:2] == (comparison, grp)] for grp in ("condition", "control")]
+        groups = [[held for key, held in profiles.items() if key[:2] == (comparison, grp)] for grp in SIDES]
         for step in itertools.count(1):
             tables = {}
             for motif in set().union(*groups[0]) & set().union(*groups[1]):
@@ -60,14 +61,15 @@ def test_stepwise_selection_skips_the_copy_of_a_picked_motif(archive, either_siz
 
 
 def test_stepwise_selection_on_the_test_tables(spark, data_dir):
-    assert_same_rows(modelling.stepwise_motif_selection(spark, data_dir), expected_picks(load_archive(spark, data_dir)))
+    picks = modelling.stepwise_motif_selection(spark, data_dir)
+    assert_same_rows(picks, expected_picks(DataFolder(spark, data_dir).archive))
 
 
 def assert_maximum_likelihood(fits, archive):
     rows, scores = archive.collect(), defaultdict(dict)
     profiles = naive.profiles(rows)
     for row in sorted((row for row in rows if row.region_score is not None), key=lambda row: row.region_score):
-        scores[row.comparison, row.grp][row.chrom, row.region_start, row.region_end, row.region_strand] = row.region_score
+        scores[row.comparison, row.grp][tuple(row[name] for name in schemas.REGION)] = row.region_score
     fits = {fit[:3]: fit for fit in fits.collect()}
     for group, regions in scores.items():
         x, held = np.array(list(regions.values())), [profiles[group + region] for region in regions]
@@ -90,7 +92,7 @@ def test_score_regression_reaches_the_maximum(archive, either_size):
 
 
 def test_score_regression_on_the_test_tables(spark, data_dir):
-    assert_maximum_likelihood(modelling.score_logistic_regression(spark, data_dir), load_archive(spark, data_dir))
+    assert_maximum_likelihood(modelling.score_logistic_regression(spark, data_dir), DataFolder(spark, data_dir).archive)
 
 
 def test_score_regression_with_outliers_offsets_and_near_separation(spark):
@@ -103,12 +105,13 @@ def test_score_regression_with_outliers_offsets_and_near_separation(spark):
 
 
 def assert_good_clusters(result, archive):
-    profiles = {key[:1] + key[2:]: held for key, held in naive.profiles(archive.collect()).items() if key[1] == "condition"}
+    conditions = naive.profiles(archive.where("grp = 'condition'").collect())
+    profiles = {key[:1] + key[2:]: held for key, held in conditions.items()}
     rows = sorted(result.collect())
     assert [(*row[:5], row.motif_count) for row in rows] == sorted((*key, len(held)) for key, held in profiles.items())
 
     def spread(vectors, labels):
-        return sum(((vectors[labels == label] - vectors[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+        return sum(vectors[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
 
     for _, members in itertools.groupby(rows, key=lambda row: row.comparison):
         held, labels = zip(*[(profiles[row[:5]], row.cluster_no) for row in members])
@@ -128,28 +131,29 @@ def test_clusters_are_a_local_optimum(archive, either_size):
 
 
 def test_clusters_on_the_test_tables(spark, data_dir):
-    assert_good_clusters(modelling.cluster_regions(spark, data_dir), load_archive(spark, data_dir))
+    assert_good_clusters(modelling.cluster_regions(spark, data_dir), DataFolder(spark, data_dir).archive)
 
 
 def area_under_curve(scores):
-    positive, negative = (np.array([s for key, s in scores.items() if key[1] == grp]) for grp in ("condition", "control"))
+    positive, negative = (np.array([s for key, s in scores.items() if key[1] == grp]) for grp in SIDES)
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
 def test_the_classifier_matches_a_log_odds_baseline_on_held_out_regions(spark, data_dir):
-    profiles = naive.profiles(load_archive(spark, data_dir).collect())
-    predicted = {row[:6]: row.condition_probability for row in modelling.condition_classifier(spark, data_dir).collect()}
+    profiles = naive.profiles(DataFolder(spark, data_dir).archive.collect())
+    scored = modelling.condition_classifier(spark, data_dir).collect()
+    predicted = {row[:6]: row.condition_probability for row in scored}
     assert all(0 <= probability <= 1 for probability in predicted.values())
     expected_keys, margins = set(), []
     for comparison in {key[0] for key in profiles}:
         held_out = [key for key in profiles if key[0] == comparison and key[3] % 5 == 0]
         conditions, controls = (
             [held for key, held in profiles.items() if key[:2] == (comparison, grp) and key[3] % 5]
-            for grp in ("condition", "control")
+            for grp in SIDES
         )
         if conditions and controls:
             expected_keys.update(held_out)
-        if min(sum(key[1] == grp for key in held_out) for grp in ("condition", "control")) >= 40:
+        if min(sum(key[1] == grp for key in held_out) for grp in SIDES) >= 40:
             weights = {}
             for motif in set().union(*[profiles[key] for key in held_out]):
                 a, c = (sum(motif in held for held in group) for group in (conditions, controls))
@@ -173,18 +177,18 @@ def test_the_classifier_does_not_count_a_copied_motif_twice(spark, either_size):
 @pytest.mark.parametrize("block_regions", [1000, 3])
 def test_permutation_pvalues_approach_full_enumeration(spark, monkeypatch, block_regions):
     monkeypatch.setattr(permutation, "SHUFFLE_BLOCK_REGIONS", block_regions)
+    monkeypatch.setattr(permutation, "FAN_OUT", 3)
     holders = {"a": {0, 1, 2, 3, 4, 6}, "b": {0, 1, 2, 3, 7, 8}, "c": {1, 5, 6, 7, 9, 10, 11}, "all": set(range(13))}
-    regions = [
-        ("condition" if n < 5 else "control", None, [name for name in holders if n in holders[name]] + ["lonely"] * (n < 2))
-        for n in range(13)
-    ]
+    motifs = holders | {"in one group only": {0, 1}}
+    regions = [(SIDES[n >= 5], None, [name for name in motifs if n in motifs[name]]) for n in range(13)]
 
     def chi2(held, conditions):
         a, c = len(held & conditions), len(held - conditions)
         divisor = 5 * 8 * len(held) * (13 - len(held))
         return 13 * (a * (8 - c) - (5 - a) * c) ** 2 / divisor if divisor else 0.0
 
-    maxima = np.array([max(chi2(held, set(deal)) for held in holders.values()) for deal in itertools.combinations(range(13), 5)])
+    deals = map(set, itertools.combinations(range(13), 5))
+    maxima = np.array([max(chi2(held, deal) for held in holders.values()) for deal in deals])
     result = permutation.permutation_tests(region_hits(spark, regions), shuffles=5000).collect()
     assert sorted(row.motif_id for row in result) == sorted(holders)
     for row in result:

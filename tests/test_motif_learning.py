@@ -9,10 +9,10 @@ from strandwise.operators.motifs import motif_catalog
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import annotation, modelling
 from strandwise.plans.annotation_sql import MERGED_REGIONS
-from strandwise.plans.inputs import load_catalog
+from strandwise.plans.inputs import DataFolder
+from strandwise.schemas import SIDES
 from strandwise.settings import ScanSettings
 from strandwise.sources import meme
-from strandwise.sources.tables import load
 from tests import naive
 from tests.awkward import random_dna, write_tables
 from tests.support import assert_same_rows, run_sql
@@ -24,10 +24,10 @@ def merged_regions(data_dir):
 
 
 @pytest.mark.parametrize("section", [sequences.SECTION, 16])
-def test_best_sites_equal_brute_force(spark, awkward, awkward_dir, monkeypatch, section):
+def test_best_sites_equal_brute_force(spark, odd, awkward, awkward_dir, monkeypatch, section):
     monkeypatch.setattr(sequences, "SECTION", section)
     texts, expected = naive.chromosomes(awkward["genome"]), []
-    for motif in load_catalog(spark, awkward_dir).collect():
+    for motif in odd.catalog.collect():
         matrix = naive.Matrix(motif.probs, motif.nsites, naive.background(texts))
         for region in merged_regions(awkward_dir):
             chrom, start, end, strand = region[2:]
@@ -38,15 +38,16 @@ def test_best_sites_equal_brute_force(spark, awkward, awkward_dir, monkeypatch,
     assert_same_rows(annotation.best_site_per_region(spark, awkward_dir), expected)
 
 
-def test_refinement_equals_brute_force(spark, awkward, awkward_dir, tmp_path, either_size):
+def test_refinement_equals_brute_force(spark, odd, awkward, awkward_dir, tmp_path, either_size):
     texts, expected, final = naive.chromosomes(awkward["genome"]), [], {}
     regions = [region[2:5] for region in merged_regions(awkward_dir) if region[1] == "condition"]
-    for motif in load_catalog(spark, awkward_dir).collect():
+    for motif in odd.catalog.collect():
         probs, nsites = motif.probs, motif.nsites
         for _ in range(3):
+            hits = naive.Matrix(probs, nsites, naive.background(texts)).hits(texts, 0.0006, "+-")
             sites = [
                 word
-                for chrom, start, end, _, _, word in naive.Matrix(probs, nsites, naive.background(texts)).hits(texts, 0.0006, "+-")
+                for chrom, start, end, _, _, word in hits
                 if any(chrom == other and low <= start and end <= high for other, low, high in regions)
             ]
             counts = [[sum(word[place] == base for word in sites) for base in "ACGT"] for place in range(motif.width)]
@@ -63,24 +64,26 @@ def test_refinement_equals_brute_force(spark, awkward, awkward_dir, tmp_path, ei
 
 def test_discovery_finds_planted_motifs_and_nothing_in_noise(spark, tmp_path):
     rng, planted = random.Random(1), {"TGACGTCAGC": 0.5, "CCAATGGG": 0.3}
-    genome, regions, sites = [("unknown", 0, "N" * 200)], [("planted.bed", "unknown", 0, 100, None, None, "+")], set()
+    genome, regions, sites = [("unknown", 0, "N" * 200)], [("planted", "unknown", 0, 100, None, None, "+")], set()
     for number in range(1800):
-        path, strand, text = ("planted.bed", "plain.bed", "noise.bed")[number % 3], rng.choice("+-"), random_dna(rng, 80)
+        path = ("planted", "plain", "noise")[number % 3]
+        strand, text = rng.choice("+-"), random_dna(rng, 80)
         for half, (word, share) in enumerate(planted.items()):
-            if path == "planted.bed" and rng.random() < share:
+            if path == "planted" and rng.random() < share:
                 at = 40 * half + rng.randrange(5, 25)
                 text = text[:at] + word + text[at + len(word) :]
                 sites.add((word, number))
         genome.append(("chr1", 100 * number, text if strand == "+" else naive.reverse_complement(text).lower()))
         regions.append((path, "chr1", 100 * number, 100 * number + 80, None, None, strand))
-    pairs = {"a signal": ("planted.bed", "plain.bed"), "noise": ("noise.bed", "plain.bed"), "empty": ("planted.bed", "none")}
-    comparisons = [(name, grp, grp, path, 0, 0) for name in pairs for grp, path in zip(("condition", "control"), pairs[name])]
+    pairs = {"a signal": ("planted", "plain"), "noise": ("noise", "plain"), "empty": ("planted", "none")}
+    comparisons = [(name, grp, grp, path, 0, 0) for name in pairs for grp, path in zip(SIDES, pairs[name])]
     data_dir = write_tables(tmp_path, {"genome": genome, "regions": regions, "comparisons": comparisons})
 
-    found = modelling.discover_motifs(spark, data_dir, f"{tmp_path}/out").where("motif_pos = 1 AND log10_fdr > 3").collect()
+    discovered = modelling.discover_motifs(spark, data_dir, f"{tmp_path}/out")
+    found = discovered.where("motif_pos = 1 AND log10_fdr > 3").collect()
     assert {motif.comparison for motif in found} == {"a signal"}
     assert sorted(motif.motif_alt_id for motif in found) == sorted(planted)
 
     catalog = motif_catalog(meme.parse_motifs(meme.read_meme_files(spark, f"{tmp_path}/out/discovered.meme")))
-    hits = scan_genome(load(spark, data_dir, "genome"), catalog, ScanSettings(1e-4, both_strands=True)).collect()
+    hits = scan_genome(DataFolder(spark, data_dir)["genome"], catalog, ScanSettings(1e-4, both_strands=True)).collect()
     assert sites <= {(hit.motif_alt_id, hit.motif_start // 100) for hit in hits}

@@ -14,9 +14,7 @@ from strandwise.operators.hits import union_hits
 from strandwise.operators.intervals import TILE
 from strandwise.operators.regions import merge_regions
 from strandwise.plans import hit_store_sql
-from strandwise.plans.inputs import load_archive, load_catalog
 from strandwise.settings import ScanSettings
-from strandwise.sources.tables import load
 from tests import naive
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -41,26 +39,26 @@ def test_scalar_functions(spark, function, cases):
     assert repr(dict(results)) == repr(cases)
 
 
-def test_the_scan_equals_brute_force(spark, awkward, awkward_dir, either_size):
-    texts, catalog, expected = naive.chromosomes(awkward["genome"]), load_catalog(spark, awkward_dir), []
+def test_the_scan_equals_brute_force(odd, awkward, either_size):
+    texts, catalog, expected = naive.chromosomes(awkward["genome"]), odd.catalog, []
     for motif in catalog.collect():
         found = naive.Matrix(motif.probs, motif.nsites, naive.background(texts)).hits(texts, 0.3, "+-")
         for chrom, start, end, strand, pvalue, word in found:
             expected.append((chrom, start, end, motif.motif_id, -math.log10(pvalue), strand, motif.motif_alt_id, word))
-    assert_same_rows(scan.scan_genome(load(spark, awkward_dir, "genome"), catalog, LOOSE), expected)
+    assert_same_rows(scan.scan_genome(odd["genome"], catalog, LOOSE), expected)
 
 
-def test_reversing_a_chromosome_mirrors_its_hits(spark, awkward, awkward_dir):
+def test_reversing_a_chromosome_mirrors_its_hits(spark, odd, awkward):
     text = naive.chromosomes(awkward["genome"])["chr10"]
     genome = spark.createDataFrame([("f", 0, text), ("r", 0, naive.reverse_complement(text))], schemas.GENOME)
-    hits = scan.scan_genome(genome, load_catalog(spark, awkward_dir), ScanSettings(0.01, both_strands=True))
+    hits = scan.scan_genome(genome, odd.catalog, ScanSettings(0.01, both_strands=True))
     same = ["motif_id", "motif_logpval", "match_sequence"]
     mirrored = hits.where("motif_chrom = 'r'").selectExpr(f"{len(text)} - motif_end", "motif_strand = '-'", *same)
     assert_same_rows(hits.where("motif_chrom = 'f'").selectExpr("motif_start", "motif_strand = '+'", *same), mirrored)
 
 
-def test_a_stricter_threshold_needs_no_new_scan(spark, awkward_dir):
-    genome, catalog = load(spark, awkward_dir, "genome"), load_catalog(spark, awkward_dir)
+def test_a_stricter_threshold_needs_no_new_scan(odd):
+    genome, catalog = odd["genome"], odd.catalog
     filtered = scan.matches_to_hits(scan.threshold_matches(scan.find_matches(genome, catalog, LOOSE), 0.001))
     strict = ScanSettings(0.001, both_strands=True)
     scans = [scan.scan_genome(genome, catalog.where(part), strict) for part in ("width < 9", "width >= 9")]
@@ -139,9 +137,9 @@ def test_a_call_needs_more_than_the_cutoff(spark):
     assert [row[4:] for row in rows_of(calls)] == [("a", "not_significant"), ("B", "depleted"), ("c", "enriched")]
 
 
-def test_region_hits_sort_by_score_with_missing_scores_last(spark, awkward_dir):
-    rows = profiles.sort_by_region_score(load_archive(spark, awkward_dir)).collect()
-    keys = [(row.comparison, row.grp == "control", INF if row.region_score is None else row.region_score) for row in rows]
+def test_region_hits_sort_by_score_with_missing_scores_last(odd):
+    rows = profiles.sort_by_region_score(odd.archive).select(*schemas.GROUP, "region_score").collect()
+    keys = [(comparison, grp == "control", INF if score is None else score) for comparison, grp, score in rows]
     assert keys == sorted(keys) and INF in {key[2] for key in keys}
 
 
@@ -153,8 +151,8 @@ def test_families_follow_chains_of_any_length(spark):
     assert_same_rows(neighbours.motif_families(motifs, links), expected)
 
 
-def test_neighbours_do_not_depend_on_how_pairs_are_sliced(spark, awkward_dir, monkeypatch):
+def test_neighbours_do_not_depend_on_how_pairs_are_sliced(odd, awkward_dir, monkeypatch):
     monkeypatch.setattr(tiling, "PAIRS_PER_SLICE", 50)
-    hits = distribution.spread(load(spark, awkward_dir, "stored_hits"))
+    hits = distribution.spread(odd["stored_hits"])
     assert_matches_sql(neighbours.motif_spacing(hits), hit_store_sql.MOTIF_SPACING, awkward_dir)
     assert_matches_sql(neighbours.redundant_pairs(hits), hit_store_sql.REDUNDANT_PAIRS, awkward_dir)

@@ -30,12 +30,14 @@ def test_control_sites_are_uniform_over_known_bases(spark, data_dir, tmp_path):
     assert len({site[:2] for site in sites}) == len(sites) == 6000
     assert all(texts[chrom][start] != "N" and end == start + 1 for chrom, start, end, _ in sites)
     assert_plausible(sum(strand == "+" for *_, strand in sites), 3000)
+    known = [(chrom, start) for chrom, text in texts.items() for start, base in enumerate(text) if base != "N"]
     for stretch in (lambda chrom, start: (chrom, start // 10_000), lambda chrom, start: start % 8):
-        eligible = Counter(stretch(chrom, at) for chrom, text in texts.items() for at, base in enumerate(text) if base != "N")
+        eligible = Counter(stretch(*place) for place in known)
         drawn = Counter(stretch(*site[:2]) for site in sites)
         for key, count in eligible.items():
             assert_plausible(drawn[key], 6000 * count / eligible.total())
-    assert_same_rows(bed.parse_regions(read_lines(spark, f"{tmp_path}/control_sites.bed")).select(*schemas.REGION), sites)
+    written = bed.parse_regions(read_lines(spark, f"{tmp_path}/control_sites.bed"))
+    assert_same_rows(written.select(*schemas.REGION), sites)
 
 
 def test_control_sites_depend_on_the_seed_but_not_on_chunking(spark, awkward):
@@ -60,7 +62,8 @@ def test_matched_controls_follow_the_condition_strata(spark, any_dir):
     expected_sizes, expected_spread = Counter(), Counter()
     for (comparison, stratum, grp), pool in pools.items():
         if grp == "control":
-            size = expected_sizes[comparison, stratum] = min(len(pool), len(pools.get((comparison, stratum, "condition"), [])))
+            conditions = pools.get((comparison, stratum, "condition"), [])
+            size = expected_sizes[comparison, stratum] = min(len(pool), len(conditions))
             assert len(set(pool) & set(drawn)) == size
             for region in pool:
                 expected_spread.update({region[:2]: size / len(pool), (comparison, region[4]): size / len(pool)})
@@ -93,7 +96,8 @@ def test_region_sketches_are_close(spark, any_dir):
 def test_strength_quantiles_have_the_right_rank(spark, any_dir):
     values = dict(run_sql("SELECT motif_id, list(motif_logpval) FROM stored_hits GROUP BY ALL", any_dir).fetchall())
     quantiles = rows_of(hit_store.approx_hit_quantiles(spark, any_dir))
-    assert [row[:3] for row in quantiles] == [(m, p, len(values[m])) for m in sorted(values) for p in (25, 50, 75, 90, 99)]
+    expected = [(name, percent, len(values[name])) for name in sorted(values) for percent in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in quantiles] == expected
     for motif_id, percent, _, value in quantiles:
         strengths = np.array(values[motif_id])
         assert value in strengths

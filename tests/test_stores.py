@@ -4,9 +4,7 @@ import pytest
 
 from strandwise import schemas
 from strandwise.plans import annotation_sql, hit_store_sql, scanning, scanning_sql
-from strandwise.plans.inputs import load_catalog
 from strandwise.settings import BOTH_STRANDS
-from strandwise.sources.tables import load
 from strandwise.stores.batches import BatchStore
 from strandwise.stores.regions import RegionTable
 from strandwise.stores.rescans import LatestHits
@@ -36,8 +34,8 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert [commit.note for commit in first.commits()] == ["second"]
 
 
-def test_a_stopped_scan_resumes_without_touching_finished_work(spark, awkward_dir, tmp_path):
-    genome, catalog = load(spark, awkward_dir, "genome"), load_catalog(spark, awkward_dir)
+def test_a_stopped_scan_resumes_without_touching_finished_work(spark, odd, awkward_dir, tmp_path):
+    genome, catalog = odd["genome"], odd.catalog
     steps = ScanStore(spark, str(tmp_path), genome).scan_in_steps(catalog, motifs_per_batch=3)
     next(steps)
     with pytest.raises(Stopped), stopped_before_commit():
@@ -62,17 +60,17 @@ def test_adding_a_database_again_writes_nothing(spark, data_dir, tmp_path):
     assert files_under(tmp_path) == before
 
 
-def test_late_and_repeated_scans_displace_nothing(spark, awkward_dir, tmp_path):
-    scans, table = load(spark, awkward_dir, "stored_hits"), LatestHits(spark, str(tmp_path))
+def test_late_and_repeated_scans_displace_nothing(spark, odd, awkward_dir, tmp_path):
+    scans, table = odd["stored_hits"], LatestHits(spark, str(tmp_path))
     for arrived in ("scan_id IN (5, 1)", "scan_id IN (0, 2, 5)", "scan_id > 2", "true"):
         table.load(scans.where(arrived))
     assert_matches_sql(table.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
     assert table.batches.read("hits", schemas.HITS, [table.batches.latest()]).isEmpty()
 
 
-def test_edits_merge_in_any_order_and_leave_other_files_alone(spark, awkward_dir, tmp_path):
-    updates, table = load(spark, awkward_dir, "region_updates"), RegionTable(spark, str(tmp_path))
-    table.load(load(spark, awkward_dir, "regions"))
+def test_edits_merge_in_any_order_and_leave_other_files_alone(spark, odd, awkward_dir, tmp_path):
+    updates, table = odd["region_updates"], RegionTable(spark, str(tmp_path))
+    table.load(odd["regions"])
     for arrived in ("day(updated_at) = 3", "day(updated_at) < 3", "day(updated_at) = 1"):
         table.merge(updates.where(arrived))
     assert_matches_sql(table.rows(), annotation_sql.UPDATED_REGIONS, awkward_dir)
@@ -96,6 +94,6 @@ def test_a_comparison_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     assert stored() == ["a old", "b new"]
 
 
-def test_a_comparison_is_stale_if_either_file_was_edited(spark, awkward_dir):
-    stale = stale_comparisons(load(spark, awkward_dir, "comparisons"), load(spark, awkward_dir, "region_updates"))
+def test_a_comparison_is_stale_if_either_file_was_edited(odd):
+    stale = stale_comparisons(odd["comparisons"], odd["region_updates"])
     assert [row[0] for row in rows_of(stale)] == ["half empty"] * 2 + ["two/é 50%"] * 2

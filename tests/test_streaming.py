@@ -7,12 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from strandwise import schemas
-from strandwise.operators.genome import base_frequencies
 from strandwise.operators.motifs import motif_catalog
 from strandwise.plans import annotation_sql, backfills_sql, scanning_sql
-from strandwise.plans.inputs import load_catalog, load_design
 from strandwise.sources.files import FileSystem
-from strandwise.sources.tables import SCHEMAS, load
+from strandwise.sources.tables import SCHEMAS
 from strandwise.streaming import deliveries
 from strandwise.streaming.chunks import ChunkScanner
 from strandwise.streaming.deliveries import read_deliveries, run_until_caught_up
@@ -21,34 +19,14 @@ from strandwise.streaming.regions import RegionAnnotator, RegionEdits, RegionMer
 from tests.awkward import BORDER, matrix_of
 from tests.support import Stopped, assert_matches_sql, rows_of, stopped_before_commit
 
-
-def nothing(spark, data_dir):
-    return ()
-
-
-def design(spark, data_dir):
-    return (load_design(spark, data_dir),)
-
-
-def design_and_hits(spark, data_dir):
-    return load_design(spark, data_dir), load(spark, data_dir, "stored_hits")
-
-
-def design_and_regions(spark, data_dir):
-    return load_design(spark, data_dir), load_design(spark, data_dir).merged_sets(load(spark, data_dir, "regions"))
-
-
-def motifs_and_background(spark, data_dir):
-    return load_catalog(spark, data_dir), base_frequencies(load(spark, data_dir, "genome"))
-
-
+# Each stream's input table, its static inputs, and what it must end with.
 STREAMS = {
-    HitCollector: ("stored_hits", nothing, backfills_sql.FIRST_REPORTS),
-    LiveContingency: ("stored_hits", design_and_regions, backfills_sql.COUNTS_IN_EITHER_GROUP),
-    ChunkScanner: ("genome", motifs_and_background, scanning_sql.FORWARD_HITS),
-    RegionAnnotator: ("regions", design_and_hits, annotation_sql.UNMERGED_REGION_HITS),
-    RegionMerger: ("regions", design, backfills_sql.COUNTED_MERGED_REGIONS),
-    RegionEdits: ("region_updates", nothing, annotation_sql.EDITED_REGIONS),
+    HitCollector: ("stored_hits", [], backfills_sql.FIRST_REPORTS),
+    LiveContingency: ("stored_hits", ["design", "merged_sets"], backfills_sql.COUNTS_IN_EITHER_GROUP),
+    ChunkScanner: ("genome", ["catalog", "background"], scanning_sql.FORWARD_HITS),
+    RegionAnnotator: ("regions", ["design", "hits"], annotation_sql.UNMERGED_REGION_HITS),
+    RegionMerger: ("regions", ["design"], backfills_sql.COUNTED_MERGED_REGIONS),
+    RegionEdits: ("region_updates", [], annotation_sql.EDITED_REGIONS),
 }
 
 
@@ -67,10 +45,10 @@ def deliver(spark, rows, schema, inbox):
 
 
 @pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
-def test_restarts_lose_and_double_nothing(spark, awkward, awkward_dir, tmp_path, monkeypatch, kind):
+def test_restarts_lose_and_double_nothing(spark, odd, awkward, awkward_dir, tmp_path, monkeypatch, kind):
     monkeypatch.setattr(deliveries, "MAX_LIVE_BATCHES", 2)
     table, static_inputs, sql = STREAMS[kind]
-    rows, inbox, static = awkward[table], f"{tmp_path}/inbox", static_inputs(spark, awkward_dir)
+    rows, inbox, static = awkward[table], f"{tmp_path}/inbox", [getattr(odd, name) for name in static_inputs]
 
     def run():
         job = kind(spark, f"{tmp_path}/store", *static)
@@ -99,8 +77,8 @@ def test_a_hit_appears_when_its_last_base_arrives(spark, tmp_path):
         assert rows_of(scanner.rows().select("motif_start", "match_sequence")) == expected
 
 
-def test_fused_regions_are_retired_without_compaction(spark, awkward, awkward_dir, tmp_path):
-    merger = RegionMerger(spark, str(tmp_path), load_design(spark, awkward_dir))
+def test_fused_regions_are_retired_without_compaction(spark, odd, awkward, awkward_dir, tmp_path):
+    merger = RegionMerger(spark, str(tmp_path), odd.design)
     rows = random.Random(0).sample(awkward["regions"], len(awkward["regions"]))
     for batch_id in range(4):
         merger.apply(spark.createDataFrame(rows[batch_id::4], schemas.REGIONS), batch_id)

@@ -135,7 +135,8 @@ def test_region_hits_are_written_per_group(compared):
 def test_results_are_written_per_comparison(spark, study, compared):
     assert lines_in(compared / "results/comparison=main") == RESULT
     assert lines_in(compared / "results/comparison=awaited") == RESULT[:1]
-    assert rows_of(tsv.read_enrichment(spark, str(compared / "results"))) == rows_of(study.enrichment.drop("motif_rank"))
+    written = tsv.read_enrichment(spark, str(compared / "results"))
+    assert rows_of(written) == rows_of(study.enrichment.drop("motif_rank"))
     calls = rows_of(study.calls.select("motif_label", "verdict", "condition_label"))
     assert calls == [("GCGC", "not_significant", "my sites.bed"), ("TBP_co", "not_significant", "my sites.bed")]
 
@@ -148,7 +149,8 @@ def test_written_files_feed_the_other_commands(study, compared, tmp_path):
     hits = lines_in(f"{study.folders['scan']}/hits.bed")
     (tmp_path / "scans").mkdir()
     for motif in ("GCGC", "TATA_box"):
-        (tmp_path / f"scans/{motif}.bed").write_text("".join(f"{line}\n" for line in hits[::-1] if f"\t{motif}" in line))
+        unsorted = [line for line in hits[::-1] if f"\t{motif}" in line]
+        (tmp_path / f"scans/{motif}.bed").write_text("\n".join(unsorted))
     cli.main(["gather", str(tmp_path / "scans"), "--output", str(tmp_path)])
     assert lines_in(tmp_path / "hits.bed") == hits
 
@@ -157,7 +159,7 @@ def test_a_study_without_comparisons_ends_with_the_hits(spark, tmp_path, capsys)
     settings = write_study(tmp_path) | {"comparisons": None, "find-revcomp": True}
     (tmp_path / "study.json").write_text(json.dumps(settings))
     cli.main(["study", str(tmp_path / "study.json"), "--output", str(tmp_path / "out")])
-    folders = {stage: folder for stage, _, folder in (line.split("\t") for line in capsys.readouterr().out.splitlines())}
+    folders = dict(line.split("\t")[::2] for line in capsys.readouterr().out.splitlines())
     assert set(folders) == {"genome", "motifs", "scan"}
     reverse = [line.split("\t")[:3] for line in lines_in(f"{folders['scan']}/hits.bed") if "\t-\t" in line]
     assert reverse == [["chrA", "8", "12"], ["chrA", "18", "24"], ["chrB", "11", "15"], ["chrB", "13", "17"]]
