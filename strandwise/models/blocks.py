@@ -7,6 +7,7 @@ fits in one block has nothing to sum, so its task makes all its passes at once.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.operators.counting import matched_only
-from strandwise.operators.distribution import lookup, task_count
+from strandwise.operators.distribution import broadcast_if_small, lookup, task_count
 from strandwise.schemas import GROUP, REGION
 from strandwise.sources.workspace import materialize
 
@@ -99,7 +100,7 @@ class RegionMatrix:
 
         small, large = self.blocks.where("block_count = 1"), self.blocks.where("block_count > 1")
         models = small.select(*self.keys, converge("members", "motif_total").alias("model"))
-        return models.unionByName(_fit_across_blocks(large, self.keys, solver)) if large.count() else models
+        return reduce(DataFrame.unionByName, _fit_across_blocks(large, self.keys, solver), models)
 
 
 def _number_motifs(rows: DataFrame, keys: list[str], max_regions: int) -> DataFrame:
@@ -119,7 +120,9 @@ def _number_motifs(rows: DataFrame, keys: list[str], max_regions: int) -> DataFr
     return numbered.join(sizes.hint("merge"), keys).selectExpr("* EXCEPT (regions)", f"{block_count} AS block_count")
 
 
-def _fit_across_blocks(blocks: DataFrame, keys: list[str], solver: Solver) -> DataFrame:
+def _fit_across_blocks(blocks: DataFrame, keys: list[str], solver: Solver) -> Iterator[DataFrame]:
+    """Make passes until every group has its final model, yielding the groups as they finish."""
+
     @F.arrow_udf(VECTORS)
     def measure(members: pa.Array, motif_total: pa.Array, models: pa.Array) -> pa.Array:
         return pack_vectors(list(map(solver.measure, unpack_blocks(members, motif_total), unpack_vectors(models))))
@@ -130,26 +133,35 @@ def _fit_across_blocks(blocks: DataFrame, keys: list[str], solver: Solver) -> Da
         columns = [pack_vectors([model for model, _ in steps]), pa.array([bool(final) for _, final in steps])]
         return pa.StructArray.from_arrays(columns, ["model", "final"])
 
-    models = blocks.selectExpr(*keys).distinct().selectExpr("*", f"CAST(map() AS {VECTORS}) AS model", "false AS final")
-    while (active := models.where("NOT final")).count():
-        totals = (
-            blocks.join(lookup(active), keys)
-            .select(*keys, F.explode(measure("members", "motif_total", "model")).alias("name", "vector"))
-            .selectExpr(*keys, "name", "posexplode_outer(vector) AS (place, value)")
-            .groupBy(*keys, "name", "place")
-            .agg(F.expr("if(startswith(name, 'max_'), max(value), sum(value)) AS value"))
-            .groupBy(*keys, "name")
-            .agg(F.expr("array_compact(sort_array(collect_list(struct(place, value))).value) AS vector"))
-            .unionByName(active.drop("final"), allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(
-                F.expr("first(model, true) AS model"),
-                F.expr("map_from_entries(collect_list(if(name IS NULL, NULL, struct(name, vector)))) AS totals"),
-            )
+    active = materialize(blocks.selectExpr(*keys).distinct().selectExpr("*", f"CAST(map() AS {VECTORS}) AS model"))
+    remaining = active.count()
+    while remaining:
+        measured = blocks.join(broadcast_if_small(active), keys).select(
+            *keys, F.explode(measure("members", "motif_total", "model")).alias("name", "vector")
+        )
+        stepped = _with_totals(active, measured, keys).select(*keys, update("model", "totals").alias("step"))
+        stepped = materialize(stepped.selectExpr(*keys, "step.*"))
+        active = stepped.where("NOT final").drop("final")
+        before, remaining = remaining, active.count()
+        if remaining < before:
+            yield stepped.where("final").drop("final")
+
+
+def _with_totals(models: DataFrame, measured: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's ``model`` beside the ``totals`` of its blocks' named vectors."""
+    return (
+        measured.selectExpr(*keys, "name", "posexplode_outer(vector) AS (place, value)")
+        .groupBy(*keys, "name", "place")
+        .agg(F.expr("if(startswith(name, 'max_'), max(value), sum(value)) AS value"))
+        .groupBy(*keys, "name")
+        .agg(F.expr("array_compact(sort_array(collect_list(struct(place, value))).value) AS vector"))
+        .unionByName(models, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr("first(model, true) AS model"),
+            F.expr("map_from_entries(collect_list(if(name IS NULL, NULL, struct(name, vector)))) AS totals"),
         )
-        stepped = totals.select(*keys, update("model", "totals").alias("step")).selectExpr(*keys, "step.*")
-        models = materialize(models.where("final").unionByName(stepped).repartition(*keys))
-    return models.drop("final")
+    )
 
 
 def unpack_blocks(members: pa.Array, motif_total: pa.Array) -> Iterator[Block]:

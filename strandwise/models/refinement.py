@@ -28,7 +28,7 @@ def refine_motifs(
     stretches = materialize(segments(genome_under(regions, genome), max_width))
     for _ in range(passes):
         hits = scan_segments(stretches, motif_panels(catalog, background), background, settings)
-        counted = count_matrices(hits_inside(regions, hits))
+        counted = count_matrices(hits_inside(regions, hits, repeats=False))
         catalog = materialize(
             catalog.drop("counts")
             .join(counted, "motif_id", "left")

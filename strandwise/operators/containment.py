@@ -9,35 +9,37 @@ from pyspark.sql import DataFrame
 
 from strandwise.operators.distribution import lookup
 from strandwise.operators.intervals import join_bins
+from strandwise.sources.workspace import materialize
 
 BIN = 512
 
 _INTERVAL = ["chrom", "region_start", "region_end"]
 
 
-def contained_pairs(regions: DataFrame, hits: DataFrame) -> DataFrame:
-    """One row for each region and hit inside it. Repeats on either side multiply."""
-    return _join(regions, hits, "inner").selectExpr(*regions.columns, *hits.columns)
+def contained_pairs(regions: DataFrame, hits: DataFrame, repeats: bool = True) -> DataFrame:
+    """One row for each region and hit inside it. Repeats on either side multiply.
 
-
-def hits_inside(regions: DataFrame, hits: DataFrame) -> DataFrame:
-    """The hits that lie inside at least one region, each as often as it was given."""
-    return _join(regions.selectExpr(*_INTERVAL), hits, "left_semi").selectExpr(*hits.columns)
+    ``repeats=False`` says that the hits are distinct, and so need no check for pile-ups.
+    """
+    return _join(regions, hits, "inner", repeats).selectExpr(*regions.columns, *hits.columns)
 
 
-def regions_without_hits(regions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The regions that are in none of the :func:`contained_pairs`, each as often as it was given."""
-    occupied = lookup(pairs.selectExpr(*_INTERVAL).distinct())
-    return regions.join(occupied, _INTERVAL, "left_anti").selectExpr(*regions.columns)
+def hits_inside(regions: DataFrame, hits: DataFrame, repeats: bool = True) -> DataFrame:
+    """The hits that lie inside at least one region, each as often as it was given."""
+    return _join(regions.selectExpr(*_INTERVAL), hits, "left_semi", repeats).selectExpr(*hits.columns)
 
 
 def containment_join(regions: DataFrame, hits: DataFrame) -> DataFrame:
-    """The left outer form of :func:`contained_pairs`: a region without hits gives one row of null hit columns."""
-    pairs = contained_pairs(regions, hits)
-    return pairs.unionByName(regions_without_hits(regions, pairs), allowMissingColumns=True)
+    """The left outer form of :func:`contained_pairs`: a region without hits gives one row of null hit columns.
+
+    The pairs are materialized, so the hits are joined once however often the result is read.
+    """
+    pairs = materialize(contained_pairs(regions, hits))
+    without_hits = regions.join(lookup(pairs.selectExpr(*_INTERVAL).distinct()), _INTERVAL, "left_anti")
+    return pairs.unionByName(without_hits, allowMissingColumns=True)
 
 
-def _join(regions: DataFrame, hits: DataFrame, how: str) -> DataFrame:
+def _join(regions: DataFrame, hits: DataFrame, how: str, piled: bool) -> DataFrame:
     placed = hits.selectExpr("*", "motif_chrom AS chrom", f"motif_start div {BIN} AS bin")
     inside = "motif_start >= region_start AND motif_end <= region_end"
-    return join_bins(placed, regions, "region_start", "region_end", BIN, inside, how)
+    return join_bins(placed, regions, "region_start", "region_end", BIN, inside, how, piled)

@@ -13,7 +13,8 @@ from strandwise.sources.workspace import materialize
 TRIVIAL_BYTES = 4 << 20
 BROADCAST_BYTES = 48 << 20
 SPLIT_BYTES = 128 << 20
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 20_000
+SALTS_PER_TASK = 4
 MAX_HOT_KEYS = 10_000
 
 
@@ -49,33 +50,39 @@ def fits_broadcast(rows: DataFrame, copies: str = "1") -> bool:
     return (total or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure materialized rows, and mark them for a broadcast join or a shuffled one."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the summary side of a join: broadcast if its size allows, else shuffled.
 
     A large one is stored first, so that both sides reach the join through a plain shuffle, which is
     the form in which adaptive execution can split a hot key.
     """
-    if estimated_bytes(rows) <= TRIVIAL_BYTES:
-        return F.broadcast(rows)
-    stored = materialize(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    return F.broadcast(rows) if estimated_bytes(rows) <= TRIVIAL_BYTES else broadcast_if_small(materialize(rows))
 
 
-def salt_hot_keys(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join a ``salt`` column that splits the hot keys of ``crowded``.
+def salt_hot_keys(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with a salt added if ``crowded`` has hot keys.
 
-    Rows of a hot key are dealt over several salts, and their partners in ``other`` are repeated for
-    each. Keys beyond the hottest few thousand stay unsplit, which changes no result.
+    Rows of a hot key are dealt over several salts, and their partners in ``other`` are repeated for each.
+    This goes by row counts, because copies of one row compress too well to show in the shuffle sizes that
+    adaptive execution watches. Keys beyond the hottest few thousand stay unsplit, which changes no result.
     """
+    keys, salt = list(keys), f"salt_{len(keys)}"
     counts = crowded.groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}")
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(materialize(hottest.selectExpr(*keys, f"ceil(count / {HOT_KEY_ROWS}) AS salts")))
-    dealt = F.expr(f"pmod(xxhash64(spark_partition_id(), {', '.join(crowded.columns)}), coalesce(salts, 1))")
-    repeated = F.expr("explode(sequence(0L, coalesce(salts, 1) - 1))")
-    return (
-        crowded.join(hot, list(keys), "left").withColumn("salt", dealt).drop("salts"),
-        other.join(hot, list(keys), "left").withColumn("salt", repeated).drop("salts"),
-    )
+    salts = f"least(ceil(count / {HOT_KEY_ROWS}), {SALTS_PER_TASK * task_count(crowded.sparkSession)}) AS salts"
+    hot = materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, salts))
+    if hot.isEmpty():
+        return crowded, other, keys
+
+    def salted(rows: DataFrame, value: str) -> DataFrame:
+        return rows.join(F.broadcast(hot), keys, "left").withColumn(salt, F.expr(value)).drop("salts")
+
+    dealt = salted(crowded, "if(salts IS NULL, 0, pmod(xxhash64(*) div 2 + spark_partition_id(), salts))")
+    return dealt, salted(other, "explode(sequence(0L, coalesce(salts, 1) - 1))"), [*keys, salt]
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -10,12 +10,12 @@ from strandwise import schemas
 from strandwise.functions.columns import along_strand
 from strandwise.functions.letters import BASES
 from strandwise.operators.containment import contained_pairs
-from strandwise.operators.distribution import lookup, number_rows
+from strandwise.operators.distribution import lookup, number_rows, salt_hot_keys
 from strandwise.operators.genome import chrom_sizes, tiles
 from strandwise.operators.intervals import TILE, merge_intervals, with_bins
 from strandwise.schemas import HIT
 
-VERIFY_TILE = 256
+VERIFY_TILE = 1024
 COUNT_COLUMNS = tuple(f"count_{base}" for base in BASES.lower())
 
 
@@ -41,11 +41,14 @@ def unconfirmed_hits(hits: DataFrame, genome: DataFrame) -> DataFrame:
     """
     low = f"greatest(motif_start, bin * {VERIFY_TILE})"
     size = f"int(least(motif_end, (bin + 1) * {VERIFY_TILE}) - {low})"
-    claimed = hits.withColumn("_claimed", along_strand("upper(match_sequence)", "motif_strand"))
-    stored = tiles(genome, VERIFY_TILE).withColumnRenamed("chrom", "motif_chrom").hint("rebalance").hint("merge")
+    claimed = hits.withColumn("_claimed", along_strand("upper(match_sequence)", "motif_strand").cast("binary"))
+    parts, stored, keys = salt_hot_keys(
+        with_bins(claimed, "motif_start", "motif_end", VERIFY_TILE),
+        tiles(genome, VERIFY_TILE).selectExpr("chrom AS motif_chrom", "bin", "binary(letters) AS letters"),
+        ["bin", "motif_chrom"],
+    )
     failed = (
-        with_bins(claimed, "motif_start", "motif_end", VERIFY_TILE)
-        .join(stored, ["bin", "motif_chrom"], "left")
+        parts.join(stored.hint("merge"), keys, "left")
         .where(f"""substring(letters, int({low} % {VERIFY_TILE} + 1), {size})
                    IS DISTINCT FROM substring(_claimed, int({low} - motif_start + 1), {size})""")
         .groupBy(*hits.columns)
@@ -192,7 +195,7 @@ def frequent_words(hits: DataFrame, min_share: float = 0.001) -> DataFrame:
 def region_motif_matrix(regions: DataFrame, hits: DataFrame) -> DataFrame:
     """Per region and motif: its distinct hits, those on the region's own strand, and the best score."""
     return (
-        contained_pairs(regions, distinct_hits(hits))
+        contained_pairs(regions, distinct_hits(hits), repeats=False)
         .groupBy(*regions.columns, "motif_id")
         .agg(
             F.expr("count(*) AS hit_count"),

@@ -22,21 +22,29 @@ def with_bins(rows: DataFrame, start: str, end: str, size: int, name: str = "bin
 
 
 def join_bins(
-    placed: DataFrame, intervals: DataFrame, start: str, end: str, size: int, condition: str, how: str = "inner"
+    placed: DataFrame,
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    size: int,
+    condition: str,
+    how: str = "inner",
+    piled: bool = True,
 ) -> DataFrame:
     """Join rows that have one ``chrom`` and ``bin`` to the intervals that touch it and meet ``condition``.
 
     The binned intervals are broadcast if they measure small enough, which leaves ``placed`` unshuffled.
-    Otherwise both sides are shuffled, and adaptive execution splits the bins that ``placed`` crowds. An
-    inner join also salts piles of intervals, whose output is far larger than their bytes show.
+    Otherwise both sides are shuffled, with the bins salted in which either side piles up; say
+    ``piled=False`` to spare ``placed`` that check if it cannot. ``how`` is ``inner`` or ``left_semi``.
     """
     binned, keys = with_bins(intervals, start, end, size), ["bin", "chrom"]
     if fits_broadcast(intervals, copies=f"({end} - 1) div {size} - {start} div {size} + 1"):
         binned = F.broadcast(binned)
-    elif how == "inner":
-        binned, placed = salt_hot_keys(binned, placed, keys)
-        binned, keys = binned.hint("merge"), [*keys, "salt"]
     else:
+        if how == "inner":
+            binned, placed, keys = salt_hot_keys(binned, placed, keys)
+        if piled and not placed.isStreaming:
+            placed, binned, keys = salt_hot_keys(placed, binned, keys)
         binned = binned.hint("merge")
     same_bin = " AND ".join(f"{key} = _{key}" for key in keys)
     binned = binned.withColumnsRenamed({key: f"_{key}" for key in keys})

@@ -3,7 +3,7 @@
 Neighbours are found and counted inside each tile's task, so no row is ever made per pair of hits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,7 @@ from strandwise.operators.tiling import HIT_TILE, TileHits, pack_hits
 from strandwise.sources.workspace import materialize
 
 
-def _by_tile(rows: DataFrame, *more_keys: str) -> GroupedData:
-    keys = ["tile", "chrom", *more_keys]
+def _by_tile(rows: DataFrame, keys: Sequence[str] = ("tile", "chrom")) -> GroupedData:
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
@@ -129,7 +128,7 @@ def nearest_hit_distances(regions: DataFrame, hits: DataFrame, near: int = 200)
         .distinct()
     )
     nearby = pack_hits(hits).unionByName(_flanking_hits(sites, hits))
-    sites, nearby = salt_hot_keys(sites, nearby, ["tile", "chrom"])
+    sites, nearby, keys = salt_hot_keys(sites, nearby, ["tile", "chrom"])
 
     def measure(tile_sites: pa.Table, packs: pa.Table) -> pa.Table:
         if not (len(tile_sites) and len(packs)):
@@ -137,8 +136,8 @@ def nearest_hit_distances(regions: DataFrame, hits: DataFrame, near: int = 200)
         return _distance_totals(tile_sites, TileHits.unpack(packs), near)
 
     return (
-        _by_tile(sites, "salt")
-        .cogroup(_by_tile(nearby, "salt"))
+        _by_tile(sites, keys)
+        .cogroup(_by_tile(nearby, keys))
         .applyInArrow(measure, "file_path string, motif_id string, sites long, close long, total double, furthest long")
         .groupBy("file_path", "motif_id")
         .agg(

@@ -81,7 +81,7 @@ def sections(regions: DataFrame, genome: DataFrame, max_width: int) -> DataFrame
 
 def _join_pieces(rows: DataFrame, genome: DataFrame, low: str, high: str, how: str) -> DataFrame:
     overlapping = f"start < {high} AND start + length(seq) > {low}"
-    return join_bins(pieces(spread(genome), BIN), rows, low, high, BIN, overlapping, how)
+    return join_bins(pieces(spread(genome), BIN), rows, low, high, BIN, overlapping, how, piled=False)
 
 
 def _overlaps(rows: DataFrame, genome: DataFrame, low: str, high: str) -> DataFrame:

@@ -62,7 +62,8 @@ def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> D
     design, given = data.design, data["regions"]
 
     def prepare() -> DataFrame:
-        return regions.merge_regions(design.extended(spread(given))) if merge else materialize(design.extended(given))
+        extended = design.extended(spread(given))
+        return regions.merge_regions(extended) if merge else materialize(extended)
 
     def quarantine() -> None:
         design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions")

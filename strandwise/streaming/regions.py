@@ -82,10 +82,10 @@ class RegionMerger(StoredStream):
 def _overlapping(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored regions that share a base with an arrival of the same group and strand."""
     track = "struct(comparison, grp, region_strand)"
-    probes = arrivals.selectExpr("chrom", f"{track} AS track", "region_start AS low", "region_end AS high")
+    probes = arrivals.selectExpr("chrom", f"{track} AS track", "region_start AS low", "region_end AS high").distinct()
     binned = with_bins(stored, "region_start", "region_end", TOUCH_BIN)
     touches = f"{track} = track AND low < region_end AND high > region_start"
-    touched = join_bins(binned, probes, "low", "high", TOUCH_BIN, touches, "left_semi")
+    touched = join_bins(binned, probes, "low", "high", TOUCH_BIN, touches, "left_semi", piled=False)
     return touched.selectExpr(*stored.columns).distinct()
 
 

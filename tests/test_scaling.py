@@ -64,7 +64,7 @@ def test_small_region_sets_leave_the_hits_unshuffled_and_pruned(odd):
 
 def test_a_few_very_long_regions_are_not_broadcast(spark, odd):
     regions = spark.range(3).selectExpr("'chr1' AS chrom", "id AS region_start", "2000000000L AS region_end")
-    assert re.search(r"SortMergeJoin \[bin#.*salt#", plan_of(contained_pairs(regions, odd["stored_hits"])))
+    assert re.search(r"SortMergeJoin \[bin#", plan_of(contained_pairs(regions, odd["stored_hits"])))
 
 
 def test_a_large_genome_shuffles_only_the_ends_of_its_chunks(odd, as_if_large):
@@ -84,9 +84,9 @@ def test_copies_of_one_row_are_sorted_by_many_tasks(spark):
 def test_a_hot_join_key_is_split(spark, monkeypatch):
     monkeypatch.setattr(distribution, "HOT_KEY_ROWS", 500)
     crowded = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    crowded, other = distribution.salt_hot_keys(crowded, spark.range(30_000).toDF("key"), ["key"])
-    assert largest_share(crowded, "key", "salt") < 0.03
-    assert crowded.join(other, ["key", "salt"]).count() == 30_000
+    crowded, other, keys = distribution.salt_hot_keys(crowded, spark.range(30_000).toDF("key"), ["key"])
+    assert largest_share(crowded, *keys) < 0.03
+    assert crowded.join(other, keys).count() == 30_000
 
 
 def test_copies_of_a_hit_are_dropped_before_the_shuffle(odd):
