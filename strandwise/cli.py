@@ -47,6 +47,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         outputs = run_configured_study(spark, read_settings(arguments.settings), arguments.output)
         for stage, folder in outputs.folders.items():
             print(stage, "done" if stage in outputs.redone else "up to date", folder, sep="\t")
+        if outputs.index is not None:
+            for comparison, folder in outputs.index.orderBy("comparison").toLocalIterator():
+                print("comparison", comparison, folder, sep="\t")
     elif arguments.command == "compare":
         compare_region_files(spark, arguments.name, arguments.condition, arguments.control, arguments.output)
     else:

@@ -189,7 +189,7 @@ def strength_quantiles(
 def frequent_words(hits: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The matched sequences that make up at least ``min_share`` of all rows, with their ``row_count``."""
     counts = hits.groupBy(F.expr("upper(match_sequence) AS word")).agg(F.expr("count(*) AS row_count"))
-    return counts.where(F.col("row_count") >= hits.select(F.count("*") * min_share).scalar())
+    return counts.where(F.col("row_count") / hits.select(F.count("*")).scalar() >= min_share)
 
 
 def region_motif_matrix(regions: DataFrame, hits: DataFrame) -> DataFrame:

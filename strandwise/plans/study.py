@@ -105,6 +105,8 @@ def scan_from_files(
 
 
 class _StudyRun:
+    """One run: every stage is checked against its fingerprint and redone if need be."""
+
     def __init__(self, inputs: StudyInputs, root: str, settings: ScanSettings, fdr: float):
         self.inputs, self.root, self.settings, self.fdr = inputs, root, settings, fdr
         self.spark, self.outputs = inputs.fasta_lines.sparkSession, StudyOutputs()
@@ -120,45 +122,51 @@ class _StudyRun:
             self._report()
         return self.outputs
 
-    def _stage(self, name: str, fingerprint: Any, fill: Callable[[str], Any]) -> None:
-        store = BatchStore(self.spark, f"{self.root}/{name}")
-        commit = store.latest()
-        if not (commit and commit.note == fingerprint and store.is_intact(commit)):
-            commit = store.commit_folder(fill, fingerprint, snapshot=True)
-            self.outputs.redone.add(name)
-        self.outputs.folders[name], self.fingerprints[name] = store.folder(commit), fingerprint
+    def _is_current(self, stage: str, fingerprint: Any) -> bool:
+        store = BatchStore(self.spark, f"{self.root}/{stage}")
+        commit, self.fingerprints[stage] = store.latest(), fingerprint
+        if commit and commit.note == fingerprint and store.is_intact(commit):
+            self.outputs.folders[stage] = store.folder(commit)
+        return stage in self.outputs.folders
 
-    def _import(self, name: str, text: DataFrame, parse: Callable[[DataFrame, str], DataFrame]) -> None:
-        self._stage(name, _digest(text), lambda folder: parse(text, folder))
+    def _redo(self, stage: str, fill: Callable[[str], Any]) -> None:
+        store = BatchStore(self.spark, f"{self.root}/{stage}")
+        self.outputs.folders[stage] = store.folder(store.commit_folder(fill, self.fingerprints[stage], snapshot=True))
+        self.outputs.redone.add(stage)
 
     def _table(self, stage: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.outputs.folders[stage]}/{name}")
 
+    def _import(self, stage: str, text: DataFrame, parse: Callable[[DataFrame, str], DataFrame]) -> None:
+        if not self._is_current(stage, _digest(text)):
+            self._redo(stage, partial(parse, text))
+
+    def _import_regions(self) -> DataFrame:
+        """Import the BED text, and return the digest of each of its files."""
+        self._import("regions", self.inputs.bed_lines, ingest.import_regions)
+        return materialize(self.inputs.bed_lines.groupBy("file_path").agg(F.expr(_DIGEST)))
+
     def _scan(self) -> None:
         run_together(
             self.spark,
-            lambda: self._import("genome", self.inputs.fasta_lines, ingest.import_genome),
-            lambda: self._import("motifs", self.inputs.meme_files, ingest.import_motifs),
+            partial(self._import, "genome", self.inputs.fasta_lines, ingest.import_genome),
+            partial(self._import, "motifs", self.inputs.meme_files, ingest.import_motifs),
         )
-        made_from = [self.fingerprints["genome"], self.fingerprints["motifs"], asdict(self.settings)]
-        self._stage("scan", made_from, self._write_scan)
+        sources = [self.fingerprints["genome"], self.fingerprints["motifs"]]
+        made_from = {"database": sources, "scan": [*sources, asdict(self.settings)]}
+        stale = [stage for stage, fingerprint in made_from.items() if not self._is_current(stage, fingerprint)]
+        if stale:
+            genome = self._table("genome", "genome", schemas.GENOME)
+            catalog, background = self._table("motifs", "catalog", schemas.MOTIFS), base_frequencies(genome)
+            fills = {
+                "database": lambda folder: meme.write_meme(catalog, background, f"{folder}/motifs.meme"),
+                "scan": lambda folder: export_hits(scan_genome(genome, catalog, self.settings, background), folder),
+            }
+            run_together(self.spark, *[partial(self._redo, stage, fills[stage]) for stage in stale])
         self.outputs.hits = self._table("scan", "hits", schemas.HITS)
 
-    def _write_scan(self, folder: str) -> None:
-        genome = self._table("genome", "genome", schemas.GENOME)
-        catalog = self._table("motifs", "catalog", schemas.MOTIFS)
-        background = base_frequencies(genome)
-        run_together(
-            self.spark,
-            lambda: export_hits(scan_genome(genome, catalog, self.settings, background), folder),
-            lambda: meme.write_meme(catalog, background, f"{folder}/motifs.meme"),
-        )
-
-    def _import_regions(self) -> DataFrame:
-        self._import("regions", self.inputs.bed_lines, ingest.import_regions)
-        return materialize(self.inputs.bed_lines.groupBy("file_path").agg(F.expr(_DIGEST)))
-
     def _compare(self, file_digests: DataFrame) -> None:
+        """Each comparison has its own fingerprint. All that no intact batch holds are done together in a new one."""
         made_from = F.struct(
             F.expr("sort_array(collect_list(struct(grp, file_path, upstream, dnstream, digest))) AS groups"),
             F.lit(repr(self.fingerprints["scan"])).alias("scan"),
@@ -219,7 +227,8 @@ class _StudyRun:
                 lambda: index.write.options(**bed.TAB_SEPARATED, header=True).csv(f"{folder}/index"),
             )
 
-        self._stage("report", [_digest(comparisons.join(index, "comparison")), self.fdr], write)
+        if not self._is_current("report", [_digest(comparisons.join(index, "comparison")), self.fdr]):
+            self._redo("report", write)
 
 
 def _digest(rows: DataFrame) -> str:

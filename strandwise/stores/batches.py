@@ -16,11 +16,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.operators.distribution import lookup
 from strandwise.session import run_together
 from strandwise.sources.files import FileSystem
 
@@ -94,19 +92,6 @@ class BatchStore:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*paths).selectExpr(*schema.names)
 
-    def read_current(self, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-        """For each key, the rows of the last batch that lists the key in its ``claims`` table.
-
-        This is how a batch replaces a group of rows as a whole, even with no rows at all.
-        """
-        commits = self.commits()
-        rows = self.read(table, schema, commits)
-        if len(commits) > 1:
-            claims = self.read("claims", StructType([schema[key] for key in keys]), commits)
-            owners = claims.groupBy(*keys).agg(F.expr("max(version) AS version"))
-            rows = rows.join(lookup(owners), [*keys, "version"], "left_semi")
-        return rows.selectExpr(*schema.names)
-
     def _folder(self, version: int, attempt: str) -> str:
         return f"{self.root}/version={version}/attempt={attempt}"
 

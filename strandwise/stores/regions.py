@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.operators.distribution import lookup
-from strandwise.stores.batches import BatchStore
+from strandwise.stores.claimed import ClaimedTable
 
 _KEY = ["file_path", "region_id"]
 
@@ -40,24 +40,21 @@ def _merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates)).unionByName(untouched)
 
 
-class RegionTable:
+class RegionTable(ClaimedTable):
     """Edited regions keep their winning update, removals included, so a late older edit changes nothing."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.batches = BatchStore(spark, root)
+        super().__init__(spark, root, schemas.REGION_UPDATES, ["file_path"])
 
     def load(self, regions: DataFrame) -> None:
         """Store region files, replacing any of the same name along with their edits."""
-        self.batches.commit({"regions": _unedited(regions), "claims": regions.select("file_path").distinct()})
+        self._replace(regions.select("file_path").distinct(), _unedited(regions))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply edits, rewriting only the files that they name."""
         files = lookup(updates.select("file_path").distinct())
-        edited = _merge(self._stored().join(files, "file_path", "left_semi"), updates)
-        self.batches.commit({"regions": edited, "claims": files})
+        self._replace(files, _merge(super().rows().join(files, "file_path", "left_semi"), updates))
 
     def rows(self) -> DataFrame:
-        return live_regions(self._stored())
-
-    def _stored(self) -> DataFrame:
-        return self.batches.read_current("regions", schemas.REGION_UPDATES, ["file_path"])
+        """The current regions, each with the ``update_id`` that last set it, if any."""
+        return live_regions(super().rows())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.operators.distribution import lookup
-from strandwise.stores.batches import BatchStore
+from strandwise.stores.claimed import ClaimedTable
 
 _UNIT = ["motif_id", "motif_chrom"]
 _CLAIMS = schemas.struct(
@@ -14,11 +14,11 @@ _CLAIMS = schemas.struct(
 _ROWS = schemas.struct(schemas.HITS, scan_id=schemas.LONG)
 
 
-class LatestHits:
+class LatestHits(ClaimedTable):
     """Loading reads only the store's list of scans, never its hits, and writes only what is newer."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.batches = BatchStore(spark, root)
+        super().__init__(spark, root, _ROWS, _UNIT, _CLAIMS)
 
     def load(self, scans: DataFrame) -> None:
         """Take in whole scans, in any order. A later ``written_at`` wins, then a greater ``scan_id``."""
@@ -31,9 +31,4 @@ class LatestHits:
             .where("NOT newest.stored")
             .selectExpr(*_UNIT, "newest.written_at", "newest.scan_id")
         )
-        hits = scans.join(winners, _CLAIMS.names, "left_semi").selectExpr(*_ROWS.names).distinct()
-        self.batches.commit({"hits": hits, "claims": winners})
-
-    def rows(self) -> DataFrame:
-        """The current hits, each with its ``scan_id``."""
-        return self.batches.read_current("hits", _ROWS, _UNIT)
+        self._replace(winners, scans.join(winners, _CLAIMS.names, "left_semi").selectExpr(*_ROWS.names).distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
-from strandwise.stores.batches import BatchStore
+from strandwise.stores.claimed import ClaimedTable
 
 
 def stale_comparisons(comparisons: DataFrame, updates: DataFrame) -> DataFrame:
@@ -12,15 +12,12 @@ def stale_comparisons(comparisons: DataFrame, updates: DataFrame) -> DataFrame:
     return comparisons.join(touched.select("comparison"), "comparison", "left_semi")
 
 
-class ResultTable:
+class ResultTable(ClaimedTable):
     """Old and new rows of a comparison are never mixed, wherever a replacement stops."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.batches = BatchStore(spark, root)
+        super().__init__(spark, root, schemas.ENRICHMENT, ["comparison"])
 
     def replace(self, comparisons: DataFrame, enrichment: DataFrame) -> None:
         """Make ``enrichment`` the result of the listed comparisons, even of those it has no row for."""
-        self.batches.commit({"enrichment": enrichment, "claims": comparisons.select("comparison").distinct()})
-
-    def rows(self) -> DataFrame:
-        return self.batches.read_current("enrichment", schemas.ENRICHMENT, ["comparison"])
+        self._replace(comparisons.select("comparison").distinct(), enrichment)

@@ -42,7 +42,7 @@ class RegionAnnotator(StoredStream):
     def _write(self, rows: DataFrame, folder: str) -> None:
         def annotate() -> None:
             region_hits = containment_join(materialize(self._design.extended(rows)), self._hits)
-            region_hits.write.partitionBy(*GROUP).parquet(f"{folder}/{_ANNOTATED}")
+            region_hits.hint("rebalance", *GROUP).write.partitionBy(*GROUP).parquet(f"{folder}/{_ANNOTATED}")
 
         rejected = self._design.rejected(rows, for_merging=False)
         run_together(rows.sparkSession, annotate, lambda: rejected.write.parquet(f"{folder}/rejected_regions"))

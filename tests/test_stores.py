@@ -65,7 +65,12 @@ def test_late_and_repeated_scans_displace_nothing(spark, odd, awkward_dir, tmp_p
     for arrived in ("scan_id IN (5, 1)", "scan_id IN (0, 2, 5)", "scan_id > 2", "true"):
         table.load(scans.where(arrived))
     assert_matches_sql(table.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
-    assert table.batches.read("hits", schemas.HITS, [table.batches.latest()]).isEmpty()
+    assert table.batches.read("rows", schemas.HITS, [table.batches.latest()]).isEmpty()
+
+    table.compact()
+    assert len(table.batches.commits()) == 1
+    table.load(scans.where("scan_id < 3"))
+    assert_matches_sql(table.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
 
 
 def test_edits_merge_in_any_order_and_leave_other_files_alone(spark, odd, awkward_dir, tmp_path):
@@ -74,7 +79,7 @@ def test_edits_merge_in_any_order_and_leave_other_files_alone(spark, odd, awkwar
     for arrived in ("day(updated_at) = 3", "day(updated_at) < 3", "day(updated_at) = 1"):
         table.merge(updates.where(arrived))
     assert_matches_sql(table.rows(), annotation_sql.UPDATED_REGIONS, awkward_dir)
-    rewritten = table.batches.read("regions", schemas.REGIONS).where("version > 1")
+    rewritten = table.batches.read("rows", schemas.REGIONS).where("version > 1")
     assert rows_of(rewritten.select("file_path").distinct()) == rows_of(updates.select("file_path").distinct())
 
 

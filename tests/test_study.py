@@ -102,7 +102,7 @@ def test_hits_are_written_in_position_order(study):
 
 
 def test_the_motif_database_carries_the_genome_background(spark, study):
-    path = f"{study.folders['scan']}/motifs.meme"
+    path = f"{study.folders['database']}/motifs.meme"
     lines = lines_in(path)
     frequencies = lines[lines.index("Background letter frequencies") + 1].split()
     assert lines[0] == "MEME version 4" and frequencies[::2] == list("ACGT")
@@ -160,7 +160,7 @@ def test_a_study_without_comparisons_ends_with_the_hits(spark, tmp_path, capsys)
     (tmp_path / "study.json").write_text(json.dumps(settings))
     cli.main(["study", str(tmp_path / "study.json"), "--output", str(tmp_path / "out")])
     folders = dict(line.split("\t")[::2] for line in capsys.readouterr().out.splitlines())
-    assert set(folders) == {"genome", "motifs", "scan"}
+    assert set(folders) == {"genome", "motifs", "database", "scan"}
     reverse = [line.split("\t")[:3] for line in lines_in(f"{folders['scan']}/hits.bed") if "\t-\t" in line]
     assert reverse == [["chrA", "8", "12"], ["chrA", "18", "24"], ["chrB", "11", "15"], ["chrB", "13", "17"]]
 
@@ -174,7 +174,7 @@ def test_a_rerun_redoes_only_what_changed(spark, tmp_path):
         folders.update(outputs.index.collect())
         return outputs.redone, moved, {row.comparison for row in outputs.enrichment.collect()}
 
-    everything = {"genome", "motifs", "scan", "regions", "comparisons", "report"}
+    everything = {"genome", "motifs", "database", "scan", "regions", "comparisons", "report"}
     assert rerun() == (everything, {"main", "awaited"}, {"main"})
     assert rerun() == (set(), set(), {"main"})
 
