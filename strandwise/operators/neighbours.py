@@ -154,7 +154,10 @@ def _flanking_hits(sites: DataFrame, hits: DataFrame) -> DataFrame:
     spans = hits.groupBy(F.expr("motif_chrom AS chrom"), "motif_id", F.expr(f"motif_start div {HIT_TILE} AS tile")).agg(
         F.expr("min(motif_start) AS first_start"), F.expr("max(motif_end) AS last_end")
     )
-    asked = sites.selectExpr("chrom", "tile").distinct().join(spans.selectExpr("chrom", "motif_id").distinct(), "chrom")
+    tiles, motifs, keys = salt_hot_keys(
+        sites.selectExpr("chrom", "tile").distinct(), spans.selectExpr("chrom", "motif_id").distinct(), ["chrom"]
+    )
+    asked = tiles.join(motifs, keys).selectExpr("chrom", "motif_id", "tile")
     beyond = "PARTITION BY chrom, motif_id ORDER BY tile {} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         spans.unionByName(asked, allowMissingColumns=True)

@@ -13,11 +13,12 @@ from strandwise.operators.enrichment import enrichment_table, fisher_tests
 from strandwise.operators.regions import Design
 from strandwise.operators.scan import scan_genome
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import GROUP, MOTIF, REGION_SET
+from strandwise.schemas import COMPARISONS, GROUP, MOTIF, REGION_SET
 from strandwise.session import run_together
 from strandwise.settings import BOTH_STRANDS, ScanSettings
 from strandwise.sources import tsv
 from strandwise.sources.workspace import materialize, output_folder, write_table
+from strandwise.stores.batches import BatchStore
 from strandwise.stores.regions import apply_updates
 from strandwise.stores.results import ResultTable, stale_comparisons
 
@@ -68,11 +69,14 @@ def _compare_and_export(
 def refresh_stale_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """After region files were edited, redo only the comparisons that use them, from the stored hits.
 
-    If the store at ``output`` is new, it is first filled with the results for the unedited regions.
+    The stale comparisons are first listed under ``stale``. If the store ``results`` is new, it is filled
+    with the results for the unedited regions before they are replaced.
     """
-    data, results = DataFolder(spark, data_dir), ResultTable(spark, output_folder(spark, output, "result-table"))
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "refresh")
     design, hits, updates = data.design, data.hits, data["region_updates"]
-    stale = replace(design, comparisons=materialize(stale_comparisons(design.comparisons, updates)))
+    results, listing = ResultTable(spark, f"{output}/results"), BatchStore(spark, f"{output}/stale")
+    listing.commit({"comparisons": stale_comparisons(design.comparisons, updates)}, snapshot=True)
+    stale = replace(design, comparisons=listing.read("comparisons", COMPARISONS))
 
     def fill() -> None:
         if not results.batches.latest():

@@ -1,5 +1,7 @@
 """Jobs that gather, maintain, check and explore the stored hits of earlier scans."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise.operators import hits, neighbours
@@ -10,18 +12,18 @@ from strandwise.stores.rescans import LatestHits
 
 
 def gather(scans: DataFrame, output: str) -> DataFrame:
-    """Write hits as one position-sorted ``hits.bed``, and return them with their line numbers.
-
-    For a folder of per-motif files, pass ``bed.read_hits(spark, folder)``.
-    """
+    """Write hits as one position-sorted ``hits.bed``, and return them with their line numbers."""
     numbered = hits.gather_hits(scans)
     bed.write_in_order(numbered.drop("line_no"), f"{output}/hits.bed")
     return numbered
 
 
-def gather_hit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Gather the outputs of separate scans into one position-sorted hit file."""
-    return gather(DataFolder(spark, data_dir)["stored_hits"], output_folder(spark, output, "gathered"))
+def gather_hit_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: Sequence[str] = ()
+) -> DataFrame:
+    """Gather the outputs of separate scans, from ``stored_hits`` or from BED6+2 ``files``, into one sorted file."""
+    scans = bed.read_hits(spark, files) if files else DataFolder(spark, data_dir)["stored_hits"]
+    return gather(scans, output_folder(spark, output, "gathered"))
 
 
 def export_hit_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

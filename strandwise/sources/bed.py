@@ -1,11 +1,10 @@
 """Tab-separated, headerless interval files: BED6 regions, BED6+2 hits and coverage tracks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
 from strandwise.operators.distribution import sort_evenly
+from strandwise.sources.files import Paths, path_list
 from strandwise.sources.lines import NUMBER
 
 # Fields are written as they are. Only one that holds a tab or starts with a quote gets quoted.
@@ -84,7 +83,7 @@ def write_hits(hits: DataFrame, path: str) -> None:
     write_sorted(hits.selectExpr(*schemas.HITS.names), path)
 
 
-def read_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_hits(spark: SparkSession, paths: Paths) -> DataFrame:
     """All rows of BED6+2 files, folders or globs, repeats kept. A malformed line is an error."""
     reader = spark.read.options(**TAB_SEPARATED, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.schema(schemas.HITS).csv(paths).fillna("", ["motif_chrom", "motif_id"])
+    return reader.schema(schemas.HITS).csv(path_list(paths)).fillna("", ["motif_chrom", "motif_id"])

@@ -1,7 +1,16 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+Paths = str | Sequence[str]
+
+
+def path_list(paths: Paths) -> list[str]:
+    """One or several files, folders or globs, in the form that Spark's readers take."""
+    return [paths] if isinstance(paths, str) else list(paths)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``."""

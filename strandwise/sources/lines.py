@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.operators.distribution import lookup
+from strandwise.sources.files import Paths, path_list
 from strandwise.sources.workspace import output_folder, write_table
 
 # A decimal number, with an optional sign and exponent.
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_path`` (a URI), ``line_no`` from 1 and ``line_text`` for files, folders or globs, gzipped or not."""
     return _numbered(_scan(spark, paths).withColumn("file_path", F.col("uri")))
 
@@ -24,8 +25,8 @@ def read_named_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _numbered(reduce(DataFrame.union, scans))
 
 
-def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.functions.letters import BASES
+from strandwise.sources.files import Paths, path_list
 from strandwise.sources.lines import NUMBER
 
 PREAMBLE = "MEME version 4\n\nALPHABET= ACGT\n\nstrands: + -\n\nBackground letter frequencies\n{frequencies}\n"
@@ -17,9 +18,9 @@ _MATRIX_HEADER = rf"(?s)\n{_GAP}*letter-probability matrix([^\n]*)(.*)"
 _MATRIX_ROW = rf"^{_GAP}*{NUMBER}(?:{_GAP}+{NUMBER}){{3}}{_GAP}*\z"
 
 
-def read_meme_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_meme_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """``db_path`` and ``file_text`` for files, folders or globs."""
-    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(path_list(paths), wholetext=True, recursiveFileLookup=True)
     return files.selectExpr("_metadata.file_path AS db_path", "value AS file_text")
 
 

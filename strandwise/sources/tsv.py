@@ -14,6 +14,7 @@ from strandwise import schemas
 from strandwise.operators.distribution import sort_evenly, task_count
 from strandwise.schemas import GROUP
 from strandwise.sources.bed import TAB_SEPARATED
+from strandwise.sources.files import Paths, path_list
 
 # The eight hit fields of a region that holds no hit.
 NO_HIT = (".", "-1", "-1", ".", "-1", ".", ".", ".")
@@ -41,7 +42,7 @@ def write_region_hits(region_hits: DataFrame, path: str, empty_groups: DataFrame
         headers.write.mode("append").partitionBy(*GROUP).options(**_GZIP).text(path)
 
 
-def read_region_hits(spark: SparkSession, paths: str | Sequence[str], grouped: bool = False) -> DataFrame:
+def read_region_hits(spark: SparkSession, paths: Paths, grouped: bool = False) -> DataFrame:
     """Read the files of one group or, if ``grouped``, a folder of groups, which adds ``comparison`` and ``grp``."""
     # Other tools write "." for a missing score or p-value, so these two are read as text first.
     typed = {"region_score": "try_cast(region_score AS DOUBLE)", "motif_logpval": "double(motif_logpval)"}
@@ -71,8 +72,8 @@ def read_enrichment(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("motif_alt_id", F.expr(f"nullif(motif_alt_id, '{MISSING}')"))
 
 
-def _read(spark: SparkSession, paths: str | Sequence[str], schema: StructType, folders: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, paths: Paths, schema: StructType, folders: Sequence[str]) -> DataFrame:
     # Folder names are declared as text, or a comparison called 007 would come back as the number 7.
     reader = spark.read.schema(schemas.struct(schema, **dict.fromkeys(folders, schemas.STRING)))
-    rows = reader.options(**TAB_SEPARATED, header=True, mode="FAILFAST").csv(paths)
+    rows = reader.options(**TAB_SEPARATED, header=True, mode="FAILFAST").csv(path_list(paths))
     return rows.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in folders], *schema.names)

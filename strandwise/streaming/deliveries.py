@@ -1,5 +1,6 @@
 """Folders that Parquet files arrive in, and the commit step that all stored streams share."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,26 +31,22 @@ def backfill(
 ) -> None:
     """Feed an existing table to a streaming job in instalments, stopping the job after each.
 
-    Live files can follow in ``<folder>/inbox``.
+    A backfill that was interrupted goes on where it stopped. Live files can follow in ``<folder>/inbox``.
     """
-    spark, files = history.sparkSession, FileSystem(history.sparkSession, folder)
-    instalment = F.expr(f"pmod(xxhash64(*), {instalments})")
-    history.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{folder}/waiting")
-    files.make_folder(f"{folder}/inbox")
-    writer = job(read_deliveries(spark, f"{folder}/inbox", history.schema))
+    spark, inbox = history.sparkSession, f"{folder}/inbox"
+    files, backlog = FileSystem(spark, folder), BatchStore(spark, f"{folder}/backlog")
+    parted = history.withColumn("instalment", F.expr(f"pmod(xxhash64(*), {instalments})"))
+    waiting = backlog.folder(backlog.latest() or backlog.commit_folder(parted.write.partitionBy("instalment").parquet))
+    files.make_folder(inbox)
+    writer = job(read_deliveries(spark, inbox, history.schema))
     for number in range(instalments):
-        if files.exists(waiting := f"{folder}/waiting/instalment={number}"):
-            files.publish(waiting, f"{folder}/inbox/history-{number}")
+        if files.exists(f"{waiting}/instalment={number}"):
+            files.publish(f"{waiting}/instalment={number}", f"{inbox}/history-{number}")
         run_until_caught_up(writer)
 
 
-class StoredStream:
-    """A stream whose micro-batches are each committed once to a store, which also holds its checkpoint.
-
-    A subclass says what a batch writes. If batches overlap, it also says how to fold them into one.
-    """
-
-    compacts = False
+class StoredStream(ABC):
+    """A stream whose micro-batches are each committed once to a store, which also holds its checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.batches = BatchStore(spark, root)
@@ -61,25 +58,40 @@ class StoredStream:
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless it was committed before a restart."""
         latest = self.batches.latest()
-        if latest and latest.note >= batch_id:
+        if latest and latest.note > batch_id:
+            raise ValueError(f"{self.batches.root} is ahead of its stream's checkpoint, which must have been lost")
+        if latest and latest.note == batch_id:
             # Stateful steps upstream still have to see the batch.
             rows.count()
             return
         self.batches.commit_folder(lambda folder: self._write(rows, folder), batch_id)
-        if self.compacts and _worth_compacting(self.batches.commits()):
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The result of all batches so far."""
+
+    @abstractmethod
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Write the tables that one micro-batch adds."""
+
+
+class CompactingStream(StoredStream):
+    """A stored stream whose later batches revise earlier ones, and which now and then folds them into one."""
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        super().apply(rows, batch_id)
+        if _worth_compacting(self.batches.commits()):
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch, which makes reading them a plain scan."""
+        """Rewrite the current rows as one batch."""
         commits = self.batches.commits()
-        if self.compacts and len(commits) > 1:
+        if len(commits) > 1:
             self.batches.commit(self._snapshot(), commits[-1].note, snapshot=True)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        raise NotImplementedError
-
+    @abstractmethod
     def _snapshot(self) -> Mapping[str, DataFrame]:
-        raise NotImplementedError
+        """The tables of a single batch that stands for all so far."""
 
 
 def _worth_compacting(commits: list[Commit]) -> bool:

@@ -11,7 +11,7 @@ from strandwise.operators.distribution import lookup
 from strandwise.operators.regions import Design
 from strandwise.schemas import CELLS, HIT, MOTIF, REGION, REGION_SET, SIDES
 from strandwise.stores.batches import BatchStore
-from strandwise.streaming.deliveries import StoredStream
+from strandwise.streaming.deliveries import CompactingStream
 
 _COUNTS = StructType([schemas.ENRICHMENT[name] for name in ("comparison", *MOTIF, *CELLS)])
 
@@ -25,15 +25,13 @@ def first_reports(hits: DataFrame) -> DataFrame:
     return firsts.selectExpr(*[name if name in HIT else f"report.{name}" for name in schemas.STORED_HITS.names])
 
 
-class HitCollector(StoredStream):
+class HitCollector(CompactingStream):
     """Keeps the earliest report of each hit, however late it arrives.
 
     A batch never reads the store and Spark holds no state: the earliest of the batches' earliest rows is
     the earliest overall, so batches are reconciled when they are read or compacted.
     """
 
-    compacts = True
-
     def rows(self) -> DataFrame:
         commits = self.batches.commits()
         stored = self.batches.read("hits", schemas.STORED_HITS, commits).drop("version")

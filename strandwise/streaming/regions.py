@@ -10,7 +10,7 @@ from strandwise.schemas import GROUP, REGION
 from strandwise.session import run_together
 from strandwise.sources.workspace import materialize
 from strandwise.stores.regions import latest_updates, live_regions
-from strandwise.streaming.deliveries import StoredStream
+from strandwise.streaming.deliveries import CompactingStream, StoredStream
 
 TOUCH_BIN = 1024
 
@@ -48,15 +48,13 @@ class RegionAnnotator(StoredStream):
         run_together(rows.sparkSession, annotate, lambda: rejected.write.parquet(f"{folder}/rejected_regions"))
 
 
-class RegionMerger(StoredStream):
+class RegionMerger(CompactingStream):
     """Keeps each group's merged regions, where one late site may fuse regions already written.
 
     A batch retires the stored regions that it overlaps and adds what they become, so it writes only what
     changed. A region's member count grows with every fusion, which makes each version of it distinct.
     """
 
-    compacts = True
-
     def __init__(self, spark: SparkSession, root: str, design: Design):
         super().__init__(spark, root)
         self._design = design
@@ -89,11 +87,9 @@ def _overlapping(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return touched.selectExpr(*stored.columns).distinct()
 
 
-class RegionEdits(StoredStream):
+class RegionEdits(CompactingStream):
     """Keeps each edited region's winning update. Removals are kept too, so an older edit cannot undo one."""
 
-    compacts = True
-
     def rows(self) -> DataFrame:
         return live_regions(self._winners())
 

@@ -3,10 +3,13 @@
 import gzip
 import math
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strandwise.sources.files import FileSystem
@@ -69,10 +72,28 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+@cache
+def _sql_result(sql: str, data_dir: str) -> pa.Table:
+    return run_sql(sql, data_dir).to_arrow_table()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    expected = run_sql(sql, data_dir)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    assert_same_table(result.toArrow(), _sql_result(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
+    """Like :func:`assert_same_rows` for large results, and the column names and types must agree too."""
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        assert actual[name].is_null() == expected[name].is_null(), f"nulls differ in {name}"
+        if name in doubles:
+            np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, err_msg=name)
+        elif actual[name] != expected[name]:
+            np.testing.assert_array_equal(actual[name].drop_null(), expected[name].drop_null(), err_msg=name)
 
 
 def lines_in(folder) -> list[str]:

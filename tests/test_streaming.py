@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from strandwise import schemas
 from strandwise.operators.motifs import motif_catalog
-from strandwise.plans import annotation_sql, backfills_sql, scanning_sql
+from strandwise.plans import annotation_sql, backfills, backfills_sql, scanning_sql
 from strandwise.sources.files import FileSystem
 from strandwise.sources.tables import SCHEMAS
 from strandwise.streaming import deliveries
@@ -84,3 +84,18 @@ def test_fused_regions_are_retired_without_compaction(spark, odd, awkward, awkwa
         merger.apply(spark.createDataFrame(rows[batch_id::4], schemas.REGIONS), batch_id)
     assert len(merger.batches.commits()) == 4
     assert_matches_sql(merger.rows(), backfills_sql.COUNTED_MERGED_REGIONS, awkward_dir)
+
+
+def test_an_interrupted_backfill_goes_on_and_live_files_can_follow(spark, awkward, awkward_dir, tmp_path):
+    with pytest.raises(Stopped), patch.object(deliveries, "run_until_caught_up", side_effect=[None, Stopped]):
+        backfills.stream_region_updates(spark, awkward_dir, str(tmp_path))
+    resumed = backfills.stream_region_updates(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, annotation_sql.EDITED_REGIONS, awkward_dir)
+
+    edits, latest = RegionEdits(spark, f"{tmp_path}/store"), max(update[1] for update in awkward["region_updates"])
+    removals = [(5000 + number, latest, True, *row[:-1]) for number, row in enumerate(resumed.collect())]
+    deliver(spark, removals + awkward["region_updates"], schemas.REGION_UPDATES, f"{tmp_path}/inbox")
+    run_until_caught_up(edits.writer(read_deliveries(spark, f"{tmp_path}/inbox", schemas.REGION_UPDATES)))
+    assert edits.rows().isEmpty()
+    with pytest.raises(ValueError, match="ahead of its stream's checkpoint"):
+        edits.apply(spark.createDataFrame(removals, schemas.REGION_UPDATES), batch_id=0)

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import textwrap
@@ -6,13 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from strandwise import schemas
-from strandwise.plans import annotation, archive, hit_store
+from strandwise.plans import annotation, archive, hit_store, ingest
 from strandwise.sources import bed, fasta, meme, tsv
 from strandwise.sources.lines import read_lines
 from strandwise.sources.tables import load
 from tests import naive
 from tests.awkward import random_dna
-from tests.support import assert_same_rows, configured, lines_in, rows_of
+from tests.support import assert_same_rows, assert_same_table, configured, lines_in, rows_of
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -32,6 +33,22 @@ def test_fasta_files_are_read_across_splits(spark, tmp_path, wrap, ending):
     assert all(start % 1000 == 0 and len(seq) <= 1000 for _, start, seq in chunks)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest.read_fasta, "fasta_lines"),
+        (ingest.read_region_files, "bed_lines"),
+        (ingest.read_motif_files, "meme_files"),
+    ],
+)
+def test_a_folder_of_files_parses_like_the_table_of_its_text(spark, awkward, awkward_dir, tmp_path, job, table):
+    for path, rows in itertools.groupby(sorted(awkward[table]), key=lambda row: row[0]):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes("\n".join(row[-1] for row in rows).encode())
+    from_files, from_table = job(spark, "", files=(str(tmp_path),)), job(spark, awkward_dir)
+    assert_same_rows(from_files.drop("file_path", "db_path"), from_table.drop("file_path", "db_path"))
+
+
 def test_skipped_fasta_records_are_explained(spark, awkward_dir):
     skipped = fasta.parse_fasta(load(spark, awkward_dir, "fasta_lines")).skipped_records.drop("line_no")
     assert rows_of(skipped) == [
@@ -79,7 +96,8 @@ def test_a_malformed_hit_file_is_an_error(spark, tmp_path):
 def test_region_hit_files_hold_every_row_in_position_order(spark, data_dir, tmp_path):
     with configured(spark, MANY_PARTS):
         region_hits = annotation.annotate_regions(spark, data_dir, str(tmp_path))
-    assert_same_rows(tsv.read_region_hits(spark, f"{tmp_path}/region_hits", grouped=True), region_hits)
+    written = tsv.read_region_hits(spark, f"{tmp_path}/region_hits", grouped=True)
+    assert_same_table(written.toArrow(), region_hits.toArrow())
     groups = list(tmp_path.glob("region_hits/*/grp=*"))
     assert len(groups) == load(spark, data_dir, "comparisons").count()
     for group in groups:
