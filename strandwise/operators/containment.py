@@ -16,17 +16,14 @@ BIN = 512
 _INTERVAL = ["chrom", "region_start", "region_end"]
 
 
-def contained_pairs(regions: DataFrame, hits: DataFrame, repeats: bool = True) -> DataFrame:
-    """One row for each region and hit inside it. Repeats on either side multiply.
-
-    ``repeats=False`` says that the hits are distinct, and so need no check for pile-ups.
-    """
-    return _join(regions, hits, "inner", repeats).selectExpr(*regions.columns, *hits.columns)
+def contained_pairs(regions: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row for each region and hit inside it. Repeats on either side multiply."""
+    return _join(regions, hits, "inner", piled=True).selectExpr(*regions.columns, *hits.columns)
 
 
-def hits_inside(regions: DataFrame, hits: DataFrame, repeats: bool = True) -> DataFrame:
-    """The hits that lie inside at least one region, each as often as it was given."""
-    return _join(regions.selectExpr(*_INTERVAL), hits, "left_semi", repeats).selectExpr(*hits.columns)
+def hits_inside(regions: DataFrame, hits: DataFrame) -> DataFrame:
+    """The hits that lie inside at least one region. They are read once, so they may come straight from a scan."""
+    return _join(regions.selectExpr(*_INTERVAL), hits, "left_semi", piled=False).selectExpr(*hits.columns)
 
 
 def containment_join(regions: DataFrame, hits: DataFrame) -> DataFrame:

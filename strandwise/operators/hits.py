@@ -193,9 +193,14 @@ def frequent_words(hits: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 
 def region_motif_matrix(regions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per region and motif: its distinct hits, those on the region's own strand, and the best score."""
+    """Per region and motif: its distinct hits, those on the region's own strand, and the best score.
+
+    Repeats are dropped after the join, so hits outside all regions are never shuffled for it.
+    """
     return (
-        contained_pairs(regions, distinct_hits(hits), repeats=False)
+        contained_pairs(regions, hits)
+        .groupBy(*regions.columns, "motif_id", "motif_start", "motif_end", "motif_strand")
+        .agg(F.expr("max(motif_logpval) AS best_logpval"))
         .groupBy(*regions.columns, "motif_id")
         .agg(
             F.expr("count(*) AS hit_count"),

@@ -14,6 +14,7 @@ from strandwise.schemas import BED6, GROUP, REGION, REGION_SET, SIDES
 # Why a region is lost, in the order of checking. An unstranded one is lost only when merging.
 PROBLEMS = ("unknown_chrom", "bad_interval", "emptied", "unstranded")
 
+# One long keeps shuffled rows narrow and, unlike a row number, is the same after a restart.
 _SET_KEY = "xxhash64(file_path, upstream, dnstream) AS region_set"
 
 

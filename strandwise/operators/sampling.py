@@ -53,6 +53,7 @@ def _tickets_under(chunks: DataFrame, share: float) -> DataFrame:
             columns = [rows["chrom"].take(letters.locate(kept)[0]), positions[kept], (tickets[kept] >> 1).astype(int)]
             yield pa.record_batch(columns, ["chrom", "region_start", "ticket"])
 
+    # The shuffle holds the few tickets, or the sort that follows would draw them twice to sample them.
     return chunks.mapInArrow(draw, "chrom string, region_start long, ticket long").hint("rebalance")
 
 

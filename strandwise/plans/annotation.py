@@ -94,7 +94,8 @@ def best_site_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_motif_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse region-by-motif matrix of hit counts and best scores."""
     data = DataFolder(spark, data_dir)
-    return data.design.per_group(hits.region_motif_matrix(data.merged_sets, data["stored_hits"]))
+    merged, found = run_together(spark, lambda: data.merged_sets, lambda: data.hits)
+    return data.design.per_group(hits.region_motif_matrix(merged, found))
 
 
 def sample_matched_controls(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

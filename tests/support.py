@@ -64,12 +64,12 @@ def _close(got, wanted, tolerance: float) -> bool:
     return got == wanted
 
 
-def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
+def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL with the Parquet tables of a folder as views."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(table)).create_view(table.stem)
-    return connection.execute(sql)
+    return connection.sql(sql)
 
 
 @cache

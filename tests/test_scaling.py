@@ -63,7 +63,7 @@ def test_small_region_sets_leave_the_hits_unshuffled_and_pruned(odd):
 
 
 def test_a_few_very_long_regions_are_not_broadcast(spark, odd):
-    regions = spark.range(3).selectExpr("'chr1' AS chrom", "id AS region_start", "2000000000L AS region_end")
+    regions = spark.range(3).selectExpr("'chr1' AS chrom", "id AS region_start", "400000000L AS region_end")
     assert re.search(r"SortMergeJoin \[bin#", plan_of(contained_pairs(regions, odd["stored_hits"])))
 
 
