@@ -14,6 +14,7 @@ from strandwise.sources import bed
 from strandwise.sources.workspace import output_folder, write_table
 from strandwise.stores.scans import ScanStore
 
+# The cleaned ids that a selective scan looks for unless the caller names others.
 SELECTED_MOTIFS = ("KV0002.2", "KV0003.3_b", "KV_mirror", "KV_wide", "KV_absent")
 
 
