@@ -1,5 +1,6 @@
 """Keeping work evenly spread: checked broadcasts, salted joins, sorts and row numbers."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -23,9 +24,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> float:
     """Spark's size estimate, which comes from the sizes of the input files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return statistics.sizeInBytes()
+    except ValueError:
+        # Every join multiplies the estimate, so after many passes it has more digits than Python will parse.
+        return math.inf
 
 
 def spread(rows: DataFrame) -> DataFrame:

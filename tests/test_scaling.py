@@ -14,7 +14,7 @@ from strandwise.operators.containment import contained_pairs
 from strandwise.operators.genome import segments
 from strandwise.operators.tiling import pack_hits
 from strandwise.plans import annotation, archive, backfills, comparison, hit_store, ingest, modelling, scanning, study
-from strandwise.sources.workspace import shared_folder
+from strandwise.sources.workspace import materialize, shared_folder
 from tests.support import configured
 
 JOBS = [
@@ -81,6 +81,13 @@ def test_copies_of_one_row_are_sorted_by_many_tasks(spark):
     assert largest_share(numbered, F.spark_partition_id()) < 0.2
 
 
+def test_the_result_of_many_passes_is_measured_rather_than_estimated(spark):
+    rows = spark.range(3)
+    for _ in range(13):
+        rows = materialize(rows.join(rows.toDF("twin"), F.expr("id = twin")).drop("twin"))
+    assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(distribution.lookup(rows), "id"))
+
+
 def test_a_hot_join_key_is_split(spark, monkeypatch):
     monkeypatch.setattr(distribution, "HOT_KEY_ROWS", 500)
     crowded = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
