@@ -42,11 +42,15 @@ class Design:
         lost = "problem IS NOT NULL" if for_merging else "problem != 'unstranded'"
         return self.checked(regions).where(lost).selectExpr(*GROUP, "file_path", *BED6.names, "problem")
 
-    def merged_sets(self, regions: DataFrame) -> DataFrame:
-        """The merged intervals of each ``region_set``, materialized once however many groups use the set."""
+    def extended_sets(self, regions: DataFrame) -> DataFrame:
+        """Like :meth:`extended`, but once per ``region_set``, however many groups use the set."""
         sets = self.comparisons.selectExpr("file_path", "upstream", "dnstream", _SET_KEY).distinct()
-        extended = _usable(check_regions(expand_comparisons(spread(regions), sets), self.sizes), REGION_SET)
-        return _merge(extended, REGION_SET, {})
+        return _usable(check_regions(expand_comparisons(spread(regions), sets), self.sizes), REGION_SET)
+
+    def merged_sets(self, regions: DataFrame, with_members: bool = False) -> DataFrame:
+        """The materialized merged intervals of each set. Ids and scores cost more, and come ``with_members``."""
+        extended = self.extended_sets(regions)
+        return merge_regions(extended, REGION_SET) if with_members else _merge(extended, REGION_SET, {})
 
     def per_group(self, rows: DataFrame, columns: Sequence[str] = GROUP) -> DataFrame:
         """Hand the rows of each region set to the groups that use it, named by these configuration ``columns``."""

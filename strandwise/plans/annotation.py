@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
 from strandwise.operators import containment, hits, regions, sampling, sequences
-from strandwise.operators.distribution import spread
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import GROUP
+from strandwise.schemas import GROUP, REGION_SET
 from strandwise.session import run_together
 from strandwise.sources import tsv
 from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.regions import RegionTable
 
 
-def export_region_hits(comparisons: DataFrame, prepared: DataFrame, found: DataFrame, path: str) -> DataFrame:
-    """Join the groups' materialized regions to their hits, write a gzip TSV folder per group, and return the rows."""
-    region_hits = containment.containment_join(prepared, found)
-    empty_groups = comparisons.join(prepared.selectExpr(*GROUP).distinct(), list(GROUP), "left_anti")
-    tsv.write_region_hits(region_hits, path, empty_groups)
+def export_region_hits(design: regions.Design, region_sets: DataFrame, found: DataFrame, path: str) -> DataFrame:
+    """Join materialized region sets to their hits, write a gzip TSV folder per group, and return the rows."""
+    region_hits = design.per_group(containment.containment_join(region_sets, found))
+    filled_groups = design.per_group(region_sets.selectExpr(*REGION_SET).distinct())
+    tsv.write_region_hits(region_hits, path, design.comparisons.join(filled_groups, list(GROUP), "left_anti"))
     return region_hits
 
 
@@ -44,7 +43,7 @@ def extend_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's extended regions, merged per strand so that no stretch counts twice."""
     data = DataFolder(spark, data_dir)
-    return regions.merge_regions(data.design.extended(spread(data["regions"])))
+    return data.design.per_group(data.design.merged_sets(data["regions"], with_members=True))
 
 
 def annotate_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,14 +61,13 @@ def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> D
     design, given = data.design, data["regions"]
 
     def prepare() -> DataFrame:
-        extended = design.extended(spread(given))
-        return regions.merge_regions(extended) if merge else materialize(extended)
+        return design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given))
 
     def quarantine() -> None:
         design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions")
 
     prepared, found, _ = run_together(spark, prepare, lambda: data.hits, quarantine)
-    return export_region_hits(design.comparisons, prepared, found, f"{output}/region_hits")
+    return export_region_hits(design, prepared, found, f"{output}/region_hits")
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

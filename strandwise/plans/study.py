@@ -15,22 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.operators.counting import contingency_tables, count_regions_holding
-from strandwise.operators.distribution import spread
-from strandwise.operators.enrichment import enrichment_table, volcano_calls
+from strandwise.operators.enrichment import volcano_calls
 from strandwise.operators.genome import base_frequencies
 from strandwise.operators.regions import Design, merge_regions
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import ingest
 from strandwise.plans.annotation import export_region_hits
-from strandwise.plans.comparison import export_enrichment
+from strandwise.plans.comparison import compare, export_enrichment
 from strandwise.plans.inputs import DataFolder
 from strandwise.plans.scanning import export_hits
 from strandwise.session import run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE, FORWARD, ScanSettings, check_probability
 from strandwise.sources import bed, meme
 from strandwise.sources.lines import read_lines, read_named_lines
-from strandwise.sources.workspace import materialize, output_folder
+from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.batches import BatchStore
 
 _CLAIMS = schemas.struct(comparison=schemas.STRING, fingerprint=schemas.STRING, folder=schemas.STRING)
@@ -194,24 +192,24 @@ class _StudyRun:
         self.outputs.index = current.drop("version")
 
     def _write_comparisons(self, stale: DataFrame, folder: str) -> None:
-        comparisons = self.inputs.comparisons.join(stale, "comparison", "left_semi")
+        comparisons = write_table(self.inputs.comparisons.join(stale, "comparison", "left_semi"), f"{folder}/groups")
         design = Design.of(comparisons, self._table("genome", "genome", schemas.GENOME))
         regions, hits = self._table("regions", "regions", schemas.REGIONS), self.outputs.hits
-        extended = materialize(design.extended(spread(regions)))
+        extended = materialize(design.extended_sets(regions))
 
         def test(merged: DataFrame) -> None:
-            table = enrichment_table(contingency_tables(count_regions_holding(merged, hits, schemas.GROUP)))
+            table = compare(design, merged, hits)
             export_enrichment(table, comparisons, f"{folder}/results").write.parquet(f"{folder}/enrichment")
 
         def merge() -> None:
-            merged = merge_regions(extended)
-            export = partial(export_region_hits, comparisons, merged, hits, f"{folder}/merged_region_hits")
+            merged = merge_regions(extended, schemas.REGION_SET)
+            export = partial(export_region_hits, design, merged, hits, f"{folder}/merged_region_hits")
             run_together(self.spark, export, partial(test, merged))
 
         run_together(
             self.spark,
             merge,
-            lambda: export_region_hits(comparisons, extended, hits, f"{folder}/unmerged_region_hits"),
+            lambda: export_region_hits(design, extended, hits, f"{folder}/unmerged_region_hits"),
             lambda: design.rejected(regions).write.parquet(f"{folder}/rejected_regions"),
             lambda: stale.withColumn("folder", F.lit(folder)).write.parquet(f"{folder}/claims"),
         )

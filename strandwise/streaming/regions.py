@@ -41,7 +41,8 @@ class RegionAnnotator(StoredStream):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         def annotate() -> None:
-            region_hits = containment_join(materialize(self._design.extended(rows)), self._hits)
+            extended = materialize(self._design.extended_sets(rows))
+            region_hits = self._design.per_group(containment_join(extended, self._hits))
             region_hits.hint("rebalance", *GROUP).write.partitionBy(*GROUP).parquet(f"{folder}/{_ANNOTATED}")
 
         rejected = self._design.rejected(rows, for_merging=False)
