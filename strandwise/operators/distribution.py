@@ -10,13 +10,12 @@ from pyspark.sql.types import AtomicType, StringType
 
 from strandwise.sources.workspace import materialize
 
-# A table read from no more input than this is broadcast without being measured.
-TRIVIAL_BYTES = 4 << 20
+# Settings read from no more input than this are broadcast without being measured.
+TRIVIAL_BYTES = 64 << 10
 BROADCAST_BYTES = 48 << 20
 SPLIT_BYTES = 128 << 20
 HOT_KEY_ROWS = 20_000
 SALTS_PER_TASK = 4
-MAX_HOT_KEYS = 10_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -62,33 +61,54 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the summary side of a join: broadcast if its size allows, else shuffled.
+    """Prepare the summary side of a join: stored, measured, and broadcast only if its size allows.
 
-    A large one is stored first, so that both sides reach the join through a plain shuffle, which is
-    the form in which adaptive execution can split a hot key.
+    A large one reaches the join through a plain shuffle, which is the form in which adaptive execution
+    can split a hot key.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= TRIVIAL_BYTES else broadcast_if_small(materialize(rows))
+    return broadcast_if_small(materialize(rows))
 
 
-def salt_hot_keys(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def settings_lookup(settings: DataFrame) -> DataFrame:
+    """:func:`lookup` for a table of settings, which is not worth measuring if it comes from a tiny file."""
+    return F.broadcast(settings) if estimated_bytes(settings) <= TRIVIAL_BYTES else lookup(settings)
+
+
+def fair_share(rows: DataFrame) -> int:
+    """How many of these rows one key may hold before it unbalances the tasks of a shuffle."""
+    return rows.count() // (SALTS_PER_TASK * task_count(rows.sparkSession)) + 1
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """Every key with more than ``rows_per_salt`` rows and the ``salts`` it needs, ready to be joined; else ``None``.
+
+    This goes by row counts, because copies of one row compress too well to show in the shuffle sizes that
+    adaptive execution watches.
+    """
+    counts = rows.groupBy(*keys).count().where(f"count > {rows_per_salt}")
+    hot = materialize(counts.selectExpr(*keys, f"ceil(count / {rows_per_salt}) AS salts"))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def salt_hot_keys(
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a salt added if ``crowded`` has hot keys.
 
     Rows of a hot key are dealt over several salts, and their partners in ``other`` are repeated for each.
-    This goes by row counts, because copies of one row compress too well to show in the shuffle sizes that
-    adaptive execution watches. Keys beyond the hottest few thousand stay unsplit, which changes no result.
     """
     keys, salt = list(keys), f"salt_{len(keys)}"
-    counts = crowded.groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}")
-    salts = f"least(ceil(count / {HOT_KEY_ROWS}), {SALTS_PER_TASK * task_count(crowded.sparkSession)}) AS salts"
-    hot = materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, salts))
-    if hot.isEmpty():
+    hot = hot_keys(crowded, keys, rows_per_salt or HOT_KEY_ROWS)
+    if hot is None:
         return crowded, other, keys
 
     def salted(rows: DataFrame, value: str) -> DataFrame:
-        return rows.join(F.broadcast(hot), keys, "left").withColumn(salt, F.expr(value)).drop("salts")
+        return rows.join(hot, keys, "left").withColumn(salt, F.expr(value)).drop("salts")
 
-    dealt = salted(crowded, "if(salts IS NULL, 0, pmod(xxhash64(*) div 2 + spark_partition_id(), salts))")
-    return dealt, salted(other, "explode(sequence(0L, coalesce(salts, 1) - 1))"), [*keys, salt]
+    # A key that already reaches every task several times gains nothing from more salts.
+    salts = f"least(coalesce(salts, 1), {SALTS_PER_TASK * task_count(crowded.sparkSession)})"
+    dealt = salted(crowded, f"if(salts IS NULL, 0, pmod(xxhash64(*) div 2 + spark_partition_id(), {salts}))")
+    return dealt, salted(other, f"explode(sequence(0L, {salts} - 1))"), [*keys, salt]
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.operators.distribution import lookup, spread
+from strandwise.operators.distribution import lookup, settings_lookup, spread
 from strandwise.operators.genome import chrom_sizes
 from strandwise.operators.intervals import TILE, joined_in_order, merge_intervals, with_bins
 from strandwise.schemas import BED6, GROUP, REGION, REGION_SET, SIDES
@@ -54,14 +54,14 @@ class Design:
 
     def per_group(self, rows: DataFrame, columns: Sequence[str] = GROUP) -> DataFrame:
         """Hand the rows of each region set to the groups that use it, named by these configuration ``columns``."""
-        groups = lookup(self.comparisons.selectExpr(*columns, _SET_KEY))
+        groups = settings_lookup(self.comparisons.selectExpr(*columns, _SET_KEY))
         others = [name for name in rows.columns if name not in REGION_SET]
         return rows.join(groups, list(REGION_SET)).selectExpr(*columns, *others)
 
 
 def expand_comparisons(regions: DataFrame, comparisons: DataFrame) -> DataFrame:
     """Pair each configuration row with the regions of its file."""
-    return regions.join(lookup(comparisons), "file_path")
+    return regions.join(settings_lookup(comparisons), "file_path")
 
 
 def check_regions(regions: DataFrame, sizes: DataFrame) -> DataFrame:

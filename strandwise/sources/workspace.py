@@ -36,3 +36,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and return the written table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, as Parquet.
+
+    Unlike :func:`materialize`, this compresses them, lets readers skip columns and tells Spark their true size.
+    """
+    return write_table(rows, output_folder(rows.sparkSession, None, "scratch"))

@@ -15,6 +15,7 @@ from strandwise.operators.genome import segments
 from strandwise.operators.tiling import pack_hits
 from strandwise.plans import annotation, archive, backfills, comparison, hit_store, ingest, modelling, scanning, study
 from strandwise.sources.workspace import materialize, shared_folder
+from strandwise.stores.regions import apply_updates
 from tests.support import configured
 
 JOBS = [
@@ -96,6 +97,23 @@ def test_a_hot_join_key_is_split(spark, monkeypatch):
     assert crowded.join(other, keys).count() == 30_000
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, either_size):
+    crowded = spark.range(12_000 * 30).selectExpr("id % 12000 AS key", "id")
+    crowded, other, keys = distribution.salt_hot_keys(crowded, spark.range(12_000).toDF("key"), ["key"], 5)
+    assert crowded.groupBy(*keys).count().where("count = 30").isEmpty()
+    assert crowded.join(other, keys).count() == 12_000 * 30
+
+
+def test_a_small_file_of_updates_that_expands_is_not_broadcast(spark, odd, tmp_path):
+    edits = odd["region_updates"].limit(1).withColumn("update_id", F.explode(F.expr("sequence(1L, 60000L)")))
+    edits = edits.withColumn("region_id", F.expr("concat(repeat('peak', 250), update_id)"))
+    edits.write.parquet(str(tmp_path / "updates"), compression="zstd")
+    updates = spark.read.parquet(str(tmp_path / "updates"))
+    assert distribution.estimated_bytes(updates) < 1 << 20
+    plan = plan_of(apply_updates(odd["regions"], updates))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_copies_of_a_hit_are_dropped_before_the_shuffle(odd):
     copies = odd["stored_hits"].limit(1).selectExpr("*", "explode(sequence(1, 100000))")
     assert {len(pack.starts) for pack in pack_hits(copies).collect()} == {1}
