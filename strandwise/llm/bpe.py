@@ -1,37 +1,35 @@
 """Byte-level byte-pair encoding with a given vocabulary.
 
-Each task packs its documents into blocks and lists the distinct words of a block. Spark's higher-order
-functions then fold the ranked merges over each of those words once, and put the documents together
-again. Nothing is shuffled, so neither a frequent word nor a growing vocabulary can slow a run down.
+Each task numbers the distinct words of its documents as they stream by. Spark's higher-order functions
+fold the ranked merges over each new word, and the documents are then put together from the results.
+Nothing is shuffled, so neither a frequent word nor an ever-growing list of words can slow a run down.
 """
 
 import base64
-import heapq
 import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType, BinaryType
 
-from strandwise import schemas
+from strandwise.llm.bpe_words import SPLIT_PATTERN, WordSplitter
 from strandwise.llm.expressions import let, literal
-from strandwise.llm.texts import ROW_BYTES, text_slices, utf8
-
-# Contractions, then letters, digits or other signs with the space before them, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 32 << 20
-# The fold is quadratic in the length of a word, so longer ones are cut into their tokens beforehand.
-LONG_WORD_BYTES = 256
-# Spark searches a map from end to end, so the rank map is cut into hash buckets of about this size.
-BUCKET_ENTRIES = 2
+from strandwise.llm.texts import limit_arrow_batches, text_slices, utf8
+from strandwise.operators.distribution import SPLIT_BYTES, estimated_bytes
+from strandwise.schemas import INT, LONG, struct
+
+# A task that has met more distinct words than this forgets them and starts again.
+KNOWN_WORDS = 1 << 21
+# Spark searches a map from end to end, so the rank map is cut into this many hash buckets.
+RANK_BUCKETS = 1 << 15
+OUTPUTS = {"token_ids": ArrayType(INT), "n_tokens": LONG, "packed_ids": BinaryType(), "decoded": BinaryType()}
+
 # Inside Spark a byte array is a string in this encoding, one character for each byte.
 _BYTE_PER_CHARACTER = "ISO-8859-1"
 
@@ -53,57 +51,59 @@ class Vocabulary:
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def pieces(self) -> pa.Array:
+        """The bytes of each id, or null where no token has it."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("token_ids",), carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Encode each row's whole ``text`` without special tokens, and return its ``carry`` columns and the ``outputs``.
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``carry`` columns and the ``token_ids`` of each row's whole ``text``, without special tokens.
+    These can be ``token_ids``, their number ``n_tokens``, ``packed_ids`` as little-endian unsigned 32-bit
+    integers, and the bytes that the ids are ``decoded`` to again, which checks the round trip in the same pass.
 
     A word that is a token stays whole. In any other, the neighbours of lowest rank merge first, the
     leftmost on a tie. A null or empty text has no tokens. Every row gives one row, whatever its id and
-    however often it repeats. Columns that are not carried are ignored, and a carried ``token_ids`` is replaced.
+    however often it repeats. Other columns are ignored, and an output replaces a carried column of its name.
     """
+    spark = docs.sparkSession
+    limit_arrow_batches(spark)
     rows = docs.select(F.struct(*carry).alias("row"), utf8("text").alias("text"))
-    document = schemas.struct(row=rows.schema["row"].dataType, slots=T.ArrayType(schemas.INT))
-    block = schemas.struct(words=T.ArrayType(T.BinaryType()), documents=T.ArrayType(document))
-    blocks = rows.mapInArrow(lambda batches: _pack_blocks(batches, vocabulary), block)
+    # The more text a task reads, the fewer of its words are new, so small partitions are joined.
+    if (size := estimated_bytes(docs)) < 2**31 * SPLIT_BYTES:
+        rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // SPLIT_BYTES))
 
-    def encode_words(rank_map: Column) -> Column:
-        words = F.transform("words", lambda word: F.decode(word, _BYTE_PER_CHARACTER))
-        return F.transform(words, lambda word: _fold_merges(word, rank_map))
+    carried = rows.schema["row"].dataType
+    block = struct(known=INT, words=ArrayType(BinaryType()), rows=ArrayType(carried), slots=ArrayType(BinaryType()))
+    blocks = rows.mapInArrow(lambda batches: _number_words(batches, vocabulary), block)
 
-    def assemble(encoded: Column) -> Column:
-        def token_ids(slots: Column) -> Column:
-            return F.flatten(F.transform(slots, lambda slot: encoded[slot])).alias("token_ids")
+    words = F.transform("words", lambda word: F.decode(word, _BYTE_PER_CHARACTER))
+    ids = let(_rank_map(vocabulary), lambda rank_map: F.transform(words, lambda word: _fold_merges(word, rank_map)))
 
-        return F.transform("documents", lambda doc: F.struct(doc["row"].alias("row"), token_ids(doc["slots"])))
-
-    encoded = blocks.select(F.inline(let(let(_rank_map(vocabulary), encode_words), assemble)))
-    return encoded.select(F.col("row").withField("token_ids", F.col("token_ids")).alias("row")).select("row.*")
+    result = struct(**{field.name: field.dataType for field in carried} | {name: OUTPUTS[name] for name in outputs})
+    pieces = vocabulary.pieces()
+    return blocks.withColumn("words", ids).mapInArrow(lambda batches: _assemble(batches, pieces, outputs), result)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null or unknown id gives U+FFFD, and a null array null."""
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    return _concatenate(token_ids, [tokens.get(rank) for rank in range(max(tokens) + 1)])
-
-
-def pack_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """Ids of the vocabulary as little-endian unsigned 32-bit integers, the form that training loaders read."""
-    return _concatenate(token_ids, [rank.to_bytes(4, "little") for rank in range(max(vocabulary.ranks.values()) + 1)])
+    pieces = vocabulary.pieces()
 
+    @F.arrow_udf("binary")
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        return pc.if_else(lists.is_valid(), _concatenate_pieces(lists, pieces), None)
 
-def _concatenate(token_ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
-    encoded = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
-    # Only strings can be joined from an array. The casts leave bytes as they are, valid UTF-8 or not.
-    table = literal(encoded, "array<binary>").cast("array<string>")
-    chosen = let(table, lambda known: F.transform(token_ids, lambda token: F.get(known, token)))
-    return F.array_join(chosen, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    return decode_ids(token_ids)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    buckets = [{} for _ in range(len(vocabulary.ranks) // BUCKET_ENTRIES)]
+    buckets = [{} for _ in range(RANK_BUCKETS)]
     for token, rank in vocabulary.ranks.items():
         key = token.decode(_BYTE_PER_CHARACTER)
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
+        buckets[zlib.crc32(key.encode()) % RANK_BUCKETS][key] = rank
     return literal(buckets, "array<map<string, int>>")
 
 
@@ -115,7 +115,7 @@ def _fold_merges(word: Column, rank_map: Column) -> Column:
     """
 
     def rank(piece: Column) -> Column:
-        return rank_map[(F.crc32(piece.cast("binary")) % F.size(rank_map)).cast("int")][piece]
+        return let(piece, lambda key: rank_map[F.crc32(key.cast("binary")).bitwiseAND(RANK_BUCKETS - 1)][key])
 
     def parts(cuts: Column, first: Column, at: Column, number: int) -> Column:
         return F.substring(word, first, F.get(cuts, at + number) - first)
@@ -124,21 +124,24 @@ def _fold_merges(word: Column, rank_map: Column) -> Column:
         ranks = F.transform(cuts, lambda cut, at: rank(parts(cuts, cut, at, 2)))
         return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
 
-    def merge(state: Column, gone: Column) -> Column:
-        def rerank(cuts: Column) -> Column:
-            ranks = F.transform(
-                cuts,
-                lambda cut, at: F.when(at >= gone, state["ranks"][at + 1])
-                .when(at < gone - 2, state["ranks"][at])
-                .otherwise(rank(parts(cuts, cut, at, 2))),
+    def merge(cuts: Column, ranks: Column, gone: Column) -> Column:
+        def rerank(left: Column) -> Column:
+            new_ranks = F.transform(
+                left,
+                lambda cut, at: F.when(at >= gone, ranks[at + 1])
+                .when(at < gone - 2, ranks[at])
+                .otherwise(rank(parts(left, cut, at, 2))),
             )
-            return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
+            return F.struct(left.alias("cuts"), new_ranks.alias("ranks"))
 
-        return let(F.array_remove(state["cuts"], state["cuts"][gone]), rerank)
+        return let(F.array_remove(cuts, cuts[gone]), rerank)
 
     def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-        return let(best, lambda gone: F.when(gone.isNull(), state).otherwise(merge(state, gone)))
+        def merge_best(ranks: Column) -> Column:
+            best = F.array_position(ranks, F.array_min(ranks)).cast("int")
+            return let(best, lambda gone: F.when(gone.isNull(), state).otherwise(merge(state["cuts"], ranks, gone)))
+
+        return let(state["ranks"], merge_best)
 
     def finish(state: Column) -> Column:
         cuts = state["cuts"]
@@ -148,63 +151,48 @@ def _fold_merges(word: Column, rank_map: Column) -> Column:
     return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
 
 
-def _pack_blocks(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct ``words``, and for each document the ``slots`` of its words among them."""
-    pattern = regex.compile(vocabulary.pattern)
-    rows, slots, size, numbers = [], [], 0, defaultdict(count().__next__)
+def _number_words(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """One row per batch: the ``words`` that are new after the first ``known``, and each document's word numbers."""
+    splitter, known = WordSplitter(vocabulary.pattern, vocabulary.ranks), pa.array([], pa.binary())
     for batch in batches:
-        done = 0
-        for texts in text_slices(batch["text"]):
-            for text in texts.to_pylist():
-                words = _short_words(pattern.findall(text.decode(errors="replace")), vocabulary.ranks)
-                slots.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                size += len(text) + ROW_BYTES
-            rows.append(batch["row"].slice(done, len(texts)))
-            done += len(texts)
-            if size >= BLOCK_BYTES:
-                yield _block(numbers, rows, slots)
-                rows, slots, size, numbers = [], [], 0, defaultdict(count().__next__)
-    if slots:
-        yield _block(numbers, rows, slots)
-
-
-def _block(words: Iterable[str | bytes], rows: list[pa.Array], slots: list[np.ndarray]) -> pa.RecordBatch:
-    columns = [pa.concat_arrays(rows), pa.array(slots, pa.list_(pa.int32()))]
-    lists = {
-        "words": pa.array(list(words), pa.binary()),
-        "documents": pa.StructArray.from_arrays(columns, ["row", "slots"]),
+        known = known if len(known) <= KNOWN_WORDS else known[:0]
+        documents = pa.concat_arrays([splitter.split(texts) for texts in text_slices(batch["text"])])
+        numbered = pa.concat_arrays([known, documents.flatten()]).dictionary_encode()
+        slots = _pack(_regroup(numbered.indices[len(known) :], documents))
+        lists = {"words": numbered.dictionary[len(known) :], "rows": batch["row"], "slots": slots}
+        block = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+        yield pa.record_batch({"known": pa.array([len(known)], pa.int32())} | block)
+        known = numbered.dictionary
+
+
+def _assemble(batches: Iterable[pa.RecordBatch], pieces: pa.Array, outputs: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Follow the blocks of :func:`_number_words` in order, their ``words`` now being lists of ids."""
+    forms = {
+        "token_ids": lambda ids: ids,
+        "n_tokens": lambda ids: ids.value_lengths().cast(pa.int64()),
+        "packed_ids": _pack,
+        "decoded": lambda ids: _concatenate_pieces(ids, pieces),
     }
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
-
-
-def _short_words(words: list[str], ranks: Mapping[bytes, int]) -> list[str | bytes]:
-    if max(map(len, words), default=0) <= LONG_WORD_BYTES // 4:
-        return words
-    short = []
-    for word in words:
-        short += _merge_by_heap(word.encode(), ranks) if len(word.encode()) > LONG_WORD_BYTES else [word]
-    return short
-
-
-def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """The same merges in the same order as the fold, in n log n steps."""
-    if word in ranks:
-        return [word]
-    ends = {start: start + 1 for start in range(len(word))}
-    starts = {end: start for start, end in ends.items()}
-    offers = []
-
-    def offer(start: int | None, middle: int, end: int | None) -> None:
-        if start is not None and end is not None and word[start:end] in ranks:
-            heapq.heappush(offers, (ranks[word[start:end]], start, middle, end))
-
-    for middle in range(1, len(word)):
-        offer(middle - 1, middle, middle + 1)
-    while offers:
-        _, start, middle, end = heapq.heappop(offers)
-        if ends.get(start) == middle and ends.get(middle) == end:
-            del ends[middle], starts[middle]
-            ends[start], starts[end] = end, start
-            offer(starts.get(start), start, end)
-            offer(start, end, ends.get(end))
-    return [word[start:end] for start, end in ends.items()]
+    known = pa.array([], pa.list_(pa.int32()))
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        known = pa.concat_arrays([known[: block["known"].as_py()], block["words"].values.cast(known.type)])
+        slots = block["slots"].as_py()
+        words = known.take(np.frombuffer(b"".join(slots), "<i4"))
+        ids = pa.ListArray.from_arrays(words.offsets.take(np.cumsum([0, *map(len, slots)]) // 4), words.values)
+        rows = block["rows"].values
+        yield pa.record_batch(dict(zip(rows.type.names, rows.flatten())) | {name: forms[name](ids) for name in outputs})
+
+
+def _concatenate_pieces(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    found = pieces.take(pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, None))
+    return pc.binary_join(_regroup(found.fill_null("\N{REPLACEMENT CHARACTER}".encode()), lists), b"")
+
+
+def _regroup(values: pa.Array, lists: pa.Array) -> pa.Array:
+    """The values in lists of the same lengths as ``lists``."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lists.value_lengths().fill_null(0))), values)
+
+
+def _pack(lists: pa.Array) -> pa.Array:
+    return pa.array([numbers.values.to_numpy().astype("<u4").tobytes() for numbers in lists], pa.binary())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def literal(value: Any, data_type: str) -> Column:

@@ -51,12 +51,9 @@ def training_sample(spark: SparkSession, data_dir: str, label: str) -> Sample:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
-    vocabulary = load_vocabulary(vocabulary_path)
-    return bpe.encode(load(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids("token_ids", vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    docs, outputs = load(spark, data_dir, "documents"), ["n_tokens", "packed_ids", "decoded"]
+    return bpe.encode(docs, load_vocabulary(vocabulary_path), outputs).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

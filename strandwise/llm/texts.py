@@ -8,9 +8,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 # Charged for each text besides its bytes, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
@@ -22,6 +23,13 @@ BYTE_CLASSES[[*range(ord(" ") + 1), 0x7F]] = SPACE
 BYTE_CLASSES[list(string.punctuation.encode())] = SYMBOL
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own setting, send tasks ``BATCH_BYTES`` at a time; Spark's default suits no text."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text. Null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

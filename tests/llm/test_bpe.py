@@ -2,13 +2,15 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from strandwise.llm import bpe, jobs, texts
+from strandwise.llm import bpe, bpe_words, jobs, texts
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
@@ -49,11 +51,21 @@ def test_ranks_in_any_order_and_many_small_blocks(spark, monkeypatch):
     draw = random.Random(1)
     tokens = list(dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(40)))
     vocabulary = bpe.Vocabulary(SINGLE_BYTES | {token: 300 + place for place, token in enumerate(tokens)})
-    monkeypatch.setattr(bpe, "BLOCK_BYTES", 2000)
-    monkeypatch.setattr(bpe, "LONG_WORD_BYTES", 12)
+    monkeypatch.setattr(bpe, "KNOWN_WORDS", 100)
+    monkeypatch.setattr(bpe_words, "LONG_WORD_BYTES", 12)
     monkeypatch.setattr(texts, "SLICE_BYTES", 900)
     rows = [(number, "".join(draw.choices("aaaabbbb ", k=300))) for number in range(60)]
-    assert_encodes_like_tiktoken(spark, rows, vocabulary)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_encodes_like_tiktoken(spark, rows, vocabulary)
+
+
+@pytest.mark.parametrize("pattern", [bpe_words.SPLIT_PATTERN, r"\S+|\s"], ids=["default", "other"])
+def test_words_are_the_matches_of_the_pattern(pattern):
+    draw, splitter = random.Random(2), bpe_words.WordSplitter(pattern, SINGLE_BYTES)
+    noise = ["".join(draw.choices("''strevmld   \n\xa0\x1cé😀9.", k=draw.randrange(12))) for _ in range(20_000)]
+    for some in (noise, [], [""], [" "]):
+        expected = [[word.encode() for word in regex.findall(pattern, text)] for text in some]
+        assert splitter.split(pa.array(some, pa.binary())).to_pylist() == expected
 
 
 def test_unknown_ids_empty_tables_and_incomplete_vocabularies(spark):
