@@ -43,14 +43,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and whether the ids decode to its text (``round_trip``)."""
-    vocabulary = jobs.load_vocabulary()
-    digested = docs.select("doc_id", "text", F.expr("sha2(coalesce(text, ''), 256) AS text_sha256"))
-    return bpe.encode(digested, vocabulary, carry=["doc_id", "text_sha256"]).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("text_sha256")).alias("round_trip"),
-    )
+    digested = docs.select("doc_id", "text", F.expr("sha2(coalesce(text, ''), 256) AS digest"))
+    encoded = bpe.encode(digested, jobs.load_vocabulary(), ["token_ids", "n_tokens", "decoded"], ["doc_id", "digest"])
+    return encoded.selectExpr("doc_id", "token_ids", "n_tokens", "sha2(decoded, 256) = digest AS round_trip")
 
 
 STAGES = [
