@@ -157,12 +157,20 @@ def _number_words(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) ->
     for batch in batches:
         known = known if len(known) <= KNOWN_WORDS else known[:0]
         documents = pa.concat_arrays([splitter.split(texts) for texts in text_slices(batch["text"])])
-        numbered = pa.concat_arrays([known, documents.flatten()]).dictionary_encode()
-        slots = _pack(_regroup(numbered.indices[len(known) :], documents))
-        lists = {"words": numbered.dictionary[len(known) :], "rows": batch["row"], "slots": slots}
+        words = documents.flatten().dictionary_encode()
+        # The known words are looked up among the batch's, which keeps the hash table small.
+        places = pc.index_in(known, words.dictionary)
+        numbers = np.full(len(words.dictionary), -1, np.int32)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(known) + np.arange(len(new))
+
+        slots = _pack(_regroup(pa.array(numbers).take(words.indices), documents))
+        lists = {"words": words.dictionary.take(new), "rows": batch["row"], "slots": slots}
         block = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
         yield pa.record_batch({"known": pa.array([len(known)], pa.int32())} | block)
-        known = numbered.dictionary
+        known = pa.concat_arrays([known, lists["words"]])
+        pa.default_memory_pool().release_unused()
 
 
 def _assemble(batches: Iterable[pa.RecordBatch], pieces: pa.Array, outputs: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +189,7 @@ def _assemble(batches: Iterable[pa.RecordBatch], pieces: pa.Array, outputs: Sequ
         ids = pa.ListArray.from_arrays(words.offsets.take(np.cumsum([0, *map(len, slots)]) // 4), words.values)
         rows = block["rows"].values
         yield pa.record_batch(dict(zip(rows.type.names, rows.flatten())) | {name: forms[name](ids) for name in outputs})
+        pa.default_memory_pool().release_unused()
 
 
 def _concatenate_pieces(lists: pa.Array, pieces: pa.Array) -> pa.Array:
