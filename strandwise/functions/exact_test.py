@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
+MAX_STEPS = 200
 # Tables this much more probable than the observed one still count as ties.
 TIE_TOLERANCE = 1e-7
 BLOCK_CELLS = 1 << 18
@@ -105,7 +106,7 @@ def _solve_log_odds(tables: np.ndarray, tail: float | None) -> np.ndarray:
         block, log_odds = tables[:, members], solutions[members]
         up, down = _ratios(block, span), _ratios(_swap_columns(block), span)
         distance, stride = np.arange(1.0, span + 1), np.sqrt((1 / (block + 1)).sum(axis=0))
-        for _ in range(200):
+        for _ in range(MAX_STEPS):
             odds = np.exp(log_odds)[:, None]
             above, below = np.cumprod(up * odds, axis=1), np.cumprod(down / odds, axis=1)
             upper = 1 + above.sum(axis=1)
@@ -119,5 +120,7 @@ def _solve_log_odds(tables: np.ndarray, tail: float | None) -> np.ndarray:
             log_odds -= step
             if np.abs(step).max() < 1e-11:
                 break
+        else:
+            raise ArithmeticError("an odds ratio did not converge")
         solutions[members] = log_odds
     return solutions

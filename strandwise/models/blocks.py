@@ -1,13 +1,15 @@
 """The region-by-motif matrix of each group, in blocks of bounded size, and fitting over such blocks.
 
 All models here learn from statistics that add up over regions. A pass measures every block against
-the current model, Spark sums the results per group, and the sums give the next model. A group that
-fits in one block has nothing to sum, so its task makes all its passes at once.
+the current model, the results are summed within each task and then per group, and the sums give the
+next model. A group that fits in one block has nothing to sum, so its task makes all its passes at once.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import groupby
 from typing import Protocol
 
 import numpy as np
@@ -15,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.operators.counting import matched_only
 from strandwise.operators.distribution import broadcast_if_small, lookup, task_count
 from strandwise.schemas import GROUP, REGION
 from strandwise.sources.workspace import materialize
 
 BLOCK_CELLS = 1 << 22
 BLOCK_REGIONS = 1 << 17
+# The most partial sums that meet in one row.
+FAN_IN = 32
 
 Vectors = dict[str, np.ndarray]
 VECTORS = "map<string, array<double>>"
@@ -29,12 +32,42 @@ VECTORS = "map<string, array<double>>"
 
 @dataclass(frozen=True)
 class Block:
-    """Some regions of one group. ``holds`` has a 1 where a region (row) has a hit of a motif (column)."""
+    """Some regions of one group as a sparse matrix: region ``rows[i]`` has a hit of motif ``motifs[i]``."""
 
-    holds: np.ndarray
+    rows: np.ndarray
+    motifs: np.ndarray
+    width: int
     is_condition: np.ndarray
     scores: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.is_condition)
+
+    def per_region(self, weights: np.ndarray) -> np.ndarray:
+        """For each region, the sum of the weights of its motifs."""
+        return np.bincount(self.rows, weights[self.motifs], len(self))
+
+    def per_motif(self, weights: np.ndarray) -> np.ndarray:
+        """For each motif, the sum of the weights of its regions."""
+        return np.bincount(self.motifs, weights[self.rows], self.width)
+
+    def together(self, some: slice = slice(None)) -> np.ndarray:
+        """How many regions hold both of two motifs, for ``some`` motifs against all."""
+        step = max(BLOCK_CELLS // max(self.width, 1), 1)
+        parts = (self._dense(first, first + step, np.float32) for first in range(0, len(self), step))
+        return sum((part[:, some].T @ part).astype(float) for part in parts)
+
+    @cached_property
+    def holds(self) -> np.ndarray:
+        """The whole matrix of ones and zeros. It is of bounded size only if the blocks were cut to be ``dense``."""
+        return self._dense(0, len(self), float)
+
+    def _dense(self, first: int, end: int, dtype: type) -> np.ndarray:
+        listed = slice(*np.searchsorted(self.rows, [first, end]))
+        holds = np.zeros((min(end, len(self)) - first, self.width), dtype)
+        holds[self.rows[listed] - first, self.motifs[listed]] = 1
+        return holds
+
 
 class Solver(Protocol):
     """An iterative fit. The first pass gets an empty model."""
@@ -62,11 +95,15 @@ class RegionMatrix:
         motif: Sequence[str] = ("motif_id",),
         carry: Sequence[str] = (),
         max_regions: int | None = None,
+        dense: bool = True,
     ) -> "RegionMatrix":
-        """Hash each group's regions into blocks. Members keep the region columns named in ``carry``."""
+        """Hash each group's regions into blocks. Members keep the region columns named in ``carry``.
+
+        A block has a bounded number of cells if it is to be ``dense``, else a bounded number of ones.
+        """
         keys = list(keys)
         rows = region_hits.selectExpr("*", f"struct({', '.join(motif)}) AS motif")
-        vocabulary = lookup(_number_motifs(rows, keys, max_regions or BLOCK_REGIONS))
+        vocabulary = lookup(_number_motifs(rows, keys, max_regions or BLOCK_REGIONS, dense))
         shape = [*keys, "block_no", "block_count", "motif_total"]
         member = ", ".join(["motifs", "grp = 'condition' AS is_condition", "score", *carry])
         blocks = (
@@ -77,8 +114,9 @@ class RegionMatrix:
             .repartition(task_count(rows.sparkSession), *keys, "block_no")
             .groupBy(*shape)
             .agg(F.expr(f"sort_array(collect_list(struct({member}))) AS members"))
+            .sortWithinPartitions(*keys)
         )
-        named = matched_only(vocabulary.selectExpr(*keys, "motif_no", "motif.*"))
+        named = vocabulary.where("motif_no IS NOT NULL").selectExpr(*keys, "motif_no", "motif.*")
         return cls(keys, named, materialize(blocks))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
@@ -95,6 +133,7 @@ class RegionMatrix:
                 model, final = {}, False
                 while not final:
                     model, final = solver.update(model, _flat(solver.measure(block, model)))
+                    model = _flat(model)
                 models.append(model)
             return pack_vectors(models)
 
@@ -103,7 +142,7 @@ class RegionMatrix:
         return reduce(DataFrame.unionByName, _fit_across_blocks(large, self.keys, solver), models)
 
 
-def _number_motifs(rows: DataFrame, keys: list[str], max_regions: int) -> DataFrame:
+def _number_motifs(rows: DataFrame, keys: list[str], max_regions: int, dense: bool) -> DataFrame:
     """Each group's motifs with their ``motif_no``, null for no hit, and its ``motif_total`` and ``block_count``."""
     group, motifs = f"PARTITION BY {', '.join(keys)}", "count(motif.motif_id)"
     numbered = (
@@ -115,66 +154,99 @@ def _number_motifs(rows: DataFrame, keys: list[str], max_regions: int) -> DataFr
             f"{motifs} OVER ({group}) AS motif_total",
         )
     )
-    sizes = rows.groupBy(*keys).agg(F.approx_count_distinct(F.xxhash64("grp", *REGION)).alias("regions"))
-    block_count = f"ceil(regions * greatest(motif_total / {BLOCK_CELLS}, 1 / {max_regions}))"
-    return numbered.join(sizes.hint("merge"), keys).selectExpr("* EXCEPT (regions)", f"{block_count} AS block_count")
+    regions = F.approx_count_distinct(F.xxhash64("grp", *REGION)).alias("regions")
+    sizes = rows.groupBy(*keys).agg(regions, F.count("*").alias("hit_rows"))
+    cells = "regions * motif_total" if dense else "least(regions * motif_total, hit_rows)"
+    block_count = f"ceil(greatest({cells} / {BLOCK_CELLS}, regions / {max_regions})) AS block_count"
+    return numbered.join(sizes.hint("merge"), keys).selectExpr("* EXCEPT (regions, hit_rows)", block_count)
 
 
 def _fit_across_blocks(blocks: DataFrame, keys: list[str], solver: Solver) -> Iterator[DataFrame]:
     """Make passes until every group has its final model, yielding the groups as they finish."""
 
-    @F.arrow_udf(VECTORS)
-    def measure(members: pa.Array, motif_total: pa.Array, models: pa.Array) -> pa.Array:
-        return pack_vectors(list(map(solver.measure, unpack_blocks(members, motif_total), unpack_vectors(models))))
+    def measure_row(block: Block, row: pa.RecordBatch) -> Vectors:
+        return solver.measure(block, *unpack_vectors(row["model"]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, totals in sum_within_task(batches, keys, measure_row):
+            yield pa.RecordBatch.from_pylist([group]).append_column("totals", pack_vectors([totals]))
 
     @F.arrow_udf(f"struct<model: {VECTORS}, final: boolean>")
-    def update(models: pa.Array, totals: pa.Array) -> pa.Array:
-        steps = list(map(solver.update, unpack_vectors(models), unpack_vectors(totals)))
+    def update(models: pa.Array, parts: pa.Array) -> pa.Array:
+        steps = list(map(solver.update, unpack_vectors(models), _sum_each(parts)))
         columns = [pack_vectors([model for model, _ in steps]), pa.array([bool(final) for _, final in steps])]
         return pa.StructArray.from_arrays(columns, ["model", "final"])
 
     active = materialize(blocks.selectExpr(*keys).distinct().selectExpr("*", f"CAST(map() AS {VECTORS}) AS model"))
-    remaining = active.count()
+    remaining, measured = active.count(), active.withColumnRenamed("model", "totals").schema
     while remaining:
-        measured = blocks.join(broadcast_if_small(active), keys).select(
-            *keys, F.explode(measure("members", "motif_total", "model")).alias("name", "vector")
+        partial = blocks.join(broadcast_if_small(active), keys).mapInArrow(measure, measured)
+        stepped = materialize(
+            _narrow_down(partial, keys)
+            .unionByName(active, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(F.first("model", True).alias("model"), F.collect_list("totals").alias("parts"))
+            .select(*keys, update("model", "parts").alias("step"))
+            .selectExpr(*keys, "step.*")
         )
-        stepped = _with_totals(active, measured, keys).select(*keys, update("model", "totals").alias("step"))
-        stepped = materialize(stepped.selectExpr(*keys, "step.*"))
         active = stepped.where("NOT final").drop("final")
         before, remaining = remaining, active.count()
         if remaining < before:
             yield stepped.where("final").drop("final")
 
 
-def _with_totals(models: DataFrame, measured: DataFrame, keys: list[str]) -> DataFrame:
-    """Each group's ``model`` beside the ``totals`` of its blocks' named vectors."""
-    return (
-        measured.selectExpr(*keys, "name", "posexplode_outer(vector) AS (place, value)")
-        .groupBy(*keys, "name", "place")
-        .agg(F.expr("if(startswith(name, 'max_'), max(value), sum(value)) AS value"))
-        .groupBy(*keys, "name")
-        .agg(F.expr("array_compact(sort_array(collect_list(struct(place, value))).value) AS vector"))
-        .unionByName(models, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.expr("first(model, true) AS model"),
-            F.expr("map_from_entries(collect_list(if(name IS NULL, NULL, struct(name, vector)))) AS totals"),
-        )
-    )
+def sum_within_task(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], measure: Callable[[Block, pa.RecordBatch], Vectors]
+) -> Iterator[tuple[dict, Vectors]]:
+    """For each run of blocks of one group: its keys, and the sum of what ``measure`` finds in each block and row."""
+    rows = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+    for group, run in groupby(rows, lambda row: row.select(keys).to_pylist()[0]):
+        measured = (measure(*unpack_blocks(row["members"], row["motif_total"]), row) for row in run)
+        yield group, reduce(_add, map(_flat, measured))
+
+
+def sum_across_tasks(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the ``totals`` of each key, of which every task has given one row."""
+    return _sum_per(_narrow_down(partial, keys), keys)
+
+
+def _narrow_down(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up in a tree until each key has about ``FAN_IN`` rows at most."""
+    sources = task_count(partial.sparkSession)
+    partial = partial.withColumn("source", F.spark_partition_id())
+    while sources > FAN_IN:
+        sources = math.ceil(sources / FAN_IN)
+        partial = _sum_per(partial.withColumn("source", F.col("source") % sources), [*keys, "source"])
+    return partial.drop("source")
+
+
+def _sum_per(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    @F.arrow_udf(VECTORS)
+    def add_up(parts: pa.Array) -> pa.Array:
+        return pack_vectors(_sum_each(parts))
+
+    return partial.groupBy(*keys).agg(F.collect_list("totals").alias("totals")).withColumn("totals", add_up("totals"))
+
+
+def _sum_each(lists: pa.Array) -> list[Vectors]:
+    return [reduce(_add, unpack_vectors(parts.values)) for parts in lists]
+
+
+def _add(left: Vectors, right: Vectors) -> Vectors:
+    return {name: (np.maximum if name.startswith("max_") else np.add)(left[name], right[name]) for name in left}
 
 
 def unpack_blocks(members: pa.Array, motif_total: pa.Array) -> Iterator[Block]:
     """The blocks in two Arrow columns, one at a time."""
     for listed, width in zip(members, motif_total.to_pylist()):
-        motifs, is_condition, scores = listed.values.flatten()[:3]
-        holds = np.zeros((len(motifs), width))
-        holds[np.repeat(np.arange(len(motifs)), motifs.value_lengths()), motifs.flatten().to_numpy()] = 1
-        yield Block(holds, is_condition.to_numpy(zero_copy_only=False), scores.to_numpy(zero_copy_only=False))
+        motifs, *facts = listed.values.flatten()[:3]
+        rows = np.repeat(np.arange(len(motifs)), motifs.value_lengths())
+        yield Block(rows, motifs.flatten().to_numpy(), width, *[fact.to_numpy(zero_copy_only=False) for fact in facts])
 
 
 def unpack_vectors(column: pa.Array) -> list[Vectors]:
-    return [_flat(dict(entries)) for entries in column.to_pylist()]
+    entries = (zip(*row.values.flatten()) for row in column)
+    return [{name.as_py(): np.array(vector.values) for name, vector in row} for row in entries]
 
 
 def pack_vectors(rows: Sequence[Vectors]) -> pa.Array:

@@ -10,8 +10,10 @@ from strandwise.models.blocks import Block, RegionMatrix, Vectors
 from strandwise.operators.distribution import lookup
 from strandwise.schemas import GROUP, REGION
 
-TOLERANCE = 1e-6
-MAX_PASSES = 50
+# A fit has converged when no weight is off by more than about this share of its standard error.
+TOLERANCE = 1e-3
+MAX_PASSES = 1000
+REMEMBERED_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,9 @@ class ConditionClassifier:
 
     With few regions this is naive Bayes, which needs little data. With many it is the joint fit, which
     does not count near-copies of a motif twice.
+
+    It is fitted by L-BFGS, so a pass returns one number per motif. The search runs over a ``point`` at
+    which the motifs are centred and scaled, and ``weights`` belong to the trial point one ``step`` away.
     """
 
     ridge: float
@@ -27,34 +32,73 @@ class ConditionClassifier:
     def measure(self, block: Block, model: Vectors) -> Vectors:
         if not model:
             groups = np.stack([block.is_condition, ~block.is_condition])
-            return {"holders": groups @ block.holds, "regions": groups.sum(axis=1)}
-        features = np.column_stack([np.ones(len(block.holds)), block.holds])
-        chance = (1 + np.tanh(features @ model["weights"] / 2)) / 2
+            return {"holders": list(map(block.per_motif, groups)), "regions": groups.sum(axis=1)}
+        logits = model["weights"][0] + block.per_region(model["weights"][1:])
+        errors = (1 + np.tanh(logits / 2)) / 2 - block.is_condition
         return {
-            "gradient": (block.is_condition - chance) @ features,
-            "curvature": (features.T * (chance * (1 - chance))) @ features,
+            "loss": (np.logaddexp(0, logits) - block.is_condition * logits).sum(),
+            "gradient": np.append(errors.sum(), block.per_motif(errors)),
         }
 
     def update(self, model: Vectors, totals: Vectors) -> tuple[Vectors, bool]:
         if not model:
-            (a, c), (conditions, controls) = totals["holders"].reshape(2, -1), totals["regions"]
-            if not (conditions and controls):
-                return {}, True
-            prior = np.append(0, np.log((a + 1) * (controls - c + 1) / ((conditions - a + 1) * (c + 1))))
-            weights = np.append(np.log(conditions / controls), np.zeros(len(a)))
-            return {"prior": prior, "weights": weights, "passes": np.zeros(1)}, False
-        weights = model["weights"]
-        pull = np.append(0, np.full(len(weights) - 1, self.ridge))
-        curvature = totals["curvature"].reshape(len(weights), -1) + np.diag(pull)
-        step = np.linalg.solve(curvature, totals["gradient"] - pull * (weights - model["prior"]))
-        largest, passes = np.abs(step).max(), model["passes"] + 1
-        changes = {"weights": weights + step / max(1, largest), "passes": passes}
-        return model | changes, largest < TOLERANCE or passes[0] >= MAX_PASSES
+            return self._start(totals)
+        offsets, gradient = model["weights"][1:] - model["prior"], totals["gradient"]
+        loss = totals["loss"] + self.ridge / 2 * offsets @ offsets
+        slope = (gradient + np.append(0, self.ridge * offsets - model["shares"] * gradient[0])) / model["scale"]
+        if np.abs(slope).max() < TOLERANCE:
+            return {"weights": model["weights"]}, True
+        if model["passes"][0] >= MAX_PASSES:
+            raise ArithmeticError("a classifier of regions did not converge")
+
+        if loss[0] > model["loss"][0] * (1 + 1e-12) + 1e-4 * model["slope"] @ model["step"]:
+            model = model | {"step": model["step"] / 2}
+        else:
+            history = model["history"].reshape(-1, 2, len(slope))
+            if model["step"] @ (slope - model["slope"]) > 0:
+                history = np.array([*history[1 - REMEMBERED_STEPS :], (model["step"], slope - model["slope"])])
+            moved = {"point": model["point"] + model["step"], "loss": loss, "slope": slope}
+            model = model | moved | {"history": history, "step": -_under_curvature(slope, history)}
+        weights = (model["point"] + model["step"]) / model["scale"]
+        weights[0] -= model["shares"] @ weights[1:]
+        return model | {"weights": weights, "passes": model["passes"] + 1}, False
+
+    def _start(self, totals: Vectors) -> tuple[Vectors, bool]:
+        (a, c), (conditions, controls) = totals["holders"].reshape(2, -1), totals["regions"]
+        if not (conditions and controls):
+            return {}, True
+        shares, curvature = (a + c) / (conditions + controls), conditions * controls / (conditions + controls)
+        scale = np.sqrt(np.append(curvature, curvature * shares * (1 - shares) + self.ridge))
+        weights = np.append(np.log(conditions / controls), np.zeros(len(a)))
+        return {
+            "prior": np.log((a + 1) * (controls - c + 1) / ((conditions - a + 1) * (c + 1))),
+            "shares": shares,
+            "scale": scale,
+            "weights": weights,
+            "point": weights * scale,
+            **dict.fromkeys(("step", "slope"), np.zeros(len(weights))),
+            "loss": np.array([np.inf]),
+            "history": np.zeros(0),
+            "passes": np.zeros(1),
+        }, False
+
+
+def _under_curvature(slope: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """The slope times the inverse curvature that earlier pairs of a step and its change in slope imply."""
+    amounts = []
+    for step, change in history[::-1]:
+        amounts.append(step @ slope / (step @ change))
+        slope = slope - amounts[-1] * change
+    for step, change in history[-1:]:
+        slope = slope * (step @ change) / (change @ change)
+    for (step, change), amount in zip(history, reversed(amounts)):
+        slope = slope + (amount - change @ slope / (step @ change)) * step
+    return slope
 
 
 def train_classifier(region_hits: DataFrame, ridge: float = 20.0) -> DataFrame:
     """``comparison, motif_id, weight`` for comparisons with both groups. The intercept has a null motif."""
-    matrix = RegionMatrix.of(region_hits, ["comparison"])
+    matrix = RegionMatrix.of(region_hits, ["comparison"], dense=False)
     return (
         matrix.fit(ConditionClassifier(ridge))
         .selectExpr("comparison", "posexplode(model.weights) AS (place, weight)")

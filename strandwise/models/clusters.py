@@ -11,51 +11,86 @@ from strandwise.models.blocks import Block, RegionMatrix, Vectors, unpack_blocks
 from strandwise.operators.distribution import lookup
 from strandwise.schemas import REGION
 
+# Clusters have settled when no more than this share of the regions would still move.
+SETTLED_SHARE = 0.001
+# The search for the first split counts this many pairs of motifs in one pass.
+PAIRS_PER_PASS = 1 << 19
+
 
 @dataclass(frozen=True)
 class KMeans:
     """Lloyd's algorithm without a random start.
 
-    While there are fewer than ``k`` clusters, the one that gains most is split in two by a single motif.
-    Every pass lowers the total squared distance, so the result is no worse than the best such split.
+    The regions are first split by the single motif that gains most, and no later pass raises the total
+    squared distance. While there are fewer than ``k`` clusters, the motif that varies most within a
+    cluster splits it, which takes only the sums that every pass has anyway.
     """
 
     k: int
 
-    def assign(self, block: Block, model: Vectors) -> np.ndarray:
+    def assign(self, block: Block, model: Vectors, which: str = "centres") -> np.ndarray:
         if not model:
-            return np.zeros(len(block.holds), int)
-        centres = model["centres"].reshape(len(model["sizes"]), block.holds.shape[1])
-        distances = (centres**2).sum(axis=1) - 2 * block.holds @ centres.T
-        return np.argmax(distances <= distances.min(axis=1, keepdims=True) + 1e-11, axis=1)
+            return np.zeros(len(block), int)
+        centres = model[which].reshape(len(model["sizes"]), block.width)
+        distances = np.array([centre @ centre - 2 * block.per_region(centre) for centre in centres])
+        return np.argmax(distances <= distances.min(axis=0) + 1e-11, axis=0)
 
     def measure(self, block: Block, model: Vectors) -> Vectors:
-        nearest, count = self.assign(block, model), len(model.get("sizes", [0]))
-        parts = [block.holds[nearest == cluster] for cluster in range(count)]
-        totals = {"sizes": [len(part) for part in parts], "sums": [part.sum(axis=0) for part in parts]}
-        return totals | {"together": [part.T @ part for part in parts]} if count < self.k else totals
+        if "searched" in model:
+            return {"together": block.together(_next_motifs(model))}
+        nearest, count, totals = self.assign(block, model), len(model.get("sizes", [0])), {}
+        if "previous" in model:
+            totals["moved"] = (nearest != self.assign(block, model, "previous")).sum()
+        if "split" in model:
+            cluster, motif = model["split"]
+            nearest[(nearest == cluster) & (block.per_region(np.arange(block.width) == motif) > 0)] = count
+            count += 1
+        members = nearest == np.arange(count)[:, None]
+        return totals | {"sizes": members.sum(axis=1), "sums": list(map(block.per_motif, members))}
 
     def update(self, model: Vectors, totals: Vectors) -> tuple[Vectors, bool]:
+        if "searched" in model:
+            return _search_first_split(model, totals["together"]), False
+        if "moved" in totals and totals["moved"][0] <= SETTLED_SHARE * totals["sizes"].sum():
+            return {"sizes": model["sizes"], "centres": model["previous"]}, True
+
         used, width = totals["sizes"] > 0, len(totals["sums"]) // len(totals["sizes"])
         sizes, sums = totals["sizes"][used], totals["sums"].reshape(len(used), width)[used]
-        if "together" in totals and width:
-            together = totals["together"].reshape(len(used), width, width)[used]
-            shifts = together - sums[:, :, None] * sums[:, None, :] / sizes[:, None, None]
-            balance = sums * (1 - sums / sizes[:, None])
-            gains = np.divide((shifts**2).sum(axis=2), balance, out=np.zeros_like(sums), where=balance > 0)
-            cluster, motif = np.unravel_index(gains.argmax(), gains.shape)
-            if gains[cluster, motif] > 0:
-                sizes, sums = np.append(sizes, sums[cluster, motif]), np.vstack([sums, together[cluster, motif]])
-                sizes[cluster] -= sizes[-1]
-                sums[cluster] -= sums[-1]
-        centres = (sums / sizes[:, None]).ravel()
-        return {"sizes": sizes, "centres": centres}, np.array_equal(centres, model.get("centres"))
+        following = {"sizes": sizes, "centres": sums / sizes[:, None]}
+        variation = sums * (1 - following["centres"])
+        divisible = len(sizes) < self.k and variation.any()
+        if not model:
+            return following | {"sums": sums, "searched": np.zeros(1), "gain": np.zeros(1)}, not divisible
+        if divisible:
+            following["split"] = np.unravel_index(variation.argmax(), variation.shape)
+        elif used.all() and "split" not in model:
+            following["previous"] = model["centres"]
+        return following, False
+
+
+def _next_motifs(model: Vectors) -> slice:
+    first = int(model["searched"][0])
+    return slice(first, first + max(PAIRS_PER_PASS // len(model["sums"]), 1))
+
+
+def _search_first_split(model: Vectors, together: np.ndarray) -> Vectors:
+    """Weigh the next few motifs. After the last, the model holds the two centres of the best split."""
+    [size], sums, some = model["sizes"], model["sums"], _next_motifs(model)
+    together, holders = together.reshape(-1, len(sums)), sums[some]
+    shifts, balance = together - np.outer(holders, sums) / size, holders * (1 - holders / size)
+    gains = np.divide((shifts**2).sum(axis=1), balance, out=np.zeros_like(balance), where=balance > 0)
+    if gains[best := gains.argmax()] > model["gain"][0]:
+        model = model | {"gain": gains[[best]], "holders": holders[[best]], "held": together[best]}
+    if some.stop < len(sums):
+        return model | {"searched": np.array([some.stop])}
+    sizes = np.append(size - model["holders"], model["holders"])
+    return {"sizes": sizes, "centres": np.stack([sums - model["held"], model["held"]]) / sizes[:, None]}
 
 
 def cluster_regions(region_hits: DataFrame, k: int = 4) -> DataFrame:
     """Give each condition region a ``cluster_no`` from 1 to ``k`` within its comparison."""
     solver = KMeans(k)
-    matrix = RegionMatrix.of(region_hits.where("grp = 'condition'"), ["comparison"], carry=REGION)
+    matrix = RegionMatrix.of(region_hits.where("grp = 'condition'"), ["comparison"], carry=REGION, dense=False)
 
     @F.arrow_udf("array<int>")
     def assign(members: pa.Array, motif_total: pa.Array, models: pa.Array) -> pa.Array:

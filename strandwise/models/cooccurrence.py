@@ -7,40 +7,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.models.blocks import RegionMatrix, unpack_blocks
+from strandwise.models import blocks
+from strandwise.operators.distribution import lookup
 from strandwise.schemas import GROUP
+from strandwise.sources.workspace import materialize
 
 
 def motif_cooccurrence(region_hits: DataFrame) -> DataFrame:
     """Per group and pair of motif ids that share a region: the regions holding each and both, and the lift.
 
-    Pairs are never listed per region. One matrix product counts them for a whole block.
+    Pairs are never listed per region. A matrix product counts them for a whole block, and they travel as
+    one vector per motif until the result is spelt out.
     """
-    matrix = RegionMatrix.of(region_hits, GROUP)
+    matrix = blocks.RegionMatrix.of(region_hits, GROUP, dense=False)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for row, block in enumerate(unpack_blocks(rows["members"], rows["motif_total"])):
-                # Motif -1 is held by every region, so its pair with itself is the size of the group.
-                holds = np.column_stack([np.ones(len(block.holds)), block.holds])
-                together = np.triu(holds.T @ holds).astype(np.int64)
-                a, b = together.nonzero()
-                group = rows.select(GROUP).take(np.full(len(a), row))
-                yield pa.record_batch([*group.columns, a - 1, b - 1, together[a, b]], [*GROUP, "a", "b", "shared"])
-
-    def names(side: str) -> DataFrame:
-        return matrix.vocabulary.selectExpr(*GROUP, f"motif_no AS {side}", f"motif_id AS motif_{side}")
+    def measure(block: blocks.Block, _: pa.RecordBatch) -> blocks.Vectors:
+        return {"margins": np.append(len(block), block.per_motif(np.ones(len(block)))), "together": block.together()}
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, totals in blocks.sum_within_task(batches, GROUP, measure):
+            # Row -1 holds the size of the group and each motif's regions; row a, what a shares with later motifs.
+            width = len(totals["margins"]) - 1
+            later = [row[a + 1 :] for a, row in enumerate(totals["together"].reshape(width, width))]
+            rows = pa.RecordBatch.from_pylist([group | {"a": a} for a in range(-1, width)])
+            yield rows.append_column("totals", blocks.pack_vectors([{"n": n} for n in (totals["margins"], *later)]))
+
+    partial = matrix.blocks.mapInArrow(count, f"comparison string, grp string, a long, totals {blocks.VECTORS}")
+    counts = materialize(blocks.sum_across_tasks(partial, [*GROUP, "a"]))
+    counts = counts.selectExpr(*GROUP, "int(a) AS a", "CAST(totals.n AS ARRAY<BIGINT>) AS shared")
+    names = matrix.vocabulary.groupBy(*GROUP).agg(F.expr("sort_array(collect_list(motif_id)) AS names"))
+    margins = counts.where("a < 0").selectExpr(*GROUP, "shared AS margins").join(names, list(GROUP))
+    partners = "arrays_zip(slice(names, a + 2, size(shared)), slice(margins, a + 3, size(shared)), shared)"
     return (
-        matrix.blocks.mapInArrow(count, "comparison string, grp string, a long, b long, shared long")
-        .groupBy(*GROUP, "a", "b")
-        .agg(F.expr("sum(shared) AS regions_both"))
-        .selectExpr("*", "max(regions_both) OVER (PARTITION BY comparison, grp) AS group_regions")
-        .where("a >= 0")
-        .selectExpr("*", *[f"max(regions_both) OVER (PARTITION BY comparison, grp, {s}) AS regions_{s}" for s in "ab"])
-        .where("a < b")
-        .join(names("a"), [*GROUP, "a"])
-        .join(names("b"), [*GROUP, "b"])
+        counts.where("a >= 0")
+        .join(lookup(margins), list(GROUP))
+        .selectExpr(
+            *GROUP,
+            "names[a] AS motif_a",
+            "margins[a + 1] AS regions_a",
+            "margins[0] AS group_regions",
+            f"{partners} AS partners",
+        )
+        .selectExpr("* EXCEPT (partners)", "inline(partners) AS (motif_b, regions_b, regions_both)")
+        .where("regions_both > 0")
         .selectExpr(
             *GROUP,
             "motif_a",

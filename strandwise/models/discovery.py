@@ -1,18 +1,20 @@
 """Learning new motifs that separate a comparison's condition sequences from its control sequences.
 
-The most enriched words become seed matrices. Each pass finds every region's best site, picks the score
-that best separates the groups, and rebuilds the matrix from the condition sites that reach it and
-their flanks (after Bailey 2021). Some regions take no part in this and are used only to test the
-finished motifs.
+All significantly enriched words become seed matrices. Each pass finds every region's best site, picks the
+score that best separates the groups, and rebuilds the matrix from the condition sites that reach it and
+their flanks (after Bailey 2021). A motif is finished when rebuilding no longer improves the separation.
+Some regions take no part in this and are used only to test the finished motifs.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.functions.letters import BASES
-from strandwise.operators.distribution import lookup
+from strandwise.operators.distribution import broadcast_if_small, lookup
 from strandwise.operators.enrichment import fisher_tests
 from strandwise.operators.genome import Background
 from strandwise.operators.hits import count_matrices
@@ -20,13 +22,17 @@ from strandwise.operators.motifs import DEFAULT_NSITES
 from strandwise.operators.scan import for_each_panel, motif_panels
 from strandwise.operators.sequences import best_windows, count_words, sections
 from strandwise.schemas import CELLS, GROUP, REGION, SIDES
-from strandwise.settings import check_probability
+from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
 from strandwise.sources.workspace import materialize
 
 SEED_CERTAINTY = 0.85
-# Words are seeds of the same motif if they share this many consecutive letters, or differ by two edits.
-SHARED_LETTERS = 4
+# Words are seeds of the same motif if one is the other shifted by up to this much, or if they differ in one letter.
+SEED_SHIFT = 1
 MIN_EDGE_BITS = 0.3
+# A rebuilt matrix counts as better if its separation has grown by this factor.
+MIN_GAIN = 1.01
+# A motif is kept beside a similar, better one if its regions favour the condition this many times as much.
+SHARPER = 2
 
 _MOTIF = ["comparison", "motif_id"]
 _PARTS = {
@@ -38,19 +44,22 @@ _PARTS = {
 
 @dataclass(frozen=True)
 class DiscoverySettings:
-    """Per comparison, up to ``max_motifs`` words of ``seed_length`` grow into motifs of up to ``max_width``."""
+    """Words of ``seed_length`` grow into motifs of up to ``max_width``.
 
-    max_motifs: int = 5
+    ``significance`` is the chance that a comparison without any signal gets a seed all the same.
+    """
+
+    significance: float = FALSE_DISCOVERY_RATE
     seed_length: int = 6
     max_width: int = 14
-    passes: int = 2
     held_out_share: float = 0.25
     random_seed: int = 0
 
     def __post_init__(self) -> None:
+        check_probability("significance", self.significance)
         check_probability("held_out_share", self.held_out_share)
-        if self.passes < 1 or self.max_width < self.seed_length:
-            raise ValueError("discovery needs at least one pass, and max_width no less than seed_length")
+        if self.max_width < self.seed_length:
+            raise ValueError("max_width must be no less than seed_length")
 
 
 def discover_motifs(
@@ -67,17 +76,12 @@ def discover_motifs(
     training = stretches.where("NOT held_out")
     sizes = lookup(regions.groupBy("comparison").agg(*_count_each_part("all")))
 
-    motifs = _seed_matrices(_seed_words(training, sizes, settings))
-    for _ in range(settings.passes):
-        sites = materialize(_best_sites(training, _pad(motifs, settings.max_width, background), background))
-        cutoffs = _best_cutoffs(sites, sizes).selectExpr(*_MOTIF, "total_score AS cutoff")
-        strong = sites.join(lookup(cutoffs), _MOTIF).where("grp = 'condition' AND total_score >= cutoff")
-        motifs = _trim(_rebuild(strong))
-
-    motifs = materialize(motifs)
+    seeds = _seed_matrices(_seed_words(training, sizes, settings))
+    motifs = _refine(seeds, training, sizes, background, settings.max_width)
     tables = _best_cutoffs(_best_sites(stretches, motifs, background), sizes).selectExpr(
         *_MOTIF,
         "separation",
+        "(with_condition_train + 1) / (with_control_train + 1) AS specificity",
         "pvalue AS pvalue_threshold",
         *[f"with_{grp}_test AS {grp}_withmotif" for grp in SIDES],
         *[f"all_{grp}_test - with_{grp}_test AS {grp}_nomotif" for grp in SIDES],
@@ -94,6 +98,22 @@ def discover_motifs(
     )
 
 
+def _refine(seeds: DataFrame, training: DataFrame, sizes: DataFrame, background: Background, width: int) -> DataFrame:
+    """Rebuild each motif until it stops improving, which it must, because the separation is bounded."""
+    active, finished = materialize(seeds.selectExpr("*", "motif_id AS consensus", "0D AS to_beat")), []
+    while True:
+        sites = materialize(_best_sites(training, _pad(active, width, background), background))
+        cutoffs = _best_cutoffs(sites, sizes).selectExpr(*_MOTIF, "total_score AS cutoff", "separation")
+        judged = materialize(active.join(cutoffs, _MOTIF))
+        finished.append(judged.where("separation <= to_beat").select(*_MOTIF, "nsites", "probs", "consensus"))
+        improved = judged.where("separation > to_beat")
+        if improved.isEmpty():
+            return materialize(reduce(DataFrame.union, finished))
+        targets = broadcast_if_small(improved.selectExpr(*_MOTIF, "cutoff", f"separation * {MIN_GAIN}D AS to_beat"))
+        strong = sites.join(targets, _MOTIF).where("grp = 'condition' AND total_score >= cutoff")
+        active = materialize(_trim(_rebuild(strong)))
+
+
 def _count_each_part(prefix: str) -> list[Column]:
     return [F.expr(f"count_if({rows}) AS {prefix}_{part}") for part, rows in _PARTS.items()]
 
@@ -112,9 +132,11 @@ def _share_stretch(word: str, other: str, letters: int) -> str:
 
 
 def _seed_words(training: DataFrame, sizes: DataFrame, settings: DiscoverySettings) -> DataFrame:
-    """Each comparison's most enriched words, passing over those that resemble a better one."""
-    alike = f"levenshtein(other, word) <= 2 OR {_share_stretch('word', 'other', SHARED_LETTERS)}"
-    passed_over = f"size(kept) = {settings.max_motifs} OR exists(kept, other -> {alike})"
+    """Each comparison's significantly enriched words, passing over those that resemble a better one."""
+    shifted = "startswith(word, substring(other, shift + 1)) OR startswith(other, substring(word, shift + 1))"
+    alike = f"levenshtein(other, word) <= 1 OR exists(sequence(1, {SEED_SHIFT}), shift -> {shifted})"
+    passed_over = f"exists(kept, other -> {alike})"
+    significant = -NormalDist().inv_cdf(settings.significance / len(BASES) ** settings.seed_length)
     chosen = f"aggregate(ranked, slice(ranked, 1, 0), (kept, word) -> if({passed_over}, kept, kept || array(word)))"
     return (
         count_words(training, GROUP, settings.seed_length)
@@ -123,7 +145,7 @@ def _seed_words(training: DataFrame, sizes: DataFrame, settings: DiscoverySettin
         .agg(*[F.expr(f"sum(if(grp = '{grp}', regions_with_motif, 0)) AS {grp}") for grp in SIDES])
         .join(sizes, "comparison")
         .selectExpr("comparison", "word", f"{_separation(*SIDES)} AS separation")
-        .where("separation > 0")
+        .where(f"separation > {significant!r}D")
         .groupBy("comparison")
         .agg(F.expr("sort_array(collect_list(struct(separation, word)), false).word AS ranked"))
         .selectExpr("comparison", f"explode({chosen}) AS motif_id")
@@ -167,8 +189,9 @@ def _best_cutoffs(sites: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _rebuild(sites: DataFrame) -> DataFrame:
     """New matrices from the given sites, with one site's worth of pseudocounts."""
-    return count_matrices(sites, _MOTIF).selectExpr(
+    return count_matrices(sites, [*_MOTIF, "to_beat"]).selectExpr(
         *_MOTIF,
+        "to_beat",
         "double(site_count) AS nsites",
         "transform(counts, row -> transform(row, n -> (n + 0.25D) / (site_count + 1))) AS probs",
     )
@@ -181,14 +204,19 @@ def _trim(motifs: DataFrame) -> DataFrame:
     return (
         motifs.selectExpr("*", f"filter(sequence(1, size(probs)), i -> {informative}) AS core")
         .where("size(core) > 0")
-        .selectExpr(*_MOTIF, "nsites", "slice(probs, core[0], array_max(core) - core[0] + 1) AS probs")
+        .selectExpr(*_MOTIF, "to_beat", "nsites", "slice(probs, core[0], array_max(core) - core[0] + 1) AS probs")
         .selectExpr("*", f"array_join(transform(probs, row -> {likeliest}), '') AS consensus")
     )
 
 
 def _drop_repeats(motifs: DataFrame, shared_letters: int) -> DataFrame:
-    """Seeds can grow into the same motif. Drop one that shares a stretch of consensus with a better one."""
-    better = """collect_list(consensus) OVER (
+    """Seeds can grow into the same motif. Drop one that shares a stretch of consensus with a better one.
+
+    A blend of two similar motifs separates better than either, so a different and much more specific one stays.
+    """
+    better = """collect_list(struct(consensus, specificity)) OVER (
         PARTITION BY comparison ORDER BY separation DESC, motif_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    repeats = f"exists(better, other -> {_share_stretch('consensus', 'other', shared_letters)})"
+    alike = _share_stretch("consensus", "other.consensus", shared_letters)
+    no_sharper = f"specificity < {SHARPER} * other.specificity"
+    repeats = f"exists(better, other -> other.consensus = consensus OR ({alike} AND {no_sharper}))"
     return motifs.selectExpr("*", f"{better} AS better").where(f"NOT {repeats}")

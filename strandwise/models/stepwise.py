@@ -22,9 +22,9 @@ class StepwiseSelection:
     min_log10_fdr: float
 
     def measure(self, block: Block, model: Vectors) -> Vectors:
-        remaining = ~block.holds[:, np.array(model.get("motif_no", []), int)].any(axis=1)
+        remaining = block.per_region(np.isin(np.arange(block.width), model.get("motif_no", []))) == 0
         groups = np.stack([remaining & block.is_condition, remaining & ~block.is_condition])
-        return {"holders": groups @ block.holds, "regions": groups.sum(axis=1)}
+        return {"holders": list(map(block.per_motif, groups)), "regions": groups.sum(axis=1)}
 
     def update(self, model: Vectors, totals: Vectors) -> tuple[Vectors, bool]:
         (a, c), (conditions, controls) = totals["holders"].reshape(2, -1), totals["regions"]
@@ -45,7 +45,7 @@ class StepwiseSelection:
 
 def select_motifs_stepwise(region_hits: DataFrame, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each comparison's picks in order, with the counts and significance at the time of picking."""
-    matrix = RegionMatrix.of(region_hits, ["comparison"], MOTIF)
+    matrix = RegionMatrix.of(region_hits, ["comparison"], MOTIF, dense=False)
     models = matrix.fit(StepwiseSelection(-math.log10(check_probability("fdr", fdr))))
     picks = models.selectExpr("*", "posexplode(CAST(model.motif_no AS ARRAY<INT>)) AS (step, motif_no)")
     return matrix.with_names(picks).selectExpr(

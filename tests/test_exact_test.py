@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from strandwise.functions.exact_test import conditional_odds, neg_log10_pvalues
+from strandwise.operators import enrichment
+from strandwise.schemas import CELLS
 from tests import naive
 
 INF = math.inf
@@ -76,3 +79,9 @@ def test_billions_of_regions_agree_with_the_normal_approximation():
     strength, *ratios = solve(*table)
     assert strength == pytest.approx(-math.log10(math.erfc(abs(log_ratio) / error / math.sqrt(2))), rel=1e-4)
     assert np.log(ratios) == pytest.approx(log_ratio + 1.959964 * error * np.array([0, -1, 1]), rel=1e-4)
+
+
+def test_an_odds_ratio_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("strandwise.functions.exact_test.MAX_STEPS", 1)
+    with pytest.raises(PythonException, match="did not converge"):
+        enrichment.odds_ratios(spark.createDataFrame([(3, 5, 9, 2)], list(CELLS))).collect()

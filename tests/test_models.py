@@ -2,13 +2,14 @@
 
 import itertools
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from strandwise import schemas
-from strandwise.models import classifier, clusters, permutation, score_regression, stepwise
+from strandwise.models import blocks, classifier, clusters, cooccurrence, permutation, score_regression, stepwise
 from strandwise.plans import modelling
 from strandwise.plans.archive import contingency_tables
 from strandwise.plans.inputs import DataFolder
@@ -174,6 +175,30 @@ def test_the_classifier_does_not_count_a_copied_motif_twice(spark, either_size):
     assert scored[0].condition_probability == scored[2].condition_probability
 
 
+def test_a_classifier_that_does_not_converge_is_an_error(archive, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_PASSES", 1)
+    with pytest.raises(PythonException, match="did not converge"):
+        classifier.train_classifier(archive).collect()
+
+
+def test_a_thousand_motifs_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_REGIONS", 300)
+    monkeypatch.setattr(blocks, "FAN_IN", 4)
+    # Each region has the ten motifs of one of four classes, two of which make the condition, and five at random.
+    motifs = "transform(sequence(0, 14), n -> if(n < 10, id % 4 * 10 + n, 40 + pmod(xxhash64(id, n), 1000)))"
+    region = "'c' AS comparison", "if(id % 4 < 2, 'condition', 'control') AS grp", "'chr1' AS chrom"
+    place = "id AS region_start", "id + 1 AS region_end", "'+' AS region_strand", "0D AS region_score"
+    rows = spark.range(4000).selectExpr(*region, *place, f"explode(CAST({motifs} AS ARRAY<STRING>)) AS motif_id")
+
+    classes = clusters.cluster_regions(rows, k=2).selectExpr("region_start % 4", "cluster_no").distinct().collect()
+    assert sorted(number for _, number in classes) == [1, 2]
+
+    held = [sorted(motifs) for key, motifs in naive.profiles(rows.collect()).items() if key[1] == "control"]
+    expected = Counter(pair for motifs in held for pair in itertools.combinations(motifs, 2))
+    pairs = cooccurrence.motif_cooccurrence(rows).where("grp = 'control'").select("motif_a", "motif_b", "regions_both")
+    assert {(a, b): count for a, b, count in pairs.collect()} == expected
+
+
 @pytest.mark.parametrize("block_regions", [1000, 3])
 def test_permutation_pvalues_approach_full_enumeration(spark, monkeypatch, block_regions):
     monkeypatch.setattr(permutation, "SHUFFLE_BLOCK_REGIONS", block_regions)

@@ -87,3 +87,22 @@ def test_discovery_finds_planted_motifs_and_nothing_in_noise(spark, tmp_path):
     catalog = motif_catalog(meme.parse_motifs(meme.read_meme_files(spark, f"{tmp_path}/out/discovered.meme")))
     hits = scan_genome(DataFolder(spark, data_dir)["genome"], catalog, ScanSettings(1e-4, both_strands=True)).collect()
     assert sites <= {(hit.motif_alt_id, hit.motif_start // 100) for hit in hits}
+
+
+def test_discovery_has_no_limit_on_the_number_of_motifs(spark, tmp_path):
+    planted = "TGACGTCA CCAATGGG GATAAGAT CACGTGAC TTTCGCGC AGGTCAAA GCCTCCAG ATGCAAAT CTAGTTAC".split()
+    rng, genome, regions = random.Random(2), [], []
+    for number in range(3600):
+        path, text = ("planted", "plain", "noise")[number % 3], random_dna(rng, 100)
+        for slot, word in enumerate(rng.sample(planted, 3) if path == "planted" else ()):
+            at = 30 * slot + rng.randrange(8, 24)
+            text = text[:at] + word + text[at + len(word) :]
+        genome.append(("chr1", 120 * number, text))
+        regions.append((path, "chr1", 120 * number, 120 * number + 100, None, None, "+"))
+    pairs = {"signal": ("planted", "plain"), "noise": ("noise", "plain")}
+    comparisons = [(name, grp, grp, path, 0, 0) for name in pairs for grp, path in zip(SIDES, pairs[name])]
+    data_dir = write_tables(tmp_path, {"genome": genome, "regions": regions, "comparisons": comparisons})
+
+    found = modelling.discover_motifs(spark, data_dir).where("motif_pos = 1").collect()
+    assert {motif.comparison for motif in found} == {"signal"}
+    assert set(planted) <= {motif.motif_alt_id for motif in found if motif.log10_fdr > 3}
