@@ -1,6 +1,7 @@
 """Scanning a genome for every window that matches a motif better than chance allows."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strandwise import schemas
@@ -19,6 +20,7 @@ from strandwise.functions.matching import Windows, tail_probabilities
 from strandwise.operators.genome import Background, base_frequencies, segments, window_counts
 from strandwise.operators.motifs import score_matrices
 from strandwise.settings import FORWARD, ScanSettings, check_probability
+from strandwise.sources.workspace import materialize, scratch_table
 
 # The matrix positions that one pass over the sequences carries; about three thousand typical motifs.
 PANEL_POSITIONS = 1 << 15
@@ -32,22 +34,43 @@ class Panel(NamedTuple):
     max_width: int
 
 
-def motif_panels(catalog: DataFrame, background: Background, label: str = "motif_alt_id") -> list[Panel]:
-    """Score the catalog and broadcast it: as one panel if it fits, else as several."""
-    scored = score_matrices(catalog, background).selectExpr("motif_id", label, "scores")
-    groups, positions = [[]], 0
-    for motif_id, value, scores in scored.toLocalIterator():
-        if positions and positions + len(scores) > PANEL_POSITIONS:
-            groups, positions = [*groups, []], 0
-        groups[-1].append((motif_id, value, np.array(scores, np.int32)))
-        positions += len(scores)
-    broadcast = catalog.sparkSession.sparkContext.broadcast
-    return [Panel(broadcast(motifs), max((len(scores) for *_, scores in motifs), default=1)) for motifs in groups]
+class Panels(NamedTuple):
+    """A catalog in ``size`` panels, which ``load`` broadcasts by number."""
+
+    size: int
+    max_width: int
+    load: Callable[[int], Panel]
 
 
-def for_each_panel(panels: Sequence[Panel], search: Callable[[Panel], DataFrame]) -> DataFrame:
-    """The rows of one search per panel."""
-    return reduce(DataFrame.unionByName, map(search, panels))
+def motif_panels(catalog: DataFrame, background: Background, label: str = "motif_alt_id") -> Panels:
+    """Score the catalog: as one panel if it fits, else as a stored table from which panels are loaded in turn."""
+    scored = score_matrices(catalog, background).selectExpr("motif_id", label, "scores")
+
+    def broadcast(rows: list[Row]) -> Panel:
+        motifs = [(motif_id, value, np.array(scores, np.int32)) for motif_id, value, scores in rows]
+        max_width = max((len(row.scores) for row in rows), default=1)
+        return Panel(catalog.sparkSession.sparkContext.broadcast(motifs), max_width)
+
+    first = scored.take(PANEL_POSITIONS + 1)
+    if sum(len(row.scores) for row in first) <= PANEL_POSITIONS:
+        only = broadcast(first)
+        return Panels(1, only.max_width, lambda _: only)
+    stored = materialize(scored)
+    [(positions, max_width)] = stored.selectExpr("sum(size(scores))", "max(size(scores))").collect()
+    size = math.ceil(positions / PANEL_POSITIONS)
+    panel_no = F.pmod(F.xxhash64("motif_id", label), size)
+    return Panels(size, max_width, lambda number: broadcast(stored.where(panel_no == number).collect()))
+
+
+def for_each_panel(panels: Panels, search: Callable[[Panel], DataFrame]) -> DataFrame:
+    """The rows of one search per panel. Of several, each is finished and released before the next is loaded."""
+    if panels.size == 1:
+        return search(panels.load(0))
+    found = []
+    for panel in map(panels.load, range(panels.size)):
+        found.append(scratch_table(search(panel)))
+        panel.motifs.destroy()
+    return reduce(DataFrame.unionByName, found)
 
 
 def scan_genome(
@@ -68,9 +91,7 @@ def find_matches(
     )
 
 
-def scan_segments(
-    stretches: DataFrame, panels: Sequence[Panel], background: Background, settings: ScanSettings
-) -> DataFrame:
+def scan_segments(stretches: DataFrame, panels: Panels, background: Background, settings: ScanSettings) -> DataFrame:
     """The hits of all panels in segments that were prepared for the widest of their motifs."""
     return matches_to_hits(for_each_panel(panels, lambda panel: _match(stretches, panel, background, settings)))
 

@@ -141,7 +141,7 @@ def count_words(stretches: DataFrame, groups: Sequence[str], length: int) -> Dat
 def best_sites(regions: DataFrame, genome: DataFrame, catalog: DataFrame, background: Background) -> DataFrame:
     """Each motif's best window in each region, read along its strand, however weak it is."""
     panels = motif_panels(catalog, background)
-    stretches = materialize(sections(regions, genome, max(panel.max_width for panel in panels)))
+    stretches = materialize(sections(regions, genome, panels.max_width))
     return for_each_panel(panels, lambda panel: best_windows(stretches, panel, background))
 
 

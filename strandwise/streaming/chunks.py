@@ -50,7 +50,7 @@ class ChunkScanner(StoredStream):
         self._panels, self._background, self._settings = motif_panels(catalog, background), background, settings
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        reach = max(panel.max_width for panel in self._panels) - 1
+        reach = self._panels.max_width - 1
         chunks = pieces(stream, SEGMENT_SPAN)
         stretches = as_segments(chunks)
         return super().writer(stretches.unionByName(_seams(chunks, reach)) if reach else stretches)
@@ -59,7 +59,7 @@ class ChunkScanner(StoredStream):
         return self.batches.read("hits", schemas.HITS).drop("version")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = materialize(rows) if len(self._panels) > 1 else rows
+        rows = materialize(rows) if self._panels.size > 1 else rows
         scan_segments(rows, self._panels, self._background, self._settings).write.parquet(f"{folder}/hits")
 
 
