@@ -28,7 +28,7 @@ WITH lines AS (
 numbered AS (
     SELECT *, count(*) FILTER (words[1] = 'MOTIF') OVER (PARTITION BY db_path ORDER BY line_no) AS motif_no,
            len(words) = 4 AND list_bool_and([regexp_full_match(word, '{_NUMBER}') FOR word IN words]) AS is_row,
-           ltrim(line, e' \t\r') ^@ 'letter-probability matrix' AS is_header
+           line ^@ 'letter-probability matrix' AS is_header
     FROM lines WHERE len(words) > 0),
 entries AS (
     SELECT db_path, motif_no, arg_min(words, line_no) AS names, min(line_no) FILTER (is_header) AS header_no,

@@ -14,7 +14,7 @@ PREAMBLE = "MEME version 4\n\nALPHABET= ACGT\n\nstrands: + -\n\nBackground lette
 
 _GAP = r"[ \t\r]"
 _ENTRY_START = rf"\n{_GAP}*MOTIF(?![^ \t\r\n])"
-_MATRIX_HEADER = rf"(?s)\n{_GAP}*letter-probability matrix([^\n]*)(.*)"
+_MATRIX_HEADER = r"(?s)\nletter-probability matrix([^\n]*)(.*)"
 _MATRIX_ROW = rf"^{_GAP}*{NUMBER}(?:{_GAP}+{NUMBER}){{3}}{_GAP}*\z"
 
 
