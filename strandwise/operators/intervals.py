@@ -43,7 +43,7 @@ def join_bins(
     else:
         if how == "inner":
             binned, placed, keys = salt_hot_keys(binned, placed, keys)
-        if piled and not placed.isStreaming:
+        if piled:
             placed, binned, keys = salt_hot_keys(placed, binned, keys)
         binned = binned.hint("merge")
     same_bin = " AND ".join(f"{key} = _{key}" for key in keys)

@@ -1,7 +1,7 @@
 """Folders that Parquet files arrive in, and the commit step that all stored streams share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,15 @@ from pyspark.sql.types import StructType
 from strandwise.sources.files import FileSystem
 from strandwise.stores.batches import BatchStore, Commit
 
+BATCH_BYTES = 1 << 30
 MIN_BATCHES_TO_COMPACT = 8
 MAX_LIVE_BATCHES = 64
 
 
 def read_deliveries(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The files in ``inbox`` and its subfolders as a stream, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
+    """The files in ``inbox`` and its subfolders as a stream, in batches of ``BATCH_BYTES`` or of ``max_files``."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
@@ -31,11 +32,12 @@ def backfill(
 ) -> None:
     """Feed an existing table to a streaming job in instalments, stopping the job after each.
 
-    A backfill that was interrupted goes on where it stopped. Live files can follow in ``<folder>/inbox``.
+    Rows are dealt out in turn, so copies of a row arrive apart, as retries do. A backfill that was
+    interrupted goes on where it stopped. Live files can follow in ``<folder>/inbox``.
     """
     spark, inbox = history.sparkSession, f"{folder}/inbox"
     files, backlog = FileSystem(spark, folder), BatchStore(spark, f"{folder}/backlog")
-    parted = history.withColumn("instalment", F.expr(f"pmod(xxhash64(*), {instalments})"))
+    parted = history.withColumn("instalment", F.expr(f"monotonically_increasing_id() % {instalments}"))
     waiting = backlog.folder(backlog.latest() or backlog.commit_folder(parted.write.partitionBy("instalment").parquet))
     files.make_folder(inbox)
     writer = job(read_deliveries(spark, inbox, history.schema))
@@ -87,11 +89,11 @@ class CompactingStream(StoredStream):
         """Rewrite the current rows as one batch."""
         commits = self.batches.commits()
         if len(commits) > 1:
-            self.batches.commit(self._snapshot(), commits[-1].note, snapshot=True)
+            self.batches.commit_folder(self._write_snapshot, commits[-1].note, snapshot=True)
 
     @abstractmethod
-    def _snapshot(self) -> Mapping[str, DataFrame]:
-        """The tables of a single batch that stands for all so far."""
+    def _write_snapshot(self, folder: str) -> None:
+        """Write the tables of a single batch that stands for all so far."""
 
 
 def _worth_compacting(commits: list[Commit]) -> bool:

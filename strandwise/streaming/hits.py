@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from strandwise import schemas
 from strandwise.operators.containment import contained_pairs
 from strandwise.operators.distribution import lookup
 from strandwise.operators.regions import Design
-from strandwise.schemas import CELLS, HIT, MOTIF, REGION, REGION_SET, SIDES
-from strandwise.stores.batches import BatchStore
+from strandwise.schemas import CELLS, HIT, INT, LONG, MOTIF, REGION_SET, SIDES, STRING
+from strandwise.sources.workspace import materialize
+from strandwise.stores.zones import near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream
 
-_COUNTS = StructType([schemas.ENRICHMENT[name] for name in ("comparison", *MOTIF, *CELLS)])
+_HELD = schemas.struct(region_set=LONG, motif_id=STRING, motif_alt_id=STRING)
+_MEETINGS = schemas.struct(_HELD, chrom=STRING, region_start=LONG, region_strand=STRING, zone=INT)
+_COUNTS = schemas.struct(_HELD, count=LONG)
 
 
 def first_reports(hits: DataFrame) -> DataFrame:
@@ -40,39 +41,48 @@ class HitCollector(CompactingStream):
     def _write(self, rows: DataFrame, folder: str) -> None:
         first_reports(rows).write.parquet(f"{folder}/hits")
 
-    def _snapshot(self) -> dict[str, DataFrame]:
-        return {"hits": self.rows()}
+    def _write_snapshot(self, folder: str) -> None:
+        self.rows().write.parquet(f"{folder}/hits")
 
 
-class LiveContingency:
+class LiveContingency(CompactingStream):
     """The with-and-without counts of every comparison, while hits are still arriving.
 
-    The state is one key per region and motif that have met. It is bounded by the static regions, not by
-    the stream, so it needs no watermark and no hit is dropped for being late.
+    The store has a row for each region and motif that have met. That is bounded by the static regions, not
+    by the stream, so no hit is dropped for being late. A batch reads only the regions and meetings in its
+    own zones, and adds the meetings that are new along with their counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, design: Design, merged_sets: DataFrame):
-        self.batches, self._design, self._regions = BatchStore(spark, root), design, merged_sets
+        super().__init__(spark, root)
+        self._design, self._regions = design, zoned_copy(with_zones(merged_sets))
         totals = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_regions") for grp in SIDES]
         sizes = design.per_group(merged_sets.groupBy(*REGION_SET).count())
         self._totals = lookup(sizes.groupBy("comparison").agg(*totals))
 
-    def writer(self, hits: DataFrame) -> DataStreamWriter:
-        """The sink for a stream of hits. The caller picks a trigger and starts it."""
-        met = contained_pairs(self._regions, hits).selectExpr(*REGION_SET, *REGION, *MOTIF).dropDuplicates()
-        counts = met.groupBy(*REGION_SET, *MOTIF).count().writeStream.outputMode("complete")
-        return counts.foreachBatch(self._publish).option("checkpointLocation", f"{self.batches.root}/_stream")
-
     def rows(self) -> DataFrame:
-        return self.batches.read("counts", _COUNTS).drop("version")
-
-    def _publish(self, counts: DataFrame, batch_id: int) -> None:
         holders = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_withmotif") for grp in SIDES]
-        tables = (
-            self._design.per_group(counts)
+        return (
+            self._design.per_group(self.batches.read("counts", _COUNTS))
             .groupBy("comparison", *MOTIF)
             .agg(*holders)
             .join(self._totals, "comparison")
             .withColumns({f"{grp}_nomotif": F.expr(f"{grp}_regions - {grp}_withmotif") for grp in SIDES})
+            .select("comparison", *MOTIF, *CELLS)
         )
-        self.batches.commit({"counts": tables.selectExpr(*_COUNTS.names)}, batch_id, snapshot=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        regions = self._regions.where(near(rows.selectExpr(f"{zone_at('motif_chrom', 'motif_start')} AS zone")))
+        pairs = contained_pairs(regions, rows).withColumn("zone", F.expr(zone_at("chrom", "region_start")))
+        met = materialize(pairs.select(*_MEETINGS.names).distinct())
+        self._record(met.subtract(self._meetings().where(near(met))), folder)
+
+    def _write_snapshot(self, folder: str) -> None:
+        self._record(self._meetings(), folder)
+
+    def _meetings(self) -> DataFrame:
+        return self.batches.read("table=met", _MEETINGS).drop("version")
+
+    def _record(self, meetings: DataFrame, folder: str) -> None:
+        written = write_zoned(meetings, f"{folder}/table=met")
+        written.groupBy(*REGION_SET, *MOTIF).count().write.parquet(f"{folder}/counts")

@@ -1,6 +1,7 @@
 """Streams of regions: annotated as they arrive, kept merged, or kept at their latest edit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.operators.containment import containment_join
@@ -10,12 +11,13 @@ from strandwise.schemas import GROUP, REGION
 from strandwise.session import run_together
 from strandwise.sources.workspace import materialize
 from strandwise.stores.regions import latest_updates, live_regions
+from strandwise.stores.zones import near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream, StoredStream
 
 TOUCH_BIN = 1024
 
 # Spark finds the partitions of a table only if every folder above them is named like one.
-_ANNOTATED = "table=region_hits"
+_ANNOTATED, _ADDED, _RETIRED = "table=region_hits", "table=added", "table=retired"
 _MERGED = schemas.struct(
     comparison=schemas.STRING,
     grp=schemas.STRING,
@@ -29,11 +31,15 @@ _MERGED = schemas.struct(
 
 
 class RegionAnnotator(StoredStream):
-    """Appends each arriving region's hits for every group that uses its file, and quarantines bad regions."""
+    """Appends each arriving region's hits for every group that uses its file, and quarantines bad regions.
+
+    The hits are laid out by zone when the stream starts, and a batch reads only the zones that it touches.
+    """
 
     def __init__(self, spark: SparkSession, root: str, design: Design, hits: DataFrame):
         super().__init__(spark, root)
-        self._design, self._hits = design, hits.selectExpr(*schemas.HITS.names)
+        placed = hits.selectExpr(*schemas.HITS.names, f"{zone_at('motif_chrom', 'motif_start')} AS zone")
+        self._design, self._hits = design, zoned_copy(placed)
 
     def rows(self) -> DataFrame:
         # A folder name cannot be empty, so Spark reads an empty comparison name back as null.
@@ -42,7 +48,8 @@ class RegionAnnotator(StoredStream):
     def _write(self, rows: DataFrame, folder: str) -> None:
         def annotate() -> None:
             extended = materialize(self._design.extended_sets(rows))
-            region_hits = self._design.per_group(containment_join(extended, self._hits))
+            hits = self._hits.where(near(with_zones(extended))).drop("zone")
+            region_hits = self._design.per_group(containment_join(extended, hits))
             region_hits.hint("rebalance", *GROUP).write.partitionBy(*GROUP).parquet(f"{folder}/{_ANNOTATED}")
 
         rejected = self._design.rejected(rows, for_merging=False)
@@ -54,6 +61,7 @@ class RegionMerger(CompactingStream):
 
     A batch retires the stored regions that it overlaps and adds what they become, so it writes only what
     changed. A region's member count grows with every fusion, which makes each version of it distinct.
+    Regions are stored in every zone that they touch, and a batch reads only its own zones.
     """
 
     def __init__(self, spark: SparkSession, root: str, design: Design):
@@ -61,21 +69,25 @@ class RegionMerger(CompactingStream):
         self._design = design
 
     def rows(self) -> DataFrame:
-        commits = self.batches.commits()
-        added = self.batches.read("added", _MERGED, commits).drop("version")
-        retired = self.batches.read("retired", _MERGED, commits[1:])
-        return added.join(retired, [*GROUP, *REGION, "member_count"], "left_anti")
+        return self._stored(F.expr(f"zone = {zone_at('chrom', 'region_start')}"))
+
+    def _stored(self, copies: Column) -> DataFrame:
+        commits, schema = self.batches.commits(), schemas.struct(_MERGED, zone=schemas.INT)
+        added = self.batches.read(_ADDED, schema, commits).where(copies)
+        retired = self.batches.read(_RETIRED, schema, commits[1:]).where(copies)
+        return added.join(retired, [*GROUP, *REGION, "member_count"], "left_anti").select(*_MERGED.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         members = self._design.extended(rows).selectExpr(*GROUP, *REGION, "1L AS member_count", "region_score")
         if self.batches.latest():
             members = materialize(members)
-            _overlapping(self.rows(), members).write.parquet(f"{folder}/retired")
-            members = members.unionByName(rows.sparkSession.read.schema(_MERGED).parquet(f"{folder}/retired"))
-        merge_counted_regions(members).write.parquet(f"{folder}/added")
+            fused = materialize(_overlapping(self._stored(near(with_zones(members))), members))
+            write_zoned(with_zones(fused), f"{folder}/{_RETIRED}")
+            members = members.unionByName(fused)
+        write_zoned(with_zones(merge_counted_regions(members)), f"{folder}/{_ADDED}")
 
-    def _snapshot(self) -> dict[str, DataFrame]:
-        return {"added": self.rows()}
+    def _write_snapshot(self, folder: str) -> None:
+        write_zoned(with_zones(self.rows()), f"{folder}/{_ADDED}")
 
 
 def _overlapping(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -100,5 +112,5 @@ class RegionEdits(CompactingStream):
     def _write(self, rows: DataFrame, folder: str) -> None:
         latest_updates(rows).write.parquet(f"{folder}/updates")
 
-    def _snapshot(self) -> dict[str, DataFrame]:
-        return {"updates": self._winners()}
+    def _write_snapshot(self, folder: str) -> None:
+        self._winners().write.parquet(f"{folder}/updates")

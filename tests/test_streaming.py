@@ -1,16 +1,19 @@
 """Each stream is killed before one commit and after another, and must still end with the batch result."""
 
 import random
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from strandwise import schemas
+from strandwise.operators import distribution
 from strandwise.operators.motifs import motif_catalog
 from strandwise.plans import annotation_sql, backfills, backfills_sql, scanning_sql
 from strandwise.sources.files import FileSystem
 from strandwise.sources.tables import SCHEMAS
+from strandwise.stores import zones
 from strandwise.streaming import deliveries
 from strandwise.streaming.chunks import ChunkScanner
 from strandwise.streaming.deliveries import read_deliveries, run_until_caught_up
@@ -99,3 +102,42 @@ def test_an_interrupted_backfill_goes_on_and_live_files_can_follow(spark, awkwar
     assert edits.rows().isEmpty()
     with pytest.raises(ValueError, match="ahead of its stream's checkpoint"):
         edits.apply(spark.createDataFrame(removals, schemas.REGION_UPDATES), batch_id=0)
+
+
+@pytest.mark.parametrize("kind", [RegionAnnotator, RegionMerger, LiveContingency], ids=lambda kind: kind.__name__)
+def test_a_batch_reads_no_files_of_other_chromosomes(spark, odd, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(zones, "output_folder", lambda *_: f"{tmp_path}/static")
+    table, static_inputs, _ = STREAMS[kind]
+    job = kind(spark, f"{tmp_path}/store", *[getattr(odd, name) for name in static_inputs])
+    job.apply(odd[table], 0)
+
+    # The files of every zone but those of chr2 are corrupted on purpose, so reading one would fail.
+    [(zone,)] = spark.sql(f"SELECT {zones.zone_at(repr('chr2'), '0')}").collect()
+    others = [part for part in tmp_path.rglob("zone=*/part-*") if part.parent.name != f"zone={zone}"]
+    for part in others:
+        part.write_bytes(bytes(part.stat().st_size))
+    job.apply(odd[table].where(f"{'chrom' if table == 'regions' else 'motif_chrom'} = 'chr2'"), 1)
+    assert others and len(job.batches.commits()) == 2
+
+
+def test_a_pile_of_arriving_hits_is_split(spark, odd, tmp_path, as_if_large, monkeypatch):
+    hot_keys, piles = distribution.hot_keys, []
+
+    def watched(rows, *arguments):
+        piles.append(((hot := hot_keys(rows, *arguments)) is not None, "motif_start" in rows.columns))
+        return hot
+
+    monkeypatch.setattr(distribution, "hot_keys", watched)
+    odd["stored_hits"].limit(1).selectExpr("*", "explode(sequence(1, 99))").write.parquet(f"{tmp_path}/inbox")
+    counts = LiveContingency(spark, f"{tmp_path}/store", odd.design, odd.merged_sets)
+    run_until_caught_up(counts.writer(read_deliveries(spark, f"{tmp_path}/inbox", schemas.STORED_HITS)))
+    assert (True, True) in piles
+
+
+def test_batches_are_bounded_and_copies_arrive_apart(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "BATCH_BYTES", 1)
+    copies = odd["stored_hits"].limit(1).selectExpr("*", "explode(sequence(1, 4)) AS copy").repartition(2).drop("copy")
+    collector = HitCollector(spark, f"{tmp_path}/store")
+    deliveries.backfill(copies, str(tmp_path), collector.writer, instalments=2)
+    assert len(collector.batches.commits()) == len(list(Path(tmp_path, "inbox").rglob("part-*"))) == 4
+    assert collector.rows().count() == 1
