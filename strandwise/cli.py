@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 from strandwise.plans.archive import compare_region_files
 from strandwise.plans.hit_store import gather
-from strandwise.plans.study import StudyInputs, StudyOutputs, run_study
+from strandwise.plans.publishing import publish
+from strandwise.plans.study import StudyOutputs, run_study
+from strandwise.plans.study_inputs import Group, StudyFiles
+from strandwise.schemas import SIDES
 from strandwise.session import build_session
 from strandwise.settings import FALSE_DISCOVERY_RATE, PVALUE_THRESHOLD, ScanSettings
 from strandwise.sources.bed import read_hits
@@ -32,11 +35,11 @@ def run_configured_study(spark: SparkSession, settings: Mapping[str, Any], outpu
     """Run the study that the contents of a settings file describe. The README shows its format."""
     scan = ScanSettings(float(settings.get("fimo-pval", PVALUE_THRESHOLD)), bool(settings.get("find-revcomp")))
     groups = [
-        (str(name), grp, str(group.get("label", grp)), group["path"], group["upstream"], group["dnstream"])
+        Group(str(name), grp, str(group.get("label", grp)), group["path"], group["upstream"], group["dnstream"])
         for name, comparison in (settings.get("comparisons") or {}).items()
         for grp, group in comparison.items()
     ]
-    inputs = StudyInputs.from_files(spark, settings["genome"]["fasta"], settings["motif_databases"], groups)
+    inputs = StudyFiles(spark, settings["genome"]["fasta"], settings["motif_databases"], groups)
     return run_study(inputs, output, scan, float(settings.get("enrichment-fdr", FALSE_DISCOVERY_RATE)))
 
 
@@ -50,8 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         if outputs.index is not None:
             for comparison, folder in outputs.index.orderBy("comparison").toLocalIterator():
                 print("comparison", comparison, folder, sep="\t")
+        if arguments.publish:
+            publish(spark, outputs.exports, arguments.publish)
     elif arguments.command == "compare":
-        compare_region_files(spark, arguments.name, arguments.condition, arguments.control, arguments.output)
+        sides = zip(SIDES, arguments.labels, (arguments.condition, arguments.control))
+        compare_region_files(spark, [(arguments.name, *side) for side in sides], arguments.output, arguments.fdr)
     else:
         gather(read_hits(spark, arguments.hit_files), arguments.output)
 
@@ -65,11 +71,14 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", parents=[shared], help="bring a whole study up to date")
     study.add_argument("settings", help="YAML or JSON file")
+    study.add_argument("--publish", metavar="FOLDER", help="also copy the text outputs to fixed paths in this folder")
 
     compare = commands.add_parser("compare", parents=[shared], help="test two groups of annotated regions")
     compare.add_argument("condition", help="14-column TSV file or folder")
     compare.add_argument("control", help="14-column TSV file or folder")
     compare.add_argument("--name", default="condition-v-control", help="name of the comparison")
+    compare.add_argument("--labels", nargs=2, default=SIDES, help="what to call the two groups")
+    compare.add_argument("--fdr", type=float, default=FALSE_DISCOVERY_RATE, help="false discovery rate of the calls")
 
     gathering = commands.add_parser("gather", parents=[shared], help="sort the hit files of several scans into one")
     gathering.add_argument("hit_files", nargs="+", help="BED6+2 files or folders")

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.operators.containment import contained_pairs
+from strandwise.operators.distribution import settings_lookup
 from strandwise.schemas import GROUP, MOTIF, REGION, SIDES
 
 
-def stack_groups(condition: DataFrame, control: DataFrame, comparison: str, labels: tuple[str, str]) -> DataFrame:
-    """Tag two tables as the groups of one comparison. Equal labels still give two groups."""
+def stack_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tag rows that know their ``file`` with the ``comparison``, ``grp`` and ``group_label`` listed for that file.
 
-    def tagged(rows: DataFrame, grp: str, label: str) -> DataFrame:
-        tags = {"comparison": comparison, "grp": grp, "group_label": label}
-        return rows.select(*[F.lit(value).alias(name) for name, value in tags.items()], "*")
-
-    return tagged(condition, "condition", labels[0]).unionByName(tagged(control, "control", labels[1]))
+    A file may serve several groups, and equal labels still give separate groups.
+    """
+    return rows.join(settings_lookup(groups), "file").drop("file")
 
 
 def matched_only(region_hits: DataFrame) -> DataFrame:
     """The rows that hold a hit."""
-    return region_hits.where("motif_id IS NOT NULL")
+    return region_hits.where("motif_start >= 0")
 
 
 def count_regions(region_hits: DataFrame, groups: Sequence[str] = GROUP, motif: Sequence[str] = MOTIF) -> DataFrame:
@@ -34,31 +33,37 @@ def count_regions(region_hits: DataFrame, groups: Sequence[str] = GROUP, motif:
     ``motif`` names the columns that tell motifs apart, null matching null. A row whose first such
     column is null holds no hit.
     """
-    return _tally(region_hits, region_hits, groups, REGION, motif).where("regions_with_motif IS NOT NULL")
+    return tally_regions(region_hits, groups, motif).where("regions_with_motif IS NOT NULL")
+
+
+def tally_regions(region_hits: DataFrame, groups: Sequence[str] = GROUP, motif: Sequence[str] = MOTIF) -> DataFrame:
+    """The rows of :func:`count_regions`, and one without a motif for each group, from a single pass."""
+    roles = f"explode(if({motif[0]} IS NULL, array(false), array(false, true))) AS as_holder"
+    counts = (
+        region_hits.selectExpr(*groups, *REGION, *motif, roles)
+        .groupBy(*groups, *[F.expr(f"if(as_holder, {name}, NULL) AS {name}") for name in motif])
+        .agg(F.count_distinct(*REGION).alias("count"))
+    )
+    return _with_group_sizes(counts, groups, motif)
 
 
 def count_regions_holding(
     regions: DataFrame, hits: DataFrame, groups: Sequence[str], motif: Sequence[str] = MOTIF
 ) -> DataFrame:
     """:func:`count_regions` for distinct, materialized regions and the hits of the whole genome."""
-    numbered = regions.selectExpr(*groups, *REGION, "monotonically_increasing_id() AS region_no")
-    pairs = contained_pairs(numbered.drop("region_strand"), hits)
-    return _tally(numbered, pairs, groups, ["region_no"], motif).where("regions_with_motif IS NOT NULL")
-
-
-def _tally(
-    regions: DataFrame, pairs: DataFrame, groups: Sequence[str], region: Sequence[str], motif: Sequence[str]
-) -> DataFrame:
-    """The counts, and one row without a motif for each group, partitioned by the first group column."""
-    distinct_regions = f"count(DISTINCT {', '.join(region)})"
-    sizes = regions.groupBy(*groups).agg(F.expr(f"{distinct_regions} AS group_regions"))
-    return (
-        pairs.where(f"{motif[0]} IS NOT NULL")
-        .groupBy(*groups, *motif)
-        .agg(F.expr(f"{distinct_regions} AS regions_with_motif"))
-        .unionByName(sizes, allowMissingColumns=True)
-        .repartition(groups[0])
-        .withColumn("group_regions", F.expr(f"max(group_regions) OVER (PARTITION BY {', '.join(groups)})"))
+    numbered = regions.selectExpr(*groups, *REGION[:3], "monotonically_increasing_id() AS region_no")
+    holders = contained_pairs(numbered, hits).groupBy(*groups, *motif).agg(F.count_distinct("region_no").alias("count"))
+    counts = holders.unionByName(regions.groupBy(*groups).count(), allowMissingColumns=True)
+    return _with_group_sizes(counts, groups, motif).where("regions_with_motif IS NOT NULL")
+
+
+def _with_group_sizes(counts: DataFrame, groups: Sequence[str], motif: Sequence[str]) -> DataFrame:
+    """A group's row without a motif counts all its regions. The result is partitioned by the first group column."""
+    return counts.repartition(groups[0]).selectExpr(
+        *groups,
+        *motif,
+        f"if({motif[0]} IS NULL, NULL, count) AS regions_with_motif",
+        f"max(count) OVER (PARTITION BY {', '.join(groups)}) AS group_regions",
     )
 
 
@@ -100,7 +105,7 @@ def region_totals(region_hits: DataFrame) -> DataFrame:
 def one_group_motifs(region_hits: DataFrame) -> DataFrame:
     """The motifs that get no table because only one group of their comparison holds them."""
     return (
-        _tally(region_hits, region_hits, GROUP, REGION, MOTIF)
+        tally_regions(region_hits)
         .selectExpr(
             "*",
             "count(motif_id) OVER (PARTITION BY comparison, motif_id, motif_alt_id) AS holders",

@@ -16,6 +16,7 @@ from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
 
 # Statistics that agree to this many digits rank as equal.
 TIE_DIGITS = 9
+CALL_COLUMNS = (*MOTIF, "motif_label", "log10_fdr", "log2_odds_ratio", "verdict", "condition_label", "control_label")
 
 
 def fisher_exact(tables: DataFrame, cells: Sequence[str] = CELLS) -> DataFrame:
@@ -95,13 +96,17 @@ def classify_motifs(enrichment: DataFrame, fdr: float = FALSE_DISCOVERY_RATE) ->
 
 
 def volcano_calls(enrichment: DataFrame, groups: DataFrame, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Everything a volcano plot shows. ``groups`` is any table with ``comparison, grp, group_label``."""
+    """Everything a volcano plot shows."""
+    return labelled_calls(enrichment, groups, fdr).select("comparison", *CALL_COLUMNS)
+
+
+def labelled_calls(enrichment: DataFrame, groups: DataFrame, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+    """:func:`classify_motifs` with both labels. ``groups`` is any table with ``comparison, grp, group_label``."""
     labels = groups.groupBy("comparison").agg(
         F.expr("max(if(grp = 'condition', group_label, NULL)) AS condition_label"),
         F.expr("max(if(grp = 'control', group_label, NULL)) AS control_label"),
     )
-    shown = ["comparison", *MOTIF, "motif_label", "log10_fdr", "log2_odds_ratio", "verdict"]
-    return classify_motifs(enrichment, fdr).selectExpr(*shown).join(labels, "comparison")
+    return classify_motifs(enrichment, fdr).join(labels, "comparison")
 
 
 def motif_recurrence(tables: DataFrame, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:

@@ -11,6 +11,8 @@ from strandwise.schemas import GROUP, REGION
 # A normal kernel is under 1e-22 this many bandwidths out, far below the least density reported.
 KERNEL_REACH = 10
 MIN_DENSITY = 1e-9
+# A bias score below this is zero, and scores this close are tied.
+MIN_BIAS = 1e-6
 
 
 def relative_positions(region_hits: DataFrame) -> DataFrame:
@@ -68,3 +70,46 @@ def approx_region_counts(region_hits: DataFrame, relative_error: float = 0.02) -
         .groupBy(*GROUP, "motif_id")
         .agg(F.expr("count(*) AS hit_rows"), regions.alias("approx_regions"))
     )
+
+
+def preferred_distances(region_hits: DataFrame, step: int = 5, steps_per_window: int = 4) -> DataFrame:
+    """Per group and motif: the window of distances from the downstream end with the greatest excess of hits.
+
+    By chance a hit takes each of its ``places`` in the region equally often. Hits are summed per window that
+    holds them, and per ``step`` of their number of places, from which every window's expectation follows.
+    """
+    motif, span = [*GROUP, "motif_id"], steps_per_window
+    distance = "if(region_strand = '+', region_end - motif_end, motif_start - region_start)"
+    places = "(region_end - region_start - (motif_end - motif_start) + 1)"
+    windows = f"sequence(greatest({distance} div {step} - {span - 1}, 0), {distance} div {step})"
+    seen = f"transform({windows}, bin -> struct(bin AS bin, 1 AS hits, 0D AS density))"
+    events = f"inline({seen} || array(struct({places} div {step} AS bin, 0 AS hits, 1 / {places} AS density)))"
+    of_motif = f"PARTITION BY {', '.join(motif)}"
+    within = f"{of_motif} ORDER BY bin DESC RANGE {span - 1} PRECEDING"
+    beyond = f"{of_motif} ORDER BY bin DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {span} PRECEDING"
+    # A hit whose places end beyond the window can fall anywhere in it; one whose places end within, only before that.
+    expected = f"""{span * step} * coalesce(sum(density) OVER ({beyond}), 0)
+                   + sum(endings) OVER ({within}) - bin * {step} * sum(density) OVER ({within})"""
+    excess = "window_hits * ln(window_hits / expected_hits) - window_hits + expected_hits"
+    return (
+        matched_only(region_hits)
+        .select(*motif, *REGION, "motif_start", "motif_end")
+        .distinct()
+        .selectExpr(*motif, events)
+        .groupBy(*motif, "bin")
+        .agg(F.sum("hits").alias("hits"), F.expr("count_if(hits = 0) AS endings"), F.sum("density").alias("density"))
+        .selectExpr(
+            *motif,
+            f"sum(endings) OVER ({of_motif}) AS hit_count",
+            f"bin * {step} AS window_start",
+            "hits AS window_hits",
+            f"{expected} AS expected_hits",
+        )
+        .where("window_hits > 0")
+        .withColumn("bias_score", F.expr(f"if(window_hits > expected_hits AND {excess} >= {MIN_BIAS}, {excess}, 0D)"))
+        .withColumn("is_top", F.expr(f"bias_score >= max(bias_score) OVER ({of_motif}) - {MIN_BIAS}"))
+        .where("is_top")
+        .groupBy(*motif, "hit_count")
+        .agg(F.expr("min(struct(window_start, window_hits, expected_hits, bias_score)) AS best"))
+        .select(*motif, "hit_count", "best.*")
+    )

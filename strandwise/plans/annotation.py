@@ -5,19 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from strandwise import schemas
 from strandwise.operators import containment, hits, regions, sampling, sequences
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import GROUP, REGION_SET
+from strandwise.schemas import REGION_SET
 from strandwise.session import run_together
 from strandwise.sources import tsv
 from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.regions import RegionTable
 
 
-def export_region_hits(design: regions.Design, region_sets: DataFrame, found: DataFrame, path: str) -> DataFrame:
-    """Join materialized region sets to their hits, write a gzip TSV folder per group, and return the rows."""
-    region_hits = design.per_group(containment.containment_join(region_sets, found))
-    filled_groups = design.per_group(region_sets.selectExpr(*REGION_SET).distinct())
-    tsv.write_region_hits(region_hits, path, design.comparisons.join(filled_groups, list(GROUP), "left_anti"))
-    return region_hits
+def find_region_hits(region_sets: DataFrame, found: DataFrame) -> containment.RegionHits:
+    """Join materialized region sets that list their ``groups`` to their hits, in the order of the files."""
+    return containment.RegionHits.find(region_sets, found, [*REGION_SET, *schemas.REGION])
+
+
+def export_region_hits(design: regions.Design, region_hits: containment.RegionHits, path: str) -> None:
+    """Write a gzip TSV folder for every group of the design."""
+    rows = region_hits.rows("groups", tsv.region_text()).selectExpr("inline(groups)", "*")
+    tsv.write_sorted_region_hits(rows, design.comparisons, path)
 
 
 def validate_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,13 +64,16 @@ def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> D
     design, given = data.design, data["regions"]
 
     def prepare() -> DataFrame:
-        return design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given))
+        sets = design.merged_sets(given, with_members=True) if merge else design.extended_sets(given)
+        return materialize(design.with_groups(sets))
 
     def quarantine() -> None:
         design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions")
 
     prepared, found, _ = run_together(spark, prepare, lambda: data.hits, quarantine)
-    return export_region_hits(design, prepared, found, f"{output}/region_hits")
+    region_hits = find_region_hits(prepared, found)
+    export_region_hits(design, region_hits, f"{output}/region_hits")
+    return region_hits.rows("groups", *schemas.BED6.names).selectExpr("inline(groups)", "* EXCEPT (groups)")
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ INSIDE = "motif_chrom = chrom AND motif_start >= region_start AND motif_end <= r
 
 GROUP_REGIONS = "SELECT * FROM comparisons JOIN regions USING (file_path)"
 
-_WIDENED = f"""
+WIDENED = f"""
 SELECT *, least(chrom_size, greatest(0, region_start::HUGEINT - if(region_strand = '-', dnstream, upstream))) AS low,
           least(chrom_size, greatest(0, region_end::HUGEINT + if(region_strand = '-', upstream, dnstream))) AS high
 FROM ({GROUP_REGIONS}) LEFT JOIN ({CHROM_SIZES}) USING (chrom)
@@ -17,7 +17,7 @@ FROM ({GROUP_REGIONS}) LEFT JOIN ({CHROM_SIZES}) USING (chrom)
 EXTENDED_REGIONS = f"""
 SELECT comparison, grp, chrom, low::BIGINT AS region_start, high::BIGINT AS region_end,
        region_id, region_score, region_strand
-FROM ({_WIDENED}) AS r
+FROM ({WIDENED}) AS r
 WHERE chrom_size IS NOT NULL AND r.region_start BETWEEN 0 AND r.region_end AND low < high
 """
 
@@ -26,7 +26,7 @@ WITH outcomes AS (
     SELECT comparison, grp,
            CASE WHEN chrom_size IS NULL THEN 1 WHEN region_start NOT BETWEEN 0 AND region_end THEN 2
                 WHEN low >= high THEN 3 WHEN region_strand IN ('+', '-') THEN 5 ELSE 4 END AS outcome
-    FROM ({_WIDENED}))
+    FROM ({WIDENED}))
 SELECT *, min(usable) OVER (PARTITION BY comparison) > 0 AS runnable
 FROM (SELECT comparison, grp, file_path, count(outcome) AS region_rows,
              count(*) FILTER (outcome = 1) AS unknown_chrom, count(*) FILTER (outcome = 2) AS bad_interval,

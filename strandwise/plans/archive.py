@@ -8,22 +8,81 @@ from strandwise.operators import counting, enrichment, profiles, robustness
 from strandwise.plans.comparison import export_enrichment
 from strandwise.plans.inputs import DataFolder
 from strandwise.schemas import CELLS, GROUP, REGION
-from strandwise.settings import FALSE_DISCOVERY_RATE
+from strandwise.session import run_together
+from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
 from strandwise.sources import tsv
-from strandwise.sources.workspace import output_folder
+from strandwise.sources.files import SOURCE_FILE, FileSystem, list_files, partition_folders
+from strandwise.sources.tables import small_table
+from strandwise.sources.workspace import materialize, output_folder
 
-
-def compare_region_hits(region_hits: DataFrame, output: str, comparisons: DataFrame | None = None) -> DataFrame:
-    """Rank the motifs of every comparison, and write one result file for each under ``results``."""
-    table = enrichment.enrichment_table(counting.contingency_tables(counting.count_regions(region_hits)))
-    return export_enrichment(table, region_hits if comparisons is None else comparisons, f"{output}/results")
+GROUP_LIST = (*GROUP, "group_label", "path")
 
 
-def compare_region_files(spark: SparkSession, comparison: str, condition: str, control: str, output: str) -> DataFrame:
-    """:func:`compare_region_hits` for two groups given as 14-column TSV files or folders, gzipped or not."""
-    groups = [tsv.read_region_hits(spark, path) for path in (condition, control)]
-    region_hits = counting.stack_groups(*groups, comparison, labels=(condition, control))
-    return compare_region_hits(region_hits, output, spark.createDataFrame([(comparison,)], "comparison string"))
+def compare_region_hits(region_hits: DataFrame, output: str) -> DataFrame:
+    """Rank the motifs of every comparison, and write one result file for each under ``results``."""
+    tally = materialize(counting.tally_regions(region_hits))
+    return export_enrichment(_ranked(tally), tally, f"{output}/results")
+
+
+def compare_region_files(
+    spark: SparkSession, groups: Sequence[Sequence[str]], output: str, fdr: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
+    """Test all comparisons of ``groups`` in one pass, and write each one's ``results`` and labelled ``calls``.
+
+    A group is a row of ``GROUP_LIST``. Its path is a 14-column TSV file or a folder of parts, gzipped or not.
+    """
+    check_probability("fdr", fdr)
+    files = [(tags, file) for *tags, path in groups for file in list_files(spark, path)]
+    tagged = small_table(spark, [(*tags, file.uri) for tags, file in files], [*GROUP_LIST[:-1], "file"])
+    rows = tsv.read_region_hits(spark, sorted({file.path for _, file in files})).selectExpr("*", SOURCE_FILE)
+    tally = _labelled_tally(counting.stack_groups(rows, tagged))
+
+    listed = small_table(spark, groups, GROUP_LIST)
+    calls = materialize(enrichment.labelled_calls(_ranked(tally), listed, fdr))
+    run_together(
+        spark,
+        lambda: tsv.write_enrichment(calls, listed, f"{output}/results"),
+        lambda: tsv.write_enrichment(calls, listed, f"{output}/calls", enrichment.CALL_COLUMNS),
+    )
+    return calls
+
+
+def compare_group_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fdr: float = FALSE_DISCOVERY_RATE,
+    group_list: str | None = None,
+) -> DataFrame:
+    """Test every comparison from separate condition and control files, with both labels and a call per motif.
+
+    ``group_list`` is a TSV with the columns of ``GROUP_LIST``. Without one, the archive is first exported
+    as such files and their list.
+    """
+    check_probability("fdr", fdr)
+    output = output_folder(spark, output, "group-files")
+    group_list = group_list or export_group_files(DataFolder(spark, data_dir).archive, output)
+    listed = tsv.parse_lines(FileSystem(spark, group_list).read_text(group_list))
+    return compare_region_files(spark, [[group[name] for name in GROUP_LIST] for group in listed], output, fdr)
+
+
+def export_group_files(archive: DataFrame, output: str) -> str:
+    """Write a gzip TSV folder for each labelled group, and return the path of the list of them."""
+    files, folder = FileSystem(archive.sparkSession, output), f"{output}/region_hits"
+    tsv.write_region_hits(archive, folder)
+    comparisons = partition_folders(files, folder)
+    groups = sorted(archive.select(*GROUP_LIST[:-1]).distinct().collect())
+    rows = [(*group, f"{folder}/{comparisons[group.comparison]}/grp={group.grp}") for group in groups]
+    files.write_text(f"{output}/groups.tsv", tsv.format_lines(GROUP_LIST, rows))
+    return f"{output}/groups.tsv"
+
+
+def _labelled_tally(region_hits: DataFrame) -> DataFrame:
+    return materialize(counting.tally_regions(region_hits, [*GROUP, "group_label"]))
+
+
+def _ranked(tally: DataFrame) -> DataFrame:
+    return enrichment.enrichment_table(counting.contingency_tables(tally.repartition("comparison")))
 
 
 def compare_region_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,8 +129,8 @@ def odds_ratios(spark: SparkSession, data_dir: str, confidence: float = 0.95) ->
 
 def volcano_calls(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each tested motif called enriched, depleted or not significant: the data of a volcano plot."""
-    table = enrichment.enrichment_table(contingency_tables(spark, data_dir))
-    return enrichment.volcano_calls(table, DataFolder(spark, data_dir).archive, fdr)
+    tally = _labelled_tally(DataFolder(spark, data_dir).archive)
+    return enrichment.volcano_calls(_ranked(tally), tally, fdr)
 
 
 def motif_recurrence(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -100,6 +159,11 @@ def position_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.position_density(DataFolder(spark, data_dir).archive)
 
 
+def preferred_motif_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance from the regions' downstream end at which each motif's hits gather beyond chance."""
+    return profiles.preferred_distances(DataFolder(spark, data_dir).archive)
+
+
 def rank_regions_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row order of a hit heatmap: condition above control, each by score."""
     return profiles.rank_regions(DataFolder(spark, data_dir).archive)

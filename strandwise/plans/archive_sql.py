@@ -202,3 +202,34 @@ _BY_ORIENTATION = tables_of(
     "motif_id, motif_alt_id, orientation",
 )
 ORIENTATION_TESTS = f"SELECT * EXCLUDE (neg_log10_p) FROM ({tests_of(_BY_ORIENTATION)})"
+
+_AS_READ_BACK = f"SELECT * REPLACE (nullif(nullif(motif_alt_id, ''), 'NA') AS motif_alt_id) FROM ({ARCHIVE})"
+
+LABELLED_ENRICHMENT = f"""
+WITH labels AS (SELECT DISTINCT comparison, grp, group_label FROM archived_region_hits)
+SELECT e.*, coalesce(motif_alt_id, motif_id) AS motif_label,
+       CASE WHEN log10_fdr <= 2 THEN 'not_significant' WHEN log2_odds_ratio < 0 THEN 'depleted' ELSE 'enriched' END
+           AS verdict,
+       x.group_label AS condition_label, y.group_label AS control_label
+FROM ({enrichment_of(_AS_READ_BACK)}) AS e JOIN labels AS x USING (comparison) JOIN labels AS y USING (comparison)
+WHERE x.grp = 'condition' AND y.grp = 'control'
+"""
+
+PREFERRED_DISTANCES = f"""
+WITH hits AS MATERIALIZED (
+    SELECT *, if(region_strand = '+', region_end - motif_end, motif_start - region_start) AS distance,
+           region_end - region_start - (motif_end - motif_start) + 1 AS places
+    FROM (SELECT DISTINCT {REGION}, motif_id, motif_start, motif_end FROM archived_region_hits WHERE motif_start >= 0)),
+windows AS (
+    SELECT DISTINCT comparison, grp, motif_id, 5 * (distance // 5 - unnest(range(4))) AS window_start FROM hits),
+counted AS (
+    SELECT comparison, grp, motif_id, count(*) AS hit_count, window_start,
+           count(*) FILTER (distance - window_start BETWEEN 0 AND 19) AS window_hits,
+           sum(greatest(0, least(20, places - window_start)) / places) AS expected_hits
+    FROM windows JOIN hits USING (comparison, grp, motif_id) WHERE window_start >= 0 GROUP BY ALL),
+scored AS (
+    SELECT * EXCLUDE (excess), if(window_hits > expected_hits AND excess >= 1e-6, excess, 0) AS bias_score
+    FROM (SELECT *, window_hits * ln(window_hits / expected_hits) - window_hits + expected_hits AS excess FROM counted))
+SELECT * FROM (FROM scored QUALIFY bias_score >= max(bias_score) OVER (PARTITION BY comparison, grp, motif_id) - 1e-6)
+QUALIFY window_start = min(window_start) OVER (PARTITION BY comparison, grp, motif_id)
+"""

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from strandwise.operators import robustness, sequences
 from strandwise.operators.counting import contingency_tables, count_regions_holding
 from strandwise.operators.distribution import lookup, task_count
-from strandwise.operators.enrichment import enrichment_table, fisher_tests
+from strandwise.operators.enrichment import classify_motifs, enrichment_table, fisher_tests
 from strandwise.operators.regions import Design
 from strandwise.operators.scan import scan_genome
+from strandwise.operators.targets import motif_targets
 from strandwise.plans.inputs import DataFolder
 from strandwise.schemas import COMPARISONS, GROUP, MOTIF, REGION_SET
 from strandwise.session import run_together
-from strandwise.settings import BOTH_STRANDS, ScanSettings
+from strandwise.settings import BOTH_STRANDS, FALSE_DISCOVERY_RATE, ScanSettings
 from strandwise.sources import tsv
 from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.batches import BatchStore
@@ -25,8 +26,12 @@ from strandwise.stores.results import ResultTable, stale_comparisons
 
 def compare(design: Design, merged_sets: DataFrame, hits: DataFrame) -> DataFrame:
     """The ranked result of every comparison, from its merged regions and the hits of the whole genome."""
-    counts = design.per_group(count_regions_holding(merged_sets, hits, REGION_SET))
-    return enrichment_table(contingency_tables(counts.repartition("comparison")))
+    return compare_counts(design, count_regions_holding(merged_sets, hits, REGION_SET))
+
+
+def compare_counts(design: Design, counts: DataFrame) -> DataFrame:
+    """The ranked result of every comparison, from the regions with each motif in each region set."""
+    return enrichment_table(contingency_tables(design.per_group(counts).repartition("comparison")))
 
 
 def export_enrichment(enrichment: DataFrame, comparisons: DataFrame, path: str) -> DataFrame:
@@ -66,6 +71,14 @@ def _compare_and_export(
     return export_enrichment(compare(design, merged, hits), design.comparisons, f"{output}/results")
 
 
+def enriched_motif_targets(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+    """The condition's original sites that carry each enriched motif: the candidate targets to examine next."""
+    data = DataFolder(spark, data_dir)
+    merged, hits = run_together(spark, lambda: data.merged_sets, lambda: data.hits)
+    enriched = classify_motifs(compare(data.design, merged, hits), fdr).where("verdict = 'enriched'")
+    return motif_targets(data.design, data["regions"], hits, enriched)
+
+
 def refresh_stale_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """After region files were edited, redo only the comparisons that use them, from the stored hits.
 

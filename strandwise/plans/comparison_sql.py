@@ -10,6 +10,7 @@ from strandwise.plans.annotation_sql import (
     REGION,
     REGION_SEQUENCES,
     UPDATED_REGIONS,
+    WIDENED,
 )
 from strandwise.plans.archive_sql import enrichment_of, tables_of, tests_of
 from strandwise.plans.scanning_sql import HITS_ON_BOTH_STRANDS
@@ -79,3 +80,23 @@ SELECT comparison, word, condition_withmotif AS condition_withword, condition_no
        control_withmotif AS control_withword, control_nomotif AS control_noword, log10_fdr
 FROM ({tests_of(tables_of(_REGION_WORDS, "word", "length(word) = 6 AND NOT contains(word, 'N')"))})
 """
+
+ENRICHED_MOTIF_TARGETS = f"""
+WITH sites AS MATERIALIZED (
+    SELECT DISTINCT comparison, chrom, region_start, region_end, region_id, region_strand, low, high FROM ({WIDENED})
+    WHERE grp = 'condition' AND region_strand IN ('+', '-') AND chrom_size IS NOT NULL
+      AND region_start BETWEEN 0 AND region_end AND low < high),
+hits AS MATERIALIZED (
+    SELECT comparison, h.* FROM ({STORED_HIT_ENRICHMENT}) AS e JOIN stored_hits AS h
+    ON h.motif_id = e.motif_id AND h.motif_alt_id IS NOT DISTINCT FROM e.motif_alt_id
+    WHERE log10_fdr > 2 AND log2_odds_ratio >= 0)
+SELECT s.comparison, motif_id, motif_alt_id, chrom, region_start, region_end, region_id, region_strand,
+       count(DISTINCT (motif_start, motif_end, motif_strand)) OVER target AS hit_count, motif_logpval AS best_logpval,
+       if(region_strand = '+', motif_start - region_start, region_end - motif_end) AS hit_offset,
+       motif_strand = region_strand AS same_strand
+FROM sites AS s JOIN hits AS h
+ON s.comparison = h.comparison AND motif_chrom = chrom AND motif_start >= low AND motif_end <= high
+WINDOW target AS (
+    PARTITION BY s.comparison, motif_id, motif_alt_id, chrom, region_start, region_end, region_id, region_strand)
+QUALIFY row_number() OVER (target ORDER BY motif_logpval DESC, motif_start, motif_end, motif_strand) = 1
+"""

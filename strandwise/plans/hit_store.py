@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandwise.operators import hits, neighbours
 from strandwise.plans.inputs import DataFolder
-from strandwise.sources import bed
+from strandwise.sources import bed, tsv
+from strandwise.sources.files import FileSystem, partition_folders
+from strandwise.sources.tables import small_table
 from strandwise.sources.workspace import materialize, output_folder, write_table
 from strandwise.stores.rescans import LatestHits
 
+# The UTC day of a row, whatever the time zone of the session.
+_DAY = "string(date_from_unix_date(int(floor(unix_seconds(written_at) / 86400)))) AS batch_day"
+
 
 def gather(scans: DataFrame, output: str) -> DataFrame:
     """Write hits as one position-sorted ``hits.bed``, and return them with their line numbers."""
@@ -47,6 +53,54 @@ def upsert_rescanned_hits(spark: SparkSession, data_dir: str, output: str | None
     return table.rows()
 
 
+def compact_hit_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fold the daily batches of a hit store into one, and account for the rows of each old batch and motif.
+
+    Days of ``stored_hits`` (UTC) that the store lacks are loaded first, each as the run ``load-<day>``. Nothing
+    is removed: ``superseded.tsv`` lists each old folder with the run that wrote it and alone may remove it.
+    """
+    output = output_folder(spark, output, "compaction")
+    table = LatestHits(spark, f"{output}/store")
+    _load_by_day(table, DataFolder(spark, data_dir)["stored_hits"])
+    table.compact("compaction")
+
+    old, live = table.batches.superseded(), table.batches.commits()
+    listed = tsv.format_lines(["folder", "removable_by"], [(table.batches.folder(it), it.note["run"]) for it in old])
+    FileSystem(spark, output).publish_text(f"{output}/superseded.tsv", listed, f"{output}/earlier")
+
+    runs = small_table(spark, [(str(it.version), it.note["run"]) for it in old], ["version", "removable_by"])
+    kept = table.stored_rows([commit for commit in live if commit.folds]).groupBy(F.expr(_DAY), "motif_id")
+    kept = kept.agg(F.count("*").alias("kept_rows"), F.avg("motif_logpval").alias("mean_logpval"))
+    return (
+        table.mark_current(table.stored_rows(old))
+        .groupBy(F.expr(_DAY), "motif_id", F.col("version").cast("string"))
+        .agg(F.count("*").alias("stored_rows"), F.expr("count_if(NOT is_current) AS replaced_rows"))
+        .join(runs, "version")
+        .join(kept, ["batch_day", "motif_id"], "left")
+        .fillna({"kept_rows": 0})
+        .selectExpr(
+            "batch_day",
+            "motif_id",
+            "removable_by",
+            "stored_rows",
+            "replaced_rows",
+            "kept_rows",
+            "stored_rows - replaced_rows - kept_rows AS repeated_rows",
+            "mean_logpval",
+        )
+    )
+
+
+def _load_by_day(table: LatestHits, scans: DataFrame) -> None:
+    spark, dated = scans.sparkSession, scans.selectExpr("*", _DAY)
+    dated.write.partitionBy("batch_day").parquet(folder := output_folder(spark, None, "days"))
+    by_day = spark.read.schema(dated.schema).parquet(folder)
+    loaded = {commit.note["run"] for commit in table.batches.superseded() + table.batches.commits()}
+    for day in sorted(partition_folders(FileSystem(spark, folder), folder)):
+        if f"load-{day}" not in loaded:
+            table.append(by_day.where(F.col("batch_day") == day), f"load-{day}")
+
+
 def verify_stored_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find stale scans by checking their hits against the genome, and quarantine the ``unconfirmed_hits``."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output, "verified")

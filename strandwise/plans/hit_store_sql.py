@@ -125,3 +125,15 @@ relatives(motif_id, relative) AS (
     SELECT motif_id, next FROM relatives JOIN links USING (relative))
 SELECT motif_id, min(relative) AS family_id, count(*) AS family_size FROM relatives GROUP BY motif_id
 """
+
+FOLDED_BATCHES = """
+WITH ranked AS (
+    SELECT *, strftime(make_timestamp(epoch_us(written_at)), '%Y-%m-%d') AS batch_day,
+           rank() OVER (PARTITION BY motif_id, motif_chrom ORDER BY written_at DESC, scan_id DESC) = 1 AS is_current
+    FROM (SELECT *, count(*) AS copies FROM stored_hits GROUP BY ALL))
+SELECT batch_day, motif_id, 'load-' || batch_day AS removable_by, sum(copies)::BIGINT AS stored_rows,
+       sum(if(is_current, 0, copies))::BIGINT AS replaced_rows, count(*) FILTER (is_current) AS kept_rows,
+       sum(if(is_current, copies - 1, 0))::BIGINT AS repeated_rows,
+       avg(motif_logpval) FILTER (is_current) AS mean_logpval
+FROM ranked GROUP BY batch_day, motif_id
+"""

@@ -113,7 +113,7 @@ def add_motif_database(
 
     store = ScanStore(spark, output_folder(spark, output, "scan-store"), data["genome"])
     store.scan(motifs.motif_catalog(entries.where("NOT is_new")))
-    store.scan(motifs.motif_catalog(entries.where("is_new")))
+    store.add(motifs.motif_catalog(entries.where("is_new")))
 
     origins = motifs.clean_names(entries).groupBy("motif_id").agg(F.expr("every(is_new) AS newly_added"))
     return store.hits().join(lookup(origins), "motif_id").selectExpr(*schemas.HITS.names, "newly_added")

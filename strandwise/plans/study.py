@@ -1,72 +1,66 @@
 """A whole study, from FASTA, MEME and BED text to every output file.
 
 The work falls into stages, each with a store of its own under the output folder. A stage records a
-fingerprint of the content and settings it was made from, so a rerun redoes only the stages, and of the
-comparisons only those, that are incomplete or out of date.
+fingerprint of the inputs and settings it was made from, so a rerun redoes only the stages, region files
+and comparisons that are incomplete or out of date. ``manifest.tsv`` says where each output now lies.
 """
 
-from collections.abc import Callable, Sequence
+import hashlib
+import json
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
+from strandwise.operators.counting import count_regions
+from strandwise.operators.distribution import broadcast_if_small
 from strandwise.operators.enrichment import volcano_calls
-from strandwise.operators.genome import base_frequencies
+from strandwise.operators.genome import base_frequencies, chrom_sizes
 from strandwise.operators.regions import Design, merge_regions
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import ingest
-from strandwise.plans.annotation import export_region_hits
-from strandwise.plans.comparison import compare, export_enrichment
-from strandwise.plans.inputs import DataFolder
+from strandwise.plans.annotation import export_region_hits, find_region_hits
+from strandwise.plans.comparison import compare_counts
 from strandwise.plans.scanning import export_hits
+from strandwise.plans.study_inputs import Group, StudyInputs, StudyTables
 from strandwise.session import run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE, FORWARD, ScanSettings, check_probability
-from strandwise.sources import bed, meme
-from strandwise.sources.lines import read_lines, read_named_lines
-from strandwise.sources.workspace import materialize, output_folder, write_table
+from strandwise.sources import bed, meme, tsv
+from strandwise.sources.digests import value_digest
+from strandwise.sources.files import FileSystem
+from strandwise.sources.tables import small_table
+from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.batches import BatchStore
+from strandwise.stores.parts import PartedStore
 
-_CLAIMS = schemas.struct(comparison=schemas.STRING, fingerprint=schemas.STRING, folder=schemas.STRING)
-# A digest of a table's rows that does not depend on their order.
-_DIGEST = "concat_ws(':', count(*), hex(bit_xor(xxhash64(*))), hex(sum(xxhash64(*) & 65535))) AS digest"
+_SIZES = schemas.struct(chrom=schemas.STRING, chrom_size=schemas.LONG)
 
 
-@dataclass(frozen=True)
-class StudyInputs:
-    """The text of a study. Without comparisons, it ends with the genome-wide hits."""
+class Export(NamedTuple):
+    """One text output: the name that it always has, and the ``folder`` of part files that now holds it."""
 
-    fasta_lines: DataFrame
-    meme_files: DataFrame
-    bed_lines: DataFrame | None = None
-    comparisons: DataFrame | None = None
-
-    @classmethod
-    def from_files(
-        cls, spark: SparkSession, fasta: Sequence[str], motif_databases: Sequence[str], groups: Sequence[tuple] = ()
-    ) -> "StudyInputs":
-        """``groups`` are rows of the comparisons table, whose ``file_path`` names a BED file."""
-        sequences, databases = read_lines(spark, fasta), meme.read_meme_files(spark, motif_databases)
-        if not groups:
-            return cls(sequences, databases)
-        paths = sorted({group[schemas.COMPARISONS.names.index("file_path")] for group in groups})
-        comparisons = spark.createDataFrame(groups, schemas.COMPARISONS)
-        return cls(sequences, databases, read_named_lines(spark, paths), comparisons)
+    output_path: str
+    comparison: str | None
+    grp: str | None
+    folder: str
 
 
 @dataclass
 class StudyOutputs:
-    """What a run gives: ``folders`` has each stage's current files, and ``redone`` the stages it computed.
+    """What a run gives: ``folders`` has each stage's newest files, and ``redone`` the stages it computed.
 
     ``index`` names the ``folder`` that holds the current files of each comparison.
     """
 
     folders: dict[str, str] = field(default_factory=dict)
     redone: set[str] = field(default_factory=set)
+    exports: list[Export] = field(default_factory=list)
     hits: DataFrame | None = None
     enrichment: DataFrame | None = None
     calls: DataFrame | None = None
@@ -88,17 +82,14 @@ def run_study_from_files(
     fdr: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """Run the study whose text lies in a folder's tables, and return each comparison's ranked result."""
-    data = DataFolder(spark, data_dir)
-    inputs = StudyInputs(data["fasta_lines"], data["meme_files"], data["bed_lines"], data["comparisons"])
-    return run_study(inputs, output_folder(spark, output, "study"), settings, fdr).enrichment
+    return run_study(StudyTables(spark, data_dir), output_folder(spark, output, "study"), settings, fdr).enrichment
 
 
 def scan_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ScanSettings = FORWARD
 ) -> DataFrame:
     """The same study with no comparison: from FASTA and MEME text to the genome-wide hits."""
-    data = DataFolder(spark, data_dir)
-    inputs = StudyInputs(data["fasta_lines"], data["meme_files"])
+    inputs = StudyTables(spark, data_dir, with_comparisons=False)
     return run_study(inputs, output_folder(spark, output, "study"), settings).hits
 
 
@@ -107,17 +98,18 @@ class _StudyRun:
 
     def __init__(self, inputs: StudyInputs, root: str, settings: ScanSettings, fdr: float):
         self.inputs, self.root, self.settings, self.fdr = inputs, root, settings, fdr
-        self.spark, self.outputs = inputs.fasta_lines.sparkSession, StudyOutputs()
+        self.spark, self.files, self.outputs = inputs.spark, FileSystem(inputs.spark, root), StudyOutputs()
         self.fingerprints: dict[str, Any] = {}
 
     def run(self) -> StudyOutputs:
         if self.inputs.comparisons is None:
             self._scan()
         else:
-            _check_groups(self.inputs.comparisons)
-            _, file_digests = run_together(self.spark, self._scan, self._import_regions)
-            self._compare(file_digests)
-            self._report()
+            groups = _checked_groups(self.inputs.comparisons)
+            _, regions = run_together(self.spark, self._scan, self._import_regions)
+            self._report(groups, self._compare(groups, regions))
+        manifest = tsv.format_lines(Export._fields, self.outputs.exports)
+        self.files.publish_text(f"{self.root}/manifest.tsv", manifest, f"{self.root}/earlier")
         return self.outputs
 
     def _is_current(self, stage: str, fingerprint: Any) -> bool:
@@ -135,105 +127,129 @@ class _StudyRun:
     def _table(self, stage: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.outputs.folders[stage]}/{name}")
 
-    def _import(self, stage: str, text: DataFrame, parse: Callable[[DataFrame, str], DataFrame]) -> None:
-        if not self._is_current(stage, _digest(text)):
-            self._redo(stage, partial(parse, text))
+    def _import(self, stage: str, text: str, parse: Callable[[DataFrame, str], Any]) -> None:
+        if not self._is_current(stage, self.inputs.fingerprint(text)):
+            self._redo(stage, partial(parse, self.inputs.text(text)))
+
+    def _import_genome(self, lines: DataFrame, folder: str) -> None:
+        """The chunks, with the sizes and base frequencies that later stages would otherwise read them for."""
+        genome = ingest.import_genome(lines, folder)
+        run_together(
+            self.spark,
+            lambda: chrom_sizes(genome).select(*_SIZES.names).write.parquet(f"{folder}/sizes"),
+            lambda: self.files.write_text(f"{folder}/background.json", json.dumps(base_frequencies(genome))),
+        )
 
     def _import_regions(self) -> DataFrame:
-        """Import the BED text, and return the digest of each of its files."""
-        self._import("regions", self.inputs.bed_lines, ingest.import_regions)
-        return materialize(self.inputs.bed_lines.groupBy("file_path").agg(F.expr(_DIGEST)))
+        """Parse the BED files that are new or edited, and return the regions of all."""
+        self.fingerprints["regions"] = fingerprints = self.inputs.bed_fingerprints()
+        # A path may be too long to name a folder, so its digest does.
+        paths = {hashlib.sha256(path.encode()).hexdigest(): path for path in fingerprints}
+
+        def parse(stale: list[str], folder: str) -> None:
+            lines = self.inputs.bed_lines([paths[source] for source in stale])
+
+            def write(table: str, rows: DataFrame) -> None:
+                rows = rows.withColumn("source", F.sha2("file_path", 256))
+                rows.write.partitionBy("source").parquet(f"{folder}/{table}")
+
+            tables = {"regions": bed.parse_regions(lines), "rejected_lines": bed.rejected_lines(lines)}
+            run_together(self.spark, *[partial(write, *table) for table in tables.items()])
+
+        store = PartedStore(self.spark, f"{self.root}/regions", "source")
+        if store.update({source: fingerprints[path] for source, path in paths.items()}, parse):
+            self.outputs.redone.add("regions")
+        if paths:
+            *_, self.outputs.folders["regions"] = store.folders().values()
+        return store.read("regions", schemas.struct(schemas.REGIONS, source=schemas.STRING)).drop("source")
 
     def _scan(self) -> None:
         run_together(
             self.spark,
-            partial(self._import, "genome", self.inputs.fasta_lines, ingest.import_genome),
-            partial(self._import, "motifs", self.inputs.meme_files, ingest.import_motifs),
+            partial(self._import, "genome", "fasta_lines", self._import_genome),
+            partial(self._import, "motifs", "meme_files", ingest.import_motifs),
         )
-        sources = [self.fingerprints["genome"], self.fingerprints["motifs"]]
+        sources, folders = [self.fingerprints["genome"], self.fingerprints["motifs"]], self.outputs.folders
         made_from = {"database": sources, "scan": [*sources, asdict(self.settings)]}
         stale = [stage for stage, fingerprint in made_from.items() if not self._is_current(stage, fingerprint)]
         if stale:
             genome = self._table("genome", "genome", schemas.GENOME)
-            catalog, background = self._table("motifs", "catalog", schemas.MOTIFS), base_frequencies(genome)
+            catalog = self._table("motifs", "catalog", schemas.MOTIFS)
+            background = tuple(json.loads(self.files.read_text(f"{folders['genome']}/background.json")))
             fills = {
                 "database": lambda folder: meme.write_meme(catalog, background, f"{folder}/motifs.meme"),
                 "scan": lambda folder: export_hits(scan_genome(genome, catalog, self.settings, background), folder),
             }
             run_together(self.spark, *[partial(self._redo, stage, fills[stage]) for stage in stale])
         self.outputs.hits = self._table("scan", "hits", schemas.HITS)
+        self.outputs.exports += [
+            Export("motifs/allmotifs.meme", None, None, f"{folders['database']}/motifs.meme"),
+            Export("motifs/allmotifs.bed", None, None, f"{folders['scan']}/hits.bed"),
+        ]
 
-    def _compare(self, file_digests: DataFrame) -> None:
-        """Each comparison has its own fingerprint. All that no intact batch holds are done together in a new one."""
-        made_from = F.struct(
-            F.expr("sort_array(collect_list(struct(grp, file_path, upstream, dnstream, digest))) AS groups"),
-            F.lit(repr(self.fingerprints["scan"])).alias("scan"),
-        )
-        wanted = (
-            self.inputs.comparisons.join(file_digests, "file_path", "left")
-            .groupBy("comparison")
-            .agg(F.sha2(F.to_json(made_from), 256).alias("fingerprint"))
-        )
-        store = BatchStore(self.spark, f"{self.root}/comparisons")
-        commits = [commit for commit in store.commits() if store.is_intact(commit)]
-        stale = materialize(wanted.join(store.read("claims", _CLAIMS, commits), wanted.columns, "left_anti"))
-        if not stale.isEmpty():
-            commits.append(store.commit_folder(lambda folder: self._write_comparisons(stale, folder)))
-            self.outputs.redone.add("comparisons")
-
-        current = materialize(
-            store.read("claims", _CLAIMS, commits)
-            .join(wanted, wanted.columns, "left_semi")
-            .groupBy("comparison")
-            .agg(F.expr("max(version) AS version"), F.expr("max_by(folder, version) AS folder"))
-        )
-        stored = store.read("enrichment", schemas.ENRICHMENT, commits)
-        self.outputs.enrichment = stored.join(current, ["comparison", "version"], "left_semi").drop("version")
-        self.outputs.index = current.drop("version")
+    def _compare(self, groups: dict[str, list[Group]], regions: DataFrame) -> dict[str, str]:
+        """Redo, in one batch, the comparisons that are damaged or out of date. Return the folder of each."""
 
-    def _write_comparisons(self, stale: DataFrame, folder: str) -> None:
-        comparisons = write_table(self.inputs.comparisons.join(stale, "comparison", "left_semi"), f"{folder}/groups")
-        design = Design.of(comparisons, self._table("genome", "genome", schemas.GENOME))
-        regions, hits = self._table("regions", "regions", schemas.REGIONS), self.outputs.hits
-        extended = materialize(design.extended_sets(regions))
+        def made_from(group: Group) -> tuple:
+            return group._replace(group_label=""), self.fingerprints["regions"].get(group.file_path)
 
-        def test(merged: DataFrame) -> None:
-            table = compare(design, merged, hits)
-            export_enrichment(table, comparisons, f"{folder}/results").write.parquet(f"{folder}/enrichment")
+        scan = self.fingerprints["scan"]
+        wanted = {name: value_digest([scan, *map(made_from, pair)]) for name, pair in groups.items()}
+        store = PartedStore(self.spark, f"{self.root}/comparisons", "comparison")
+        if store.update(wanted, partial(self._write_comparisons, regions)):
+            self.outputs.redone.add("comparisons")
+        self.outputs.enrichment = store.read("enrichment", schemas.ENRICHMENT)
+
+        for name in groups:
+            stem = f"comparisons/{name}/{name}"
+            self.outputs.exports += [
+                Export(f"{stem}_{grp}_{kind}.tsv.gz", name, grp, f"{store.part(name, f'{kind}_region_hits')}/grp={grp}")
+                for grp in schemas.SIDES
+                for kind in ("unmerged", "merged")
+            ]
+            self.outputs.exports.append(Export(f"{stem}_results.tsv", name, None, store.part(name, "results")))
+        return store.folders()
+
+    def _write_comparisons(self, regions: DataFrame, stale: list[str], folder: str) -> None:
+        comparisons, hits = self.inputs.comparisons.where(F.col("comparison").isin(stale)), self.outputs.hits
+        design = Design(comparisons, broadcast_if_small(self._table("genome", "sizes", _SIZES)))
+        extended = materialize(design.with_groups(design.extended_sets(regions)))
+
+        def write(table: str, rows: DataFrame) -> None:
+            rows.write.partitionBy("comparison").parquet(f"{folder}/{table}")
+
+        def test(outline: DataFrame) -> None:
+            table = materialize(compare_counts(design, count_regions(outline, schemas.REGION_SET)))
+            export = partial(tsv.write_enrichment, table, comparisons, f"{folder}/results")
+            run_together(self.spark, export, partial(write, "enrichment", table))
 
         def merge() -> None:
-            merged = merge_regions(extended, schemas.REGION_SET)
-            export = partial(export_region_hits, design, merged, hits, f"{folder}/merged_region_hits")
-            run_together(self.spark, export, partial(test, merged))
+            merged = design.with_groups(merge_regions(extended, schemas.REGION_SET))
+            found = find_region_hits(merged, hits).stored()
+            export = partial(export_region_hits, design, found, f"{folder}/merged_region_hits")
+            run_together(self.spark, export, partial(test, found.outline()))
 
         run_together(
             self.spark,
             merge,
-            lambda: export_region_hits(design, extended, hits, f"{folder}/unmerged_region_hits"),
-            lambda: design.rejected(regions).write.parquet(f"{folder}/rejected_regions"),
-            lambda: stale.withColumn("folder", F.lit(folder)).write.parquet(f"{folder}/claims"),
+            lambda: export_region_hits(design, find_region_hits(extended, hits), f"{folder}/unmerged_region_hits"),
+            lambda: write("rejected_regions", design.rejected(regions)),
         )
 
-    def _report(self) -> None:
-        index, comparisons = self.outputs.index, self.inputs.comparisons
-        calls = self.outputs.calls = volcano_calls(self.outputs.enrichment, comparisons, self.fdr)
-
-        def write(folder: str) -> None:
-            run_together(
-                self.spark,
-                lambda: calls.write.options(**bed.TAB_SEPARATED, header=True).csv(f"{folder}/calls"),
-                lambda: index.write.options(**bed.TAB_SEPARATED, header=True).csv(f"{folder}/index"),
-            )
-
-        if not self._is_current("report", [_digest(comparisons.join(index, "comparison")), self.fdr]):
-            self._redo("report", write)
-
-
-def _digest(rows: DataFrame) -> str:
-    return rows.selectExpr(_DIGEST).collect()[0].digest
-
-
-def _check_groups(comparisons: DataFrame) -> None:
-    complete = F.expr("count(*) = 2 AND any(grp = 'condition') AND any(grp = 'control') AS complete")
-    if faulty := comparisons.groupBy("comparison").agg(complete).where("NOT complete").first():
-        raise ValueError(f"comparison {faulty.comparison!r} needs exactly one condition and one control")
+    def _report(self, groups: dict[str, list[Group]], folders: dict[str, str]) -> None:
+        self.outputs.index = small_table(self.spark, list(folders.items()), ["comparison", "folder"])
+        calls = self.outputs.calls = volcano_calls(self.outputs.enrichment, self.inputs.comparisons, self.fdr)
+        if not self._is_current("report", value_digest([groups, folders, self.fdr])):
+            writer = calls.write.options(**bed.TAB_SEPARATED, header=True)
+            self._redo("report", lambda folder: writer.csv(f"{folder}/calls"))
+
+
+def _checked_groups(comparisons: DataFrame) -> dict[str, list[Group]]:
+    """The condition and control of each comparison in the settings."""
+    groups = defaultdict(list)
+    for row in sorted(comparisons.collect()):
+        groups[row.comparison].append(Group(*row))
+    for name, pair in groups.items():
+        if tuple(group.grp for group in pair) != schemas.SIDES:
+            raise ValueError(f"comparison {name!r} needs exactly one condition and one control")
+    return groups

@@ -1,17 +1,38 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 Paths = str | Sequence[str]
 
+# SQL for the file that a row was read from, in the form of ``ListedFile.uri``.
+SOURCE_FILE = "replace(input_file_name(), ':///', ':/') AS file"
+
+
+class ListedFile(NamedTuple):
+    """``path`` is for Spark's readers, with whatever they would take for a glob escaped."""
+
+    uri: str
+    path: str
+    size: int
+    modified: int
+
 
 def path_list(paths: Paths) -> list[str]:
     """One or several files, folders or globs, in the form that Spark's readers take."""
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def list_files(spark: SparkSession, paths: Paths) -> list[ListedFile]:
+    """The data files at, under or matching the paths, in name order. A path that leads to nothing is an error."""
+    return sorted(file for path in path_list(paths) for file in FileSystem(spark, path).files(path))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``."""
 
@@ -28,6 +49,25 @@ class FileSystem:
     def count_entries(self, folder: str) -> int:
         return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
 
+    def names(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
+    def files(self, path: str) -> Iterator[ListedFile]:
+        found = (self._fs.listStatus if self.exists(path) else self._fs.globStatus)(self._path(path))
+        if not (found or self.exists(path)):
+            raise FileNotFoundError(path)
+        waiting = list(found)
+        while waiting:
+            entry = waiting.pop()
+            if (place := entry.getPath()).getName().startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                waiting += self._fs.listStatus(place)
+            else:
+                uri = place.toUri().toString().replace(":///", ":/")
+                literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", place.toString())
+                yield ListedFile(uri, literal, entry.getLen(), entry.getModificationTime())
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number and total bytes of the files under ``folder``."""
         if not self.exists(folder):
@@ -55,3 +95,21 @@ class FileSystem:
         self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot publish {source} as {target}")
+
+    def withdraw(self, path: str, attic: str) -> None:
+        """Free a published path for its successor. What was there is kept, under a new name in ``attic``."""
+        if self.exists(path):
+            self.publish(path, f"{attic}/{uuid.uuid4().hex}")
+
+    def publish_text(self, path: str, text: str, attic: str) -> None:
+        """Make this the text of ``path``, so that no reader sees half of it. Other text goes to ``attic``."""
+        if not self.exists(path) or self.read_text(path) != text:
+            self.write_text(draft := f"{attic}/{uuid.uuid4().hex}", text)
+            self.withdraw(path, attic)
+            self.publish(draft, path)
+
+
+def partition_folders(files: FileSystem, table: str) -> dict[str, str]:
+    """The name of the folder that Spark wrote for each value of a table's first partition column."""
+    names = [name for name in files.names(table) if "=" in name]
+    return {unquote(name.partition("=")[2]).replace("__HIVE_DEFAULT_PARTITION__", ""): name for name in names}

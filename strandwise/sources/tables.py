@@ -1,5 +1,8 @@
 """The input tables of a study, kept as Parquet in one folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
@@ -21,3 +24,9 @@ SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[str | None]], columns: Sequence[str]) -> DataFrame:
+    """Settings or a list of files as a table of text columns, whose size Spark knows."""
+    values = {name: pa.array([row[place] for row in rows], pa.string()) for place, name in enumerate(columns)}
+    return spark.createDataFrame(pa.table(values))

@@ -25,7 +25,7 @@ from strandwise.sources.files import FileSystem
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished batch. A ``snapshot`` holds everything, and so supersedes the batches before it."""
+    """A finished batch. A ``snapshot`` supersedes all batches before it; another may fold those up to a version."""
 
     version: int
     attempt: str
@@ -33,6 +33,7 @@ class Commit:
     note: Any
     file_count: int
     byte_count: int
+    folds: int = 0
 
 
 class BatchStore:
@@ -48,13 +49,17 @@ class BatchStore:
 
     def commits(self) -> list[Commit]:
         """The batches that still count, oldest first."""
-        live = []
-        for version in range(self._last_version(), 0, -1):
-            live.append(self._read_commit(version))
-            if live[-1].snapshot:
-                break
+        live, version, superseded = [], self._last_version(), 0
+        while version > superseded:
+            live.append(commit := self._read_commit(version))
+            version -= 1
+            superseded = version if commit.snapshot else max(superseded, commit.folds)
         return live[::-1]
 
+    def superseded(self) -> list[Commit]:
+        """The batches that no longer count. Their folders stay until their owner removes them."""
+        return [self._read_commit(version) for oldest in self.commits()[:1] for version in range(1, oldest.version)]
+
     def folder(self, commit: Commit) -> str:
         return self._folder(commit.version, commit.attempt)
 
@@ -62,12 +67,18 @@ class BatchStore:
         """Whether the batch still has all the files it was committed with."""
         return self._files.usage(self.folder(commit)) == (commit.file_count, commit.byte_count)
 
-    def commit_folder(self, fill: Callable[[str], Any], note: Any = None, snapshot: bool = False) -> Commit:
-        """Have ``fill`` write into a new folder, then announce it. ``note`` must be JSON data."""
+    def commit_folder(
+        self, fill: Callable[[str], Any], note: Any = None, snapshot: bool = False, folds: int = 0
+    ) -> Commit:
+        """Have ``fill`` write into a new folder, then announce it.
+
+        ``note`` is JSON data, or a function that gives such data for the filled folder.
+        """
         version, attempt = self._last_version() + 1, f"a{uuid.uuid4().hex[:12]}"
         folder = self._folder(version, attempt)
         fill(folder)
-        commit = Commit(version, attempt, snapshot, note, *self._files.usage(folder))
+        note = note(folder) if callable(note) else note
+        commit = Commit(version, attempt, snapshot, note, *self._files.usage(folder), folds)
         self._files.write_text(f"{folder}/_commit", json.dumps(asdict(commit)))
         self._files.publish(f"{folder}/_commit", f"{self.root}/_commits/{version}.json")
         return commit

@@ -1,34 +1,88 @@
 """A hit table in which the newest scan of a motif on a chromosome replaces all older ones."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.operators.distribution import lookup
-from strandwise.stores.claimed import ClaimedTable
+from strandwise.operators.distribution import lookup, sort_evenly
+from strandwise.sources.files import FileSystem
+from strandwise.sources.workspace import write_table
+from strandwise.stores.batches import BatchStore, Commit
 
 _UNIT = ["motif_id", "motif_chrom"]
 _CLAIMS = schemas.struct(
     motif_id=schemas.STRING, motif_chrom=schemas.STRING, written_at=schemas.TIMESTAMP, scan_id=schemas.LONG
 )
-_ROWS = schemas.struct(schemas.HITS, scan_id=schemas.LONG)
 
 
-class LatestHits(ClaimedTable):
-    """Loading reads only the store's list of scans, never its hits, and writes only what is newer."""
+class LatestHits:
+    """A later ``written_at`` wins, then a greater ``scan_id``, so the order of the batches plays no part.
+
+    Each batch has its ``rows``, lists their scans as ``claims``, and notes the ``run`` that wrote it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _ROWS, _UNIT, _CLAIMS)
-
-    def load(self, scans: DataFrame) -> None:
-        """Take in whole scans, in any order. A later ``written_at`` wins, then a greater ``scan_id``."""
-        offers = scans.selectExpr(*_CLAIMS.names, "false AS stored").distinct()
-        stored = self.batches.read("claims", _CLAIMS).selectExpr(*_CLAIMS.names, "true AS stored")
-        winners = lookup(
-            offers.unionByName(stored)
-            .groupBy(*_UNIT)
-            .agg(F.expr("max(struct(written_at, scan_id, stored)) AS newest"))
-            .where("NOT newest.stored")
-            .selectExpr(*_UNIT, "newest.written_at", "newest.scan_id")
-        )
-        self._replace(winners, scans.join(winners, _CLAIMS.names, "left_semi").selectExpr(*_ROWS.names).distinct())
+        self.batches = BatchStore(spark, root)
+
+    def rows(self) -> DataFrame:
+        """The distinct hits of the newest scans, with their ``scan_id``."""
+        return self._current(self.batches.commits()).drop("written_at")
+
+    def load(self, scans: DataFrame, run: str | None = None) -> None:
+        """Take in scans or parts of scans, in any order, and write only what the table lacks.
+
+        Stored hits are read only if a scan that is already the newest comes again.
+        """
+        scans, stored = scans.select(*schemas.STORED_HITS.names), self.batches.read("claims", _CLAIMS).drop("version")
+        offered = scans.select(*_CLAIMS.names).distinct()
+        winners = lookup(_newest(offered.union(stored)).join(offered, _CLAIMS.names, "left_semi"))
+        rows = _of_scans(scans, winners).distinct()
+        if not _of_scans(stored, winners).isEmpty():
+            rows = rows.subtract(_of_scans(self.stored_rows().drop("version"), winners))
+        self.batches.commit({"claims": winners, "rows": rows}, {"run": run})
+
+    def append(self, scans: DataFrame, run: str | None = None) -> None:
+        """Store rows as they are, without reading the table. Readers and :meth:`compact` sort them out."""
+        scans = scans.select(*schemas.STORED_HITS.names)
+        self.batches.commit({"claims": scans.select(*_CLAIMS.names).distinct(), "rows": scans}, {"run": run})
+
+    def compact(self, run: str | None = None) -> None:
+        """Fold the batches so far into one, sorted by position. A batch that is loaded meanwhile still counts."""
+        commits, root = self.batches.commits(), self.batches.root
+        if not commits or _is_folded(commits):
+            return
+        draft = f"{root}/folding/{uuid.uuid4().hex}"
+        rows = write_table(sort_evenly(self._current(commits), ["motif_chrom", "motif_start"]), f"{draft}/rows")
+        rows.select(*_CLAIMS.names).distinct().write.parquet(f"{draft}/claims")
+        files = FileSystem(self.batches.spark, root)
+        self.batches.commit_folder(lambda folder: files.publish(draft, folder), {"run": run}, folds=commits[-1].version)
+
+    def stored_rows(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """All rows of some batches, replaced and repeated ones too, each with the ``version`` of its batch."""
+        return self.batches.read("rows", schemas.STORED_HITS, commits)
+
+    def mark_current(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_current``: whether a row's scan is the newest of its motif and chromosome in this table."""
+        newest = lookup(_newest(self.batches.read("claims", _CLAIMS)).withColumn("is_current", F.lit(True)))
+        return rows.join(newest, _CLAIMS.names, "left").fillna({"is_current": False})
+
+    def _current(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self.stored_rows(commits).drop("version")
+        if _is_folded(commits):
+            return rows
+        return _of_scans(rows, lookup(_newest(self.batches.read("claims", _CLAIMS, commits)))).distinct()
+
+
+def _is_folded(commits: Sequence[Commit]) -> bool:
+    return len(commits) == 1 and commits[0].folds > 0
+
+
+def _newest(claims: DataFrame) -> DataFrame:
+    return claims.groupBy(*_UNIT).agg(F.expr("max(struct(written_at, scan_id)) AS scan")).select(*_UNIT, "scan.*")
+
+
+def _of_scans(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    return rows.join(claims, _CLAIMS.names, "left_semi").select(*rows.columns)

@@ -10,19 +10,29 @@ from strandwise import schemas
 from strandwise.operators.distribution import number_rows
 from strandwise.operators.genome import base_frequencies
 from strandwise.operators.scan import scan_genome
+from strandwise.session import run_together
 from strandwise.settings import FORWARD, ScanSettings
+from strandwise.sources.digests import table_digest
 from strandwise.stores.batches import BatchStore, Commit
 
 MOTIFS_PER_BATCH = 500
 
+_MOTIF_DIGEST = "sha2(to_json(struct(motif_alt_id, nsites, probs)), 256)"
+
 
 class ScanStore:
-    """The hits of one genome under one set of settings. A batch commits its hits and its motif ids together."""
+    """The hits of one genome under one set of settings. A batch commits its hits and its motifs together.
+
+    The store records a digest of the genome's chunks and of each motif, and refuses to go on with others.
+    """
 
     def __init__(self, spark: SparkSession, root: str, genome: DataFrame, settings: ScanSettings = FORWARD):
         self.batches = BatchStore(spark, root)
-        self._genome, self._settings, self._background = genome, settings, base_frequencies(genome)
-        self._identity = {**asdict(settings), "background": list(self._background)}
+        self._genome, self._settings = genome.select(*schemas.GENOME.names), settings
+        self._background, digest = run_together(
+            spark, lambda: base_frequencies(genome), lambda: table_digest(self._genome)
+        )
+        self._identity = {**asdict(settings), "genome": digest}
         latest = self.batches.latest()
         if latest and latest.note != self._identity:
             raise ValueError(f"{root} was scanned with {latest.note}, not {self._identity}")
@@ -32,20 +42,28 @@ class ScanStore:
         return self.batches.read("hits", schemas.HITS)
 
     def covered_motifs(self) -> DataFrame:
-        """The motifs that were scanned, with or without hits."""
-        return self.batches.read("motifs", schemas.struct(motif_id=schemas.STRING))
+        """The motifs that were scanned, with or without hits, each with the ``digest`` of what it was then."""
+        return self.batches.read("motifs", schemas.struct(motif_id=schemas.STRING, digest=schemas.STRING))
 
     def scan(self, catalog: DataFrame, motifs_per_batch: int = MOTIFS_PER_BATCH) -> list[Commit]:
-        """Scan the motifs that are not covered yet."""
+        """Scan the motifs that are not covered yet. A covered motif that has since been edited is an error."""
         return list(self.scan_in_steps(catalog, motifs_per_batch))
 
+    def add(self, catalog: DataFrame) -> list[Commit]:
+        """Scan another database, in which an id that is already taken changes nothing."""
+        return self.scan(catalog.join(self.covered_motifs(), "motif_id", "left_anti"))
+
     def scan_in_steps(self, catalog: DataFrame, motifs_per_batch: int = MOTIFS_PER_BATCH) -> Iterator[Commit]:
         """Like :meth:`scan`, but hand back control after each batch, for a caller with a deadline."""
-        pending = number_rows(catalog.join(self.covered_motifs(), "motif_id", "left_anti"), ["motif_id"], "place")
+        covered = self.covered_motifs()
+        if edited := catalog.join(covered, "motif_id").where(f"digest != {_MOTIF_DIGEST}").first():
+            raise ValueError(f"{self.batches.root} was scanned with another version of motif {edited.motif_id!r}")
+        pending = number_rows(catalog.join(covered, "motif_id", "left_anti"), ["motif_id"], "place")
         for done in range(0, pending.count(), motifs_per_batch):
             motifs = pending.where(f"place > {done} AND place <= {done + motifs_per_batch}")
             hits = scan_genome(self._genome, motifs, self._settings, self._background)
-            yield self.batches.commit({"hits": hits, "motifs": motifs.select("motif_id")}, self._identity)
+            scanned = motifs.selectExpr("motif_id", f"{_MOTIF_DIGEST} AS digest")
+            yield self.batches.commit({"hits": hits, "motifs": scanned}, self._identity)
 
     def summary(self) -> DataFrame:
         """Per covered motif: its hits, their chromosomes, and their best and mean strength."""

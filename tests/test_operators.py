@@ -9,7 +9,7 @@ import pytest
 from strandwise import schemas
 from strandwise.functions import columns
 from strandwise.operators import distribution, enrichment, neighbours, profiles, scan, tiling
-from strandwise.operators.containment import BIN, containment_join, hits_inside
+from strandwise.operators.containment import BIN, PIECE, containment_join, hits_inside
 from strandwise.operators.hits import union_hits
 from strandwise.operators.intervals import TILE
 from strandwise.operators.regions import merge_regions
@@ -91,7 +91,9 @@ def test_merging_nested_touching_and_very_long_regions(spark):
     )
 
 
-def test_the_containment_join_equals_a_nested_loop(spark, either_size):
+@pytest.mark.parametrize("piece", [PIECE, 700])
+def test_the_containment_join_equals_a_nested_loop(spark, either_size, monkeypatch, piece):
+    monkeypatch.setattr("strandwise.operators.containment.PIECE", piece)
     rng = random.Random(5)
 
     def intervals(count, sizes):

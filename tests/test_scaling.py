@@ -14,6 +14,7 @@ from strandwise.operators.containment import contained_pairs
 from strandwise.operators.genome import segments
 from strandwise.operators.tiling import pack_hits
 from strandwise.plans import annotation, archive, backfills, comparison, hit_store, ingest, modelling, scanning, study
+from strandwise.plans.publishing import publish_study_outputs
 from strandwise.sources.workspace import materialize, shared_folder
 from strandwise.stores.regions import apply_updates
 from tests.support import configured
@@ -23,7 +24,7 @@ JOBS = [
     for module in (annotation, archive, backfills, comparison, hit_store, ingest, modelling, scanning, study)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-]
+] + [publish_study_outputs]
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
@@ -50,9 +51,24 @@ def test_every_job_takes_empty_tables_and_plans_nothing_unscalable(spark, empty_
     assert {job: size for job, size in zip(JOBS, sizes) if size} == {
         scanning.background_model: 4,
         scanning.markov_background: 5460,
+        publish_study_outputs: 2,
     }
 
 
+@pytest.mark.parametrize("job", [archive.contingency_tables, archive.compare_region_sets, archive.volcano_calls])
+def test_the_archive_is_read_once(spark, awkward_dir, monkeypatch, job):
+    checkpoint, write, plans = DataFrame.checkpoint, DataFrame.write.fget, []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(noted(rows))))
+    noted(job(spark, awkward_dir))
+    assert "".join(plans).count("FileScan") == 1
+
+
 def test_the_plan_check_would_notice_a_global_window(spark):
     assert UNSCALABLE.search(plan_of(spark.range(99).selectExpr("row_number() OVER (ORDER BY -id)")))
 

@@ -1,10 +1,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.plans import annotation_sql, hit_store_sql, scanning, scanning_sql
+from strandwise.plans import annotation_sql, hit_store, hit_store_sql, scanning, scanning_sql
 from strandwise.settings import BOTH_STRANDS
+from strandwise.stores import rescans
 from strandwise.stores.batches import BatchStore
 from strandwise.stores.regions import RegionTable
 from strandwise.stores.rescans import LatestHits
@@ -53,6 +55,51 @@ def test_a_stopped_scan_resumes_without_touching_finished_work(spark, odd, awkwa
         ScanStore(spark, str(tmp_path), genome.where("chrom != 'chr2'"))
 
 
+def test_a_scan_does_not_resume_with_another_assembly_or_matrix(spark, odd, tmp_path):
+    genome, store = odd["genome"], ScanStore(spark, str(tmp_path), odd["genome"])
+    next(store.scan_in_steps(odd.catalog, motifs_per_batch=3))
+    for column, change in {"chrom": "'new ' || chrom", "chunk_start": "chunk_start + 1", "seq": "reverse(seq)"}.items():
+        with pytest.raises(ValueError, match="was scanned with"):
+            ScanStore(spark, str(tmp_path), genome.withColumn(column, F.expr(change)))
+    edited = odd.catalog.withColumn("probs", F.reverse("probs"))
+    with pytest.raises(ValueError, match="another version of motif"):
+        store.scan(edited)
+    assert store.add(edited.join(store.covered_motifs(), "motif_id", "left_semi")) == []
+
+
+def test_a_scan_split_over_two_loads_equals_one(spark, odd, awkward_dir, tmp_path):
+    table = LatestHits(spark, str(tmp_path))
+    for part in ("motif_start % 3 < 2", "motif_start % 3 > 0"):
+        table.load(odd["stored_hits"].where(part))
+    assert_matches_sql(table.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
+
+
+def test_folding_survives_a_stop_and_a_concurrent_load(spark, odd, awkward_dir, tmp_path, monkeypatch):
+    scans, table, write_table = odd["stored_hits"], LatestHits(spark, str(tmp_path)), rescans.write_table
+    table.append(scans.where("scan_id < 3"), "first")
+    before = rows_of(table.rows())
+    with pytest.raises(Stopped), stopped_before_commit():
+        table.compact()
+    assert rows_of(table.rows()) == before
+
+    def load_meanwhile(rows, path):
+        table.append(scans.where("scan_id >= 3"), "second")
+        return write_table(rows, path)
+
+    monkeypatch.setattr(rescans, "write_table", load_meanwhile)
+    table.compact()
+    assert [commit.note["run"] for commit in table.batches.superseded()] == ["first"]
+    assert_matches_sql(table.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
+
+
+def test_folding_again_changes_nothing(spark, awkward_dir, tmp_path):
+    first, before = rows_of(hit_store.compact_hit_store(spark, awkward_dir, str(tmp_path))), files_under(tmp_path)
+    assert rows_of(hit_store.compact_hit_store(spark, awkward_dir, str(tmp_path))) == first
+    assert files_under(tmp_path) == before
+    listed = dict(line.split("\t") for line in (tmp_path / "superseded.tsv").read_text().splitlines()[1:])
+    assert set(listed.values()) == {row[2] for row in first} and all(Path(folder).is_dir() for folder in listed)
+
+
 def test_adding_a_database_again_writes_nothing(spark, data_dir, tmp_path):
     first, before = rows_of(scanning.add_motif_database(spark, data_dir, str(tmp_path))), files_under(tmp_path)
     assert {row[-1] for row in first} == {True, False}

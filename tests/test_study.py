@@ -3,12 +3,14 @@
 import gzip
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from strandwise import cli, schemas
+from strandwise.plans import publishing, study_inputs
 from strandwise.sources import meme, tsv
-from tests.support import lines_in, rows_of
+from tests.support import Stopped, lines_in, rows_of
 
 FASTA = ">chrA test contig\nGGTATAAAGCGCTATAAATT\nTATACCGCNNTATAAAGGCC\n>chrB\nccgcgtataaagcgcgccgg"
 MEME = """MEME version 4
@@ -143,8 +145,9 @@ def test_results_are_written_per_comparison(spark, study, compared):
 
 def test_written_files_feed_the_other_commands(study, compared, tmp_path):
     groups = [str(compared / f"merged_region_hits/comparison=main/grp={grp}") for grp in ("condition", "control")]
-    cli.main(["compare", *groups, "--name", "again", "--output", str(tmp_path)])
+    cli.main(["compare", *groups, "--name", "again", "--labels", "mine", "theirs", "--output", str(tmp_path)])
     assert lines_in(tmp_path / "results/comparison=again") == RESULT
+    assert lines_in(tmp_path / "calls/comparison=again")[1].endswith("\tnot_significant\tmine\ttheirs")
 
     hits = lines_in(f"{study.folders['scan']}/hits.bed")
     (tmp_path / "scans").mkdir()
@@ -193,6 +196,41 @@ def test_a_rerun_redoes_only_what_changed(spark, tmp_path):
     assert rerun() == ({"scan", "comparisons", "report"}, {"main", "awaited"}, set())
 
 
+def test_damage_and_edits_are_mended_one_by_one(spark, tmp_path):
+    settings, output = write_study(tmp_path), str(tmp_path / "out")
+    first = dict(cli.run_configured_study(spark, settings, output).index.collect())
+
+    # The result file is cut short on purpose.
+    next(Path(first["awaited"]).glob("results/comparison=awaited/part-*")).write_text("motif_id")
+    with (
+        patch.object(study_inputs, "read_lines", side_effect=AssertionError),
+        patch.object(study_inputs, "read_named_lines", wraps=study_inputs.read_named_lines) as read_bed,
+    ):
+        second = dict(cli.run_configured_study(spark, settings, output).index.collect())
+        assert second["main"] == first["main"] and second["awaited"] != first["awaited"] and not read_bed.called
+        (tmp_path / "none.bed").write_text("chrA\t8\t9\tnew\t0\t+\n")
+        cli.run_configured_study(spark, settings, output)
+        read_bed.assert_called_once_with(spark, [str(tmp_path / "none.bed")])
+
+    manifest = {row["output_path"]: row["folder"] for row in tsv.parse_lines(Path(output, "manifest.tsv").read_text())}
+    assert len(manifest) == 12 and lines_in(manifest["comparisons/main/main_results.tsv"]) == RESULT
+
+
+def test_outputs_are_published_whole_at_fixed_paths(spark, study, tmp_path):
+    manifest = rows_of(publishing.publish(spark, study.exports, str(tmp_path)))
+    assert ("comparisons/main/main_condition_merged.tsv.gz", "main", "condition", 6, 2, 2) in manifest
+    assert all(lines_in(tmp_path / export.output_path) == lines_in(export.folder) for export in study.exports)
+    text, hits = (tmp_path / "manifest.tsv").read_text(), set(tmp_path.glob("motifs/*/part-*"))
+
+    # A published file is cut short on purpose.
+    next(tmp_path.glob("comparisons/main/main_results.tsv/part-*")).write_text("motif_id")
+    with pytest.raises(Stopped), patch.object(publishing, "_count_records", side_effect=Stopped):
+        publishing.publish(spark, study.exports, str(tmp_path))
+    assert not (tmp_path / "manifest.tsv").exists()
+    assert rows_of(publishing.publish(spark, study.exports, str(tmp_path))) == manifest
+    assert ((tmp_path / "manifest.tsv").read_text(), set(tmp_path.glob("motifs/*/part-*"))) == (text, hits)
+
+
 @pytest.mark.parametrize("change", [{"fimo-pval": 1}, {"fimo-pval": 0}, {"enrichment-fdr": 1.5}])
 def test_thresholds_are_checked(spark, tmp_path, change):
     with pytest.raises(ValueError, match="between 0 and 1"):

@@ -49,6 +49,23 @@ def test_a_folder_of_files_parses_like_the_table_of_its_text(spark, awkward, awk
     assert_same_rows(from_files.drop("file_path", "db_path"), from_table.drop("file_path", "db_path"))
 
 
+def test_an_unwrapped_record_is_spread_over_tasks(spark, tmp_path):
+    letters = random_dna(random.Random(0), 100_003) * 200
+    (tmp_path / "genome.fa").write_text(f">long\nAC\n{letters}\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert fasta.line_parts(lines).selectExpr("max(length(letters))").first()[0] == fasta.PART_LETTERS
+    chunks = rows_of(fasta.parse_fasta(lines).genome.selectExpr("chunk_start", "seq", "spark_partition_id()"))
+    starts, sequences, tasks = zip(*chunks)
+    assert starts == tuple(range(0, len(letters) + 2, 1000)) and "".join(sequences) == "AC" + letters
+    assert len(set(tasks)) > 1
+
+
+def test_a_matrix_header_must_start_its_line(spark):
+    text = "MOTIF indented\n letter-probability matrix:\n1 0 0 0\n MOTIF fine\nletter-probability matrix:\n1 0 0 0"
+    files = spark.createDataFrame([("db", text)], schemas.MEME_FILES)
+    assert rows_of(meme.parse_motifs(files).select("motif_id")) == [("fine",)]
+
+
 def test_skipped_fasta_records_are_explained(spark, awkward_dir):
     skipped = fasta.parse_fasta(load(spark, awkward_dir, "fasta_lines")).skipped_records.drop("line_no")
     assert rows_of(skipped) == [
@@ -101,9 +118,16 @@ def test_region_hit_files_hold_every_row_in_position_order(spark, data_dir, tmp_
     groups = list(tmp_path.glob("region_hits/*/grp=*"))
     assert len(groups) == load(spark, data_dir, "comparisons").count()
     for group in groups:
-        rows = [line.split("\t") for line in lines_in(group) if not line.startswith("chrom\t")]
+        header, *rows = [line.split("\t") for line in lines_in(group)]
+        assert header == schemas.REGION_HITS_FILE.names
         assert rows == sorted(rows, key=lambda row: (row[0], int(row[1])))
 
+    parts = max((sorted(group.glob("part-*")) for group in groups), key=len)
+    (tmp_path / "joined.tsv.gz").write_bytes(b"".join(part.read_bytes() for part in [*parts, parts[0]]))
+    assert len(parts) > 2
+    joined, apart = (tsv.read_region_hits(spark, str(path)) for path in (tmp_path / "joined.tsv.gz", parts[0].parent))
+    assert_same_table(joined.toArrow(), apart.toArrow())
+
 
 def test_region_hit_files_may_use_dots_for_missing_numbers(spark, tmp_path):
     lines = [" ".join(schemas.REGION_HITS_FILE.names), "c 1 9 r . + . -1 -1 . . . . ."]
