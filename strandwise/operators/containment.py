@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strandwise.operators.distribution import lookup, sort_by_weight, task_count
 from strandwise.operators.intervals import join_bins
+from strandwise.session import run_together
 from strandwise.sources.workspace import scratch_table
 
 BIN = 512
@@ -50,18 +51,28 @@ class RegionHits:
     order: Sequence[str]
 
     @classmethod
-    def find(cls, regions: DataFrame, hits: DataFrame, order: Sequence[str] = tuple(_INTERVAL)) -> "RegionHits":
-        """``order`` names the region columns to sort by, which include the chromosome and both ends."""
+    def find(
+        cls, regions: DataFrame, hits: DataFrame, order: Sequence[str] = tuple(_INTERVAL), copies: str = "1"
+    ) -> "RegionHits":
+        """``order`` names the region columns to sort by, which include the chromosome and both ends.
+
+        Tasks get equal shares of the bases, a region counting as often as the SQL ``copies`` says it will be used.
+        """
         cut = regions.selectExpr("*", f"explode(sequence(region_start, region_end - 1, {PIECE})) AS piece_start")
         cut = cut.selectExpr("*", f"piece_start + least(region_end - piece_start, {PIECE}) AS piece_end")
-        pieces = sort_by_weight(cut, [*order, "piece_start"], "piece_end - piece_start", 8 * BIN, "piece_no")
+        weight = f"(piece_end - piece_start) * {copies}"
+        pieces = sort_by_weight(cut, [*order, "piece_start"], weight, 8 * BIN, "piece_no")
         narrow = pieces.select(*order, "piece_start", "piece_end", "piece_no")
         inside = "motif_start >= piece_start AND motif_start < piece_end AND motif_end <= region_end"
-        pairs = join_bins(_placed(hits), narrow, "piece_start", "piece_end", BIN, inside)
+        stands_in, is_long = "piece_start = region_start", f"region_end - region_start > {PIECE}"
+        pairs, long_pieces = run_together(
+            hits.sparkSession,
+            lambda: join_bins(_placed(hits), narrow, "piece_start", "piece_end", BIN, inside),
+            pieces.where(is_long).count,
+        )
 
         # A piece without hits stands for its region, unless the region has several and a hit elsewhere.
-        stands_in, is_long = "piece_start = region_start", f"region_end - region_start > {PIECE}"
-        if pieces.where(is_long).count():
+        if long_pieces:
             held = contained_pairs(pieces.where(f"{is_long} AND {stands_in}").select(*_INTERVAL), hits)
             pieces = pieces.join(lookup(held.selectExpr(*_INTERVAL, "true AS held").distinct()), _INTERVAL, "left")
             stands_in += " AND held IS NULL"

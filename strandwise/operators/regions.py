@@ -58,10 +58,10 @@ class Design:
         others = [name for name in rows.columns if name not in REGION_SET]
         return rows.join(groups, list(REGION_SET)).selectExpr(*columns, *others)
 
-    def with_groups(self, rows: DataFrame) -> DataFrame:
-        """Give the rows of each region set the list of ``groups`` that use it, to be copied for them later."""
+    def groups_of_sets(self) -> DataFrame:
+        """The list of ``groups`` that use each ``region_set``, for rows that are copied for them only at the end."""
         listed = F.expr(f"collect_list(struct({', '.join(GROUP)})) AS groups")
-        return rows.join(settings_lookup(self.comparisons.groupBy(F.expr(_SET_KEY)).agg(listed)), list(REGION_SET))
+        return lookup(self.comparisons.groupBy(F.expr(_SET_KEY)).agg(listed))
 
 
 def expand_comparisons(regions: DataFrame, comparisons: DataFrame) -> DataFrame:

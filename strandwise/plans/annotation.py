@@ -12,9 +12,10 @@ from strandwise.sources.workspace import materialize, output_folder
 from strandwise.stores.regions import RegionTable
 
 
-def find_region_hits(region_sets: DataFrame, found: DataFrame) -> containment.RegionHits:
-    """Join materialized region sets that list their ``groups`` to their hits, in the order of the files."""
-    return containment.RegionHits.find(region_sets, found, [*REGION_SET, *schemas.REGION])
+def find_region_hits(region_sets: DataFrame, groups: DataFrame, found: DataFrame) -> containment.RegionHits:
+    """Join materialized region sets to the list of their ``groups`` and to their hits, in the order of the files."""
+    listed, order = region_sets.join(groups, list(REGION_SET)), [*REGION_SET, *schemas.REGION]
+    return containment.RegionHits.find(listed, found, order, copies="size(groups)")
 
 
 def export_region_hits(design: regions.Design, region_hits: containment.RegionHits, path: str) -> None:
@@ -64,14 +65,13 @@ def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> D
     design, given = data.design, data["regions"]
 
     def prepare() -> DataFrame:
-        sets = design.merged_sets(given, with_members=True) if merge else design.extended_sets(given)
-        return materialize(design.with_groups(sets))
+        return design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given))
 
     def quarantine() -> None:
         design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions")
 
-    prepared, found, _ = run_together(spark, prepare, lambda: data.hits, quarantine)
-    region_hits = find_region_hits(prepared, found)
+    prepared, groups, found, _ = run_together(spark, prepare, design.groups_of_sets, lambda: data.hits, quarantine)
+    region_hits = find_region_hits(prepared, groups, found)
     export_region_hits(design, region_hits, f"{output}/region_hits")
     return region_hits.rows("groups", *schemas.BED6.names).selectExpr("inline(groups)", "* EXCEPT (groups)")
 

@@ -213,7 +213,8 @@ class _StudyRun:
     def _write_comparisons(self, regions: DataFrame, stale: list[str], folder: str) -> None:
         comparisons, hits = self.inputs.comparisons.where(F.col("comparison").isin(stale)), self.outputs.hits
         design = Design(comparisons, broadcast_if_small(self._table("genome", "sizes", _SIZES)))
-        extended = materialize(design.with_groups(design.extended_sets(regions)))
+        extend = partial(materialize, design.extended_sets(regions))
+        extended, groups = run_together(self.spark, extend, design.groups_of_sets)
 
         def write(table: str, rows: DataFrame) -> None:
             rows.write.partitionBy("comparison").parquet(f"{folder}/{table}")
@@ -224,17 +225,14 @@ class _StudyRun:
             run_together(self.spark, export, partial(write, "enrichment", table))
 
         def merge() -> None:
-            merged = design.with_groups(merge_regions(extended, schemas.REGION_SET))
-            found = find_region_hits(merged, hits).stored()
+            found = find_region_hits(merge_regions(extended, schemas.REGION_SET), groups, hits).stored()
             export = partial(export_region_hits, design, found, f"{folder}/merged_region_hits")
             run_together(self.spark, export, partial(test, found.outline()))
 
-        run_together(
-            self.spark,
-            merge,
-            lambda: export_region_hits(design, find_region_hits(extended, hits), f"{folder}/unmerged_region_hits"),
-            lambda: write("rejected_regions", design.rejected(regions)),
-        )
+        def annotate() -> None:
+            export_region_hits(design, find_region_hits(extended, groups, hits), f"{folder}/unmerged_region_hits")
+
+        run_together(self.spark, merge, annotate, lambda: write("rejected_regions", design.rejected(regions)))
 
     def _report(self, groups: dict[str, list[Group]], folders: dict[str, str]) -> None:
         self.outputs.index = small_table(self.spark, list(folders.items()), ["comparison", "folder"])
