@@ -74,11 +74,13 @@ def drop_near_duplicates(
 
     The smallest ``doc_id`` stays, null last. Between rows that share it, a hash of their content decides.
     """
-    firsts = _grouped(docs, shingle_words, max_distance).where("key = first.key").select("key")
+    firsts = _grouped(docs, shingle_words, max_distance).where("key = first.key").select("key.*").distinct()
     tie_break = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), tie_break.alias("tie_break"))
-    distinct = rows.groupBy("key").agg(F.min_by("row", "tie_break").alias("row"))
-    return distinct.join(firsts.distinct().hint("merge"), "key", "left_semi").select("row.*")
+    # Grouping and joining on the same plain columns lets both share one shuffle of the texts.
+    distinct = rows.select("key.*", "row", "tie_break").groupBy(*firsts.columns)
+    distinct = distinct.agg(F.min_by("row", "tie_break").alias("row"))
+    return distinct.join(firsts.hint("merge"), firsts.columns, "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
