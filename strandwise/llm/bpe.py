@@ -26,6 +26,8 @@ from strandwise.schemas import INT, LONG, struct
 
 # A task that has met more distinct words than this forgets them and starts again.
 KNOWN_WORDS = 1 << 21
+# Splitting takes dozens of bytes for each byte of text, so it is done a little at a time.
+BYTES_PER_SPLIT = 1 << 18
 # Spark searches a map from end to end, so the rank map is cut into this many hash buckets.
 RANK_BUCKETS = 1 << 15
 OUTPUTS = {"token_ids": ArrayType(INT), "n_tokens": LONG, "packed_ids": BinaryType(), "decoded": BinaryType()}
@@ -156,7 +158,7 @@ def _number_words(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) ->
     splitter, known = WordSplitter(vocabulary.pattern, vocabulary.ranks), pa.array([], pa.binary())
     for batch in batches:
         known = known if len(known) <= KNOWN_WORDS else known[:0]
-        documents = pa.concat_arrays([splitter.split(texts) for texts in text_slices(batch["text"])])
+        documents = pa.concat_arrays([splitter.split(texts) for texts in text_slices(batch["text"], BYTES_PER_SPLIT)])
         words = documents.flatten().dictionary_encode()
         # The known words are looked up among the batch's, which keeps the hash table small.
         places = pc.index_in(known, words.dictionary)

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
-SLICE_BYTES = 2 << 20
+BATCH_BYTES = 2 << 20
+SLICE_BYTES = 3 << 20
 # Charged for each text besides its bytes, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
@@ -46,9 +46,10 @@ def bounded_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(costs)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts, about ``SLICE_BYTES`` at a time."""
-    return (texts[part] for part in bounded_slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, SLICE_BYTES))
+def text_slices(texts: pa.Array, max_bytes: int | None = None) -> Iterator[pa.Array]:
+    """Whole texts, about ``max_bytes`` or else ``SLICE_BYTES`` at a time."""
+    costs = pc.binary_length(texts).to_numpy() + ROW_BYTES
+    return (texts[part] for part in bounded_slices(costs, max_bytes or SLICE_BYTES))
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -56,8 +57,11 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
 
     @F.arrow_udf(result_type)
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts)])
+        results = pa.concat_arrays([function(part) for part in text_slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return results
 
+    limit_arrow_batches(SparkSession.active())
     return by_slice(utf8(text))
 
 

@@ -8,7 +8,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from strandwise.llm import bpe, bpe_words, jobs, texts
+from strandwise.llm import bpe, bpe_words, jobs
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_rows, configured, rows_of
 
@@ -53,7 +53,7 @@ def test_ranks_in_any_order_and_many_small_blocks(spark, monkeypatch):
     vocabulary = bpe.Vocabulary(SINGLE_BYTES | {token: 300 + place for place, token in enumerate(tokens)})
     monkeypatch.setattr(bpe, "KNOWN_WORDS", 100)
     monkeypatch.setattr(bpe_words, "LONG_WORD_BYTES", 12)
-    monkeypatch.setattr(texts, "SLICE_BYTES", 900)
+    monkeypatch.setattr(bpe, "BYTES_PER_SPLIT", 900)
     rows = [(number, "".join(draw.choices("aaaabbbb ", k=300))) for number in range(60)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_encodes_like_tiktoken(spark, rows, vocabulary)
