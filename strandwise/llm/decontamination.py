@@ -21,7 +21,7 @@ from strandwise.sources.workspace import scratch_table
 
 WINDOW_WORDS = 10
 # The most window text in one automaton, which takes about 50 times as much memory in each Python worker.
-AUTOMATON_BYTES = 8 << 20
+AUTOMATON_BYTES = 4 << 20
 
 _FINDINGS = """struct<n_words: long, n_hit: long, item_ids: array<string>,
                       spans: array<struct<first_word: long, end_word: long, start: long, end: long>>>"""
