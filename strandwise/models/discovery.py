@@ -31,8 +31,8 @@ SEED_SHIFT = 1
 MIN_EDGE_BITS = 0.3
 # A rebuilt matrix counts as better if its separation has grown by this factor.
 MIN_GAIN = 1.01
-# A motif is kept beside a similar, better one if its regions favour the condition this many times as much.
-SHARPER = 2
+# A motif is kept beside a similar, better one if its positions hold this many more bits on average.
+SHARPER_BITS = 0.3
 
 _MOTIF = ["comparison", "motif_id"]
 _PARTS = {
@@ -81,7 +81,6 @@ def discover_motifs(
     tables = _best_cutoffs(_best_sites(stretches, motifs, background), sizes).selectExpr(
         *_MOTIF,
         "separation",
-        "(with_condition_train + 1) / (with_control_train + 1) AS specificity",
         "pvalue AS pvalue_threshold",
         *[f"with_{grp}_test AS {grp}_withmotif" for grp in SIDES],
         *[f"all_{grp}_test - with_{grp}_test AS {grp}_nomotif" for grp in SIDES],
@@ -212,11 +211,12 @@ def _trim(motifs: DataFrame) -> DataFrame:
 def _drop_repeats(motifs: DataFrame, shared_letters: int) -> DataFrame:
     """Seeds can grow into the same motif. Drop one that shares a stretch of consensus with a better one.
 
-    A blend of two similar motifs separates better than either, so a different and much more specific one stays.
+    A blend of two similar motifs separates better than either, so a different and much sharper one stays.
     """
-    better = """collect_list(struct(consensus, specificity)) OVER (
+    sharpness = "aggregate(flatten(probs), 0D, (bits, p) -> bits + p * log2(p)) / size(probs) AS sharpness"
+    better = """collect_list(struct(consensus, sharpness)) OVER (
         PARTITION BY comparison ORDER BY separation DESC, motif_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     alike = _share_stretch("consensus", "other.consensus", shared_letters)
-    no_sharper = f"specificity < {SHARPER} * other.specificity"
+    no_sharper = f"sharpness < other.sharpness + {SHARPER_BITS}"
     repeats = f"exists(better, other -> other.consensus = consensus OR ({alike} AND {no_sharper}))"
-    return motifs.selectExpr("*", f"{better} AS better").where(f"NOT {repeats}")
+    return motifs.selectExpr("*", sharpness).selectExpr("*", f"{better} AS better").where(f"NOT {repeats}")
