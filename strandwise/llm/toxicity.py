@@ -116,21 +116,45 @@ def fit_toxicity_model(sample: Sample, steps: int = TRAINING_STEPS, seed: int =
 
 
 def _untrained(tokens: Tokens, positive: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    """A model whose words start at their smoothed log-odds of the label, which guides the first choice of windows."""
+    """A model whose words and n-grams start at their :func:`_evidence`, which guides the first choice of windows."""
     kinds = max(len(tokens.distinct), 1)
     texts, ids = np.divmod(sorted_distinct(tokens.text_numbers * kinds + tokens.ids), kinds)
     spread, toxic = np.bincount(ids), np.bincount(ids, positive[texts])
     known = np.argsort(-spread, kind="stable")[:VOCABULARY_SIZE]
     known = known[spread[known] >= MIN_WORD_TEXTS]
     rate = (toxic.sum() + 1) / (spread.sum() + 2)
-    odds = (toxic / rate + PRIOR_TEXTS) / ((spread - toxic) / (1 - rate) + PRIOR_TEXTS)
     words = np.zeros((len(known) + 2, EMBEDDING), np.float32)
-    words[2:, 0] = np.log(odds[known])
+    words[2:, 0] = _evidence(toxic[known], spread[known], rate)
     ngrams = np.zeros((1 << NGRAM_BITS, EMBEDDING), np.float32)
+    ngrams[:, 0] = _evidence(*_ngram_totals(tokens.distinct, toxic, spread), rate)
     network = recurrent.initial_weights(2 * EMBEDDING, HIDDEN, random)
+    # Evidence must raise a window's logit from the start, or the windows that hold it might never be chosen.
+    network["input"][-1, :, ::EMBEDDING] = network["heads"][:, None, :, -1]
     return ToxicityModel(tokens.distinct.take(known), words, ngrams, network)
 
 
+def _evidence(toxic: np.ndarray, spread: np.ndarray, rate: float) -> np.ndarray:
+    """The smoothed log-odds of features met ``spread`` times, ``toxic`` of them in toxic texts, against ``rate``.
+
+    It is zero where chance could explain the counts, by a Chernoff bound over all the features. Otherwise
+    a small sample would teach the network the rare words that its few toxic texts happen to hold.
+    """
+    sides = [(toxic, rate), (spread - toxic, 1 - rate)]
+    surprise = sum(count * np.log(np.maximum(count, 1) / (np.maximum(spread, 1) * share)) for count, share in sides)
+    for_toxic, against = (count / share + PRIOR_TEXTS for count, share in sides)
+    return np.where(surprise > np.log1p(np.count_nonzero(spread)), np.log(for_toxic / against), 0)
+
+
+def _ngram_totals(words: pa.Array, *counts: np.ndarray) -> np.ndarray:
+    """For each array of counts per word, its sum over the words of every n-gram bucket."""
+    totals = np.zeros((len(counts), 1 << NGRAM_BITS))
+    for first in range(0, len(words), WORDS_PER_BLOCK):
+        buckets, owners, _ = _ngrams(words[first : first + WORDS_PER_BLOCK])
+        for total, count in zip(totals, counts):
+            total += sum(np.bincount(size, count[first + owners], len(total)) for size in buckets)
+    return totals
+
+
 def _adam(weights: recurrent.Weights, slopes: recurrent.Weights, moments: dict, step: int, rate: float) -> None:
     for name, slope in slopes.items():
         mean, square = moments[name]

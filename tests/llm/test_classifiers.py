@@ -106,6 +106,16 @@ def test_spelling_counts_for_words_that_training_never_saw(network):
     assert variant > unrelated
 
 
+def test_a_stem_is_learnt_from_few_long_texts_in_which_no_form_of_it_repeats():
+    def with_stem(seed):
+        return f"{prose(seed, 200)} zorbkin{seed} {prose(seed + 1000, 200)}"
+
+    texts = as_texts([*map(with_stem, range(15)), *[prose(seed, 400) for seed in range(100, 200)]])
+    model = toxicity.fit_toxicity_model(Sample(texts, np.arange(len(texts)) < 15), steps=100)
+    assert toxicity.toxicity_scores(as_texts(map(with_stem, range(300, 330))), model).min() > 0.5
+    assert toxicity.toxicity_scores(as_texts([prose(seed, 400) for seed in range(400, 430)]), model).max() < 0.5
+
+
 def test_toxicity_of_odd_rows(spark, network):
     docs = documents(spark, [*ODD_ROWS, (6, insulting(900)), (None, insulting(901))])
     scored = toxicity.score_toxicity(docs.withColumn("toxicity", F.lit("old")), network)
