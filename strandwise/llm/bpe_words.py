@@ -15,18 +15,27 @@ SPLIT_PATTERN = CONTRACTIONS + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_WORD_BYTES = 256
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_CLASS_TESTS = {
+    _LETTER: (r"\p{L}+", pc.utf8_is_alpha),
+    _NUMBER: (r"\p{N}+", pc.utf8_is_numeric),
+    _SPACE: (r"\s+", pc.utf8_is_space),
+}
 
 
 class WordSplitter:
-    """Finds the matches of a pattern. What counts as a letter follows the Unicode version of ``regex``."""
+    """Finds the matches of a pattern.
+
+    ``regex`` takes up new Unicode versions long before tokenizers do. So under ``SPLIT_PATTERN``, a letter
+    or digit is one that Arrow's tables know as well. Other patterns follow ``regex`` alone.
+    """
 
     def __init__(self, pattern: str, ranks: Mapping[bytes, int]):
         self._pattern, self._ranks = regex.compile(pattern), ranks
         self._classes = np.full(0x110000, _OTHER, np.int8)
         everything = np.arange(len(self._classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        for kind, letters in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
-            for run in regex.finditer(letters, everything):
-                self._classes[run.start() : run.end()] = kind
+        for kind, (members, is_member) in _CLASS_TESTS.items():
+            for run in regex.finditer(members, everything):
+                self._classes[run.start() + np.flatnonzero(is_member(pa.array(list(run[0]), pa.string())))] = kind
 
     def split(self, texts: pa.Array) -> pa.Array:
         """For each text the list of its words, as bytes."""

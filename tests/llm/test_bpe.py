@@ -68,6 +68,16 @@ def test_words_are_the_matches_of_the_pattern(pattern):
         assert splitter.split(pa.array(some, pa.binary())).to_pylist() == expected
 
 
+def test_every_code_point_is_classed_as_tiktoken_classes_it():
+    signs = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    splitter = bpe_words.WordSplitter(bpe_words.SPLIT_PATTERN, SINGLE_BYTES)
+    for members, example in {r"\p{L}": "a", r"\p{N}": "1", r"\s": "\t"}.items():
+        words = splitter.split(pa.array([example + sign for sign in signs], pa.binary()))
+        joining = [sign for sign, count in zip(signs, words.value_lengths().to_pylist()) if count == 1]
+        expected = bytes(encoder(bpe.Vocabulary(SINGLE_BYTES, members))("".join(signs))).decode()
+        assert not set(joining) ^ set(expected)
+
+
 def test_unknown_ids_empty_tables_and_incomplete_vocabularies(spark):
     vocabulary = bpe.Vocabulary(SINGLE_BYTES)
     ids = [F.lit([104, 999, None, -1]).cast("array<int>"), F.lit(None).cast("array<int>")]
