@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.llm import json_values
-from strandwise.operators.distribution import hot_keys, salt_hot_keys
+from strandwise.operators.distribution import hot_keys
 from strandwise.sources.workspace import scratch_table
 
 TURNS_PER_RECORD = 2048
@@ -55,8 +55,8 @@ def format_chats(turns: DataFrame, tools: Mapping[str, dict], turns_per_record:
     links, notes = _link(messages)
 
     is_result = F.col("message.role").eqNullSafe("tool")
-    results, links, keys = salt_hot_keys(messages.where(is_result), links, ["place"])
-    results = results.join(links.hint("shuffle_hash"), keys, "left")
+    # Copies of a row are combined before the shuffle, so no place is a hot key.
+    results = messages.where(is_result).dropDuplicates(["place"]).join(links.hint("shuffle_hash"), "place", "left")
     entries = (
         messages.where(~is_result)
         .unionByName(results.select(*messages.columns, "caller"), allowMissingColumns=True)
@@ -66,8 +66,7 @@ def format_chats(turns: DataFrame, tools: Mapping[str, dict], turns_per_record:
 
     record = F.struct("conv_id", F.expr(f"coalesce(place.turn div {turns_per_record}, 0) AS part"))
     entries, piece = entries.withColumn("record", record), F.lit(0).cast("long")
-    distinct = messages.select(record.alias("record"), "place").distinct()
-    overfull = hot_keys(distinct, ["record"], 2 * turns_per_record)
+    overfull = _overfull(messages.select(record.alias("record"), "place"), 2 * turns_per_record)
     if overfull is not None:
         entries, piece = entries.join(overfull, "record", "left"), F.expr("coalesce(pmod(xxhash64(place), salts), 0)")
     gathered = entries.groupBy("record", piece.alias("piece")).agg(
@@ -95,6 +94,14 @@ def _messages(turns: DataFrame) -> DataFrame:
     return rows.selectExpr("conv_id", "struct(turn, unhex(md5(to_json(struct(*)))) AS digest) AS place", "message")
 
 
+def _overfull(places: DataFrame, limit: int) -> DataFrame | None:
+    """The records with over ``limit`` different places. Only those with that many rows need their places compared."""
+    crowded = hot_keys(places, ["record"], limit)
+    if crowded is None:
+        return None
+    return hot_keys(places.join(crowded, "record", "left_semi").distinct(), ["record"], limit)
+
+
 def _link(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``caller`` for the ``place`` of each linked result, and each ``problem`` that takes a join to see.
 
@@ -103,17 +110,20 @@ def _link(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     answers = F.when(F.col("message.role") == "tool", F.col("message.answers")).alias("answers")
     needs = F.expr("transform(message.calls, call -> struct(call.id, call.depends_on))").alias("calls")
     outline = messages.select("conv_id", "place", answers, needs).where("answers IS NOT NULL OR size(calls) > 0")
-    outline = scratch_table(outline.distinct())
+    outline = scratch_table(outline)
 
-    calls = outline.select("conv_id", "place", F.inline("calls"))
-    firsts = calls.dropna(subset=_CALL).groupBy(*_CALL).agg(F.min("place").alias("caller"), F.count("*").alias("uses"))
+    calls = outline.selectExpr("conv_id", "place", "posexplode(calls.id) AS (number, id)").dropna(subset=_CALL)
+    is_reused = F.expr("min(place) != max(place) OR min(number) != max(number) AS reused")
+    firsts = calls.groupBy(*_CALL).agg(F.min("place").alias("caller"), is_reused)
     firsts = scratch_table(firsts).hint("shuffle_hash")
-    answered = outline.groupBy("conv_id", F.col("answers").alias("id")).agg(F.min("place").alias("place"))
-    links = answered.join(firsts, _CALL).select("place", "caller")
+    results = outline.selectExpr("conv_id", "answers AS id", "place").dropna(subset=_CALL)
+    links = results.groupBy(*_CALL).agg(F.min("place").alias("place")).join(firsts, _CALL).select("place", "caller")
 
-    reused = firsts.where("uses > 1").selectExpr("conv_id", "caller AS place", "'repeated_call_id: ' || id AS problem")
+    reused = firsts.where("reused").selectExpr("conv_id", "caller AS place", "'repeated_call_id: ' || id AS problem")
+    needed_from_elsewhere = "array_except(array_compact(flatten(array_compact(calls.depends_on))), calls.id)"
     unmet = (
-        calls.select("conv_id", "place", F.explode(F.array_compact("depends_on")).alias("id"))
+        outline.selectExpr("conv_id", "place", f"explode({needed_from_elsewhere}) AS id")
+        .distinct()
         .join(firsts, _CALL, "left")
         .where("caller IS NULL OR caller.turn > place.turn")
         .selectExpr("conv_id", "place", "'unmet_dependency: ' || id AS problem")

@@ -111,6 +111,15 @@ def test_huge_conversations_are_cut_into_bounded_records(spark):
     assert sorted(sum(map(contents, records.values()), [])) == sorted(row["text"] for row in long + stuck)
 
 
+def test_copies_of_rows_are_neither_reused_identifiers_nor_a_reason_to_cut(spark):
+    copied = [says(1, 0, "assistant", "asks", [call("a")]), says(1, 1, "tool", "answer", answers="a")] * 200
+    twice = [says(2, 0, "assistant", "asks", [call("a"), call("a")])]
+    records = formatted(spark, copied + twice, turns_per_record=10)
+    assert records.keys() == {(1, 0, 0), (2, 0, 0)}
+    assert (contents(records[1, 0, 0]), records[1, 0, 0].problems) == (["asks", "answer"], [])
+    assert "repeated_call_id: a" in records[2, 0, 0].problems
+
+
 def test_plain_chats_and_empty_tables(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     logged = turns.toPandas().sort_values("turn").groupby("conv_id")["text"].agg(list).to_dict()
