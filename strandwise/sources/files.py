@@ -43,6 +43,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def has_match(self, glob: str) -> bool:
+        return bool(self._fs.globStatus(self._path(glob)))
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -92,14 +92,21 @@ class BatchStore:
 
         return self.commit_folder(fill, note, snapshot)
 
-    def read(self, table: str, schema: StructType, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The table's rows from all batches that count, each with the ``version`` of its batch."""
+    def read(
+        self, table: str, schema: StructType, commits: Sequence[Commit] | None = None, folders: str | None = None
+    ) -> DataFrame:
+        """The table's rows from all batches that count, each with the ``version`` of its batch.
+
+        With the glob ``folders``, only the partitions that match it are read, and no others are looked into.
+        """
         schema = schemas.struct(schema, version=schemas.INT)
         commits = self.commits() if commits is None else commits
-        if not commits:
+        paths = [f"{self.folder(commit)}/{table}" for commit in commits]
+        if folders:
+            paths = [glob for path in paths if self._files.has_match(glob := f"{path}/{folders}")]
+        if not paths:
             columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             return self.spark.range(1).selectExpr(*columns).where("false")
-        paths = [f"{self.folder(commit)}/{table}" for commit in commits]
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*paths).selectExpr(*schema.names)
 

@@ -24,7 +24,16 @@ def with_zones(regions: DataFrame) -> DataFrame:
 
 def near(rows: DataFrame) -> Column:
     """A filter for the zones that these rows have, which lets Spark skip the folders of all others."""
-    return F.col("zone").isin([row.zone for row in rows.select("zone").distinct().collect()])
+    return F.col("zone").isin(_zones_of(rows))
+
+
+def folders_near(rows: DataFrame) -> str:
+    """:func:`near` as a glob, for a store that changes with each batch and would have to be listed again."""
+    return f"zone={{{','.join(map(str, _zones_of(rows)))}}}"
+
+
+def _zones_of(rows: DataFrame) -> list[int]:
+    return [row.zone for row in rows.select("zone").distinct().collect()]
 
 
 def write_zoned(rows: DataFrame, path: str) -> DataFrame:

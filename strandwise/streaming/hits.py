@@ -9,7 +9,7 @@ from strandwise.operators.distribution import lookup
 from strandwise.operators.regions import Design
 from strandwise.schemas import CELLS, HIT, INT, LONG, MOTIF, REGION_SET, SIDES, STRING
 from strandwise.sources.workspace import materialize
-from strandwise.stores.zones import near, with_zones, write_zoned, zone_at, zoned_copy
+from strandwise.stores.zones import folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream
 
 _HELD = schemas.struct(region_set=LONG, motif_id=STRING, motif_alt_id=STRING)
@@ -75,13 +75,13 @@ class LiveContingency(CompactingStream):
         regions = self._regions.where(near(rows.selectExpr(f"{zone_at('motif_chrom', 'motif_start')} AS zone")))
         pairs = contained_pairs(regions, rows).withColumn("zone", F.expr(zone_at("chrom", "region_start")))
         met = materialize(pairs.select(*_MEETINGS.names).distinct())
-        self._record(met.subtract(self._meetings().where(near(met))), folder)
+        self._record(met.subtract(self._meetings(folders_near(met))), folder)
 
     def _write_snapshot(self, folder: str) -> None:
         self._record(self._meetings(), folder)
 
-    def _meetings(self) -> DataFrame:
-        return self.batches.read("table=met", _MEETINGS).drop("version")
+    def _meetings(self, folders: str | None = None) -> DataFrame:
+        return self.batches.read("table=met", _MEETINGS, folders=folders).drop("version")
 
     def _record(self, meetings: DataFrame, folder: str) -> None:
         written = write_zoned(meetings, f"{folder}/table=met")

@@ -1,7 +1,6 @@
 """Streams of regions: annotated as they arrive, kept merged, or kept at their latest edit."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
 from strandwise.operators.containment import containment_join
@@ -11,7 +10,7 @@ from strandwise.schemas import GROUP, REGION
 from strandwise.session import run_together
 from strandwise.sources.workspace import materialize
 from strandwise.stores.regions import latest_updates, live_regions
-from strandwise.stores.zones import near, with_zones, write_zoned, zone_at, zoned_copy
+from strandwise.stores.zones import folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream, StoredStream
 
 TOUCH_BIN = 1024
@@ -69,19 +68,19 @@ class RegionMerger(CompactingStream):
         self._design = design
 
     def rows(self) -> DataFrame:
-        return self._stored(F.expr(f"zone = {zone_at('chrom', 'region_start')}"))
+        return self._stored(copies=f"zone = {zone_at('chrom', 'region_start')}")
 
-    def _stored(self, copies: Column) -> DataFrame:
+    def _stored(self, copies: str = "true", folders: str | None = None) -> DataFrame:
         commits, schema = self.batches.commits(), schemas.struct(_MERGED, zone=schemas.INT)
-        added = self.batches.read(_ADDED, schema, commits).where(copies)
-        retired = self.batches.read(_RETIRED, schema, commits[1:]).where(copies)
+        added = self.batches.read(_ADDED, schema, commits, folders).where(copies)
+        retired = self.batches.read(_RETIRED, schema, commits[1:], folders).where(copies)
         return added.join(retired, [*GROUP, *REGION, "member_count"], "left_anti").select(*_MERGED.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         members = self._design.extended(rows).selectExpr(*GROUP, *REGION, "1L AS member_count", "region_score")
         if self.batches.latest():
             members = materialize(members)
-            fused = materialize(_overlapping(self._stored(near(with_zones(members))), members))
+            fused = materialize(_overlapping(self._stored(folders=folders_near(with_zones(members))), members))
             write_zoned(with_zones(fused), f"{folder}/{_RETIRED}")
             members = members.unionByName(fused)
         write_zoned(with_zones(merge_counted_regions(members)), f"{folder}/{_ADDED}")

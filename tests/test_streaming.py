@@ -14,6 +14,7 @@ from strandwise.plans import annotation_sql, backfills, backfills_sql, scanning_
 from strandwise.sources.files import FileSystem
 from strandwise.sources.tables import SCHEMAS
 from strandwise.stores import zones
+from strandwise.stores.batches import BatchStore
 from strandwise.streaming import deliveries
 from strandwise.streaming.chunks import ChunkScanner
 from strandwise.streaming.deliveries import read_deliveries, run_until_caught_up
@@ -120,6 +121,20 @@ def test_a_batch_reads_no_files_of_other_chromosomes(spark, odd, tmp_path, monke
     assert others and len(job.batches.commits()) == 2
 
 
+def test_only_the_files_of_nearby_zones_are_listed(spark, tmp_path):
+    def in_zones(first, end):
+        return spark.range(first, end).selectExpr("id", "int(id) AS zone")
+
+    store = BatchStore(spark, str(tmp_path))
+    for rows in (in_zones(0, 12), in_zones(10, 14)):
+        store.commit_folder(lambda folder, rows=rows: zones.write_zoned(rows, f"{folder}/table=rows"))
+    cases = {(1, 2): [1], (11, 13): [11, 11, 12], (50, 51): [], (0, 0): [], (12, zones.ZONES): [12, 13]}
+    for touched, expected in cases.items():
+        nearby = store.read("table=rows", rows.schema, folders=zones.folders_near(in_zones(*touched)))
+        assert sorted(row.zone for row in nearby.collect()) == expected
+        assert len(nearby.inputFiles()) == len(expected)
+
+
 def test_a_pile_of_arriving_hits_is_split(spark, odd, tmp_path, as_if_large, monkeypatch):
     hot_keys, piles = distribution.hot_keys, []
 
