@@ -59,8 +59,10 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LINE_LENGTH) -> DataFram
         "text", lambda texts: _hash_lines(texts, min_length), "array<struct<position: int, high: long, low: long>>"
     )
     lines = docs.select(document_key().alias("key"), hashes.alias("lines")).select("key.*", F.inline("lines"))
+    # Spark samples the rows before it cuts the ranges. Storing them spares the texts a second reading and hashing.
+    lines = scratch_table(lines.withColumn("reader", F.spark_partition_id()))
     order = [*_HASH, "id", "position", "text_hash"]
-    ranges = lines.withColumn("reader", F.spark_partition_id()).repartitionByRange(*order, "reader").select(*order)
+    ranges = lines.repartitionByRange(*order, "reader").select(*order)
     verdicts = ranges.sortWithinPartitions(*order).mapInArrow(_stream_firsts, f"{_OCCURRENCE}, repeats boolean")
     verdicts = scratch_table(verdicts)
 

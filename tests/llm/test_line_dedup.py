@@ -46,5 +46,17 @@ def test_a_bitmap_is_small_and_only_made_where_lines_go(spark):
     assert zlib.decompress(bitmap.keep) == b"\xff" * 10_000 + bytes([0b10111111])
 
 
+def test_finding_the_bitmaps_reads_each_text_once(spark):
+    docs, reads = documents(spark, ODD_ROWS, clashing=False), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert keep_bitmaps(docs.mapInArrow(count_reads, docs.schema)).collect()
+    assert reads.value == len(ODD_ROWS)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
