@@ -2,12 +2,17 @@
 
 All windows of the benchmark go into one Aho-Corasick automaton, which reads each document once. Texts
 are compared as words: runs of ASCII letters and digits and of anything beyond ASCII, with A-Z as a-z.
+
+The automaton reads each word as a code of two symbols, so its size does not depend on how long words are.
+Every word of the benchmark has a code of its own, which keeps the matches exact.
 """
 
 import math
 import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import repeat
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -20,13 +25,27 @@ from strandwise.operators.distribution import lookup
 from strandwise.sources.workspace import scratch_table
 
 WINDOW_WORDS = 10
-# The most window text in one automaton, which takes about 50 times as much memory in each Python worker.
-AUTOMATON_BYTES = 4 << 20
+# The most nodes in one automaton. A node takes about 50 bytes in each Python worker.
+AUTOMATON_NODES = 4 << 20
+# This much text of windows and item ids is charged as one more node, so that long words are bounded too.
+BYTES_PER_NODE = 32
 
 _FINDINGS = """struct<n_words: long, n_hit: long, item_ids: array<string>,
                       spans: array<struct<first_word: long, end_word: long, start: long, end: long>>>"""
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_WORDS = bytes(value if BYTE_CLASSES[value] == WORD else ord(" ") for value in range(256)).lower()
+# A code starts with one of this many symbols and ends with a higher one, so no match can begin inside a code.
+_LEADS = 64
+_UNKNOWN_WORD = "\0\0"
+
+
+class _Matcher(NamedTuple):
+    """The ``automaton`` yields numbers of windows, which have ``lengths`` in words and item ids as ``holders``."""
+
+    codes: dict[bytes, str]
+    automaton: ahocorasick.Automaton
+    lengths: np.ndarray
+    holders: list[list[str]]
 
 
 def find_contamination(
@@ -34,7 +53,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_nodes: int = AUTOMATON_NODES,
 ) -> DataFrame:
     """Every row of ``docs`` with ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
@@ -47,11 +66,13 @@ def find_contamination(
     Repeated documents each get their row, and repeated items count once. Columns named like a result
     are replaced, and all others pass through. An empty benchmark hits nothing.
 
-    A benchmark whose windows measure over ``automaton_bytes`` takes a pass for each such share, with the same result.
+    A benchmark that needs over ``automaton_nodes``, by default about 180,000 windows of ten words, takes
+    a pass for each such share, with the same result.
     """
     windows = scratch_table(benchmark_windows(benchmark, fields, window_words))
-    [(size,)] = windows.selectExpr("sum(octet_length(concat_ws(' ', words, item_id)))").collect()
-    passes = math.ceil((size or 1) / automaton_bytes)
+    cost = 2 * F.size(F.split("words", " ")) + F.octet_length(F.concat_ws(" ", "words", "item_id")) / BYTES_PER_NODE
+    [(nodes,)] = windows.select(F.sum(cost)).collect()
+    passes = math.ceil((nodes or 1) / automaton_nodes)
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), utf8("text").alias("text"))
 
     scanned = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
@@ -86,37 +107,46 @@ def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window_words:
 
 def _scan(text: Column, earlier: Column, windows: DataFrame) -> Column:
     """What these windows find in a text, together with the ``earlier`` findings."""
-    holders = defaultdict(list)
-    for item_id, words in windows.collect():
-        holders[words] += [] if item_id is None else [item_id]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, words in enumerate(holders):
-        automaton.add_word(f" {words} ".encode().decode("latin-1"), number)
-    automaton.make_automaton()
-    lengths = np.array([words.count(" ") + 1 for words in holders])
-    shared = windows.sparkSession.sparkContext.broadcast((automaton, lengths, list(holders.values())))
+    shared = windows.sparkSession.sparkContext.broadcast(_build_matcher(windows.collect()))
 
     @F.arrow_udf(_FINDINGS)
     def scan_texts(texts: pa.Array, before: pa.Array) -> pa.Array:
-        found = [_scan_text(content.as_py(), known, *shared.value) for content, known in zip(texts, before.to_pylist())]
+        found = [_scan_text(content.as_py(), known, shared.value) for content, known in zip(texts, before.to_pylist())]
         return pa.array(found, before.type)
 
     return scan_texts(text, earlier)
 
 
-def _scan_text(
-    text: bytes, earlier: dict | None, automaton: ahocorasick.Automaton, lengths: np.ndarray, holders: list[list[str]]
-) -> dict:
+def _build_matcher(windows: Iterable[tuple[str | None, str]]) -> _Matcher:
+    """The automaton for pairs of an item id and the space-joined words of a window."""
+    holders = defaultdict(list)
+    for item_id, window in windows:
+        holders[window.encode()] += [] if item_id is None else [item_id]
+    known = dict.fromkeys(word for window in holders for word in window.split())
+    codes = {word: chr(1 + number % _LEADS) + chr(1 + _LEADS + number // _LEADS) for number, word in enumerate(known)}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, window in enumerate(holders):
+        automaton.add_word(_encode(window.split(), codes), number)
+    automaton.make_automaton()
+    lengths = np.array([window.count(b" ") + 1 for window in holders])
+    return _Matcher(codes, automaton, lengths, list(holders.values()))
+
+
+def _encode(words: list[bytes], codes: dict[bytes, str]) -> str:
+    return "".join(map(codes.get, words, repeat(_UNKNOWN_WORD)))
+
+
+def _scan_text(text: bytes, earlier: dict | None, matcher: _Matcher) -> dict:
+    codes, automaton, lengths, holders = matcher
     blanked = text.translate(_LOWER_WORDS)
     words = blanked.split()
-    normal = b" ".join([b"", *words, b""])
-    matches = list(automaton.iter(normal.decode("latin-1"))) if holders else []
+    matches = list(automaton.iter(_encode(words, codes))) if holders else []
     found = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
     if not matches:
         return found
 
-    last_bytes, windows = np.array(matches).T
-    ends = np.searchsorted(np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" ")), last_bytes)
+    last_symbols, windows = np.array(matches).T
+    ends = last_symbols // 2 + 1
     opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (ends - lengths[windows], ends))
     hit = np.cumsum(opened - closed) > 0
     for span in found["spans"]:

@@ -1,8 +1,10 @@
+import random
+
 import pyarrow as pa
 import pytest
 
-from strandwise.llm import jobs, jobs_sql
-from strandwise.llm.decontamination import AUTOMATON_BYTES, drop_contaminated, find_contamination
+from strandwise.llm import decontamination, jobs, jobs_sql
+from strandwise.llm.decontamination import AUTOMATON_NODES, drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_ROWS, assert_extras_pass_through, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -21,12 +23,26 @@ def benchmark(spark, items=ITEMS):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, item)) for item in items], schema))
 
 
+@pytest.fixture
+def automata(monkeypatch):
+    """The automata that are built during a test, one for each pass over the documents."""
+    built, build = [], decontamination._build_matcher
+
+    def record(windows):
+        matcher = build(windows)
+        built.append(matcher.automaton)
+        return matcher
+
+    monkeypatch.setattr(decontamination, "_build_matcher", record)
+    return built
+
+
 def test_the_report_matches_its_sql(spark, data_dir):
     assert_matches_sql(jobs.benchmark_overlap(spark, data_dir), jobs_sql.BENCHMARK_OVERLAP, data_dir)
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 80], ids=["one pass", "three passes"])
-def test_spans_point_into_the_original_text(spark, automaton_bytes):
+@pytest.mark.parametrize("automaton_nodes, passes", [(AUTOMATON_NODES, 1), (30, 3)])
+def test_spans_point_into_the_original_text(spark, automata, automaton_nodes, passes):
     overlapping = "RIVER, flows\n past the_old mill: stands"
     cases = {
         f"😀 é {overlapping} still": (7, ["10", "9"], [overlapping]),
@@ -36,14 +52,28 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
         f"{prose(0, 50_000)} A nameless item": (3, [], ["A nameless item"]),
     }
     docs = documents(spark, [(1, text) for text in [*cases, *cases]])
-    found = find_contamination(docs, benchmark(spark), ["question", "answer"], 4, automaton_bytes)
+    found = find_contamination(docs, benchmark(spark), ["question", "answer"], 4, automaton_nodes)
     rows = found.collect()
-    assert len(rows) == 2 * len(cases)
+    assert len(rows) == 2 * len(cases) and len(automata) == passes
     for row in rows:
         assert (row.n_hit, row.item_ids, [row.text[span.start : span.end] for span in row.spans]) == cases[row.text]
     assert_extras_pass_through(found)
 
 
+def test_thousands_of_long_words_make_a_small_automaton_and_no_false_match(spark, automata):
+    draw, words = random.Random(0), [f"{'語' * 20}{number}" for number in range(6000)]
+    pairs = dict(enumerate(zip(words[:5000:2], words[1:5000:2])))
+    texts = [draw.choices(words, k=2000) + list(pairs[number]) + words[5000:] for number in range(0, 2500, 250)]
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
+    items = benchmark(spark, [(item_id, " ".join(pair), None) for item_id, pair in pairs.items()])
+
+    found = dict(find_contamination(docs, items, ["question"]).select("doc_id", "item_ids").collect())
+    for doc_id, text in enumerate(texts):
+        neighbours = set(zip(text, text[1:]))
+        assert found[doc_id] == sorted(str(item_id) for item_id, pair in pairs.items() if pair in neighbours)
+    assert automata[0].get_stats()["nodes_count"] <= 4 * len(pairs)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [*ODD_ROWS, (6, "see the Élan"), (None, "The Élan")])
     kept = drop_contaminated(docs, benchmark(spark), fields=["answer"])
