@@ -23,7 +23,7 @@ from strandwise.operators.scan import for_each_panel, motif_panels
 from strandwise.operators.sequences import best_windows, count_words, sections
 from strandwise.schemas import CELLS, GROUP, REGION, SIDES
 from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
-from strandwise.sources.workspace import materialize
+from strandwise.sources.workspace import materialize, scratch_table
 
 SEED_CERTAINTY = 0.85
 # Words are seeds of the same motif if one is the other shifted by up to this much, or if they differ in one letter.
@@ -72,7 +72,8 @@ def discover_motifs(
     """
     lot = f"xxhash64({settings.random_seed}L, {', '.join(REGION)}) / pow(2, 64) + 0.5"
     regions = regions.selectExpr(*GROUP, *REGION, f"{lot} < {settings.held_out_share} AS held_out")
-    stretches = materialize(sections(regions, genome, settings.max_width))
+    # Sorted, so that a panel of motifs reads only the pages that hold its own comparisons.
+    stretches = scratch_table(sections(regions, genome, settings.max_width).sortWithinPartitions("comparison"))
     training = stretches.where("NOT held_out")
     sizes = lookup(regions.groupBy("comparison").agg(*_count_each_part("all")))
 

@@ -1,6 +1,5 @@
 """Scanning a genome for every window that matches a motif better than chance allows."""
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +16,7 @@ from strandwise.functions.batches import rebatch
 from strandwise.functions.columns import neg_log10
 from strandwise.functions.letters import slabs
 from strandwise.functions.matching import Windows, tail_probabilities
+from strandwise.operators.distribution import number_rows
 from strandwise.operators.genome import Background, base_frequencies, segments, window_counts
 from strandwise.operators.motifs import score_matrices
 from strandwise.settings import FORWARD, ScanSettings, check_probability
@@ -43,7 +43,11 @@ class Panels(NamedTuple):
 
 
 def motif_panels(catalog: DataFrame, background: Background, label: str = "motif_alt_id") -> Panels:
-    """Score the catalog: as one panel if it fits, else as a stored table from which panels are loaded in turn."""
+    """Score the catalog: as one panel if it fits, else as a stored table from which panels are loaded in turn.
+
+    Panels are filled in order of ``label``, so the motifs of one label lie in as few of them as they can.
+    None exceeds ``PANEL_POSITIONS`` by more than its last motif.
+    """
     scored = score_matrices(catalog, background).selectExpr("motif_id", label, "scores")
 
     def broadcast(rows: list[Row]) -> Panel:
@@ -55,11 +59,16 @@ def motif_panels(catalog: DataFrame, background: Background, label: str = "motif
     if sum(len(row.scores) for row in first) <= PANEL_POSITIONS:
         only = broadcast(first)
         return Panels(1, only.max_width, lambda _: only)
-    stored = materialize(scored)
-    [(positions, max_width)] = stored.selectExpr("sum(size(scores))", "max(size(scores))").collect()
-    size = math.ceil(positions / PANEL_POSITIONS)
-    panel_no = F.pmod(F.xxhash64("motif_id", label), size)
-    return Panels(size, max_width, lambda number: broadcast(stored.where(panel_no == number).collect()))
+    positions = materialize(scored).selectExpr("*", "explode(sequence(1, size(scores))) AS position")
+    positions = positions.withColumn("scores", F.expr("if(position = 1, scores, NULL)"))
+    placed = number_rows(positions, [label, "motif_id", "position"], "place").where("position = 1")
+    stored = scratch_table(placed.selectExpr(*scored.columns, f"(place - 1) div {PANEL_POSITIONS} AS panel_no"))
+    [(size, max_width)] = stored.selectExpr("max(panel_no) + 1", "max(size(scores))").collect()
+
+    def load(number: int) -> Panel:
+        return broadcast(stored.where(F.col("panel_no") == number).drop("panel_no").collect())
+
+    return Panels(size, max_width, load)
 
 
 def for_each_panel(panels: Panels, search: Callable[[Panel], DataFrame]) -> DataFrame:

@@ -3,8 +3,8 @@
 Regions must be distinct rows, as merged ones are, and should be materialized.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,20 +150,24 @@ def best_windows(
 ) -> DataFrame:
     """Per region of some materialized :func:`sections` and per motif: the first window with the top total.
 
-    If ``label`` names a column, a motif meets only the regions that have its label there. If ``spelled``,
-    the window's ``match_sequence`` is added.
+    If ``label`` names a column, a motif meets only the regions that have its label there, and regions whose
+    label is not in the panel are skipped. If ``spelled``, the window's ``match_sequence`` is added.
     """
+    if label:
+        stretches = stretches.where(F.col(label).isin({value for _, value, _ in panel.motifs.value}))
     keys = stretches.drop("seq", "section_offset", "whole").columns
     site = _SITE if spelled else _SITE[:-1]
     schema = schemas.struct(stretches.selectExpr(*keys).schema, schemas.struct(motif_id=schemas.STRING), site)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        motifs_for = defaultdict(list)
-        for motif_id, value, scores in panel.motifs.value:
-            motifs_for[value if label else None].append((motif_id, scores, tail_probabilities(scores, background)))
+        @cache
+        def motifs_for(wanted: str | None) -> list[tuple[str, np.ndarray, np.ndarray]]:
+            chosen = [motif for motif in panel.motifs.value if not label or motif[1] == wanted]
+            return [(motif_id, scores, tail_probabilities(scores, background)) for motif_id, _, scores in chosen]
+
         for rows, letters in slabs(split_by(batches, label) if label else batches, "region_strand"):
             windows = Windows(letters, panel.max_width)
-            for motif_id, scores, pvalues in motifs_for[rows[label][0].as_py() if label else None]:
+            for motif_id, scores, pvalues in motifs_for(rows[label][0].as_py() if label else None):
                 starts, totals = windows.best(scores)
                 row, offset = letters.locate(starts)
                 columns = [*rows.select(keys).take(row).columns, pa.repeat(motif_id, len(row))]

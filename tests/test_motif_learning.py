@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from strandwise.operators import sequences
+from strandwise.operators import scan, sequences
 from strandwise.operators.motifs import motif_catalog
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import annotation, modelling
@@ -62,7 +62,9 @@ def test_refinement_equals_brute_force(spark, odd, awkward, awkward_dir, tmp_pat
     assert {motif.motif_id: (motif.nsites, motif.probs) for motif in written} == final
 
 
-def test_discovery_finds_planted_motifs_and_nothing_in_noise(spark, tmp_path):
+@pytest.mark.parametrize("panel_positions", [scan.PANEL_POSITIONS, 42], ids=["one panel", "several panels"])
+def test_discovery_finds_planted_motifs_and_nothing_in_noise(spark, tmp_path, monkeypatch, panel_positions):
+    monkeypatch.setattr(scan, "PANEL_POSITIONS", panel_positions)
     rng, planted = random.Random(1), {"TGACGTCAGC": 0.5, "CCAATGGG": 0.3}
     genome, regions, sites = [("unknown", 0, "N" * 200)], [("planted", "unknown", 0, 100, None, None, "+")], set()
     for number in range(1800):

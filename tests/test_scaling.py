@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from strandwise.operators import distribution
+from strandwise.operators import distribution, scan
 from strandwise.operators.containment import contained_pairs
 from strandwise.operators.genome import segments
+from strandwise.operators.sequences import best_windows
 from strandwise.operators.tiling import pack_hits
 from strandwise.plans import annotation, archive, backfills, comparison, hit_store, ingest, modelling, scanning, study
 from strandwise.plans.publishing import publish_study_outputs
-from strandwise.sources.workspace import materialize, shared_folder
+from strandwise.sources.workspace import materialize, scratch_table, shared_folder
 from strandwise.stores.regions import apply_updates
 from tests.support import configured
 
@@ -130,6 +131,25 @@ def test_a_small_file_of_updates_that_expands_is_not_broadcast(spark, odd, tmp_p
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_panels_are_bounded_and_each_reads_only_its_own_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(scan, "PANEL_POSITIONS", 30)
+    uniform, named = (0.25,) * 4, "'c' || id % 3 AS comparison"
+    matrix = "array_repeat(array(0.7D, 0.1D, 0.1D, 0.1D), 6) AS probs"
+    catalog = spark.range(15).selectExpr("'m' || id AS motif_id", named, "20D AS nsites", matrix)
+    stretches = spark.range(6).selectExpr(
+        "id", named, "'+' AS region_strand", "'CCAAAAAAG' AS seq", "0L AS section_offset", "true AS whole"
+    )
+    panels, stretches = scan.motif_panels(catalog, uniform, "comparison"), scratch_table(stretches)
+
+    assert panels.size == 3
+    for number, panel in enumerate(map(panels.load, range(panels.size))):
+        assert [label for _, label, _ in panel.motifs.value] == [f"c{number}"] * 5
+        sites = best_windows(stretches, panel, uniform, "comparison")
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            assert f"EqualTo(comparison,c{number})" in plan_of(sites)
+        assert [(site.comparison, site.site_offset) for site in sites.collect()] == [(f"c{number}", 2)] * 10
+
+
 def test_copies_of_a_hit_are_dropped_before_the_shuffle(odd):
     copies = odd["stored_hits"].limit(1).selectExpr("*", "explode(sequence(1, 100000))")
     assert {len(pack.starts) for pack in pack_hits(copies).collect()} == {1}
