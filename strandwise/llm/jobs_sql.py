@@ -58,3 +58,22 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY row_no, doc_id
 """
+
+QUALITY_COUNTS = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS 4 PRECEDING) AS phrase
+    FROM (SELECT row_no, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM docs)),
+repeated AS (SELECT * FROM windows WHERE place >= 5 QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
+covered AS (
+    SELECT row_no, count(DISTINCT member) AS n
+    FROM (SELECT row_no, unnest(range(place - 4, place + 1)) AS member FROM repeated) GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM docs LEFT JOIN covered USING (row_no)
+"""

@@ -83,6 +83,28 @@ class Tokens(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the offsets at which each text starts and the last one ends."""
+    wide = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(wide.buffers()[1], np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(wide.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def byte_runs(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> Tokens:
+    """The longest runs of ``wanted`` bytes in each of some :func:`flat_bytes` texts, exactly as written."""
+    continues = np.append(False, wanted)
+    continues[offsets] = False
+    starts = wanted & ~continues[:-1]
+    runs = cut_bytes(data[wanted], np.flatnonzero(np.append(starts[wanted], True))).dictionary_encode()
+    return Tokens(runs.dictionary, runs.indices.to_numpy(), np.searchsorted(np.flatnonzero(starts), offsets))
+
+
 def tokenize(texts: pa.Array, symbols: bool = False) -> Tokens:
     """The lower-cased words of each text and, if asked, its runs of punctuation."""
     tokens, counts = zip(*[_cut(part, symbols) for part in text_slices(texts)])
