@@ -1,6 +1,6 @@
 """Each operator run over a whole table of ``<data_dir>``, with a compact report as its result.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
 and ``pages`` (page_id, url). Reports hold counts and SHA-256 digests in place of long outputs, so that runs
 can be compared row by row.
 """
@@ -11,17 +11,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwise.llm import bpe, pii, quality, simhash, toxicity
+from strandwise.llm import alignment, bpe, pii, quality, quality_rules, resampling, simhash, toxicity
 from strandwise.llm.decontamination import find_contamination
 from strandwise.llm.exact_dedup import exact_duplicate_groups
 from strandwise.llm.line_dedup import drop_repeated_lines
 from strandwise.llm.pii_candidates import KINDS
 from strandwise.llm.pii_examples import made_up_examples
 from strandwise.llm.texts import utf8
+from strandwise.llm.tokenizer_pair import TokenizerPair
 from strandwise.llm.training import Sample, held_out, labelled_sample
 from strandwise.llm.urls import judge_urls, rule_table
+from strandwise.sources.workspace import scratch_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # The verdict, host and path of each default URL rule.
 URL_RULES = (
     ("allow", "org", "/"),
@@ -120,6 +123,38 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("text"), 256).alias("kept_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether rules with a certified risk for its language keep it."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", *quality_rules.STRATA)
+    measured = scratch_table(quality_rules.measure(docs).drop("text"))
+    cutoffs = quality_rules.calibrate(measured, load(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.apply_cutoffs(measured, cutoffs)
+    return judged.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its linked ids are in the corpus.
+
+    ``ALIGNED_FILES`` lie in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair.read(*[os.path.join(folder, name) for name in ALIGNED_FILES])
+    counts = ["n_a", "n_b", "n_groups"]
+    aligned = alignment.align(load(spark, data_dir, "documents"), pair, [*counts, "links", "listing"])
+    digest = "if(n_groups = 0, '', sha2(listing, 256)) AS groups_sha256"
+    stored = scratch_table(aligned.selectExpr("doc_id", *counts, "links", digest))
+    scored = alignment.score_links(stored, alignment.link_counts(stored, pair), pair)
+    return scored.select("doc_id", *counts, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the tenth drawn by that weight."""
+    docs = load(spark, data_dir, "documents")
+    weighted = resampling.weigh(docs, resampling.fit_gains(docs, load(spark, data_dir, "benchmark")))
+    return resampling.draw(weighted.select("doc_id", "n_words", "n_features", "weight")).drop("n_words")
+
+
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), F.col(score).alias("score"), predicted)
