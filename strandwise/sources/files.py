@@ -2,25 +2,18 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-Paths = str | Sequence[str]
-
-# SQL for the file that a row was read from, in the form of ``ListedFile.uri``.
-SOURCE_FILE = "replace(input_file_name(), ':///', ':/') AS file"
-
+from strandwise.sources.storage import StoredFile, files_under
 
-class ListedFile(NamedTuple):
-    """``path`` is for Spark's readers, with whatever they would take for a glob escaped."""
+Paths = str | Sequence[str]
 
-    uri: str
-    path: str
-    size: int
-    modified: int
+# How Spark writes an empty value, and the characters that it percent-encodes, in the name of a partition's folder.
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_UNSAFE_IN_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -28,9 +21,23 @@ def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def list_files(spark: SparkSession, paths: Paths) -> list[ListedFile]:
-    """The data files at, under or matching the paths, in name order. A path that leads to nothing is an error."""
-    return sorted(file for path in path_list(paths) for file in FileSystem(spark, path).files(path))
+def resolve(spark: SparkSession, path: str) -> list[str]:
+    """The URIs, which tasks can open, of what a path or glob names. A path that leads to nothing is an error."""
+    return FileSystem(spark, path).resolve(path)
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its URI."""
+    files = FileSystem(spark, path)
+    if files.exists(path):
+        raise FileExistsError(path)
+    files.make_folder(path)
+    return files.resolve(path)[0]
+
+
+def list_files(spark: SparkSession, paths: Paths) -> list[StoredFile]:
+    """The data files at, under or matching the paths, in name order."""
+    return sorted(file for path in path_list(paths) for uri in resolve(spark, path) for file in files_under(uri))
 
 
 class FileSystem:
@@ -55,21 +62,19 @@ class FileSystem:
     def names(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
-    def files(self, path: str) -> Iterator[ListedFile]:
-        found = (self._fs.listStatus if self.exists(path) else self._fs.globStatus)(self._path(path))
-        if not (found or self.exists(path)):
+    def resolve(self, path: str) -> list[str]:
+        """Mount tables and the working folder are resolved, since tasks know neither."""
+        if self._fs.exists(place := self._path(path)):
+            places = [place]
+        elif matches := self._fs.globStatus(place):
+            places = [match.getPath() for match in matches if not match.getPath().getName().startswith(("_", "."))]
+        else:
             raise FileNotFoundError(path)
-        waiting = list(found)
-        while waiting:
-            entry = waiting.pop()
-            if (place := entry.getPath()).getName().startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                waiting += self._fs.listStatus(place)
-            else:
-                uri = place.toUri().toString().replace(":///", ":/")
-                literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", place.toString())
-                yield ListedFile(uri, literal, entry.getLen(), entry.getModificationTime())
+        return [self._fs.resolvePath(place).toString() for place in places]
+
+    def remove_scratch(self, folder: str) -> None:
+        """For :func:`~strandwise.sources.workspace.scratch_scope` alone, which passes only folders that it made."""
+        self._fs.delete(self._path(folder), True)
 
     def usage(self, folder: str) -> tuple[int, int]:
         """The number and total bytes of the files under ``folder``."""
@@ -112,7 +117,12 @@ class FileSystem:
             self.publish(draft, path)
 
 
+def folder_name(column: str, value: str) -> str:
+    """What Spark would call the folder of one value of a partition column."""
+    return f"{column}={_UNSAFE_IN_NAME.sub(lambda sign: f'%{ord(sign[0]):02X}', value) or EMPTY_NAME}"
+
+
 def partition_folders(files: FileSystem, table: str) -> dict[str, str]:
     """The name of the folder that Spark wrote for each value of a table's first partition column."""
     names = [name for name in files.names(table) if "=" in name]
-    return {unquote(name.partition("=")[2]).replace("__HIVE_DEFAULT_PARTITION__", ""): name for name in names}
+    return {unquote(name.partition("=")[2]).replace(EMPTY_NAME, ""): name for name in names}

@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise.session import is_local
+from strandwise.sources.files import FileSystem
+
+# The folders that the innermost open scope has made.
+_made: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,10 +33,38 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables and checkpoints that were made inside it.
+
+    Nothing else is touched: no output, and no scratch folder of another thread or run. Whatever is to outlive
+    the block must be written with :func:`write_table` or to files.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).remove_scratch(folder)
+
+
+def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
+    """A new path in the shared folder, which belongs to the current :func:`scratch_scope` if there is one."""
+    folder = output_folder(spark, None, label)
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made.get()) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -43,4 +78,4 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Unlike :func:`materialize`, this compresses them, lets readers skip columns and tells Spark their true size.
     """
-    return write_table(rows, output_folder(rows.sparkSession, None, "scratch"))
+    return write_table(rows, scratch_folder(rows.sparkSession))

@@ -2,7 +2,7 @@
 
 import gzip
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 from pathlib import Path
 from unittest.mock import patch
@@ -11,8 +11,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from strandwise.sources.files import FileSystem
+from strandwise.sources.workspace import shared_folder
 
 
 class Stopped(Exception):
@@ -101,3 +103,34 @@ def lines_in(folder) -> list[str]:
     parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
     contents = [gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes() for part in parts]
     return b"".join(contents).decode().split("\n")[:-1]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans():
+    """The plans of everything that is written, stored or collected inside the block."""
+    plans = []
+
+    def noting(action):
+        def noted(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return noted
+
+    actions = {name: noting(getattr(ClassicFrame, name)) for name in ("checkpoint", "collect", "toArrow")}
+    with patch.multiple(ClassicFrame, write=property(noting(ClassicFrame.write.fget)), **actions):
+        yield plans
+
+
+def scratch_files(spark) -> dict[Path, int]:
+    """The size of every file in the shared folder."""
+    found = {}
+    for folder, _, names in Path(shared_folder(spark).removeprefix("file:")).walk():
+        for name in names:
+            with suppress(FileNotFoundError):
+                found[folder / name] = (folder / name).stat().st_size
+    return found

@@ -18,7 +18,7 @@ from strandwise.plans import annotation, archive, backfills, comparison, hit_sto
 from strandwise.plans.publishing import publish_study_outputs
 from strandwise.sources.workspace import materialize, scratch_table, shared_folder
 from strandwise.stores.regions import apply_updates
-from tests.support import configured
+from tests.support import configured, plan_of
 
 JOBS = [
     job
@@ -29,10 +29,6 @@ JOBS = [
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_share(rows, *keys) -> float:
     counts = [row["count"] for row in rows.groupBy(*keys).count().collect()]
     return max(counts) / sum(counts)
