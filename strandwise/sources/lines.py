@@ -1,14 +1,20 @@
-"""Text files as tables of numbered lines, the form that the FASTA and BED parsers take."""
+"""Text files as tables of numbered lines, and back. Lines end at line feeds."""
 
-from collections.abc import Sequence
-from functools import reduce
+import codecs
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwise.operators.distribution import lookup
-from strandwise.sources.files import Paths, path_list
-from strandwise.sources.workspace import output_folder, write_table
+from strandwise import schemas
+from strandwise.operators.distribution import task_count
+from strandwise.sources.files import Paths, new_folder, path_list, resolve
+from strandwise.sources.ranges import RangeText, file_ranges, path_table, read_ranges
+from strandwise.sources.storage import copy_bytes, files_under
+from strandwise.sources.workspace import materialize, scratch_folder, scratch_scope, write_table
 
 # A decimal number, with an optional sign and exponent.
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -16,34 +22,92 @@ NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_path`` (a URI), ``line_no`` from 1 and ``line_text`` for files, folders or globs, gzipped or not."""
-    return _numbered(_scan(spark, paths).withColumn("file_path", F.col("uri")))
+    return numbered_lines(ranges_by_uri(spark, paths))
 
 
 def read_named_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Like :func:`read_lines`, but ``file_path`` is the path as it was given, as a configuration names it."""
-    scans = [_scan(spark, path).withColumn("file_path", F.lit(path)) for path in paths]
-    return _numbered(reduce(DataFrame.union, scans))
+    return numbered_lines(file_ranges(path_table(spark, zip(paths, paths), ["file_path"])))
 
 
-def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
-    )
+def ranges_by_uri(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ranges of files, folders or globs, with each file's URI as its ``file_path``."""
+    return file_ranges(path_table(spark, zip(path_list(paths)))).withColumn("file_path", F.col("uri"))
 
 
-def _numbered(scanned: DataFrame) -> DataFrame:
-    """Large files are read in parallel splits, whose line counts tell where each split's numbers begin.
+def numbered_lines(ranges: DataFrame) -> DataFrame:
+    """The lines of ranges that have a ``file_path``, as one scan however many files there are.
 
-    The lines are stored first, because a second read of the files need not split them the same way.
+    Only a file of several ranges is read beforehand, to count the lines of each.
     """
-    lines = write_table(scanned, output_folder(scanned.sparkSession, None, "lines"))
-    splits = (
-        lines.groupBy("file_path", "uri", "split")
-        .agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY file_path, uri ORDER BY split) - last_serial AS shift")
-    )
-    numbered = lines.join(lookup(splits), ["file_path", "uri", "split"])
-    return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")
+
+    def count(text: RangeText) -> Iterator[pa.RecordBatch]:
+        blocks = line_blocks(text) if text.end < text.place.size else ()
+        yield pa.record_batch({"lines": [sum(block.count(b"\n") for _, block in blocks)]})
+
+    def split(text: RangeText) -> Iterator[pa.RecordBatch]:
+        for before, block in line_blocks(text):
+            lines = pc.split_pattern(pa.array([block[:-1]]), b"\n").flatten().view(pa.string())
+            yield pa.record_batch({"line_no": before + 1 + np.arange(len(lines)), "line_text": lines})
+
+    counted = read_ranges(ranges, count, schemas.struct(lines=schemas.LONG), ranges.columns)
+    placed = counted.selectExpr("*", "sum(lines) OVER (PARTITION BY file_path, uri ORDER BY number) - lines AS before")
+    placed = materialize(placed.repartitionById(task_count(ranges.sparkSession), "task"))
+    lines = read_ranges(placed, split, schemas.LINES[1:], ["file_path", "before"])
+    return lines.selectExpr("file_path", "before + line_no AS line_no", "line_text")
+
+
+def line_blocks(text: RangeText) -> Iterator[tuple[int, bytes]]:
+    """A task's share of a file in blocks of whole lines, each after the number of the range's lines before it.
+
+    A range takes the lines that follow its line feeds, so it skips its first bytes and reads on past its end.
+    """
+    unfinished, lines, skipping, last_block = [], 0, text.start > 0, 0
+    for last_block, (inside, block) in enumerate(text.blocks()):
+        if text.start == last_block == 0:
+            block = block.removeprefix(codecs.BOM_UTF8)
+        if skipping:
+            if not inside:
+                return
+            _, line_feed, block = block.partition(b"\n")
+            skipping = not line_feed
+        head, line_feed, tail = block.rpartition(b"\n") if inside else block.partition(b"\n")
+        if not line_feed:
+            unfinished.append(block)
+            continue
+        if text.takes(last_block):
+            yield lines, b"".join([*unfinished, head, line_feed])
+        if not inside:
+            return
+        unfinished, lines = [tail], lines + head.count(b"\n") + 1
+    if any(unfinished) and text.takes(last_block):
+        yield lines, b"".join([*unfinished, b"\n"])
+
+
+def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the lines of each ``file_path`` as one plain file in a new folder, and return the ``uri`` of each.
+
+    The lines are sorted and written by many tasks. A file's own task only joins their parts, as bytes.
+    """
+    spark, name = lines.sparkSession, F.expr(file_name("file_path"))
+    listed = lines.select("file_path").distinct().withColumn("name", name)
+    listed = listed.withColumn("uri", F.concat_ws("/", F.lit(new_folder(spark, folder)), "name"))
+    with scratch_scope(spark):
+        ordered = lines.select(name.alias("name"), "line_no", "line_text").orderBy("name", "line_no")
+        ordered.drop("line_no").write.partitionBy("name").text(parts := scratch_folder(spark, "lines"))
+        [parts] = resolve(spark, parts)
+
+        def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for file in batch.to_pylist():
+                    found = [part.uri for part in files_under(f"{parts}/name={file['name']}")]
+                    copy_bytes(sorted(found, key=len), file["uri"])
+                yield batch
+
+        joined = listed.repartition(task_count(spark)).mapInArrow(join_parts, listed.schema)
+        return write_table(joined.drop("name"), f"{folder}/_files/list")
+
+
+def file_name(path: str) -> str:
+    """SQL for a name that any file system takes: a digest of the whole ``path``, and its readable end."""
+    return f"left(sha2({path}, 256), 16) || '-' || regexp_replace(right({path}, 80), '[^A-Za-z0-9._-]', '_')"
