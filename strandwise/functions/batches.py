@@ -1,6 +1,7 @@
 """Small helpers for the Arrow batches and arrays that tasks work on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ def split_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Reco
             yield batch.filter(pc.equal(batch[column], value))
 
 
+def runs_of[Rows: (pa.RecordBatch, pa.Table)](rows: Rows, columns: Sequence[str]) -> Iterator[Rows]:
+    """Cut rows wherever one of the ``columns``, which hold no nulls, changes."""
+    changes = np.any([pc.not_equal(rows[name][1:], rows[name][:-1]) for name in columns], axis=0)
+    return (rows[start:end] for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(rows)]) if start < end)
+
+
 def sorted_distinct(numbers: np.ndarray) -> np.ndarray:
     """Non-negative integers in order, each once. Sorting beats the hashing in ``np.unique`` when few repeat."""
     numbers = np.sort(numbers)

@@ -10,18 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.operators.containment import contained_pairs
-from strandwise.operators.distribution import settings_lookup
 from strandwise.schemas import GROUP, MOTIF, REGION, SIDES
 
 
-def stack_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Tag rows that know their ``file`` with the ``comparison``, ``grp`` and ``group_label`` listed for that file.
-
-    A file may serve several groups, and equal labels still give separate groups.
-    """
-    return rows.join(settings_lookup(groups), "file").drop("file")
-
-
 def matched_only(region_hits: DataFrame) -> DataFrame:
     """The rows that hold a hit."""
     return region_hits.where("motif_start >= 0")

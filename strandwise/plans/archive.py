@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from strandwise.operators import counting, enrichment, profiles, robustness
 from strandwise.plans.comparison import export_enrichment
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import CELLS, GROUP, REGION
+from strandwise.schemas import CELLS, GROUP, MOTIF, REGION
 from strandwise.session import run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
 from strandwise.sources import tsv
-from strandwise.sources.files import SOURCE_FILE, FileSystem, list_files, partition_folders
+from strandwise.sources.fields import MISSING
+from strandwise.sources.files import FileSystem, folder_name
+from strandwise.sources.region_hits import GROUP_LIST, read_region_hits, stack_groups, write_region_hits
 from strandwise.sources.tables import small_table
 from strandwise.sources.workspace import materialize, output_folder
 
-GROUP_LIST = (*GROUP, "group_label", "path")
-
 
 def compare_region_hits(region_hits: DataFrame, output: str) -> DataFrame:
     """Rank the motifs of every comparison, and write one result file for each under ``results``."""
@@ -30,12 +30,10 @@ def compare_region_files(
     """Test all comparisons of ``groups`` in one pass, and write each one's ``results`` and labelled ``calls``.
 
     A group is a row of ``GROUP_LIST``. Its path is a 14-column TSV file or a folder of parts, gzipped or not.
+    An alt id that is empty or ``NA`` counts as none, whether or not it is quoted.
     """
     check_probability("fdr", fdr)
-    files = [(tags, file) for *tags, path in groups for file in list_files(spark, path)]
-    tagged = small_table(spark, [(*tags, file.uri) for tags, file in files], [*GROUP_LIST[:-1], "file"])
-    rows = tsv.read_region_hits(spark, sorted({file.path for _, file in files})).selectExpr("*", SOURCE_FILE)
-    tally = _labelled_tally(counting.stack_groups(rows, tagged))
+    tally = _labelled_tally(stack_groups(spark, groups, [*REGION, *MOTIF]).replace(["", MISSING], None, "motif_alt_id"))
 
     listed = small_table(spark, groups, GROUP_LIST)
     calls = materialize(enrichment.labelled_calls(_ranked(tally), listed, fdr))
@@ -69,10 +67,9 @@ def compare_group_files(
 def export_group_files(archive: DataFrame, output: str) -> str:
     """Write a gzip TSV folder for each labelled group, and return the path of the list of them."""
     files, folder = FileSystem(archive.sparkSession, output), f"{output}/region_hits"
-    tsv.write_region_hits(archive, folder)
-    comparisons = partition_folders(files, folder)
+    write_region_hits(archive, folder)
     groups = sorted(archive.select(*GROUP_LIST[:-1]).distinct().collect())
-    rows = [(*group, f"{folder}/{comparisons[group.comparison]}/grp={group.grp}") for group in groups]
+    rows = [(*group, "/".join([folder, *map(folder_name, GROUP, group)])) for group in groups]
     files.write_text(f"{output}/groups.tsv", tsv.format_lines(GROUP_LIST, rows))
     return f"{output}/groups.tsv"
 
@@ -93,8 +90,8 @@ def compare_region_sets(spark: SparkSession, data_dir: str, output: str | None =
 def export_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the archive as gzip TSV per comparison and group, and return what the files read back as."""
     path = f"{output_folder(spark, output, 'archive')}/region_hits"
-    tsv.write_region_hits(DataFolder(spark, data_dir).archive, path)
-    return tsv.read_region_hits(spark, path, grouped=True)
+    write_region_hits(DataFolder(spark, data_dir).archive, path)
+    return read_region_hits(spark, path, grouped=True)
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:

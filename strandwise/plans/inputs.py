@@ -9,8 +9,8 @@ from strandwise.operators.distribution import fill_cores
 from strandwise.operators.genome import Background, base_frequencies
 from strandwise.operators.motifs import motif_catalog
 from strandwise.operators.regions import Design
+from strandwise.sources.region_hits import decode_missing_hits
 from strandwise.sources.tables import load
-from strandwise.sources.tsv import decode_missing_hits
 
 
 class DataFolder:

@@ -1,20 +1,16 @@
 """Tab-separated, headerless interval files: BED6 regions, BED6+2 hits and coverage tracks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.operators.distribution import sort_evenly
+from strandwise.sources import fields
 from strandwise.sources.files import Paths, path_list
 from strandwise.sources.lines import NUMBER
 
-# Fields are written as they are. Only one that holds a tab or starts with a quote gets quoted.
-TAB_SEPARATED = {
-    "sep": "\t",
-    "escape": '"',
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# SQL for a BED6 line, with "." for a missing id, score or strand. The format has no quotes.
+REGION_LINE = r" || '\t' || ".join(fields.on_one_line(f"coalesce(string({name}), '.')") for name in schemas.BED6.names)
 
 _IGNORED_LINE = r"^(?:[ \t]*\r?\z|#|(?:track|browser)(?:[ \t]|\r?\z))"
 _COORDINATE = r"^[0-9]{1,18}\z"
@@ -69,13 +65,12 @@ def write_sorted(intervals: DataFrame, path: str) -> None:
 
 def write_in_order(intervals: DataFrame, path: str) -> None:
     """Write rows that are sorted already."""
-    intervals.write.options(**TAB_SEPARATED).csv(path)
+    intervals.selectExpr(fields.joined(intervals.schema)).write.text(path)
 
 
 def write_regions(regions: DataFrame, path: str) -> None:
-    """Write position-sorted BED6, with ``.`` for a missing id, score or strand."""
-    optional = [f"coalesce(string({name}), '.') AS {name}" for name in schemas.BED6.names[3:]]
-    write_sorted(regions.selectExpr(*schemas.BED6.names[:3], *optional), path)
+    """Write position-sorted BED6."""
+    sort_evenly(regions, schemas.BED6.names).selectExpr(REGION_LINE).write.text(path)
 
 
 def write_hits(hits: DataFrame, path: str) -> None:
@@ -85,5 +80,6 @@ def write_hits(hits: DataFrame, path: str) -> None:
 
 def read_hits(spark: SparkSession, paths: Paths) -> DataFrame:
     """All rows of BED6+2 files, folders or globs, repeats kept. A malformed line is an error."""
-    reader = spark.read.options(**TAB_SEPARATED, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.schema(schemas.HITS).csv(path_list(paths)).fillna("", ["motif_chrom", "motif_id"])
+    rows = spark.read.options(**fields.CSV_OPTIONS, recursiveFileLookup=True).schema(schemas.HITS).csv(path_list(paths))
+    texts = {name: F.expr(fields.decoded(name)) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(texts).fillna("", ["motif_chrom", "motif_id"])

@@ -1,8 +1,4 @@
-"""Tab-separated reports with a header: region hits per group, and results per comparison.
-
-Each group gets a folder such as ``comparison=<name>/grp=control``. Its part files, joined in name order,
-are one valid file with one header, gzipped or not. A group without rows still gets the header.
-"""
+"""Tab-separated reports with a header: the results of each comparison, and short lists such as manifests."""
 
 import csv
 import io
@@ -10,79 +6,23 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.operators.distribution import sort_evenly, task_count
-from strandwise.schemas import GROUP
-from strandwise.sources.bed import TAB_SEPARATED
+from strandwise.operators.distribution import task_count
+from strandwise.sources import fields
 from strandwise.sources.files import Paths, path_list
 
-# The eight hit fields of a region that holds no hit.
-NO_HIT = (".", "-1", "-1", ".", "-1", ".", ".", ".")
-MISSING = "NA"
-
-GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-
-
-def decode_missing_hits(region_hits: DataFrame) -> DataFrame:
-    """Turn the placeholder fields of regions without a hit into nulls."""
-    return region_hits.withColumns({name: F.expr(f"if(motif_start >= 0, {name}, NULL)") for name in schemas.HITS.names})
-
-
-def region_text() -> str:
-    """SQL for the first six fields of a region-hit line, as the column ``region_text``."""
-    return f"{_fields(schemas.BED6)} AS region_text"
-
-
-def write_region_hits(region_hits: DataFrame, path: str) -> None:
-    """Write the 14 region and hit columns as gzip, sorted by position through each group's part files."""
-    ordered = sort_evenly(region_hits, [*GROUP, *schemas.REGION, "motif_start", "motif_end", "motif_id"])
-    write_sorted_region_hits(ordered.selectExpr("*", region_text()), region_hits.select(*GROUP).distinct(), path)
-
-
-def write_sorted_region_hits(rows: DataFrame, groups: DataFrame, path: str) -> None:
-    """Write rows that are sorted within each of the ``groups`` and have :func:`region_text` and the hit columns."""
-    hit_text = f"if(motif_start IS NULL, '{'\t'.join(NO_HIT)}', {_fields(schemas.HITS)})"
-    lines = rows.selectExpr(*GROUP, "monotonically_increasing_id()", f"concat_ws('\t', region_text, {hit_text})")
-    # The headers come first, in a partition of their own, and so become the first part file of every group.
-    header = F.lit("\t".join(schemas.REGION_HITS_FILE.names))
-    headers = groups.select(*GROUP, F.expr("-1L AS serial"), header.alias("line")).coalesce(1)
-    ordered = headers.union(lines).sortWithinPartitions(*GROUP, "serial").drop("serial")
-    ordered.write.partitionBy(*GROUP).options(**GZIP).text(path)
-
-
-def read_region_hits(spark: SparkSession, paths: Paths, grouped: bool = False) -> DataFrame:
-    """Read the files of one group or, if ``grouped``, a folder of groups, which adds ``comparison`` and ``grp``.
-
-    Header lines are skipped wherever they are. An alt id that is empty or ``NA`` is null.
-    """
-    # Other tools write "." for a missing score or p-value, so all fields are read as text first.
-    as_text = schemas.struct(**dict.fromkeys(schemas.REGION_HITS_FILE.names, schemas.STRING))
-    rows = _read(spark, paths, as_text, GROUP if grouped else (), header=False)
-    places = {name: F.col(name).cast("long") for name in ("region_start", "region_end", "motif_start", "motif_end")}
-    rows = rows.where("NOT region_start <=> 'region_start'").withColumns(places)
-    typed = {
-        "region_score": "try_cast(region_score AS DOUBLE)",
-        "motif_logpval": "double(motif_logpval)",
-        "motif_alt_id": f"nullif(motif_alt_id, '{MISSING}')",
-    }
-    rows = decode_missing_hits(rows.fillna("", ["chrom", "motif_chrom", "motif_id"]))
-    return rows.withColumns({name: F.expr(sql) for name, sql in typed.items()})
-
 
 def write_enrichment(
     enrichment: DataFrame, comparisons: DataFrame, path: str, columns: Sequence[str] = schemas.ENRICHMENT_FILE.names
 ) -> None:
-    """Write one file of the 12 result columns, or of others, in rank order, for each name in ``comparisons``."""
-    fields = [
-        f"replace(string({field.name}), 'Infinity', 'Inf')" if field.dataType == schemas.DOUBLE else field.name
-        for field in enrichment.select(*columns).schema
-    ]
-    line = F.to_csv(F.expr(f"struct({', '.join(fields)})"), {**TAB_SEPARATED, "nullValue": MISSING})
-    header = F.lit("\t".join(columns))
-    lines = enrichment.select("comparison", "motif_rank", line.alias("line")).union(
-        comparisons.select("comparison", F.lit(0), header).distinct()
+    """Write one file of the 12 result columns, or of others, in rank order, for each name in ``comparisons``.
+
+    Each lies in a folder ``comparison=<name>``. A comparison without rows gets the header alone.
+    """
+    line = fields.joined(enrichment.select(*columns).schema, fields.MISSING, infinity="Inf")
+    lines = enrichment.selectExpr("comparison", "motif_rank", f"{line} AS line").union(
+        comparisons.select("comparison", F.lit(0), F.lit("\t".join(columns))).distinct()
     )
     files = lines.repartition(task_count(lines.sparkSession), "comparison")
     files.sortWithinPartitions("comparison", "motif_rank").drop("motif_rank").write.partitionBy("comparison").text(path)
@@ -90,8 +30,12 @@ def write_enrichment(
 
 def read_enrichment(spark: SparkSession, paths: Paths, grouped: bool = True) -> DataFrame:
     """Read a folder that :func:`write_enrichment` wrote or, unless ``grouped``, single result files."""
-    rows = _read(spark, paths, schemas.ENRICHMENT_FILE, ["comparison"] if grouped else (), header=True)
-    return rows.withColumn("motif_alt_id", F.expr(f"nullif(motif_alt_id, '{MISSING}')"))
+    # The folder name is declared as text, or a comparison called 007 would come back as the number 7.
+    folders = {"comparison": schemas.STRING} if grouped else {}
+    reader = spark.read.schema(schemas.struct(schemas.ENRICHMENT_FILE, **folders))
+    rows = reader.options(**fields.CSV_OPTIONS, header=True).csv(path_list(paths))
+    rows = rows.withColumns({name: F.expr(fields.decoded(name)) for name in schemas.MOTIF})
+    return rows.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in folders], *schemas.ENRICHMENT_FILE.names)
 
 
 def format_lines(header: Sequence[str], rows: Iterable[Sequence]) -> str:
@@ -104,22 +48,3 @@ def format_lines(header: Sequence[str], rows: Iterable[Sequence]) -> str:
 def parse_lines(text: str) -> list[dict[str, str]]:
     """The rows of a short list with a header."""
     return list(csv.DictReader(io.StringIO(text), delimiter="\t"))
-
-
-def _fields(schema: StructType) -> str:
-    """SQL for the columns between tabs. Null is nothing, and text is quoted only if it would not read back."""
-    fields = []
-    for name in schema.names:
-        if schema[name].dataType == schemas.STRING:
-            breaks = " OR ".join(f"contains({name}, '{sign}')" for sign in (r"\t", r"\n", r"\r"))
-            quoted = f"""concat('"', replace({name}, '"', '""'), '"')"""
-            name = f"""if(startswith({name}, '"') OR {breaks}, {quoted}, {name})"""
-        fields.append(f"coalesce(string({name}), '')")
-    return f"concat_ws('\t', {', '.join(fields)})"
-
-
-def _read(spark: SparkSession, paths: Paths, schema: StructType, folders: Sequence[str], header: bool) -> DataFrame:
-    # Folder names are declared as text, or a comparison called 007 would come back as the number 7.
-    reader = spark.read.schema(schemas.struct(schema, **dict.fromkeys(folders, schemas.STRING)))
-    rows = reader.options(**TAB_SEPARATED, header=header, mode="FAILFAST").csv(path_list(paths))
-    return rows.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in folders], *schema.names)

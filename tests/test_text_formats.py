@@ -10,6 +10,7 @@ from strandwise import schemas
 from strandwise.plans import annotation, archive, hit_store, ingest
 from strandwise.sources import bed, fasta, meme, tsv
 from strandwise.sources.lines import read_lines
+from strandwise.sources.region_hits import read_region_hits
 from strandwise.sources.tables import load
 from tests import naive
 from tests.awkward import random_dna
@@ -113,7 +114,7 @@ def test_a_malformed_hit_file_is_an_error(spark, tmp_path):
 def test_region_hit_files_hold_every_row_in_position_order(spark, data_dir, tmp_path):
     with configured(spark, MANY_PARTS):
         region_hits = annotation.annotate_regions(spark, data_dir, str(tmp_path))
-    written = tsv.read_region_hits(spark, f"{tmp_path}/region_hits", grouped=True)
+    written = read_region_hits(spark, f"{tmp_path}/region_hits", grouped=True)
     assert_same_table(written.toArrow(), region_hits.toArrow())
     groups = list(tmp_path.glob("region_hits/*/grp=*"))
     assert len(groups) == load(spark, data_dir, "comparisons").count()
@@ -125,14 +126,14 @@ def test_region_hit_files_hold_every_row_in_position_order(spark, data_dir, tmp_
     parts = max((sorted(group.glob("part-*")) for group in groups), key=len)
     (tmp_path / "joined.tsv.gz").write_bytes(b"".join(part.read_bytes() for part in [*parts, parts[0]]))
     assert len(parts) > 2
-    joined, apart = (tsv.read_region_hits(spark, str(path)) for path in (tmp_path / "joined.tsv.gz", parts[0].parent))
+    joined, apart = (read_region_hits(spark, str(path)) for path in (tmp_path / "joined.tsv.gz", parts[0].parent))
     assert_same_table(joined.toArrow(), apart.toArrow())
 
 
 def test_region_hit_files_may_use_dots_for_missing_numbers(spark, tmp_path):
     lines = [" ".join(schemas.REGION_HITS_FILE.names), "c 1 9 r . + . -1 -1 . . . . ."]
     (tmp_path / "group.tsv").write_text("\n".join(lines).replace(" ", "\t"))
-    assert rows_of(tsv.read_region_hits(spark, str(tmp_path))) == [("c", 1, 9, "r", None, "+", *[None] * 8)]
+    assert rows_of(read_region_hits(spark, str(tmp_path))) == [("c", 1, 9, "r", None, "+", *[None] * 8)]
 
 
 def test_result_files_read_back_with_odd_names_and_infinities(spark, awkward_dir, tmp_path):
