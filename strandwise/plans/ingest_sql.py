@@ -20,6 +20,33 @@ kept AS (
 SELECT chrom, (generate_subscripts(chunks, 1) - 1) * 1000 AS chunk_start, unnest(chunks) AS seq FROM kept
 """
 
+FASTA_INDEX = r"""
+WITH placed AS (
+    SELECT *, strlen(line_text) + 1 AS bytes, (sum(strlen(line_text) + 1) OVER so_far)::BIGINT - bytes AS line_start,
+           max(if(line_text ^@ '>', line_no, NULL)) OVER so_far AS header_no,
+           length(regexp_replace(line_text, '[ \t\r]', '', 'g')) AS bases
+    FROM fasta_lines WINDOW so_far AS (PARTITION BY file_path ORDER BY line_no)),
+kept AS (
+    SELECT file_path, header_no, regexp_extract(line_text, '^>([^ \t\r]*)', 1) AS chrom FROM placed
+    WHERE line_no = header_no AND chrom != ''
+    QUALIFY row_number() OVER (PARTITION BY chrom ORDER BY file_path, header_no) = 1),
+lines AS (SELECT * FROM placed JOIN kept USING (file_path, header_no) WHERE line_no > header_no AND bases > 0),
+records AS (
+    SELECT chrom, file_path, sum(bases)::BIGINT AS chrom_size, min(line_start) AS byte_offset,
+           max(line_start + bytes) AS byte_end, arg_min(bases, line_no) AS line_bases,
+           arg_min(bytes, line_no) AS line_bytes
+    FROM lines GROUP BY ALL),
+letters AS (
+    SELECT chrom, letter, place, row_number() OVER (PARTITION BY chrom ORDER BY place) - 1 AS i
+    FROM (SELECT chrom, unnest(signs) AS letter, line_start + generate_subscripts(signs, 1) - 1 AS place
+          FROM (SELECT *, regexp_extract_all(line_text, '(?s).') AS signs FROM lines))
+    WHERE letter NOT IN (' ', chr(9), chr(13)))
+SELECT records.*,
+       bool_and(strlen(letter) = 1 AND place = byte_offset + i // line_bases * line_bytes + i % line_bases)
+           AS evenly_wrapped
+FROM records JOIN letters USING (chrom) GROUP BY ALL
+"""
+
 MOTIF_FILE_ROWS = rf"""
 WITH lines AS (
     SELECT db_path, line_no, line, regexp_extract_all(line, '[^ \t\r]+') AS words

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from strandwise import schemas
 from strandwise.plans.inputs import DataFolder
 from strandwise.sources.digests import ROWS_DIGEST, table_digest, value_digest
+from strandwise.sources.fasta import ParsedFasta, parse_fasta
+from strandwise.sources.fasta_files import read_fasta_files
 from strandwise.sources.files import Paths, list_files
-from strandwise.sources.lines import read_lines, read_named_lines
+from strandwise.sources.lines import read_named_lines
 from strandwise.sources.meme import read_meme_files
 
 
@@ -32,9 +34,11 @@ class StudyTables:
         self.spark, self._data = spark, DataFolder(spark, data_dir)
         self.comparisons = self._data["comparisons"] if with_comparisons else None
 
-    def text(self, table: str) -> DataFrame:
-        """``fasta_lines`` or ``meme_files``."""
-        return self._data[table]
+    def fasta(self) -> ParsedFasta:
+        return parse_fasta(self._data["fasta_lines"])
+
+    def meme_files(self) -> DataFrame:
+        return self._data["meme_files"]
 
     def fingerprint(self, table: str) -> str:
         return table_digest(self._data[table])
@@ -54,8 +58,11 @@ class StudyFiles:
         self._bed_paths = {group.file_path for group in groups}
         self.comparisons = spark.createDataFrame(groups, schemas.COMPARISONS) if groups else None
 
-    def text(self, table: str) -> DataFrame:
-        return (read_lines if table == "fasta_lines" else read_meme_files)(self.spark, self._paths[table])
+    def fasta(self) -> ParsedFasta:
+        return read_fasta_files(self.spark, self._paths["fasta_lines"])
+
+    def meme_files(self) -> DataFrame:
+        return read_meme_files(self.spark, self._paths["meme_files"])
 
     def fingerprint(self, table: str) -> str:
         return value_digest(list_files(self.spark, self._paths[table]))

@@ -203,7 +203,7 @@ def test_damage_and_edits_are_mended_one_by_one(spark, tmp_path):
     # The result file is cut short on purpose.
     next(Path(first["awaited"]).glob("results/comparison=awaited/part-*")).write_text("motif_id")
     with (
-        patch.object(study_inputs, "read_lines", side_effect=AssertionError),
+        patch.object(study_inputs, "read_fasta_files", side_effect=AssertionError),
         patch.object(study_inputs, "read_named_lines", wraps=study_inputs.read_named_lines) as read_bed,
     ):
         second = dict(cli.run_configured_study(spark, settings, output).index.collect())
