@@ -6,31 +6,26 @@ replaces is kept under ``earlier``.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwise.operators.distribution import SPLIT_BYTES, settings_lookup, task_count
 from strandwise.plans.study import Export, run_study
 from strandwise.plans.study_inputs import StudyTables
+from strandwise.session import execute
 from strandwise.settings import FALSE_DISCOVERY_RATE, FORWARD, ScanSettings
-from strandwise.sources import bed, meme, tsv
+from strandwise.sources import bed, meme, region_hits, tsv
 from strandwise.sources.digests import value_digest
-from strandwise.sources.files import SOURCE_FILE, FileSystem, list_files
+from strandwise.sources.files import FileSystem, new_folder
+from strandwise.sources.lines import numbered_lines
+from strandwise.sources.ranges import file_ranges, path_table
+from strandwise.sources.storage import copy_bytes
 from strandwise.sources.tables import small_table
 from strandwise.sources.workspace import materialize, output_folder
 
-# How each kind of output is read back, by the end of its name.
-_READERS = {
-    ".meme": lambda spark, paths: meme.parse_motifs(meme.read_meme_files(spark, paths)),
-    ".bed": bed.read_hits,
-    ".tsv.gz": tsv.read_region_hits,
-    ".tsv": lambda spark, paths: tsv.read_enrichment(spark, paths, grouped=False).fillna("", ["motif_id"]),
-}
-
 
 def publish_study_outputs(
     spark: SparkSession,
@@ -50,24 +45,21 @@ def publish(spark: SparkSession, exports: Sequence[Export], root: str) -> DataFr
         raise ValueError("a comparison's name must not lead out of its folder")
     files, manifest, attic = FileSystem(spark, root), f"{root}/manifest.tsv", f"{root}/earlier"
 
-    def receipt(export: Export, copy: str) -> str:
-        return value_digest([export.folder, [part.size for part in list_files(spark, copy)]])
+    def receipt(export: Export, file_count: int, byte_count: int) -> str:
+        """The name of the empty file that says what a folder was copied from, and how much it then held."""
+        return f"_receipt-{value_digest([export.folder, file_count, byte_count])}"
 
     def is_current(export: Export) -> bool:
-        copy = f"{root}/{export.output_path}"
-        return files.exists(f"{copy}/_receipt") and files.read_text(f"{copy}/_receipt") == receipt(export, copy)
-
-    stale = [export for export in exports if not is_current(export)]
-    for gzipped in {export.output_path.endswith(".gz") for export in stale}:
-        alike = [export for export in stale if export.output_path.endswith(".gz") == gzipped]
-        drafts = f"{root}/drafts/{uuid.uuid4().hex}"
-        _copy_lines(spark, [export.folder for export in alike], drafts, gzipped)
+        file_count, byte_count = files.usage(copy := f"{root}/{export.output_path}")
+        return files.exists(f"{copy}/{receipt(export, file_count - 1, byte_count)}")
+
+    if stale := [export for export in exports if not is_current(export)]:
+        folder = new_folder(spark, drafts := f"{root}/drafts/{uuid.uuid4().hex}")
+        execute(copied_files(spark, [(f"{folder}/{number}", export.folder) for number, export in enumerate(stale)]))
         files.withdraw(manifest, attic)
-        for number, export in enumerate(alike):
-            draft, copy = f"{drafts}/number={number}", f"{root}/{export.output_path}"
-            if not files.exists(draft):
-                files.write_text(f"{draft}/part-00000", "")
-            files.write_text(f"{draft}/_receipt", receipt(export, draft))
+        for number, export in enumerate(stale):
+            draft, copy = f"{drafts}/{number}", f"{root}/{export.output_path}"
+            files.write_text(f"{draft}/{receipt(export, *files.usage(draft))}", "")
             files.withdraw(copy, attic)
             files.publish(draft, copy)
 
@@ -76,32 +68,37 @@ def publish(spark: SparkSession, exports: Sequence[Export], root: str) -> DataFr
     return counted
 
 
-def _copy_lines(spark: SparkSession, folders: Sequence[str], target: str, gzipped: bool) -> None:
-    """Copy each folder's lines, in order, to ``<target>/number=<its place>``. Tasks take equal shares of the bytes."""
-    parts = [(number, part) for number, folder in enumerate(folders) for part in list_files(spark, folder)]
-    *offsets, total = accumulate((part.size + 1 for _, part in parts), initial=0)
-    places = [(part.uri, str(number), str(offset)) for (number, part), offset in zip(parts, offsets)]
-    tasks = max(task_count(spark), total // SPLIT_BYTES)
-    ordered = (
-        spark.read.text([part.path for _, part in parts], lineSep="\n")
-        .selectExpr("value", SOURCE_FILE, "_metadata.file_block_start", "monotonically_increasing_id() AS serial")
-        .join(settings_lookup(small_table(spark, places, ["file", "number", "offset"])), "file")
-        .selectExpr("value", "int(number) AS number", "bigint(offset) + file_block_start AS place", "serial")
-        .repartitionById(tasks, F.expr(f"int(place div {total // tasks + 1})"))
-        .sortWithinPartitions("number", "place", "serial")
-    )
-    ordered.select("number", "value").write.partitionBy("number").options(**tsv.GZIP if gzipped else {}).text(target)
+def copied_files(spark: SparkSession, targets_and_folders: Sequence[tuple[str, str]]) -> DataFrame:
+    """A plan in which executors copy the parts and indexes of each folder to its target, byte for byte."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                copy_bytes([file["uri"]], f"{file['target']}/{file['uri'].rpartition('/')[2]}")
+            yield batch
+
+    listed = materialize(file_ranges(path_table(spark, targets_and_folders, ["target"]), split=False, hidden="."))
+    return listed.mapInArrow(copy, listed.schema)
 
 
 def _count_records(spark: SparkSession, exports: Sequence[Export], root: str) -> DataFrame:
     """The manifest, from what the published files read back as."""
-    parts = [(it.output_path, part) for it in exports for part in list_files(spark, f"{root}/{it.output_path}")]
+
+    def named(ending: str) -> list[tuple[str, str]]:
+        return [(it.output_path, f"{root}/{it.output_path}") for it in exports if it.output_path.endswith(ending)]
+
+    def ranges(ending: str) -> DataFrame:
+        return file_ranges(path_table(spark, named(ending), ["file_path"]))
+
+    results = numbered_lines(ranges(".tsv")).where("line_no > 1")
+    single = {name: meme.parse_motifs(meme.read_meme_files(spark, path)) for name, path in named(".meme")}
+    single |= {name: bed.read_hits(spark, path) for name, path in named(".bed")}
     records = [
-        read(spark, [part.path for path, part in parts if path.endswith(ending)]).selectExpr("motif_id", SOURCE_FILE)
-        for ending, read in _READERS.items()
+        region_hits.read_tagged(ranges(".tsv.gz"), ["file_path"], ["motif_id"]),
+        results.selectExpr("file_path", r"substring_index(line_text, '\t', 1)"),
+        *[rows.select(F.lit(name), "motif_id") for name, rows in single.items()],
     ]
-    owners = small_table(spark, [(path, part.uri) for path, part in parts], ["output_path", "file"])
-    counts = reduce(DataFrame.union, records).groupBy("file", "motif_id").count().join(owners, "file")
+    counts = reduce(DataFrame.union, records).groupBy(F.col("file_path").alias("output_path"), "motif_id").count()
     return (
         small_table(spark, exports, Export._fields[:3])
         .join(counts, "output_path", "left")
