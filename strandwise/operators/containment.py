@@ -2,23 +2,14 @@
 
 A hit goes to the one bin of its start and a region to every bin it touches, so the range condition
 becomes an equi-join in which each pair meets exactly once. Regions are read more than once, so pass
-them in materialized.
+them in materialized. This suits counting; :mod:`strandwise.operators.sweep` gives the pairs in order.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strandwise.operators.distribution import lookup, sort_by_weight, task_count
 from strandwise.operators.intervals import join_bins
-from strandwise.session import run_together
-from strandwise.sources.workspace import scratch_table
 
 BIN = 512
-# The hits of a longer region are gathered in pieces of this many bases, so no task needs them all.
-PIECE = 1 << 20
 
 _INTERVAL = ["chrom", "region_start", "region_end"]
 
@@ -33,83 +24,7 @@ def hits_inside(regions: DataFrame, hits: DataFrame) -> DataFrame:
     return _join(regions.selectExpr(*_INTERVAL), hits, "left_semi", piled=False).selectExpr(*hits.columns)
 
 
-def containment_join(regions: DataFrame, hits: DataFrame) -> DataFrame:
-    """The left outer form of :func:`contained_pairs`: a region without hits gives one row of null hit columns."""
-    return RegionHits.find(regions, hits).rows(*regions.columns)
-
-
-@dataclass(frozen=True)
-class RegionHits:
-    """Sorted ``pieces`` of regions, and the ``pairs`` of a piece's number and a hit that starts in it.
-
-    Only the regions are sampled and sorted to lay out the result. A hit goes straight to the task of its
-    piece, and ids and other wide columns are attached there.
-    """
-
-    pieces: DataFrame
-    pairs: DataFrame
-    order: Sequence[str]
-
-    @classmethod
-    def find(
-        cls, regions: DataFrame, hits: DataFrame, order: Sequence[str] = tuple(_INTERVAL), copies: str = "1"
-    ) -> "RegionHits":
-        """``order`` names the region columns to sort by, which include the chromosome and both ends.
-
-        Tasks get equal shares of the bases, a region counting as often as the SQL ``copies`` says it will be used.
-        """
-        cut = regions.selectExpr("*", f"explode(sequence(region_start, region_end - 1, {PIECE})) AS piece_start")
-        cut = cut.selectExpr("*", f"piece_start + least(region_end - piece_start, {PIECE}) AS piece_end")
-        weight = f"(piece_end - piece_start) * {copies}"
-        pieces = sort_by_weight(cut, [*order, "piece_start"], weight, 8 * BIN, "piece_no")
-        narrow = pieces.select(*order, "piece_start", "piece_end", "piece_no")
-        inside = "motif_start >= piece_start AND motif_start < piece_end AND motif_end <= region_end"
-        stands_in, is_long = "piece_start = region_start", f"region_end - region_start > {PIECE}"
-        pairs, long_pieces = run_together(
-            hits.sparkSession,
-            lambda: join_bins(_placed(hits), narrow, "piece_start", "piece_end", BIN, inside),
-            pieces.where(is_long).count,
-        )
-
-        # A piece without hits stands for its region, unless the region has several and a hit elsewhere.
-        if long_pieces:
-            held = contained_pairs(pieces.where(f"{is_long} AND {stands_in}").select(*_INTERVAL), hits)
-            pieces = pieces.join(lookup(held.selectExpr(*_INTERVAL, "true AS held").distinct()), _INTERVAL, "left")
-            stands_in += " AND held IS NULL"
-        pieces = pieces.withColumn("stands_in", F.expr(stands_in))
-        return cls(pieces, pairs.select(*order, "piece_no", *hits.columns), order)
-
-    def stored(self) -> "RegionHits":
-        """With the narrow pairs written once, for a caller who reads them twice."""
-        return replace(self, pairs=scratch_table(self.pairs))
-
-    def outline(self) -> DataFrame:
-        """Enough for counting, and unshuffled: the ``order`` columns with each hit, and once more without any."""
-        return self.pairs.unionByName(self.pieces.select(*self.order), allowMissingColumns=True)
-
-    def rows(self, *region_columns: str) -> DataFrame:
-        """These SQL expressions of each region with each of its hits, or with null hit columns; sorted throughout."""
-        hit_columns = self.pairs.drop(*self.order, "piece_no").columns
-        regions = self.pieces.selectExpr("piece_no", "stands_in", *region_columns)
-        piece = f"""PARTITION BY piece_no, range_no ORDER BY {", ".join(hit_columns[1:4])}
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"""
-        attached = [f"first({name}) OVER ({piece}) AS {name}" for name in regions.columns[2:]]
-        wanted = f"stands_in IS NULL OR (stands_in AND count(*) OVER ({piece}) = 1) AS wanted"
-        return (
-            self.pairs.select("piece_no", *hit_columns)
-            .unionByName(regions, allowMissingColumns=True)
-            .withColumn("range_no", F.expr("int(shiftright(piece_no, 33))"))
-            .repartitionById(task_count(regions.sparkSession), "range_no")
-            .selectExpr(*attached, *hit_columns, wanted)
-            .where("wanted")
-            .drop("wanted")
-        )
-
-
-def _placed(hits: DataFrame) -> DataFrame:
-    return hits.selectExpr("*", "motif_chrom AS chrom", f"motif_start div {BIN} AS bin")
-
-
 def _join(regions: DataFrame, hits: DataFrame, how: str, piled: bool) -> DataFrame:
+    placed = hits.selectExpr("*", "motif_chrom AS chrom", f"motif_start div {BIN} AS bin")
     inside = "motif_start >= region_start AND motif_end <= region_end"
-    return join_bins(_placed(hits), regions, "region_start", "region_end", BIN, inside, how, piled)
+    return join_bins(placed, regions, "region_start", "region_end", BIN, inside, how, piled)

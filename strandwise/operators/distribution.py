@@ -6,7 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from strandwise.sources.workspace import materialize
 
@@ -16,7 +16,6 @@ BROADCAST_BYTES = 48 << 20
 SPLIT_BYTES = 128 << 20
 HOT_KEY_ROWS = 20_000
 SALTS_PER_TASK = 4
-DRAWS_PER_TASK = 32
 
 
 def task_count(spark: SparkSession) -> int:
@@ -117,28 +116,6 @@ def sort_evenly(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
 
 
-def sort_by_weight(rows: DataFrame, order: Sequence[str], weight: str, unit: int, name: str) -> DataFrame:
-    """Sort and store the rows in :func:`task_count` ranges of about equal total ``weight``.
-
-    Column ``name`` grows in sort order, and its bits from 33 up are the number of the range. The borders
-    come from a weighted draw, in which a row has one lot for every ``unit`` of its weight.
-    """
-    tasks, lots = task_count(rows.sparkSession), f"ceil(({weight}) / {unit})"
-    keyed = rows.selectExpr("*", f"struct({', '.join(order)}, spark_partition_id() AS split) AS _key")
-    entered = keyed.selectExpr("_key", f"({weight}) / {lots} AS chance", f"explode(sequence(1L, {lots}))")
-    drawn = entered.orderBy(F.expr("-ln(1 - rand(0)) / chance")).limit(DRAWS_PER_TASK * tasks)
-    [(listed, count)] = drawn.selectExpr("to_json(sort_array(collect_list(_key)))", "count(*)").collect()
-    borders = F.from_json(F.lit(listed), ArrayType(keyed.schema["_key"].dataType))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(borders, passed + stride - 1) <= F.col("_key"), passed + stride).otherwise(passed)
-
-    strides = F.expr(f"array({', '.join(str(1 << power) for power in range(count.bit_length(), -1, -1))})")
-    range_no = (F.aggregate(strides, F.lit(0), advance) / (count + 1) * tasks).cast("int")
-    ordered = keyed.withColumn("_key", range_no).repartitionById(tasks, "_key").sortWithinPartitions(*order)
-    return materialize(ordered.drop("_key").withColumn(name, F.monotonically_increasing_id()))
-
-
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Sort the rows and number them from 1. Only one count per partition leaves the executors."""
     ordered = materialize(sort_evenly(rows, order))

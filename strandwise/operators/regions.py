@@ -61,7 +61,7 @@ class Design:
     def groups_of_sets(self) -> DataFrame:
         """The list of ``groups`` that use each ``region_set``, for rows that are copied for them only at the end."""
         listed = F.expr(f"collect_list(struct({', '.join(GROUP)})) AS groups")
-        return lookup(self.comparisons.groupBy(F.expr(_SET_KEY)).agg(listed))
+        return settings_lookup(self.comparisons.groupBy(F.expr(_SET_KEY)).agg(listed))
 
 
 def expand_comparisons(regions: DataFrame, comparisons: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
+from strandwise.operators.balancing import HitHistogram
 from strandwise.operators.counting import count_regions
 from strandwise.operators.distribution import broadcast_if_small
 from strandwise.operators.enrichment import volcano_calls
@@ -25,20 +26,29 @@ from strandwise.operators.genome import base_frequencies, chrom_sizes
 from strandwise.operators.regions import Design, merge_regions
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import ingest
-from strandwise.plans.annotation import export_region_hits, find_region_hits
+from strandwise.plans.annotation import exported_region_hits
 from strandwise.plans.comparison import compare_counts
 from strandwise.plans.scanning import export_hits
 from strandwise.plans.study_inputs import Group, StudyInputs, StudyTables
-from strandwise.session import run_together
+from strandwise.session import execute, run_together
 from strandwise.settings import FALSE_DISCOVERY_RATE, FORWARD, ScanSettings, check_probability
 from strandwise.sources import bed, meme, tsv
 from strandwise.sources.digests import value_digest
 from strandwise.sources.files import FileSystem
+from strandwise.sources.region_hits import GroupFiles
 from strandwise.sources.tables import small_table
-from strandwise.sources.workspace import materialize, output_folder
+from strandwise.sources.workspace import materialize, output_folder, scratch_scope
 from strandwise.stores.batches import BatchStore
 from strandwise.stores.parts import PartedStore
 
+_CALLS_FORMAT = {
+    "sep": "\t",
+    "header": "true",
+    "escape": '"',
+    "escapeQuotes": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _SIZES = schemas.struct(chrom=schemas.STRING, chrom_size=schemas.LONG)
 
 
@@ -70,8 +80,9 @@ class StudyOutputs:
 def run_study(
     inputs: StudyInputs, output: str, settings: ScanSettings = FORWARD, fdr: float = FALSE_DISCOVERY_RATE
 ) -> StudyOutputs:
-    """Bring the study at ``output`` up to date with these inputs and settings."""
-    return _StudyRun(inputs, output, settings, check_probability("fdr", fdr)).run()
+    """Bring the study at ``output`` up to date with these inputs and settings. No scratch table is left behind."""
+    with scratch_scope(inputs.spark):
+        return _StudyRun(inputs, output, settings, check_probability("fdr", fdr)).run()
 
 
 def run_study_from_files(
@@ -127,13 +138,16 @@ class _StudyRun:
     def _table(self, stage: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.outputs.folders[stage]}/{name}")
 
-    def _import(self, stage: str, text: str, parse: Callable[[DataFrame, str], Any]) -> None:
+    def _import(self, stage: str, text: str, fill: Callable[[str], Any]) -> None:
         if not self._is_current(stage, self.inputs.fingerprint(text)):
-            self._redo(stage, partial(parse, self.inputs.text(text)))
+            self._redo(stage, fill)
 
-    def _import_genome(self, lines: DataFrame, folder: str) -> None:
+    def _import_motifs(self, folder: str) -> None:
+        ingest.import_motifs(self.inputs.meme_files(), folder)
+
+    def _import_genome(self, folder: str) -> None:
         """The chunks, with the sizes and base frequencies that later stages would otherwise read them for."""
-        genome = ingest.import_genome(lines, folder)
+        genome = ingest.import_genome(self.inputs.fasta(), folder)
         run_together(
             self.spark,
             lambda: chrom_sizes(genome).select(*_SIZES.names).write.parquet(f"{folder}/sizes"),
@@ -167,7 +181,7 @@ class _StudyRun:
         run_together(
             self.spark,
             partial(self._import, "genome", "fasta_lines", self._import_genome),
-            partial(self._import, "motifs", "meme_files", ingest.import_motifs),
+            partial(self._import, "motifs", "meme_files", self._import_motifs),
         )
         sources, folders = [self.fingerprints["genome"], self.fingerprints["motifs"]], self.outputs.folders
         made_from = {"database": sources, "scan": [*sources, asdict(self.settings)]}
@@ -213,32 +227,34 @@ class _StudyRun:
     def _write_comparisons(self, regions: DataFrame, stale: list[str], folder: str) -> None:
         comparisons, hits = self.inputs.comparisons.where(F.col("comparison").isin(stale)), self.outputs.hits
         design = Design(comparisons, broadcast_if_small(self._table("genome", "sizes", _SIZES)))
-        extend = partial(materialize, design.extended_sets(regions))
-        extended, groups = run_together(self.spark, extend, design.groups_of_sets)
+        merged, unmerged = (GroupFiles(self.spark, f"{folder}/{kind}_region_hits") for kind in ("merged", "unmerged"))
+        extended, histogram, *_ = run_together(
+            self.spark,
+            partial(materialize, design.extended_sets(regions)),
+            partial(HitHistogram.of, hits),
+            *[partial(files.write_headers, comparisons) for files in (merged, unmerged)],
+        )
 
         def write(table: str, rows: DataFrame) -> None:
             rows.write.partitionBy("comparison").parquet(f"{folder}/{table}")
 
-        def test(outline: DataFrame) -> None:
-            table = materialize(compare_counts(design, count_regions(outline, schemas.REGION_SET)))
+        def merge_and_test() -> None:
+            sets = merge_regions(extended, schemas.REGION_SET)
+            found = exported_region_hits(design, sets, hits, histogram, merged, schemas.MOTIF)
+            table = materialize(compare_counts(design, materialize(count_regions(found, schemas.REGION_SET))))
             export = partial(tsv.write_enrichment, table, comparisons, f"{folder}/results")
             run_together(self.spark, export, partial(write, "enrichment", table))
 
-        def merge() -> None:
-            found = find_region_hits(merge_regions(extended, schemas.REGION_SET), groups, hits).stored()
-            export = partial(export_region_hits, design, found, f"{folder}/merged_region_hits")
-            run_together(self.spark, export, partial(test, found.outline()))
-
         def annotate() -> None:
-            export_region_hits(design, find_region_hits(extended, groups, hits), f"{folder}/unmerged_region_hits")
+            execute(exported_region_hits(design, extended, hits, histogram, unmerged))
 
-        run_together(self.spark, merge, annotate, lambda: write("rejected_regions", design.rejected(regions)))
+        run_together(self.spark, merge_and_test, annotate, lambda: write("rejected_regions", design.rejected(regions)))
 
     def _report(self, groups: dict[str, list[Group]], folders: dict[str, str]) -> None:
         self.outputs.index = small_table(self.spark, list(folders.items()), ["comparison", "folder"])
         calls = self.outputs.calls = volcano_calls(self.outputs.enrichment, self.inputs.comparisons, self.fdr)
         if not self._is_current("report", value_digest([groups, folders, self.fdr])):
-            writer = calls.write.options(**bed.TAB_SEPARATED, header=True)
+            writer = calls.write.options(**_CALLS_FORMAT)
             self._redo("report", lambda folder: writer.csv(f"{folder}/calls"))
 
 

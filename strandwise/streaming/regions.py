@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
-from strandwise.operators.containment import containment_join
 from strandwise.operators.intervals import join_bins, with_bins
 from strandwise.operators.regions import Design, merge_counted_regions
+from strandwise.operators.sweep import containment_join
 from strandwise.schemas import GROUP, REGION
 from strandwise.session import run_together
 from strandwise.sources.workspace import materialize

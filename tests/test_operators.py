@@ -9,10 +9,11 @@ import pytest
 from strandwise import schemas
 from strandwise.functions import columns
 from strandwise.operators import distribution, enrichment, neighbours, profiles, scan, tiling
-from strandwise.operators.containment import BIN, PIECE, containment_join, hits_inside
+from strandwise.operators.containment import BIN, hits_inside
 from strandwise.operators.hits import union_hits
 from strandwise.operators.intervals import TILE
 from strandwise.operators.regions import merge_regions
+from strandwise.operators.sweep import containment_join
 from strandwise.plans import hit_store_sql
 from strandwise.settings import ScanSettings
 from tests import naive
@@ -91,9 +92,9 @@ def test_merging_nested_touching_and_very_long_regions(spark):
     )
 
 
-@pytest.mark.parametrize("piece", [PIECE, 700])
-def test_the_containment_join_equals_a_nested_loop(spark, either_size, monkeypatch, piece):
-    monkeypatch.setattr("strandwise.operators.containment.PIECE", piece)
+@pytest.mark.parametrize("marks", [256, 3])
+def test_the_containment_join_equals_a_nested_loop(spark, either_size, monkeypatch, marks):
+    monkeypatch.setattr("strandwise.operators.balancing.MARKS_PER_RANGE", marks)
     rng = random.Random(5)
 
     def intervals(count, sizes):
