@@ -1,27 +1,62 @@
 """Jobs that prepare each comparison's regions and attach hits or sequence to them."""
 
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
-from strandwise.operators import containment, hits, regions, sampling, sequences
+from strandwise.functions.batches import runs_of
+from strandwise.operators import genes, hits, regions, sampling, sequences
+from strandwise.operators.balancing import HIT_PLACE, HitHistogram
+from strandwise.operators.distribution import sort_evenly
+from strandwise.operators.sweep import Sweep, SweptRange
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import REGION_SET
-from strandwise.session import run_together
-from strandwise.sources import tsv
-from strandwise.sources.workspace import materialize, output_folder
+from strandwise.schemas import REGION, REGION_SET
+from strandwise.session import execute, run_together
+from strandwise.sources import bed
+from strandwise.sources.region_hits import HIT_TEXT, REGION_TEXT, GroupFiles, read_region_hits
+from strandwise.sources.workspace import materialize, output_folder, scratch_scope, write_table
 from strandwise.stores.regions import RegionTable
 
-
-def find_region_hits(region_sets: DataFrame, groups: DataFrame, found: DataFrame) -> containment.RegionHits:
-    """Join materialized region sets to the list of their ``groups`` and to their hits, in the order of the files."""
-    listed, order = region_sets.join(groups, list(REGION_SET)), [*REGION_SET, *schemas.REGION]
-    return containment.RegionHits.find(listed, found, order, copies="size(groups)")
-
-
-def export_region_hits(design: regions.Design, region_hits: containment.RegionHits, path: str) -> None:
-    """Write a gzip TSV folder for every group of the design."""
-    rows = region_hits.rows("groups", tsv.region_text()).selectExpr("inline(groups)", "*")
-    tsv.write_sorted_region_hits(rows, design.comparisons, path)
+# The bytes of an ordinary line. A region with a longer id weighs as several.
+LINE_BYTES = 100
+
+
+def exported_region_hits(
+    design: regions.Design,
+    region_sets: DataFrame,
+    found: DataFrame,
+    histogram: HitHistogram,
+    files: GroupFiles,
+    hit_columns: Sequence[str] = (),
+) -> DataFrame:
+    """A plan that joins materialized region sets to their hits and, in the same tasks, writes every group's lines.
+
+    Each region and hit is formatted once, before the join, and groups that share a set share its compression.
+    Given ``hit_columns``, the plan also yields those with ``region_set`` and the region, for counting.
+    """
+    sweep = Sweep.plan(
+        region_sets.selectExpr(*REGION_SET, *REGION, f"{REGION_TEXT} AS region_text", "region_id"),
+        found.selectExpr(*HIT_PLACE, f"{HIT_TEXT} AS hit_text", *hit_columns),
+        histogram,
+        cost=f"1 + coalesce(octet_length(region_id), 0) / {LINE_BYTES}",
+    )
+    sweep = replace(sweep, pieces=sweep.pieces.drop("region_id").join(design.groups_of_sets(), list(REGION_SET)))
+    columns = [*REGION_SET, *REGION, *hit_columns]
+
+    def write(swept: SweptRange) -> Iterator[pa.RecordBatch]:
+        hit_texts = swept.hits["hit_text"].combine_chunks()
+        for of_set in runs_of(swept.regions.sort_by("region_set"), REGION_SET):
+            region_texts = of_set["region_text"].combine_chunks()
+            halves = ((region_texts.take(region), hit_texts.take(hit)) for region, hit in swept.pairs(of_set))
+            files.write_part(of_set["groups"][0].as_py(), swept.number, halves)
+            for pairs in swept.pairs(of_set) if hit_columns else ():
+                yield from swept.rows(of_set, pairs, columns)
+
+    return sweep.run(write, sweep.schema_of(columns))
 
 
 def validate_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,19 +96,23 @@ def annotate_merged_regions(spark: SparkSession, data_dir: str, output: str | No
 
 
 def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> DataFrame:
-    data = DataFolder(spark, data_dir)
-    design, given = data.design, data["regions"]
+    """The files are lossless and splittable, so they serve as the result too, and nothing is joined twice."""
+    data, files = DataFolder(spark, data_dir), GroupFiles(spark, f"{output}/region_hits")
 
     def prepare() -> DataFrame:
-        return design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given))
-
-    def quarantine() -> None:
-        design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions")
+        design, given = data.design, data["regions"]
+        prepared, _ = run_together(
+            spark,
+            lambda: design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given)),
+            lambda: design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions"),
+        )
+        return prepared
 
-    prepared, groups, found, _ = run_together(spark, prepare, design.groups_of_sets, lambda: data.hits, quarantine)
-    region_hits = find_region_hits(prepared, groups, found)
-    export_region_hits(design, region_hits, f"{output}/region_hits")
-    return region_hits.rows("groups", *schemas.BED6.names).selectExpr("inline(groups)", "* EXCEPT (groups)")
+    with scratch_scope(spark):
+        headers = partial(files.write_headers, data["comparisons"])
+        prepared, histogram, _ = run_together(spark, prepare, lambda: HitHistogram.of(data.hits), headers)
+        execute(exported_region_hits(data.design, prepared, data.hits, histogram, files))
+    return read_region_hits(spark, f"{output}/region_hits", grouped=True)
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +148,28 @@ def sample_matched_controls(spark: SparkSession, data_dir: str, seed: int = 0) -
     return sampling.sample_matched_controls(materialize(stratified), seed)
 
 
+def assign_sites_to_genes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    gene_file: str = genes.GENE_FILE,
+    genic_distance: int = genes.GENIC_DISTANCE,
+) -> DataFrame:
+    """Each site's gene, and whether it is genic, intragenic, antisense or intergenic.
+
+    The sites are also written as BED6 under ``classes/file_path=<file>/site_class=<class>``. Each such folder can
+    be named as the region file of a comparison group.
+    """
+    output = output_folder(spark, output, "site-classes")
+    with scratch_scope(spark):
+        assigned = genes.assign_sites(DataFolder(spark, data_dir)["regions"], gene_file, genic_distance)
+        assigned = write_table(assigned, f"{output}/sites")
+    folders = ["file_path", "site_class"]
+    ordered = sort_evenly(assigned.selectExpr("*", "NULL AS region_score"), [*folders, *REGION])
+    ordered.selectExpr(*folders, bed.REGION_LINE).write.partitionBy(*folders).text(f"{output}/classes")
+    return assigned
+
+
 def apply_region_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge edits into the stored region files, which are first loaded from ``regions`` if the store is new."""
     data, table = DataFolder(spark, data_dir), RegionTable(spark, output_folder(spark, output, "region-table"))

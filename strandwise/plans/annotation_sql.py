@@ -110,3 +110,26 @@ SELECT * EXCLUDE (update_id, updated_at, removed), update_id FROM ({LATEST_UPDAT
 UPDATED_REGIONS = f"""
 {EDITED_REGIONS} UNION ALL BY NAME SELECT * FROM regions ANTI JOIN region_updates USING (file_path, region_id)
 """
+
+SITE_GENES = """
+WITH usable AS MATERIALIZED (
+    SELECT *, if(region_strand = '+', region_start, region_end - 1) AS anchor, row_number() OVER () AS site_no
+    FROM (SELECT DISTINCT * EXCLUDE (region_score) FROM regions)
+    WHERE 0 <= region_start AND region_start < region_end AND region_strand IN ('+', '-')),
+genes AS (
+    SELECT chrom, region_id AS gene_id, region_start AS gene_start, region_end AS gene_end,
+           region_strand AS gene_strand, anchor AS gene_anchor
+    FROM usable WHERE file_path = 'annotation/gene_bodies.bed'),
+pairs AS (
+    SELECT *, CASE WHEN gene_strand = region_strand AND abs(anchor - gene_anchor) <= 30 THEN 1
+                   WHEN anchor >= gene_start AND anchor < gene_end THEN if(gene_strand = region_strand, 2, 3)
+                   ELSE 4 END AS class_no
+    FROM usable LEFT JOIN genes USING (chrom) WHERE file_path != 'annotation/gene_bodies.bed')
+SELECT file_path, chrom, region_start, region_end, region_id, region_strand,
+       ['genic', 'intragenic', 'antisense', 'intergenic'][class_no] AS site_class,
+       gene_id, gene_start, gene_end, gene_strand, (anchor - gene_anchor) * if(gene_strand = '-', -1, 1) AS gene_offset
+FROM pairs
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY site_no
+    ORDER BY class_no, abs(anchor - gene_anchor), gene_start, gene_end, gene_strand, gene_id NULLS FIRST)
+"""
