@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwise.operators import robustness, sequences
+from strandwise.operators import robustness, sequences, shuffling
 from strandwise.operators.counting import contingency_tables, count_regions_holding
 from strandwise.operators.distribution import lookup, task_count
 from strandwise.operators.enrichment import classify_motifs, enrichment_table, fisher_tests
@@ -18,7 +18,8 @@ from strandwise.schemas import COMPARISONS, GROUP, MOTIF, REGION_SET
 from strandwise.session import run_together
 from strandwise.settings import BOTH_STRANDS, FALSE_DISCOVERY_RATE, ScanSettings
 from strandwise.sources import tsv
-from strandwise.sources.workspace import materialize, output_folder, write_table
+from strandwise.sources.fasta import write_fasta
+from strandwise.sources.workspace import materialize, output_folder, scratch_scope, scratch_table, write_table
 from strandwise.stores.batches import BatchStore
 from strandwise.stores.regions import apply_updates
 from strandwise.stores.results import ResultTable, stale_comparisons
@@ -137,6 +138,29 @@ def gc_adjusted_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return robustness.stratified_tests(data.design.per_group(holders), data.design.per_group(sizes))
 
 
+def enrichment_against_shuffles(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0, settings: ScanSettings = BOTH_STRANDS
+) -> DataFrame:
+    """The study without a control file: each condition's sequences against copies with the same adjacent pairs.
+
+    The copies are written as FASTA under ``shuffled``, named ``chrom:start-end(strand)``. The files of the scan
+    are removed once the ``enrichment`` is written.
+    """
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "shuffles")
+
+    def shuffle() -> DataFrame:
+        design = Design.of(data["comparisons"].where("grp = 'condition'"), data["genome"])
+        cut = design.per_group(sequences.region_sequences(design.merged_sets(data["regions"]), data["genome"]))
+        return scratch_table(shuffling.with_shuffles(cut.repartition(task_count(spark)), seed))
+
+    with scratch_scope(spark):
+        both, background = run_together(spark, shuffle, lambda: data.background)
+        name = "format_string('%s:%d-%d(%s)', chrom, region_start, region_end, region_strand) AS name"
+        write_fasta(both.selectExpr("comparison", name, "shuffled_seq AS seq"), f"{output}/shuffled", "comparison")
+        tested = shuffling.compare_with_shuffles(both, data.catalog, background, settings)
+        return write_table(tested, f"{output}/enrichment")
+
+
 def word_enrichment(spark: SparkSession, data_dir: str, length: int = 6) -> DataFrame:
     """Test every DNA word between condition and control, to find signals that no database motif describes."""
     data = DataFolder(spark, data_dir)

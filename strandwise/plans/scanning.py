@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise import schemas
-from strandwise.operators import genome, motifs, sampling, scan
+from strandwise.operators import genome, motifs, repeats, sampling, scan
 from strandwise.operators.distribution import lookup
 from strandwise.plans.inputs import DataFolder
+from strandwise.session import run_together
 from strandwise.settings import BOTH_STRANDS, FORWARD, PVALUE_THRESHOLD, ScanSettings
 from strandwise.sources import bed
-from strandwise.sources.workspace import output_folder, write_table
+from strandwise.sources.workspace import output_folder, scratch_scope, write_table
 from strandwise.stores.scans import ScanStore
 
 # The cleaned ids that a selective scan looks for unless the caller names others.
@@ -40,6 +41,27 @@ def markov_background(spark: SparkSession, data_dir: str, max_length: int = 6) -
     return genome.markov_background(DataFolder(spark, data_dir)["genome"], max_length)
 
 
+def mask_simple_repeats(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: repeats.RepeatSettings = repeats.RepeatSettings(),
+) -> DataFrame:
+    """The runs of single-base and short tandem repeats, also written as ``repeats.bed``.
+
+    The genome with N in their place is written as ``genome.parquet``, which the scans take like any other.
+    """
+    chunks, output = DataFolder(spark, data_dir)["genome"], output_folder(spark, output, "masked")
+    with scratch_scope(spark):
+        masks = write_table(repeats.find_repeats(chunks, settings), f"{output}/repeats")
+        run_together(
+            spark,
+            lambda: bed.write_sorted(masks, f"{output}/repeats.bed"),
+            lambda: repeats.mask_genome(chunks, masks).write.parquet(f"{output}/genome.parquet"),
+        )
+    return masks
+
+
 def motif_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All motif databases under cleaned names, one motif per id, showing where ids collide."""
     return DataFolder(spark, data_dir).catalog.drop("motif_no", "probs")
