@@ -16,6 +16,7 @@ from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
 
 # Statistics that agree to this many digits rank as equal.
 TIE_DIGITS = 9
+BANDS_PER_FOLD = 1024
 CALL_COLUMNS = (*MOTIF, "motif_label", "log10_fdr", "log2_odds_ratio", "verdict", "condition_label", "control_label")
 
 
@@ -57,6 +58,31 @@ def adjust_pvalues(tests: DataFrame, family: Sequence[str] = ("comparison",)) ->
     )
 
 
+def spread_adjust_pvalues(tests: DataFrame) -> DataFrame:
+    """:func:`adjust_pvalues` for stored tests of which one comparison may have more than fit a task.
+
+    Tests are ranked within narrow bands of ``neg_log10_p``, and only one row per band meets the others.
+    """
+    band = ["comparison", "_band"]
+    banded = tests.selectExpr("*", f"floor(ln(1 + neg_log10_p) * {BANDS_PER_FOLD}) AS _band")
+    within = f"OVER (PARTITION BY {', '.join(band)} ORDER BY neg_log10_p"
+    values = banded.groupBy(*band, "neg_log10_p").count().selectExpr("*", f"sum(count) {within} DESC) AS in_band")
+    bands = banded.groupBy(*band).count()
+    bands = bands.selectExpr(
+        *band,
+        "sum(count) OVER (PARTITION BY comparison ORDER BY _band DESC) - count AS stronger",
+        "sum(count) OVER (PARTITION BY comparison) AS family",
+    )
+    scaled = values.join(bands, band).selectExpr("*", "neg_log10_p + log10((stronger + in_band) / family) AS scaled")
+    weaker = "OVER (PARTITION BY comparison ORDER BY _band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    floors = scaled.groupBy(*band).agg(F.max("scaled").alias("top")).selectExpr(*band, f"max(top) {weaker} AS least")
+    adjusted = scaled.join(floors, band).selectExpr(
+        *band, "neg_log10_p", f"greatest(least, max(scaled) {within})) AS log10_fdr"
+    )
+    joined = banded.join(adjusted, [*band, "neg_log10_p"]).select(*tests.columns, "log10_fdr")
+    return joined.withColumns({name: zero_below(name) for name in ("neg_log10_p", "log10_fdr")})
+
+
 def fisher_tests(tables: DataFrame, family: Sequence[str] = ("comparison",), cells: Sequence[str] = CELLS) -> DataFrame:
     """Add ``neg_log10_p`` and ``log10_fdr``, unrounded."""
     return adjust_pvalues(fisher_exact(tables, cells), family)

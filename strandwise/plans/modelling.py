@@ -7,6 +7,7 @@ from strandwise.models import (
     clusters,
     cooccurrence,
     discovery,
+    motif_sets,
     permutation,
     refinement,
     score_regression,
@@ -26,6 +27,13 @@ def motif_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.motif_cooccurrence(DataFolder(spark, data_dir).archive)
 
 
+def enriched_motif_sets(
+    spark: SparkSession, data_dir: str, min_regions: int = motif_sets.MIN_REGIONS, one_in: int = motif_sets.ONE_IN
+) -> DataFrame:
+    """Sets of motifs that recur together in regions, each tested between condition and control."""
+    return motif_sets.frequent_motif_sets(DataFolder(spark, data_dir).archive, min_regions, one_in)
+
+
 def permutation_adjusted_tests(spark: SparkSession, data_dir: str, shuffles: int = 1000, seed: int = 0) -> DataFrame:
     """Family-wise p-values that stay valid when motifs are correlated."""
     return permutation.permutation_tests(DataFolder(spark, data_dir).archive, shuffles, seed)
