@@ -10,7 +10,7 @@ from strandwise.plans.inputs import DataFolder
 from strandwise.sources import bed, tsv
 from strandwise.sources.files import FileSystem, partition_folders
 from strandwise.sources.tables import small_table
-from strandwise.sources.workspace import materialize, output_folder, write_table
+from strandwise.sources.workspace import materialize, output_folder, scratch_folder, scratch_scope, write_table
 from strandwise.stores.rescans import LatestHits
 
 # The UTC day of a row, whatever the time zone of the session.
@@ -58,11 +58,13 @@ def compact_hit_store(spark: SparkSession, data_dir: str, output: str | None = N
 
     Days of ``stored_hits`` (UTC) that the store lacks are loaded first, each as the run ``load-<day>``. Nothing
     is removed: ``superseded.tsv`` lists each old folder with the run that wrote it and alone may remove it.
+    The result covers the batches that the newest fold took in, an earlier fold among them day by day.
     """
     output = output_folder(spark, output, "compaction")
     table = LatestHits(spark, f"{output}/store")
-    _load_by_day(table, DataFolder(spark, data_dir)["stored_hits"])
-    table.compact("compaction")
+    with scratch_scope(spark):
+        _load_by_day(table, DataFolder(spark, data_dir)["stored_hits"])
+        table.compact("compaction")
 
     old, live = table.batches.superseded(), table.batches.commits()
     listed = tsv.format_lines(["folder", "removable_by"], [(table.batches.folder(it), it.note["run"]) for it in old])
@@ -72,7 +74,7 @@ def compact_hit_store(spark: SparkSession, data_dir: str, output: str | None = N
     kept = table.stored_rows([commit for commit in live if commit.folds]).groupBy(F.expr(_DAY), "motif_id")
     kept = kept.agg(F.count("*").alias("kept_rows"), F.avg("motif_logpval").alias("mean_logpval"))
     return (
-        table.mark_current(table.stored_rows(old))
+        table.mark_current(table.stored_rows(table.last_folded()))
         .groupBy(F.expr(_DAY), "motif_id", F.col("version").cast("string"))
         .agg(F.count("*").alias("stored_rows"), F.expr("count_if(NOT is_current) AS replaced_rows"))
         .join(runs, "version")
@@ -93,7 +95,7 @@ def compact_hit_store(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _load_by_day(table: LatestHits, scans: DataFrame) -> None:
     spark, dated = scans.sparkSession, scans.selectExpr("*", _DAY)
-    dated.write.partitionBy("batch_day").parquet(folder := output_folder(spark, None, "days"))
+    dated.write.partitionBy("batch_day").parquet(folder := scratch_folder(spark, "days"))
     by_day = spark.read.schema(dated.schema).parquet(folder)
     loaded = {commit.note["run"] for commit in table.batches.superseded() + table.batches.commits()}
     for day in sorted(partition_folders(FileSystem(spark, folder), folder)):

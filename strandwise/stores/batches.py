@@ -2,7 +2,7 @@
 
 A batch is written to a folder of its own and then announced by one small commit file. Nothing is
 overwritten, so a job can stop at any moment: readers never see the folder it did not announce.
-One writer at a time may use a store. ::
+Of two writers that overlap the slower fails, unless its batch does not depend on what came before. ::
 
     <root>/_commits/3.json
     <root>/version=3/attempt=<id>/<table>/part-*.parquet
@@ -79,18 +79,33 @@ class BatchStore:
         fill(folder)
         note = note(folder) if callable(note) else note
         commit = Commit(version, attempt, snapshot, note, *self._files.usage(folder), folds)
-        self._files.write_text(f"{folder}/_commit", json.dumps(asdict(commit)))
-        self._files.publish(f"{folder}/_commit", f"{self.root}/_commits/{version}.json")
+        self._files.write_text(announcement := f"{self.root}/_announcing/{attempt}", json.dumps(asdict(commit)))
+        self._files.publish(announcement, f"{self.root}/_commits/{version}.json")
         return commit
 
+    def commit_in_any_order(self, fill: Callable[[str], Any], note: Any = None, folds: int = 0) -> Commit:
+        """Like :meth:`commit_folder`, but the batch takes whichever version is free once it has been written."""
+        fill(written := f"{self.root}/_drafts/{uuid.uuid4().hex}")
+
+        def move(folder: str) -> None:
+            nonlocal written
+            self._files.publish(written, folder)
+            written = folder
+
+        while True:
+            seen = self._last_version()
+            try:
+                return self.commit_folder(move, note, folds=folds)
+            except FileExistsError:
+                if self._last_version() == seen:
+                    raise
+
     def commit(self, tables: Mapping[str, DataFrame], note: Any = None, snapshot: bool = False) -> Commit:
         """Add rows to several tables, all or nothing."""
+        return self.commit_folder(partial(self.write_tables, tables), note, snapshot)
 
-        def fill(folder: str) -> None:
-            writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
-            run_together(self.spark, *writes)
-
-        return self.commit_folder(fill, note, snapshot)
+    def write_tables(self, tables: Mapping[str, DataFrame], folder: str) -> None:
+        run_together(self.spark, *[partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
 
     def read(
         self, table: str, schema: StructType, commits: Sequence[Commit] | None = None, folders: str | None = None

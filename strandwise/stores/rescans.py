@@ -1,14 +1,13 @@
 """A hit table in which the newest scan of a motif on a chromosome replaces all older ones."""
 
-import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.operators.distribution import lookup, sort_evenly
-from strandwise.sources.files import FileSystem
 from strandwise.sources.workspace import write_table
 from strandwise.stores.batches import BatchStore, Commit
 
@@ -22,6 +21,7 @@ class LatestHits:
     """A later ``written_at`` wins, then a greater ``scan_id``, so the order of the batches plays no part.
 
     Each batch has its ``rows``, lists their scans as ``claims``, and notes the ``run`` that wrote it.
+    Loads and a fold may overlap in any way.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,23 +42,29 @@ class LatestHits:
         rows = _of_scans(scans, winners).distinct()
         if not _of_scans(stored, winners).isEmpty():
             rows = rows.subtract(_of_scans(self.stored_rows().drop("version"), winners))
-        self.batches.commit({"claims": winners, "rows": rows}, {"run": run})
+        self._commit(winners, rows, run)
 
     def append(self, scans: DataFrame, run: str | None = None) -> None:
         """Store rows as they are, without reading the table. Readers and :meth:`compact` sort them out."""
         scans = scans.select(*schemas.STORED_HITS.names)
-        self.batches.commit({"claims": scans.select(*_CLAIMS.names).distinct(), "rows": scans}, {"run": run})
+        self._commit(scans.select(*_CLAIMS.names).distinct(), scans, run)
 
     def compact(self, run: str | None = None) -> None:
         """Fold the batches so far into one, sorted by position. A batch that is loaded meanwhile still counts."""
-        commits, root = self.batches.commits(), self.batches.root
-        if not commits or _is_folded(commits):
-            return
-        draft = f"{root}/folding/{uuid.uuid4().hex}"
-        rows = write_table(sort_evenly(self._current(commits), ["motif_chrom", "motif_start"]), f"{draft}/rows")
-        rows.select(*_CLAIMS.names).distinct().write.parquet(f"{draft}/claims")
-        files = FileSystem(self.batches.spark, root)
-        self.batches.commit_folder(lambda folder: files.publish(draft, folder), {"run": run}, folds=commits[-1].version)
+        commits = self.batches.commits()
+
+        def fold(folder: str) -> None:
+            rows = write_table(sort_evenly(self._current(commits), ["motif_chrom", "motif_start"]), f"{folder}/rows")
+            rows.select(*_CLAIMS.names).distinct().write.parquet(f"{folder}/claims")
+
+        if commits and not _is_folded(commits):
+            self.batches.commit_in_any_order(fold, {"run": run}, folds=commits[-1].version)
+
+    def last_folded(self) -> list[Commit]:
+        """The batches that the newest fold took in, as opposed to those that earlier folds had superseded."""
+        old = self.batches.superseded()
+        earlier = max((commit.folds for commit in old), default=0)
+        return [commit for commit in old if commit.version > earlier]
 
     def stored_rows(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """All rows of some batches, replaced and repeated ones too, each with the ``version`` of its batch."""
@@ -69,6 +75,10 @@ class LatestHits:
         newest = lookup(_newest(self.batches.read("claims", _CLAIMS)).withColumn("is_current", F.lit(True)))
         return rows.join(newest, _CLAIMS.names, "left").fillna({"is_current": False})
 
+    def _commit(self, claims: DataFrame, rows: DataFrame, run: str | None) -> None:
+        fill = partial(self.batches.write_tables, {"claims": claims, "rows": rows})
+        self.batches.commit_in_any_order(fill, {"run": run})
+
     def _current(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self.stored_rows(commits).drop("version")
         if _is_folded(commits):

@@ -12,6 +12,7 @@ from strandwise.stores.regions import RegionTable
 from strandwise.stores.rescans import LatestHits
 from strandwise.stores.results import ResultTable, stale_comparisons
 from strandwise.stores.scans import ScanStore
+from tests.awkward import write_tables
 from tests.support import Stopped, assert_matches_sql, rows_of, stopped_before_commit
 
 
@@ -92,6 +93,31 @@ def test_folding_survives_a_stop_and_a_concurrent_load(spark, odd, awkward_dir,
     assert_matches_sql(table.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
 
 
+def test_a_load_that_is_still_writing_when_a_fold_commits_is_stored(spark, odd, awkward_dir, tmp_path, monkeypatch):
+    scans, loader, folder = odd["stored_hits"], LatestHits(spark, str(tmp_path)), LatestHits(spark, str(tmp_path))
+    loader.append(scans.where("scan_id < 3"), "first")
+    usage = loader.batches._files.usage
+
+    def fold_meanwhile(path):
+        folder.compact("fold")
+        return usage(path)
+
+    monkeypatch.setattr(loader.batches._files, "usage", fold_meanwhile)
+    loader.append(scans.where("scan_id >= 3"), "second")
+    assert [commit.note["run"] for commit in folder.batches.commits()] == ["fold", "second"]
+    assert all(map(folder.batches.is_intact, folder.batches.commits()))
+    assert_matches_sql(folder.rows(), hit_store_sql.NEWEST_SCANS, awkward_dir)
+
+
+def test_a_later_fold_accounts_for_each_day_and_motif_once(spark, awkward, awkward_dir, tmp_path):
+    first_days = write_tables(tmp_path, {"stored_hits": [row for row in awkward["stored_hits"] if row[-1].day < 3]})
+    hit_store.compact_hit_store(spark, first_days, f"{tmp_path}/out")
+    report = hit_store.compact_hit_store(spark, awkward_dir, f"{tmp_path}/out").collect()
+    assert len({(row.batch_day, row.motif_id) for row in report}) == len(report)
+    assert {row.removable_by for row in report} == {"compaction", "load-2025-03-03"}
+    assert sum(row.kept_rows for row in report) == LatestHits(spark, f"{tmp_path}/out/store").rows().count()
+
+
 def test_folding_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, before = rows_of(hit_store.compact_hit_store(spark, awkward_dir, str(tmp_path))), files_under(tmp_path)
     assert rows_of(hit_store.compact_hit_store(spark, awkward_dir, str(tmp_path))) == first
