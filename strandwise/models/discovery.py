@@ -8,6 +8,7 @@ Some regions take no part in this and are used only to test the finished motifs.
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,6 @@ from strandwise.functions.letters import BASES
 from strandwise.operators.distribution import broadcast_if_small, lookup
 from strandwise.operators.enrichment import fisher_tests
 from strandwise.operators.genome import Background
-from strandwise.operators.hits import count_matrices
 from strandwise.operators.motifs import DEFAULT_NSITES
 from strandwise.operators.scan import for_each_panel, motif_panels
 from strandwise.operators.sequences import best_windows, count_words, sections
@@ -79,7 +79,7 @@ def discover_motifs(
 
     seeds = _seed_matrices(_seed_words(training, sizes, settings))
     motifs = _refine(seeds, training, sizes, background, settings.max_width)
-    tables = _best_cutoffs(_best_sites(stretches, motifs, background), sizes).selectExpr(
+    tables = _best_cutoffs(_tally(_best_sites(stretches, motifs, background)), sizes).selectExpr(
         *_MOTIF,
         "separation",
         "pvalue AS pvalue_threshold",
@@ -99,19 +99,27 @@ def discover_motifs(
 
 
 def _refine(seeds: DataFrame, training: DataFrame, sizes: DataFrame, background: Background, width: int) -> DataFrame:
-    """Rebuild each motif until it stops improving, which it must, because the separation is bounded."""
-    active, finished = materialize(seeds.selectExpr("*", "motif_id AS consensus", "0D AS to_beat")), []
+    """Rebuild each motif until it stops improving, as it must under a bounded separation, and keep its best matrix."""
+    active, passes = materialize(seeds.selectExpr("*", "motif_id AS consensus", "0D AS to_beat")), []
     while True:
-        sites = materialize(_best_sites(training, _pad(active, width, background), background))
-        cutoffs = _best_cutoffs(sites, sizes).selectExpr(*_MOTIF, "total_score AS cutoff", "separation")
-        judged = materialize(active.join(cutoffs, _MOTIF))
-        finished.append(judged.where("separation <= to_beat").select(*_MOTIF, "nsites", "probs", "consensus"))
-        improved = judged.where("separation > to_beat")
+        tally = materialize(_tally(_best_sites(training, _pad(active, width, background), background), width))
+        cutoffs = _best_cutoffs(tally, sizes).selectExpr(*_MOTIF, "total_score AS cutoff", "separation")
+        passes.append(materialize(active.join(cutoffs, _MOTIF)))
+        improved = passes[-1].where("separation > to_beat")
         if improved.isEmpty():
-            return materialize(reduce(DataFrame.union, finished))
+            best = F.expr("max_by(struct(nsites, probs, consensus), struct(separation, to_beat)) AS best")
+            chosen = reduce(DataFrame.unionByName, passes).groupBy(*_MOTIF).agg(best)
+            return materialize(chosen.select(*_MOTIF, "best.*"))
         targets = broadcast_if_small(improved.selectExpr(*_MOTIF, "cutoff", f"separation * {MIN_GAIN}D AS to_beat"))
-        strong = sites.join(targets, _MOTIF).where("grp = 'condition' AND total_score >= cutoff")
-        active = materialize(_trim(_rebuild(strong)))
+        active = materialize(_trim(_rebuild(tally.join(targets, _MOTIF).where("total_score >= cutoff"), width)))
+
+
+def _tally(sites: DataFrame, width: int = 0) -> DataFrame:
+    """Per motif and score: the regions of each part, and the bases at ``width`` positions of the condition's sites."""
+    letters = sites.selectExpr("*", "if(grp = 'condition', binary(match_sequence), NULL) AS letters")
+    bases = [f"count_if(substring(letters, {at + 1}, 1) = binary('{base}'))" for at in range(width) for base in BASES]
+    tally = letters.groupBy(*_MOTIF, "total_score", "pvalue")
+    return tally.agg(*_count_each_part("at"), F.expr(f"array({', '.join(bases)}) AS bases"))
 
 
 def _count_each_part(prefix: str) -> list[Column]:
@@ -172,14 +180,12 @@ def _best_sites(stretches: DataFrame, motifs: DataFrame, background: Background)
     return sites.drop(*REGION, "site_offset")
 
 
-def _best_cutoffs(sites: DataFrame, sizes: DataFrame) -> DataFrame:
+def _best_cutoffs(tally: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per motif: the score that best separates the training regions, and the regions that reach it."""
     motif = f"PARTITION BY {', '.join(_MOTIF)}"
     at_least = [f"sum(at_{part}) OVER ({motif} ORDER BY total_score DESC) AS with_{part}" for part in _PARTS]
     return (
-        sites.groupBy(*_MOTIF, "total_score", "pvalue")
-        .agg(*_count_each_part("at"))
-        .selectExpr("*", *at_least)
+        tally.selectExpr("*", *at_least)
         .join(sizes, "comparison")
         .selectExpr("*", f"{_separation('with_condition_train', 'with_control_train')} AS separation")
         .selectExpr("*", f"row_number() OVER ({motif} ORDER BY separation DESC, total_score DESC) AS place")
@@ -187,14 +193,12 @@ def _best_cutoffs(sites: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _rebuild(sites: DataFrame) -> DataFrame:
-    """New matrices from the given sites, with one site's worth of pseudocounts."""
-    return count_matrices(sites, [*_MOTIF, "to_beat"]).selectExpr(
-        *_MOTIF,
-        "to_beat",
-        "double(site_count) AS nsites",
-        "transform(counts, row -> transform(row, n -> (n + 0.25D) / (site_count + 1))) AS probs",
-    )
+def _rebuild(tally: DataFrame, width: int) -> DataFrame:
+    """New matrices from the condition sites in some rows of a :func:`_tally`, with one site's worth of pseudocounts."""
+    cells = [f"(sum(bases[{cell}]) + 0.25D) / (sum(at_condition_train) + 1)" for cell in range(width * len(BASES))]
+    rows = [f"array({', '.join(row)})" for row in batched(cells, len(BASES))]
+    nsites = F.expr("double(sum(at_condition_train)) AS nsites")
+    return tally.groupBy(*_MOTIF, "to_beat").agg(nsites, F.expr(f"array({', '.join(rows)}) AS probs"))
 
 
 def _trim(motifs: DataFrame) -> DataFrame:
