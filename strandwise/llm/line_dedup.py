@@ -22,7 +22,6 @@ MIN_LINE_LENGTH = 10
 
 # A line is known by the first 128 bits of the SHA-256 of its key.
 _HASH = ["high", "low"]
-_OCCURRENCE = "high long, low long, id long, position int, text_hash long"
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LINE_LENGTH) -> DataFrame:
@@ -30,9 +29,9 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LINE_LENGTH) -> D
 
     ``n_lines`` counts the lines before, and ``n_dropped`` those taken out; columns of these names are
     replaced and all others pass through. A null or empty text is one empty line and stays as it is.
-    A text that loses every line becomes empty.
+    A text that loses every line becomes empty, and no rows give no rows. Ids may be integers or text.
     """
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
     joined = rows.join(lookup(keep_bitmaps(docs, min_length)), "key", "left")
     text = F.col("row.text").cast("string")
     changes = {
@@ -58,13 +57,13 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LINE_LENGTH) -> DataFram
     hashes = map_texts(
         "text", lambda texts: _hash_lines(texts, min_length), "array<struct<position: int, high: long, low: long>>"
     )
-    lines = docs.select(document_key().alias("key"), hashes.alias("lines")).select("key.*", F.inline("lines"))
+    lines = docs.select(document_key(docs).alias("key"), hashes.alias("lines")).select("key.*", F.inline("lines"))
     # Spark samples the rows before it cuts the ranges. Storing them spares the texts a second reading and hashing.
     lines = scratch_table(lines.withColumn("reader", F.spark_partition_id()))
     order = [*_HASH, "id", "position", "text_hash"]
     ranges = lines.repartitionByRange(*order, "reader").select(*order)
-    verdicts = ranges.sortWithinPartitions(*order).mapInArrow(_stream_firsts, f"{_OCCURRENCE}, repeats boolean")
-    verdicts = scratch_table(verdicts)
+    judged = ranges.schema.toNullable().add("repeats", "boolean")
+    verdicts = scratch_table(ranges.sortWithinPartitions(*order).mapInArrow(_stream_firsts, judged))
 
     # At most two hashes per range touch a border, so their owners are few.
     on_border = verdicts.where("NOT repeats")
@@ -114,7 +113,7 @@ def _stream_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current = opening = None
     for batch in filter(len, batches):
         batch = batch if current is None else pa.concat_batches([current, batch])
-        high, low, ids = (batch[name].to_numpy() for name in (*_HASH, "id"))
+        high, low, ids = (np.asarray(batch[name]) for name in (*_HASH, "id"))
         opening = opening or (high[0], low[0])
         is_first = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))
         firsts = np.flatnonzero(is_first)

@@ -76,7 +76,7 @@ def drop_near_duplicates(
     """
     firsts = _grouped(docs, shingle_words, max_distance).where("key = first.key").select("key.*").distinct()
     tie_break = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), tie_break.alias("tie_break"))
+    rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"), tie_break.alias("tie_break"))
     # Grouping and joining on the same plain columns lets both share one shuffle of the texts.
     distinct = rows.select("key.*", "row", "tie_break").groupBy(*firsts.columns)
     distinct = distinct.agg(F.min_by("row", "tie_break").alias("row"))
@@ -87,7 +87,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's ``key`` and ``fingerprint``, and the ``first`` document of its component."""
     if shingle_words < 1 or not 0 <= max_distance < 8:
         raise ValueError("a shingle needs a word, and linked fingerprints must share one of their eight bytes")
-    marked = docs.select("doc_id", document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
+    mark = fingerprint("text", shingle_words).alias("fingerprint")
+    marked = docs.select("doc_id", document_key(docs).alias("key"), mark)
     members = scratch_table(marked)
     first = F.expr("min(struct(key, doc_id AS component_id)) AS first")
     distinct = scratch_table(members.groupBy("fingerprint").agg(first))

@@ -8,8 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 BATCH_BYTES = 2 << 20
 SLICE_BYTES = 3 << 20
@@ -35,9 +36,14 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def document_key() -> Column:
-    """Tells documents apart even if they share a ``doc_id``. It sorts by that id, null last, and is never null."""
-    return F.expr(f"struct(coalesce(bigint(doc_id), {2**63 - 1}) AS id, xxhash64(string(text)) AS text_hash)")
+def document_key(docs: DataFrame) -> Column:
+    """Tells documents apart even if they share a ``doc_id``. It sorts by that id, null last, and is never null.
+
+    Ids that are not of an integer type are compared as text.
+    """
+    is_integer = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    doc_id = f"coalesce(bigint(doc_id), {2**63 - 1})" if is_integer else r"coalesce(string(doc_id), '\U0010FFFF')"
+    return F.expr(f"struct({doc_id} AS id, xxhash64(string(text)) AS text_hash)")
 
 
 def bounded_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
@@ -105,6 +111,12 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> Toke
     return Tokens(runs.dictionary, runs.indices.to_numpy(), np.searchsorted(np.flatnonzero(starts), offsets))
 
 
+def lower_words(texts: pa.Array) -> Tokens:
+    """The words of each text, with A-Z as a-z and everything else as it is."""
+    data, offsets = flat_bytes(texts)
+    return byte_runs(np.frombuffer(data.tobytes().lower(), np.uint8), offsets, BYTE_CLASSES[data] == WORD)
+
+
 def tokenize(texts: pa.Array, symbols: bool = False) -> Tokens:
     """The lower-cased words of each text and, if asked, its runs of punctuation."""
     tokens, counts = zip(*[_cut(part, symbols) for part in text_slices(texts)])
