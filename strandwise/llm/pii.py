@@ -60,7 +60,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A span has a ``kind``, a half-open range of code points from ``start`` to ``end``, its ``probability``,
     and whether it is ``certain`` by its form. Certain spans all stay, even if they overlap; any other is
     left out if one span already covers it. A null or empty text has no spans, and each row is judged
-    alone. A ``spans`` column is replaced, and all others pass through.
+    alone. A ``spans`` column is replaced, and all others pass through. No rows give no rows.
     """
     thresholds = ", ".join(f"{threshold!r}D" for threshold in model.thresholds)
     scored = f"""transform(spans, it -> struct(it.start, it.end, it.kind, it.certain,

@@ -61,6 +61,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     Each whole text is compared with every labelled vector. Whatever ties with the last neighbour votes too,
     and nothing votes that is not similar at all. Without a vote the score is 0, as it is for a null or
     empty text and for a model of no rows. A ``quality`` column is replaced, and all others pass through.
+    No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -5,6 +5,7 @@ character n-grams, which also covers spellings that training never saw. A docume
 worst window, so one passage is found however long the text around it is.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 WINDOWS_PER_BLOCK = 1024
 WORDS_PER_BLOCK = 1 << 13
+BYTES_PER_BLOCK = 1 << 17
 
 VOCABULARY_SIZE = 1 << 16
 MIN_WORD_TEXTS = 2
@@ -60,7 +62,10 @@ def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel) -> C
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row with the :func:`toxicity` of its ``text``. A column of that name is replaced; others pass through."""
+    """Every row with the :func:`toxicity` of its ``text``, and no rows for none.
+
+    A column of that name is replaced, and all others pass through.
+    """
     return docs.withColumn("toxicity", toxicity(docs.sparkSession, "text", model))
 
 
@@ -110,8 +115,9 @@ def fit_toxicity_model(sample: Sample, steps: int = TRAINING_STEPS, seed: int =
         # Plain gradient steps move a word as often as it matters, so that rare words are not memorised.
         word_steps, spelling_steps = np.hsplit(-pace * EMBEDDING_RATE * d_vectors, 2)
         np.add.at(model.words, used_rows, word_steps)
-        buckets, owners, shares = _ngrams(words.take(used))
-        np.add.at(model.ngrams, np.stack(buckets), np.stack([(spelling_steps * shares)[owners]] * len(buckets)))
+        spelling_steps = spelling_steps * _shares(words.take(used))
+        for buckets, owners in _ngrams(words.take(used)):
+            np.add.at(model.ngrams, np.stack(buckets), np.stack([spelling_steps[owners]] * len(buckets)))
     return model
 
 
@@ -148,10 +154,9 @@ def _evidence(toxic: np.ndarray, spread: np.ndarray, rate: float) -> np.ndarray:
 def _ngram_totals(words: pa.Array, *counts: np.ndarray) -> np.ndarray:
     """For each array of counts per word, its sum over the words of every n-gram bucket."""
     totals = np.zeros((len(counts), 1 << NGRAM_BITS))
-    for first in range(0, len(words), WORDS_PER_BLOCK):
-        buckets, owners, _ = _ngrams(words[first : first + WORDS_PER_BLOCK])
+    for buckets, owners in _ngrams(words):
         for total, count in zip(totals, counts):
-            total += sum(np.bincount(size, count[first + owners], len(total)) for size in buckets)
+            total += sum(np.bincount(size, count[owners], len(total)) for size in buckets)
     return totals
 
 
@@ -180,28 +185,35 @@ def _windows(tokens: Tokens, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return windows, np.cumsum(counts) - counts
 
 
-def _ngrams(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The buckets of the n-grams that start at each byte, the word of that byte, and each word's weight for them.
+def _ngrams(words: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The buckets of the n-grams that start at each byte and the word of that byte, for a block of bytes at a time.
 
-    A word is read with a space before it and with zeros after it.
+    A word is read with a space before it and with zeros after it. A very long one spans several blocks.
     """
-    lengths = pc.binary_length(words).to_numpy() + 1
-    gap = bytes(max(NGRAM_BYTES))
-    letters = np.frombuffer(b" " + (gap + b" ").join(words.to_pylist()) + bytes(8), np.uint8)
-    owners = np.repeat(np.arange(len(words)), lengths)
-    ahead = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))[np.arange(len(owners)) + len(gap) * owners]
-    spread = np.uint64(0x9E3779B97F4A7C15)
-    buckets = [((ahead & (256**size - 1)) * spread >> (64 - NGRAM_BITS)).astype(np.int64) for size in NGRAM_BYTES]
-    return buckets, owners, (lengths[:, None] ** -0.5).astype(np.float32)
+    gap, spread = bytes(max(NGRAM_BYTES)), np.uint64(0x9E3779B97F4A7C15)
+    for first in range(0, len(words), WORDS_PER_BLOCK):
+        some = words[first : first + WORDS_PER_BLOCK]
+        ends = np.cumsum(pc.binary_length(some).to_numpy() + 1)
+        letters = np.frombuffer(b" " + (gap + b" ").join(some.to_pylist()) + bytes(8), np.uint8)
+        eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+        for low in range(0, ends[-1], BYTES_PER_BLOCK):
+            owners = np.repeat(np.arange(len(some)), np.diff(np.clip(ends, low, low + BYTES_PER_BLOCK), prepend=low))
+            ahead = eights[low + np.arange(len(owners)) + len(gap) * owners]
+            hashes = [(ahead & (256**size - 1)) * spread >> (64 - NGRAM_BITS) for size in NGRAM_BYTES]
+            yield [buckets.astype(np.int64) for buckets in hashes], first + owners
+
+
+def _shares(words: pa.Array) -> np.ndarray:
+    """Each word's weight for its n-grams."""
+    return ((pc.binary_length(words).to_numpy() + 1)[:, None] ** -0.5).astype(np.float32)
 
 
 def _vectors(model: ToxicityModel, words: pa.Array, rows: np.ndarray) -> np.ndarray:
-    spelt = []
-    for first in range(0, len(words), WORDS_PER_BLOCK):
-        buckets, owners, shares = _ngrams(words[first : first + WORDS_PER_BLOCK])
-        at_bytes = sum(model.ngrams.take(size, axis=0) for size in buckets)
-        spelt.append(np.add.reduceat(at_bytes, np.flatnonzero(np.diff(owners, prepend=-1))) * shares)
-    return np.hstack([model.words[rows], np.concatenate(spelt)])
+    spelt = np.zeros((len(words), EMBEDDING), np.float32)
+    for buckets, owners in _ngrams(words):
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        spelt[owners[firsts]] += np.add.reduceat(sum(model.ngrams.take(size, axis=0) for size in buckets), firsts)
+    return np.hstack([model.words[rows], spelt * _shares(words)])
 
 
 def _logits(model: ToxicityModel, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:

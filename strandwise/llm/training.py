@@ -32,6 +32,7 @@ def labelled_sample(
 ) -> Sample:
     """At most ``rows_per_label`` documents of each ``label``, 0 and 1, and at most ``max_bytes`` of text in all.
 
+    Each label has half of the bytes, and whatever the other leaves unused, so a rare label is never crowded out.
     A hash of ``doc_id`` chooses, so the sample does not depend on how the tables are laid out. Other or
     null labels and null ids are skipped, and an id that has both labels counts as 1. Of several texts
     with one id, the first in sort order is taken.
@@ -43,9 +44,12 @@ def labelled_sample(
     chosen = texts.groupBy("draw", "label").agg(F.min("text").alias("text")).withColumn("size", F.length("text"))
     chosen = scratch_table(chosen.where(F.col("size") <= max_bytes))
 
-    sizes = chosen.select("draw", "size").toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
-    if len(beyond):
-        chosen = chosen.where(F.col("draw") < int(beyond[0]))
+    sizes = chosen.select("draw", "label", "size").toArrow().sort_by("draw")
+    draws, values, sizes = (column.to_numpy() for column in sizes.columns)
+    for value in (0, 1):
+        own = values == value
+        beyond = draws[own][np.cumsum(sizes[own]) > max(max_bytes // 2, max_bytes - sizes[~own].sum())]
+        if len(beyond):
+            chosen = chosen.where((F.col("label") != value) | (F.col("draw") < int(beyond[0])))
     rows = chosen.toArrow().sort_by("draw")
     return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)

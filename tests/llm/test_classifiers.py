@@ -1,6 +1,8 @@
 """Toxicity and quality. The texts and the nonsense insults are made up for the tests."""
 
 import random
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -76,6 +78,66 @@ def test_a_sample_is_bounded_and_survives_odd_labels(spark):
     assert len(labelled_sample(docs, labels.limit(0), "label").texts) == 0
 
 
+def test_the_byte_bound_does_not_crowd_out_a_rare_label(spark):
+    docs = spark.range(0, 100_000, numPartitions=8).selectExpr("id AS doc_id", "repeat(string(id % 10), 12000) AS text")
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "int(doc_id % 100 = 0) AS toxic"), "toxic")
+    assert np.bincount(sample.positive).tolist() == [(32 << 20) // 12_000 - 1000, 1000]
+
+
+def plain_toxicity(text, model):
+    """One word, one window and one direction at a time."""
+    known, weights = {word: row for row, word in enumerate(model.vocabulary.to_pylist(), 2)}, model.network
+
+    def vector(word):
+        spelt = b" " + word + bytes(8)
+        grams = [int.from_bytes(spelt[at : at + size], "little") for at in range(len(word) + 1) for size in (5, 7)]
+        letters = sum(model.ngrams[gram * 0x9E3779B97F4A7C15 % 2**64 >> 46] for gram in grams) / (len(word) + 1) ** 0.5
+        return np.concatenate([model.words[known.get(word, 1) if word else 0], letters])
+
+    def readings(vectors, way):
+        state = np.zeros(toxicity.HIDDEN)
+        for it in vectors:
+            given = [it @ weights["input"][gate, way] + weights["gate_bias"][gate, way, 0] for gate in range(3)]
+            reset, update = (1 / (1 + np.exp(-given[gate] - state @ weights["state"][gate, way])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * (state @ weights["state"][2, way]))
+            yield state @ weights["heads"][way]
+
+    words, logits = text.lower().encode().split(), []
+    for start in range(0, max(len(words) - 8, 1), 24):
+        vectors = [vector(word) for word in (words[start:] + [b""] * 32)[:32]]
+        scores, values = (np.array([*readings(vectors, 0)]) + np.array([*readings(vectors[::-1], 1)])[::-1]).T
+        logits.append(np.average(values, weights=np.exp(scores)) + weights["bias"][0])
+    return 1 / (1 + np.exp(-max(logits)))
+
+
+def test_scores_equal_those_of_a_plain_network(network, monkeypatch):
+    monkeypatch.setattr(toxicity, "BYTES_PER_BLOCK", 50)
+    texts = [*map(insulting, range(700, 705)), *[prose(size, size) for size in (1, 32, 33, 56, 57)], "zorbkin" * 40]
+    expected = [plain_toxicity(text, network) for text in texts]
+    np.testing.assert_allclose(toxicity.toxicity_scores(as_texts(texts), network), expected, rtol=1e-3)
+
+
+def test_one_huge_word_needs_little_memory(network):
+    texts = as_texts(["abcdefgh" * (1 << 20)])
+    tracemalloc.start()
+    toxicity.toxicity_scores(texts, network)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
+def plain_embedding(text, model):
+    tokens = [token.encode() for token in re.findall(r"[^\x00-/:-@\[-`{-\x7f]+|[!-/:-@\[-`{-~]+", text.lower())]
+    known, counts, last_seen = model.vocabulary.to_pylist(), np.zeros(len(model.projection)), {}
+    for at, token in enumerate(tokens):
+        counts[[*known, token].index(token)] += 1
+        counts[len(known) + 1 + min(len(token), 23) + 24 * (token[0] < 128 and not token[:1].isalnum())] += 1
+        counts[len(known) + 49 + min((at - last_seen.get(token, at)).bit_length(), 15)] += 1
+        last_seen[token] = at
+    vector = np.sqrt(counts, dtype=np.float32) @ model.projection
+    return vector / np.linalg.norm(vector)
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: draw.normal(0, 0.5, zero.shape) for name, zero in recurrent.initial_weights(4, 3, draw).items()}
@@ -130,8 +192,8 @@ def test_blocked_votes_match_a_plain_search(neighbours, monkeypatch):
     monkeypatch.setattr(quality, "PRODUCTS_PER_BLOCK", 2000)
     texts = as_texts([f"{prose(seed, seed % 70)} {junk(seed)[: seed % 200]}" for seed in range(1001, 1400, 3)])
     expected = []
-    for vector in quality.embed(texts, neighbours):
-        cosines = neighbours.vectors @ vector
+    for text in texts.to_pylist():
+        cosines = neighbours.vectors @ plain_embedding(text.decode(), neighbours)
         nearest = cosines >= sorted(cosines)[-quality.NEIGHBOURS] - quality.TIE_MARGIN
         expected.append(np.average(neighbours.good[nearest], weights=cosines[nearest]))
     assert any(0.1 < score < 0.9 for score in expected)
@@ -144,7 +206,8 @@ def test_tied_neighbours_all_vote():
 
 
 def test_quality_of_odd_rows(spark, neighbours):
-    scored = quality.score_quality(documents(spark, [*ODD_ROWS, (8, junk(700)), (9, junk(701))]), neighbours)
+    docs = documents(spark, [*ODD_ROWS, (8, junk(700)), (9, junk(701))]).withColumn("quality", F.lit("old"))
+    scored = quality.score_quality(docs, neighbours)
     scores = rows_of(scored.select("doc_id", "quality"))
     assert len(scores) == len(ODD_ROWS) + 2 and all(0 <= score <= 1 for _, score in scores)
     assert [score for doc_id, score in scores if doc_id in (1, 2, 3, 6, 8, 9)] == [0, 0, 0, 1, 1, 1, 0, 0]
