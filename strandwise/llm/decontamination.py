@@ -3,49 +3,46 @@
 All windows of the benchmark go into one Aho-Corasick automaton, which reads each document once. Texts
 are compared as words: runs of ASCII letters and digits and of anything beyond ASCII, with A-Z as a-z.
 
-The automaton reads each word as a code of two symbols, so its size does not depend on how long words are.
-Every word of the benchmark has a code of its own, which keeps the matches exact.
+The automaton reads numbers of words, so its size does not depend on how long words are. Every word of the
+benchmark has a number of its own, which keeps the matches exact.
 """
 
 import math
-import string
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import repeat
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.llm.texts import BYTE_CLASSES, WORD, document_key, utf8
+from strandwise.functions.positions import spread_out
+from strandwise.llm import texts
+from strandwise.llm.automaton import NO_WORD, Automaton
+from strandwise.llm.texts import document_key, utf8
 from strandwise.operators.distribution import lookup
 from strandwise.sources.workspace import scratch_table
 
 WINDOW_WORDS = 10
-# The most nodes in one automaton. A node takes about 50 bytes in each Python worker.
-AUTOMATON_NODES = 4 << 20
-# This much text of windows and item ids is charged as one more node, so that long words are bounded too.
-BYTES_PER_NODE = 32
+# The most nodes in one automaton, which then takes 200 MB in each Python worker.
+AUTOMATON_NODES = 12 << 20
+# This much text of items and their ids is charged as one more node, so that long words are bounded too.
+BYTES_PER_NODE = 16
 
 _FINDINGS = """struct<n_words: long, n_hit: long, item_ids: array<string>,
                       spans: array<struct<first_word: long, end_word: long, start: long, end: long>>>"""
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LOWER_WORDS = bytes(value if BYTE_CLASSES[value] == WORD else ord(" ") for value in range(256)).lower()
-# A code starts with one of this many symbols and ends with a higher one, so no match can begin inside a code.
-_LEADS = 64
-_UNKNOWN_WORD = "\0\0"
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
 
 
 class _Matcher(NamedTuple):
-    """The ``automaton`` yields numbers of windows, which have ``lengths`` in words and item ids as ``holders``."""
+    """The ``automaton`` reads places in the ``vocabulary``. Sorted ``window_nodes`` belong to ``window_items``."""
 
-    codes: dict[bytes, str]
-    automaton: ahocorasick.Automaton
-    lengths: np.ndarray
-    holders: list[list[str]]
+    vocabulary: pa.Array
+    automaton: tuple
+    window_nodes: np.ndarray
+    window_items: np.ndarray
+    item_ids: pa.Array
 
 
 def find_contamination(
@@ -64,24 +61,27 @@ def find_contamination(
 
     A null text has no words, on either side. An item with a null ``item_id`` hits but is not listed.
     Repeated documents each get their row, and repeated items count once. Columns named like a result
-    are replaced, and all others pass through. An empty benchmark hits nothing.
+    are replaced, and all others pass through. An empty benchmark hits nothing, and no documents give no rows.
 
-    A benchmark that needs over ``automaton_nodes``, by default about 180,000 windows of ten words, takes
-    a pass for each such share, with the same result.
+    One automaton and one pass serve a benchmark of over a million windows. Only one that needs more than
+    ``automaton_nodes`` takes a pass for each such share of its items, with the same result.
     """
-    windows = scratch_table(benchmark_windows(benchmark, fields, window_words))
-    cost = 2 * F.size(F.split("words", " ")) + F.octet_length(F.concat_ws(" ", "words", "item_id")) / BYTES_PER_NODE
-    [(nodes,)] = windows.select(F.sum(cost)).collect()
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
+    cost = F.greatest(n_words - window_words + 1, F.lit(1)) * F.least(n_words, F.lit(window_words))
+    cost += F.octet_length(F.concat_ws("", "text", "item_id")) / BYTES_PER_NODE
+    items = scratch_table(items.where(n_words > 0).distinct())
+    [(nodes,)] = items.select(F.sum(cost)).collect()
     passes = math.ceil((nodes or 1) / automaton_nodes)
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), utf8("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("key"), utf8("text").alias("text"))
 
     scanned = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
     for number in range(passes):
         if number:
             earlier = scratch_table(scanned.select("key", "found")).where("found.n_hit > 0").dropDuplicates(["key"])
             scanned = rows.join(lookup(earlier), "key", "left")
-        share = windows.where(F.pmod(F.xxhash64("words", "item_id"), passes) == number)
-        scanned = scanned.withColumn("found", _scan(F.col("text"), F.col("found"), share))
+        share = items.where(F.pmod(F.xxhash64("text", "item_id"), passes) == number)
+        scanned = scanned.withColumn("found", _scan(F.col("text"), F.col("found"), share, window_words))
 
     row = F.col("row")
     for name in ("n_words", "n_hit", "item_ids", "spans"):
@@ -95,72 +95,72 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(rows, benchmark, **options).where("n_hit = 0").select("original.*")
 
 
-def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
-    """The distinct pairs of an ``item_id`` and the space-joined ``words`` of one of its windows."""
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, window_words), " "))
-    return items.select("item_id", F.explode(windows).alias("words")).where("words != ''").distinct()
-
-
-def _scan(text: Column, earlier: Column, windows: DataFrame) -> Column:
-    """What these windows find in a text, together with the ``earlier`` findings."""
-    shared = windows.sparkSession.sparkContext.broadcast(_build_matcher(windows.collect()))
+def _scan(text: Column, earlier: Column, items: DataFrame, window_words: int) -> Column:
+    """What the windows of these items find in a text, together with the ``earlier`` findings."""
+    texts.limit_arrow_batches(items.sparkSession)
+    shared = items.sparkSession.sparkContext.broadcast(tuple(_build_matcher(items.toArrow(), window_words)))
 
     @F.arrow_udf(_FINDINGS)
-    def scan_texts(texts: pa.Array, before: pa.Array) -> pa.Array:
-        found = [_scan_text(content.as_py(), known, shared.value) for content, known in zip(texts, before.to_pylist())]
+    def scan_texts(contents: pa.Array, before: pa.Array) -> pa.Array:
+        found, known = [], before.to_pylist()
+        for part in texts.text_slices(contents):
+            found += _scan_slice(part, known[len(found) : len(found) + len(part)], _Matcher(*shared.value))
         return pa.array(found, before.type)
 
     return scan_texts(text, earlier)
 
 
-def _build_matcher(windows: Iterable[tuple[str | None, str]]) -> _Matcher:
-    """The automaton for pairs of an item id and the space-joined words of a window."""
-    holders = defaultdict(list)
-    for item_id, window in windows:
-        holders[window.encode()] += [] if item_id is None else [item_id]
-    known = dict.fromkeys(word for window in holders for word in window.split())
-    codes = {word: chr(1 + number % _LEADS) + chr(1 + _LEADS + number // _LEADS) for number, word in enumerate(known)}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(holders):
-        automaton.add_word(_encode(window.split(), codes), number)
-    automaton.make_automaton()
-    lengths = np.array([window.count(b" ") + 1 for window in holders])
-    return _Matcher(codes, automaton, lengths, list(holders.values()))
-
-
-def _encode(words: list[bytes], codes: dict[bytes, str]) -> str:
-    return "".join(map(codes.get, words, repeat(_UNKNOWN_WORD)))
-
-
-def _scan_text(text: bytes, earlier: dict | None, matcher: _Matcher) -> dict:
-    codes, automaton, lengths, holders = matcher
-    blanked = text.translate(_LOWER_WORDS)
-    words = blanked.split()
-    matches = list(automaton.iter(_encode(words, codes))) if holders else []
-    found = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-    if not matches:
-        return found
-
-    last_symbols, windows = np.array(matches).T
-    ends = last_symbols // 2 + 1
-    opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (ends - lengths[windows], ends))
+def _build_matcher(items: pa.Table, window_words: int) -> _Matcher:
+    words = texts.lower_words(items["text"].combine_chunks())
+    sizes = np.diff(words.bounds)
+    owners, starts = spread_out(words.bounds[:-1], np.maximum(sizes - window_words + 1, 1))
+    automaton, nodes = Automaton.build(words.ids, starts, np.minimum(sizes, window_words)[owners])
+    order = np.argsort(nodes)
+    windows = nodes[order].astype(np.int32), owners[order].astype(np.int32)
+    return _Matcher(words.distinct, tuple(automaton), *windows, items["item_id"].combine_chunks())
+
+
+def _scan_slice(part: pa.Array, earlier: list[dict | None], matcher: _Matcher) -> list[dict]:
+    """All texts of a slice are read as one, with a gap after each that no window can cross."""
+    words = texts.lower_words(part)
+    # The vocabulary is looked up among the slice's words, since that is the smaller table to build.
+    places, numbers = pc.index_in(matcher.vocabulary, words.distinct), np.full(len(words.distinct), NO_WORD, np.int32)
+    numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    starts, ends, nodes = Automaton(*matcher.automaton).search(np.insert(numbers[words.ids], words.bounds[1:], NO_WORD))
+
+    sizes, firsts = np.diff(words.bounds).tolist(), words.bounds + np.arange(len(words.bounds))
+    found = [known or {"n_words": size, "n_hit": 0, "item_ids": [], "spans": []} for known, size in zip(earlier, sizes)]
+    order = np.argsort(starts)
+    bounds = np.searchsorted(starts[order], firsts)
+    for number in np.flatnonzero(np.diff(bounds)):
+        own, shift = order[bounds[number] : bounds[number + 1]], firsts[number]
+        item_ids = sorted({*found[number]["item_ids"], *_holders(matcher, nodes[own])})
+        passages = _passages(part[number].as_py(), starts[own] - shift, ends[own] - shift, found[number]["spans"])
+        found[number] |= passages | {"item_ids": item_ids}
+    return found
+
+
+def _holders(matcher: _Matcher, nodes: np.ndarray) -> list[str]:
+    nodes = np.unique(nodes).astype(matcher.window_nodes.dtype)
+    firsts, ends = (np.searchsorted(matcher.window_nodes, nodes, side) for side in ("left", "right"))
+    items = np.unique(matcher.window_items[spread_out(firsts, ends - firsts)[1]])
+    return matcher.item_ids.take(items).drop_null().to_pylist()
+
+
+def _passages(text: bytes, starts: np.ndarray, ends: np.ndarray, earlier: list[dict]) -> dict:
+    """``n_hit`` and ``spans`` for some ranges of a text's words, with offsets mapped back to its code points."""
+    data = np.frombuffer(text, np.uint8)
+    word_bytes = _runs(texts.BYTE_CLASSES[data] == texts.WORD)
+    opened, closed = (np.bincount(at, minlength=len(word_bytes) + 1) for at in (starts, ends))
     hit = np.cumsum(opened - closed) > 0
-    for span in found["spans"]:
+    for span in earlier:
         hit[span["first_word"] : span["end_word"]] = True
-
-    word_bytes = _runs(np.frombuffer(blanked, np.uint8) != ord(" "))
-    continuations = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
-    word_points = word_bytes - np.searchsorted(continuations, word_bytes)
+    word_points = word_bytes - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), word_bytes)
     spans = [
         {"first_word": first, "end_word": end, "start": word_points[first, 0], "end": word_points[end - 1, 1]}
         for first, end in _runs(hit)
     ]
-    item_ids = set(found["item_ids"]).union(*[holders[window] for window in np.unique(windows)])
-    return {"n_words": len(words), "n_hit": hit.sum(), "item_ids": sorted(item_ids), "spans": spans}
+    return {"n_hit": hit.sum(), "spans": spans}
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:

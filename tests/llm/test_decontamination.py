@@ -1,12 +1,16 @@
+import hashlib
 import random
+import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strandwise.llm import decontamination, jobs, jobs_sql
+from strandwise.llm.automaton import Automaton
 from strandwise.llm.decontamination import AUTOMATON_NODES, drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_ROWS, assert_extras_pass_through, documents, prose
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 # Questions and answers made up for the test.
 ITEMS = [
@@ -28,9 +32,9 @@ def automata(monkeypatch):
     """The automata that are built during a test, one for each pass over the documents."""
     built, build = [], decontamination._build_matcher
 
-    def record(windows):
-        matcher = build(windows)
-        built.append(matcher.automaton)
+    def record(*arguments):
+        matcher = build(*arguments)
+        built.append(Automaton(*matcher.automaton))
         return matcher
 
     monkeypatch.setattr(decontamination, "_build_matcher", record)
@@ -41,7 +45,7 @@ def test_the_report_matches_its_sql(spark, data_dir):
     assert_matches_sql(jobs.benchmark_overlap(spark, data_dir), jobs_sql.BENCHMARK_OVERLAP, data_dir)
 
 
-@pytest.mark.parametrize("automaton_nodes, passes", [(AUTOMATON_NODES, 1), (30, 3)])
+@pytest.mark.parametrize("automaton_nodes, passes", [(AUTOMATON_NODES, 1), (16, 3)])
 def test_spans_point_into_the_original_text(spark, automata, automaton_nodes, passes):
     overlapping = "RIVER, flows\n past the_old mill: stands"
     cases = {
@@ -51,7 +55,7 @@ def test_spans_point_into_the_original_text(spark, automata, automaton_nodes, pa
         "sandwhich river flows past": (0, [], []),
         f"{prose(0, 50_000)} A nameless item": (3, [], ["A nameless item"]),
     }
-    docs = documents(spark, [(1, text) for text in [*cases, *cases]])
+    docs = documents(spark, [(1, text) for text in [*cases, *cases]]).withColumn("n_hit", F.lit("replaced"))
     found = find_contamination(docs, benchmark(spark), ["question", "answer"], 4, automaton_nodes)
     rows = found.collect()
     assert len(rows) == 2 * len(cases) and len(automata) == passes
@@ -71,7 +75,41 @@ def test_thousands_of_long_words_make_a_small_automaton_and_no_false_match(spark
     for doc_id, text in enumerate(texts):
         neighbours = set(zip(text, text[1:]))
         assert found[doc_id] == sorted(str(item_id) for item_id, pair in pairs.items() if pair in neighbours)
-    assert automata[0].get_stats()["nodes_count"] <= 4 * len(pairs)
+    assert len(automata[0].edges) <= 4 * len(pairs)
+
+
+def test_the_report_equals_a_plain_search_with_ten_word_windows(spark, tmp_path):
+    draw = random.Random(1)
+
+    def text(words):
+        return "".join(draw.choice("abAB") + draw.choice([" ", ", ", "\n"]) for _ in range(words))
+
+    def words(content):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (content or "").encode().lower())
+
+    items = dict(enumerate([*map(text, [0, 7, 8, 9, 10, 11, 14, 25, 12, 12]), "two words", "ONE", prose(2)]))
+    rows, expected = ODD_ROWS + [(size, text(size)) for size in range(400)], []
+    split = {str(key): words(content) for key, content in items.items()}
+    windows = [(key, it[at : at + 10]) for key, it in split.items() if it for at in range(max(len(it) - 9, 1))]
+    for doc_id, content in rows:
+        own = words(content)
+        found = [(key, at, len(it)) for key, it in windows for at in range(len(own)) if own[at : at + len(it)] == it]
+        hit, keys = {at + step for _, at, size in found for step in range(size)}, sorted({key for key, *_ in found})
+        digest = hashlib.sha256(",".join(keys).encode()).hexdigest()
+        expected.append((doc_id, len(own), len(hit), len(keys), digest, bool(hit)))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = documents(spark, items.items()).withColumnRenamed("doc_id", "item_id")
+    listed.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert_same_rows(jobs.benchmark_overlap(spark, str(tmp_path)), expected)
+
+
+def test_a_million_windows_take_one_automaton_and_one_scan(spark, automata):
+    items = benchmark(spark, [(number, prose(number, 81), None) for number in range(14_000)])
+    docs = documents(spark, [(1, prose(13_999, 30)), (2, prose(14_000, 500))])
+    found = find_contamination(docs, items, ["question"]).select("doc_id", "n_hit", "item_ids")
+    assert len(automata) == plan_of(found).count("ArrowEvalPython") == 1 and "Join" not in plan_of(found)
+    assert sum(values.nbytes for values in automata[0][:3]) < 140 << 20
+    assert_same_rows(found, [(1, 30, ["13999"]), (2, 0, [])])
 
 
 def test_only_contaminated_rows_are_dropped(spark):
