@@ -1,201 +1,223 @@
 """Turning logged conversations with tool calls into canonical JSON transcripts.
 
-Logs hold results in the order in which they happened to arrive. Here each result is joined to its call
-by identifier and placed right after the message that made the call, and the calls of a message are put
-in an order in which each follows those it depends on.
+Logs hold results in the order in which they happened to arrive. Here results and dependencies are hash-joined to
+their calls by identifier, and each conversation's graph is put in topological order. All that is done on
+identifiers alone. The texts are shuffled afterwards, to where they are validated and written.
 """
 
-import heapq
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from strandwise.llm import json_values
-from strandwise.operators.distribution import hot_keys
+from strandwise.llm.components import connected_components
+from strandwise.llm.texts import limit_arrow_batches
+from strandwise.llm.tool_order import order_calls, place_messages
+from strandwise.operators.distribution import broadcast_if_small, hot_keys, number_within
 from strandwise.sources.workspace import scratch_table
 
-TURNS_PER_RECORD = 2048
+# A conversation with more messages is ordered and written by several tasks, in runs of this many.
+RUN_MESSAGES = 256
+RECORD_BYTES = 32 << 20
 ROLES = ("system", "user", "assistant", "tool")
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
-_RECORD = pa.struct(
-    {
-        "transcript": pa.string(),
-        "n_messages": pa.int64(),
-        "n_calls": pa.int64(),
-        "n_results": pa.int64(),
-        "problems": pa.list_(pa.string()),
-    }
-)
-_CALL = ["conv_id", "id"]
+_COUNTS = ("n_messages", "n_calls", "n_results")
+_RUN = "body string, n_messages long, n_calls long, n_results long, problems array<string>"
+_PLACED = """array<struct<place: binary, anchor: binary, step: long, answered: struct<name: string>,
+                          problems: array<string>>>"""
+_MESSAGE, _CALL = ["conv", "place"], ["conv", "id"]
+_USES_TOOLS = "message.role <=> 'tool' OR size(message.calls) > 0"
 
 
-def format_chats(turns: DataFrame, tools: Mapping[str, dict], turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
+def format_chats(turns: DataFrame, tools: Mapping[str, dict], record_bytes: int = RECORD_BYTES) -> DataFrame:
     """One record per conversation: its ``transcript``, counts of messages, calls and linked results, and ``problems``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` of type ``TOOL_CALLS``,
     and a ``tool_call_id`` for rows of role ``tool``; other columns are ignored. ``tools`` maps the name of each
     tool to the JSON Schema of its arguments.
 
-    Nothing is lost: what is wrong is listed in ``problems`` and stays in the transcript. Identical rows count
-    once, and different rows of one turn come in order of role and text. A call gets its first result, an
-    identifier belongs to its first call, and other results stay where they were logged. Calls in a cycle
-    come last. A null text is empty, null arguments are ``{}``, a null turn comes last in the first record,
-    and rows with a null ``conv_id`` form one conversation in which nothing links. No rows give no records.
+    Every message appears once, and what is wrong is listed in ``problems``. A result follows its call, also a call
+    that another result made, and a call follows those it depends on, in whichever message they are. Identical
+    rows count once, and different rows of one turn come in order of role, then of a digest. A call gets its first
+    result, an identifier belongs to its first call, and other results stay where they were logged. A cycle is
+    broken in log order. A null text is empty, null arguments are ``{}``, a null turn comes last, and rows with a
+    null ``conv_id`` form one conversation in which nothing links. No rows give no records.
 
-    So that no record is unbounded, a long conversation has a ``part`` for every ``turns_per_record`` turn
-    numbers. Should repeated numbers overfill a part, it is dealt into ``piece`` 0, 1 and so on.
+    ``part`` is 0 unless a transcript exceeds ``record_bytes``. It then comes in parts of about that size, each with
+    its own counts and problems, which give the one JSON text when joined in order.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
+    limit_arrow_batches(turns.sparkSession)
     messages = _messages(turns)
-    links, notes = _link(messages)
-
-    is_result = F.col("message.role").eqNullSafe("tool")
-    # Copies of a row are combined before the shuffle, so no place is a hot key.
-    results = messages.where(is_result).dropDuplicates(["place"]).join(links.hint("shuffle_hash"), "place", "left")
-    entries = (
-        messages.where(~is_result)
-        .unionByName(results.select(*messages.columns, "caller"), allowMissingColumns=True)
-        .selectExpr("conv_id", "coalesce(caller, place) AS place", "caller IS NOT NULL AS linked", "message")
-        .unionByName(notes, allowMissingColumns=True)
-    )
-
-    record = F.struct("conv_id", F.expr(f"coalesce(place.turn div {turns_per_record}, 0) AS part"))
-    entries, piece = entries.withColumn("record", record), F.lit(0).cast("long")
-    overfull = _overfull(messages.select(record.alias("record"), "place"), 2 * turns_per_record)
-    if overfull is not None:
-        entries, piece = entries.join(overfull, "record", "left"), F.expr("coalesce(pmod(xxhash64(place), salts), 0)")
-    gathered = entries.groupBy("record", piece.alias("piece")).agg(
-        F.collect_set(F.struct("place", "linked", "message", "problem")).alias("entries")
-    )
-
-    @F.arrow_udf("transcript string, n_messages long, n_calls long, n_results long, problems array<string>")
-    def render(records: pa.Array) -> pa.Array:
-        return pa.array((_render(entries.as_py(), tools) for entries in records), _RECORD)
+    moved = messages.where(_USES_TOOLS).dropDuplicates(_MESSAGE).join(_placements(messages), _MESSAGE)
+    staying = messages.where(f"NOT ({_USES_TOOLS})").selectExpr("*", "place AS anchor", "0L AS step")
+    entries = moved.unionByName(staying, allowMissingColumns=True)
 
-    return gathered.withColumn("rendered", render("entries")).select("record.*", "piece", "rendered.*")
+    long = hot_keys(messages, ["conv"], RUN_MESSAGES)
+    short = entries if long is None else entries.join(long, "conv", "left_anti")
+    whole = _runs(short.withColumn("run", F.lit(0)), tools)
+    records = whole.selectExpr("* EXCEPT (run)", "0L AS part", "true AS is_last")
+    if long is not None:
+        records = records.unionByName(_long_records(entries.join(long, "conv", "left_semi"), tools, record_bytes))
+    transcript = """if(part = 0, '{"messages":[', ',') || body || if(is_last, ']}', '') AS transcript"""
+    return records.selectExpr("conv.conv_id", "part", transcript, *_COUNTS, "problems")
 
 
 def _messages(turns: DataFrame) -> DataFrame:
-    """``conv_id``, the ``message``, and its ``place``, which sorts by turn and tells all different rows apart."""
+    """The ``conv``, the ``message``, and its ``place``: bytes that sort in log order and tell different rows apart."""
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     turns = turns.withColumns({name: F.lit(None).cast(optional[name]) for name in optional.keys() - set(turns.columns)})
     calls = "transform(array_compact(tool_calls), call -> struct(call.id, call.name, call.arguments, call.depends_on))"
     rows = turns.selectExpr(
-        "conv_id",
-        "bigint(turn) AS turn",
-        f"""struct(string(role) AS role, coalesce(text, '') AS text, coalesce({calls}, array()) AS calls,
-                   string(tool_call_id) AS answers) AS message""",
+        "struct(conv_id) AS conv",
+        f"""struct(bigint(turn) AS turn, string(role) AS role, coalesce(text, '') AS text,
+                   if(tool_calls IS NULL, array(), {calls}) AS calls, string(tool_call_id) AS answers) AS message""",
+    )
+    turn = "coalesce('00' || lpad(hex(message.turn ^ shiftleft(1L, 63)), 16, '0'), '01')"
+    role = f"'0' || coalesce(nullif(array_position(array{ROLES}, message.role), 0), 9)"
+    place = f"unhex({turn} || {role} || md5(to_json(struct(conv, message)))) AS place"
+    return rows.selectExpr("conv", place, "message")
+
+
+def _placements(messages: DataFrame) -> DataFrame:
+    """The result of :func:`~strandwise.llm.tool_order.place_messages` for all that use tools, ready to be joined."""
+    outline = messages.where(_USES_TOOLS).selectExpr(
+        *_MESSAGE,
+        "if(message.role = 'tool', message.answers, NULL) AS answers",
+        "transform(message.calls, call -> struct(call.id, call.name, call.depends_on)) AS calls",
     )
-    return rows.selectExpr("conv_id", "struct(turn, unhex(md5(to_json(struct(*)))) AS digest) AS place", "message")
+    outline, placed_type = scratch_table(outline.distinct()), DataType.fromDDL(_PLACED)
+    if outline.isEmpty():
+        return outline.select("conv", F.inline(F.lit(None).cast(placed_type))).limit(0)
 
+    @F.arrow_udf(placed_type)
+    def place(threads: pa.Array) -> pa.Array:
+        return pa.array((place_messages(thread.as_py()) for thread in threads), to_arrow_type(placed_type))
 
-def _overfull(places: DataFrame, limit: int) -> DataFrame | None:
-    """The records with over ``limit`` different places. Only those with that many rows need their places compared."""
-    crowded = hot_keys(places, ["record"], limit)
-    if crowded is None:
-        return None
-    return hot_keys(places.join(crowded, "record", "left_semi").distinct(), ["record"], limit)
+    linked = scratch_table(_link(outline))
+    members = F.collect_list(F.struct(*linked.columns)).alias("all")
+    threads = _with_threads(linked).groupBy("conv", "thread").agg(members)
+    return broadcast_if_small(scratch_table(threads.select("conv", F.inline(place("all")))))
 
 
-def _link(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``caller`` for the ``place`` of each linked result, and each ``problem`` that takes a join to see.
+def _link(outline: DataFrame) -> DataFrame:
+    """Add each message's ``caller``, the owners of what it ``needs``, and the identifiers of its that were ``reused``.
 
-    Only identifiers are joined, and each side has one row per identifier or is probed against such a side.
+    One side of every join has a single row per key.
     """
-    answers = F.when(F.col("message.role") == "tool", F.col("message.answers")).alias("answers")
-    needs = F.expr("transform(message.calls, call -> struct(call.id, call.depends_on))").alias("calls")
-    outline = messages.select("conv_id", "place", answers, needs).where("answers IS NOT NULL OR size(calls) > 0")
-    outline = scratch_table(outline)
-
-    calls = outline.selectExpr("conv_id", "place", "posexplode(calls.id) AS (number, id)").dropna(subset=_CALL)
-    is_reused = F.expr("min(place) != max(place) OR min(number) != max(number) AS reused")
-    firsts = calls.groupBy(*_CALL).agg(F.min("place").alias("caller"), is_reused)
-    firsts = scratch_table(firsts).hint("shuffle_hash")
-    results = outline.selectExpr("conv_id", "answers AS id", "place").dropna(subset=_CALL)
-    links = results.groupBy(*_CALL).agg(F.min("place").alias("place")).join(firsts, _CALL).select("place", "caller")
-
-    reused = firsts.where("reused").selectExpr("conv_id", "caller AS place", "'repeated_call_id: ' || id AS problem")
-    needed_from_elsewhere = "array_except(array_compact(flatten(array_compact(calls.depends_on))), calls.id)"
-    unmet = (
-        outline.selectExpr("conv_id", "place", f"explode({needed_from_elsewhere}) AS id")
-        .distinct()
-        .join(firsts, _CALL, "left")
-        .where("caller IS NULL OR caller.turn > place.turn")
-        .selectExpr("conv_id", "place", "'unmet_dependency: ' || id AS problem")
+    calls = outline.selectExpr(*_MESSAGE, "posexplode(calls.id) AS (number, id)")
+    is_reused = F.expr("min(place) != max(place) OR min(number) != max(number) AS is_reused")
+    owners = calls.where("id IS NOT NULL AND conv.conv_id IS NOT NULL").groupBy(*_CALL)
+    owners = scratch_table(owners.agg(F.min("place").alias("owner"), is_reused)).hint("shuffle_hash")
+
+    results = outline.groupBy("conv", F.col("answers").alias("id")).agg(F.min("place").alias("place"))
+    callers = results.join(owners, _CALL).selectExpr(*_MESSAGE, "owner AS caller")
+    elsewhere = "explode(array_except(array_compact(flatten(array_compact(calls.depends_on))), calls.id)) AS id"
+    needs = outline.selectExpr(*_MESSAGE, elsewhere).join(owners, _CALL, "left")
+    reused = owners.where("is_reused").selectExpr("conv", "owner AS place", "id AS reused")
+    return (
+        outline.unionByName(callers, allowMissingColumns=True)
+        .unionByName(needs.selectExpr(*_MESSAGE, "struct(id, owner) AS needs"), allowMissingColumns=True)
+        .unionByName(reused, allowMissingColumns=True)
+        .groupBy(*_MESSAGE)
+        .agg(
+            *[F.first(name, ignorenulls=True).alias(name) for name in ("answers", "calls", "caller")],
+            *[F.collect_list(name).alias(name) for name in ("needs", "reused")],
+        )
+    )
+
+
+def _with_threads(linked: DataFrame) -> DataFrame:
+    """Add the ``thread`` that is ordered in one task: a short conversation, or what links connect in a long one."""
+    long = hot_keys(linked, ["conv"], RUN_MESSAGES)
+    if long is None:
+        return linked.withColumn("thread", F.lit(0))
+    ends = linked.join(long, "conv").selectExpr("place", "explode(array_append(needs.owner, caller)) AS other")
+    links = ends.where("other != place").selectExpr("greatest(place, other) AS node", "least(place, other) AS parent")
+    rooted = linked.join(long, "conv", "left").join(connected_components(links).toDF("place", "root"), "place", "left")
+    return rooted.withColumn("thread", F.expr("if(salts IS NULL, NULL, coalesce(root, place))"))
+
+
+def _runs(entries: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
+    """The columns of ``_RUN`` for each ``conv`` and ``run``. Copies of a row are combined before the shuffle."""
+    run_type = DataType.fromDDL(_RUN)
+
+    @F.arrow_udf(run_type)
+    def render(runs: pa.Array) -> pa.Array:
+        return pa.array((_render(run.as_py(), tools) for run in runs), to_arrow_type(run_type))
+
+    members = F.collect_set(F.struct("anchor", "step", "answered", "problems", "message"))
+    return entries.groupBy("conv", "run").agg(render(members).alias("written")).select("conv", "run", "written.*")
+
+
+def _long_records(entries: DataFrame, tools: Mapping[str, dict], record_bytes: int) -> DataFrame:
+    """Only places are sorted to cut a conversation into runs, and only sizes are added up to join runs into parts."""
+    places = scratch_table(entries.select(*_MESSAGE, "anchor", "step", "message.turn").distinct())
+    turns = places.where("turn IS NOT NULL").groupBy("conv", "turn")
+    repeats = turns.agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    repeats = repeats.where("n > 1").selectExpr(*_MESSAGE, "array('repeated_turn: ' || turn) AS repeats")
+    numbered = number_within(places, ["conv"], ["anchor", "step"], "number").join(repeats, _MESSAGE, "left")
+    cut = scratch_table(numbered.selectExpr(*_MESSAGE, f"(number - 1) div {RUN_MESSAGES} AS run", "repeats"))
+    problems = F.expr("flatten(array_compact(array(problems, repeats)))")
+    runs = scratch_table(_runs(entries.join(broadcast_if_small(cut), _MESSAGE).withColumn("problems", problems), tools))
+
+    size = "octet_length(body)"
+    parts = runs.selectExpr(
+        "conv",
+        "run",
+        f"(sum({size}) OVER (PARTITION BY conv ORDER BY run) - {size}) div {record_bytes} AS part",
+        "run = max(run) OVER (PARTITION BY conv) AS is_last",
+    ).withColumn("part", F.expr("bigint(dense_rank() OVER (PARTITION BY conv ORDER BY part) - 1)"))
+    return (
+        runs.join(broadcast_if_small(scratch_table(parts)), ["conv", "run"])
+        .groupBy("conv", "part")
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(run, body))).body, ',') AS body"),
+            *[F.sum(name).alias(name) for name in _COUNTS],
+            F.expr("sort_array(array_distinct(flatten(collect_list(problems)))) AS problems"),
+            F.max("is_last").alias("is_last"),
+        )
     )
-    return links, reused.union(unmet)
-
-
-def order_calls(calls: list[dict]) -> tuple[list[dict], list[dict]]:
-    """The calls of one message in topological order, ties as logged; and those that a cycle holds back."""
-    numbers = {call["id"]: number for number, call in reversed(list(enumerate(calls))) if call["id"] is not None}
-    waiting = [{numbers[needed] for needed in call["depends_on"] or () if needed in numbers} for call in calls]
-    followers = defaultdict(list)
-    for number, needs in enumerate(waiting):
-        for needed in needs:
-            followers[needed].append(number)
-    ordered, ready = [], [number for number, needs in enumerate(waiting) if not needs]
-    while ready:
-        done = heapq.heappop(ready)
-        ordered.append(calls[done])
-        for number in followers[done]:
-            waiting[number].remove(done)
-            if not waiting[number]:
-                heapq.heappush(ready, number)
-    return ordered, [call for call, needs in zip(calls, waiting) if needs]
 
 
 def _render(entries: list[dict], tools: Mapping[str, dict]) -> dict:
-    problems = {entry["problem"] for entry in entries if entry["problem"]}
-    results = {(it["place"]["digest"], it["message"]["answers"]): it["message"] for it in entries if it["linked"]}
-    logged = sorted((entry for entry in entries if entry["linked"] is False), key=_log_order)
-    messages, turns_seen, n_calls, n_results = [], set(), 0, len(results)
-    for entry in logged:
-        turn, message = entry["place"]["turn"], entry["message"]
-        problems.update(_message_problems(message, turn, turns_seen))
-        turns_seen.add(turn)
-        written = {"role": message["role"], "content": message["text"]}
-        messages.append(written | {"tool_call_id": message["answers"]} if message["role"] == "tool" else written)
-        calling = messages[-1]
-
-        ordered, cyclic = order_calls(message["calls"])
-        problems.update(f"dependency_cycle: {call['id']}" for call in cyclic)
-        for call in ordered + cyclic:
-            n_calls += 1
-            calling.setdefault("tool_calls", []).append(_checked_call(call, tools, problems))
-            if result := results.pop((entry["place"]["digest"], call["id"]), None):
-                reply = {"role": "tool", "tool_call_id": call["id"], "name": call["name"], "content": result["text"]}
-                messages.append(reply)
-            else:
-                problems.add(f"missing_result: {call['id']}")
+    entries.sort(key=lambda entry: (entry["anchor"], entry["step"]))
+    turns = Counter(entry["message"]["turn"] for entry in entries)
+    problems = {f"repeated_turn: {turn}" for turn, count in turns.items() if count > 1 and turn is not None}
+    written = []
+    for entry in entries:
+        message = entry["message"]
+        problems.update(entry["problems"] or (), _message_problems(message, entry["answered"]))
+        fields = {"role": message["role"], "content": message["text"]}
+        if message["role"] == "tool":
+            fields |= {"tool_call_id": message["answers"]} | (entry["answered"] or {})
+        if message["calls"]:
+            ordered, cyclic = order_calls(message["calls"])
+            problems.update(f"dependency_cycle: {call['id']}" for call in cyclic)
+            fields["tool_calls"] = [_checked_call(call, tools, problems) for call in ordered + cyclic]
+        written.append(fields)
     return {
-        "transcript": json_values.canonical({"messages": messages}),
-        "n_messages": len(messages),
-        "n_calls": n_calls,
-        "n_results": n_results,
+        "body": json_values.canonical(written)[1:-1],
+        "n_messages": len(entries),
+        "n_calls": sum(len(entry["message"]["calls"]) for entry in entries),
+        "n_results": sum(entry["answered"] is not None for entry in entries),
         "problems": sorted(problems),
     }
 
 
-def _log_order(entry: dict) -> tuple:
-    turn, message = entry["place"]["turn"], entry["message"]
-    role = ROLES.index(message["role"]) if message["role"] in ROLES else len(ROLES)
-    return turn is None, turn or 0, role, message["text"], entry["place"]["digest"]
-
-
-def _message_problems(message: dict, turn: int | None, turns_seen: set) -> Iterator[str]:
-    if turn is None:
+def _message_problems(message: dict, answered: dict | None) -> Iterator[str]:
+    if message["turn"] is None:
         yield "missing_turn"
-    elif turn in turns_seen:
-        yield f"repeated_turn: {turn}"
     if message["role"] not in ROLES:
         yield f"unknown_role: {json_values.canonical(message['role'])}"
-    elif message["role"] == "tool":
+    elif message["role"] == "tool" and answered is None:
         yield f"unlinked_result: {message['answers']}"
 
 

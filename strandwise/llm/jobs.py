@@ -1,17 +1,18 @@
 """Each operator run over a whole table of ``<data_dir>``, with a compact report as its result.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url). Reports hold counts and SHA-256 digests in place of long outputs, so that runs
-can be compared row by row.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text). Reports hold counts and SHA-256 digests
+in place of long outputs, so that runs can be compared row by row.
 """
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.llm import alignment, bpe, pii, quality, quality_rules, resampling, simhash, toxicity
+from strandwise.llm.chat import format_chats
 from strandwise.llm.decontamination import find_contamination
 from strandwise.llm.exact_dedup import exact_duplicate_groups
 from strandwise.llm.line_dedup import drop_repeated_lines
@@ -46,10 +47,10 @@ def load_vocabulary(path: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
-def training_sample(spark: SparkSession, data_dir: str, label: str) -> Sample:
-    """A bounded sample of the labelled documents that are not held out."""
+def training_sample(spark: SparkSession, data_dir: str, label: str, **bounds: int) -> Sample:
+    """A sample of the labelled documents that are not held out, within ``rows_per_label`` and ``max_bytes``."""
     labels = load(spark, data_dir, "labels").where(~held_out())
-    return labelled_sample(load(spark, data_dir, "documents"), labels, label)
+    return labelled_sample(load(spark, data_dir, "documents"), labels, label, **bounds)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -66,6 +67,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str, tools: Mapping[str, dict] | None = None) -> DataFrame:
+    """Every conversation as canonical JSON, with any tool calls linked, ordered and checked against ``tools``."""
+    return format_chats(load(spark, data_dir, "conversations"), tools or {})
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, rules: Iterable[tuple[str, str, str]] = URL_RULES) -> DataFrame:
     """Each page's host and path, the rule that fits them best, and the verdict. Without a rule, a page is allowed."""
     return judge_urls(load(spark, data_dir, "pages"), rule_table(spark, rules))
@@ -92,9 +98,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
-    """Each document's toxicity, from a network trained on the labels that are not held out."""
-    model = toxicity.fit_toxicity_model(training_sample(spark, data_dir, "toxic"))
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD, **bounds: int
+) -> DataFrame:
+    """Each document's toxicity, from a network trained on a :func:`training_sample` with these ``bounds``."""
+    model = toxicity.fit_toxicity_model(training_sample(spark, data_dir, "toxic", **bounds))
     return _predictions(toxicity.score_toxicity(load(spark, data_dir, "documents"), model), "toxicity", threshold)
 
 
@@ -111,9 +119,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
-    """Each document's quality, as voted by its nearest neighbours among the labels that are not held out."""
-    model = quality.fit_quality_model(training_sample(spark, data_dir, "quality"))
+def quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD, **bounds: int
+) -> DataFrame:
+    """Each document's quality, voted by its nearest neighbours in a :func:`training_sample` with these ``bounds``."""
+    model = quality.fit_quality_model(training_sample(spark, data_dir, "quality", **bounds))
     return _predictions(quality.score_quality(load(spark, data_dir, "documents"), model), "quality", threshold)
 
 

@@ -1,11 +1,12 @@
 """All conversations here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from strandwise.llm import json_values
+from strandwise.llm import chat, jobs, json_values
 from strandwise.llm.chat import TOOL_CALLS, format_chats
 from strandwise.llm.expressions import literal_table
 
@@ -28,9 +29,9 @@ def call(call_id, *depends_on, name="noop", arguments=None):
 
 
 def formatted(spark, rows, **options):
-    clashing = dict.fromkeys(["place", "message", "id", "record", "call"], F.lit(1))
+    clashing = dict.fromkeys(["place", "message", "id", "conv", "call", "transcript"], F.lit(1))
     records = format_chats(literal_table(spark, rows, COLUMNS).withColumns(clashing).repartition(3), TOOLS, **options)
-    return {(row.conv_id, row.part, row.piece): row for row in records.collect()}
+    return {(row.conv_id, row.part): row for row in records.collect()}
 
 
 def contents(record):
@@ -57,7 +58,7 @@ def records(spark):
         says(2, 0, "assistant", "calls", faulty),
         says(2, 1, "tool", "first", answers="a"),
         says(2, 2, "tool", "second", answers="a"),
-        says(2, 3, "assistant", "again", [call("later", "a"), call("a")]),
+        says(2, 3, "assistant", "again", [call("later", "b"), call("a")]),
         says(3, None, "user", "whenever"),
         says(3, 0, "assistant", "x" * 300_000),
         *[says(3, 0, "user", "tie")] * 2,
@@ -69,7 +70,7 @@ def records(spark):
 
 
 def test_results_follow_their_calls_in_topological_order(records):
-    record = records[1, 0, 0]
+    record = records[1, 0]
     assert (record.n_messages, record.n_calls, record.n_results, record.problems) == (5, 2, 2, [])
     assert record.transcript == (
         '{"messages":[{"content":"Rain?","role":"user"},{"content":"","role":"assistant","tool_calls":['
@@ -81,7 +82,7 @@ def test_results_follow_their_calls_in_topological_order(records):
 
 
 def test_every_fault_is_reported_and_nothing_is_lost(records):
-    record = records[2, 0, 0]
+    record = records[2, 0]
     assert (contents(record), record.n_calls, record.n_results) == (["calls", "first", "second", "again"], 7, 1)
     assert set(record.problems) == {
         *[f"dependency_cycle: {name}" for name in "ab"],
@@ -96,34 +97,120 @@ def test_every_fault_is_reported_and_nothing_is_lost(records):
 
 
 def test_nulls_ties_and_long_texts(records):
-    assert contents(records[3, 0, 0]) == ["tie", "x" * 300_000, "", "whenever"]
-    assert records[3, 0, 0].problems == ["missing_turn", "repeated_turn: 0", "unknown_role: null"]
-    assert records[None, 0, 0].problems == ["missing_result: a", "unlinked_result: a"]
+    assert contents(records[3, 0]) == ["tie", "x" * 300_000, "", "whenever"]
+    assert records[3, 0].problems == ["missing_turn", "repeated_turn: 0", "unknown_role: null"]
+    assert records[None, 0].problems == ["missing_result: a", "unlinked_result: a"]
+
+
+def test_a_long_conversation_is_one_ordered_transcript(spark):
+    long = [says(1, turn, "user", f"turn {turn}") for turn in range(-7, 5000)]
+    long[4100:4101] = [says(1, 4093, "assistant", "asks", [call("a")]), says(1, 9000, "tool", "late", answers="a")]
+    [record] = formatted(spark, long).values()
+    assert (contents(record), record.problems) == ([row["text"] for row in long], [])
+
+
+def test_the_parts_of_a_huge_conversation_are_bounded_and_join_into_one_text(spark, monkeypatch):
+    monkeypatch.setattr(chat, "RUN_MESSAGES", 10)
+    rows = [says(None, turn, "user", f"turn {turn:03}") for turn in range(1, 96)]
+    rows += [says(None, 0, "user", f"stuck {number}") for number in range(300)]
+    records = formatted(spark, rows, record_bytes=1000)
+    parts = [records[None, part] for part in range(len(records))]
+    assert max(part.n_messages for part in parts) < 40 and parts[0].problems == ["repeated_turn: 0"]
+    texts = [message["content"] for message in json.loads("".join(part.transcript for part in parts))["messages"]]
+    assert texts[300:] == sorted(texts[300:]) and sorted(texts) == sorted(row["text"] for row in rows)
+
+
+def random_log(conv_id):
+    """Nested calls, dependencies in either direction, cycles, and identifiers that are missing or used twice."""
+    draw, rows = random.Random(conv_id), []
+    names = [f"c{number}" for number in range(draw.choice([4, 12, 30]))]
+    for turn in range(draw.randint(1, len(names) + 4)):
+        role = draw.choice(["user", "assistant", "tool", "tool"])
+        own = draw.sample(names, 0 if role == "user" else draw.choice([0, 0, 1, 2]) + (role == "assistant"))
+        calls = [call(name, *set(draw.sample(names, draw.choice([0, 0, 1]))) - set(own)) for name in own]
+        rows.append(says(conv_id, turn, role, str(turn), calls, draw.choice(names) if role == "tool" else None))
+    return rows
+
+
+def plain_order(rows):
+    """The turns in transcript order, found by scanning lists."""
+
+    def owner(name):
+        return next((row["turn"] for row in rows if name in [it["id"] for it in row["tool_calls"]]), None)
+
+    def result(name):
+        return next((row["turn"] for row in rows if row["tool_call_id"] == name), None)
+
+    callers = {row["turn"]: owner(it) for row in rows if (it := row["tool_call_id"]) and result(it) == row["turn"]}
+    for turn in sorted(callers):
+        above = turn
+        for _ in rows:
+            if (above := callers.get(above)) == turn:
+                callers[turn] = None
+
+    def exchange(turn):
+        answers = [result(it["id"]) for it in rows[turn]["tool_calls"]]
+        return sum((exchange(answer) for answer in answers if callers.get(answer) == turn), [turn])
+
+    exchanges, anchors = {turn: exchange(turn) for turn in range(len(rows)) if callers.get(turn) is None}, {}
+
+    def needs(root):
+        calls = [it for turn in exchanges[root] for it in rows[turn]["tool_calls"]]
+        owners = {owner(name) for it in calls for name in it["depends_on"]}
+        return {other for other, members in exchanges.items() if other != root and owners & set(members)}
+
+    while left := [root for root in exchanges if root not in anchors]:
+        root = next((root for root in left if needs(root) <= anchors.keys()), left[0])
+        anchors[root] = max([root, *[anchors[other] for other in needs(root) & anchors.keys()]])
+    order = [str(turn) for root in sorted(anchors, key=anchors.get) for turn in exchanges[root]]
+    return order, len(rows) - len(anchors)
+
+
+@pytest.mark.parametrize("run_messages", [chat.RUN_MESSAGES, 6])
+def test_random_logs_are_ordered_as_by_a_plain_version(spark, monkeypatch, run_messages):
+    monkeypatch.setattr(chat, "RUN_MESSAGES", run_messages)
+    logs = [random_log(conv_id) for conv_id in range(150)]
+    records = formatted(spark, sum(logs, []))
+    assert {key: (contents(it), it.n_results) for key, it in records.items()} == {
+        (conv_id, 0): plain_order(log) for conv_id, log in enumerate(logs)
+    }
+    for conv_id, log in enumerate(logs):
+        record, made = records[conv_id, 0], set()
+        calls = [it for message in json.loads(record.transcript)["messages"] for it in message.get("tool_calls", ())]
+        assert len(calls) == record.n_calls == sum(len(row["tool_calls"]) for row in log)
+        for it in calls:
+            early = set(it.get("depends_on", ())) - made
+            assert {f"unmet_dependency: {name}" for name in early} <= set(record.problems)
+            made.add(it["id"])
 
 
-def test_huge_conversations_are_cut_into_bounded_records(spark):
-    long = [says(1, turn, "user", f"turn {turn}") for turn in range(95)]
-    long += [says(1, 95, "assistant", "asks", [call("a")]), says(1, 500, "tool", "late answer", answers="a")]
-    stuck = [says(2, 0, "user", f"stuck {number}") for number in range(300)]
-    records = formatted(spark, long + stuck, turns_per_record=10)
-    assert contents(records[1, 9, 0])[-2:] == ["asks", "late answer"]
-    assert max(record.n_messages for record in records.values()) < 40
-    assert sorted(sum(map(contents, records.values()), [])) == sorted(row["text"] for row in long + stuck)
+def test_a_nested_call_and_a_dependency_on_a_later_message(spark):
+    rows = [
+        says(1, 0, "assistant", "waits", [call("late", "inner")]),
+        says(1, 1, "user", "meanwhile"),
+        says(1, 2, "assistant", "starts", [call("outer")]),
+        says(1, 3, "tool", "inner done", answers="inner"),
+        says(1, 4, "tool", "delegates", [call("inner")], "outer"),
+        says(1, 5, "tool", "late done", answers="late"),
+    ]
+    [record] = formatted(spark, rows).values()
+    assert contents(record) == ["meanwhile", "starts", "delegates", "inner done", "waits", "late done"]
+    assert (record.n_calls, record.n_results, record.problems) == (3, 3, [])
 
 
 def test_copies_of_rows_are_neither_reused_identifiers_nor_a_reason_to_cut(spark):
     copied = [says(1, 0, "assistant", "asks", [call("a")]), says(1, 1, "tool", "answer", answers="a")] * 200
     twice = [says(2, 0, "assistant", "asks", [call("a"), call("a")])]
-    records = formatted(spark, copied + twice, turns_per_record=10)
-    assert records.keys() == {(1, 0, 0), (2, 0, 0)}
-    assert (contents(records[1, 0, 0]), records[1, 0, 0].problems) == (["asks", "answer"], [])
-    assert "repeated_call_id: a" in records[2, 0, 0].problems
+    records = formatted(spark, copied + twice)
+    assert records.keys() == {(1, 0), (2, 0)}
+    assert (contents(records[1, 0]), records[1, 0].problems) == (["asks", "answer"], [])
+    assert "repeated_call_id: a" in records[2, 0].problems
 
 
 def test_plain_chats_and_empty_tables(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     logged = turns.toPandas().sort_values("turn").groupby("conv_id")["text"].agg(list).to_dict()
-    assert {record.conv_id: contents(record) for record in format_chats(turns, {}).collect()} == logged
+    assert {record.conv_id: contents(record) for record in jobs.chat_transcripts(spark, data_dir).collect()} == logged
     assert formatted(spark, []) == {}
 
 
