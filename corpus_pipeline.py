@@ -1,10 +1,13 @@
 """From raw documents to the token ids that a language model is trained on.
 
 Each stage takes the documents that the one before it kept, and the folder with the other tables. All but
-the last return the columns that they were given. What a stage does with null, empty or repeated rows is
-what its operator does.
+the last return the columns that they were given, whatever those are called. Every stage reads whole texts
+however long they are, and gives no rows for none. What it does with null, empty or repeated rows is what its
+operator does.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,11 @@ from strandwise.llm.decontamination import drop_contaminated
 from strandwise.llm.line_dedup import drop_repeated_lines
 from strandwise.llm.simhash import drop_near_duplicates
 from strandwise.llm.toxicity import drop_toxic, fit_toxicity_model
-from strandwise.sources.workspace import output_folder, write_table
+from strandwise.sources.digests import value_digest
+from strandwise.sources.files import FileSystem
+from strandwise.sources.workspace import output_folder, scratch_scope
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +65,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to the folder's ``documents``. Each is written as Parquet under ``output`` and read back."""
+    """Apply ``STAGES`` to the folder's ``documents``. Each is written as Parquet under ``output`` and read back.
+
+    A stage takes its name only once it is complete, and its scratch tables are then removed. So a stopped run
+    resumes after its last finished stage. An ``output`` that was begun from other tables is refused.
+    """
     docs, output = jobs.load(spark, sf_dir, "documents"), output_folder(spark, output, "corpus")
+    files = FileSystem(spark, output)
+    _claim(files, output, [sf_dir, *[FileSystem(spark, sf_dir).usage(f"{sf_dir}/{name}.parquet") for name in TABLES]])
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        if not files.exists(f"{output}/{name}"):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft := f"{output}/_drafts/{uuid.uuid4().hex}")
+            files.publish(draft, f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def _claim(files: FileSystem, output: str, inputs: list) -> None:
+    if not files.exists(f"{output}/_inputs"):
+        files.publish_text(f"{output}/_inputs", value_digest(inputs), f"{output}/_drafts")
+    elif files.read_text(f"{output}/_inputs") != value_digest(inputs):
+        raise ValueError(f"{output} was begun from tables of another path or size")

@@ -6,10 +6,11 @@ import pytest
 
 import corpus_pipeline
 from strandwise.llm import jobs
+from strandwise.sources.workspace import scratch_table
 from tests.llm.corpus import CLASHING, ODD_ROWS, prose
 from tests.llm.test_bpe import encoder
 from tests.llm.test_classifiers import insulting
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, scratch_files
 
 CLEAN = [(number, prose(number, number - 90)) for number in range(100, 300)]
 TOXIC = [(number, insulting(number)) for number in range(300, 400)]
@@ -58,3 +59,29 @@ def test_each_stage_removes_what_it_is_for(spark, folder, tmp_path):
 def test_each_stage_takes_an_empty_table(spark, folder):
     empty = jobs.load(spark, folder, "documents").limit(0)
     assert [stage(spark, empty, folder).collect() for _, stage in corpus_pipeline.STAGES] == [[]] * 5
+
+
+def test_ids_may_be_text(spark, folder):
+    rows = [("doc-b", f"{prose(1)}\nA shared footer"), ("doc-a", "A shared footer"), (None, prose(1))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    trimmed = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    assert_same_rows(trimmed, [rows[1], ("doc-b", prose(1)), (None, "")])
+    copies = docs.selectExpr("doc_id", "'the same text' AS text")
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, copies, folder), [("doc-a", "the same text")])
+
+
+def test_a_stopped_run_resumes_and_leaves_no_scratch(spark, folder, data_dir, tmp_path, monkeypatch):
+    calls, before = [], scratch_files(spark)
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        kept = scratch_table(docs.where(f"doc_id >= {400 + len(calls)} AND doc_id < 500"))
+        return kept.where("raise_error('stopped on purpose') IS NULL") if len(calls) == 2 else kept
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == 3 and calls[1:] == [5, 5]
+    assert scratch_files(spark).keys() <= before.keys()
+    with pytest.raises(ValueError, match="was begun from"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
