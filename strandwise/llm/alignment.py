@@ -106,7 +106,7 @@ def align(
 
 
 def link_counts(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Over all ``links``: each linked ``a_id`` and ``b_id``, their ``count``, and whether that ``is_best`` for the B id.
+    """Over all ``links``: each linked ``a_id`` and ``b_id``, their ``count``, and whether it ``is_best`` for the B id.
 
     Of two tokens that end together, one is a suffix of the other. So the vocabularies bound this table, to
     about one row per byte in them, however large the corpus is.

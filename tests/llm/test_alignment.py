@@ -20,8 +20,8 @@ from strandwise.llm.tokenizer_pair import PairEncoder, TokenizerPair
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
-PARTS = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", " ", "　", "\x1c", "\x00", "à", "…", "😀", "中文"]
-PARTS += ["'s", "'", "the", "A", "12", ".", "<|endoftext|>", "<s>", "<0x41>", "<unk>", "�", "᠎"]
+PARTS = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "\x00", "à", "…", "😀", "中文"]
+PARTS += ["'s", "'", "the", "A", "12", ".", "<|endoftext|>", "<s>", "<0x41>", "<unk>", "\ufffd", "\u180e"]
 TRICKY = ["".join(random.Random(seed).choices(PARTS, k=1 + seed % 40)) for seed in range(300)]
 ALTERED = ["a ▁ b", prose(5, 200) + " ▁ " + prose(6, 200)]
 
