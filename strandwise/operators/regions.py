@@ -59,9 +59,9 @@ class Design:
         return rows.join(groups, list(REGION_SET)).selectExpr(*columns, *others)
 
     def groups_of_sets(self) -> DataFrame:
-        """The list of ``groups`` that use each ``region_set``, for rows that are copied for them only at the end."""
-        listed = F.expr(f"collect_list(struct({', '.join(GROUP)})) AS groups")
-        return settings_lookup(self.comparisons.groupBy(F.expr(_SET_KEY)).agg(listed))
+        """The ``groups`` that use each ``region_set`` as a JSON list, for output that is copied only at the end."""
+        listed = F.expr(f"to_json(collect_list(struct({', '.join(GROUP)}))) AS groups")
+        return lookup(self.comparisons.groupBy(F.expr(_SET_KEY)).agg(listed))
 
 
 def expand_comparisons(regions: DataFrame, comparisons: DataFrame) -> DataFrame:

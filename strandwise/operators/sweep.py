@@ -14,10 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.functions.positions import SortedPlaces, spread_out
+from strandwise.functions.batches import rebatch
+from strandwise.functions.positions import SortedPlaces
 from strandwise.operators.balancing import HIT_PLACE, REGION_KEY, Borders, HitHistogram
 from strandwise.operators.containment import BIN, hits_inside
 from strandwise.operators.distribution import fits_broadcast
@@ -25,6 +27,7 @@ from strandwise.sources.workspace import materialize
 
 # Pairs are handed on this many at a time, or fewer if they cost more.
 SLICE_ROWS = 1 << 15
+PACK_ROWS = 1 << 18
 
 _PIECES = "array<struct<range_no: int, first_cell: long, last_cell: long, resumes: boolean, goes_on: boolean>>"
 _Batches = Iterator[pa.RecordBatch]
@@ -71,10 +74,11 @@ class SweptRange:
 
 @dataclass(frozen=True)
 class Sweep:
-    """The stored ``pieces`` of the regions and the ``hits`` that they may hold, each with its ``range_no``."""
+    """The stored ``pieces`` of the regions and ``packs`` of the hits that they may hold, each with a ``range_no``."""
 
     pieces: DataFrame
-    hits: DataFrame
+    packs: DataFrame
+    hit_schema: StructType
     range_count: int
 
     @classmethod
@@ -98,25 +102,26 @@ class Sweep:
             return borders.cut(chrom, start, end, serial)
 
         pieces = materialize(keyed.select("*", F.inline(cut(*REGION_KEY))).drop("serial"))
-        return cls(pieces, _routed(hits, histogram, _needs(pieces)), borders.range_count)
+        return cls(pieces, _packs(hits, histogram, _needs(pieces)), hits.schema, borders.range_count)
 
     def run(self, consume: Callable[[SweptRange], _Batches], schema: StructType) -> DataFrame:
         """What ``consume`` makes of every range, in the partition of the range's number."""
-        region_columns, hit_columns = self.pieces.columns, self.hits.columns
+        pack_schema = _pack_schema(self.hit_schema)
 
         def sweep(batches: _Batches) -> _Batches:
             if batches := list(batches):
                 rows = pa.Table.from_batches(batches)
-                number, is_hit = rows["range_no"][0].as_py(), rows["cell"].is_valid()
-                sides = rows.select(region_columns).filter(pc.invert(is_hit)), rows.select(hit_columns).filter(is_hit)
-                del batches, rows
-                yield from consume(SweptRange(number, *sides))
+                packs = [pa.ipc.read_record_batch(pack.as_buffer(), pack_schema) for pack in rows["pack"].drop_null()]
+                regions = rows.drop_columns("pack").filter(rows["pack"].is_null())
+                swept = SweptRange(rows["range_no"][0].as_py(), regions, pa.Table.from_batches(packs, pack_schema))
+                del batches, rows, packs, regions
+                yield from consume(swept)
 
-        both = self.pieces.unionByName(self.hits, allowMissingColumns=True)
+        both = self.pieces.unionByName(self.packs.select("range_no", "pack"), allowMissingColumns=True)
         return both.repartitionById(self.range_count, "range_no").mapInArrow(sweep, schema)
 
     def schema_of(self, columns: Sequence[str]) -> StructType:
-        types = {field.name: field.dataType for field in [*self.pieces.schema, *self.hits.schema]}
+        types = {field.name: field.dataType for field in [*self.pieces.schema, *self.hit_schema]}
         return schemas.struct(**{name: types[name] for name in columns})
 
 
@@ -155,24 +160,24 @@ def _needs(pieces: DataFrame) -> np.ndarray:
     return np.array(needs, np.int32).reshape(-1, 3)
 
 
-def _routed(hits: DataFrame, histogram: HitHistogram, needs: np.ndarray) -> DataFrame:
-    """Each hit with its ``cell``, once for every ``range_no`` that needs the cell."""
+def _pack_schema(hit_schema: StructType) -> pa.Schema:
+    return to_arrow_schema(schemas.struct(hit_schema.toNullable(), cell=schemas.INT))
 
-    @F.arrow_udf("cell int, ranges array<int>")
-    def route(chrom: pa.Array, start: pa.Array, salt: pa.Array) -> pa.Array:
-        cells = histogram.cells_of_hits(chrom, start, salt).astype(np.int32)
-        by_cell = np.argsort(cells)
-        low, high = np.searchsorted(cells[by_cell], (needs[:, 1], needs[:, 2] + 1))
-        need, place = spread_out(low, high - low)
-        by_hit = np.argsort(by_cell[place])
-        offsets = np.searchsorted(by_cell[place[by_hit]], np.arange(len(cells) + 1)).astype(np.int32)
-        ranges = pa.ListArray.from_arrays(offsets, needs[need[by_hit], 0])
-        return pa.StructArray.from_arrays([cells, ranges], ["cell", "ranges"])
+
+def _packs(hits: DataFrame, histogram: HitHistogram, needs: np.ndarray) -> DataFrame:
+    """What each task has for a range as one Arrow ``pack`` of ``size`` hits, which shuffles far faster than rows."""
+    pack_schema = _pack_schema(hits.schema)
+
+    def pack(batches: _Batches) -> _Batches:
+        for batch in rebatch(batches, PACK_ROWS):
+            cells = histogram.cells_of_hits(batch["motif_chrom"], batch["motif_start"], batch["salt"])
+            batch = batch.drop_columns("salt").append_column("cell", pa.array(cells)).cast(pack_schema).sort_by("cell")
+            lows, highs = np.searchsorted(batch["cell"], (needs[:, 1], needs[:, 2] + 1))
+            met = lows < highs
+            packs = [batch[low:high].serialize().to_pybytes() for low, high in zip(lows[met], highs[met])]
+            columns = [needs[met, 0], (highs - lows)[met], pa.array(packs, pa.binary())]
+            yield pa.record_batch(columns, ["range_no", "size", "pack"])
 
     # Steps of the golden ratio spread the copies that different tasks hold evenly.
-    salt = (F.hash(*hits.columns) / 2**32 + 0.5 + F.spark_partition_id() * 0.618034) % 1
-    salted = hits.withColumn("salt", salt)
-    routed = salted.withColumn("route", route("motif_chrom", "motif_start", "salt"))
-    # An outer explode keeps the optimizer from copying the Python call into a filter.
-    dealt = routed.select(*hits.columns, "route.cell", F.explode_outer("route.ranges").alias("range_no"))
-    return dealt.where("range_no IS NOT NULL")
+    salt = F.expr(f"(hash(*) / {2**32}D + 0.5D + spark_partition_id() * 0.618034D) % 1")
+    return hits.withColumn("salt", salt).mapInArrow(pack, "range_no int, size long, pack binary")

@@ -1,5 +1,6 @@
 """Jobs that prepare each comparison's regions and attach hits or sequence to them."""
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
@@ -26,8 +27,8 @@ LINE_BYTES = 100
 
 
 def exported_region_hits(
-    design: regions.Design,
     region_sets: DataFrame,
+    groups: DataFrame,
     found: DataFrame,
     histogram: HitHistogram,
     files: GroupFiles,
@@ -35,7 +36,8 @@ def exported_region_hits(
 ) -> DataFrame:
     """A plan that joins materialized region sets to their hits and, in the same tasks, writes every group's lines.
 
-    Each region and hit is formatted once, before the join, and groups that share a set share its compression.
+    ``groups`` comes from :meth:`~strandwise.operators.regions.Design.groups_of_sets`. Each region and hit is
+    formatted once, before the join, and groups that share a set share its compression.
     Given ``hit_columns``, the plan also yields those with ``region_set`` and the region, for counting.
     """
     sweep = Sweep.plan(
@@ -44,7 +46,7 @@ def exported_region_hits(
         histogram,
         cost=f"1 + coalesce(octet_length(region_id), 0) / {LINE_BYTES}",
     )
-    sweep = replace(sweep, pieces=sweep.pieces.drop("region_id").join(design.groups_of_sets(), list(REGION_SET)))
+    sweep = replace(sweep, pieces=sweep.pieces.drop("region_id").join(groups, list(REGION_SET)))
     columns = [*REGION_SET, *REGION, *hit_columns]
 
     def write(swept: SweptRange) -> Iterator[pa.RecordBatch]:
@@ -52,7 +54,7 @@ def exported_region_hits(
         for of_set in runs_of(swept.regions.sort_by("region_set"), REGION_SET):
             region_texts = of_set["region_text"].combine_chunks()
             halves = ((region_texts.take(region), hit_texts.take(hit)) for region, hit in swept.pairs(of_set))
-            files.write_part(of_set["groups"][0].as_py(), swept.number, halves)
+            files.write_part(json.loads(of_set["groups"][0].as_py()), swept.number, halves)
             for pairs in swept.pairs(of_set) if hit_columns else ():
                 yield from swept.rows(of_set, pairs, columns)
 
@@ -99,19 +101,19 @@ def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> D
     """The files are lossless and splittable, so they serve as the result too, and nothing is joined twice."""
     data, files = DataFolder(spark, data_dir), GroupFiles(spark, f"{output}/region_hits")
 
-    def prepare() -> DataFrame:
+    def prepare() -> list[DataFrame]:
         design, given = data.design, data["regions"]
-        prepared, _ = run_together(
+        return run_together(
             spark,
             lambda: design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given)),
+            design.groups_of_sets,
             lambda: design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions"),
         )
-        return prepared
 
     with scratch_scope(spark):
         headers = partial(files.write_headers, data["comparisons"])
-        prepared, histogram, _ = run_together(spark, prepare, lambda: HitHistogram.of(data.hits), headers)
-        execute(exported_region_hits(data.design, prepared, data.hits, histogram, files))
+        (sets, groups, _), histogram, _ = run_together(spark, prepare, lambda: HitHistogram.of(data.hits), headers)
+        execute(exported_region_hits(sets, groups, data.hits, histogram, files))
     return read_region_hits(spark, f"{output}/region_hits", grouped=True)
 
 

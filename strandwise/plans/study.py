@@ -228,9 +228,10 @@ class _StudyRun:
         comparisons, hits = self.inputs.comparisons.where(F.col("comparison").isin(stale)), self.outputs.hits
         design = Design(comparisons, broadcast_if_small(self._table("genome", "sizes", _SIZES)))
         merged, unmerged = (GroupFiles(self.spark, f"{folder}/{kind}_region_hits") for kind in ("merged", "unmerged"))
-        extended, histogram, *_ = run_together(
+        extended, groups, histogram, *_ = run_together(
             self.spark,
             partial(materialize, design.extended_sets(regions)),
+            design.groups_of_sets,
             partial(HitHistogram.of, hits),
             *[partial(files.write_headers, comparisons) for files in (merged, unmerged)],
         )
@@ -240,13 +241,13 @@ class _StudyRun:
 
         def merge_and_test() -> None:
             sets = merge_regions(extended, schemas.REGION_SET)
-            found = exported_region_hits(design, sets, hits, histogram, merged, schemas.MOTIF)
+            found = exported_region_hits(sets, groups, hits, histogram, merged, schemas.MOTIF)
             table = materialize(compare_counts(design, materialize(count_regions(found, schemas.REGION_SET))))
             export = partial(tsv.write_enrichment, table, comparisons, f"{folder}/results")
             run_together(self.spark, export, partial(write, "enrichment", table))
 
         def annotate() -> None:
-            execute(exported_region_hits(design, extended, hits, histogram, unmerged))
+            execute(exported_region_hits(extended, groups, hits, histogram, unmerged))
 
         run_together(self.spark, merge_and_test, annotate, lambda: write("rejected_regions", design.rejected(regions)))
 

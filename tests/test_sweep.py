@@ -57,9 +57,11 @@ def test_a_long_region_in_which_many_hits_start_but_none_ends_stands_alone(spark
 
 
 def test_hits_travel_about_once_and_not_at_all_if_few_regions_want_them(spark):
-    hits = hits_with(spark, "id * 67")
-    assert Sweep.plan(regions_at(spark, 20_000, "id * 500", "5000"), hits).hits.count() < 1.1 * 150_000
-    assert Sweep.plan(regions_at(spark, 100, "id * 100000", "200"), hits).hits.count() < 1000
+    def travelling(regions):
+        return Sweep.plan(regions, hits_with(spark, "id * 67")).packs.select(F.sum("size")).first()[0]
+
+    assert travelling(regions_at(spark, 20_000, "id * 500", "5000")) < 1.1 * 150_000
+    assert travelling(regions_at(spark, 100, "id * 100000", "200")) < 1000
 
 
 @pytest.mark.parametrize("job", [annotation.annotate_regions, annotation.annotate_merged_regions])
