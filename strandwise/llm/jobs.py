@@ -17,7 +17,7 @@ from strandwise.llm.decontamination import find_contamination
 from strandwise.llm.exact_dedup import exact_duplicate_groups
 from strandwise.llm.line_dedup import drop_repeated_lines
 from strandwise.llm.pii_candidates import KINDS
-from strandwise.llm.pii_examples import made_up_examples
+from strandwise.llm.pii_examples import corpus_examples
 from strandwise.llm.texts import utf8
 from strandwise.llm.tokenizer_pair import TokenizerPair
 from strandwise.llm.training import Sample, held_out, labelled_sample
@@ -79,7 +79,8 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Iterable[tuple[str,
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and digest of the personal data in a standard form, and the list of all its spans."""
-    found = pii.find_personal_data(load(spark, data_dir, "documents"), pii.fit_span_model(made_up_examples(spark)))
+    docs = load(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_span_model(corpus_examples(docs)))
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:
@@ -89,7 +90,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
     digest = F.sha2(listed(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+    all_spans = listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans")
+    return found.select("doc_id", *map(count, KINDS), digest, *all_spans)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

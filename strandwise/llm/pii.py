@@ -7,6 +7,7 @@ A corpus is processed by built-in Spark functions alone, row by row and without
 
 import codecs
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,16 +15,19 @@ from pyspark.sql import functions as F
 
 from strandwise.llm.boosting import BoostedTrees
 from strandwise.llm.expressions import let, running
-from strandwise.llm.pii_candidates import KINDS, candidates
+from strandwise.llm.pii_candidates import KINDS, candidates, kind_name
+from strandwise.llm.pii_cues import CLOSENESS, Cues
 
 TRAINING_CANDIDATES = 50_000
 PRECISION = 0.98
+FOLDS = 4
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Calibrated trees, and for each of ``KINDS`` the probability from which a candidate is selected."""
+    """Learned cues, calibrated trees, and for each of ``KINDS`` the probability from which a candidate is selected."""
 
+    cues: Cues
     trees: BoostedTrees
     thresholds: tuple[float, ...]
 
@@ -33,25 +37,34 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from at most ``max_candidates`` of the candidates in ``text``, chosen by hash.
 
-    A candidate is right if it is among the row's ``spans``, which have ``kind``, ``start`` and ``end``. The
-    trees are grown on two thirds of the texts. The rest calibrate the probabilities and give each kind the
-    lowest threshold, from one half up, that reaches ``precision``. A kind that cannot reach it gains no spans.
+    A candidate is right if it is among the row's ``spans``, which have ``kind``, ``start`` and ``end``. One that is
+    only a part of such a span teaches nothing. The trees are grown on all ``FOLDS`` but the last, each with cues
+    from the others, so that they learn how far cues can be trusted. The last fold calibrates the probabilities and
+    gives each kind the lowest threshold, from one half up, that reaches ``precision``. A kind that cannot reach it
+    gains no spans.
     """
     proposed = examples.select(F.xxhash64("text").alias("draw"), "spans", F.inline(candidates(F.col("text"))))
-    span = F.struct(_name(F.col("kind")).alias("kind"), "start", "end")
-    right = F.exists("spans", lambda known: F.struct(known["kind"], known["start"], known["end"]) == span)
-    labelled = proposed.withColumn("right", F.coalesce(right, F.lit(False)))
+    kind, start, end = kind_name(F.col("kind")), F.col("start"), F.col("end")
+    alike = F.filter("spans", lambda known: known["kind"] == kind)
+    right = F.exists(alike, lambda known: (known["start"] == start) & (known["end"] == end))
+    within = F.exists(alike, lambda known: (known["start"] <= start) & (known["end"] >= end))
+    labelled = proposed.where(right.eqNullSafe(within)).withColumn("right", F.coalesce(right, F.lit(False)))
     rows = labelled.drop("spans").orderBy("draw", "start", "features").limit(max_candidates).collect()
     if not rows:
         raise ValueError("the examples hold no candidate to learn from")
-    features, labels, kinds, certain, draws = (
+    forms, labels, kinds, certain, draws = (
         np.array([row[name] for row in rows]) for name in ("features", "right", "kind", "certain", "draw")
     )
 
-    held = draws % 3 == 0
+    contexts, folds = [row.context for row in rows], draws % FOLDS
+    features, held = np.pad(forms, [(0, 0), (0, len(CLOSENESS))]), folds == FOLDS - 1
+    for own in (folds == fold for fold in range(FOLDS)):
+        others = ~(own | held)
+        cues = Cues.fit(list(compress(contexts, others)), kinds[others], labels[others])
+        features[own, forms.shape[1] :] = cues.features(list(compress(contexts, own)))
     trees = BoostedTrees.fit(features[~held], labels[~held]).calibrated(features[held], labels[held])
     chances, of_kind = trees.probabilities(features), [held & ~certain & (kinds == kind) for kind in range(len(KINDS))]
-    return SpanModel(trees, tuple(_threshold(chances[some], labels[some], precision) for some in of_kind))
+    return SpanModel(cues, trees, tuple(_threshold(chances[some], labels[some], precision) for some in of_kind))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -66,8 +79,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     scored = f"""transform(spans, it -> struct(it.start, it.end, it.kind, it.certain,
                                                {model.trees.sql("it.features")} AS probability))"""
     selected = f"filter({scored}, it -> it.certain OR it.probability >= array({thresholds})[it.kind])"
+
+    def with_cues(span: Column) -> Column:
+        return span.withField("features", F.concat(span["features"], model.cues.column(span["context"])))
+
     return (
-        docs.withColumn("spans", candidates(F.coalesce("text", F.lit(""))))
+        docs.withColumn("spans", F.transform(candidates(F.coalesce("text", F.lit(""))), with_cues))
         .withColumn("spans", F.expr(selected))
         .withColumn("spans", _in_order(_uncovered(F.col("spans"))))
     )
@@ -101,10 +118,6 @@ def _threshold(chances: np.ndarray, right: np.ndarray, precision: float) -> floa
     return 2.0
 
 
-def _name(kind: Column) -> Column:
-    return F.lit(list(KINDS))[kind]
-
-
 def _reach(spans: Column) -> Column:
     """Element *n* is the furthest end among the first *n* spans."""
     return running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
@@ -125,6 +138,6 @@ def _uncovered(spans: Column) -> Column:
 
 def _in_order(spans: Column) -> Column:
     def named(span: Column) -> Column:
-        return F.struct(span["start"], span["kind"], span.withField("kind", _name(span["kind"])).alias("span"))
+        return F.struct(span["start"], span["kind"], span.withField("kind", kind_name(span["kind"])).alias("span"))
 
     return F.sort_array(F.transform(spans, named))["span"]

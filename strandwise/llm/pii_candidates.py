@@ -13,20 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strandwise.llm.expressions import let, running
+from strandwise.llm.pii_cues import context
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_LETTERS = 32
-
-# Words before a span that speak for a kind, and words that mark a number or name as something else.
-CUES = {
-    "email": ("email", "e-mail", "mail", "write to", "contact", "reply to"),
-    "ip": ("ip", "host", "server", "client", "logged in from", "gateway"),
-    "card": ("card", "visa", "mastercard", "amex", "credit", "paid with"),
-    "phone": ("phone", "tel", "call", "mobile", "fax", "text me"),
-    "other": ("order", "invoice", "serial", "version", "build", "isbn", "ref", "total", "tracking", "ticket", "id"),
-}
-# Words after a number that make it a quantity.
-UNITS = ("usd", "eur", "km", "kg", "ms", "bytes", "people", "units")
+# Features look at this much on either side of a span, and at this much of the span itself.
+CONTEXT_LETTERS = 56
+VALUE_LETTERS = 256
+
+
+def kind_name(kind: Column) -> Column:
+    return F.lit(list(KINDS))[kind].alias("kind")
 
 
 def digits_of(value: Column) -> Column:
@@ -55,48 +51,92 @@ class Generator:
     """Proposes the leftmost matches of ``pattern`` that do not overlap.
 
     Every match contains ``clue``, which is quicker to search for. A match for which ``certain`` holds is
-    personal data by its form alone; all others are left to the classifier.
+    personal data by its form alone. All others are left to the classifier, if they have the right number of ``digits``.
     """
 
     kind: str
     clue: str
     pattern: str
     certain: Callable[[Column], Column] = lambda value: F.lit(False)
+    digits: tuple[int, int] | None = None
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-_AT = r"(?:@| @ | ?[\[(](?i:at)[\])] ?| (?i:at) )"
-_DOT = r"(?:\.| ?[\[(](?i:dot|\.)[\])] ?| (?i:dot) )"
+_AT_WORD, _DOT_WORD = "(?i:[aä]t|arobase|arroba|chez)", "(?i:dot|punkt|point|punto)"
+_AT = rf"(?: ?@ ?| ?[\[({{<](?:@|{_AT_WORD})[\])}}>] ?| -?{_AT_WORD}-? )"
+_DOT = rf"(?:\.| ?[\[({{<](?:\.|{_DOT_WORD})[\])}}>] ?| {_DOT_WORD} )"
+_PHONE_CLUE, _PHONE_DIGITS = "[0-9]{2}", (7, 15)
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull),
     Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", parts_fit_bytes),
-    Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", passes_luhn),
-    Generator("phone", r"\+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(10, 15)),
+    Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", passes_luhn, (14, 19)),
+    Generator("phone", r"\+", r"\+[0-9][ ().0-9-]+[0-9]", F.isnotnull, (10, 15)),
     # Addresses that are spelt out or defanged, and IPv6.
     Generator(
-        "email", r"[ \[(](?:@|[aA][tT])[ \])]", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z][\w-]++)++"
+        "email",
+        rf"@ | @|[ \[({{<-](?:@|{_AT_WORD})[ \])}}>-]",
+        rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z][\w-]++)++",
     ),
     Generator("ip", "[0-9]", rf"(?<![0-9])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?![0-9])"),
     Generator("ip", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])"),
-    # Card numbers that other digits adjoin, and telephone numbers as they are written within a country.
+    # Card numbers that other digits adjoin.
     Generator(
         "card", "[0-9]", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"
     ),
+    # Any run of groups of digits may be a telephone number. So may a part of one that has a trunk zero, or the
+    # North American shape.
     Generator(
         "phone",
-        "[0-9]",
-        r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-]?)[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+        _PHONE_CLUE,
+        r"\+?(?:\([0-9][0-9 ]{0,5}+\) ?)?[0-9]++(?:(?: ?[/-] ?|[ .]| ?\([0-9]{1,4}+\) ?)[0-9]++)*+",
+        digits=_PHONE_DIGITS,
     ),
-    Generator("phone", "[0-9]", r"(?<![0-9])[0-9]{2}([ .-])[0-9]{2}(?:\1[0-9]{2}){3}(?![0-9])"),
+    Generator("phone", _PHONE_CLUE, r"(?<![0-9(])0[1-9](?:[ ./-]?[0-9]){8,9}(?![0-9])"),
+    Generator("phone", _PHONE_CLUE, r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
 )
 
+_YEAR, _MONTH, _DAY = "(1[5-9]|20)[0-9]{2}", "(0?[1-9]|1[0-2])", "(0?[1-9]|[12][0-9]|3[01])"
+_TIME = r"[012]?[0-9]\.?[0-5][0-9]"
+# Each of these patterns is a feature: of the value, of the text before it and of the text after it.
+_SHAPES = {
+    "country code": r"^(\+|00[1-9])",
+    "letters": "[A-Za-z]",
+    "at sign": "@",
+    "shortened IPv6": "::",
+    "spoken at": f" {_AT_WORD} ",
+    "spoken dot": rf"\b{_DOT_WORD}\b",
+    "mailbox with more than letters": r"^[A-Za-z]*+[._0-9]",
+    "web address": r"(?i)\bwww\.",
+    "common domain": r"(?i)\W(com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|be|ch|at|ca|au|mx)\z",
+    "date": rf"^({_DAY}[ ./-]{_DAY}[ ./-]{_YEAR}|{_YEAR}[ ./-]?{_MONTH}[ ./-]?{_DAY}|{_DAY}\.{_MONTH}\.[0-9]{{2}} -)\b",
+    "years": rf"^{_YEAR}( ?[ /-] ?{_YEAR})+\z",
+    "starts with a year": rf"^{_YEAR}\b",
+    "hours": rf"^{_TIME} ?- ?{_TIME}\z",
+    "thousands": r"^[1-9][0-9]{0,2}([ .][0-9]{3})++\z",
+    "decimal": r"^\+?[0-9 ]++\.[0-9]++\z",
+    "round": r"000\z",
+}
+_GLUED_BEFORE, _GLUED_AFTER = r"[\p{L}0-9_]\z", r"^[\p{L}0-9_]"
+_LEADS = (_GLUED_BEFORE, r"[/=#-]\z", r"[0-9][.,:]\z", r"[0-9)] ?[ /-] ?\z", r"[$€£] ?\z", r"\+\z")
+_TRAILS = (_GLUED_AFTER, r"^[/-]\p{L}", "^[.,:/-][0-9]", "^ ?[ /-] ?[0-9]", "^ ?[$€£%]")
+
 
 def candidates(text: Column) -> Column:
-    """All proposals in a text: ``start``, ``end``, ``kind`` as a place in ``KINDS``, ``certain`` and ``features``."""
+    """All proposals in a text: ``start``, ``end``, ``kind`` as a place in ``KINDS``, ``features`` and ``context``.
+
+    One is ``certain`` if it is valid in a standard form. It is ``refuted`` if it lies inside a longer token, or is a
+    card number with a wrong check digit.
+    """
 
     def describe(match: Column) -> Column:
-        kept = [match[name].alias(name) for name in ("start", "end", "kind", "certain")]
-        return F.struct(*kept, _features(match).alias("features"))
+        kind, before, value, after = (match[name] for name in ("kind", "before", "value", "after"))
+        is_invalid = (kind == KINDS.index("card")) & ~passes_luhn(value)
+        return F.struct(
+            *[match[name].alias(name) for name in ("start", "end", "kind", "certain")],
+            (before.rlike(_GLUED_BEFORE) | after.rlike(_GLUED_AFTER) | is_invalid).alias("refuted"),
+            _features(match).alias("features"),
+            context(kind, before, value, after).alias("context"),
+        )
 
     return F.transform(F.concat(*[_matches(text, number) for number in range(len(GENERATORS))]), describe)
 
@@ -115,13 +155,16 @@ def _matches(text: Column, number: int) -> Column:
                 F.lit(KINDS.index(generator.kind)).alias("kind"),
                 generator.certain(values[at]).alias("certain"),
                 F.lit(number).alias("generator"),
-                values[at].alias("value"),
+                F.left(values[at], F.lit(VALUE_LETTERS)).alias("value"),
                 F.right(gaps[at], F.lit(CONTEXT_LETTERS)).alias("before"),
                 F.left(gaps[at + 1], F.lit(CONTEXT_LETTERS)).alias("after"),
             )
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(running(strides, operator.add), match)
+        found = F.transform(running(strides, operator.add), match)
+        if generator.digits:
+            return F.filter(found, lambda _, at: F.length(digits_of(values[at])).between(*generator.digits))
+        return found
 
     values = F.regexp_extract_all(text, F.lit(generator.pattern), 0).alias("values")
     cut = F.struct(values, F.split(text, generator.pattern).alias("gaps"))
@@ -129,24 +172,29 @@ def _matches(text: Column, number: int) -> Column:
 
 
 def _features(match: Column) -> Column:
-    value, before, after = match["value"], match["before"], match["after"]
-    form = [
-        match["kind"],
-        match["generator"],
-        F.least(F.length(value), F.lit(64)),
-        F.least(F.length(digits_of(value)), F.lit(32)),
-        F.coalesce(F.regexp_substr(value, F.lit("[0-9]")).cast("int"), F.lit(10)),
-        F.least(F.length(F.regexp_extract(value, "[0-9]+", 0)), F.lit(32)),
-        F.least(F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)), F.lit(32)),
-        passes_luhn(value),
-        parts_fit_bytes(value),
-        *[F.least(F.regexp_count(value, F.lit(sign)), F.lit(8)) for sign in (" ", r"\.", "-", ":", r"[(\[]")],
-        *[value.rlike(shape) for shape in (r"^\+", "[A-Za-z]", "@", "::", " (?i:at) ", r"\b(?i:dot)\b", "^(19|20)")],
-    ]
-    context = [
-        *[before.rlike(rf"(?i)\b({'|'.join(words)})\b") for words in CUES.values()],
-        before.rlike(r"[\w#$/=.-]\z"),
-        after.rlike(r"^[./-]?\w"),
-        after.rlike(rf"(?i)^ ?({'|'.join(UNITS)})\b"),
-    ]
-    return F.array(*[feature.cast("int") for feature in form + context])
+    value = match["value"]
+
+    def with_groups(groups: Column) -> Column:
+        sizes, digits = F.transform(groups, F.length), F.array_join(groups, "")
+        counts = [
+            F.length(value),
+            F.length(digits),
+            F.size(groups),
+            *[F.try_element_at(sizes, F.lit(place)) for place in (1, 2, -1)],
+            F.array_min(sizes),
+            F.array_max(sizes),
+            *[F.substring(digits, place, 1).try_cast("int") + 1 for place in (1, 2)],
+            *[F.regexp_count(value, F.lit(sign)) for sign in (" ", r"\.", "-", "/", ":", r"[(\[{<]")],
+        ]
+        flags = [
+            passes_luhn(value),
+            parts_fit_bytes(value),
+            groups == F.sort_array(groups),
+            *map(value.rlike, _SHAPES.values()),
+            *map(match["before"].rlike, _LEADS),
+            *map(match["after"].rlike, _TRAILS),
+        ]
+        numbers = [match["kind"], match["generator"], *[F.coalesce(count, F.lit(0)) for count in counts], *flags]
+        return F.array(*[number.cast("int") for number in numbers])
+
+    return let(F.regexp_extract_all(value, F.lit("[0-9]+"), 0), with_groups)

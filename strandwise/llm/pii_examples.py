@@ -1,118 +1,114 @@
-"""Annotated sentences to train the span classifier on, for corpora that come without annotations.
+"""Annotated texts to train the span classifier on, for corpora that come without annotations.
 
-Every name and number in them is made up. They pair the ways in which personal data is written with
-look-alikes, such as order numbers, times and versions, each with and without a word that gives it away.
+Made-up values are planted in sentences of four languages and in passages of the corpus itself, with a word that
+gives them away, with a misleading one further off, or with none. The corpus also supplies its own look-alikes.
 """
 
 import random
 import re
-import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandwise.llm.expressions import literal_table
-from strandwise.llm.pii_candidates import CUES, UNITS
-
-EXAMPLES = 6_000
-
-# Forms of values. # is a digit, % a digit from 2 to 9, ^ a hex digit, & a number up to 255, * a word, and
-# ? and ! are the right and a wrong Luhn check digit.
-PERSONAL_FORMS = {
-    "email": ("*.*@*.com", "* [at] * [dot] org", "*(at)*.net", "*.## at * dot com", "* @ *.org", "*[AT]*[.]com"),
-    "ip": ("&.&.&.&", "&[.]&[.]&[.]&", "& dot & dot & dot &", "2001:db8::^^^^:^^", "2^^^:^^^:^^^^:^:^^^^:^^:^^^^:^^^^"),
-    "card": (
-        "4##############?",
-        "5### #### #### ###?",
-        "4###-####-####-###?",
-        "6###.####.####.###?",
-        "37## ###### ####?",
-    ),
-    "phone": (
-        "+1 (###) %##-####",
-        "+%# ## #### ####",
-        "+%##########",
-        "(%##) %##-####",
-        "%##-%##-####",
-        "%##.%##.####",
-        "0%# #### ####",
-        "0%##/#######",
-        "0% ## ## ## ##",
-    ),
-}
-# Forms that are personal data only after a word that says so.
-AMBIGUOUS_FORMS = {"email": ("* at *.com",), "phone": ("%##%######", "%## %## ####", "0%########")}
-OTHER_FORMS = (
-    "###############!",
-    "4##############!",
-    "#### #### #### ###!",
-    "####-####-####-###!",
-    "############################",
-    "#############",
-    "########",
-    "#####",
-    "##",
-    "#.#",
-    "%# ### ###",
-    "%##.###.###",
-    "19##-20##",
-    "20##-0#-1#",
-    "20##-####-###",
-    "978-#-###-#####-#",
-    "%# ## ## ## ##",
-    "+#.##",
-    "+%## ###",
-    "1#:%#:%#",
-    "^^:^^:^^",
-    "#.#.%###.##",
-    "%.9##.###.###",
-    "face::add",
-    "* at *.pdf",
-    "* at *.* *",
-)
-
-
-def made_up_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0) -> DataFrame:
-    """``text`` and its ``spans`` of ``kind``, ``start`` and ``end``."""
+from strandwise.llm.pii_candidates import candidates, kind_name
+from strandwise.llm.pii_phrases import LANGUAGES, Wording
+from strandwise.llm.pii_values import AMBIGUOUS, HARMLESS, TELLING, choices, made_up, made_up_word
+from strandwise.operators.distribution import task_count
+from strandwise.sources.workspace import scratch_table
+
+EXAMPLES = 16_000
+SAMPLED_DOCUMENTS = 10_000
+# The most passages of each sort that are taken from those documents, and about how many words one has.
+PASSAGES = 2_000
+PASSAGE_WORDS = 16
+
+_TOPICS = {"phone": 30, "email": 10, "ip": 5, "card": 4, "code": 24, "amount": 11, "moment": 9, "place": 7}
+_COLUMNS = "text: string, spans: array<struct<kind: string, start: int, end: int>>"
+
+
+def corpus_examples(docs: DataFrame, count: int = EXAMPLES, sampled_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
+    """``count`` of :func:`made_up_examples` in the prose of ``docs``, and passages of theirs with look-alikes.
+
+    Both come from about ``sampled_documents`` texts, chosen by hash, and so are in the corpus's own languages.
+    A passage serves as a look-alike only if each of its candidates is certain, fails its checksum or lies inside
+    a longer token. So personal data that nobody annotated is not taught as harmless.
+    """
+    share = sampled_documents / max(docs.count(), 1)
+    sampled = docs.where(F.pmod(F.xxhash64("text"), 2**32) < share * 2**32)
+    words = F.lit(rf"(?<!\S)(?:\S{{1,80}}+(?:\s|\z)){{1,{PASSAGE_WORDS}}}")
+    passages = sampled.select(F.explode(F.regexp_extract_all("text", words, 0)).alias("text"))
+    passages = scratch_table(passages.withColumn("is_plain", ~F.col("text").rlike("[0-9@]")))
+    found = candidates(F.col("text"))
+
+    def some(sort: str) -> DataFrame:
+        drawn = passages.where(sort).select("text").distinct().orderBy(F.xxhash64("text")).limit(PASSAGES)
+        return drawn.withColumn("found", found)
+
+    prose = [row.text for row in some("is_plain").where("size(found) = 0").select("text").collect()]
+    settled = some("NOT is_plain").where("forall(found, it -> it.certain OR it.refuted)")
+    certain = F.filter("found", lambda span: span["certain"])
+    spans = F.transform(certain, lambda span: F.struct(kind_name(span["kind"]), span["start"], span["end"]))
+    return made_up_examples(docs.sparkSession, count, prose=prose).union(settled.select("text", spans))
+
+
+def made_up_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0, prose: Sequence[str] = ()) -> DataFrame:
+    """``text`` and its ``spans`` of ``kind``, ``start`` and ``end``. Passages of ``prose`` surround some values."""
     draw = random.Random(seed)
-    rows = [_example(draw) for _ in range(count)]
-    return literal_table(spark, rows, "text: string, spans: array<struct<kind: string, start: int, end: int>>")
-
-
-def _example(draw: random.Random) -> dict:
-    """One sentence around one value."""
-    kind, unit, chance = None, "", draw.random()
-    if chance < 0.45:
-        kind = draw.choice(list(PERSONAL_FORMS))
-        form, cues = draw.choice(PERSONAL_FORMS[kind]), draw.choice([CUES[kind], ()])
-    elif chance < 0.6:
-        likeness = draw.choice(list(AMBIGUOUS_FORMS))
-        form = draw.choice(AMBIGUOUS_FORMS[likeness])
-        kind, cues = draw.choice([(likeness, CUES[likeness]), (None, CUES["other"]), (None, ())])
+    rows = [_example(draw, prose) for _ in range(count)]
+    return literal_table(spark, rows, _COLUMNS).repartition(task_count(spark))
+
+
+def _example(draw: random.Random, prose: Sequence[str]) -> dict:
+    """One or two sentences with a value each, by themselves or in the middle of a passage."""
+    around = draw.choice(prose).split() if prose else [made_up_word(draw) for _ in range(draw.randrange(12))]
+    around, wording = draw.choice([around, []]), draw.choice(LANGUAGES)
+    cut = draw.randint(0, len(around))
+    text, spans = "".join(f"{word} " for word in around[:cut]), []
+    for topic in draw.choices(list(_TOPICS), list(_TOPICS.values()), k=draw.choice([1, 1, 1, 2])):
+        is_named = draw.random() < 0.65
+        before, after = _sentence(topic, wording, draw).split("{}") if is_named else _unnamed(wording, draw)
+        kind, value = _value(topic, is_named, draw)
+        # Digits beside a value run into it, and only a shorter proposal is then right.
+        if kind == "card" and draw.random() < 0.4:
+            before += draw.choice(["", made_up("## | #### | ###############!", draw) + " "])
+            after = f" {made_up('<month> 2# | ### | <year>', draw)}{after}"
+        elif kind == "phone" and draw.random() < 0.02:
+            after = f" {made_up('24 | 7 | 9 | 10 | <year>', draw)} {made_up_word(draw)}{after}"
+        start = len(text + before)
+        spans += [{"kind": kind, "start": start, "end": start + len(value)}] if kind else []
+        text += before + value + after + draw.choice([" ", " ", ", ", "\n", "; "])
+    text += " ".join(around[cut:])
+    return {"text": text.upper() if text.isascii() and draw.random() < 0.03 else text, "spans": spans}
+
+
+def _sentence(topic: str, wording: Wording, draw: random.Random) -> str:
+    """Wording that gives the topic away, at times after the label of another."""
+    wording = wording if topic in wording.labels else LANGUAGES[0]
+    if topic in wording.phrases and draw.random() < 0.5:
+        sentence = draw.choice(choices(wording.phrases[topic]))
     else:
-        form, cues = draw.choice(OTHER_FORMS), draw.choice([CUES["other"], (), (), draw.choice(list(CUES.values()))])
-        unit = draw.choice(["", "", f" {draw.choice(UNITS)}"])
-
-    before = _fill("* " * draw.randrange(4), draw)
-    if cues:
-        before += draw.choice(cues) + draw.choice([" ", ": ", " is ", " no. "])
-    value, after = _fill(form, draw), unit + _fill(draw.choice(["", ".", ", *", " * *", ";\n*", " 20## *"]), draw)
-    spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
-    return {"text": before + value + after, "spans": spans}
-
-
-def _fill(form: str, draw: random.Random) -> str:
-    choices = {"#": string.digits, "%": string.digits[2:], "^": "0123456789abcdef", "&": range(256)}
-    text = ""
-    for sign in form:
-        if sign == "*":
-            text += "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9)))
-        elif sign in "?!":
-            text += str((_check_digit(text) + (draw.randint(1, 9) if sign == "!" else 0)) % 10)
-        else:
-            text += str(draw.choice(choices.get(sign, sign)))
-    return text
-
-
-def _check_digit(number: str) -> int:
-    weighed = [int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(re.findall("[0-9]", number)))]
-    return -sum(value // 10 + value % 10 for value in weighed) % 10
+        sentence = draw.choice(choices(wording.frames)).replace("{label}", draw.choice(choices(wording.labels[topic])))
+    if draw.random() < 0.15:
+        return f"{draw.choice(choices(draw.choice(list(wording.labels.values()))))} {made_up_word(draw)}? {sentence}"
+    # Words that no model knows, between the telling ones and the value.
+    padding = "".join(f"{made_up_word(draw)} " for _ in range(draw.choice([0, 0, 0, 0, 1, 2, 3])))
+    return sentence.replace(" {}", f" {padding}{{}}")
+
+
+def _unnamed(wording: Wording, draw: random.Random) -> list[str]:
+    """What stands before and after a value when nothing gives its topic away."""
+    frame = draw.choice(["{}", "{}", "{}.", "({})", draw.choice(choices(wording.frames))])
+    return frame.replace("{label}", made_up_word(draw)).split("{}")
+
+
+def _value(topic: str, is_named: bool, draw: random.Random) -> tuple[str | None, str]:
+    """The kind of personal data, if it is any, and a value."""
+    if topic in TELLING:
+        is_vague = topic in AMBIGUOUS and draw.random() < (0.4 if is_named else 0.02)
+        return topic, made_up((AMBIGUOUS if is_vague else TELLING)[topic], draw)
+    if topic == "code" and draw.random() < 0.5:
+        forms = TELLING if is_named and draw.random() < 0.3 else AMBIGUOUS
+        return None, re.sub("[+()]", "", made_up(forms["phone"], draw))
+    return None, made_up(HARMLESS[topic], draw)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from strandwise.llm import jobs, pii
 from strandwise.llm.boosting import BoostedTrees
 from strandwise.llm.pii_candidates import KINDS
-from strandwise.llm.pii_examples import made_up_examples
+from strandwise.llm.pii_examples import corpus_examples, made_up_examples
 from tests.llm.corpus import ODD_ROWS, assert_extras_pass_through, assert_no_python, documents
+from tests.llm.unseen_sentences import unseen_sentences
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,8 +42,8 @@ def plain_spans(text):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return pii.fit_span_model(made_up_examples(spark))
+def model(spark, data_dir):
+    return pii.fit_span_model(corpus_examples(jobs.load(spark, data_dir, "documents")))
 
 
 def redacted(spark, model, texts):
@@ -94,6 +95,35 @@ def test_accuracy_on_unseen_examples(spark, model):
     assert len(wanted & found) > 0.93 * len(wanted) and len(wanted & found) > 0.95 * len(found)
 
 
+def test_added_spans_in_sentences_and_forms_that_training_never_saw(spark, model):
+    texts, marked = zip(*unseen_sentences())
+    rows = pii.find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    found = {(row.doc_id, it.kind, it.start, it.end) for row in rows for it in row.spans if not it.certain}
+    wanted = {(doc_id, *span) for doc_id, spans in enumerate(marked) for span in spans}
+    assert len(found & wanted) >= 0.9 * max(len(wanted), len(found))
+
+
+def test_the_corpus_gives_prose_and_only_look_alikes_that_are_surely_harmless(spark):
+    harmless, mixed = "key 3f9a1234567890bc or 4111111111111112", "from a@b.co, 1234567890123456"
+    texts = ["völlig harmlose wörter", harmless, mixed, "ring 020 7946 0958", "jo at example dot org", None]
+    examples = corpus_examples(documents(spark, enumerate(texts)), count=50).collect()
+    assert rows_of(row for row in examples if row.text in texts) == [(mixed, [("email", 5, 11)]), (harmless, [])]
+    assert sum("harmlose" in row.text for row in examples) > 10
+
+
+def test_cues_are_learned_from_the_examples_in_any_language(spark):
+    draw, rows = random.Random(0), []
+    for word in draw.choices(["puhelin", "lasku"], k=400):
+        spans = [("phone", len(word) + 1, len(word) + 10)] if word == "puhelin" else []
+        rows.append((f"{word} {draw.randrange(10**8, 10**9)}", spans))
+    columns = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    finnish = pii.fit_span_model(spark.createDataFrame(rows, columns))
+    assert redacted(spark, finnish, ["Puhelinnumero: 451234567", "Lasku 451234567"]) == [
+        "Puhelinnumero: <PHONE>",
+        "Lasku 451234567",
+    ]
+
+
 def test_very_long_runs_and_very_many_matches(spark, model):
     texts = ["7" * 300_000, "1 " * 100_000, "a" * 300_000 + "@", "a@" + "b." * 50_000 + "c", "é a@b.co" * 20_000]
     assert redacted(spark, model, texts) == [*texts[:3], "<EMAIL>", "é <EMAIL>" * 20_000]
