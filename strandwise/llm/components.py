@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandwise.operators.distribution import HOT_KEY_ROWS, salt_hot_keys
 from strandwise.sources.workspace import scratch_table
 
 
@@ -19,24 +20,27 @@ def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hub_links: int = HOT_KEY_ROWS) -> DataFrame:
     """``node`` and ``root`` for links from a ``node`` to a smaller ``parent``. Roots themselves are not listed.
 
     The root is the smallest node of a component. In each pass, a node and all its parents move to the
     smallest parent of its smallest parent, which halves every chain and adds no link. The passes end
-    when nothing moves. Both sides of each join are stored tables, so Spark can split a hub over tasks.
+    when nothing moves. A node with over ``hub_links`` links is salted in both joins.
     """
     links = scratch_table(links.select("node", "parent").distinct())
+    may_have_hubs = links.count() > hub_links
+
+    def join(many: DataFrame, one: DataFrame, key: str, how: str) -> DataFrame:
+        many, one, keys = salt_hot_keys(many, one, [key], hub_links) if may_have_hubs else (many, one, [key])
+        return many.join(one, keys, how).drop(*keys[1:])
+
     while True:
         smallest = scratch_table(links.groupBy("node").agg(F.min("parent").alias("least")))
-        moved = (
-            links.join(smallest, "node")
-            .join(smallest.toDF("least", "above"), "least", "left")
-            .selectExpr(
-                "if(parent = least, node, parent) AS node",
-                "coalesce(above, least) AS parent",
-                "parent != least OR above IS NOT NULL AS moved",
-            )
+        targets = join(smallest, smallest.toDF("least", "above"), "least", "left")
+        moved = join(links, targets, "node", "inner").selectExpr(
+            "if(parent = least, node, parent) AS node",
+            "coalesce(above, least) AS parent",
+            "parent != least OR above IS NOT NULL AS moved",
         )
         links = scratch_table(moved.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
         if links.where("moved").isEmpty():

@@ -6,6 +6,7 @@ reach this minimum are kept, and their bits are then compared.
 
 One such index over a whole corpus has only 2,048 posting lists, so its work would be quadratic. It is
 therefore sharded by a few positional bytes, chosen so that every pair within *d* bits meets in a shard.
+The larger the corpus, the more bytes a shard's key has, so that shards stay small.
 """
 
 import math
@@ -103,13 +104,21 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return members.join(labels, keys)
 
 
-def shard_masks(max_distance: int) -> list[int]:
+def shard_masks(max_distance: int, fingerprints: int = 0) -> list[int]:
     """Sets of byte positions, as masks. Two fingerprints within ``max_distance`` agree on all of at least one.
 
-    Of the bytes that such a pair shares, half or more lie in the same half of the fingerprint.
+    Of the bytes that such a pair shares, half or more lie in the same half of the fingerprint. If that many
+    ``fingerprints`` would crowd such shards, longer sets are picked until one fits any bytes that a pair can share.
     """
-    shared = math.ceil((8 - max_distance) / 2)
-    choices = [*combinations(range(4), shared), *combinations(range(4, 8), shared)]
+    shared, needed = 8 - max_distance, math.ceil(math.log(fingerprints / PART_FINGERPRINTS + 1, 256))
+    half = math.ceil(shared / 2)
+    choices = [*combinations(range(4), half), *combinations(range(4, 8), half)] if needed <= half else []
+    unmet = set() if choices else set(map(frozenset, combinations(range(8), shared)))
+    longer = list(combinations(range(8), min(needed, shared)))
+    while unmet:
+        met = {choice: {kept for kept in unmet if kept.issuperset(choice)} for choice in longer}
+        choices.append(max(met, key=lambda it: len(met[it])))
+        unmet -= met[choices[-1]]
     return [int.from_bytes([0xFF * (at in chosen) for at in range(8)], "little", signed=True) for chosen in choices]
 
 
@@ -119,7 +128,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ``fingerprints`` must be distinct. A tile reports a spanning forest of its pairs rather than the pairs
     themselves, so a crowd of near copies gives links in proportion to its size.
     """
-    masks = F.explode(F.lit(shard_masks(max_distance)).cast("array<long>"))
+    masks = F.explode(F.lit(shard_masks(max_distance, fingerprints.count())).cast("array<long>"))
     entries = fingerprints.withColumn("mask", masks).withColumn("shard", F.expr("fingerprint & mask"))
     crowded = hot_keys(entries, ["mask", "shard"], PART_FINGERPRINTS)
     if crowded is not None:

@@ -76,10 +76,25 @@ def test_links_connect_what_all_pairs_would_even_in_split_shards(spark, monkeypa
     assert plain_components(values, links) == plain_components(values, near_pairs(values, distance))
 
 
+@pytest.mark.parametrize("fingerprints", [0, 5 * 10**10, 10**13])
 @pytest.mark.parametrize("distance", range(8))
-def test_every_near_pair_shares_a_shard(distance):
+def test_every_near_pair_shares_a_shard(distance, fingerprints):
+    masks = simhash.shard_masks(distance, fingerprints)
     for changed in combinations(range(8), distance):
-        assert any(mask & sum(0xFF << 8 * at for at in changed) == 0 for mask in simhash.shard_masks(distance))
+        assert any(mask & sum(0xFF << 8 * at for at in changed) == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(("fingerprints", "copies"), [(4 * 10**9, 8), (5 * 10**10, 14), (10**12, 14), (10**13, 56)])
+def test_shards_stay_small_as_the_corpus_grows(fingerprints, copies):
+    masks = simhash.shard_masks(3, fingerprints)
+    assert len(masks) == copies
+    assert all(fingerprints >> (mask % 2**64).bit_count() < simhash.PART_FINGERPRINTS for mask in masks)
+
+
+def test_salted_hubs_give_the_same_components(spark):
+    links = [*[(999, spoke) for spoke in range(500, 600)], *[(spoke, 7) for spoke in range(599, 700)]]
+    table = spark.createDataFrame(pa.table(list(zip(*links)), ["node", "parent"]))
+    assert_same_rows(connected_components(table, hub_links=10), [(node, 7) for node in [*range(500, 700), 999]])
 
 
 def test_components_of_long_chains_and_hubs(spark):
