@@ -77,3 +77,32 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
        coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (row_no)
 """
+
+# CRC-32 bit by bit, with its published polynomial 0xEDB88320.
+_CRC32 = """xor(4294967295, list_reduce(
+    [4294967295] || [('0x' || byte)::BIGINT FOR byte IN regexp_extract_all(hex(encode(word)), '..')],
+    lambda crc, byte: list_reduce(
+        [xor(crc, byte)] || range(8), lambda rest, step: xor(rest >> 1, (rest & 1) * 3988292384))))"""
+
+IMPORTANCE_SAMPLE = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
+uses AS (SELECT row_no, unnest(words) AS word FROM docs UNION ALL SELECT NULL, unnest({_WORDS}) FROM benchmark),
+buckets AS MATERIALIZED (SELECT word, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT word FROM uses)),
+features AS MATERIALIZED (SELECT row_no, bucket FROM uses JOIN buckets USING (word)),
+gains AS (
+    SELECT bucket,
+           floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)::DOUBLE / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count(row_no) AS s, count(*) - s AS t FROM features GROUP BY bucket)),
+weights AS (SELECT row_no, sum(gain) AS total FROM features JOIN gains USING (bucket) GROUP BY row_no),
+scored AS (
+    SELECT doc_id, len(words) AS n_features, coalesce(total, 0)::BIGINT AS weight,
+           ('0x' || left(sha256(concat('2024:', doc_id)), 8))::BIGINT::DOUBLE AS lot,
+           weight + floor(-1000 * ln(-ln((lot + 0.5) / 4294967296)))::BIGINT AS score
+    FROM docs LEFT JOIN weights USING (row_no)),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id) AS place,
+           count(*) FILTER (n_features >= 20) OVER () AS eligible
+    FROM scored)
+SELECT doc_id, n_features, weight, score, if(n_features >= 20 AND place <= 10 * eligible // 100, place, NULL) AS rank
+FROM placed
+"""

@@ -8,7 +8,6 @@ import random
 import re
 import string
 from functools import cache
-from itertools import pairwise
 
 # Forms that are personal data unless the words around them say otherwise.
 TELLING = {

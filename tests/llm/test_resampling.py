@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from strandwise.llm import jobs, resampling
+from strandwise.llm import jobs, jobs_sql, resampling
 from strandwise.llm.radix_sort import radix_rank
 from tests.llm.corpus import ODD_ROWS, assert_extras_pass_through, documents, prose
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 RESULT = ["doc_id", "n_features", "weight", "score", "rank"]
 
@@ -47,6 +47,7 @@ def test_the_report_on_a_whole_table(spark, data_dir):
     result = jobs.importance_sample(spark, data_dir)
     assert result.dtypes == [(name, "bigint") for name in RESULT]
     assert rows_of(result) == plain_sample(list(zip(docs["doc_id"], docs["text"])), items["text"])
+    assert_matches_sql(result, jobs_sql.IMPORTANCE_SAMPLE, data_dir)
 
 
 def test_odd_rows_and_longer_features_equal_a_plain_version(spark):
