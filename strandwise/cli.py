@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from strandwise.plans.annotation import annotate_files
 from strandwise.plans.archive import compare_region_files
 from strandwise.plans.hit_store import gather
 from strandwise.plans.publishing import publish
@@ -31,16 +32,21 @@ def read_settings(path: str) -> Mapping[str, Any]:
     return yaml.safe_load(text)
 
 
-def run_configured_study(spark: SparkSession, settings: Mapping[str, Any], output: str) -> StudyOutputs:
-    """Run the study that the contents of a settings file describe. The README shows its format."""
-    scan = ScanSettings(float(settings.get("fimo-pval", PVALUE_THRESHOLD)), bool(settings.get("find-revcomp")))
+def configured_files(spark: SparkSession, settings: Mapping[str, Any]) -> StudyFiles:
+    """The files and comparisons that the contents of a settings file name. The README shows its format."""
     groups = [
         Group(str(name), grp, str(group.get("label", grp)), group["path"], group["upstream"], group["dnstream"])
         for name, comparison in (settings.get("comparisons") or {}).items()
         for grp, group in comparison.items()
     ]
-    inputs = StudyFiles(spark, settings["genome"]["fasta"], settings["motif_databases"], groups)
-    return run_study(inputs, output, scan, float(settings.get("enrichment-fdr", FALSE_DISCOVERY_RATE)))
+    return StudyFiles(spark, settings["genome"]["fasta"], settings["motif_databases"], groups)
+
+
+def run_configured_study(spark: SparkSession, settings: Mapping[str, Any], output: str) -> StudyOutputs:
+    """Run the study that the contents of a settings file describe."""
+    scan = ScanSettings(float(settings.get("fimo-pval", PVALUE_THRESHOLD)), bool(settings.get("find-revcomp")))
+    fdr = float(settings.get("enrichment-fdr", FALSE_DISCOVERY_RATE))
+    return run_study(configured_files(spark, settings), output, scan, fdr)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,6 +61,11 @@ def main(argv: Sequence[str] | None = None) -> None:
                 print("comparison", comparison, folder, sep="\t")
         if arguments.publish:
             publish(spark, outputs.exports, arguments.publish)
+    elif arguments.command == "annotate":
+        inputs = configured_files(spark, {"motif_databases": [], **read_settings(arguments.settings)})
+        if inputs.comparisons is None:
+            raise ValueError(f"{arguments.settings} has no comparison to annotate")
+        annotate_files(inputs, arguments.hits, arguments.output, arguments.merge, arguments.index)
     elif arguments.command == "compare":
         sides = zip(SIDES, arguments.labels, (arguments.condition, arguments.control))
         compare_region_files(spark, [(arguments.name, *side) for side in sides], arguments.output, arguments.fdr)
@@ -73,6 +84,12 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("settings", help="YAML or JSON file")
     study.add_argument("--publish", metavar="FOLDER", help="also copy the text outputs to fixed paths in this folder")
 
+    annotate = commands.add_parser("annotate", parents=[shared], help="list the hits of an earlier scan in each region")
+    annotate.add_argument("settings", help="YAML or JSON file with the genome and the comparisons")
+    annotate.add_argument("--hits", nargs="+", required=True, help="BED6+2 files or folders, best sorted by position")
+    annotate.add_argument("--merge", action="store_true", help="merge overlapping regions first, as the test needs")
+    annotate.add_argument("--index", metavar="FOLDER", help="where to keep the index of the hits between runs")
+
     compare = commands.add_parser("compare", parents=[shared], help="test two groups of annotated regions")
     compare.add_argument("condition", help="14-column TSV file or folder")
     compare.add_argument("control", help="14-column TSV file or folder")

@@ -1,4 +1,4 @@
-"""Binary search among rows that are sorted by chromosome and then by integers."""
+"""Ordering rows by chromosome and then by integers, and binary search among them."""
 
 from bisect import bisect_left, bisect_right
 from typing import NamedTuple
@@ -30,6 +30,18 @@ class SortedPlaces(NamedTuple):
         return np.searchsorted(self.keys, _keys(self.chroms, chrom, numbers), "right")
 
 
+def ascending(chrom: pa.Array, *numbers: ArrayLike, track: ArrayLike | None = None) -> np.ndarray:
+    """The order of rows by ``track`` if there is one, by chromosome and by the numbers. Equal rows keep theirs.
+
+    Rows are dealt to their track and chromosome, where the runs that are in order already are merged (Timsort).
+    So what was sorted before, in any number of tasks, is not sorted again.
+    """
+    codes = _codes(sorted(chrom.unique().to_pylist()), chrom)
+    groups = [codes] if track is None else [np.asarray(track), codes]
+    dealt = np.lexsort(groups[::-1])
+    return dealt[np.argsort(_as_bytes([*groups, *numbers])[dealt], kind="stable")]
+
+
 def spread_out(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For runs of consecutive integers: the number of its run with every member, and the member."""
     runs = np.repeat(np.arange(len(counts)), counts)
@@ -37,8 +49,16 @@ def spread_out(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _keys(chroms: list[str], chrom: pa.Array, numbers: tuple[ArrayLike, ...]) -> np.ndarray:
-    # A known chromosome gets an odd code, and any other the even code between its neighbours.
+    return _as_bytes([_codes(chroms, chrom), *numbers])
+
+
+def _codes(chroms: list[str], chrom: pa.Array) -> np.ndarray:
+    """A known chromosome gets an odd code, and any other the even code between its neighbours."""
     names = chrom.unique()
     codes = np.array([bisect_left(chroms, name) + bisect_right(chroms, name) for name in names.to_pylist()], np.int64)
-    columns = np.column_stack([codes[np.asarray(pc.index_in(chrom, names))], *numbers]).astype(np.int64, copy=False)
+    return codes[np.asarray(pc.index_in(chrom, names))]
+
+
+def _as_bytes(numbers: list[ArrayLike]) -> np.ndarray:
+    columns = np.column_stack(numbers).astype(np.int64, copy=False)
     return (columns ^ np.iinfo(np.int64).min).astype(">i8").view(f"S{8 * columns.shape[1]}").ravel()

@@ -13,16 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandwise.functions.positions import SortedPlaces, spread_out
 from strandwise.operators.distribution import task_count
+from strandwise.schemas import HIT_PLACE
 
 # A task holds the hits of its range in memory. There are more ranges than cores if one would have more rows.
 RANGE_ROWS = 1 << 22
 MARKS_PER_RANGE = 256
 # Marks are picked evenly from a larger random draw, which makes the depths of their cells far more alike.
 DRAWS_PER_MARK = 16
-# Receiving hits weighs at most this much against the rows that they give.
+# Receiving hits weighs at most this much against the rows that they give, unless a range would get too many.
 INPUT_SHARE = 0.25
 # The most marks that are collected and sent to tasks: enough for some 10**12 rows.
 MAX_MARKS = 1 << 21
@@ -30,7 +32,6 @@ MAX_RANGES = MAX_MARKS // 8
 
 # The columns that put regions in order. ``serial`` tells copies apart.
 REGION_KEY = ["chrom", "region_start", "region_end", "serial"]
-HIT_PLACE = ["motif_chrom", "motif_start", "motif_end"]
 _BORDER = [*REGION_KEY, "cell"]
 _Batches = Iterator[pa.RecordBatch]
 
@@ -47,13 +48,28 @@ class HitHistogram:
     def of(cls, hits: DataFrame) -> "HitHistogram":
         """This reads only the positions of the hits."""
         count = hits.count()
-        wanted = MARKS_PER_RANGE * _range_count(hits, count)
+        wanted = MARKS_PER_RANGE * range_count(hits, count)
         drawn = min(MAX_MARKS, DRAWS_PER_MARK * wanted, count)
         sample = hits.select(*HIT_PLACE).sample(drawn / max(count, 1), seed=0).toArrow()
         ordered = sample.sort_by([(name, "ascending") for name in HIT_PLACE])
         marks = ordered.take(np.arange(0, len(sample), max(drawn // wanted, 1)))
         return cls(marks, SortedPlaces.of(marks["motif_chrom"], marks["motif_start"]), count / max(len(marks), 1))
 
+    @classmethod
+    def of_spans(cls, spans: DataFrame, count: int) -> "HitHistogram":
+        """From rows with the place of the first of ``hit_count`` neighbouring hits, ``count`` hits in all.
+
+        The marks keep all columns.
+        """
+        wanted = min(MAX_MARKS, MARKS_PER_RANGE * range_count(spans, count))
+        stride = count / min(MAX_MARKS, DRAWS_PER_MARK * wanted)
+        sample = spans.where(F.rand(0) * stride < F.col("hit_count")).toArrow()
+        ordered = sample.sort_by([(name, "ascending") for name in HIT_PLACE])
+        passed = np.cumsum(np.maximum(ordered["hit_count"], stride))
+        depths = np.linspace(0, passed.max(initial=0), min(wanted, len(ordered)), endpoint=False)
+        marks = ordered.take(np.searchsorted(passed, depths, "right"))
+        return cls(marks, SortedPlaces.of(marks["motif_chrom"], marks["motif_start"]), count / max(len(marks), 1))
+
     @property
     def count(self) -> float:
         return self.depth * len(self.marks)
@@ -100,7 +116,7 @@ class Borders:
     @classmethod
     def draw(cls, regions: DataFrame, histogram: HitHistogram, work: float, hit_count: float) -> "Borders":
         """Share out the ``work`` of regions with ``REGION_KEY`` and ``cost``, and the reading of ``hit_count`` hits."""
-        ranges = _range_count(regions, work + hit_count)
+        ranges = range_count(regions, work + hit_count)
         unit = max(work / min(MAX_MARKS, MARKS_PER_RANGE * ranges), 1)
 
         def pick(batches: _Batches) -> _Batches:
@@ -110,7 +126,9 @@ class Borders:
         # Marks count too, or one range could be handed all the hits of a stretch with few regions.
         marks, zeros = histogram.marks, np.zeros(len(histogram.marks), np.int64)
         marks = pa.table([marks["motif_chrom"], marks["motif_start"], zeros, zeros, zeros], schema=picked.schema)
-        weights = np.repeat([unit, min(hit_count, INPUT_SHARE * work) / max(len(marks), 1)], [len(picked), len(marks)])
+        to_fit_memory = work * hit_count / max(ranges * RANGE_ROWS - hit_count, work, 1)
+        reading = max(min(hit_count, INPUT_SHARE * work), to_fit_memory)
+        weights = np.repeat([unit, reading / max(len(marks), 1)], [len(picked), len(marks)])
         points = pa.concat_tables([picked, marks]).append_column("weight", [weights])
         points = points.sort_by([(name, "ascending") for name in _BORDER])
 
@@ -141,7 +159,7 @@ class Borders:
         return pa.ListArray.from_arrays(offsets, pa.record_batch(pieces).to_struct_array())
 
 
-def _range_count(rows: DataFrame, work: float) -> int:
+def range_count(rows: DataFrame, work: float) -> int:
     return min(MAX_RANGES, max(task_count(rows.sparkSession), int(work // RANGE_ROWS) + 1))
 
 

@@ -1,7 +1,7 @@
 """The left outer join of regions to the hits wholly inside them, as a sweep over co-partitioned ranges.
 
-Both sides go through one shuffle, in which a hit travels once per range that needs it rather than once per region.
-A task orders its range in memory, where each region's hits are one run of rows. The pairs come out sorted from
+The regions go through one shuffle, together with the hits or with pointers into the files that hold them. A task
+merges what it is sent into one order, in which each region's hits are one run of rows. The pairs come out sorted from
 the first task to the last, and are never shuffled.
 """
 
@@ -14,32 +14,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.functions.batches import rebatch
-from strandwise.functions.positions import SortedPlaces
-from strandwise.operators.balancing import HIT_PLACE, REGION_KEY, Borders, HitHistogram
-from strandwise.operators.containment import BIN, hits_inside
-from strandwise.operators.distribution import fits_broadcast
+from strandwise.functions.positions import SortedPlaces, ascending
+from strandwise.operators.balancing import REGION_KEY, Borders
+from strandwise.operators.delivery import HitSource, HitTable, Opener
 from strandwise.sources.workspace import materialize
 
 # Pairs are handed on this many at a time, or fewer if they cost more.
 SLICE_ROWS = 1 << 15
-PACK_ROWS = 1 << 18
 
 _PIECES = "array<struct<range_no: int, first_cell: long, last_cell: long, resumes: boolean, goes_on: boolean>>"
 _Batches = Iterator[pa.RecordBatch]
 
 
 class SweptRange:
-    """The ``regions`` and ``hits`` of range ``number``, each in order of position."""
+    """The ``regions`` and ``hits`` of range ``number``, each in order of position, the regions track by track."""
 
     def __init__(self, number: int, regions: pa.Table, hits: pa.Table):
-        self.number = number
-        self.regions = _in_order(regions, REGION_KEY[:3])
-        self.hits = _in_order(hits, ["cell", *HIT_PLACE])
+        self.number, self.hits = number, hits
+        key = regions.select([*REGION_KEY[:3], "tie_break"]).columns
+        self.regions = regions.take(ascending(*key, track=regions["track"]))
         chrom = self.hits["motif_chrom"]
         self._cells, self._ends = np.asarray(self.hits["cell"]), np.asarray(self.hits["motif_end"])
         self._starts = SortedPlaces.of(chrom, self.hits["motif_start"])
@@ -78,43 +74,42 @@ class Sweep:
 
     pieces: DataFrame
     packs: DataFrame
+    open_packs: Opener
     hit_schema: StructType
     range_count: int
 
     @classmethod
-    def plan(
-        cls, regions: DataFrame, hits: DataFrame, histogram: HitHistogram | None = None, cost: str = "1"
-    ) -> "Sweep":
-        """``regions`` should be materialized. ``cost`` is SQL for how many ordinary rows one row of a region is worth.
+    def plan(cls, regions: DataFrame, hits: HitSource, cost: str = "1", track: str = "0") -> "Sweep":
+        """``regions`` should be materialized. The hits are read only by :meth:`run`.
 
-        Pass the ``histogram`` of the hits if it is at hand. Beyond that, they are read only by :meth:`run`.
+        ``cost`` is SQL for how many ordinary rows one row of a region is worth, and ``track`` for an integer
+        that keeps regions together within a range.
         """
-        histogram = histogram or HitHistogram.of(hits)
-        keyed = regions.withColumns({"serial": F.monotonically_increasing_id(), "cost": F.expr(f"double({cost})")})
+        added = {"cost": f"double({cost})", "track": f"bigint({track})", "tie_break": "xxhash64(*)"}
+        keyed = regions.selectExpr("*", *[f"{sql} AS {name}" for name, sql in added.items()])
+        keyed = keyed.withColumn("serial", F.monotonically_increasing_id())
         outline = keyed.select(*REGION_KEY, "cost")
-        work, hit_count = histogram.total_work(outline), histogram.count
-        if 2 * work < hit_count and fits_broadcast(outline, f"(region_end - region_start) div {BIN} + 2"):
-            hits, hit_count = hits_inside(regions.where("region_start < region_end"), hits), work
-        borders = Borders.draw(outline, histogram, work, hit_count)
+        work = hits.histogram.total_work(outline)
+        hits, hit_count = hits.narrowed(regions.select(REGION_KEY[:3]), work)
+        borders = Borders.draw(outline, hits.histogram, work, hit_count)
 
         @F.arrow_udf(_PIECES)
         def cut(chrom: pa.Array, start: pa.Array, end: pa.Array, serial: pa.Array) -> pa.Array:
             return borders.cut(chrom, start, end, serial)
 
         pieces = materialize(keyed.select("*", F.inline(cut(*REGION_KEY))).drop("serial"))
-        return cls(pieces, _packs(hits, histogram, _needs(pieces)), hits.schema, borders.range_count)
+        return cls(pieces, *hits.packs(_needs(pieces)), hits.schema, borders.range_count)
 
     def run(self, consume: Callable[[SweptRange], _Batches], schema: StructType) -> DataFrame:
         """What ``consume`` makes of every range, in the partition of the range's number."""
-        pack_schema = _pack_schema(self.hit_schema)
+        open_packs = self.open_packs
 
         def sweep(batches: _Batches) -> _Batches:
             if batches := list(batches):
                 rows = pa.Table.from_batches(batches)
-                packs = [pa.ipc.read_record_batch(pack.as_buffer(), pack_schema) for pack in rows["pack"].drop_null()]
                 regions = rows.drop_columns("pack").filter(rows["pack"].is_null())
-                swept = SweptRange(rows["range_no"][0].as_py(), regions, pa.Table.from_batches(packs, pack_schema))
-                del batches, rows, packs, regions
+                swept = SweptRange(rows["range_no"][0].as_py(), regions, open_packs(rows["pack"].drop_null(), regions))
+                del batches, rows, regions
                 yield from consume(swept)
 
         both = self.pieces.unionByName(self.packs.select("range_no", "pack"), allowMissingColumns=True)
@@ -125,12 +120,13 @@ class Sweep:
         return schemas.struct(**{name: types[name] for name in columns})
 
 
-def containment_join(regions: DataFrame, hits: DataFrame) -> DataFrame:
+def containment_join(regions: DataFrame, hits: DataFrame | HitSource) -> DataFrame:
     """Each region with each hit wholly inside it, or once with null hit columns; sorted by chromosome and start.
 
     Repeats on either side multiply.
     """
-    sweep, columns = Sweep.plan(regions, hits), [*regions.columns, *hits.columns]
+    hits = hits if isinstance(hits, HitSource) else HitTable.of(hits)
+    sweep, columns = Sweep.plan(regions, hits), [*regions.columns, *hits.schema.names]
 
     def join(swept: SweptRange) -> _Batches:
         for pairs in swept.pairs(swept.regions):
@@ -139,12 +135,6 @@ def containment_join(regions: DataFrame, hits: DataFrame) -> DataFrame:
     return sweep.run(join, sweep.schema_of(columns))
 
 
-def _in_order(rows: pa.Table, leading: Sequence[str]) -> pa.Table:
-    """Ties go by the text columns, so that a task's output does not depend on the order in which rows arrived."""
-    texts = [field.name for field in rows.schema if pa.types.is_string(field.type) and field.name not in leading]
-    return rows.combine_chunks().sort_by([(name, "ascending") for name in [*leading, *texts]])
-
-
 def _needs(pieces: DataFrame) -> np.ndarray:
     """Rows of a range and the first and last of some cells that it needs. A range's rows share no cell.
 
@@ -158,26 +148,3 @@ def _needs(pieces: DataFrame) -> np.ndarray:
         if first <= last:
             needs.append((range_no, first, last))
     return np.array(needs, np.int32).reshape(-1, 3)
-
-
-def _pack_schema(hit_schema: StructType) -> pa.Schema:
-    return to_arrow_schema(schemas.struct(hit_schema.toNullable(), cell=schemas.INT))
-
-
-def _packs(hits: DataFrame, histogram: HitHistogram, needs: np.ndarray) -> DataFrame:
-    """What each task has for a range as one Arrow ``pack`` of ``size`` hits, which shuffles far faster than rows."""
-    pack_schema = _pack_schema(hits.schema)
-
-    def pack(batches: _Batches) -> _Batches:
-        for batch in rebatch(batches, PACK_ROWS):
-            cells = histogram.cells_of_hits(batch["motif_chrom"], batch["motif_start"], batch["salt"])
-            batch = batch.drop_columns("salt").append_column("cell", pa.array(cells)).cast(pack_schema).sort_by("cell")
-            lows, highs = np.searchsorted(batch["cell"], (needs[:, 1], needs[:, 2] + 1))
-            met = lows < highs
-            packs = [batch[low:high].serialize().to_pybytes() for low, high in zip(lows[met], highs[met])]
-            columns = [needs[met, 0], (highs - lows)[met], pa.array(packs, pa.binary())]
-            yield pa.record_batch(columns, ["range_no", "size", "pack"])
-
-    # Steps of the golden ratio spread the copies that different tasks hold evenly.
-    salt = F.expr(f"(hash(*) / {2**32}D + 0.5D + spark_partition_id() * 0.618034D) % 1")
-    return hits.withColumn("salt", salt).mapInArrow(pack, "range_no int, size long, pack binary")

@@ -1,25 +1,35 @@
 """Jobs that prepare each comparison's regions and attach hits or sequence to them."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.functions.batches import runs_of
+from strandwise.functions.dna import read_along_strand
 from strandwise.operators import genes, hits, regions, sampling, sequences
-from strandwise.operators.balancing import HIT_PLACE, HitHistogram
-from strandwise.operators.distribution import sort_evenly
+from strandwise.operators.delivery import HitSource, HitTable
+from strandwise.operators.distribution import broadcast_if_small, lookup, sort_evenly
+from strandwise.operators.regions import Design
 from strandwise.operators.sweep import Sweep, SweptRange
+from strandwise.plans.ingest import index_fasta
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import REGION, REGION_SET
+from strandwise.plans.study_inputs import StudyFiles
+from strandwise.schemas import GROUP, REGION, REGION_SET
 from strandwise.session import execute, run_together
 from strandwise.sources import bed
-from strandwise.sources.region_hits import HIT_TEXT, REGION_TEXT, GroupFiles, read_region_hits
+from strandwise.sources.fasta import REGION_NAME, write_fasta
+from strandwise.sources.fasta_index import FastaIndex
+from strandwise.sources.files import Paths
+from strandwise.sources.hit_lines import format_hit_lines, with_motif
+from strandwise.sources.region_hits import REGION_TEXT, GroupFiles, read_region_hits
 from strandwise.sources.workspace import materialize, output_folder, scratch_scope, write_table
+from strandwise.stores.hit_index import hit_file_source
 from strandwise.stores.regions import RegionTable
 
 # The bytes of an ordinary line. A region with a longer id weighs as several.
@@ -27,38 +37,74 @@ LINE_BYTES = 100
 
 
 def exported_region_hits(
-    region_sets: DataFrame,
-    groups: DataFrame,
-    found: DataFrame,
-    histogram: HitHistogram,
-    files: GroupFiles,
-    hit_columns: Sequence[str] = (),
+    region_sets: DataFrame, groups: DataFrame, lines: HitSource, files: GroupFiles, counted: bool = False
 ) -> DataFrame:
-    """A plan that joins materialized region sets to their hits and, in the same tasks, writes every group's lines.
+    """A plan that joins materialized region sets to hit lines and, in the same tasks, writes every group's lines.
 
     ``groups`` comes from :meth:`~strandwise.operators.regions.Design.groups_of_sets`. Each region and hit is
     formatted once, before the join, and groups that share a set share its compression.
-    Given ``hit_columns``, the plan also yields those with ``region_set`` and the region, for counting.
+    If they are to be ``counted``, the plan also yields each line's ``region_set``, region and motif.
     """
-    sweep = Sweep.plan(
-        region_sets.selectExpr(*REGION_SET, *REGION, f"{REGION_TEXT} AS region_text", "region_id"),
-        found.selectExpr(*HIT_PLACE, f"{HIT_TEXT} AS hit_text", *hit_columns),
-        histogram,
-        cost=f"1 + coalesce(octet_length(region_id), 0) / {LINE_BYTES}",
-    )
-    sweep = replace(sweep, pieces=sweep.pieces.drop("region_id").join(groups, list(REGION_SET)))
-    columns = [*REGION_SET, *REGION, *hit_columns]
+    texts = region_sets.selectExpr(*REGION_SET, *REGION, f"{REGION_TEXT} AS region_text")
+    cost = f"greatest(1, octet_length(region_text) / {LINE_BYTES})"
+    sweep = Sweep.plan(texts, lines, cost, track="region_set")
+    sweep = replace(sweep, pieces=sweep.pieces.join(groups, list(REGION_SET)))
+    columns = [*REGION_SET, *REGION, "hit_text"]
 
     def write(swept: SweptRange) -> Iterator[pa.RecordBatch]:
         hit_texts = swept.hits["hit_text"].combine_chunks()
-        for of_set in runs_of(swept.regions.sort_by("region_set"), REGION_SET):
+        for of_set in runs_of(swept.regions, REGION_SET):
             region_texts = of_set["region_text"].combine_chunks()
             halves = ((region_texts.take(region), hit_texts.take(hit)) for region, hit in swept.pairs(of_set))
             files.write_part(json.loads(of_set["groups"][0].as_py()), swept.number, halves)
-            for pairs in swept.pairs(of_set) if hit_columns else ():
+            for pairs in swept.pairs(of_set) if counted else ():
                 yield from swept.rows(of_set, pairs, columns)
 
-    return sweep.run(write, sweep.schema_of(columns))
+    return with_motif(sweep.run(write, sweep.schema_of(columns)))
+
+
+def annotate(
+    given: DataFrame, find_design: Callable[[], Design], find_lines: Callable[[], HitSource], output: str, merge: bool
+) -> DataFrame:
+    """Write and return the ``region_hits`` of the ``given`` regions, and write their ``rejected_regions``.
+
+    The regions and the hit lines are prepared side by side. The files are lossless and splittable, so they serve
+    as the result too, and nothing is joined twice.
+    """
+    spark = given.sparkSession
+    files = GroupFiles(spark, f"{output}/region_hits")
+
+    def prepare() -> list:
+        design = find_design()
+        return [design] + run_together(
+            spark,
+            lambda: design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given)),
+            design.groups_of_sets,
+        )
+
+    with scratch_scope(spark):
+        (design, sets, groups), lines = run_together(spark, prepare, find_lines)
+        run_together(
+            spark,
+            lambda: execute(exported_region_hits(sets, groups, lines, files)),
+            partial(files.write_headers, design.comparisons),
+            lambda: design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions"),
+        )
+    return read_region_hits(spark, f"{output}/region_hits", grouped=True)
+
+
+def annotate_files(
+    inputs: StudyFiles, hit_files: Paths, output: str, merge: bool = False, index: str | None = None
+) -> DataFrame:
+    """:func:`annotate` a study's BED files from hit files, without a scan. Of the FASTA, only sizes are taken."""
+    with scratch_scope(inputs.spark):
+        return annotate(
+            materialize(bed.parse_regions(inputs.bed_lines(sorted(inputs.bed_paths)))),
+            lambda: Design(inputs.comparisons, lookup(inputs.chrom_sizes())),
+            partial(hit_file_source, inputs.spark, hit_files, index or f"{output}/hit_index"),
+            output,
+            merge,
+        )
 
 
 def validate_comparisons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,23 +144,35 @@ def annotate_merged_regions(spark: SparkSession, data_dir: str, output: str | No
 
 
 def _annotate(spark: SparkSession, data_dir: str, output: str, merge: bool) -> DataFrame:
-    """The files are lossless and splittable, so they serve as the result too, and nothing is joined twice."""
-    data, files = DataFolder(spark, data_dir), GroupFiles(spark, f"{output}/region_hits")
+    data = DataFolder(spark, data_dir)
 
-    def prepare() -> list[DataFrame]:
-        design, given = data.design, data["regions"]
-        return run_together(
-            spark,
-            lambda: design.merged_sets(given, with_members=True) if merge else materialize(design.extended_sets(given)),
-            design.groups_of_sets,
-            lambda: design.rejected(given, for_merging=merge).write.parquet(f"{output}/rejected_regions"),
-        )
+    def find_lines() -> HitSource:
+        return HitTable.of(format_hit_lines(data.hits))
 
-    with scratch_scope(spark):
-        headers = partial(files.write_headers, data["comparisons"])
-        (sets, groups, _), histogram, _ = run_together(spark, prepare, lambda: HitHistogram.of(data.hits), headers)
-        execute(exported_region_hits(sets, groups, data.hits, histogram, files))
-    return read_region_hits(spark, f"{output}/region_hits", grouped=True)
+    return annotate(data["regions"], lambda: data.design, find_lines, output, merge)
+
+
+def annotate_from_hit_file(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: Sequence[str] = (),
+    merge: bool = False,
+    index: str | None = None,
+) -> DataFrame:
+    """Like :func:`annotate_regions`, but sorted BED6+2 ``files`` are read in place, and no hit is shuffled.
+
+    Without ``files``, the stored hits are first gathered as ``hits.bed``. Name that file and the same ``index``
+    folder in later runs, and they read only the stretches that their regions touch.
+    """
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "from-hit-file")
+
+    def find_lines() -> HitSource:
+        if not files:
+            bed.write_hits(data["stored_hits"], f"{output}/hits.bed")
+        return hit_file_source(spark, files or f"{output}/hits.bed", index or f"{output}/hit_index")
+
+    return annotate(data["regions"], lambda: data.design, find_lines, output, merge)
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +187,27 @@ def region_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.design.per_group(sequences.region_sequences(data.merged_sets, data["genome"]))
 
 
+def fetch_region_sequences(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`region_sequences` for the BED text, cut from FASTA ``files`` through their index without loading them.
+
+    The files are indexed as by :func:`~strandwise.plans.ingest.index_fasta`. The sequences are also written as
+    FASTA under ``sequences``, per comparison and group.
+    """
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output, "sequences")
+    sizes = index_fasta(spark, data_dir, output, files).select("chrom", "chrom_size")
+    with scratch_scope(spark):
+        design = Design(data["comparisons"], broadcast_if_small(sizes))
+        cut = FastaIndex(spark, f"{output}/index").fetch(design.merged_sets(bed.parse_regions(data["bed_lines"])))
+        one_byte_each = cut.withColumn("seq", F.regexp_replace("seq", r"\P{ASCII}", "N"))
+        read = one_byte_each.withColumn("read", read_along_strand("seq", "region_strand"))
+        described = read.select(*REGION_SET, *REGION, "read.*")
+        rows = write_table(design.per_group(described), f"{output}/region_sequences")
+    write_fasta(rows.selectExpr(*GROUP, f"{REGION_NAME} AS name", "seq"), f"{output}/sequences", *GROUP)
+    return rows
+
+
 def best_site_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motif's best match in every merged region, with no threshold, so that weak sites show too."""
     data = DataFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`strandwise.plans.annotation`."""
 
+from strandwise.plans.ingest_sql import PARSED_TABLES
 from strandwise.plans.scanning_sql import CHROM_SIZES, GENOME_LETTERS
 
 REGION = "comparison, grp, chrom, region_start, region_end, region_strand"
@@ -93,6 +94,8 @@ SELECT {REGION},
 FROM letters GROUP BY ALL
 """
 
+FETCHED_SEQUENCES = f"{PARSED_TABLES} SELECT * FROM ({REGION_SEQUENCES})"
+
 GC_STRATA = f"""
 SELECT {REGION}, least(9, 10 * gc_bases // known_bases)::INT AS gc_stratum
 FROM ({REGION_SEQUENCES}) WHERE known_bases > 0

@@ -18,7 +18,7 @@ from strandwise.schemas import COMPARISONS, GROUP, MOTIF, REGION_SET
 from strandwise.session import run_together
 from strandwise.settings import BOTH_STRANDS, FALSE_DISCOVERY_RATE, ScanSettings
 from strandwise.sources import tsv
-from strandwise.sources.fasta import write_fasta
+from strandwise.sources.fasta import REGION_NAME, write_fasta
 from strandwise.sources.workspace import materialize, output_folder, scratch_scope, scratch_table, write_table
 from strandwise.stores.batches import BatchStore
 from strandwise.stores.regions import apply_updates
@@ -155,7 +155,7 @@ def enrichment_against_shuffles(
 
     with scratch_scope(spark):
         both, background = run_together(spark, shuffle, lambda: data.background)
-        name = "format_string('%s:%d-%d(%s)', chrom, region_start, region_end, region_strand) AS name"
+        name = f"{REGION_NAME} AS name"
         write_fasta(both.selectExpr("comparison", name, "shuffled_seq AS seq"), f"{output}/shuffled", "comparison")
         tested = shuffling.compare_with_shuffles(both, data.catalog, background, settings)
         return write_table(tested, f"{output}/enrichment")

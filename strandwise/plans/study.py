@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
-from strandwise.operators.balancing import HitHistogram
 from strandwise.operators.counting import count_regions
 from strandwise.operators.distribution import broadcast_if_small
 from strandwise.operators.enrichment import volcano_calls
@@ -39,6 +38,7 @@ from strandwise.sources.region_hits import GroupFiles
 from strandwise.sources.tables import small_table
 from strandwise.sources.workspace import materialize, output_folder, scratch_scope
 from strandwise.stores.batches import BatchStore
+from strandwise.stores.hit_index import hit_file_source
 from strandwise.stores.parts import PartedStore
 
 _CALLS_FORMAT = {
@@ -225,15 +225,14 @@ class _StudyRun:
         return store.folders()
 
     def _write_comparisons(self, regions: DataFrame, stale: list[str], folder: str) -> None:
-        comparisons, hits = self.inputs.comparisons.where(F.col("comparison").isin(stale)), self.outputs.hits
+        comparisons = self.inputs.comparisons.where(F.col("comparison").isin(stale))
         design = Design(comparisons, broadcast_if_small(self._table("genome", "sizes", _SIZES)))
         merged, unmerged = (GroupFiles(self.spark, f"{folder}/{kind}_region_hits") for kind in ("merged", "unmerged"))
-        extended, groups, histogram, *_ = run_together(
+        extended, groups, lines = run_together(
             self.spark,
             partial(materialize, design.extended_sets(regions)),
             design.groups_of_sets,
-            partial(HitHistogram.of, hits),
-            *[partial(files.write_headers, comparisons) for files in (merged, unmerged)],
+            partial(hit_file_source, self.spark, f"{self.outputs.folders['scan']}/hits.bed", f"{self.root}/hit_index"),
         )
 
         def write(table: str, rows: DataFrame) -> None:
@@ -241,15 +240,18 @@ class _StudyRun:
 
         def merge_and_test() -> None:
             sets = merge_regions(extended, schemas.REGION_SET)
-            found = exported_region_hits(sets, groups, hits, histogram, merged, schemas.MOTIF)
+            found = exported_region_hits(sets, groups, lines, merged, counted=True)
             table = materialize(compare_counts(design, materialize(count_regions(found, schemas.REGION_SET))))
             export = partial(tsv.write_enrichment, table, comparisons, f"{folder}/results")
             run_together(self.spark, export, partial(write, "enrichment", table))
 
-        def annotate() -> None:
-            execute(exported_region_hits(extended, groups, hits, histogram, unmerged))
-
-        run_together(self.spark, merge_and_test, annotate, lambda: write("rejected_regions", design.rejected(regions)))
+        run_together(
+            self.spark,
+            merge_and_test,
+            lambda: execute(exported_region_hits(extended, groups, lines, unmerged)),
+            lambda: write("rejected_regions", design.rejected(regions)),
+            *[partial(files.write_headers, comparisons) for files in (merged, unmerged)],
+        )
 
     def _report(self, groups: dict[str, list[Group]], folders: dict[str, str]) -> None:
         self.outputs.index = small_table(self.spark, list(folders.items()), ["comparison", "folder"])

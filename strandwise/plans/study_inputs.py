@@ -10,9 +10,9 @@ from strandwise import schemas
 from strandwise.plans.inputs import DataFolder
 from strandwise.sources.digests import ROWS_DIGEST, table_digest, value_digest
 from strandwise.sources.fasta import ParsedFasta, parse_fasta
-from strandwise.sources.fasta_files import read_fasta_files
+from strandwise.sources.fasta_files import FastaLayout, read_fasta_files
 from strandwise.sources.files import Paths, list_files
-from strandwise.sources.lines import read_named_lines
+from strandwise.sources.lines import ranges_by_uri, read_named_lines
 from strandwise.sources.meme import read_meme_files
 
 
@@ -55,12 +55,15 @@ class StudyFiles:
 
     def __init__(self, spark: SparkSession, fasta: Paths, motif_databases: Paths, groups: Sequence[Group] = ()):
         self.spark, self._paths = spark, {"fasta_lines": fasta, "meme_files": motif_databases}
-        self._bed_paths = {group.file_path for group in groups}
+        self.bed_paths = {group.file_path for group in groups}
         self.comparisons = spark.createDataFrame(groups, schemas.COMPARISONS) if groups else None
 
     def fasta(self) -> ParsedFasta:
         return read_fasta_files(self.spark, self._paths["fasta_lines"])
 
+    def chrom_sizes(self) -> DataFrame:
+        return FastaLayout.survey(ranges_by_uri(self.spark, self._paths["fasta_lines"])).chrom_sizes()
+
     def meme_files(self) -> DataFrame:
         return read_meme_files(self.spark, self._paths["meme_files"])
 
@@ -71,7 +74,7 @@ class StudyFiles:
         return read_named_lines(self.spark, paths)
 
     def bed_fingerprints(self) -> dict[str, str]:
-        return {path: value_digest(list_files(self.spark, path)) for path in self._bed_paths}
+        return {path: value_digest(list_files(self.spark, path)) for path in self.bed_paths}
 
 
 StudyInputs = StudyTables | StudyFiles

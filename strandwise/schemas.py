@@ -78,7 +78,8 @@ ARCHIVED_REGION_HITS = struct(struct(comparison=STRING, grp=STRING, group_label=
 GROUP = ("comparison", "grp")
 REGION = ("chrom", "region_start", "region_end", "region_strand")
 MOTIF = ("motif_id", "motif_alt_id")
-HIT = ("motif_chrom", "motif_start", "motif_end", "motif_id", "motif_strand")
+HIT_PLACE = ("motif_chrom", "motif_start", "motif_end")
+HIT = (*HIT_PLACE, "motif_id", "motif_strand")
 # Groups with the same file and distances have the same regions, and share this key.
 REGION_SET = ("region_set",)
 # The values of grp, and the cells of their 2x2 table, row by row.

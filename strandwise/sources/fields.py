@@ -5,6 +5,8 @@ nothing, and ordinary text as it is. Text that would not read back is put in dou
 is doubled, and tab, line feed, carriage return, NUL and ``%`` are percent-encoded as in GFF3.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
@@ -38,6 +40,11 @@ def decoded(name: str) -> str:
     return f"CASE WHEN {quoted} THEN {inner} WHEN {name} NOT IN ({nulls}) THEN {name} END"
 
 
+def decode_name(field: str) -> str:
+    """In a task: :func:`decoded` for one field that cannot be null."""
+    return unquote(field[1:-1].replace('""', '"')) if len(field) > 1 and field[0] == field[-1] == '"' else field
+
+
 def on_one_line(text: str) -> str:
     """SQL for text in a format that knows no quotes: only the framing characters are percent-encoded."""
     return _replaced(text, _BREAKS)

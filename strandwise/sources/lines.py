@@ -2,6 +2,7 @@
 
 import codecs
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,14 @@ from strandwise.sources.workspace import materialize, scratch_folder, scratch_sc
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
+class LineBlock(NamedTuple):
+    """Whole lines of ``text``, after so many ``lines`` and, as their ``position``, so many bytes of their range."""
+
+    lines: int
+    position: int
+    text: bytes
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_path`` (a URI), ``line_no`` from 1 and ``line_text`` for files, folders or globs, gzipped or not."""
     return numbered_lines(ranges_by_uri(spark, paths))
@@ -43,10 +52,10 @@ def numbered_lines(ranges: DataFrame) -> DataFrame:
 
     def count(text: RangeText) -> Iterator[pa.RecordBatch]:
         blocks = line_blocks(text) if text.end < text.place.size else ()
-        yield pa.record_batch({"lines": [sum(block.count(b"\n") for _, block in blocks)]})
+        yield pa.record_batch({"lines": [sum(block.text.count(b"\n") for block in blocks)]})
 
     def split(text: RangeText) -> Iterator[pa.RecordBatch]:
-        for before, block in line_blocks(text):
+        for before, _, block in line_blocks(text):
             lines = pc.split_pattern(pa.array([block[:-1]]), b"\n").flatten().view(pa.string())
             yield pa.record_batch({"line_no": before + 1 + np.arange(len(lines)), "line_text": lines})
 
@@ -57,13 +66,14 @@ def numbered_lines(ranges: DataFrame) -> DataFrame:
     return lines.selectExpr("file_path", "before + line_no AS line_no", "line_text")
 
 
-def line_blocks(text: RangeText) -> Iterator[tuple[int, bytes]]:
-    """A task's share of a file in blocks of whole lines, each after the number of the range's lines before it.
+def line_blocks(text: RangeText) -> Iterator[LineBlock]:
+    """A task's share of a file in blocks of whole lines.
 
     A range takes the lines that follow its line feeds, so it skips its first bytes and reads on past its end.
     """
-    unfinished, lines, skipping, last_block = [], 0, text.start > 0, 0
+    unfinished, lines, skipping, last_block, passed = [], 0, text.start > 0, 0, 0
     for last_block, (inside, block) in enumerate(text.blocks()):
+        passed += len(block)
         if text.start == last_block == 0:
             block = block.removeprefix(codecs.BOM_UTF8)
         if skipping:
@@ -76,12 +86,13 @@ def line_blocks(text: RangeText) -> Iterator[tuple[int, bytes]]:
             unfinished.append(block)
             continue
         if text.takes(last_block):
-            yield lines, b"".join([*unfinished, head, line_feed])
+            whole = b"".join([*unfinished, head, line_feed])
+            yield LineBlock(lines, passed - len(tail) - len(whole), whole)
         if not inside:
             return
         unfinished, lines = [tail], lines + head.count(b"\n") + 1
     if any(unfinished) and text.takes(last_block):
-        yield lines, b"".join([*unfinished, b"\n"])
+        yield LineBlock(lines, passed - sum(map(len, unfinished)), b"".join([*unfinished, b"\n"]))
 
 
 def write_text_files(lines: DataFrame, folder: str) -> DataFrame:

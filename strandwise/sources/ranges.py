@@ -32,7 +32,7 @@ MIN_RANGE_BYTES = 2 << 20
 INFLATION = 4
 GZIP_LANES = 8
 
-_RANGE = schemas.struct(uri=schemas.STRING, size=schemas.LONG, step=schemas.LONG, number=schemas.LONG)
+RANGE = schemas.struct(uri=schemas.STRING, size=schemas.LONG, step=schemas.LONG, number=schemas.LONG)
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -113,7 +113,7 @@ def file_ranges(paths: DataFrame, split: bool = True, hidden: str = "_.") -> Dat
     """
     spark, tags = paths.sparkSession, paths.drop("uri").schema
     tasks, largest = task_count(spark), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    schema = schemas.struct(tags, _RANGE, task=schemas.INT)
+    schema = schemas.struct(tags, RANGE, task=schemas.INT)
 
     def cut(uri: str) -> Iterator[Range]:
         for file in files_under(uri, hidden):

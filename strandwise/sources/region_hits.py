@@ -116,7 +116,7 @@ def read_tagged(ranges: DataFrame, tags: Sequence[str], columns: Sequence[str] =
     wanted = to_arrow_schema(schema)
 
     def read(text: RangeText) -> Iterator[pa.RecordBatch]:
-        return (batch for _, block in line_blocks(text) for batch in _parse(block, wanted).to_batches())
+        return (batch for block in line_blocks(text) for batch in _parse(block.text, wanted).to_batches())
 
     texts = {field.name: F.expr(fields.decoded(field.name)) for field in schema if field.dataType == schemas.STRING}
     return decode_missing_hits(read_ranges(ranges, read, schema, tags).withColumns(texts)).select(*tags, *columns)

@@ -71,7 +71,8 @@ def test_ranges_share_out_every_line_exactly_once(tmp_path, monkeypatch, codec,
     size, found, earlier = (tmp_path / path).stat().st_size, [], 0
     for number in range(-(-size // step)):
         reader = RangeText(Range(f"file:{path}", size, step, number))
-        for before, lines in line_blocks(reader):
+        for before, position, lines in line_blocks(reader):
+            assert RangeText(reader.place).read(position, len(lines)) in (lines, lines[:-1])
             found += enumerate(lines.decode().split("\n")[:-1], earlier + before)
         earlier = len(found) if reader.is_split else 0
     assert sorted(found) == list(enumerate(text.removesuffix("\n").split("\n") if text else []))

@@ -4,11 +4,14 @@ import re
 from collections import Counter
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from strandwise.operators import balancing
 from strandwise.operators.containment import contained_pairs
+from strandwise.operators.delivery import HitTable
+from strandwise.operators.regions import merge_regions
 from strandwise.operators.sweep import Sweep, containment_join
 from strandwise.plans import annotation
 from strandwise.sources.workspace import materialize
@@ -58,12 +61,28 @@ def test_a_long_region_in_which_many_hits_start_but_none_ends_stands_alone(spark
 
 def test_hits_travel_about_once_and_not_at_all_if_few_regions_want_them(spark):
     def travelling(regions):
-        return Sweep.plan(regions, hits_with(spark, "id * 67")).packs.select(F.sum("size")).first()[0]
+        return Sweep.plan(regions, HitTable.of(hits_with(spark, "id * 67"))).packs.select(F.sum("size")).first()[0]
 
     assert travelling(regions_at(spark, 20_000, "id * 500", "5000")) < 1.1 * 150_000
     assert travelling(regions_at(spark, 100, "id * 100000", "200")) < 1000
 
 
+def test_no_range_is_sent_more_hits_than_a_task_may_hold(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(balancing, "RANGE_ROWS", 10_000)
+    regions = regions_at(spark, 3000, "if(id < 200, id * 50000, 20000000 + id)", "9")
+    packs = Sweep.plan(regions, HitTable.of(hits_with(spark, "id * 67"))).packs
+    assert packs.groupBy("range_no").sum("size").agg(F.max("sum(size)")).first()[0] < 1.2 * 10_000
+
+
+def test_merged_regions_reach_the_sweep_as_the_sorted_runs_that_the_merge_left(spark):
+    sites = regions_at(spark, 30_000, "pmod(hash(id), 9000000)", "200")
+    strand = "if(region_start % 2 = 0, '+', '-') AS region_strand"
+    merged = merge_regions(sites.selectExpr("*", "'r' AS region_id", "1D AS region_score", strand), [])
+    pieces = Sweep.plan(merged, HitTable.of(hits_with(spark, "id * 67"))).pieces
+    starts = pieces.where("region_start div 65536 = region_end div 65536").toArrow()["region_start"]
+    assert len(starts) > 20_000 and (np.diff(starts) < 0).sum() < merged.rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("job", [annotation.annotate_regions, annotation.annotate_merged_regions])
 def test_one_scan_and_one_unsorted_shuffle_feed_both_the_files_and_the_result(spark, data_dir, tmp_path, job):
     before = scratch_files(spark)
