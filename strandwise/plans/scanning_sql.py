@@ -60,6 +60,24 @@ SELECT chrom, chunk_start + generate_subscripts(letters, 1) - 1 AS pos, unnest(l
 FROM (SELECT *, string_split(upper(seq), '') AS letters FROM genome)
 """
 
+# A repeat is a run of positions whose letter comes again a period later, with only known bases between.
+REPEAT_MASKS = f"""
+WITH known AS MATERIALIZED (
+    SELECT *, pos - row_number() OVER (PARTITION BY chrom ORDER BY pos) AS stretch
+    FROM ({GENOME_LETTERS}) WHERE letter IN ('A', 'C', 'G', 'T')),
+recurring AS (
+    SELECT chrom, period, pos, pos - row_number() OVER (PARTITION BY chrom, period ORDER BY pos) AS run
+    FROM (SELECT chrom, stretch, letter, pos - period AS pos, period FROM known, range(1, 7) AS periods(period))
+    JOIN known USING (chrom, stretch, letter, pos)),
+masked AS (
+    SELECT chrom, pos, min(period) AS period, pos - row_number() OVER (PARTITION BY chrom ORDER BY pos) AS run
+    FROM (SELECT chrom, period, unnest(range(min(pos), max(pos) + period + 1)) AS pos
+          FROM recurring GROUP BY chrom, period, run HAVING count(*) + period >= greatest(12, 3 * period))
+    GROUP BY chrom, pos)
+SELECT chrom, min(pos) AS mask_start, max(pos) + 1 AS mask_end, min(period)::INT AS least_period
+FROM masked GROUP BY chrom, run
+"""
+
 # The maximal stretches of known bases, whatever chunks they came in.
 KNOWN_RUNS = f"""
 SELECT chrom, min(pos) AS run_start, string_agg(letter, '' ORDER BY pos) AS letters
