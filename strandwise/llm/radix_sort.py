@@ -69,12 +69,16 @@ def _counting_pass(placed: DataFrame, digit: str, block: str, blocks: int) -> Da
     dealt = placed.selectExpr("*", f"int({block}) AS block", f"int({digit}) AS digit")
     totals = dealt.groupBy("digit").count().toArrow().sort_by("digit")
     sizes = totals["count"].to_numpy()
-    smaller = pa.table({"digit": totals["digit"], "smaller": np.cumsum(sizes) - sizes})
-    earlier = "sum(count) OVER (PARTITION BY digit ORDER BY block) - count"
+    # A digit has one count per block at most, and digits are dealt out so that tasks add up equally many.
+    counts = np.minimum(sizes, blocks)
+    shares = ((np.cumsum(counts) - counts) // max(blocks, counts.sum() // blocks + 1)).astype(np.int32)
+    smaller = pa.table({"digit": totals["digit"], "smaller": np.cumsum(sizes) - sizes, "share": shares})
+    earlier = "sum(count) OVER (PARTITION BY share, digit ORDER BY block) - count"
     offsets = (
         dealt.groupBy("digit", "block")
         .count()
         .join(F.broadcast(placed.sparkSession.createDataFrame(smaller)), "digit")
+        .repartitionById(int(shares.max(initial=0)) + 1, "share")
         .selectExpr("block", "digit", f"smaller + {earlier} AS offset")
     )
     # An offset has no position, so it sorts just before the rows that count on from it.
