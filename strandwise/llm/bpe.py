@@ -69,7 +69,8 @@ def encode(
 
     A word that is a token stays whole. In any other, the neighbours of lowest rank merge first, the
     leftmost on a tie. A null or empty text has no tokens. Every row gives one row, whatever its id and
-    however often it repeats. Other columns are ignored, and an output replaces a carried column of its name.
+    however often it repeats, and no rows give none. Other columns are ignored, and an output replaces a carried
+    column of its name.
     """
     spark = docs.sparkSession
     limit_arrow_batches(spark)

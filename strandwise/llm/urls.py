@@ -35,7 +35,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path
     starts with its own. The longest rule wins, then that with the longer host, then ``block``. Where none
     fits, ``rule`` is null and the verdict is ``default``. A rule's null path is empty; a rule without a host
-    or a known verdict is ignored. Repeated rows each get their answer, and other columns are ignored.
+    or a known verdict is ignored. Repeated rows each get their answer, other columns are ignored, and no pages
+    give no rows.
     """
     precedence = "length(host || path) AS size, length(host) AS reach"
     rules = scratch_table(

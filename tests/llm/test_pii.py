@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strandwise.llm import jobs, pii
 from strandwise.llm.boosting import BoostedTrees
-from strandwise.llm.pii_candidates import KINDS
+from strandwise.llm.pii_candidates import KINDS, candidates
 from strandwise.llm.pii_examples import corpus_examples, made_up_examples
 from tests.llm.corpus import ODD_ROWS, assert_extras_pass_through, assert_no_python, documents
 from tests.llm.unseen_sentences import unseen_sentences
@@ -103,6 +103,20 @@ def test_added_spans_in_sentences_and_forms_that_training_never_saw(spark, model
     assert len(found & wanted) >= 0.9 * max(len(wanted), len(found))
 
 
+def test_selected_spans_equal_a_plain_choice_among_the_candidates(spark, model):
+    examples = made_up_examples(spark, 400, seed=2).select("text", candidates(F.col("text")).alias("proposed"))
+    rows = pii.find_personal_data(examples, model).collect()
+    proposed = [it for row in rows for it in row.proposed]
+    features = np.hstack([[it.features for it in proposed], model.cues.features([it.context for it in proposed])])
+    chances = iter(model.trees.probabilities(features))
+    for row in rows:
+        selected = [it for it in row.proposed if next(chances) >= model.thresholds[it.kind] or it.certain]
+        extents = {(it.start, it.end) for it in selected}
+        outermost = {(a, b) for a, b in extents if sum(start <= a and b <= end for start, end in extents) == 1}
+        certain = {(it.start, it.end) for it in selected if it.certain}
+        assert {(it.start, it.end) for it in row.spans} == outermost | certain
+
+
 def test_the_corpus_gives_prose_and_only_look_alikes_that_are_surely_harmless(spark):
     harmless, mixed = "key 3f9a1234567890bc or 4111111111111112", "from a@b.co, 1234567890123456"
     texts = ["völlig harmlose wörter", harmless, mixed, "ring 020 7946 0958", "jo at example dot org", None]
