@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,11 +97,21 @@ class HitHistogram:
         start, end = (self.hits_before(regions["chrom"], regions[name]) for name in ("region_start", "region_end"))
         return (1 + np.maximum(end - start, 0)) * np.asarray(regions["cost"])
 
-    def total_work(self, regions: DataFrame) -> float:
-        def add_up(batches: _Batches) -> _Batches:
-            yield pa.record_batch({"work": [float(sum(self.work(batch).sum() for batch in batches))]})
+    def possible_borders(self, regions: DataFrame) -> pa.Table:
+        """Places that stand for a ``weight`` of the work of regions with ``REGION_KEY`` and ``cost``, in one pass.
 
-        return pc.sum(regions.mapInArrow(add_up, "work double").toArrow()["work"], min_count=0).as_py()
+        There are ``MAX_MARKS`` at most, and a few more for every ``RANGE_ROWS`` of work.
+        """
+        partitions = max(regions.rdd.getNumPartitions(), 1)
+        wanted = min(MAX_MARKS // partitions, MARKS_PER_RANGE * task_count(regions.sparkSession)) + 1
+        largest = RANGE_ROWS * MAX_RANGES / MAX_MARKS
+
+        def pick(batches: _Batches) -> _Batches:
+            if batches := [batch for batch in batches if batch.num_rows]:
+                yield _evenly_spaced(pa.concat_batches(batches), self, wanted, largest)
+
+        schema = regions.select(REGION_KEY).schema.add("cell", "long").add("weight", "double")
+        return regions.mapInArrow(pick, schema).toArrow()
 
 
 @dataclass(frozen=True)
@@ -114,22 +123,14 @@ class Borders:
     cells: np.ndarray
 
     @classmethod
-    def draw(cls, regions: DataFrame, histogram: HitHistogram, work: float, hit_count: float) -> "Borders":
-        """Share out the ``work`` of regions with ``REGION_KEY`` and ``cost``, and the reading of ``hit_count`` hits."""
-        ranges = range_count(regions, work + hit_count)
-        unit = max(work / min(MAX_MARKS, MARKS_PER_RANGE * ranges), 1)
-
-        def pick(batches: _Batches) -> _Batches:
-            return (_every_unit(batch, histogram, unit) for batch in batches if batch.num_rows)
-
-        picked = regions.mapInArrow(pick, regions.select(REGION_KEY).schema.add("cell", "long")).toArrow()
+    def draw(cls, picked: pa.Table, histogram: HitHistogram, hit_count: float, ranges: int) -> "Borders":
+        """Share out the work of :meth:`HitHistogram.possible_borders`, and the reading of ``hit_count`` hits."""
         # Marks count too, or one range could be handed all the hits of a stretch with few regions.
-        marks, zeros = histogram.marks, np.zeros(len(histogram.marks), np.int64)
-        marks = pa.table([marks["motif_chrom"], marks["motif_start"], zeros, zeros, zeros], schema=picked.schema)
+        work = np.sum(picked["weight"])
         to_fit_memory = work * hit_count / max(ranges * RANGE_ROWS - hit_count, work, 1)
-        reading = max(min(hit_count, INPUT_SHARE * work), to_fit_memory)
-        weights = np.repeat([unit, reading / max(len(marks), 1)], [len(picked), len(marks)])
-        points = pa.concat_tables([picked, marks]).append_column("weight", [weights])
+        marks, zeros = histogram.marks.select(HIT_PLACE[:2]), np.zeros(len(histogram.marks), np.int64)
+        weights = zeros + max(min(hit_count, INPUT_SHARE * work), to_fit_memory) / max(len(marks), 1)
+        points = pa.concat_tables([picked, pa.table([*marks.columns, zeros, zeros, zeros, weights], picked.schema)])
         points = points.sort_by([(name, "ascending") for name in _BORDER])
 
         passed = np.cumsum(points["weight"])
@@ -163,11 +164,13 @@ def range_count(rows: DataFrame, work: float) -> int:
     return min(MAX_RANGES, max(task_count(rows.sparkSession), int(work // RANGE_ROWS) + 1))
 
 
-def _every_unit(regions: pa.RecordBatch, histogram: HitHistogram, unit: float) -> pa.RecordBatch:
-    """A possible border after every ``unit`` of work."""
+def _evenly_spaced(regions: pa.RecordBatch, histogram: HitHistogram, wanted: int, largest: float) -> pa.RecordBatch:
+    """The ``wanted`` number of possible borders, or more if the weight of each would exceed ``largest``."""
     work = histogram.work(regions)
     passed = np.cumsum(work)
-    points = np.arange(np.random.default_rng(regions["serial"][0].as_py()).random() * unit, passed[-1], unit)
+    count = int(max(min(wanted, passed[-1]), passed[-1] / largest)) + 1
+    unit = passed[-1] / count
+    points = unit * (np.arange(count) + np.random.default_rng(regions["serial"][0].as_py()).random())
     rows = np.searchsorted(passed[:-1], points, "right")
     picked = regions.select(REGION_KEY).take(rows)
 
@@ -175,4 +178,5 @@ def _every_unit(regions: pa.RecordBatch, histogram: HitHistogram, unit: float) -
     cell = last - ((passed[rows] - points) / work[rows] * (last - first + 1)).astype(np.int64)
     # A region is cut only at a mark that lies wholly inside it. So no piece has to ask whether another has a hit.
     mark_ends = np.append(histogram.marks["motif_end"], 0)[np.maximum(cell - 1, 0)]
-    return picked.append_column("cell", pa.array(cell * ((cell > first) & (mark_ends <= picked["region_end"]))))
+    cell *= (cell > first) & (mark_ends <= picked["region_end"])
+    return picked.append_column("cell", pa.array(cell)).append_column("weight", pa.repeat(unit, count))

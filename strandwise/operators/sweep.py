@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from strandwise import schemas
 from strandwise.functions.positions import SortedPlaces, ascending
-from strandwise.operators.balancing import REGION_KEY, Borders
+from strandwise.operators.balancing import REGION_KEY, Borders, range_count
 from strandwise.operators.delivery import HitSource, HitTable, Opener
 from strandwise.sources.workspace import materialize
 
@@ -88,10 +88,10 @@ class Sweep:
         added = {"cost": f"double({cost})", "track": f"bigint({track})", "tie_break": "xxhash64(*)"}
         keyed = regions.selectExpr("*", *[f"{sql} AS {name}" for name, sql in added.items()])
         keyed = keyed.withColumn("serial", F.monotonically_increasing_id())
-        outline = keyed.select(*REGION_KEY, "cost")
-        work = hits.histogram.total_work(outline)
+        picked = hits.histogram.possible_borders(keyed.select(*REGION_KEY, "cost"))
+        work = np.sum(picked["weight"])
         hits, hit_count = hits.narrowed(regions.select(REGION_KEY[:3]), work)
-        borders = Borders.draw(outline, hits.histogram, work, hit_count)
+        borders = Borders.draw(picked, hits.histogram, hit_count, range_count(regions, work + hit_count))
 
         @F.arrow_udf(_PIECES)
         def cut(chrom: pa.Array, start: pa.Array, end: pa.Array, serial: pa.Array) -> pa.Array:

@@ -7,6 +7,8 @@ is doubled, and tab, line feed, carriage return, NUL and ``%`` are percent-encod
 
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 from strandwise import schemas
@@ -40,9 +42,16 @@ def decoded(name: str) -> str:
     return f"CASE WHEN {quoted} THEN {inner} WHEN {name} NOT IN ({nulls}) THEN {name} END"
 
 
-def decode_name(field: str) -> str:
-    """In a task: :func:`decoded` for one field that cannot be null."""
-    return unquote(field[1:-1].replace('""', '"')) if len(field) > 1 and field[0] == field[-1] == '"' else field
+def decode(written: pa.Array, name: str) -> pa.Array:
+    """In a task: what :func:`decoded` gives for the fields of column ``name``."""
+    is_null, is_quoted = pc.equal(written, ""), pc.starts_with(written, '"')
+    if name == "motif_alt_id":
+        is_null = pc.or_(is_null, pc.equal(written, MISSING))
+    if is_quoted.true_count:
+        quoted = written.filter(is_quoted).dictionary_encode()
+        texts = pa.array(map(_unquoted, quoted.dictionary.to_pylist()), pa.string())
+        written = pc.replace_with_mask(written, is_quoted, texts.take(quoted.indices))
+    return pc.if_else(is_null, None, written) if is_null.true_count else written
 
 
 def on_one_line(text: str) -> str:
@@ -61,6 +70,10 @@ def joined(schema: StructType, missing: str = "", infinity: str | None = None) -
     return rf"concat_ws('\t', {', '.join(f'coalesce({field(name)}, {missing!r})' for name in schema.names)})"
 
 
+def _unquoted(field: str) -> str:
+    return unquote(field[1:-1].replace('""', '"')) if field.endswith('"', 1) else field
+
+
 def _replaced(text: str, replacements: dict[str, str]) -> str:
     for old, new in replacements.items():
         text = f"replace({text}, '{old}', '{new}')"

@@ -53,10 +53,10 @@ def parse_hit_lines(block: bytes) -> tuple[pa.Table, np.ndarray]:
             null_values=[],
         ),
     )
-    ends_line = np.isin(np.frombuffer(block, np.uint8), list(b"\r\n"))
+    data = np.frombuffer(block, np.uint8)
+    ends_line = (data == ord("\n")) | (data == ord("\r"))
     offsets = np.append(np.flatnonzero(~ends_line & np.append(True, ends_line)[:-1]), len(block))
     lines = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block))
 
-    written = places["motif_chrom"].combine_chunks().dictionary_encode()
-    chroms = pa.array(map(fields.decode_name, written.dictionary.to_pylist()), pa.string()).take(written.indices)
+    chroms = fields.decode(places["motif_chrom"].combine_chunks(), "motif_chrom").fill_null("")
     return pa.table([chroms, *places.columns[1:], pc.ascii_rtrim(lines, "\r\n")], HIT_LINES.names), offsets

@@ -118,8 +118,7 @@ def read_tagged(ranges: DataFrame, tags: Sequence[str], columns: Sequence[str] =
     def read(text: RangeText) -> Iterator[pa.RecordBatch]:
         return (batch for block in line_blocks(text) for batch in _parse(block.text, wanted).to_batches())
 
-    texts = {field.name: F.expr(fields.decoded(field.name)) for field in schema if field.dataType == schemas.STRING}
-    return decode_missing_hits(read_ranges(ranges, read, schema, tags).withColumns(texts)).select(*tags, *columns)
+    return read_ranges(ranges, read, schema, tags).select(*tags, *columns)
 
 
 def decode_missing_hits(region_hits: DataFrame) -> DataFrame:
@@ -151,10 +150,17 @@ def _parse(block: bytes, schema: pa.Schema) -> pa.Table:
     except pa.ArrowInvalid:
         # Other programs leave a tab as it is inside quotes.
         rows = read(pa.BufferReader(_QUOTED_FIELD.sub(lambda field: field[0].replace(b"\t", b"%09"), block)))
-    return pa.table({name: _scores(rows[name]) if name == "region_score" else rows[name] for name in schema.names})
+    holds_hit = pc.greater_equal(rows["motif_start"], 0)
 
+    def typed(name: str, values: pa.Array) -> pa.Array:
+        if values.type == pa.string():
+            values = _scores(values) if name == "region_score" else fields.decode(values, name)
+        return pc.if_else(holds_hit, values, None) if name in schemas.HITS.names else values
 
-def _scores(texts: pa.ChunkedArray) -> pa.Array:
-    distinct = texts.combine_chunks().dictionary_encode()
+    return pa.table({name: typed(name, rows[name].combine_chunks()) for name in schema.names})
+
+
+def _scores(texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
     is_number = pc.match_substring_regex(distinct.dictionary, f"^(?i:{NUMBER}|-?inf(?:inity)?|nan)$")
     return pc.if_else(is_number, distinct.dictionary, None).cast(pa.float64()).take(distinct.indices)
