@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.functions.columns import along_strand, dna_word
@@ -43,8 +43,7 @@ def background_model(genome: DataFrame) -> DataFrame:
         "A + C + G + T AS total",
         "stack(4, 'A', A, A + T, 'C', C, C + G, 'G', G, C + G, 'T', T, A + T) AS (base, base_count, paired)",
     )
-    prior = f"{BACKGROUND_PSEUDOCOUNT}D"
-    return bases.selectExpr("base", "base_count", f"(paired / 2 + {prior} / 4) / (total + {prior}) AS freq")
+    return bases.select("base", "base_count", _strand_averaged(F.col("paired"), F.col("total")).alias("freq"))
 
 
 def base_frequencies(genome: DataFrame) -> Background:
@@ -52,6 +51,16 @@ def base_frequencies(genome: DataFrame) -> Background:
     return tuple(row.freq for row in sorted(background_model(genome).collect()))
 
 
+def background_of(gc_bases: int, known_bases: int) -> Background:
+    """:func:`base_frequencies` from the two counts that they depend on."""
+    weak, strong = (_strand_averaged(paired, known_bases) for paired in (known_bases - gc_bases, gc_bases))
+    return weak, strong, strong, weak
+
+
+def _strand_averaged[Number: (float, Column)](paired: Number, total: Number) -> Number:
+    return (paired / 2 + BACKGROUND_PSEUDOCOUNT / 4) / (total + BACKGROUND_PSEUDOCOUNT)
+
+
 def markov_background(genome: DataFrame, max_length: int = 6) -> DataFrame:
     """The count and strand-averaged frequency of every word of up to ``max_length`` letters."""
     lengths = range(1, max_length + 1)

@@ -63,13 +63,13 @@ def enrichment_from_stored_hits(spark: SparkSession, data_dir: str, output: str
 def _compare_and_export(
     spark: SparkSession, data: DataFolder, find_hits: Callable[[], DataFrame], output: str
 ) -> DataFrame:
-    design = data.design
-
-    def quarantine() -> None:
-        design.rejected(data["regions"]).write.parquet(f"{output}/rejected_regions")
-
-    merged, hits, _ = run_together(spark, lambda: data.merged_sets, find_hits, quarantine)
-    return export_enrichment(compare(design, merged, hits), design.comparisons, f"{output}/results")
+    merged, hits = run_together(spark, lambda: data.merged_sets, find_hits)
+    enrichment, _ = run_together(
+        spark,
+        lambda: export_enrichment(compare(data.design, merged, hits), data["comparisons"], f"{output}/results"),
+        lambda: data.design.rejected(data["regions"]).write.parquet(f"{output}/rejected_regions"),
+    )
+    return enrichment
 
 
 def enriched_motif_targets(spark: SparkSession, data_dir: str, fdr: float = FALSE_DISCOVERY_RATE) -> DataFrame:

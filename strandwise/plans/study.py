@@ -10,7 +10,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,11 +114,14 @@ class _StudyRun:
 
     def run(self) -> StudyOutputs:
         if self.inputs.comparisons is None:
-            self._scan()
+            self._import_scan_inputs()
         else:
             groups = _checked_groups(self.inputs.comparisons)
-            _, regions = run_together(self.spark, self._scan, self._import_regions)
+            _, regions = run_together(self.spark, self._import_scan_inputs, self._import_regions)
             self._report(groups, self._compare(groups, regions))
+        hits = Export("motifs/allmotifs.bed", None, None, self._hit_file)
+        database = Export("motifs/allmotifs.meme", None, None, f"{self.outputs.folders['database']}/motifs.meme")
+        self.outputs.exports[:0] = database, hits
         manifest = tsv.format_lines(Export._fields, self.outputs.exports)
         self.files.publish_text(f"{self.root}/manifest.tsv", manifest, f"{self.root}/earlier")
         return self.outputs
@@ -177,15 +180,20 @@ class _StudyRun:
             *_, self.outputs.folders["regions"] = store.folders().values()
         return store.read("regions", schemas.struct(schemas.REGIONS, source=schemas.STRING)).drop("source")
 
-    def _scan(self) -> None:
+    def _import_scan_inputs(self) -> None:
         run_together(
             self.spark,
             partial(self._import, "genome", "fasta_lines", self._import_genome),
             partial(self._import, "motifs", "meme_files", self._import_motifs),
         )
-        sources, folders = [self.fingerprints["genome"], self.fingerprints["motifs"]], self.outputs.folders
-        made_from = {"database": sources, "scan": [*sources, asdict(self.settings)]}
-        stale = [stage for stage, fingerprint in made_from.items() if not self._is_current(stage, fingerprint)]
+        sources = [self.fingerprints["genome"], self.fingerprints["motifs"]]
+        self.fingerprints |= {"database": sources, "scan": [*sources, asdict(self.settings)]}
+
+    @cached_property
+    def _hit_file(self) -> str:
+        """The scan runs when its hits are first wanted, so that regions are extended and merged meanwhile."""
+        folders = self.outputs.folders
+        stale = [stage for stage in ("database", "scan") if not self._is_current(stage, self.fingerprints[stage])]
         if stale:
             genome = self._table("genome", "genome", schemas.GENOME)
             catalog = self._table("motifs", "catalog", schemas.MOTIFS)
@@ -196,10 +204,7 @@ class _StudyRun:
             }
             run_together(self.spark, *[partial(self._redo, stage, fills[stage]) for stage in stale])
         self.outputs.hits = self._table("scan", "hits", schemas.HITS)
-        self.outputs.exports += [
-            Export("motifs/allmotifs.meme", None, None, f"{folders['database']}/motifs.meme"),
-            Export("motifs/allmotifs.bed", None, None, f"{folders['scan']}/hits.bed"),
-        ]
+        return f"{folders['scan']}/hits.bed"
 
     def _compare(self, groups: dict[str, list[Group]], regions: DataFrame) -> dict[str, str]:
         """Redo, in one batch, the comparisons that are damaged or out of date. Return the folder of each."""
@@ -228,18 +233,22 @@ class _StudyRun:
         comparisons = self.inputs.comparisons.where(F.col("comparison").isin(stale))
         design = Design(comparisons, broadcast_if_small(self._table("genome", "sizes", _SIZES)))
         merged, unmerged = (GroupFiles(self.spark, f"{folder}/{kind}_region_hits") for kind in ("merged", "unmerged"))
-        extended, groups, lines = run_together(
+
+        def extend_and_merge() -> tuple[DataFrame, DataFrame]:
+            extended = materialize(design.extended_sets(regions))
+            return extended, merge_regions(extended, schemas.REGION_SET)
+
+        lines, (extended, sets), groups = run_together(
             self.spark,
-            partial(materialize, design.extended_sets(regions)),
+            lambda: hit_file_source(self.spark, self._hit_file, f"{self.root}/hit_index"),
+            extend_and_merge,
             design.groups_of_sets,
-            partial(hit_file_source, self.spark, f"{self.outputs.folders['scan']}/hits.bed", f"{self.root}/hit_index"),
         )
 
         def write(table: str, rows: DataFrame) -> None:
             rows.write.partitionBy("comparison").parquet(f"{folder}/{table}")
 
         def merge_and_test() -> None:
-            sets = merge_regions(extended, schemas.REGION_SET)
             found = exported_region_hits(sets, groups, lines, merged, counted=True)
             table = materialize(compare_counts(design, materialize(count_regions(found, schemas.REGION_SET))))
             export = partial(tsv.write_enrichment, table, comparisons, f"{folder}/results")
