@@ -73,7 +73,7 @@ class FileSystem:
         return [self._fs.resolvePath(place).toString() for place in places]
 
     def remove_scratch(self, folder: str) -> None:
-        """For :func:`~strandwise.sources.workspace.scratch_scope` alone, which passes only folders that it made."""
+        """For :mod:`strandwise.sources.workspace` alone, which passes only folders that it made."""
         self._fs.delete(self._path(folder), True)
 
     def usage(self, folder: str) -> tuple[int, int]:

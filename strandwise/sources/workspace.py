@@ -1,18 +1,21 @@
 """Shared storage for intermediate results, which must outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise.session import is_local
 from strandwise.sources.files import FileSystem
 
-# The folders that the innermost open scope has made.
-_made: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+# The scratch folders that this process has made outside any scope, and those of the innermost open scope.
+_unscoped: list[tuple[FileSystem, str]] = []
+_made: ContextVar[list[tuple[FileSystem, str]]] = ContextVar("scratch folders", default=_unscoped)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,23 +41,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the scratch tables and checkpoints that were made inside it.
 
     Nothing else is touched: no output, and no scratch folder of another thread or run. Whatever is to outlive
-    the block must be written with :func:`write_table` or to files.
+    the block must be written with :func:`write_table` or to files. Scratch tables that are made outside any
+    scope go when the process ends.
     """
-    made: list[str] = []
+    made: list[tuple[FileSystem, str]] = []
     outer = _made.set(made)
     try:
         yield
     finally:
         _made.reset(outer)
-        for folder in made:
-            FileSystem(spark, folder).remove_scratch(folder)
+        _release(made)
+
+
+def _release(made: list[tuple[FileSystem, str]]) -> None:
+    for files, folder in made:
+        files.remove_scratch(folder)
+
+
+@atexit.register
+def _release_unscoped() -> None:
+    # If the JVM has gone first, the folders stay.
+    with suppress(Py4JError, ConnectionError):
+        _release(_unscoped)
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
-    """A new path in the shared folder, which belongs to the current :func:`scratch_scope` if there is one."""
+    """A new path in the shared folder, which belongs to the current :func:`scratch_scope`."""
     folder = output_folder(spark, None, label)
-    if (made := _made.get()) is not None:
-        made.append(folder)
+    _made.get().append((FileSystem(spark, folder), folder))
     return folder
 
 
@@ -62,8 +76,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
-    if (made := _made.get()) is not None:
-        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    if (made := _made.get()) is not _unscoped:
+        folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        made.append((FileSystem(rows.sparkSession, folder), folder))
     return stored
 
 
