@@ -69,8 +69,10 @@ def assign_sites(regions: DataFrame, gene_file: str = GENE_FILE, genic_distance:
 def _reaching(genes: DataFrame, sites: DataFrame, margin: int) -> DataFrame:
     """The genes within ``margin`` of each tile. Of those that look alike from inside it, only the winner is kept."""
     last_sites = lookup(sites.groupBy("chrom").agg(F.max("anchor").alias("last_site")))
-    low, high = f"greatest(gene_start - {margin}, 0)", f"least(gene_end - 1, last_site - {margin}) + {margin + 1}"
-    within = genes.drop("tile").join(last_sites, "chrom").where(f"{low} < {high}")
+    low = f"greatest(gene_start - {margin}, 0)"
+    # A gene is not followed past the last site, but one that starts beyond it may still be the nearest in its tile.
+    high = f"greatest(least(gene_end - 1, last_site - {margin}) + {margin}, {low}) + 1"
+    within = genes.drop("tile").join(last_sites, "chrom")
     origin = f"tile * {GENE_TILE}"
     before, after = -margin - 1, GENE_TILE + margin + 1
     clipped = [f"greatest(gene_start - {origin}, {before})", f"least(gene_end - {origin}, {after})"]

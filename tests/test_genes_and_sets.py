@@ -28,6 +28,7 @@ def test_sites_take_the_gene_that_all_pairs_would_give(spark, tmp_path, monkeypa
     rows += [region(rng.choice(["a.bed", "b/c.bed"]), 5, [0, 1, 1, 2, 40]) for _ in range(1500)]
     rows += [(genes.GENE_FILE, "dense", 2900, 2**63 - 1, "endless", None, strand) for strand in "+-"]
     rows += [("a.bed", "sparse", 10**15, 10**15 + 1, "far", None, "+"), *rows[::7]]
+    rows += [(path, "late", start, start + 5, None, None, "+") for path, start in [("a.bed", 9), (genes.GENE_FILE, 99)]]
     folder = write_tables(tmp_path, {"regions": rows})
 
     assigned = annotation.assign_sites_to_genes(spark, folder, f"{tmp_path}/out")
