@@ -13,9 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from strandwise.session import is_local
 from strandwise.sources.files import FileSystem
 
-# The scratch folders that this process has made outside any scope, and those of the innermost open scope.
-_unscoped: list[tuple[FileSystem, str]] = []
-_made: ContextVar[list[tuple[FileSystem, str]]] = ContextVar("scratch folders", default=_unscoped)
+_Folders = list[tuple[FileSystem, str]]
+
+
+class _Made:
+    """The scratch folders that this process has made: ``unscoped``, and in the ``current`` innermost scope."""
+
+    def __init__(self) -> None:
+        self.unscoped: _Folders = []
+        self.current = ContextVar("scratch folders", default=self.unscoped)
+
+    def __reduce__(self) -> tuple:
+        # Task code travels by value and may bring this along. A task owns no folder.
+        return _Made, ()
+
+
+_made = _Made()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,16 +57,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     the block must be written with :func:`write_table` or to files. Scratch tables that are made outside any
     scope go when the process ends.
     """
-    made: list[tuple[FileSystem, str]] = []
-    outer = _made.set(made)
+    made: _Folders = []
+    outer = _made.current.set(made)
     try:
         yield
     finally:
-        _made.reset(outer)
+        _made.current.reset(outer)
         _release(made)
 
 
-def _release(made: list[tuple[FileSystem, str]]) -> None:
+def _release(made: _Folders) -> None:
     for files, folder in made:
         files.remove_scratch(folder)
 
@@ -62,13 +75,13 @@ def _release(made: list[tuple[FileSystem, str]]) -> None:
 def _release_unscoped() -> None:
     # If the JVM has gone first, the folders stay.
     with suppress(Py4JError, ConnectionError):
-        _release(_unscoped)
+        _release(_made.unscoped)
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     """A new path in the shared folder, which belongs to the current :func:`scratch_scope`."""
     folder = output_folder(spark, None, label)
-    _made.get().append((FileSystem(spark, folder), folder))
+    _made.current.get().append((FileSystem(spark, folder), folder))
     return folder
 
 
@@ -76,7 +89,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
-    if (made := _made.get()) is not _unscoped:
+    if (made := _made.current.get()) is not _made.unscoped:
         folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
         made.append((FileSystem(rows.sparkSession, folder), folder))
     return stored

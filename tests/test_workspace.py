@@ -5,6 +5,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from strandwise.session import run_together
 from strandwise.sources.workspace import materialize, output_folder, scratch_scope, scratch_table, write_table
@@ -32,6 +33,10 @@ def test_a_scope_removes_only_its_own_scratch_even_after_a_failure(spark):
     assert earlier.count() == kept.count() == 3
 
 
+def test_task_code_may_refer_to_a_module_that_makes_scratch_tables():
+    assert cloudpickle.loads(cloudpickle.dumps(materialize)).__name__ == "materialize"
+
+
 def test_other_scratch_tables_go_when_the_process_ends(tmp_path):
     (tmp_path / "scratch-of-another-run").mkdir()
     subprocess.run([sys.executable, "-c", SHORT_RUN, tmp_path], cwd=Path(__file__).parents[1], check=True, timeout=300)
