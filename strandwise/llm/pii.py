@@ -6,6 +6,8 @@ A corpus is processed by built-in Spark functions alone, row by row and without
 """
 
 import codecs
+import json
+import sys
 from dataclasses import dataclass
 from itertools import compress
 
@@ -17,6 +19,7 @@ from strandwise.llm.boosting import BoostedTrees
 from strandwise.llm.expressions import let, running
 from strandwise.llm.pii_candidates import KINDS, candidates, kind_name
 from strandwise.llm.pii_cues import CLOSENESS, Cues
+from strandwise.sources.workspace import scratch_table
 
 TRAINING_CANDIDATES = 50_000
 PRECISION = 0.98
@@ -49,14 +52,17 @@ def fit_span_model(
     right = F.exists(alike, lambda known: (known["start"] == start) & (known["end"] == end))
     within = F.exists(alike, lambda known: (known["start"] <= start) & (known["end"] >= end))
     labelled = proposed.where(right.eqNullSafe(within)).withColumn("right", F.coalesce(right, F.lit(False)))
-    rows = labelled.drop("spans").orderBy("draw", "start", "features").limit(max_candidates).collect()
+    drawn = scratch_table(labelled.drop("spans")).orderBy("draw", "start", "features").limit(max_candidates)
+    # As text, the rows take a fraction of the memory that lists would.
+    sides = "transform(context, side -> array_join(side, ',')) AS context"
+    rows = drawn.selectExpr("right", "kind", "certain", "draw", "to_json(features) AS features", sides).collect()
     if not rows:
         raise ValueError("the examples hold no candidate to learn from")
-    forms, labels, kinds, certain, draws = (
-        np.array([row[name] for row in rows]) for name in ("features", "right", "kind", "certain", "draw")
-    )
+    labels, kinds, certain, draws = map(np.array, zip(*[row[:4] for row in rows]))
+    forms = np.stack([np.int16(json.loads(row.features)) for row in rows])
+    contexts = [[tuple(map(sys.intern, filter(None, side.split(",")))) for side in row.context] for row in rows]
 
-    contexts, folds = [row.context for row in rows], draws % FOLDS
+    folds = draws % FOLDS
     features, held = np.pad(forms, [(0, 0), (0, len(CLOSENESS))]), folds == FOLDS - 1
     for own in (folds == fold for fold in range(FOLDS)):
         others = ~(own | held)

@@ -4,6 +4,7 @@ Made-up values are planted in sentences of four languages and in passages of the
 gives them away, with a misleading one further off, or with none. The corpus also supplies its own look-alikes.
 """
 
+import json
 import random
 import re
 from collections.abc import Sequence
@@ -11,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwise.llm.expressions import literal_table
 from strandwise.llm.pii_candidates import candidates, kind_name
 from strandwise.llm.pii_phrases import LANGUAGES, Wording
 from strandwise.llm.pii_values import AMBIGUOUS, HARMLESS, TELLING, choices, made_up, made_up_word
-from strandwise.operators.distribution import task_count
-from strandwise.sources.workspace import scratch_table
+from strandwise.sources.files import FileSystem
+from strandwise.sources.workspace import scratch_folder, scratch_table
 
 EXAMPLES = 16_000
 SAMPLED_DOCUMENTS = 10_000
@@ -25,7 +25,8 @@ PASSAGES = 2_000
 PASSAGE_WORDS = 16
 
 _TOPICS = {"phone": 30, "email": 10, "ip": 5, "card": 4, "code": 24, "amount": 11, "moment": 9, "place": 7}
-_COLUMNS = "text: string, spans: array<struct<kind: string, start: int, end: int>>"
+_EXAMPLES_PER_FILE = 1_000
+_COLUMNS = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
 def corpus_examples(docs: DataFrame, count: int = EXAMPLES, sampled_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
@@ -40,14 +41,12 @@ def corpus_examples(docs: DataFrame, count: int = EXAMPLES, sampled_documents: i
     words = F.lit(rf"(?<!\S)(?:\S{{1,80}}+(?:\s|\z)){{1,{PASSAGE_WORDS}}}")
     passages = sampled.select(F.explode(F.regexp_extract_all("text", words, 0)).alias("text"))
     passages = scratch_table(passages.withColumn("is_plain", ~F.col("text").rlike("[0-9@]")))
-    found = candidates(F.col("text"))
+    plain, others = (passages.where(sort).distinct() for sort in ("is_plain", "NOT is_plain"))
+    plain, others = (some.orderBy(F.xxhash64("text")).limit(PASSAGES) for some in (plain, others))
+    drawn = scratch_table(scratch_table(plain.union(others)).withColumn("found", candidates(F.col("text"))))
 
-    def some(sort: str) -> DataFrame:
-        drawn = passages.where(sort).select("text").distinct().orderBy(F.xxhash64("text")).limit(PASSAGES)
-        return drawn.withColumn("found", found)
-
-    prose = [row.text for row in some("is_plain").where("size(found) = 0").select("text").collect()]
-    settled = some("NOT is_plain").where("forall(found, it -> it.certain OR it.refuted)")
+    prose = sorted(row.text for row in drawn.where("is_plain AND size(found) = 0").select("text").collect())
+    settled = drawn.where("NOT is_plain AND forall(found, it -> it.certain OR it.refuted)")
     certain = F.filter("found", lambda span: span["certain"])
     spans = F.transform(certain, lambda span: F.struct(kind_name(span["kind"]), span["start"], span["end"]))
     return made_up_examples(docs.sparkSession, count, prose=prose).union(settled.select("text", spans))
@@ -55,9 +54,14 @@ def corpus_examples(docs: DataFrame, count: int = EXAMPLES, sampled_documents: i
 
 def made_up_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0, prose: Sequence[str] = ()) -> DataFrame:
     """``text`` and its ``spans`` of ``kind``, ``start`` and ``end``. Passages of ``prose`` surround some values."""
-    draw = random.Random(seed)
-    rows = [_example(draw, prose) for _ in range(count)]
-    return literal_table(spark, rows, _COLUMNS).repartition(task_count(spark))
+    draw, folder = random.Random(seed), scratch_folder(spark, "examples")
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    # As files, the examples stay out of the query plan and need no Python on the executors.
+    for first in range(0, count, _EXAMPLES_PER_FILE):
+        rows = [_example(draw, prose) for _ in range(min(_EXAMPLES_PER_FILE, count - first))]
+        files.write_text(f"{folder}/{first}.json", "\n".join(map(json.dumps, rows)))
+    return spark.read.schema(_COLUMNS).json(folder)
 
 
 def _example(draw: random.Random, prose: Sequence[str]) -> dict:

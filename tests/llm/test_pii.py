@@ -57,11 +57,11 @@ def test_the_report_matches_plain_patterns_and_leaves_clean_texts_alone(spark, d
     texts = dict(rows_of(jobs.load(spark, data_dir, "documents").select("doc_id", "text")))
     rows = rows_of(report)
     assert len(rows) == len(texts)
-    for doc_id, *counts, digest, spans in rows:
+    for doc_id, *counts, digest, spans, n_spans in rows:
         listed = [":".join(map(str, span)) for span in plain_spans(texts[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in listed) for kind in KINDS]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert set(listed) <= set(spans.split(","))
+        assert set(listed) <= set(spans.split(",")) and 2 * n_spans == spans.count(":")
         assert listed or not spans or any(map(is_card, re.findall("[0-9]{16}", texts[doc_id])))
 
 
