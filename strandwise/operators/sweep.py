@@ -20,6 +20,7 @@ from strandwise import schemas
 from strandwise.functions.positions import SortedPlaces, ascending
 from strandwise.operators.balancing import REGION_KEY, Borders, range_count
 from strandwise.operators.delivery import HitSource, HitTable, Opener
+from strandwise.schemas import HIT_PLACE
 from strandwise.sources.workspace import materialize
 
 # Pairs are handed on this many at a time, or fewer if they cost more.
@@ -123,16 +124,22 @@ class Sweep:
 def containment_join(regions: DataFrame, hits: DataFrame | HitSource) -> DataFrame:
     """Each region with each hit wholly inside it, or once with null hit columns; sorted by chromosome and start.
 
-    Repeats on either side multiply.
+    Repeats on either side multiply. All columns of both sides pass through, whatever they are called.
     """
-    hits = hits if isinstance(hits, HitSource) else HitTable.of(hits)
+    names = [*regions.columns, *hits.schema.names]
+    regions = _with_neutral_names(regions, REGION_KEY[:3], "of_region")
+    hits = hits if isinstance(hits, HitSource) else HitTable.of(_with_neutral_names(hits, HIT_PLACE, "of_hit"))
     sweep, columns = Sweep.plan(regions, hits), [*regions.columns, *hits.schema.names]
 
     def join(swept: SweptRange) -> _Batches:
         for pairs in swept.pairs(swept.regions):
             yield from swept.rows(swept.regions, pairs, columns)
 
-    return sweep.run(join, sweep.schema_of(columns))
+    return sweep.run(join, sweep.schema_of(columns)).toDF(*names)
+
+
+def _with_neutral_names(rows: DataFrame, place: Sequence[str], prefix: str) -> DataFrame:
+    return rows.toDF(*[name if name in place else f"{prefix}_{at}" for at, name in enumerate(rows.columns)])
 
 
 def _needs(pieces: DataFrame) -> np.ndarray:

@@ -59,6 +59,12 @@ def test_a_long_region_in_which_many_hits_start_but_none_ends_stands_alone(spark
     assert containment_join(regions_at(spark, 2, "0", "55000"), hits).collect() == [("chr1", 0, 55000, *[None] * 3)] * 2
 
 
+def test_other_columns_pass_through_whatever_they_are_called(spark):
+    regions = regions_at(spark, 1, "0", "10").selectExpr("*", "'t' AS track", "array(1) AS cost", "7 AS serial")
+    joined = containment_join(regions, hits_with(spark, "id * 67").selectExpr("*", "'c' AS cell", "'s' AS salt"))
+    assert joined.select("track", "cost", "serial", "cell", "salt").collect() == [("t", [1], 7, "c", "s")]
+
+
 def test_hits_travel_about_once_and_not_at_all_if_few_regions_want_them(spark):
     def travelling(regions):
         return Sweep.plan(regions, HitTable.of(hits_with(spark, "id * 67"))).packs.select(F.sum("size")).first()[0]
