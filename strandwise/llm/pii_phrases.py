@@ -135,4 +135,5 @@ SPANISH = Wording(
         "moment": "Nació el {} en Lima. | Actualizado el {} | Abierto de {} | Válido hasta el {} | desde el {}",
     },
 )
+# English has the most wording, so it is drawn twice as often.
 LANGUAGES = (ENGLISH, ENGLISH, GERMAN, FRENCH, SPANISH)
