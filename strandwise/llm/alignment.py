@@ -12,13 +12,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandwise.llm import texts
 from strandwise.llm.fragments import Fragment, Groups
-from strandwise.llm.tokenizer_pair import PairEncoder, TokenizerPair, word_starts
+from strandwise.llm.tokenizer_pair import PairEncoder, TokenizerPair
 from strandwise.operators.distribution import task_count
 from strandwise.sources.workspace import scratch_table
 
@@ -60,14 +61,15 @@ def align(
     A text that is null or empty, or that either tokenizer does not reproduce byte for byte, has no tokens. Repeated
     rows and ids are aligned separately, and no rows give none. An output replaces a kept column of its name, and
     other columns are ignored. The result does not depend on ``chunk_bytes`` or ``fan_in``. A stretch without a
-    space is tokenized in one task however long it is, since any cut in it could change its tokens.
+    seam, such as one letter repeated, is tokenized in one task, since any cut in it could change its tokens.
     """
     if chunk_bytes < 1 or fan_in < 2:
         raise ValueError("chunk_bytes must be at least 1, and fan_in at least 2")
     spark = docs.sparkSession
     texts.limit_arrow_batches(spark)
     shared = spark.sparkContext.broadcast(tuple(pair))
-    rows = docs.select(F.struct(*keep).alias("row"), F.concat(F.lit(b" "), texts.utf8("text")).alias("text"))
+    spaced = F.concat(F.lit(" "), F.nullif(F.col("text").cast("string"), F.lit("")))
+    rows = docs.select(F.struct(*keep).alias("row"), texts.utf8(spaced).alias("text"))
 
     def finish(source: DataFrame, fragments: Callable[[_Batches], Iterator]) -> DataFrame:
         def write_out(batches: _Batches) -> _Batches:
@@ -94,7 +96,7 @@ def align(
 
     is_long = F.length("text") > chunk_bytes
     aligned = finish(rows.where(~is_long).selectExpr("*", "0 AS low", "length(text) AS high"), encoded)
-    chunks = scratch_table(_chunks(rows.where(is_long), chunk_bytes))
+    chunks = scratch_table(_chunks(rows.where(is_long), shared, chunk_bytes))
     [(most_parts,)] = chunks.select(F.max("parts")).collect()
     if most_parts:
         dealt = chunks.repartition(task_count(spark), "row_no", "part")
@@ -167,13 +169,14 @@ def _slices(batches: _Batches) -> _Batches:
         yield from (batch[part] for part in texts.bounded_slices(costs, SLICE_BYTES) if batch.num_rows)
 
 
-def _chunks(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+def _chunks(rows: DataFrame, pair: Broadcast, chunk_bytes: int) -> DataFrame:
     """Each byte range as the whole words that it touches (``text``), and where in them it lies: ``low`` to ``high``."""
 
     def cut(batches: _Batches) -> _Batches:
         for row in (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows)):
             data, offsets = texts.flat_bytes(row["text"])
-            starts, borders = word_starts(data, offsets), np.arange(0, len(data), chunk_bytes)
+            starts = TokenizerPair(*pair.value).word_starts(data, offsets)
+            borders = np.arange(0, len(data), chunk_bytes)
             # Of several borders in one word only the first is kept, so that no word is tokenized more than twice.
             words, firsts = np.unique(np.searchsorted(starts, borders, "right") - 1, return_index=True)
             lows, highs, opens = borders[firsts], np.append(borders[firsts][1:], len(data)), starts[words]

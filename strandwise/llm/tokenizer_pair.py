@@ -1,12 +1,11 @@
 """A byte-level BPE tokenizer (A) and a SentencePiece BPE model (B), run on each distinct word only once.
 
-A *word* starts at a space that follows something other than white space. Neither tokenizer joins or looks across
-such a place, so the tokens of a text are exactly those of its words. All texts here start with their space.
+A *word* starts at a *seam*: between two bytes that no token of either vocabulary has side by side. No merge crosses
+such a place, so the tokens of a text are exactly those of its words. Seams are common in any script, also in one
+that is written without spaces.
 """
 
 import os
-import re
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,23 +19,41 @@ from strandwise.llm.texts import cut_bytes, flat_bytes
 # A task keeps the tokens of the words it has seen until they take this much memory.
 MEMORY_BYTES = 24 << 20
 
+# B puts a space before whatever it is given. This keeps that space apart from the word.
+_LEAD = "\n"
+# Text that the usual normalisers would change.
+_PROBE = "e\u0301  \ufb01 "
+
 
 class TokenizerPair(NamedTuple):
-    """Both tokenizers, and for each the bytes that every id stands for."""
+    """Both tokenizers, for each the bytes that every id stands for, and which two bytes make ``seams``."""
 
     byte_level: Tokenizer
     pieces: SentencePieceProcessor
     a_bytes: pa.Array
     b_bytes: pa.Array
+    seams: np.ndarray
 
     @classmethod
     def read(cls, byte_level_path: str, pieces_path: str) -> "TokenizerPair":
         """Load a ``tokenizers`` JSON file and a SentencePiece model. Only the driver needs the files."""
         byte_level, pieces = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(model_file=pieces_path)
-        spellings = _byte_level_bytes(byte_level), _piece_bytes(pieces)
-        if any(re.search(rb"[!-~] ", token) for token in chain(*spellings)):
-            raise ValueError("a tokenizer whose tokens span words cannot be aligned in chunks")
-        return cls(byte_level, pieces, *[pa.array(tokens, pa.large_binary()) for tokens in spellings])
+        a_bytes, b_bytes = _byte_level_bytes(byte_level), _piece_bytes(pieces)
+        if byte_level.normalizer or pieces.decode(pieces.encode(_PROBE)) != _PROBE:
+            raise ValueError("a tokenizer that normalises its text cannot be aligned in chunks")
+        if any(_LEAD.encode() in piece for piece in b_bytes if len(piece) > 1):
+            raise ValueError("a model whose pieces span lines cannot be aligned in chunks")
+        spellings = [pa.array(tokens, pa.large_binary()) for tokens in (a_bytes, b_bytes)]
+        return cls(byte_level, pieces, *spellings, _seams(pa.concat_arrays(spellings)))
+
+    def word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the words of some :func:`flat_bytes` texts start, and where the last one ends."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        starts = np.zeros(len(data) + 1, bool)
+        starts[1:-1] = self.seams[pairs]
+        starts[2:-1] &= ~_ENDS_WIDE_SPACE[pairs[:-1]]
+        starts[offsets] = True
+        return np.flatnonzero(starts)
 
 
 class Encoded(NamedTuple):
@@ -59,12 +76,13 @@ class PairEncoder:
     def encode(self, texts: pa.Array) -> tuple[Encoded, Encoded, np.ndarray]:
         """The tokens of A and of B, and the offsets of the texts. A text that either would alter takes no room."""
         data, offsets = flat_bytes(texts)
-        starts = word_starts(data, offsets)
+        starts = self._pair.word_starts(data, offsets)
         words = cut_bytes(data, starts).dictionary_encode()
         rows = self._learn(words.dictionary)[words.indices.to_numpy()]
 
         first_words = np.searchsorted(starts, offsets)
-        faithful = np.logical_and.reduceat(np.asarray(self._known["faithful"])[rows], first_words[:-1])
+        altered = np.flatnonzero(~np.asarray(self._known["faithful"])[rows])
+        faithful = np.diff(np.searchsorted(altered, first_words)) == 0
         rows, sides = rows[np.repeat(faithful, np.diff(first_words))], []
         for side, spelling in self._spellings.items():
             ids = self._known[side].take(rows).flatten().to_numpy()
@@ -75,7 +93,9 @@ class PairEncoder:
         """The row of each word in the table of known words. Frequent words come early, so its end is what goes."""
         while self._known.nbytes > MEMORY_BYTES:
             self._known = self._known.slice(0, len(self._known) // 2)
-        rows = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
+        # The known words are looked up among these, since that is the smaller table to build.
+        places, rows = pc.index_in(self._known["word"], words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_batches([self._known, self._encode_words(words.take(new))])
@@ -83,32 +103,31 @@ class PairEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        lists = {
-            "a": [found.ids for found in self._pair.byte_level.encode_batch_fast(strings, add_special_tokens=False)],
-            "b": self._pair.pieces.encode([string[1:] for string in strings], num_threads=1),
-        }
-        columns, faithful = {"word": words}, np.ones(len(words), bool)
+        a = [found.ids for found in self._pair.byte_level.encode_batch_fast(strings, add_special_tokens=False)]
+        b = self._pair.pieces.encode([_LEAD + string for string in strings], num_threads=1)
+        a, b = (pa.array(lists, pa.list_(pa.int32())) for lists in (a, b))
+        columns = {"word": words, "a": a, "b": pc.list_slice(b, len(self._pair.pieces.encode(_LEAD)))}
+        faithful = np.ones(len(words), bool)
         for side, spelling in self._spellings.items():
-            columns[side] = ids = pa.array(lists[side], pa.list_(pa.int32()))
+            ids = columns[side]
             data, offsets = flat_bytes(spelling.take(ids.values))
             faithful &= np.asarray(pc.equal(cut_bytes(data, offsets[ids.offsets.to_numpy()]), words))
         return pa.record_batch(columns | {"faithful": faithful})
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the words of some :func:`flat_bytes` texts start, and where the last one ends."""
-    spaces = np.flatnonzero(data == ord(" "))
-    spaces = spaces[(spaces > 1) & (data[spaces - 1] > ord(" "))]
-    starts = np.zeros(len(data) + 1, bool)
-    starts[spaces[~np.isin(data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1], _WIDE_SPACE_ENDINGS)]] = True
-    # B adds the space itself and so cannot take one alone. A text's last space stays with the word before.
-    starts[offsets[1:] - 1] = False
-    starts[offsets] = True
-    return np.flatnonzero(starts)
+def _seams(tokens: pa.Array) -> np.ndarray:
+    """Whether there is a seam between two bytes, at 256 times the first plus the second."""
+    data, offsets = flat_bytes(tokens)
+    inner, seams = np.setdiff1d(np.arange(len(data)), offsets), np.ones((256, 256), bool)
+    seams[data[inner - 1], data[inner]] = False
+    # A's split pattern looks past white space, and reads an apostrophe by what precedes it. Characters stay whole.
+    seams[: ord(" ") + 1] = seams[:, ord("'")] = seams[:, 0x80:0xC0] = False
+    return seams.ravel()
 
 
 # The last two bytes of each white space character beyond ASCII.
-_WIDE_SPACE_ENDINGS = [int.from_bytes(sign.encode()[-2:]) for sign in map(chr, range(0x80, 0x3001)) if sign.isspace()]
+_WIDE_SPACES = [int.from_bytes(sign.encode()[-2:]) for sign in map(chr, range(0x80, 0x3001)) if sign.isspace()]
+_ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), _WIDE_SPACES)
 
 
 def _byte_level_bytes(tokenizer: Tokenizer) -> list[bytes]:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 from collections import Counter
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -77,6 +78,26 @@ def test_words_give_the_tokens_of_whole_texts_even_when_few_are_remembered(pair,
         assert [a.ids.tolist(), b.ids.tolist()] == [[it for group in groups for it in group[side]] for side in (0, 1)]
 
 
+def test_no_seam_changes_the_tokens_of_any_text(pair):
+    draw, signs = random.Random(0), [*string.printable, *PARTS, "'ll", "'re", "e\u0301", "qz", "の", "って", "ـ", "²"]
+    wide = [chr(draw.choice([draw.randrange(0x80, 0x3100), draw.randrange(0x4E00, 0xD7FF)])) for _ in range(60)]
+    drawn = ["".join(draw.choices(signs + wide, k=draw.randint(1, 30))) for _ in range(5000)]
+    a, b, _ = PairEncoder(pair).encode(pa.array([f" {text}".encode() for text in drawn]))
+    groups = [group for text in drawn for group in plain_groups(pair, text)]
+    assert [a.ids.tolist(), b.ids.tolist()] == [[it for group in groups for it in group[side]] for side in (0, 1)]
+
+
+def test_a_long_text_without_spaces_is_shared_by_tasks(spark, pair):
+    draw = random.Random(1)
+    scripts = ["的一是不了人我在有他这中大来上国。", string.ascii_letters + string.digits + "+/"]
+    rows = [(number, "".join(draw.choices(signs, k=40_000))) for number, signs in enumerate(scripts)]
+    unbroken = documents(spark, rows).selectExpr("struct(doc_id) AS row", "binary(text) AS text")
+    chunks = alignment._chunks(unbroken, spark.sparkContext.broadcast(tuple(pair)), 1000)
+    assert chunks.selectExpr("max(length(text))").first()[0] < 1200
+    found = alignment.align(documents(spark, rows), pair, ["listing"], chunk_bytes=1000)
+    assert rows_of(found) == [(doc_id, listing(plain_groups(pair, text))) for doc_id, text in rows]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(["", "a", "b", "ab"]), max_size=30), st.lists(st.integers(0, 30), max_size=5))
 def test_fragments_compose_to_the_whole_in_any_grouping(endings, borders):
