@@ -89,7 +89,7 @@ def calibrate(
     check_probability("risk", risk)
     check_probability("confidence", confidence)
     cases = scratch_table(_labelled_cases(measured, labels, strata, rules))
-    stops = lookup(_stops(cases, risk / len(rules)))
+    stops = lookup(_stops(cases, len(rules), risk))
     n_strata = max(stops.count(), 1)
 
     @F.arrow_udf("double")
@@ -166,19 +166,33 @@ def _labelled_cases(measured: DataFrame, labels: DataFrame, strata: Sequence[str
     )
 
 
-def _stops(cases: DataFrame, share: float) -> DataFrame:
-    """For every stratum, each rule's last step at which it alone rejects at most ``share`` of the good tuning cases."""
+def _stops(cases: DataFrame, n_rules: int, risk: float) -> DataFrame:
+    """For every stratum, the step at which each rule stops, going by the tuning cases.
+
+    A rule goes as far as it costs no good case. It spends its share of the risk only on bad cases that are then left.
+    """
+    limits = scratch_table(_limits(cases, risk / n_rules))
+    left = cases.where("NOT good AND NOT holdout").join(broadcast_if_small(limits), "stratum")
+    left = left.where("array_min(zip_with(falls, free, (fall, stop) -> fall > stop))")
+    needed = left.selectExpr("stratum", "zip_with(falls, most, (fall, stop) -> if(fall <= stop, fall, 0)) AS stops")
+    furthest = F.array(*[F.max(F.col("stops")[at]) for at in range(n_rules)]).alias("stops")
+    return needed.union(limits.select("stratum", "free")).groupBy("stratum").agg(furthest)
+
+
+def _limits(cases: DataFrame, share: float) -> DataFrame:
+    """Each rule's last step at which it alone rejects no good tuning case (``free``), or at ``most`` this share."""
     of_rule = "PARTITION BY stratum, rule_no"
-    too_many = f"sum(size) OVER ({of_rule} ORDER BY fall) > {share}D * sum(size) OVER ({of_rule})"
+    lost = f"try_divide(sum(size) OVER ({of_rule} ORDER BY fall), sum(size) OVER ({of_rule})) AS lost"
+    allowed = {"free": 0.0, "most": share}
     return (
         cases.selectExpr("stratum", "good AND NOT holdout AS tunes", "posexplode(falls) AS (rule_no, fall)")
         .groupBy("stratum", "rule_no", "fall")
         .agg(F.expr("count_if(tunes) AS size"))
-        .selectExpr("stratum", "rule_no", f"if({too_many}, fall - 1, {STEPS}) AS stop")
+        .selectExpr("*", lost)
         .groupBy("stratum", "rule_no")
-        .agg(F.expr("min(stop) AS stop"))
+        .agg(*[F.expr(f"min(if(lost > {limit}D, fall - 1, {STEPS})) AS {name}") for name, limit in allowed.items()])
         .groupBy("stratum")
-        .agg(F.expr("sort_array(collect_list(struct(rule_no, stop))).stop AS stops"))
+        .agg(*[F.expr(f"sort_array(collect_list(struct(rule_no, {name}))).{name} AS {name}") for name in allowed])
     )
 
 

@@ -65,6 +65,15 @@ def test_the_true_risk_is_within_the_limit_in_every_stratum(spark):
     assert rows_of(recounted) == rows_of((row.stratum, row.rejected, row.caught) for row in rows)
 
 
+def test_a_rule_spends_no_risk_on_what_another_catches_for_free(spark):
+    cases = spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "id AS doc_id", "50 AS n_words", "0 AS n_repeat_words", "int(id % 7 > 0) AS quality", "rand(2) AS y"
+    )
+    cases = cases.withColumn("x", F.expr("0.6 * (1 - quality)"))
+    [row] = calibrate(cases, cases, strata=(), rules=TWO_RULES, risk=0.2).collect()
+    assert row.caught == row.n_bad > 0 and row.rejected == 0 and row.cutoffs.second == 1
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_enough_labels_only_the_base_rules_apply(spark, rows):
     measured = measure(documents(spark, rows).withColumns({"kept": F.lit("replaced"), "stratum": F.lit(1)}))
