@@ -14,6 +14,9 @@ from strandwise.operators.delivery import HitTable
 from strandwise.operators.regions import merge_regions
 from strandwise.operators.sweep import Sweep, containment_join
 from strandwise.plans import annotation
+from strandwise.session import execute
+from strandwise.sources.hit_lines import format_hit_lines
+from strandwise.sources.region_hits import GroupFiles
 from strandwise.sources.workspace import materialize
 from tests.support import assert_same_table, configured, executed_plans, plan_of, scratch_files
 
@@ -100,3 +103,15 @@ def test_one_scan_and_one_unsorted_shuffle_feed_both_the_files_and_the_result(sp
     assert not any("rangepartitioning" in plan for plan in plans)
     assert not re.search("FileScan|Join|sweep", plan_of(result))
     assert scratch_files(spark).keys() <= before.keys()
+
+
+def test_tasks_that_run_again_after_a_lost_executor_write_the_same_bytes(spark, odd, tmp_path):
+    sets, files = materialize(odd.design.extended_sets(odd["regions"])), GroupFiles(spark, f"{tmp_path}/out")
+    lines = HitTable.of(format_hit_lines(odd.hits))
+    plan = annotation.exported_region_hits(sets, odd.design.groups_of_sets(), lines, files)
+
+    def written():
+        execute(plan)
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    assert written() == written() != {}
