@@ -23,6 +23,8 @@ RANGE_ROWS = 1 << 22
 MARKS_PER_RANGE = 256
 # Marks are picked evenly from a larger random draw, which makes the depths of their cells far more alike.
 DRAWS_PER_MARK = 16
+# A partition of regions may hold this many times its share of the work before borders have to be drawn twice.
+SPARE_BORDERS = 8
 # Receiving hits weighs at most this much against the rows that they give, unless a range would get too many.
 INPUT_SHARE = 0.25
 # The most marks that are collected and sent to tasks: enough for some 10**12 rows.
@@ -98,19 +100,25 @@ class HitHistogram:
         return (1 + np.maximum(end - start, 0)) * np.asarray(regions["cost"])
 
     def possible_borders(self, regions: DataFrame) -> pa.Table:
-        """Places that stand for a ``weight`` of the work of regions with ``REGION_KEY`` and ``cost``, in one pass.
+        """Places that stand for a ``weight`` of the work of regions with ``REGION_KEY`` and ``cost``.
 
-        There are ``MAX_MARKS`` at most, and a few more for every ``RANGE_ROWS`` of work.
+        Their number follows that of the ranges, however many partitions the regions have. Each partition first
+        gives an equal share. If one then proves to hold too much of the work for that, all are drawn again by work.
         """
-        partitions = max(regions.rdd.getNumPartitions(), 1)
-        wanted = min(MAX_MARKS // partitions, MARKS_PER_RANGE * task_count(regions.sparkSession)) + 1
-        largest = RANGE_ROWS * MAX_RANGES / MAX_MARKS
-
+        wanted = min(MAX_MARKS // SPARE_BORDERS, MARKS_PER_RANGE * task_count(regions.sparkSession))
+        share = SPARE_BORDERS * wanted // max(regions.rdd.getNumPartitions(), SPARE_BORDERS)
+        picked = self._pick_borders(regions, share, RANGE_ROWS * MAX_RANGES / MAX_MARKS)
+        fair = max(np.sum(picked["weight"]) / wanted, 1)
+        if np.max(picked["spacing"], initial=0) > fair:
+            picked = self._pick_borders(regions, 0, fair)
+        return picked.drop_columns("spacing")
+
+    def _pick_borders(self, regions: DataFrame, wanted: int, largest: float) -> pa.Table:
         def pick(batches: _Batches) -> _Batches:
             if batches := [batch for batch in batches if batch.num_rows]:
                 yield _evenly_spaced(pa.concat_batches(batches), self, wanted, largest)
 
-        schema = regions.select(REGION_KEY).schema.add("cell", "long").add("weight", "double")
+        schema = regions.select(REGION_KEY).schema.add("cell", "long").add("weight", "double").add("spacing", "double")
         return regions.mapInArrow(pick, schema).toArrow()
 
 
@@ -165,7 +173,10 @@ def range_count(rows: DataFrame, work: float) -> int:
 
 
 def _evenly_spaced(regions: pa.RecordBatch, histogram: HitHistogram, wanted: int, largest: float) -> pa.RecordBatch:
-    """The ``wanted`` number of possible borders, or more if the weight of each would exceed ``largest``."""
+    """The places of ``wanted`` points in the regions' work, or of more if their ``spacing`` would exceed ``largest``.
+
+    Points that fall on one place give one row, with the ``weight`` of them all.
+    """
     work = histogram.work(regions)
     passed = np.cumsum(work)
     count = int(max(min(wanted, passed[-1]), passed[-1] / largest)) + 1
@@ -179,4 +190,6 @@ def _evenly_spaced(regions: pa.RecordBatch, histogram: HitHistogram, wanted: int
     # A region is cut only at a mark that lies wholly inside it. So no piece has to ask whether another has a hit.
     mark_ends = np.append(histogram.marks["motif_end"], 0)[np.maximum(cell - 1, 0)]
     cell *= (cell > first) & (mark_ends <= picked["region_end"])
-    return picked.append_column("cell", pa.array(cell)).append_column("weight", pa.repeat(unit, count))
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(cell, prepend=-1))
+    added = cell[firsts], unit * np.diff(firsts, append=count), np.full(len(firsts), unit)
+    return pa.record_batch([*picked.take(firsts).columns, *added], [*_BORDER, "weight", "spacing"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strandwise.operators import balancing
 from strandwise.operators.containment import contained_pairs
 from strandwise.operators.delivery import HitTable
+from strandwise.operators.distribution import task_count
 from strandwise.operators.regions import merge_regions
 from strandwise.operators.sweep import Sweep, containment_join
 from strandwise.plans import annotation
@@ -57,6 +58,28 @@ def test_copies_of_a_region_and_one_around_all_others_are_shared_by_tasks(spark,
     assert assert_right_sorted_and_balanced(regions, hits_with(spark, "id * 67")) > 8
 
 
+def test_the_borders_collected_do_not_multiply_with_the_partitions(spark):
+    histogram, regions = HitTable.of(hits_with(spark, "id * 67")).histogram, regions_at(spark, 99_000, "id * 99", "500")
+    keyed = regions.repartition(48).selectExpr("*", "monotonically_increasing_id() AS serial", "1D AS cost")
+    picked = histogram.possible_borders(keyed)
+    assert len(picked) <= balancing.SPARE_BORDERS * balancing.MARKS_PER_RANGE * task_count(spark) + 48
+    assert np.sum(picked["weight"]) == pytest.approx(99_000 * (1 + 500 / 67), rel=0.05)
+
+
+def test_a_place_is_collected_once_however_much_work_it_stands_for(spark):
+    keyed = regions_at(spark, 40, "id * 100000", "9").selectExpr("*", "region_start AS serial", "1000D AS cost")
+    picked = HitTable.of(hits_with(spark, "id * 67")).histogram.possible_borders(keyed)
+    assert len(set(zip(picked["serial"].to_pylist(), picked["cell"].to_pylist()))) == len(picked) >= 40
+
+
+def test_a_partition_that_holds_most_of_the_work_gives_most_of_the_borders(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "MARKS_PER_RANGE", 8)
+    monkeypatch.setattr(balancing, "SPARE_BORDERS", 1)
+    place = ["'chr1' AS chrom", "id * 2000 AS region_start", "id * 2000 + if(id < 100, 300000, 5) AS region_end"]
+    regions = materialize(spark.range(0, 4000, numPartitions=40).selectExpr(*place))
+    assert_right_sorted_and_balanced(regions, hits_with(spark, "id * 67"))
+
+
 def test_a_long_region_in_which_many_hits_start_but_none_ends_stands_alone(spark):
     hits = spark.range(50_000).selectExpr("'chr1' AS motif_chrom", "id AS motif_start", "id + 60000 AS motif_end")
     assert containment_join(regions_at(spark, 2, "0", "55000"), hits).collect() == [("chr1", 0, 55000, *[None] * 3)] * 2
