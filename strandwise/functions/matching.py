@@ -1,15 +1,24 @@
-"""Matching one integer score matrix against the letters that a task holds."""
+"""Matching integer score matrices against the letters that a task holds."""
 
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, reduce
+from operator import iadd
 
 import numpy as np
 
 from strandwise.functions.letters import Letters, word_scores
+from strandwise.functions.positions import spread_out
 
 SEED_LETTERS = 8
 STEP_LETTERS = 6
 # A motif whose seeds cover more of the positions than this is cheaper to score everywhere.
 MAX_SEEDED_SHARE = 0.15
+# The tables of a stack of matrices, and the totals that are added up at a time, stay in the CPU cache.
+STACK_MOTIFS = 96
+STACK_LETTERS = 5
+STACK_TOTALS = 1 << 15
+RUN_BITS = 5
+RUN_WINDOWS = 1 << RUN_BITS
 
 
 def tail_probabilities(scores: np.ndarray, background: tuple[float, ...]) -> np.ndarray:
@@ -97,5 +106,45 @@ class Windows:
         return (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(self.size)).astype(np.int32)
 
 
+class MatrixStack:
+    """Matrices of one width, side by side, so that one lookup of a word scores it against all of them."""
+
+    def __init__(self, matrices: list[np.ndarray]):
+        self.width, self.size = len(matrices[0]), len(matrices)
+        self._kind = np.min_scalar_type((max(int(it.max(axis=1).sum()) for it in matrices) + 1) << RUN_BITS)
+        self._tables = {}
+        for offset in range(0, self.width, STACK_LETTERS):
+            table = np.column_stack([word_scores(scores[offset:], STACK_LETTERS) for scores in matrices])
+            self._tables[offset] = table.astype(self._kind) << RUN_BITS
+
+    def best(self, letters: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each matrix in turn: the rows that have a window, and the start and total of their first best one."""
+        starts = np.flatnonzero(letters.room >= self.width)
+        bounds = np.searchsorted(starts, letters.offsets)
+        row, run_no = spread_out(np.zeros_like(bounds[1:]), -(-np.diff(bounds) // RUN_WINDOWS))
+        firsts, heads = bounds[row] + run_no * RUN_WINDOWS, np.flatnonzero(run_no == 0)
+        # A row's last run is filled up with its last window.
+        runs = starts[np.minimum(firsts + np.arange(RUN_WINDOWS)[:, None], bounds[row + 1] - 1)]
+        rows, to_go = row[heads], len(starts) - firsts
+        for tops in self._best_of_runs(letters.words(STACK_LETTERS, padding=self.width), runs):
+            keys = ((tops >> RUN_BITS).astype(np.int64) << 32) + (to_go + (tops & (RUN_WINDOWS - 1)))
+            keys = np.maximum.reduceat(keys, heads)
+            yield rows, starts[len(starts) + RUN_WINDOWS - 1 - (keys & 0xFFFFFFFF)], keys >> 32
+
+    def _best_of_runs(self, words: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Per matrix and column of window starts: the top total, followed by bits that count down the column."""
+        tops, step = np.empty((self.size, runs.shape[1]), self._kind), max(STACK_TOTALS // self.size, 1)
+        lookups = [(table, words[offset:].take(runs)) for offset, table in self._tables.items()]
+        for first in range(0, runs.shape[1], step):
+            some = slice(first, first + step)
+            best = np.zeros(tops[:, some].shape[::-1], self._kind)
+            for place in range(RUN_WINDOWS):
+                keys = reduce(iadd, (table.take(codes[place, some], axis=0) for table, codes in lookups))
+                keys += RUN_WINDOWS - 1 - place
+                np.maximum(best, keys, out=best)
+            tops[:, some] = best.T
+        return tops
+
+
 def _tables(scores: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return [(offset, word_scores(scores[offset:], STEP_LETTERS)) for offset in range(0, len(scores), STEP_LETTERS)]

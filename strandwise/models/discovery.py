@@ -20,7 +20,8 @@ from strandwise.operators.enrichment import fisher_tests
 from strandwise.operators.genome import Background
 from strandwise.operators.motifs import DEFAULT_NSITES
 from strandwise.operators.scan import for_each_panel, motif_panels
-from strandwise.operators.sequences import best_windows, count_words, sections
+from strandwise.operators.sequences import count_words, sections
+from strandwise.operators.site_tallies import tally_best_windows
 from strandwise.schemas import CELLS, GROUP, REGION, SIDES
 from strandwise.settings import FALSE_DISCOVERY_RATE, check_probability
 from strandwise.sources.workspace import materialize, scratch_table
@@ -79,7 +80,7 @@ def discover_motifs(
 
     seeds = _seed_matrices(_seed_words(training, sizes, settings))
     motifs = _refine(seeds, training, sizes, background, settings.max_width)
-    tables = _best_cutoffs(_tally(_best_sites(stretches, motifs, background)), sizes).selectExpr(
+    tables = _best_cutoffs(_tally(stretches, motifs, background), sizes).selectExpr(
         *_MOTIF,
         "separation",
         "pvalue AS pvalue_threshold",
@@ -102,7 +103,7 @@ def _refine(seeds: DataFrame, training: DataFrame, sizes: DataFrame, background:
     """Rebuild each motif until it stops improving, as it must under a bounded separation, and keep its best matrix."""
     active, passes = materialize(seeds.selectExpr("*", "motif_id AS consensus", "0D AS to_beat")), []
     while True:
-        tally = materialize(_tally(_best_sites(training, _pad(active, width, background), background), width))
+        tally = materialize(_tally(training, _pad(active, width, background), background, width))
         cutoffs = _best_cutoffs(tally, sizes).selectExpr(*_MOTIF, "total_score AS cutoff", "separation")
         passes.append(materialize(active.join(cutoffs, _MOTIF)))
         improved = passes[-1].where("separation > to_beat")
@@ -114,12 +115,16 @@ def _refine(seeds: DataFrame, training: DataFrame, sizes: DataFrame, background:
         active = materialize(_trim(_rebuild(tally.join(targets, _MOTIF).where("total_score >= cutoff"), width)))
 
 
-def _tally(sites: DataFrame, width: int = 0) -> DataFrame:
-    """Per motif and score: the regions of each part, and the bases at ``width`` positions of the condition's sites."""
-    letters = sites.selectExpr("*", "if(grp = 'condition', binary(match_sequence), NULL) AS letters")
-    bases = [f"count_if(substring(letters, {at + 1}, 1) = binary('{base}'))" for at in range(width) for base in BASES]
-    tally = letters.groupBy(*_MOTIF, "total_score", "pvalue")
-    return tally.agg(*_count_each_part("at"), F.expr(f"array({', '.join(bases)}) AS bases"))
+def _tally(stretches: DataFrame, motifs: DataFrame, background: Background, width: int = 0) -> DataFrame:
+    """Each region's best window for each motif of its own comparison, counted per motif and score.
+
+    A row has the regions of each part, and the bases at ``width`` positions of the condition's sites.
+    """
+    parts, spelled = {f"at_{part}": rows for part, rows in _PARTS.items()}, "grp = 'condition'"
+    return for_each_panel(
+        motif_panels(motifs, background, label="comparison"),
+        lambda panel: tally_best_windows(stretches, panel, background, "comparison", parts, spelled, width),
+    )
 
 
 def _count_each_part(prefix: str) -> list[Column]:
@@ -173,13 +178,6 @@ def _pad(motifs: DataFrame, width: int, background: Background) -> DataFrame:
     return motifs.withColumn("probs", F.expr(f"concat({before}, probs, {after})"))
 
 
-def _best_sites(stretches: DataFrame, motifs: DataFrame, background: Background) -> DataFrame:
-    """Each region's best window for each motif of its own comparison."""
-    panels = motif_panels(motifs, background, label="comparison")
-    sites = for_each_panel(panels, lambda panel: best_windows(stretches, panel, background, "comparison", spelled=True))
-    return sites.drop(*REGION, "site_offset")
-
-
 def _best_cutoffs(tally: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per motif: the score that best separates the training regions, and the regions that reach it."""
     motif = f"PARTITION BY {', '.join(_MOTIF)}"
