@@ -177,6 +177,24 @@ def test_a_fetch_reads_nothing_of_other_records(tmp_path, monkeypatch, even, tou
     assert reads == touched
 
 
+def test_a_stretch_deep_in_an_unevenly_wrapped_record_holds_little_more_than_its_letters(spark, tmp_path, monkeypatch):
+    rng, fetch = random.Random(2), fasta_index._fetch
+    lines = [random_dna(rng, rng.randint(30, 90)) for _ in range(2000)]
+    (tmp_path / "a.fa").write_text("\n".join([">a", *lines]))
+    ingest.index_fasta(spark, str(tmp_path), f"{tmp_path}/out", [f"{tmp_path}/a.fa"])
+
+    def measured(text, request):
+        if (seq := fetch(text, request)).get_total_buffer_size() > 1000:
+            raise MemoryError("the letters before the stretch are held too")
+        return seq
+
+    monkeypatch.setattr(fasta_index, "_fetch", measured)
+    letters, wanted = "".join(lines), [("a", start, start + 100) for start in range(0, 100_000, 997)]
+    regions = spark.createDataFrame(wanted, "chrom string, region_start long, region_end long")
+    fetched = FastaIndex(spark, f"{tmp_path}/out/index").fetch(regions)
+    assert_same_rows(fetched, [(chrom, start, end, letters[start:end]) for chrom, start, end in wanted])
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
 @given(st.lists(st.tuples(NAMES, st.none() | NAMES, st.none() | st.floats(allow_nan=False)), min_size=60, max_size=80))
 def test_any_name_and_score_reads_back_unchanged(spark, tmp_path_factory, drawn):
