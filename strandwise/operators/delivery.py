@@ -95,7 +95,7 @@ def pack_for_ranges(
             highs = np.searchsorted(first, needs[:, 2], "right")
             met = np.flatnonzero(lows < highs)
             parts = [batch[lows[at] : highs[at]].filter(last[lows[at] : highs[at]] >= needs[at, 1]) for at in met]
-            packs = pa.array([part.serialize().to_pybytes() for part in parts], pa.binary())
+            packs = pa.array([_compressed(part) for part in parts], pa.binary())
             sizes = pa.array(map(len, parts), pa.int64())
             yield pa.record_batch([needs[met, 0], sizes, packs], ["range_no", "size", "pack"])
 
@@ -104,4 +104,21 @@ def pack_for_ranges(
 
 def unpack(packs: pa.ChunkedArray, schema: StructType) -> pa.Table:
     pack_schema = to_arrow_schema(schema.toNullable())
-    return pa.Table.from_batches([pa.ipc.read_record_batch(it.as_buffer(), pack_schema) for it in packs], pack_schema)
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    parts = (pa.ipc.open_stream(pack.as_buffer(), options=options).read_next_batch() for pack in packs)
+    return pa.Table.from_batches([part.cast(pack_schema) for part in parts], pack_schema)
+
+
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    """A pack of the rows. Text that repeats is numbered first, since its offsets would hardly compress."""
+
+    def numbered(column: pa.Array) -> pa.Array:
+        if pa.types.is_string(column.type) and 2 * len((coded := column.dictionary_encode()).dictionary) < len(column):
+            return coded
+        return column
+
+    rows, sink = pa.record_batch(list(map(numbered, rows.columns)), rows.schema.names), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwise import schemas
+from strandwise.operators.distribution import task_count
 from strandwise.operators.intervals import join_bins, with_bins
 from strandwise.operators.regions import Design, merge_counted_regions
 from strandwise.operators.sweep import containment_join
@@ -14,6 +15,8 @@ from strandwise.stores.zones import folders_near, near, with_zones, write_zoned,
 from strandwise.streaming.deliveries import CompactingStream, StoredStream
 
 TOUCH_BIN = 1024
+# With fewer regions than this per task, the files that each task would write for every group are too small.
+MIN_TASK_REGIONS = 1024
 
 # Spark finds the partitions of a table only if every folder above them is named like one.
 _ANNOTATED, _ADDED, _RETIRED = "table=region_hits", "table=added", "table=retired"
@@ -49,7 +52,10 @@ class RegionAnnotator(StoredStream):
             extended = materialize(self._design.extended_sets(rows))
             hits = self._hits.where(near(with_zones(extended))).drop("zone")
             region_hits = self._design.per_group(containment_join(extended, hits))
-            region_hits.hint("rebalance", *GROUP).write.partitionBy(*GROUP).parquet(f"{folder}/{_ANNOTATED}")
+            # The join's tasks are balanced already, so the many pairs of a large batch are written where they arise.
+            if extended.count() < MIN_TASK_REGIONS * task_count(rows.sparkSession):
+                region_hits = region_hits.hint("rebalance", *GROUP)
+            region_hits.write.partitionBy(*GROUP).parquet(f"{folder}/{_ANNOTATED}", compression="zstd")
 
         rejected = self._design.rejected(rows, for_merging=False)
         run_together(rows.sparkSession, annotate, lambda: rejected.write.parquet(f"{folder}/rejected_regions"))
