@@ -8,7 +8,6 @@ from strandwise.operators.containment import contained_pairs
 from strandwise.operators.distribution import lookup
 from strandwise.operators.regions import Design
 from strandwise.schemas import CELLS, HIT, INT, LONG, MOTIF, REGION_SET, SIDES, STRING
-from strandwise.sources.workspace import materialize
 from strandwise.stores.zones import folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream
 
@@ -73,9 +72,8 @@ class LiveContingency(CompactingStream):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         regions = self._regions.where(near(rows.selectExpr(f"{zone_at('motif_chrom', 'motif_start')} AS zone")))
-        pairs = contained_pairs(regions, rows).withColumn("zone", F.expr(zone_at("chrom", "region_start")))
-        met = materialize(pairs.select(*_MEETINGS.names).distinct())
-        self._record(met.subtract(self._meetings(folders_near(met))), folder)
+        regions = regions.withColumn("zone", F.expr(zone_at("chrom", "region_start")))
+        self._record(_new_meetings(contained_pairs(regions, rows), self._meetings(folders_near(regions))), folder)
 
     def _write_snapshot(self, folder: str) -> None:
         self._record(self._meetings(), folder)
@@ -86,3 +84,15 @@ class LiveContingency(CompactingStream):
     def _record(self, meetings: DataFrame, folder: str) -> None:
         written = write_zoned(meetings, f"{folder}/table=met")
         written.groupBy(*REGION_SET, *MOTIF).count().write.parquet(f"{folder}/counts")
+
+
+def _new_meetings(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct meetings among ``pairs`` that are not ``known``.
+
+    Inside a struct, null matches null under plain equality, so dropping repeats and the join share one shuffle.
+    The start leads the keys because it settles most comparisons of the join's sort.
+    """
+    keys = ["region_start", *REGION_SET, "zone", "chrom", "region_strand"]
+    met, known = (rows.select(*keys, F.struct(*MOTIF).alias("motif")) for rows in (pairs, known))
+    fresh = met.distinct().join(known.hint("merge"), [*keys, "motif"], "left_anti")
+    return fresh.select(*[f"motif.{name}" if name in MOTIF else name for name in _MEETINGS.names])

@@ -1,6 +1,7 @@
 """Each stream is killed before one commit and after another, and must still end with the batch result."""
 
 import random
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,7 +22,7 @@ from strandwise.streaming.deliveries import read_deliveries, run_until_caught_up
 from strandwise.streaming.hits import HitCollector, LiveContingency
 from strandwise.streaming.regions import RegionAnnotator, RegionEdits, RegionMerger
 from tests.awkward import BORDER, matrix_of
-from tests.support import Stopped, assert_matches_sql, rows_of, stopped_before_commit
+from tests.support import Stopped, assert_matches_sql, executed_plans, rows_of, stopped_before_commit
 
 # Each stream's input table, its static inputs, and what it must end with.
 STREAMS = {
@@ -156,3 +157,12 @@ def test_batches_are_bounded_and_copies_arrive_apart(spark, odd, tmp_path, monke
     deliveries.backfill(copies, str(tmp_path), collector.writer, instalments=2)
     assert len(collector.batches.commits()) == len(list(Path(tmp_path, "inbox").rglob("part-*"))) == 4
     assert collector.rows().count() == 1
+
+
+def test_new_and_known_meetings_are_compared_through_one_shuffle_each(spark, odd, awkward_dir, tmp_path):
+    counts = LiveContingency(spark, str(tmp_path), odd.design, odd.merged_sets)
+    counts.apply(odd["stored_hits"].where("motif_start % 3 < 2"), 0)
+    with executed_plans() as plans:
+        counts.apply(odd["stored_hits"].where("motif_start % 3 > 0"), 1)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*region_start", "\n".join(plans))) == 2
+    assert_matches_sql(counts.rows(), backfills_sql.COUNTS_IN_EITHER_GROUP, awkward_dir)
