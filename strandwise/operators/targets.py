@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.operators.containment import contained_pairs
-from strandwise.operators.distribution import lookup
+from strandwise.operators.distribution import lookup, tasks_for
+from strandwise.operators.intervals import TILE
 from strandwise.operators.regions import Design
 from strandwise.sources.workspace import materialize
 
@@ -25,10 +26,14 @@ def motif_targets(design: Design, regions: DataFrame, hits: DataFrame, motifs: D
     )
     candidates = hits.selectExpr("*", motif).join(wanted, "motif", "left_semi")
     offset = "if(site.region_strand = '+', best.motif_start - site.region_start, site.region_end - best.motif_end)"
+    # A site's pairs travel together, which compresses well and serves both aggregates. A long site's go by motif.
+    bundle = f"xxhash64(chrom, site, if(region_end - region_start > {TILE}, motif, NULL))"
     return (
         contained_pairs(materialize(sites.distinct()), candidates)
         .join(wanted, ["comparison", "motif"], "left_semi")
-        .groupBy("comparison", "motif", "chrom", "site")
+        .withColumn("bundle", F.expr(bundle))
+        .repartition(tasks_for(hits.sparkSession, hits.count()), "bundle")
+        .groupBy("bundle", "comparison", "motif", "chrom", "site")
         .agg(
             F.expr("count(DISTINCT motif_start, motif_end, motif_strand) AS hit_count"),
             F.expr("min(struct(-motif_logpval, motif_start, motif_end, motif_strand, motif_logpval)) AS best"),
