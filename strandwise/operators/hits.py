@@ -10,7 +10,7 @@ from strandwise import schemas
 from strandwise.functions.columns import along_strand
 from strandwise.functions.letters import BASES
 from strandwise.operators.containment import contained_pairs
-from strandwise.operators.distribution import lookup, number_rows, salt_hot_keys
+from strandwise.operators.distribution import combine_by, lookup, number_rows, salt_hot_keys
 from strandwise.operators.genome import chrom_sizes, tiles
 from strandwise.operators.intervals import TILE, merge_intervals, with_bins
 from strandwise.schemas import HIT
@@ -29,9 +29,12 @@ def gather_hits(*scans: DataFrame) -> DataFrame:
     return number_rows(union_hits(*scans), schemas.HITS.names, "line_no").selectExpr("line_no", *schemas.HITS.names)
 
 
-def distinct_hits(hits: DataFrame) -> DataFrame:
-    """Each hit once, however many scans reported it, with the ``best_logpval`` among them."""
-    return hits.groupBy(*HIT).agg(F.expr("max(motif_logpval) AS best_logpval"))
+def distinct_hits(hits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each hit once, however many scans reported it, with the ``best_logpval`` among them.
+
+    Rows that differ in the columns ``within`` stay apart.
+    """
+    return hits.groupBy(*within, *HIT).agg(F.expr("max(motif_logpval) AS best_logpval"))
 
 
 def unconfirmed_hits(hits: DataFrame, genome: DataFrame) -> DataFrame:
@@ -84,14 +87,19 @@ def coverage_track(hits: DataFrame) -> DataFrame:
     """Maximal runs of positions covered by the same number of distinct hits.
 
     The depth is a running sum of starts less ends. It is taken within tiles, and one row per tile
-    carries the depth in and the next change back.
+    carries the depth in and the next change back. A hit is shuffled once, to the tiles of its two ends.
     """
+
+    def once(reports: DataFrame) -> DataFrame:
+        return distinct_hits(reports, ["tile"]).withColumnRenamed("best_logpval", "motif_logpval")
+
     # A tile that cannot be null keeps the join from filtering one side only, so both share a shuffle.
+    first, last = (f"coalesce({end} div {TILE}, 0)" for end in ("motif_start", "motif_end"))
+    ends = f"explode(if({first} = {last}, array({first}), array({first}, {last}))) AS tile"
     changes = (
-        distinct_hits(hits)
-        .selectExpr("motif_chrom AS chrom", "stack(2, motif_start, 1, motif_end, -1) AS (position, step)")
-        .selectExpr("*", f"coalesce(position div {TILE}, 0) AS tile")
-        .repartition("tile", "chrom")
+        combine_by(hits.selectExpr(*HIT, "motif_logpval", ends), ["tile", "motif_chrom"], once)
+        .selectExpr("tile", "motif_chrom AS chrom", "stack(2, motif_start, 1, motif_end, -1) AS (position, step)")
+        .where(f"coalesce(position div {TILE}, 0) = tile")
         .groupBy("tile", "chrom", "position")
         .agg(F.expr("sum(step) AS step"))
         .where("step != 0")

@@ -12,6 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from strandwise.operators import distribution, scan
 from strandwise.operators.containment import contained_pairs
 from strandwise.operators.genome import segments
+from strandwise.operators.hits import coverage_track
 from strandwise.operators.sequences import best_windows
 from strandwise.operators.tiling import pack_hits
 from strandwise.plans import annotation, archive, backfills, comparison, hit_store, ingest, modelling, scanning, study
@@ -151,6 +152,18 @@ def test_copies_of_a_hit_are_dropped_before_the_shuffle(odd):
     assert {len(pack.starts) for pack in pack_hits(copies).collect()} == {1}
 
 
+@pytest.mark.parametrize("copies", [0, 3000])
+def test_the_tasks_of_a_coverage_track_multiply_with_the_hits(spark, monkeypatch, copies):
+    monkeypatch.setattr(distribution, "TASK_ROWS", 500)
+    starts = spark.range(12_000 + copies).selectExpr("if(id < 12000, id, 15) * 4096 AS motif_start")
+    named = ["'chr1' AS motif_chrom", "'m' AS motif_id", "'+' AS motif_strand", "4D AS motif_logpval"]
+    hits = materialize(starts.selectExpr("*", "motif_start + 4100 AS motif_end", *named))
+    runs = materialize(coverage_track(hits))
+    assert runs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4 * 500
+    covered = runs.groupBy("depth").agg(F.count("*"), F.expr("sum(run_end - run_start)"))
+    assert sorted(covered.collect()) == [(1, 12_000, 12_000 * 4100 - 8 * 11_999), (2, 11_999, 4 * 11_999)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
