@@ -14,12 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandwise.functions.batches import rebatch
 from strandwise.functions.positions import SortedPlaces, spread_out
 from strandwise.operators.distribution import task_count
 from strandwise.schemas import HIT_PLACE
 
-# A task holds the hits of its range in memory. There are more ranges than cores if one would have more rows.
-RANGE_ROWS = 1 << 22
+# A task holds the hits of its range in memory, at several hundred bytes each while it puts them in order.
+# There are more ranges than cores if one would have more rows.
+RANGE_ROWS = 1 << 20
+# Possible borders are picked from this many regions at a time, however large their partition is.
+PICK_ROWS = 1 << 18
 MARKS_PER_RANGE = 256
 # Marks are picked evenly from a larger random draw, which makes the depths of their cells far more alike.
 DRAWS_PER_MARK = 16
@@ -27,7 +31,7 @@ DRAWS_PER_MARK = 16
 SPARE_BORDERS = 8
 # Receiving hits weighs at most this much against the rows that they give, unless a range would get too many.
 INPUT_SHARE = 0.25
-# The most marks that are collected and sent to tasks: enough for some 10**12 rows.
+# The most marks that are collected and sent to tasks: enough for over 10**11 rows.
 MAX_MARKS = 1 << 21
 MAX_RANGES = MAX_MARKS // 8
 
@@ -115,8 +119,8 @@ class HitHistogram:
 
     def _pick_borders(self, regions: DataFrame, wanted: int, largest: float) -> pa.Table:
         def pick(batches: _Batches) -> _Batches:
-            if batches := [batch for batch in batches if batch.num_rows]:
-                yield _evenly_spaced(pa.concat_batches(batches), self, wanted, largest)
+            for number, some in enumerate(rebatch(batches, PICK_ROWS)):
+                yield _evenly_spaced(some, self, 0 if number else wanted, largest)
 
         schema = regions.select(REGION_KEY).schema.add("cell", "long").add("weight", "double").add("spacing", "double")
         return regions.mapInArrow(pick, schema).toArrow()

@@ -80,6 +80,26 @@ def test_a_partition_that_holds_most_of_the_work_gives_most_of_the_borders(spark
     assert_right_sorted_and_balanced(regions, hits_with(spark, "id * 67"))
 
 
+def test_borders_are_picked_without_holding_a_whole_partition(spark, monkeypatch):
+    evenly_spaced = balancing._evenly_spaced
+
+    def measured(regions, *arguments):
+        if len(regions) > 1000:
+            raise MemoryError("too many regions are held at once")
+        return evenly_spaced(regions, *arguments)
+
+    monkeypatch.setattr(balancing, "PICK_ROWS", 500)
+    monkeypatch.setattr(balancing, "_evenly_spaced", measured)
+    regions = materialize(regions_at(spark, 4000, "id * 2000", "100").coalesce(1))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "250"}):
+        assert_right_sorted_and_balanced(regions, hits_with(spark, "id * 67"))
+
+
+def test_a_range_has_about_a_million_rows_at_most(spark):
+    for work in (10**7, 10**9, 10**11):
+        assert work / balancing.range_count(spark.range(1), work) < 1.1e6
+
+
 def test_a_long_region_in_which_many_hits_start_but_none_ends_stands_alone(spark):
     hits = spark.range(50_000).selectExpr("'chr1' AS motif_chrom", "id AS motif_start", "id + 60000 AS motif_end")
     assert containment_join(regions_at(spark, 2, "0", "55000"), hits).collect() == [("chr1", 0, 55000, *[None] * 3)] * 2
