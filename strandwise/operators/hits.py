@@ -1,6 +1,6 @@
 """Gathering, checking and summarising the hits of genome-wide scans."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from strandwise.operators.intervals import TILE, merge_intervals, with_bins
 from strandwise.schemas import HIT
 
 VERIFY_TILE = 1024
+REPORT_STRETCH = 1 << 20
 COUNT_COLUMNS = tuple(f"count_{base}" for base in BASES.lower())
 
 
@@ -37,6 +38,15 @@ def distinct_hits(hits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return hits.groupBy(*within, *HIT).agg(F.expr("max(motif_logpval) AS best_logpval"))
 
 
+def combine_reports(hits: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`~strandwise.operators.distribution.combine_by` for the rows of each hit, with the key ``stretch``.
+
+    A motif's neighbouring hits stay together, so they compress in the shuffle much as they did in their scan's file.
+    """
+    stretch = f"xxhash64(motif_id, motif_chrom, motif_start div {REPORT_STRETCH}) AS stretch"
+    return combine_by(hits.selectExpr(stretch, "*"), ["stretch"], combine).drop("stretch")
+
+
 def unconfirmed_hits(hits: DataFrame, genome: DataFrame) -> DataFrame:
     """The distinct rows whose letters the genome does not confirm, with their ``copies`` and ``problem``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandwise import schemas
 from strandwise.operators.containment import contained_pairs
 from strandwise.operators.distribution import lookup
+from strandwise.operators.hits import combine_reports
 from strandwise.operators.regions import Design
 from strandwise.schemas import CELLS, HIT, INT, LONG, MOTIF, REGION_SET, SIDES, STRING
 from strandwise.stores.zones import folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
@@ -19,10 +20,13 @@ _COUNTS = schemas.struct(_HELD, count=LONG)
 def first_reports(hits: DataFrame) -> DataFrame:
     """Each hit's earliest row. Ties go to the least scan id, then by the remaining columns."""
     report = "struct(written_at, scan_id, motif_logpval, motif_alt_id, match_sequence)"
-    firsts = hits.groupBy("motif_start", "motif_end", "motif_chrom", "motif_id", "motif_strand").agg(
-        F.expr(f"min({report}) AS report")
-    )
-    return firsts.selectExpr(*[name if name in HIT else f"report.{name}" for name in schemas.STORED_HITS.names])
+    columns = [name if name in HIT else f"report.{name}" for name in schemas.STORED_HITS.names]
+
+    def earliest(reports: DataFrame) -> DataFrame:
+        by_hit = reports.groupBy("stretch", "motif_start", "motif_end", "motif_chrom", "motif_id", "motif_strand")
+        return by_hit.agg(F.expr(f"min({report}) AS report")).selectExpr("stretch", *columns)
+
+    return combine_reports(hits.select(*schemas.STORED_HITS.names), earliest)
 
 
 class HitCollector(CompactingStream):
@@ -38,10 +42,10 @@ class HitCollector(CompactingStream):
         return first_reports(stored) if len(commits) > 1 else stored
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        first_reports(rows).write.parquet(f"{folder}/hits")
+        first_reports(rows).write.parquet(f"{folder}/hits", compression="zstd")
 
     def _write_snapshot(self, folder: str) -> None:
-        self.rows().write.parquet(f"{folder}/hits")
+        self.rows().write.parquet(f"{folder}/hits", compression="zstd")
 
 
 class LiveContingency(CompactingStream):
