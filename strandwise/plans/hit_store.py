@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.operators import hits, neighbours
+from strandwise.operators.distribution import split_evenly
 from strandwise.plans.inputs import DataFolder
 from strandwise.sources import bed, tsv
 from strandwise.sources.files import FileSystem, partition_folders
@@ -95,7 +96,9 @@ def compact_hit_store(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _load_by_day(table: LatestHits, scans: DataFrame) -> None:
     spark, dated = scans.sparkSession, scans.selectExpr("*", _DAY)
-    dated.write.partitionBy("batch_day").parquet(folder := scratch_folder(spark, "days"))
+    # A task sorts all its rows before it writes them to their days' folders.
+    dealt = split_evenly(dated, ["batch_day", "scan_id", "motif_start"])
+    dealt.write.partitionBy("batch_day").parquet(folder := scratch_folder(spark, "days"))
     by_day = spark.read.schema(dated.schema).parquet(folder)
     loaded = {commit.note["run"] for commit in table.batches.superseded() + table.batches.commits()}
     for day in sorted(partition_folders(FileSystem(spark, folder), folder)):

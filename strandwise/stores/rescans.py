@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strandwise import schemas
 from strandwise.operators.distribution import lookup, sort_evenly
+from strandwise.operators.hits import combine_reports
 from strandwise.sources.workspace import write_table
 from strandwise.stores.batches import BatchStore, Commit
 
@@ -83,7 +84,8 @@ class LatestHits:
         rows = self.stored_rows(commits).drop("version")
         if _is_folded(commits):
             return rows
-        return _of_scans(rows, lookup(_newest(self.batches.read("claims", _CLAIMS, commits)))).distinct()
+        newest = lookup(_newest(self.batches.read("claims", _CLAIMS, commits)))
+        return combine_reports(_of_scans(rows, newest), lambda reports: reports.distinct())
 
 
 def _is_folded(commits: Sequence[Commit]) -> bool:

@@ -1,9 +1,11 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strandwise import schemas
+from strandwise.operators import distribution
 from strandwise.plans import annotation_sql, hit_store, hit_store_sql, scanning, scanning_sql
 from strandwise.settings import BOTH_STRANDS
 from strandwise.stores import rescans
@@ -118,6 +120,16 @@ def test_a_later_fold_accounts_for_each_day_and_motif_once(spark, awkward, awkwa
     assert sum(row.kept_rows for row in report) == LatestHits(spark, f"{tmp_path}/out/store").rows().count()
 
 
+def test_no_task_sorts_a_whole_input_split_to_file_it_by_day(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(distribution, "TASK_ROWS", 500)
+    monkeypatch.setattr(hit_store, "scratch_folder", lambda *_: f"{tmp_path}/days")
+    scans = odd["stored_hits"].limit(1).withColumn("motif_start", F.explode(F.expr("sequence(1L, 8000L)")))
+    table = LatestHits(spark, f"{tmp_path}/store")
+    hit_store._load_by_day(table, scans)
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("days/*/part-*")) < 2 * 500
+    assert table.rows().count() == 8000
+
+
 def test_folding_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, before = rows_of(hit_store.compact_hit_store(spark, awkward_dir, str(tmp_path))), files_under(tmp_path)
     assert rows_of(hit_store.compact_hit_store(spark, awkward_dir, str(tmp_path))) == first
