@@ -3,23 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandwise.sources.files import FileSystem
 from strandwise.sources.workspace import output_folder
+from strandwise.stores.batches import BatchStore
 
 ZONE_SPAN = 1 << 22
 # Stretches beyond this number share folders, which bounds a table's folders whatever the assembly.
 ZONES = 1 << 12
+# All chromosomes start in this many zones, so thousands of short contigs do not get a folder each.
+# The number is odd, which lets a long chromosome reach every zone.
+FIRST_ZONES = 31
 
 
 def zone_at(chrom: str, position: str) -> str:
-    """SQL for the zone of one position. Consecutive stretches of a chromosome have consecutive zones."""
-    return f"int(pmod(hash({chrom}) + ({position}) div {ZONE_SPAN}, {ZONES}))"
+    """SQL for the zone of one position. Consecutive stretches of a chromosome lie ``FIRST_ZONES`` apart."""
+    return f"int(pmod(pmod(hash({chrom}), {FIRST_ZONES}) + ({position}) div {ZONE_SPAN} * {FIRST_ZONES}, {ZONES}))"
+
+
+def check_layout(store: BatchStore) -> None:
+    """Mark a new store with the layout of its zones, and refuse one whose rows would be sought in the wrong ones."""
+    files, mark = FileSystem(store.spark, store.root), f"{store.root}/_zones-{ZONE_SPAN}-{FIRST_ZONES}-{ZONES}"
+    if not files.exists(mark):
+        if store.latest():
+            raise ValueError(f"{store.root} has another layout of zones: replay its stream into a new store")
+        files.write_text(mark, "")
 
 
 def with_zones(regions: DataFrame) -> DataFrame:
     """Repeat each region once for every ``zone`` that it touches."""
     further = f"least((region_end - 1) div {ZONE_SPAN} - region_start div {ZONE_SPAN}, {ZONES - 1})"
     steps = regions.selectExpr("*", f"explode(sequence(0, int({further}))) AS zone")
-    return steps.withColumn("zone", F.expr(f"({zone_at('chrom', 'region_start')} + zone) % {ZONES}"))
+    return steps.withColumn("zone", F.expr(f"({zone_at('chrom', 'region_start')} + zone * {FIRST_ZONES}) % {ZONES}"))
 
 
 def near(rows: DataFrame) -> Column:

@@ -9,7 +9,7 @@ from strandwise.operators.distribution import lookup
 from strandwise.operators.hits import combine_reports
 from strandwise.operators.regions import Design
 from strandwise.schemas import CELLS, HIT, INT, LONG, MOTIF, REGION_SET, SIDES, STRING
-from strandwise.stores.zones import folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
+from strandwise.stores.zones import check_layout, folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream
 
 _HELD = schemas.struct(region_set=LONG, motif_id=STRING, motif_alt_id=STRING)
@@ -58,6 +58,7 @@ class LiveContingency(CompactingStream):
 
     def __init__(self, spark: SparkSession, root: str, design: Design, merged_sets: DataFrame):
         super().__init__(spark, root)
+        check_layout(self.batches)
         self._design, self._regions = design, zoned_copy(with_zones(merged_sets))
         totals = [F.expr(f"sum(if(grp = '{grp}', count, 0)) AS {grp}_regions") for grp in SIDES]
         sizes = design.per_group(merged_sets.groupBy(*REGION_SET).count())

@@ -11,7 +11,7 @@ from strandwise.schemas import GROUP, REGION
 from strandwise.session import run_together
 from strandwise.sources.workspace import materialize
 from strandwise.stores.regions import latest_updates, live_regions
-from strandwise.stores.zones import folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
+from strandwise.stores.zones import check_layout, folders_near, near, with_zones, write_zoned, zone_at, zoned_copy
 from strandwise.streaming.deliveries import CompactingStream, StoredStream
 
 TOUCH_BIN = 1024
@@ -71,6 +71,7 @@ class RegionMerger(CompactingStream):
 
     def __init__(self, spark: SparkSession, root: str, design: Design):
         super().__init__(spark, root)
+        check_layout(self.batches)
         self._design = design
 
     def rows(self) -> DataFrame:
