@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from strandwise.operators.containment import hits_inside
-from strandwise.operators.genome import Background, segments
+from strandwise.operators.genome import Background
 from strandwise.operators.hits import COUNT_COLUMNS, count_matrices
 from strandwise.operators.scan import motif_panels, scan_segments
-from strandwise.operators.sequences import genome_under
+from strandwise.operators.sequences import segments_inside
 from strandwise.settings import BOTH_STRANDS, ScanSettings
 from strandwise.sources.workspace import materialize
 
@@ -22,13 +21,13 @@ def refine_motifs(
     """The catalog after ``passes`` rebuilds from the hits inside ``regions``, which should be materialized.
 
     ``counts`` holds the base counts of the last pass, or null for a motif that had no site in it and so
-    kept its matrix. Only the parts of the genome under the regions are scanned, and they are cut out once.
+    kept its matrix. The windows inside the regions are cut out once, so no pass has to join its hits to the regions.
     """
     [(max_width,)] = catalog.selectExpr("coalesce(max(size(probs)), 1)").collect()
-    stretches = materialize(segments(genome_under(regions, genome), max_width))
+    stretches = materialize(segments_inside(regions, genome, max_width))
     for _ in range(passes):
         hits = scan_segments(stretches, motif_panels(catalog, background), background, settings)
-        counted = count_matrices(hits_inside(regions, hits))
+        counted = count_matrices(hits)
         catalog = materialize(
             catalog.drop("counts")
             .join(counted, "motif_id", "left")

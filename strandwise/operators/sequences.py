@@ -18,7 +18,7 @@ from strandwise.functions.dna import composition, read_along_strand
 from strandwise.functions.letters import slabs
 from strandwise.functions.matching import Windows, tail_probabilities
 from strandwise.operators.distribution import spread
-from strandwise.operators.genome import Background, laid_out, pieces
+from strandwise.operators.genome import Background, laid_out, pieces, segments
 from strandwise.operators.intervals import join_bins, with_bins
 from strandwise.operators.scan import Panel, for_each_panel, motif_panels
 from strandwise.schemas import REGION
@@ -39,6 +39,34 @@ def genome_under(regions: DataFrame, genome: DataFrame) -> DataFrame:
     return kept.selectExpr("chrom", "start AS chunk_start", "string(seq) AS seq")
 
 
+def segments_inside(regions: DataFrame, genome: DataFrame, max_width: int) -> DataFrame:
+    """:func:`~strandwise.operators.genome.segments` that own just the windows inside at least one region, once each.
+
+    The regions may overlap. Among those of a bin, a window belongs to the first that holds it: the one that it lies
+    in while it ends beyond the ``reach`` of all before.
+    """
+    before = "PARTITION BY bin, chrom ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    covers = (
+        with_bins(regions, "region_start", "region_end", BIN)
+        .groupBy("bin", "chrom", F.expr(f"greatest(region_start, bin * {BIN}) AS low"))
+        .agg(F.expr("max(region_end) AS high"))
+        .selectExpr("chrom", "low", "high", f"greatest(low, max(high) OVER ({before})) AS reach")
+        .where("high > reach")
+    )
+    # The genome under the regions is cut at every bin, so the windows of a segment all start in one.
+    stretches = segments(genome_under(regions, genome), max_width).withColumn("bin", F.expr(f"start div {BIN}"))
+    skipped, owned = "greatest(low - start, 0)", "greatest(ends_after, reach - start)"
+    kept = "least(high - start, length(seq))"
+    shares = f"{skipped} < starts_before AND {owned} < {kept}"
+    return join_bins(stretches, materialize(covers), "low", "(low + 1)", BIN, shares, piled=False).selectExpr(
+        "chrom",
+        f"start + {skipped} AS start",
+        f"int(starts_before - {skipped}) AS starts_before",
+        f"int({owned} - {skipped}) AS ends_after",
+        f"substring(seq, int({skipped} + 1), int({kept} - {skipped})) AS seq",
+    )
+
+
 def region_sequences(regions: DataFrame, genome: DataFrame) -> DataFrame:
     """Add ``seq``, read along the region's strand with N for unknown bases, and its base counts."""
     stored = _with_sequence(regions, genome, "region_start", "region_end")

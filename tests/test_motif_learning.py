@@ -4,18 +4,22 @@ import random
 
 import pytest
 
+from strandwise.models import refinement
 from strandwise.operators import scan, sequences
+from strandwise.operators.containment import hits_inside
+from strandwise.operators.hits import count_matrices
 from strandwise.operators.motifs import motif_catalog
 from strandwise.operators.scan import scan_genome
 from strandwise.plans import annotation, modelling
 from strandwise.plans.annotation_sql import MERGED_REGIONS
 from strandwise.plans.inputs import DataFolder
-from strandwise.schemas import SIDES
+from strandwise.schemas import GENOME, SIDES
 from strandwise.settings import ScanSettings
 from strandwise.sources import meme
+from strandwise.sources.workspace import materialize
 from tests import naive
 from tests.awkward import random_dna, write_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plans, run_sql
 
 
 def merged_regions(data_dir):
@@ -62,6 +66,23 @@ def test_refinement_equals_brute_force(spark, odd, awkward, awkward_dir, tmp_pat
     assert {motif.motif_id: (motif.nsites, motif.probs) for motif in written} == final
 
 
+def test_refinement_counts_each_window_inside_overlapping_regions_once_without_joining_hits(spark, odd):
+    rng, uniform, any_score = random.Random(3), (0.25,) * 4, ScanSettings(0.9, both_strands=True)
+    chunks = [("chr1", start, random_dna(rng, 23)) for start in range(1500, 4500, 23) if rng.random() < 0.95]
+    spans = [("chr1", low, low + rng.choice([3, 20, 45, 150])) for low in rng.choices(range(1400, 4500), k=90)]
+    spans += [("chr1", 2000, 2100), ("chr1", 2040, 2050), ("chr1", 4000, 4096), ("chr1", 4096, 4200)] * 2
+    genome, catalog = spark.createDataFrame(chunks, GENOME), materialize(odd.catalog)
+    regions = materialize(spark.createDataFrame(spans, "chrom string, region_start long, region_end long"))
+    with executed_plans() as plans:
+        refined = refinement.refine_motifs(catalog, regions, genome, uniform, any_score, passes=1)
+    [scanning] = [plan for plan in plans if "MapInArrow search" in plan]
+    assert "region_start" not in scanning
+
+    expected = count_matrices(hits_inside(regions, scan_genome(genome, catalog, any_score, uniform))).collect()
+    assert {row.motif_id: row.counts for row in refined.collect() if row.counts} == dict(row[:2] for row in expected)
+    assert expected
+
+
 @pytest.mark.parametrize("panel_positions", [scan.PANEL_POSITIONS, 42], ids=["one panel", "several panels"])
 def test_discovery_finds_planted_motifs_and_nothing_in_noise(spark, tmp_path, monkeypatch, panel_positions):
     monkeypatch.setattr(scan, "PANEL_POSITIONS", panel_positions)
